@@ -23,12 +23,14 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     sets = left.select(F.lit(True).alias("is_left"), "words").union(right.select(F.lit(False), "words"))
     ordered = staged(_rarest_first(sets))
     size = F.size("words")
-    paired = size.between(2, _LARGEST_PAIRED_SET)
+    # The very smallest sets can be similar on a single shared word.
+    largest_unpaired = int(1 / threshold + TOLERANCE)
+    paired = size.between(largest_unpaired + 1, _LARGEST_PAIRED_SET)
     left_keys = _keys(threshold, pairs=paired, singles=~paired)
     right_keys = _keys(
         threshold,
         pairs=size * threshold < _LARGEST_PAIRED_SET + TOLERANCE,
-        singles=(size * threshold < 1 + TOLERANCE) | (size > _LARGEST_PAIRED_SET * threshold),
+        singles=(size * threshold < largest_unpaired + TOLERANCE) | (size > _LARGEST_PAIRED_SET * threshold),
     )
     lefts = ordered.filter("is_left").select("words", F.explode(left_keys)).toDF("left_words", "key")
     rights = ordered.filter("NOT is_left").select("words", F.explode(right_keys)).toDF("right_words", "key")

@@ -38,17 +38,15 @@ def behaviour(scored: DataFrame, quotes: DataFrame, min_scored: int = 10) -> Dat
 def peer_groups(profiles: DataFrame, groups: int = 5, seed: int = 1) -> DataFrame:
     """Add a `cluster` to each `behaviour` row, by k-means on the standardised features."""
     profiles = checkpointed(profiles)
-    moments = profiles.agg(
-        F.count("*").alias("tickers"), *[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in BEHAVIOUR]
-    ).first()
-    if moments.tickers < 2:
+    moments = profiles.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in BEHAVIOUR]).first()
+    standardised = [
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(BEHAVIOUR, moments)
+        if (deviation or 0) > TOLERANCE
+    ]
+    if not standardised:
         return profiles.withColumn("cluster", F.lit(0))
-
-    def standardised(name: str) -> Column:
-        mean, deviation = moments[name]
-        return (F.col(name) - mean) / deviation if deviation > TOLERANCE else F.lit(0.0)
-
-    points = profiles.withColumn("features", array_to_vector(F.array(*map(standardised, BEHAVIOUR))))
+    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")
 

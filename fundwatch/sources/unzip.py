@@ -22,8 +22,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VERDICT = "verdict"
 _BATCH_ROWS = 10_000
+_LARGEST_FETCHED_WHOLE = 32 << 20
 # What a damaged, encrypted or exotic archive raises. Storage errors are not caught, so the task is retried.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_BZIP2_DAMAGE = (*_DAMAGE, OSError)
 
 
 def expand(rows_of: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,11 @@ def _open(archive: dict) -> io.BytesIO | pa.NativeFile:
     if "content" in archive:
         return io.BytesIO(archive["content"])
     storage, path = _storage(archive["path"])
-    return storage.open_input_file(path)
+    file = storage.open_input_file(path)
+    if file.size() > _LARGEST_FETCHED_WHOLE:
+        return file
+    with file:
+        return io.BytesIO(file.read())
 
 
 def _find(zipped: zipfile.ZipFile, member: dict) -> zipfile.ZipInfo | None:
@@ -110,7 +116,7 @@ def _verdict(zipped: zipfile.ZipFile, member: dict) -> list[str]:
         with zipped.open(entry) as stream:
             while stream.read(1 << 20):
                 pass
-    except _DAMAGE:
+    except _BZIP2_DAMAGE if entry.compress_type == zipfile.ZIP_BZIP2 else _DAMAGE:
         return ["unreadable"]
     header = _header(_csv_rows(zipped, entry)) if member["required"] else []
     missing = sorted(set(member["required"]) - set(header))

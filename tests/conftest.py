@@ -23,9 +23,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Input folders by name: the shared sample, a small market full of odd rows, and tables without rows."""
+    """Input folders by name: two shared samples, a small market full of odd rows, and tables without rows."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
     return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "sample": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
         "odd": write_inputs(tmp_path_factory.mktemp("odd"), **odd_market(seed=1)),
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
     }

@@ -136,17 +136,20 @@ def _pages(random: Random) -> list[dict]:
 
 
 def _stored_quotes(random: Random) -> list[dict]:
+    """Histories that are flat, hit zero, have gaps, start late or move together, with an eventful last session."""
     quotes = []
     for index, ticker in enumerate([*TICKERS, TICKERS[0] + " "]):
-        cents = 10_000
-        for number in range(random.choice([1, 1, 1, 66]), 71):
+        cents, moves = 10_000 + 37 * (index // 8), Random(index % 8)
+        for number in range(66 if index % 7 == 6 else 1, 71):
             if index % 4 == 3 and random.random() < 0.4:
                 continue
-            jump = random.choice([*[random.uniform(0.98, 1.02)] * 12, 1, 1, 0.5, 1.6])
+            usual = 1 if number == 70 else 10
+            jump = moves.choice([*[moves.uniform(0.98, 1.02)] * usual, 1, 0.5, 2.5 if number == 70 else 1.6])
             cents = cents if index == 1 and number < 70 else round(cents * jump)
             close = 0 if index == 2 and number % 17 == 0 else Decimal(cents) / 100
-            turnover = random.choice([*[1000.10] * 8, 2000.20, 900_000, 0, None, -5 if index == 5 else 5])
-            quotes.append(builders.quote(ticker, number, close, turnover, random.choice([*[10] * 8, 20, 900, 0, None])))
+            turnover = random.choice([*[1000.10] * usual, 2000.20, 9e6 / usual, 0, None, -5 if index == 5 else 5])
+            trades = random.choice([*[10] * usual, 20, 9_000 // usual, 0, None])
+            quotes.append(builders.quote(ticker, number, close, turnover, trades))
     return random.sample(quotes, len(quotes))
 
 
@@ -235,6 +238,7 @@ def _archives(classes: list[dict], funds: list[dict], lines: list[dict], reports
     fund_file = builders.regulator_csv(FUND_FILE, funds, "\r\n")
     report_file = builders.regulator_csv(REPORT_FILE, reports)
     yearly = builders.zipped({"docs/": "", "year.txt": quotes, "SECOND.TXT": quotes})
+    registry = builders.zipped({"registro_fundo.csv": fund_file, "registro_classe.csv": class_file})
     archives = [
         ("COTAHIST_A2025.ZIP", yearly),
         ("COTAHIST_A2024.ZIP", yearly[:200] + b"damage" + yearly[206:]),
@@ -243,7 +247,7 @@ def _archives(classes: list[dict], funds: list[dict], lines: list[dict], reports
         ("COTAHIST_A2021.ZIP", builders.zipped({})),
         ("../cotahist_a2020.zip", yearly),
         ("other.zip", b"not an archive"),
-        ("registro_fundo_classe.zip", builders.zipped({"registro_fundo.csv": fund_file, "registro_classe.csv": class_file})),
+        ("registro_fundo_classe.zip", registry),
         ("registro_fundo_classe.zip", builders.zipped({"registro_classe.csv": class_file})),
         ("registro_fundo_classe.zip", builders.zipped({"registro_classe.csv": "Situacao;x\n1;2\n"})),
         ("registro_fundo_classe.zip", builders.zipped({"registro_classe.csv": ""})),

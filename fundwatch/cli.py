@@ -16,10 +16,16 @@ from fundwatch.session import build_session
 
 
 def prepare_inputs(
-    spark: SparkSession, input_dir: str, landing_folder: str, responses: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    landing_folder: str,
+    responses: str | None,
+    pages: str | None,
+    legacy_csv: str | None,
+    output_dir: str | None,
 ) -> None:
     """Fill a new input folder from downloaded ZIP archives and saved listing responses."""
-    archives.prepare_inputs(Run(spark, input_dir, output_dir), landing_folder, responses)
+    archives.prepare_inputs(Run(spark, input_dir, output_dir), landing_folder, responses, pages, legacy_csv)
 
 
 def _instant(text: str) -> datetime:
@@ -38,6 +44,8 @@ _OPTIONS = {
     "database_url": ("--database-url", {"help": "JDBC URL of the dashboard's database"}),
     "landing_folder": ("--archives", {"required": True, "help": "folder of downloaded ZIP archives"}),
     "responses": ("--responses", {"help": "JSON Lines files of the exchange's fund detail responses"}),
+    "pages": ("--pages", {"help": "JSON Lines files of the pages of the exchange's fund list"}),
+    "legacy_csv": ("--legacy-csv", {"help": "the CSV file of the regulator's older registry"}),
 }
 
 

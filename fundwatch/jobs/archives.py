@@ -12,13 +12,16 @@ from fundwatch.schemas import (
     ARCHIVE_REPORTS,
     CLASS_SNAPSHOTS,
     FUND_SNAPSHOTS,
+    LEGACY_FUNDS,
     LISTING_DETAILS,
+    LISTING_PAGES,
     MONTHLY_REPORTS,
     QUOTE_LINES,
     ddl,
 )
 from fundwatch.sources.archives import archive_kind, read_landing_folder, records, unpack, verdicts
 from fundwatch.sources.scratch import staged
+from fundwatch.sources.text_files import read_regulator_csv
 
 # For each kind of archive, the table that its records go to and how they are typed.
 RECORD_TABLES = {
@@ -43,11 +46,14 @@ def ingest_archives(run: Run, landing_folder: str, kind: str) -> DataFrame:
 
 
 @step("input_preparation")
-def prepare_inputs(run: Run, landing_folder: str, responses: str | None = None) -> None:
+def prepare_inputs(
+    run: Run, landing_folder: str, responses: str | None = None, pages: str | None = None, legacy_csv: str | None = None
+) -> None:
     """Fill the run's still empty input folder from the files as the regulator and the exchange publish them.
 
-    Each archive is one delivery. A registry archive is the snapshot of the UTC day on which it landed, the
-    last one if there are several. `responses` names JSON Lines files with the columns of `listing_details`.
+    Each archive is one delivery, whose rows are numbered from 1. A registry archive is the snapshot of the UTC
+    day on which it landed, the last one if there are several. `responses` and `pages` name JSON Lines files
+    with the columns of `listing_details` and `listing_pages`; `legacy_csv` names the older registry's file.
     """
     archives = read_landing_folder(run.spark, landing_folder)
     unpacked = _unpack(run, archives)
@@ -68,9 +74,12 @@ def prepare_inputs(run: Run, landing_folder: str, responses: str | None = None)
     for spec, rows in tables:
         position, *others = spec.columns
         rows.select(F.col("record_number").alias(position), *others).write.parquet(run.inputs.path(spec.name))
-    if responses:
-        details = run.spark.read.json(responses, ddl(LISTING_DETAILS.columns), mode="FAILFAST")
-        details.write.parquet(run.inputs.path(LISTING_DETAILS.name))
+    for spec, path in [(LISTING_DETAILS, responses), (LISTING_PAGES, pages)]:
+        if path:
+            run.spark.read.json(path, ddl(spec.columns), mode="FAILFAST").write.parquet(run.inputs.path(spec.name))
+    if legacy_csv:
+        legacy = read_regulator_csv(run.spark, legacy_csv, required=list(LEGACY_FUNDS.columns))
+        legacy.select(*LEGACY_FUNDS.columns).write.parquet(run.inputs.path(LEGACY_FUNDS.name))
 
 
 def _unpack(run: Run, archives: DataFrame) -> DataFrame:

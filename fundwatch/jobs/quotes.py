@@ -21,10 +21,14 @@ def listed_quotes(run: Run) -> DataFrame:
 
 
 @once_per_run
+def rejected_files(run: Run) -> DataFrame:
+    """The files that fail the gate, with their faults. The list is kept with the run."""
+    return run.keep("rejected_quote_files", quotes.faulty_files(listed_quotes(run)))
+
+
 def accepted_quotes(run: Run) -> DataFrame:
-    """The listed quotes of the files that pass the gate. The faults of the others are kept with the run."""
-    faults = run.keep("rejected_quote_files", quotes.faulty_files(listed_quotes(run)))
-    return listed_quotes(run).join(faults, "file_id", "left_anti")
+    """The listed quotes of the files that pass the gate."""
+    return listed_quotes(run).join(rejected_files(run), "file_id", "left_anti")
 
 
 def incoming_quotes(run: Run) -> DataFrame:
@@ -39,8 +43,7 @@ def extract_quotes(run: Run) -> DataFrame:
     concurrently(
         run.spark,
         lambda: run.hand_on("quotes", listed),
-        lambda: run.report(table_summary(listed, "ticker", "trade_date")),
-        lambda: run.report(duplicate_profile(listed, QUOTES.key)),
+        lambda: run.report(table_summary(listed, "ticker", "trade_date"), duplicate_profile(listed, QUOTES.key)),
     )
     return listed
 
@@ -55,4 +58,5 @@ def load_quotes(run: Run) -> None:
 
     audit = audit_first_load if table.read().isEmpty() else None
     table.upsert(run.stamped(accepted, QUOTES), newest=["file_id"], audit=audit)
-    run.report(table_summary(table.read(), "ticker", "trade_date"))
+    rejected = rejected_files(run).agg(F.count("*").alias("rejected_files"))
+    run.report(table_summary(table.read(), "ticker", "trade_date"), rejected)

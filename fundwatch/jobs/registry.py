@@ -30,25 +30,23 @@ def sync_registry(run: Run, classes: DataFrame | None = None) -> None:
     table, log = run.table(REGISTRY), run.table(REGISTRY_CHANGES)
     snapshots = run.inputs[CLASS_SNAPSHOTS] if classes is None else classes
     pending = snapshots.filter(F.col("snapshot_date") > _applied_through(table))
-    gate = checkpointed(registry.snapshot_gate(pending))
-    verdicts = sorted(gate.collect())
+    verdicts = sorted(registry.snapshot_gate(pending).collect())
     passed = [verdict.snapshot_date for verdict in verdicts if verdict.passed]
     run.report(rejected_snapshots=[verdict.asDict() for verdict in verdicts if not verdict.passed])
     if not passed:
         return
 
     held, through = table.read(), passed[-1].isoformat()
-    funds = run.inputs[FUND_SNAPSHOTS].filter(F.col("snapshot_date").between(passed[0], passed[-1]))
-    accepted = checkpointed(registry.accepted_classes(pending, funds, gate))
+    accepted = checkpointed(registry.accepted_classes(pending, run.inputs[FUND_SNAPSHOTS], passed))
 
     def write() -> None:
         changes = registry.change_log(held, accepted).filter(F.col("snapshot_date") > _applied_through(log))
         log.append(run.stamped(changes, REGISTRY_CHANGES), progress=through)
-        seen = run.stamped(registry.last_seen(accepted), REGISTRY)
+        seen = run.stamped(registry.last_seen(accepted, passed[-1]), REGISTRY)
         table.replace(sync(held, seen, "class_id", preserve=("ticker", "segment")), progress=through)
 
     def report() -> None:
-        summary = registry.summarise(held, accepted, gate)
+        summary = registry.summarise(held, accepted, passed)
         run.report(applied_snapshots=[row.asDict() for row in sorted(summary.collect())])
 
     concurrently(run.spark, write, report)
@@ -82,12 +80,15 @@ def safe_matches(run: Run) -> DataFrame:
 def assign_tickers(run: Run) -> None:
     """Give the present classes their tickers, changing no other column. A failed gate changes nothing."""
     table, safe = run.table(REGISTRY), safe_matches(run)
-    enforce("ticker", matching.check_safe_matches(safe))
+    concurrently(
+        run.spark,
+        lambda: enforce("ticker", matching.check_safe_matches(safe)),
+        lambda: run.report(safe_matches=safe.count()),
+    )
     table.replace(
         matching.assign_tickers(table.read(), safe),
         audit=lambda assigned: enforce("ticker", matching.check_assignment(assigned, safe)),
     )
-    run.report(tickers_assigned=safe.count())
 
 
 def try_assign_tickers(run: Run) -> bool:

@@ -97,8 +97,8 @@ class Run:
 
     def report(self, *summaries: DataFrame, **figures: Any) -> None:
         """Add figures, and the columns of one-row summaries, to the current step's log entry."""
-        for summary in summaries:
-            self.figures.update(summary.first().asDict())
+        for summary in concurrently(self.spark, *[summary.first for summary in summaries]):
+            self.figures.update(summary.asDict())
         self.figures.update(figures)
 
     def log(self, run_id: str | None = None) -> list[dict]:
@@ -163,7 +163,7 @@ def once_per_run(compute: Callable[[Run], Any]) -> Callable[[Run], Any]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def whole_key(*columns: Column | str) -> Column:
+    """The columns as one struct named `_key`, to group by after a join on some of them.
+
+    Grouped by the plain columns, Spark would keep the join's partitioning and with it any hot key.
+    """
+    return F.struct(*columns).alias("_key")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

@@ -1,6 +1,6 @@
 """Keyed merges, each a function from the rows held and the rows arriving to the rows to hold next."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from fundwatch.operators.selection import first_per_key
 def upsert(held: DataFrame, incoming: DataFrame, keys: Sequence[str], newest: Sequence[str] = ()) -> DataFrame:
     """Insert or replace whole rows by key, nulls included. Nothing is deleted.
 
-    Of a key's rows, held or incoming, the one greatest in the `newest` columns stays, and an incoming
-    row wins a tie. Without `newest`, incoming keys must be unique. Merging twice changes nothing.
+    Without `newest`, incoming keys must be unique and always win. With it, of a key's rows, held or incoming,
+    the one greatest in those columns stays, and an incoming row wins a tie. Merging twice changes nothing.
     """
-    both = held.withColumn("_incoming", F.lit(False)).unionByName(
-        incoming.select(*held.columns, F.lit(True).alias("_incoming"))
-    )
+    incoming = incoming.selectExpr(*held.columns)
+    if not newest:
+        return held.join(incoming, list(keys), "left_anti").selectExpr(*held.columns).union(incoming)
+    both = held.withColumn("_incoming", F.lit(False)).union(incoming.withColumn("_incoming", F.lit(True)))
     return first_per_key(both, keys, [F.desc(name) for name in (*newest, "_incoming")]).drop("_incoming")
 
 
@@ -34,7 +35,7 @@ def sync(held: DataFrame, seen: DataFrame, key: str, preserve: Sequence[str] = (
     return joined.select(*[values[name].alias(name) if name in overwritten else name for name in held.columns])
 
 
-def changed_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:
+def changed_fields(old: Column, new: Column, fields: Iterable[str]) -> Column:
     """An array of (field, old_value, new_value) as text, for the fields in which two structs differ.
 
     Values are compared in their own type, and null equals only null.

@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundwatch.operators.joins import lookup
+from fundwatch.operators.joins import lookup, whole_key
 from fundwatch.sources.scratch import staged
 
 MAX_ROWS_PER_TASK = 250_000
 _SLICES_PER_RANGE = 4096
 _SLICES_PER_LOG_UNIT = 256
+_TARGET = ("_name", "_side", "_weight")
 
 
 def aggregate_with_percentiles(
@@ -96,16 +97,17 @@ def _values_at_ranks(values: DataFrame, targets: DataFrame, groups: Sequence[str
     Each pass counts the rows in slices of the range and keeps the slice that holds the rank. Once every
     range fits in a task, a last pass takes each distinct value as a slice.
     """
-    target = [*groups, "_name", "_side", "_weight"]
 
     def narrowed(ranges: DataFrame, slice_of_value: Column) -> DataFrame:
         slices = (
             values.join(ranges, list(groups))
             .filter("_value BETWEEN _low AND _high")
-            .groupBy(*target, "_rank", slice_of_value.alias("_slice"))
+            .groupBy(whole_key(*groups), *_TARGET, "_rank", slice_of_value.alias("_slice"))
             .agg(*_range_of_values())
+            .select("_key.*", "*")
+            .drop("_key")
         )
-        rank_in_slice = F.col("_rank") - _rows_before(target, "_slice")
+        rank_in_slice = F.col("_rank") - _rows_before([*groups, *_TARGET], "_slice")
         return slices.withColumn("_rank", rank_in_slice).filter("_rank >= 0 AND _rank < _size")
 
     targets = staged(targets)

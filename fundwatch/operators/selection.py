@@ -51,3 +51,8 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     mentions it. It cannot do that with a generator's output, so these are evaluated once per row.
     """
     return df.select("*", F.inline(F.array(F.struct(*named(columns)))))
+
+
+def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns as they were computed, without Spark copying their formulas into the condition."""
+    return with_columns_once(df, {"_keep": condition}).filter("_keep").drop("_keep")

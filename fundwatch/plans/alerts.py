@@ -9,6 +9,7 @@ from fundwatch.functions.numbers import change_pct
 from fundwatch.functions.scoring import alert_message, alert_type, raises_alert
 from fundwatch.operators.gates import checks
 from fundwatch.operators.order_statistics import aggregate_with_percentiles
+from fundwatch.operators.selection import filter_computed
 from fundwatch.plans.indicators import ticker_history
 from fundwatch.schemas import ALERTS
 from fundwatch.settings import DEFAULT_SCORING, Scoring
@@ -19,7 +20,7 @@ NO_SIGNAL = "NONE"
 
 def classify(scored: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """The scored rows whose level calls for an alert, each with its `alert_type`."""
-    return scored.filter(raises_alert()).withColumn("alert_type", alert_type(scoring))
+    return filter_computed(scored, raises_alert()).withColumn("alert_type", alert_type(scoring))
 
 
 def build(indicators: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:

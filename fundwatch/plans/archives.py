@@ -26,9 +26,8 @@ def class_records(unpacked: DataFrame) -> DataFrame:
 
 def report_records(unpacked: DataFrame) -> DataFrame:
     """Each archive's newest version of every valid monthly report."""
-    valid = fundamentals.valid_reports(records(unpacked, "reports"))
-    newest = fundamentals.newest_submissions(valid, ["archive_id", *REPORT_KEY], ["version", "record_number"])
-    return newest.selectExpr(*ARCHIVE_REPORTS.columns)
+    newest = fundamentals.newest_submissions(records(unpacked, "reports"), ["archive_id"], ["version", "record_number"])
+    return newest.filter(fundamentals.is_valid()).selectExpr(*ARCHIVE_REPORTS.columns)
 
 
 def class_file(unpacked: DataFrame) -> DataFrame:

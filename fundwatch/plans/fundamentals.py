@@ -10,7 +10,8 @@ from fundwatch.functions.numbers import exceeds, finite, ratio, rounded, total
 from fundwatch.functions.parsing import parse_count, parse_date, parse_money, parse_number
 from fundwatch.functions.text import CNPJ_LENGTH, digits_only
 from fundwatch.operators.gates import checks
-from fundwatch.operators.joins import lookup
+from fundwatch.operators.joins import lookup, whole_key
+from fundwatch.operators.profiling import stack
 from fundwatch.operators.selection import latest_slice, named, top, top_per_key, with_columns_once
 from fundwatch.schemas import REPORT_FIGURES, REPORT_HANDOFF, REPORT_KEY
 from fundwatch.settings import DEFAULT_NAV_TOLERANCE, NavTolerance
@@ -31,49 +32,54 @@ FIGURE_SOURCES = {
 SUBMISSION_ORDER = ("version", "file_id", "row_ord")
 
 
-def type_reports(reports: DataFrame) -> DataFrame:
-    """Add the typed key, version and figures to raw report rows.
+def with_keys(reports: DataFrame) -> DataFrame:
+    """Add the typed key and version to raw report rows.
 
     A CNPJ without exactly 14 digits becomes null rather than being padded, so that the gate sees it. A
     missing or bad version is 0.
     """
     digits = digits_only("cnpj_fundo_classe")
-    key = {
+    keys = {
         "class_cnpj": F.when(F.length(digits) == CNPJ_LENGTH, digits),
         "reference_date": parse_date("data_referencia"),
+        "version": F.coalesce(parse_number("versao"), F.lit(0.0)),
     }
-    figures = {name: parse(source) for name, (parse, source) in FIGURE_SOURCES.items()}
-    version = F.coalesce(parse_number("versao"), F.lit(0.0))
-    return with_columns_once(reports, key).withColumns({"version": version, **figures})
+    return with_columns_once(reports, keys)
+
+
+def with_figures(reports: DataFrame) -> DataFrame:
+    """Add the nine typed figures to raw report rows."""
+    return reports.withColumns({name: parse(source) for name, (parse, source) in FIGURE_SOURCES.items()})
 
 
 def is_valid() -> Column:
-    """Whether a typed report has both parts of its key."""
+    """Whether a report has both parts of its typed key."""
     return F.isnotnull("class_cnpj") & F.isnotnull("reference_date")
 
 
 def valid_reports(reports: DataFrame) -> DataFrame:
     """The raw report rows that have a valid key, typed, of every file and version."""
-    return type_reports(reports).filter(is_valid())
+    return with_figures(with_keys(reports).filter(is_valid()))
 
 
-def newest_submissions(reports: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the `order` columns and figures of the row that is greatest in `order`, and `submissions`.
+def newest_submissions(reports: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of raw report rows, the one per report and `within` group that is greatest in `order`, typed.
 
-    All figures come from that one row. The result can be fed back in, and its counts then add up.
+    All figures come from that one row, and only they are parsed. `submissions` counts the report's rows.
+    Invalid rows stay, under their null keys.
     """
-    submissions = F.sum("submissions") if "submissions" in reports.columns else F.count("*")
-    newest = F.max_by(F.struct(*order, *REPORT_FIGURES), F.struct(*order))
-    return (
-        reports.groupBy(*keys)
-        .agg(newest.alias("newest"), submissions.alias("submissions"))
-        .select(*keys, "newest.*", "submissions")
-    )
+    raw_figures = [source for _, source in FIGURE_SOURCES.values()]
+    return with_figures(_newest(with_keys(reports), within, order, raw_figures, F.count("*"))).drop(*raw_figures)
 
 
 def newest_per_file(reports: DataFrame) -> DataFrame:
-    """Each file's newest version of each raw report. Invalid rows stay, under their null keys."""
-    return newest_submissions(type_reports(reports), ["file_id", *REPORT_KEY], ["version", "row_ord"])
+    """Each file's newest version of each raw report."""
+    return newest_submissions(reports, ["file_id"], ["version", "row_ord"])
+
+
+def merge_submissions(*newest: DataFrame) -> DataFrame:
+    """Combine results of `newest_submissions` over all files into what their rows together would have given."""
+    return _newest(stack(newest), [], SUBMISSION_ORDER, list(REPORT_FIGURES), F.sum("submissions"))
 
 
 def with_nav_check(reports: DataFrame, tolerance: NavTolerance = DEFAULT_NAV_TOLERANCE) -> DataFrame:
@@ -119,7 +125,7 @@ def with_file_verdict(newest: DataFrame, gate: DataFrame) -> DataFrame:
 
 def check_loadable(reports: DataFrame) -> DataFrame:
     """Gate: reports that are about to be loaded have a whole CNPJ and a date, and no file repeats a key."""
-    per_key = reports.groupBy("file_id", *REPORT_KEY).count()
+    per_key = reports.groupBy(whole_key("file_id", *REPORT_KEY)).count().select("_key.*", "count")
     return checks(
         per_key,
         invalid_cnpjs=F.count("*") - F.count_if(F.col("class_cnpj").rlike(rf"\A[0-9]{{{CNPJ_LENGTH}}}\z")),
@@ -159,6 +165,21 @@ def restatements(reports: DataFrame) -> DataFrame:
     )
 
 
+def filing_delays(reports: DataFrame, due_days: int = 15) -> DataFrame:
+    """For each month, how many days after its end the classes first filed their typed report on it."""
+    first_filings = reports.groupBy("class_cnpj", F.trunc("reference_date", "month").alias("month")).agg(
+        F.min(parse_date("data_entrega")).alias("filed_on")
+    )
+    delay = F.datediff("filed_on", F.last_day("month"))
+    return first_filings.groupBy("month").agg(
+        F.count("*").alias("classes"),
+        F.count_if(delay.isNull()).alias("undated_classes"),
+        F.count_if(delay > due_days).alias("late_classes"),
+        F.avg(delay).alias("mean_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
 def trailing_year(fundamentals: DataFrame) -> DataFrame:
     """For each report, the yield, compounded return and change in holders over twelve calendar months.
 
@@ -196,3 +217,14 @@ def largest_funds(fundamentals: DataFrame, k: int = 15) -> DataFrame:
         rounded("dividend_yield", 6).alias("dividend_yield"),
         "holders",
     )
+
+
+def _newest(
+    reports: DataFrame, within: Sequence[str], order: Sequence[str], values: Sequence[str], submissions: Column
+) -> DataFrame:
+    newest = F.max_by(F.struct(*order, *values), F.struct(*order))
+    return (
+        reports.groupBy(*within, *REPORT_KEY)
+        .agg(newest.alias("newest"), submissions.alias("submissions"))
+        .select(*within, *REPORT_KEY, "newest.*", "submissions")
+    )

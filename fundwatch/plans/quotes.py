@@ -11,8 +11,9 @@ from fundwatch.functions.numbers import money_total, total
 from fundwatch.functions.parsing import money_from_cents, parse_compact_date
 from fundwatch.functions.text import trimmed
 from fundwatch.operators.gates import checks
+from fundwatch.operators.merge import changed_fields
 from fundwatch.operators.selection import with_columns_once
-from fundwatch.schemas import QUOTE_RECORD
+from fundwatch.schemas import QUOTE_FIGURES, QUOTE_KEY, QUOTE_RECORD
 
 QUOTE_RECORD_TYPE = "01"
 # First position, from 1, and width of each field in the exchange's record layout.
@@ -119,6 +120,15 @@ def check_first_load(table: DataFrame, loaded: DataFrame) -> DataFrame:
     return checks(table, row_count_differs_from_keys=F.abs(F.count("*") - keys))
 
 
+def corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row per figure of a stored quote that the `incoming` quotes, one row per key, would overwrite."""
+    figures = F.struct(*QUOTE_FIGURES)
+    both = stored.select(*QUOTE_KEY, figures.alias("old")).join(
+        incoming.select(*QUOTE_KEY, "file_id", figures.alias("new")), list(QUOTE_KEY)
+    )
+    return both.select(*QUOTE_KEY, "file_id", F.inline(changed_fields(F.col("old"), F.col("new"), QUOTE_FIGURES)))
+
+
 def hourly_feed(lines: DataFrame) -> DataFrame:
     """Volume, malformed lines and late quotes for each UTC hour of landing, in any session time zone."""
     seconds = F.unix_seconds("landed_at")

@@ -1,10 +1,13 @@
 """The regulator's registry: cleaned snapshots, their gate, and the changes between them.
 
 Any number of snapshots is handled in one pass. A snapshot that passed the gate holds each class once, so a
-window over one class's snapshots is bounded by the calendar, and so is every frame of snapshot dates.
+window over one class's snapshots is bounded by the calendar, and so is any list of snapshot dates.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundwatch.functions.numbers import total
@@ -124,17 +127,21 @@ def snapshot_gate(classes: DataFrame) -> DataFrame:
     )
 
 
-def accepted_classes(classes: DataFrame, funds: DataFrame, gate: DataFrame) -> DataFrame:
-    """The `snapshot_classes` of the snapshots that passed, with the `next_date` that did; null for the last."""
-    next_date = F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
-    dates = gate.filter("passed").select("snapshot_date", next_date.alias("next_date"))
-    return snapshot_classes(classes, funds).join(F.broadcast(dates), "snapshot_date")
+def accepted_dates(classes: DataFrame) -> list[date]:
+    """The dates of the snapshots that pass the gate, oldest first."""
+    return sorted(row.snapshot_date for row in snapshot_gate(classes).filter("passed").collect())
+
+
+def accepted_classes(classes: DataFrame, funds: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The `snapshot_classes` of the accepted dates. Other snapshots are skipped at the scan."""
+    is_accepted = F.col("snapshot_date").isin(*dates)
+    return snapshot_classes(classes.filter(is_accepted), funds.filter(is_accepted))
 
 
-def last_seen(accepted: DataFrame) -> DataFrame:
-    """Each class as of the last snapshot that held it; it `is_present` if no snapshot followed."""
-    latest = first_per_key(accepted, ["class_id"], [F.desc("snapshot_date")])
-    return latest.withColumn("is_present", F.isnull("next_date"))
+def last_seen(accepted: DataFrame, latest: date) -> DataFrame:
+    """Each class as of the last snapshot that held it; it `is_present` if that is the `latest` accepted one."""
+    newest = first_per_key(accepted, ["class_id"], [F.desc("snapshot_date")])
+    return newest.withColumn("is_present", F.col("snapshot_date") == latest)
 
 
 def change_log(registry: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -142,9 +149,9 @@ def change_log(registry: DataFrame, accepted: DataFrame) -> DataFrame:
     return _transitions(registry, accepted).select("snapshot_date", "class_id", F.inline("changes"))
 
 
-def summarise(registry: DataFrame, accepted: DataFrame, gate: DataFrame) -> DataFrame:
+def summarise(registry: DataFrame, accepted: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The registry's size and movement just after each accepted snapshot, also one without any class."""
-    rows = stack([_transitions(registry, accepted), gate.filter("passed").select("snapshot_date")])
+    rows = stack([_transitions(registry, accepted), _calendar(accepted.sparkSession, dates)])
     per_date = rows.groupBy("snapshot_date").agg(
         F.count("class_id").alias("present_classes"),
         F.count_if(F.col("status") == OPERATING).alias("active_classes"),
@@ -174,13 +181,14 @@ def presence_counts(table: DataFrame) -> DataFrame:
     )
 
 
-def validity_periods(accepted: DataFrame) -> DataFrame:
+def validity_periods(accepted: DataFrame, dates: Sequence[date]) -> DataFrame:
     """One row per class and unbroken run of snapshots in which its tracked fields stayed the same."""
     by_date = Window.partitionBy("class_id").orderBy("snapshot_date")
     values = F.struct(*TRACKED_FIELDS)
     follows_on = F.lag("next_date").over(by_date) == F.col("snapshot_date")
     return (
-        accepted.withColumn("starts_run", F.when(follows_on & (F.lag(values).over(by_date) == values), 0).otherwise(1))
+        accepted.join(F.broadcast(_calendar(accepted.sparkSession, dates)), "snapshot_date")
+        .withColumn("starts_run", F.when(follows_on & (F.lag(values).over(by_date) == values), 0).otherwise(1))
         .withColumn("version", F.sum("starts_run").over(by_date).cast("int"))
         .groupBy("class_id", "version", *TRACKED_FIELDS)
         .agg(F.min("snapshot_date").alias("valid_from"), F.max_by("next_date", "snapshot_date").alias("valid_to"))
@@ -188,13 +196,12 @@ def validity_periods(accepted: DataFrame) -> DataFrame:
     )
 
 
-def new_and_missing(registry: DataFrame, classes: DataFrame, gate: DataFrame) -> DataFrame:
+def new_and_missing(registry: DataFrame, classes: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The classes that only the latest accepted snapshot has, and those that only the registry has."""
-    latest = greatest_value(gate.filter("passed"), "snapshot_date")
     shown = F.struct("class_cnpj", "class_name", "status")
-    snapshot = classes.filter(is_real_estate() & (F.col("snapshot_date") == latest)).select(named(class_columns()))
+    snapshot = classes.filter(is_real_estate() & F.col("snapshot_date").isin(dates[-1:])).select(named(class_columns()))
     held = registry.select("class_id", shown.alias("held"), F.col("is_present").alias("was_present"))
-    change = F.when(F.isnull("held"), "new").when(F.isnull("arrived") & latest.isNotNull(), "missing")
+    change = F.when(F.isnull("held"), "new").when(F.isnull("arrived") & F.lit(bool(dates)), "missing")
     return (
         snapshot.select("class_id", shown.alias("arrived"))
         .join(held, "class_id", "full")
@@ -204,6 +211,13 @@ def new_and_missing(registry: DataFrame, classes: DataFrame, gate: DataFrame) ->
     )
 
 
+def _calendar(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
+    """Each accepted date with the `next_date`, null for the last."""
+    literal = F.lit(list(dates)).cast("array<date>")
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(literal).alias("index", "snapshot_date"))
+    return numbered.select("snapshot_date", F.get(literal, F.col("index") + 1).alias("next_date"))
+
+
 def _transitions(registry: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each class's held row, undated, and its snapshot rows, with the `changes` since the row before."""
     tracked = ["class_id", *TRACKED_FIELDS]

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.clipping import sigma_clipped
-from fundwatch.functions.scoring import attention_score, score_components
+from fundwatch.functions.numbers import exceeds, ratio, rounded
+from fundwatch.functions.scoring import attention_score, raises_alert, score_components
 from fundwatch.operators.correlation import correlated_pairs
 from fundwatch.plans.indicators import activity, with_market_measures, with_returns
 from fundwatch.plans.market import sessions
+from fundwatch.schemas import QUOTE_KEY
 from fundwatch.settings import DEFAULT_SCORING, Scoring, Weights
 
 WEIGHTINGS = {"default": Weights(), "price": Weights(70, 15, 10, 5), "activity": Weights(25, 35, 30, 10)}
@@ -72,6 +74,28 @@ def robust_baselines(quotes: DataFrame, sigmas: float = 3, min_returns: int = 20
     )
 
 
+def suspected_splits(scored: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """The scored quotes whose close is, within `tolerance`, a whole multiple or fraction of the close before.
+
+    Prices are not adjusted, so a split or reverse split looks like a violent move and may raise a false alert.
+    """
+    fell = F.col("close") < F.col("prev_close")
+    multiple = F.when(fell, ratio("prev_close", "close")).otherwise(ratio("close", "prev_close"))
+    return (
+        scored.filter("close > 0 AND prev_close > 0")
+        .withColumns({"multiple": multiple, "factor": rounded(multiple, 0)})
+        .filter((F.col("factor") >= 2) & ~exceeds(F.abs(ratio("multiple", "factor") - 1), tolerance))
+        .select(
+            *QUOTE_KEY,
+            F.when(fell, "split").otherwise("reverse_split").alias("event"),
+            "factor",
+            "prev_close",
+            "close",
+            raises_alert().alias("raised_alert"),
+        )
+    )
+
+
 def comoving_pairs(quotes: DataFrame, last_sessions: int = 60, threshold: float = 0.9) -> DataFrame:
     """Pairs of tickers that traded in all of the last sessions and whose returns correlate closely."""
     recent = sessions(quotes).filter(F.col("age") < last_sessions).select("trade_date")

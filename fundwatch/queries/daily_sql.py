@@ -1,11 +1,12 @@
 """What the daily refresh returns, in DuckDB SQL: each step's SQL reads the results of the steps before it."""
 
 from fundwatch.queries.alerts_sql import ALERT_GENERATION, IN_LATEST_SESSION
-from fundwatch.queries.fundamentals_sql import FUNDAMENTALS_LOAD
+from fundwatch.queries.fundamentals_sql import FUNDAMENTALS_GATE, FUNDAMENTALS_LOAD
 from fundwatch.queries.indicators_sql import INDICATOR_BUILD
-from fundwatch.queries.quotes_sql import QUOTE_LOAD
-from fundwatch.queries.registry_sql import CLASSLESS_SYNC, REGISTRY_CHANGE_LOG, REGISTRY_SYNC
-from fundwatch.queries.terms_sql import reading
+from fundwatch.queries.matching_sql import TICKER_DRY_RUN
+from fundwatch.queries.quotes_sql import QUOTE_FILE_GATE, QUOTE_LOAD
+from fundwatch.queries.registry_sql import CLASSLESS_SYNC, REGISTRY_CHANGE_LOG, REGISTRY_GATE, REGISTRY_SYNC
+from fundwatch.queries.terms_sql import reading, total
 from fundwatch.queries.valuation_sql import REGISTRY_WITH_TICKERS
 
 
@@ -22,6 +23,19 @@ def _census(name: str, rows: str, entity: str, date: str = "CAST(NULL AS DATE)")
     """
 
 
+def _checks(gate: str, rows: str, blocking: bool, **violations: str) -> str:
+    return f"""
+    SELECT '{gate}' AS gate, unnest({list(violations)}) AS "check",
+        unnest([{", ".join(violations.values())}]) AS violations, {blocking} AS blocking
+    FROM ({rows})
+    """
+
+
+def _faults(gate: str, verdicts: str, *counts: str) -> str:
+    sums = {name: total(name) for name in counts}
+    return _checks(gate, verdicts, blocking=False, rejected="count(*) FILTER (NOT passed)", **sums)
+
+
 DAILY_REFRESH = _after_loading(f"""
 SELECT ticker, trade_date, close, return_pct, return_zscore, rel_turnover, rel_trades, liquidity_score,
     fundamentals_date, nav_per_share, dividend_yield, holders, price_to_book, attention_score, attention_level,
@@ -42,3 +56,24 @@ SELECT * FROM ({_after_loading("UNION ALL".join(_LOADED_TABLES))})
 UNION ALL {_census("registry_changes", f"({REGISTRY_CHANGE_LOG})", "class_id", "snapshot_date")}
 UNION ALL {_census("classless_funds", f"({CLASSLESS_SYNC})", "fund_id")}
 """
+
+_GATES = [
+    _faults("registry", REGISTRY_GATE, "null_ids", "repeated_ids"),
+    _faults("quote", QUOTE_FILE_GATE, "null_dates", "repeated_rows"),
+    _faults("fundamentals", FUNDAMENTALS_GATE, "invalid_cnpjs", "invalid_dates"),
+    _checks(
+        "ticker",
+        f"SELECT class_id FROM ({TICKER_DRY_RUN}) WHERE NOT ambiguous GROUP BY class_id HAVING count(*) > 1",
+        blocking=True,
+        classes_matched_twice="count(*)",
+    ),
+    _checks(
+        "indicator",
+        INDICATOR_BUILD,
+        blocking=True,
+        row_count_differs_from_quotes="abs(count(*) - (SELECT count(*) FROM stored_quotes))",
+        report_dated_after_quote="count(*) FILTER (fundamentals_date > trade_date)",
+        score_out_of_range="count(*) FILTER (attention_score NOT BETWEEN 0 AND 100)",
+    ),
+]
+QUALITY_REPORT = f"SELECT *, violations = 0 AS passed FROM ({'UNION ALL'.join(_GATES)})"

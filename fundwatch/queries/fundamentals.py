@@ -48,6 +48,11 @@ def report_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
     return fundamentals.restatements(fundamentals.valid_reports(Inputs(spark, input_dir)[MONTHLY_REPORTS]))
 
 
+def filing_delays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How late each month's reports were filed, which shows how far a valuation by report month looks ahead."""
+    return fundamentals.filing_delays(fundamentals.valid_reports(Inputs(spark, input_dir)[MONTHLY_REPORTS]))
+
+
 def largest_funds(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 15 largest funds by net assets in the latest reported month."""
     return fundamentals.largest_funds(Inputs(spark, input_dir)[FUNDAMENTALS])

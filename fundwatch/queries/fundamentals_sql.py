@@ -103,3 +103,14 @@ FROM reports r JOIN reports past ON past.class_cnpj = r.class_cnpj
     AND past.reference_date BETWEEN date_trunc('month', r.reference_date) - INTERVAL 11 MONTH AND r.reference_date
 GROUP BY r.class_cnpj, r.reference_date, r.holders
 """
+
+FILING_DELAYS = f"""
+SELECT month, count(*) AS classes, count(*) - count(delay) AS undated_classes,
+    count(*) FILTER (delay > 15) AS late_classes, avg(delay) AS mean_delay_days,
+    CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM (
+    SELECT CAST(date_trunc('month', reference_date) AS DATE) AS month, min(filed_on - last_day(reference_date)) AS delay
+    FROM ({VALID_REPORTS}) GROUP BY class_cnpj, month
+)
+GROUP BY month
+"""

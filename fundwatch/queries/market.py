@@ -51,6 +51,11 @@ def robust_return_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     return research.robust_baselines(Inputs(spark, input_dir)[QUOTES])
 
 
+def suspected_splits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Price jumps that look like share splits, and whether each one raised an alert."""
+    return research.suspected_splits(with_scores(Inputs(spark, input_dir)[QUOTES]))
+
+
 def correlated_fund_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Funds whose prices moved together over the last 60 sessions, so that their alerts are one event."""
     return research.comoving_pairs(Inputs(spark, input_dir)[QUOTES])

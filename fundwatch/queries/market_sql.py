@@ -82,3 +82,11 @@ SELECT ticker, returns, returns - len(kept) AS outliers, rounds, list_avg(kept)
     list_stddev_samp(kept) AS stddev_return
 FROM passes QUALIFY rounds = max(rounds) OVER (PARTITION BY ticker)
 """
+
+SUSPECTED_SPLITS = f"""
+SELECT ticker, trade_date, CASE WHEN close < prev_close THEN 'split' ELSE 'reverse_split' END AS event,
+    {rounded("greatest(close, prev_close) / least(close, prev_close)", 0)} AS factor, prev_close, close,
+    coalesce(attention_score >= 60, false) AS raised_alert
+FROM (SELECT * FROM ({SCORED_QUOTES}) WHERE close > 0 AND prev_close > 0 OFFSET 0)
+WHERE factor >= 2 AND abs(greatest(close, prev_close) / least(close, prev_close) / factor - 1) < 0.05 + 1e-9
+"""

@@ -3,10 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwatch.jobs.listing import listed_tickers
-from fundwatch.jobs.quotes import extract_quotes, load_quotes
+from fundwatch.jobs.quotes import extract_quotes, incoming_quotes, load_quotes
 from fundwatch.jobs.run import Run
+from fundwatch.operators.selection import top
 from fundwatch.plans import quotes
 from fundwatch.schemas import QUOTE_LINES, QUOTES
 from fundwatch.sources.inputs import Inputs
@@ -37,6 +39,19 @@ def quote_load(
     return run.rows(QUOTES).drop("line_id")
 
 
+def quote_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The figures of stored quotes that loading the landed files would overwrite. No table changes."""
+    run = Run(spark, input_dir)
+    return quotes.corrections(run.inputs[QUOTES], incoming_quotes(run))
+
+
+def quote_preview(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 20 listed quotes that landed last, newest first, for a check by eye."""
+    run = Run(spark, input_dir)
+    lines = run.inputs[QUOTE_LINES].select("line_id", "file_id", "raw_line")
+    return top(quotes.listed_quotes(lines, listed_tickers(run)), [F.desc("file_id"), F.desc("line_id")], 20)
+
+
 def approx_market_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size of the raw quote files by market and month, with estimated instruments and median turnover."""
     return quotes.market_profile(quote_line_parse(spark, input_dir))

@@ -53,3 +53,18 @@ UNION ALL
 SELECT ticker, trade_date, open, high, low, close, trades, turnover, NULL
 FROM stored_quotes ANTI JOIN loaded USING (ticker, trade_date)
 """
+
+QUOTE_CORRECTIONS = f"""
+SELECT * FROM (
+    SELECT ticker, trade_date, file_id, unnest(['open', 'high', 'low', 'close', 'turnover', 'trades']) AS field,
+        unnest(CAST([o.open, o.high, o.low, o.close, o.turnover] AS TEXT[]) || [CAST(o.trades AS TEXT)]) AS old_value,
+        unnest(CAST([n.open, n.high, n.low, n.close, n.turnover] AS TEXT[]) || [CAST(n.trades AS TEXT)]) AS new_value
+    FROM stored_quotes o JOIN ({QUOTE_LOAD}) n USING (ticker, trade_date)
+)
+WHERE old_value IS DISTINCT FROM new_value
+"""
+
+QUOTE_PREVIEW = f"""
+SELECT CAST(row_number() OVER (ORDER BY file_id DESC, line_id DESC) AS INTEGER) AS position, *
+FROM ({QUOTE_EXTRACT}) QUALIFY position <= 20
+"""

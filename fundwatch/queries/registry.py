@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.jobs.registry import sync_classless, sync_registry
 from fundwatch.jobs.run import Run
+from fundwatch.operators.profiling import column_profile
 from fundwatch.operators.selection import latest_slice
 from fundwatch.plans import diagnostics, registry
 from fundwatch.schemas import (
+    CLASS_RECORD,
     CLASS_SNAPSHOTS,
     CLASSLESS_FUNDS,
     FUND_SNAPSHOTS,
@@ -67,23 +69,24 @@ def registry_gate(spark: SparkSession, input_dir: str) -> DataFrame:
 def registry_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size and movement that the registry would show after each accepted snapshot."""
     inputs = Inputs(spark, input_dir)
-    gate = registry.snapshot_gate(inputs[CLASS_SNAPSHOTS])
-    accepted = registry.accepted_classes(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS], gate)
-    return registry.summarise(inputs[REGISTRY], accepted, gate)
+    dates = registry.accepted_dates(inputs[CLASS_SNAPSHOTS])
+    accepted = registry.accepted_classes(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS], dates)
+    return registry.summarise(inputs[REGISTRY], accepted, dates)
 
 
 def registry_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Validity periods that tell what was true of each class on any day."""
     inputs = Inputs(spark, input_dir)
-    gate = registry.snapshot_gate(inputs[CLASS_SNAPSHOTS])
-    return registry.validity_periods(registry.accepted_classes(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS], gate))
+    dates = registry.accepted_dates(inputs[CLASS_SNAPSHOTS])
+    accepted = registry.accepted_classes(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS], dates)
+    return registry.validity_periods(accepted, dates)
 
 
 def registry_new_and_missing(spark: SparkSession, input_dir: str) -> DataFrame:
     """The classes that are new in the current snapshot, and the stored ones that it no longer has."""
     inputs = Inputs(spark, input_dir)
     classes = inputs[CLASS_SNAPSHOTS]
-    return registry.new_and_missing(inputs[REGISTRY], classes, registry.snapshot_gate(classes))
+    return registry.new_and_missing(inputs[REGISTRY], classes, registry.accepted_dates(classes))
 
 
 def active_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,6 +95,12 @@ def active_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     return registry.active_catalog(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS])
 
 
+def catalog_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many rows of the active catalog have each column filled, and with how many different values."""
+    profile = column_profile(active_catalog(spark, input_dir), list(CLASS_RECORD))
+    return profile.select("column_name", "filled", "missing", "distinct_values")
+
+
 def legacy_real_estate_funds(spark: SparkSession, input_dir: str) -> DataFrame:
     """The real-estate funds of the regulator's older registry."""
     return diagnostics.legacy_real_estate(Inputs(spark, input_dir)[LEGACY_FUNDS])

@@ -149,6 +149,13 @@ FROM ({_CLEANED_CLASSES}) LEFT JOIN (
 WHERE situacao = 'Em Funcionamento Normal' AND snapshot_date = (SELECT max(snapshot_date) FROM class_snapshots)
 """
 
+CATALOG_COMPLETENESS = f"""
+SELECT column_name, count(value) AS filled, count(*) - count(value) AS missing, count(DISTINCT value) AS distinct_values
+FROM (SELECT CAST(COLUMNS(* EXCLUDE (class_row, fund_row)) AS VARCHAR) FROM ({ACTIVE_CATALOG}))
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+GROUP BY column_name
+"""
+
 LEGACY_REAL_ESTATE_FUNDS = """
 SELECT tp_fundo AS fund_type, cnpj_fundo AS fund_cnpj, denom_social AS fund_name, sit AS status,
     vl_patrim_liq AS net_assets, admin AS administrator, gestor AS manager

@@ -39,7 +39,9 @@ _QUOTE_ARCHIVE = r"\ACOTAHIST_A[0-9]{4}\.ZIP\z"
 _REGISTRY_ARCHIVE = r"\Aregistro_fundo_classe\.zip\z"
 _REPORT_ARCHIVE = r"\Ainf_mensal_fii_([0-9]{4})\.zip\z"
 
-_PACKED_BYTES_PER_TASK = 16 << 20
+# Packed bytes that make a task worth starting, and that fill one.
+_LEAST_TASK_BYTES = 256 << 10
+_FULL_TASK_BYTES = 16 << 20
 
 
 def land_archives(archives: DataFrame, folder: str) -> None:
@@ -161,6 +163,6 @@ def _expand(archives: DataFrame, extras: list[Column], rows_of: Callable, schema
         # Receipts are tiny, so Spark would hand them all to one task; size the tasks by the archives.
         packed_bytes = archives.agg(F.sum("size_bytes")).first()[0] or 0
         cores = archives.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, packed_bytes // _PACKED_BYTES_PER_TASK)
+        tasks = max(1, min(cores, packed_bytes // _LEAST_TASK_BYTES), packed_bytes // _FULL_TASK_BYTES)
         spread = archives.repartition(tasks, "archive_id").select("archive_id", "path", *extras)
     return spread.mapInArrow(partial(unzip.expand, rows_of, to_arrow_schema(StructType.fromDDL(schema))), schema)

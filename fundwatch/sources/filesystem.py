@@ -26,6 +26,10 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def discard_at_exit(self, folder: str) -> None:
+        """Have a scratch folder that this application has just written removed when the application ends."""
+        self._hadoop.deleteOnExit(self._path(folder))
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundwatch.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,4 +44,5 @@ def staged(df: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: Spark learns the true size, prunes columns and splits files."""
     folder = new_folder(df.sparkSession, "stage")
     df.write.parquet(folder)
+    FileSystem(df.sparkSession, folder).discard_at_exit(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

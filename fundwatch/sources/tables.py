@@ -21,6 +21,7 @@ Audit = Callable[[DataFrame], None]
 Progress = int | str | None
 
 _MONTH_PREFIX = "month="
+_WRITERS_PER_MONTH = 8
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -125,8 +126,9 @@ class Table:
         if not self.spec.month_of:
             self._stored(rows).write.parquet(path)
             return [folder]
-        # Rebalancing gathers each month into files of a good size and splits a large month over tasks.
-        by_month = self._stored(rows).withColumn("month", self._month_of_row()).hint("rebalance", "month")
+        # Gathering each month avoids a small file per task and month; a large month is still split over tasks.
+        layout = {"month": self._month_of_row(), "writer": F.pmod(F.hash(self.spec.key[0]), _WRITERS_PER_MONTH)}
+        by_month = self._stored(rows).withColumns(layout).hint("rebalance", *layout).drop("writer")
         by_month.write.partitionBy("month").parquet(path)
         return [f"{folder}/{name}" for name in self._files.names(path) if name.startswith(_MONTH_PREFIX)]
 

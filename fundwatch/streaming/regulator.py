@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from fundwatch.jobs.registry import sync_registry
 from fundwatch.jobs.run import Run, concurrently
-from fundwatch.operators.profiling import stack
-from fundwatch.plans.fundamentals import SUBMISSION_ORDER, is_valid, newest_submissions, type_reports
+from fundwatch.plans.fundamentals import SUBMISSION_ORDER, is_valid, merge_submissions, newest_submissions, with_keys
 from fundwatch.schemas import CLASS_SNAPSHOTS, MONTHLY_REPORTS, REPORT_HANDOFF, REPORT_KEY, TableSpec
 from fundwatch.streaming.runner import StreamJob, append_once, awaits
 
@@ -23,19 +22,18 @@ INVALID_REPORTS = TableSpec(
 
 def keep_newest_versions(run: Run, reports: DataFrame, batch_id: int) -> None:
     """Merge a batch of raw reports by version, so that an old one sent again overwrites nothing."""
-    typed = type_reports(reports)
-    arrived = newest_submissions(typed.filter(is_valid()), list(REPORT_KEY), SUBMISSION_ORDER)
+    table = run.table(REPORT_VERSIONS)
+    arrived = newest_submissions(reports, [], SUBMISSION_ORDER).filter(is_valid())
+    invalid = with_keys(reports).filter(~is_valid())
 
     def combine(held: DataFrame) -> DataFrame:
-        newest = newest_submissions(stack([held, arrived]), list(REPORT_KEY), SUBMISSION_ORDER)
-        return run.stamped(newest, REPORT_VERSIONS)
+        return run.stamped(merge_submissions(held, arrived), REPORT_VERSIONS)
 
     def merge() -> None:
-        table = run.table(REPORT_VERSIONS)
         if awaits(table, batch_id):
             table.merge(arrived, combine, progress=batch_id)
 
-    concurrently(run.spark, merge, lambda: append_once(run, INVALID_REPORTS, typed.filter(~is_valid()), batch_id))
+    concurrently(run.spark, merge, lambda: append_once(run, INVALID_REPORTS, invalid, batch_id))
 
 
 def apply_snapshots(run: Run, classes: DataFrame, _batch_id: int) -> None:

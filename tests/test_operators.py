@@ -87,12 +87,13 @@ def test_ranks_are_exact(spark, groups, max_rows):
     assert tuples(with_rank(values_frame(spark, groups), ["key"], "value", "rank", max_rows)) == sorted(expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark):
+@pytest.mark.parametrize("max_edges", [20, 10_000])
+def test_components_of_a_long_chain_a_hub_and_loners(spark, max_edges):
     chain = [(f"chain{index}", f"chain{index + 1}") for index in range(300)]
     hub = [("hub", f"hub{index}") for index in range(300)]
     edges = spark.createDataFrame([*chain, *hub, *hub, ("solo", "solo"), ("pair1", "pair0")], "a string, b string")
     members = {}
-    for node, component in tuples(connected_components(edges)):
+    for node, component in tuples(connected_components(edges, max_edges)):
         members.setdefault(component, []).append(node.rstrip("0123456789"))
     assert sorted(members.values()) == [["chain"] * 301, ["hub"] * 301, ["pair"] * 2, ["solo"]]
 

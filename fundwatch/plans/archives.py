@@ -7,7 +7,7 @@ from fundwatch.functions.parsing import parse_id
 from fundwatch.operators.joins import lookup
 from fundwatch.operators.selection import named
 from fundwatch.plans import fundamentals, quotes, registry
-from fundwatch.schemas import ARCHIVE_CLASSES, ARCHIVE_REPORTS, CLASS_FILE, FUND_FILE, REPORT_KEY, Columns
+from fundwatch.schemas import ARCHIVE_CLASSES, ARCHIVE_REPORTS, CLASS_FILE, FUND_FILE, Columns
 from fundwatch.sources.archives import records
 
 

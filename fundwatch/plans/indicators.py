@@ -127,10 +127,11 @@ def check(indicators: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def completeness(quotes: DataFrame, fundamentals: DataFrame, indicators: DataFrame) -> DataFrame:
     """For the columns that matter most in each of the three tables: how many rows are filled, and out of what."""
+    figures = ["nav_per_share", "dividend_yield"]
     measures = ["return_pct", "rel_turnover", "volatility", "return_zscore", "liquidity_score", "attention_score"]
     summaries = {
         "quotes": table_summary(quotes, "ticker", "trade_date", ["close"]),
-        "fundamentals": table_summary(fundamentals, "class_cnpj", "reference_date", ["nav_per_share", "dividend_yield"]),
+        "fundamentals": table_summary(fundamentals, "class_cnpj", "reference_date", figures),
         "indicators": table_summary(indicators, "ticker", "trade_date", [*measures, *VALUATION]),
     }
     extent = ["row_count", "entities", "first_date", "last_date"]

@@ -22,7 +22,9 @@ SELECT response_id, crawl_date, doc->>'idFNET' AS id_fnet, doc->>'typeFNET' AS t
 FROM ({_RESPONSES}) WHERE succeeded
 """
 
-CLEANED_LISTINGS = f"SELECT *, {cnpj('cnpj')} AS clean_cnpj, {filled('trading_code')} AS ticker FROM ({LISTING_EXTRACT})"
+CLEANED_LISTINGS = f"""
+SELECT *, {cnpj("cnpj")} AS clean_cnpj, {filled("trading_code")} AS ticker FROM ({LISTING_EXTRACT})
+"""
 CURRENT_LISTING = f"SELECT * FROM ({CLEANED_LISTINGS}) WHERE crawl_date = (SELECT max(crawl_date) FROM listing_details)"
 
 LISTING_FAILURES = f"""

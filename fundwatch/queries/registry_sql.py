@@ -1,7 +1,7 @@
 """What the registry queries return, in DuckDB SQL."""
 
 from fundwatch.queries.listing_sql import CURRENT_LISTING
-from fundwatch.queries.terms_sql import REAL_ESTATE, cnpj, date, filled, latest, money, total, trimmed
+from fundwatch.queries.terms_sql import REAL_ESTATE, cnpj, date, filled, latest, money, trimmed
 
 _CURRENT_CLASSES = latest("class_snapshots", "snapshot_date")
 _CURRENT_FUNDS = latest("fund_snapshots", "snapshot_date")

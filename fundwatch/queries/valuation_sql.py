@@ -60,7 +60,8 @@ WITH bars AS (
         last(close ORDER BY trade_date) AS close, sum(turnover) AS turnover
     FROM stored_quotes GROUP BY ALL
 )
-SELECT b.*, {change_pct("b.close", "earlier.close")} AS market_return_pct, 100 * effective_return AS reported_return_pct,
+SELECT b.*, {change_pct("b.close", "earlier.close")} AS market_return_pct,
+    100 * effective_return AS reported_return_pct,
     CAST(b.close AS DOUBLE) / nullif(nav_per_share, 0) AS price_to_book,
     CAST(b.turnover AS DOUBLE) / nullif(net_assets, 0) AS turnover_ratio
 FROM bars b

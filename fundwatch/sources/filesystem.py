@@ -26,9 +26,12 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
-    def discard_at_exit(self, folder: str) -> None:
-        """Have a scratch folder that this application has just written removed when the application ends."""
+    def make_scratch_folder(self, parent: str) -> str:
+        """Create a new, uniquely named folder that is removed when the application ends."""
+        folder = f"{parent}/scratch-{uuid4().hex}"
+        self._hadoop.mkdirs(self._path(folder))
         self._hadoop.deleteOnExit(self._path(folder))
+        return folder
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

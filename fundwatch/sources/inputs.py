@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundwatch import schemas
 from fundwatch.functions.numbers import finite
 from fundwatch.operators.gates import require_columns
 from fundwatch.schemas import SourceSpec, TableSpec

@@ -42,7 +42,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: Spark learns the true size, prunes columns and splits files."""
-    folder = new_folder(df.sparkSession, "stage")
-    df.write.parquet(folder)
-    FileSystem(df.sparkSession, folder).discard_at_exit(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    parent = f"{shared_folder(spark)}/fundwatch"
+    location = f"{FileSystem(spark, parent).make_scratch_folder(parent)}/rows"
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)

@@ -12,6 +12,8 @@ from tests.support.odd_market import odd_market
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests are many and short, so the optimising JIT compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -112,7 +112,9 @@ def response(cnpj=None, ticker=None, number=1, **keys) -> dict:
     return {"crawl_id": number, "crawl_date": day(number), "body": body}
 
 
-def quote_record(ticker, session="20250102", close=10_000, trades=10, turnover=100_000, name="FII", opening=None) -> str:
+def quote_record(
+    ticker, session="20250102", close=10_000, trades=10, turnover=100_000, name="FII", opening=None
+) -> str:
     """A 245-character quote line. Amounts are in cents; text in place of a number is set in as it is."""
 
     def number(value, width):
@@ -148,5 +150,6 @@ def regulator_csv(columns, rows: list[dict], line_end="\n") -> str:
         text = "" if value is None else str(value)
         return '"' + text.replace('"', '""') + '"' if set(text) & set(';"\r\n') else text
 
-    lines = [";".join(name.title() for name in columns), *(";".join(field(row.get(n)) for n in columns) for row in rows)]
-    return line_end.join(lines) + line_end
+    header = ";".join(name.title() for name in columns)
+    records = [";".join(field(row.get(name)) for name in columns) for row in rows]
+    return line_end.join([header, *records]) + line_end

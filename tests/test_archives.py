@@ -26,7 +26,9 @@ from tests.support.compare import assert_same_rows, duck, rows, tuples
 
 REQUIRED = {"registry": set(CLASS_FILE) - {"data_registro"}, "reports": set(REPORT_FILE) - {"data_entrega"}}
 TYPED_RECORDS = {
-    "quotes": f"SELECT file_id AS archive_id, line_id AS line_number, * EXCLUDE (file_id, line_id) FROM ({QUOTE_LINE_PARSE})",
+    "quotes": f"""
+        SELECT file_id AS archive_id, line_id AS line_number, * EXCLUDE (file_id, line_id)
+        FROM ({QUOTE_LINE_PARSE})""",
     "registry": f"""
         SELECT codigo_cvm AS archive_id, row_ord AS record_number, id_registro_classe AS class_id,
             id_registro_fundo AS fund_id, {cnpj("cnpj_classe")} AS class_cnpj,

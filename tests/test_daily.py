@@ -49,7 +49,8 @@ def download(folder, number: int, manager: str, closes: list[int]) -> list[str]:
     for name, members in archives.items():
         (folder / name).write_bytes(zipped(members))
         os.utime(folder / name, (landed_at, landed_at))
-    details = [response(CNPJ, "AAAA11", number) | {"response_id": 1}, response("55", "BBBB11", number) | {"response_id": 2}]
+    listed = enumerate([(CNPJ, "AAAA11"), ("55", "BBBB11")])
+    details = [response(cnpj, ticker, number) | {"response_id": index} for index, (cnpj, ticker) in listed]
     (folder / "details.jsonl").write_text("\n".join(json.dumps(detail, default=str) for detail in details))
     return ["--archives", str(folder), "--responses", str(folder / "details.jsonl")]
 

@@ -22,7 +22,12 @@ TEXT_CASES = {
     text.blank_to_null: {" A ": "A", " \t": None, "": None},
     text.missing_to_null: {"N/A": None, "null": None, "Nada": "Nada"},
     text.digits_only: {"1-91": "191", "x": ""},
-    text.cleaned_cnpj: {"12.345.678/0001-90": "12345678000190", "191": "00000000000191", "abc": None, "1" * 15: "1" * 15},
+    text.cleaned_cnpj: {
+        "12.345.678/0001-90": "12345678000190",
+        "191": "00000000000191",
+        "abc": None,
+        "1" * 15: "1" * 15,
+    },
     parsing.parse_id: {"628.0": 628, " 7\t": 7, "1.00": None, "1.0.0": None, "-1": None, "9" * 19: None},
     parsing.parse_number: {"1.5": 1.5, " -.5e1\xa0": -5.0, "1,5": None, "NaN": None, "1d": None, "1e999": None},
     parsing.parse_money: {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "1e2": Decimal(100), "1e18": None},
@@ -68,7 +73,7 @@ def test_json_validity_agrees_with_a_strict_parser(spark):
     bodies = [None, "", "1,2", '1],"x":[2', '{"a":1},"x":{}', "{'a':1}", '{"a":NaN}', document * 2, f" {document}\n"]
     for _ in range(3_000):
         at = random.randrange(len(document) + 1)
-        bodies.append(document[:at] + random.choice(['', *'{}[]",:\\ \t0x']) + document[at + random.randrange(3) :])
+        bodies.append(document[:at] + random.choice(["", *'{}[]",:\\ \t0x']) + document[at + random.randrange(3) :])
 
     def is_valid(body):
         try:

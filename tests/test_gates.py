@@ -9,7 +9,7 @@ from fundwatch.operators.gates import GateError, enforce
 from fundwatch.plans import alerts, fundamentals, indicators, matching, quotes
 from fundwatch.queries.fundamentals import fundamentals_gate, fundamentals_load
 from fundwatch.queries.quotes import quote_load
-from fundwatch.schemas import INDICATORS
+from fundwatch.schemas import INDICATORS, SCORE, ddl
 from fundwatch.settings import Scoring, Weights
 from tests.support import builders
 from tests.support.builders import day, frame, line_row, quote, quote_record, report_row, response, write_inputs
@@ -39,7 +39,8 @@ def test_one_inconsistent_report_in_twenty_passes_and_two_do_not(spark, tmp_path
         for off in (1, 2)
         for index in range(20)
     ]
-    folder = write_inputs(tmp_path, monthly_reports=[*reports, report_row(3, "1" * 14, shares="0"), report_row(4, "191")])
+    reports += [report_row(3, "1" * 14, shares="0"), report_row(4, "191")]
+    folder = write_inputs(tmp_path, monthly_reports=reports)
     verdicts = tuples(fundamentals_gate(spark, folder), "file_id", "inconsistent_pct", "passed")
     assert verdicts == [(1, 5.0, True), (2, 10.0, False), (3, None, True), (4, None, False)]
 
@@ -62,7 +63,8 @@ def test_first_load_gate(spark):
 def test_fundamentals_load_gate(spark):
     keys = [(1, "191", day(1)), (1, None, day(1)), (1, "1" * 14, None), *[(1, "1" * 14, day(1))] * 2]
     reports = spark.createDataFrame(keys, "file_id bigint, class_cnpj string, reference_date date")
-    assert failures(fundamentals.check_loadable(reports)) == {"invalid_cnpjs": 2, "invalid_dates": 1, "repeated_keys": 1}
+    expected = {"invalid_cnpjs": 2, "invalid_dates": 1, "repeated_keys": 1}
+    assert failures(fundamentals.check_loadable(reports)) == expected
 
 
 def test_assignment_gate(spark):
@@ -88,5 +90,5 @@ def test_indicators_that_fail_their_gate_are_not_published(spark, folders):
 
 
 def test_alert_gate(spark):
-    raised = spark.createDataFrame([(None, "ALTO"), (50.0, "MODERADO")], "attention_score double, attention_level string")
+    raised = spark.createDataFrame([(None, "ALTO"), (50.0, "MODERADO")], ddl(SCORE))
     assert failures(alerts.check(raised)) == {"alert_without_score": 1, "alert_below_top_levels": 1}

@@ -23,10 +23,8 @@ CLASSES = [
     stored_class(5, class_cnpj="5", fund_cnpj="5", ticker="GONE11", is_present=False),
     stored_class(6, class_cnpj="6", fund_cnpj="6", ticker="DROP11"),
 ]
-LISTING = [
-    response(cnpj, ticker)
-    for cnpj, ticker in {"1": "AAAA11", "20": "BBBB11", "30": "CCCC11", "5": "EEEE11", "6": None, "99": "ZZZZ11"}.items()
-]
+LISTED = {"1": "AAAA11", "20": "BBBB11", "30": "CCCC11", "5": "EEEE11", "6": None, "99": "ZZZZ11"}
+LISTING = [response(cnpj, ticker) for cnpj, ticker in LISTED.items()]
 
 
 @pytest.fixture
@@ -83,7 +81,7 @@ def test_a_failing_snapshot_changes_nothing_and_is_reported(spark, tmp_path):
 
 
 def test_the_newest_operating_registration_of_a_listed_classless_fund_wins(spark, tmp_path):
-    registrations = [("Cancelado", "2024-01-01"), (OPERATING, "2020-01-01"), (OPERATING, "2022-01-01"), (OPERATING, None)]
+    registrations = [("Cancelado", "2024-01-01"), *[(OPERATING, on) for on in ("2020-01-01", "2022-01-01", None)]]
     funds = [
         fund_row(1, fund_id, cnpj_fundo="1", situacao=status, data_registro=registered)
         for fund_id, (status, registered) in enumerate(registrations)
@@ -131,4 +129,5 @@ def test_a_class_matched_twice_leaves_all_tickers_as_they_were(spark, tmp_path,
     folder = write_inputs(tmp_path, stored_registry=CLASSES, listing_details=[*LISTING, response("1", second_ticker)])
     result = rows(matching.ticker_assignment(spark, folder))
     assert len(result) == len(CLASSES)
-    assert all(row["ticker"] == row["previous_ticker"] and not row["applied"] and not row["match_type"] for row in result)
+    for row in result:
+        assert (row["ticker"], row["match_type"], row["applied"]) == (row["previous_ticker"], None, False)

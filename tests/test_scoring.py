@@ -61,7 +61,8 @@ def test_a_jump_after_equal_returns_has_no_score(spark, closes):
 
 
 def test_a_zero_close_gives_no_next_return(spark):
-    assert [row[1] for row in tuples(built(spark, history([5, 0, 5])), "trade_date", "return_pct")] == [None, -100, None]
+    returns = tuples(built(spark, history([5, 0, 5])), "trade_date", "return_pct")
+    assert returns == [(day(1), None), (day(2), -100), (day(3), None)]
 
 
 def test_levels_start_at_their_thresholds(spark):

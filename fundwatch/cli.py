@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from fundwatch.catalog import QUERIES
 from fundwatch.jobs import archives
+from fundwatch.jobs.dashboard import fund_lookup
 from fundwatch.jobs.run import Run
 from fundwatch.operators.gates import GateError, MissingColumnsError
 from fundwatch.session import build_session
@@ -40,7 +41,7 @@ _OPTIONS = {
     "run_time": ("--run-time", {"type": _instant, "help": "ISO time to stamp rows with, UTC unless stated"}),
     "resume": ("--resume", {"action": "store_true", "help": "continue the last run after its finished steps"}),
     "on_date": ("--on-date", {"type": date.fromisoformat, "help": "the session; by default the latest"}),
-    "ticker": ("--ticker", {"help": "show only this ticker"}),
+    "ticker": ("--ticker", {"required": True, "help": "the fund's ticker"}),
     "database_url": ("--database-url", {"help": "JDBC URL of the dashboard's database"}),
     "landing_folder": ("--archives", {"required": True, "help": "folder of downloaded ZIP archives"}),
     "responses": ("--responses", {"help": "JSON Lines files of the exchange's fund detail responses"}),
@@ -52,14 +53,14 @@ _OPTIONS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fundwatch", description="Monitor exchange-listed real-estate funds.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {"prepare_inputs": prepare_inputs, **QUERIES}.items():
+    for name, function in {"prepare_inputs": prepare_inputs, "fund_lookup": fund_lookup, **QUERIES}.items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters)[1:]:
             flag, settings = _OPTIONS[parameter]
             command.add_argument(flag, dest=parameter, **settings)
-        if name in QUERIES:
+        if function is not prepare_inputs:
             command.add_argument("--save", help="write the whole result as Parquet to this new folder")
             command.add_argument("--rows", type=int, default=20, help="rows to print when the result is not saved")
     return parser

@@ -37,8 +37,12 @@ def change_pct(new_amount: Column | str, old_amount: Column | str) -> Column:
     It takes a single division of whole cents, so equal changes give identical doubles: 100 to 110 and
     110 to 121 are both exactly 10, and a run of them has a deviation of exactly 0.
     """
-    old = cents(old_amount)
-    return F.try_divide((cents(new_amount) - old) * 100, old)
+    return cents_change_pct(cents(new_amount), cents(old_amount))
+
+
+def cents_change_pct(new_cents: Column, old_cents: Column) -> Column:
+    """`change_pct` for amounts that are already in `cents`."""
+    return F.try_divide((new_cents - old_cents) * 100, old_cents)
 
 
 def at_least(number: Column | str, threshold: float) -> Column:

@@ -1,10 +1,12 @@
 """The steps that write the tables behind the dashboard's two pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwatch.jobs.run import Run, concurrently, step
 from fundwatch.plans import alerts, dashboard
-from fundwatch.schemas import QUOTE_KEY, REGISTRY
+from fundwatch.schemas import FUND_PROFILE, REGISTRY
+from fundwatch.sources.inputs import Inputs
 
 
 @step("market_radar")
@@ -21,7 +23,13 @@ def publish_market_page(run: Run, session: DataFrame) -> DataFrame:
 
 
 @step("fund_profile")
-def publish_fund_page(run: Run, indicators: DataFrame) -> DataFrame:
-    """Write every ticker's history, sorted within files so that a lookup of one ticker skips the rest."""
-    histories = dashboard.fund_histories(indicators, run.table(REGISTRY).read())
-    return run.publish("fund_profile", histories.sortWithinPartitions(*QUOTE_KEY), list(QUOTE_KEY))
+def publish_fund_page(run: Run, indicators: DataFrame) -> None:
+    """Write every ticker's history, sorted within files so that a lookup of one ticker skips most of each."""
+    histories = dashboard.fund_histories(indicators, run.rows(REGISTRY)).sortWithinPartitions(*FUND_PROFILE.key)
+    run.table(FUND_PROFILE).replace(run.stamped(histories, FUND_PROFILE))
+
+
+def fund_lookup(spark: SparkSession, input_dir: str, ticker: str) -> DataFrame:
+    """One ticker's history in date order, from the output folder that `fund_profile` wrote to."""
+    histories = Inputs(spark, input_dir)[FUND_PROFILE].drop("updated_at")
+    return histories.filter(F.col("ticker") == ticker).orderBy("trade_date")

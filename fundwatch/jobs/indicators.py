@@ -1,27 +1,45 @@
 """The steps that write indicators: in full, for changed quotes only, or for changed fundamentals only."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 
 from fundwatch.jobs.run import Run, step
 from fundwatch.operators.gates import enforce
+from fundwatch.operators.selection import latest_slice
 from fundwatch.plans import indicators, valuation
 from fundwatch.schemas import FUNDAMENTALS, INDICATORS, MARKET_SCORES, QUOTES, REGISTRY
 from fundwatch.sources.scratch import checkpointed
 
 
+def all_indicators(run: Run) -> DataFrame:
+    """The indicators of all history, computed from the run's tables as they stand."""
+    return indicators.build(run.rows(QUOTES), run.rows(REGISTRY), run.rows(FUNDAMENTALS), run.scoring)
+
+
+def latest_indicators(run: Run) -> DataFrame:
+    """The stored indicators of the latest session."""
+    return latest_slice(run.table(INDICATORS).read_latest_month(), "trade_date")
+
+
+def session_indicators(run: Run, quotes: DataFrame, on_date: datetime.date | None = None) -> DataFrame:
+    """One session's indicators straight from quotes, for when the indicators table is not at hand."""
+    scored = indicators.score_session(quotes, on_date, run.scoring)
+    return checkpointed(valuation.with_valuation(scored, run.rows(REGISTRY), run.rows(FUNDAMENTALS)))
+
+
 @step("indicator_build")
 def build_indicators(run: Run) -> None:
     """Recompute the indicators of all history, and publish them only if they pass the gate."""
-    quotes, registry, fundamentals = (run.table(spec).read() for spec in (QUOTES, REGISTRY, FUNDAMENTALS))
-    _replace_indicators(run, indicators.build(quotes, registry, fundamentals, run.scoring))
+    _replace_indicators(run, all_indicators(run))
 
 
 @step("valuation_refresh")
 def refresh_valuation(run: Run) -> DataFrame:
     """Refill just the valuation columns of the stored indicators. Returns the rows whose report changed."""
-    before, registry, fundamentals = (run.table(spec).read() for spec in (INDICATORS, REGISTRY, FUNDAMENTALS))
-    _replace_indicators(run, valuation.with_valuation(before, registry, fundamentals))
-    return valuation.valuation_changes(before, run.table(INDICATORS).read())
+    before = run.rows(INDICATORS)
+    _replace_indicators(run, valuation.with_valuation(before, run.rows(REGISTRY), run.rows(FUNDAMENTALS)))
+    return valuation.valuation_changes(before, run.rows(INDICATORS))
 
 
 @step("market_score_build")
@@ -44,7 +62,7 @@ def update_market_scores(run: Run, incoming: DataFrame) -> DataFrame:
 
 
 def _replace_indicators(run: Run, rows: DataFrame) -> None:
-    quotes = run.table(QUOTES).read()
+    quotes = run.rows(QUOTES)
     run.table(INDICATORS).replace(
         run.stamped(rows, INDICATORS), audit=lambda written: enforce("indicator", indicators.check(written, quotes))
     )

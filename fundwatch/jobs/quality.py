@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.numbers import total
+from fundwatch.jobs.indicators import all_indicators
 from fundwatch.jobs.listing import listed_tickers
 from fundwatch.jobs.registry import safe_matches
 from fundwatch.jobs.run import Run
 from fundwatch.operators.gates import checks
 from fundwatch.operators.profiling import stack
 from fundwatch.plans import fundamentals, indicators, matching, quotes, registry
-from fundwatch.schemas import CLASS_SNAPSHOTS, FUNDAMENTALS, MONTHLY_REPORTS, QUOTE_LINES, QUOTES, REGISTRY
+from fundwatch.schemas import CLASS_SNAPSHOTS, MONTHLY_REPORTS, QUOTE_LINES, QUOTES
 
 
 def gate_report(run: Run) -> DataFrame:
@@ -18,7 +19,6 @@ def gate_report(run: Run) -> DataFrame:
 
     A failed `blocking` check would stop a refresh. Any other only makes it skip the snapshots or files at fault.
     """
-    stored = run.rows(QUOTES)
     quote_files = quotes.faulty_files(quotes.listed_quotes(run.inputs[QUOTE_LINES], listed_tickers(run)))
     report_files = fundamentals.file_gate(fundamentals.newest_per_file(run.inputs[MONTHLY_REPORTS]))
     skipping = {
@@ -28,7 +28,7 @@ def gate_report(run: Run) -> DataFrame:
     }
     blocking = {
         "ticker": matching.check_safe_matches(safe_matches(run)),
-        "indicator": indicators.check(indicators.build(stored, run.rows(REGISTRY), run.rows(FUNDAMENTALS)), stored),
+        "indicator": indicators.check(all_indicators(run), run.rows(QUOTES)),
     }
     return stack(
         results.select(F.lit(gate).alias("gate"), "*", F.lit(gate in blocking).alias("blocking"))

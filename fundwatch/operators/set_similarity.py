@@ -1,68 +1,80 @@
-"""An exact Jaccard similarity join by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006)."""
+"""The exact top-k of a Jaccard similarity join between sets of words."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundwatch.functions.numbers import TOLERANCE, at_least
 from fundwatch.operators.joins import lookup
+from fundwatch.operators.profiling import stack
+from fundwatch.operators.selection import top_per_key
 from fundwatch.sources.scratch import staged
 
-# Left sets up to this size are keyed by pairs of words, of which longer sets would have too many.
-_LARGEST_PAIRED_SET = 12
+# Sets up to this size have few enough large subsets to list them all.
+_LARGEST_SHORT_SET = 8
 
 
-def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """All (left_words, right_words, similarity) whose Jaccard similarity reaches `threshold`.
+def most_similar(asked: DataFrame, known: DataFrame, threshold: float, k: int) -> DataFrame:
+    """For each asked set, the `k` known ones most similar to it, as (words, id, similarity, position).
 
-    Each input has a `words` column of sorted arrays without repeats, and holds each set once.
-
-    Similar sets must share two of their few rarest words, so only sets that agree on such a pair of words
-    are compared. A word that a third of all names contain thus never brings them together on its own.
-    No qualifying pair is missed.
+    Both inputs have `words`, a sorted array without repeats; `known` also has a unique `id`, by which ties are
+    broken. Only sets that reach `threshold` count. The inputs are read more than once.
     """
-    sets = left.select(F.lit(True).alias("is_left"), "words").union(right.select(F.lit(False), "words"))
-    ordered = staged(_rarest_first(sets))
-    size = F.size("words")
-    # The very smallest sets can be similar on a single shared word.
-    largest_unpaired = int(1 / threshold + TOLERANCE)
-    paired = size.between(largest_unpaired + 1, _LARGEST_PAIRED_SET)
-    left_keys = _keys(threshold, pairs=paired, singles=~paired)
-    right_keys = _keys(
-        threshold,
-        pairs=size * threshold < _LARGEST_PAIRED_SET + TOLERANCE,
-        singles=(size * threshold < largest_unpaired + TOLERANCE) | (size > _LARGEST_PAIRED_SET * threshold),
-    )
-    lefts = ordered.filter("is_left").select("words", F.explode(left_keys)).toDF("left_words", "key")
-    rights = ordered.filter("NOT is_left").select("words", F.explode(right_keys)).toDF("right_words", "key")
-    shared = F.size(F.array_intersect("left_words", "right_words"))
-    similarity = shared / (F.size("left_words") + F.size("right_words") - shared)
-    return (
-        lefts.join(rights, "key")
-        .select("left_words", "right_words", similarity.alias("similarity"))
+    asked = asked.select("words").distinct()
+    overlaps = stack([_short_overlaps(asked, known, threshold, k), _long_overlaps(asked, known, threshold, k)])
+    similar = (
+        overlaps.withColumn("similarity", F.col("shared") / (F.size("words") + F.col("size") - F.col("shared")))
         .filter(at_least("similarity", threshold))
-        .distinct()
+        .groupBy("words", "id")
+        .agg(F.max("similarity").alias("similarity"))
     )
+    return top_per_key(similar, ["words"], [F.desc("similarity"), "id"], k)
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Add `ranked`: each set's words in one table-wide order, from the rarest to the commonest."""
-    members = sets.withColumn("word", F.explode("words"))
-    counted = lookup(members, members.groupBy("word").count(), ["word"], "inner")
-    ranked = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    return counted.groupBy(*sets.columns).agg(ranked.alias("ranked"))
+def _short_overlaps(asked: DataFrame, known: DataFrame, threshold: float, k: int) -> DataFrame:
+    """(words, id, size, shared) for pairs of short sets, joined on each subset that they could share.
+
+    Known sets of one size that contain a subset are all at least as similar as that subset makes them. So one
+    that shares no more than the subset and is not among the first `k` of them cannot be in any top `k`, and is
+    left out. The join is thus linear in its inputs, even if a third of all sets resemble each other.
+    """
+
+    def subsets(sets: DataFrame) -> DataFrame:
+        masks = F.sequence(F.lit(1), F.pow(2, F.size("words")).cast("int") - 1)
+        large_masks = F.filter(masks, lambda mask: F.bit_count(mask) >= _least_shared(threshold))
+        return (
+            sets.filter(F.size("words").between(1, _LARGEST_SHORT_SET))
+            .withColumn("mask", F.explode(large_masks))
+            .withColumn("subset", F.filter("words", lambda _, index: F.bit_get("mask", index) == 1))
+        )
 
+    holders = subsets(known).select("subset", "id", F.size("words").alias("size"))
+    pairs = lookup(subsets(asked), top_per_key(holders, ["subset", "size"], ["id"], k), ["subset"], "inner")
+    return pairs.select("words", "id", "size", F.size("subset").alias("shared"))
 
-def _keys(threshold: float, pairs: Column, singles: Column) -> Column:
-    """The join keys of a set: the rare words, or pairs of them, of which any similar set has one too."""
-    size = F.size("ranked")
-    spare = (size - F.ceil(size * threshold - TOLERANCE)).cast("int")
-    prefix = F.slice("ranked", 1, spare + 2)
 
-    def paired_with_later(first: Column, index: Column) -> Column:
-        return F.transform(F.slice(prefix, index + 2, size), lambda second: F.concat_ws(" ", first, second))
+def _long_overlaps(asked: DataFrame, known: DataFrame, threshold: float, k: int) -> DataFrame:
+    """(words, id, size, shared) for pairs with a long set, by prefix filtering (Chaudhuri et al., ICDE 2006).
 
-    nothing = F.array().cast("array<string>")
-    return F.concat(
-        F.when(pairs, F.flatten(F.transform(prefix, paired_with_later))).otherwise(nothing),
-        F.when(singles, F.slice("ranked", 1, spare + 1)).otherwise(nothing),
+    Similar sets must share one of their few rarest words, so common words bring no sets together. Of equal
+    known sets only the first `k` can be chosen.
+    """
+    sets = stack([asked, top_per_key(known.select("id", "words"), ["words"], ["id"], k).drop("position")])
+    members = sets.filter(F.size("words") > _LARGEST_SHORT_SET * threshold).withColumn("word", F.explode("words"))
+    counted = lookup(members, members.groupBy("word").count(), ["word"], "inner")
+    rarity = F.row_number().over(Window.partitionBy("words", "id").orderBy("count", "word"))
+    prefix_length = F.size("words") - _least_shared(threshold) + 1
+    rarest = staged(counted.withColumn("rarity", rarity).filter(F.col("rarity") <= prefix_length))
+
+    # A long asked set meets all known sets, and a short one only the long.
+    is_long = F.size("words") > _LARGEST_SHORT_SET
+    meets = F.explode(F.when(is_long, F.lit([True, False])).otherwise(F.lit([True])))
+    lefts = rarest.filter(F.isnull("id")).select("word", "words", is_long.alias("long_asked"))
+    rights = rarest.dropna(subset="id").select("word", "id", F.col("words").alias("other"), meets.alias("long_asked"))
+    return lefts.join(rights, ["word", "long_asked"]).select(
+        "words", "id", F.size("other").alias("size"), F.size(F.array_intersect("words", "other")).alias("shared")
     )
+
+
+def _least_shared(threshold: float) -> Column:
+    """How many of its `words` a set must share with any set that is similar to it."""
+    return F.ceil(F.size("words") * threshold - TOLERANCE)

@@ -7,8 +7,8 @@ from fundwatch.functions.text import blank_to_null, cleaned_cnpj, words
 from fundwatch.operators.components import connected_components
 from fundwatch.operators.joins import lookup
 from fundwatch.operators.profiling import stack
-from fundwatch.operators.selection import top_per_key, with_columns_once
-from fundwatch.operators.set_similarity import similar_sets
+from fundwatch.operators.selection import with_columns_once
+from fundwatch.operators.set_similarity import most_similar
 from fundwatch.sources.scratch import checkpointed, staged
 
 # Words that nearly every fund name contains, and that so say nothing about which fund is meant.
@@ -19,22 +19,18 @@ _CLASS, _FUND, _CNPJ, _TICKER = "C", "F", "J", "T"
 
 
 def name_candidates(listing: DataFrame, registry: DataFrame, threshold: float = 0.6, k: int = 3) -> DataFrame:
-    """For each listing row, the `k` classes whose names share the largest part of their words with it.
-
-    Equal names are compared once: of the classes with one name, only the first `k` can ever be chosen.
-    """
+    """For each listing row, the `k` classes whose names share the largest part of their words with it."""
 
     def word_set(name: str) -> Column:
         return F.sort_array(words(name, ignoring=COMMON_NAME_WORDS)).alias("words")
 
     asked = checkpointed(listing.select("response_id", "fund_name", word_set("fund_name")))
-    classes = registry.select("class_id", "class_name", word_set("class_name"))
-    classes = checkpointed(top_per_key(classes, ["words"], ["class_id"], k))
-    similar = similar_sets(asked.select("words").distinct(), classes.filter("position = 1"), threshold)
-    candidates = similar.join(classes.withColumnRenamed("words", "right_words"), "right_words")
-    best = top_per_key(candidates, ["left_words"], [F.desc("similarity"), "class_id"], k)
-    return lookup(asked, best.withColumnRenamed("left_words", "words"), ["words"], "inner").select(
-        "response_id", "class_id", "position", "similarity", "fund_name", "class_name"
+    known = checkpointed(registry.select(F.col("class_id").alias("id"), word_set("class_name")))
+    best = most_similar(asked, known, threshold, k).withColumnRenamed("id", "class_id")
+    return (
+        lookup(asked, best, ["words"], "inner")
+        .join(registry.select("class_id", "class_name"), "class_id")
+        .select("response_id", "class_id", "position", "similarity", "fund_name", "class_name")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundwatch.functions import scoring as formulas
-from fundwatch.functions.numbers import cents, change_pct, ratio
+from fundwatch.functions.numbers import cents, cents_change_pct, ratio
 from fundwatch.operators.gates import checks
 from fundwatch.operators.profiling import stack, table_summary
 from fundwatch.operators.selection import greatest_value, top_per_key
@@ -32,22 +32,28 @@ def activity(quotes: DataFrame) -> DataFrame:
 
 
 def with_returns(quotes: DataFrame) -> DataFrame:
-    """Add the ticker's previous close, however long ago, and the return on it in percent."""
-    previous = quotes.withColumn("prev_close", F.lag("close").over(ticker_history()))
-    return previous.withColumn("return_pct", change_pct("close", "prev_close"))
+    """Add the amounts in cents, the ticker's previous close, however long ago, and the return on it in percent."""
+    history = ticker_history()
+    previous = {"prev_close": F.lag("close").over(history), "prev_cents": F.lag("close_cents").over(history)}
+    # Wide decimals are slow to shuffle and copy. This way they travel only if the result shows them.
+    return (
+        quotes.withColumns({"close_cents": cents("close"), "turnover_cents": cents("turnover")})
+        .withColumns(previous)
+        .withColumn("return_pct", cents_change_pct(F.col("close_cents"), F.col("prev_cents")))
+    )
 
 
 def with_market_measures(quotes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Add how each quote compares with the ticker's preceding rows, however few of them there are."""
     trailing = ticker_history().rowsBetween(-scoring.window_rows, -1)
     averages = {
-        "avg_turnover": F.avg(cents("turnover")).over(trailing) / 100,
+        "avg_turnover": F.avg("turnover_cents").over(trailing) / 100,
         "avg_trades": F.avg("trades").over(trailing),
         "avg_return": F.avg("return_pct").over(trailing),
         "stddev_return": F.stddev_samp("return_pct").over(trailing),
     }
     comparisons = {
-        "rel_turnover": ratio("turnover", "avg_turnover"),
+        "rel_turnover": ratio(F.col("turnover_cents") / 100, "avg_turnover"),
         "rel_trades": ratio("trades", "avg_trades"),
         "liquidity_score": formulas.liquidity_score(scoring),
         "volatility": F.col("stddev_return") * math.sqrt(scoring.sessions_per_year),

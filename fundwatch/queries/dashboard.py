@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwatch.jobs.alerts import session_indicators
 from fundwatch.jobs.dashboard import publish_fund_page, publish_market_page
+from fundwatch.jobs.indicators import all_indicators, session_indicators
 from fundwatch.jobs.run import Run
 from fundwatch.plans import alerts, dashboard, indicators, valuation
-from fundwatch.schemas import FUNDAMENTALS, QUOTES, REGISTRY
+from fundwatch.schemas import FUND_PROFILE, FUNDAMENTALS, QUOTES, REGISTRY
 from fundwatch.sources.inputs import Inputs
 
 
@@ -21,16 +21,12 @@ def market_radar(
 
 
 def fund_profile(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    run_time: datetime | None = None,
-    ticker: str | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Write every ticker's history for the fund page, and return it, or one ticker's rows in date order."""
+    """Write every ticker's history for the fund page, where `fund_lookup` finds it, and return it."""
     run = Run(spark, input_dir, output_dir, run_time)
-    histories = publish_fund_page(run, indicators.build(run.rows(QUOTES), run.rows(REGISTRY), run.rows(FUNDAMENTALS)))
-    return histories if ticker is None else dashboard.fund_history(histories, ticker)
+    publish_fund_page(run, all_indicators(run))
+    return run.rows(FUND_PROFILE)
 
 
 def top_attention(spark: SparkSession, input_dir: str) -> DataFrame:

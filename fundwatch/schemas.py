@@ -204,6 +204,18 @@ ALERTS = TableSpec(
     source="fundwatch",
     month_of="trade_date",
 )
+FUND_PROFILE = TableSpec(
+    "fund_profile",
+    {
+        **QUOTE_KEY,
+        "recency": "int",
+        "class_name": "string",
+        "close": MONEY,
+        **_all("double", "return_pct rel_turnover liquidity_score price_to_book"),
+        **SCORE,
+    },
+    key=tuple(QUOTE_KEY),
+)
 ARCHIVE_QUOTES = TableSpec(
     "archive_quotes",
     {"archive_id": "bigint", "line_number": "bigint", **QUOTE_RECORD},

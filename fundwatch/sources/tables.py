@@ -7,7 +7,9 @@ or deleted, so a frame that was read earlier stays valid. A table has one writer
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,12 @@ _MONTH_PREFIX = "month="
 _WRITERS_PER_MONTH = 8
 
 
+class _Version(NamedTuple):
+    number: int
+    folders: list[str]
+    progress: Progress
+
+
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     """A frame with the given columns that Spark knows to be empty."""
     typed_nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
@@ -49,21 +57,21 @@ class Table:
     @property
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._current()["number"] > 0
+        return self._current().number > 0
 
     @property
     def progress(self) -> Progress:
         """The progress mark saved last."""
-        return self._current()["progress"]
+        return self._current().progress
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
         current = self._current()
-        return self._seed() if self._seed and not current["number"] else self._scan(current["folders"])
+        return self._seed() if self._seed and not current.number else self._scan(current.folders)
 
     def read_latest_month(self) -> DataFrame:
         """The rows of the table's last month, without opening older files."""
-        folders = self._current()["folders"]
+        folders = self._current().folders
         latest = max(map(_month, folders), default=None)
         return self._scan([folder for folder in folders if _month(folder) == latest])
 
@@ -74,8 +82,8 @@ class Table:
     def append(self, rows: DataFrame, audit: Audit | None = None, progress: Progress = None) -> None:
         """Add `rows` without rewriting any others."""
         current = self._current()
-        added = rows if current["number"] else self.read().unionByName(self._stored(rows))
-        self._publish(current, current["folders"] + self._write(added), audit, progress)
+        added = rows if current.number else self.read().unionByName(self._stored(rows))
+        self._publish(current, current.folders + self._write(added), audit, progress)
 
     def upsert(
         self, rows: DataFrame, newest: Sequence[str] = (), audit: Audit | None = None, progress: Progress = None
@@ -92,19 +100,30 @@ class Table:
     ) -> None:
         """Rewrite the months that `rows` fall in as `combine(rows held in those months)`."""
         current = self._current()
-        if current["number"] and self.spec.month_of:
+        if current.number and self.spec.month_of:
             months = {month for (month,) in rows.select(self._month_of_row()).distinct().collect()}
-            held = self._scan([folder for folder in current["folders"] if _month(folder) in months])
-            untouched = [folder for folder in current["folders"] if _month(folder) not in months]
+            held = self._scan([folder for folder in current.folders if _month(folder) in months])
+            untouched = [folder for folder in current.folders if _month(folder) not in months]
         else:
             held, untouched = self.read(), []
         self._publish(current, untouched + self._write(combine(held)), audit, progress)
 
-    def _current(self) -> dict:
-        versions = [name for name in self._files.names(f"{self.location}/versions") if name.endswith(".json")]
-        if not versions:
-            return {"number": 0, "folders": [], "progress": None}
-        return json.loads(self._files.read_text(f"{self.location}/versions/{versions[-1]}"))
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/versions/{number:010}.json"
+
+    def _current(self) -> _Version:
+        """The newest version, found by bisection, since a stream leaves too many of them to list every time."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        if not newest:
+            return _Version(number=0, folders=[], progress=None)
+        return _Version(**json.loads(self._files.read_text(self._version_file(newest))))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -132,15 +151,11 @@ class Table:
         by_month.write.partitionBy("month").parquet(path)
         return [f"{folder}/{name}" for name in self._files.names(path) if name.startswith(_MONTH_PREFIX)]
 
-    def _publish(self, previous: dict, folders: list[str], audit: Audit | None, progress: Progress) -> None:
+    def _publish(self, previous: _Version, folders: list[str], audit: Audit | None, progress: Progress) -> None:
         if audit:
             audit(self._scan(folders))
-        version = {
-            "number": previous["number"] + 1,
-            "folders": folders,
-            "progress": previous["progress"] if progress is None else progress,
-        }
-        self._files.create_text(f"{self.location}/versions/{version['number']:010}.json", json.dumps(version))
+        version = _Version(previous.number + 1, folders, previous.progress if progress is None else progress)
+        self._files.create_text(self._version_file(version.number), json.dumps(version._asdict()))
 
 
 def _month(folder: str) -> int:

@@ -14,7 +14,7 @@ from fundwatch.operators.joins import asof_join
 from fundwatch.operators.merge import sync, upsert
 from fundwatch.operators.order_statistics import aggregate_with_percentiles, with_rank
 from fundwatch.operators.profiling import duplicate_profile
-from fundwatch.operators.set_similarity import similar_sets
+from fundwatch.operators.set_similarity import most_similar
 from tests.support.compare import tuples
 
 
@@ -99,20 +99,27 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, max_edges):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.9])
-def test_similar_sets_misses_no_pair(spark, threshold):
+def test_most_similar_sets_of_any_length(spark, threshold):
     random = Random(2)
 
-    def sets():
-        sizes = [random.randint(1, 24) for _ in range(120)]
-        return {tuple(sorted(f"w{word}" for word in random.sample(range(size + 3), size))) for size in sizes}
+    def sets(count):
+        sizes = [random.choice([random.randint(0, 10), random.randint(0, 24)]) for _ in range(count)]
+        return [sorted(f"w{word}" for word in random.sample(range(size + 3), size)) for size in sizes]
 
-    def as_frame(side):
-        return spark.createDataFrame([(list(words),) for words in side] + [([],), (None,)], "words array<string>")
+    asked, known, expected = sets(120), sets(200), []
+    for words in {tuple(words) for words in asked if words}:
+        ranking = sorted((-len({*words} & {*other}) / len({*words, *other}), at) for at, other in enumerate(known))
+        best = [(list(words), at, -negated, position) for position, (negated, at) in enumerate(ranking[:3], 1)]
+        expected += [match for match in best if match[2] >= threshold]
+    frames = [spark.createDataFrame(enumerate([*side, None]), "id int, words array<string>") for side in (asked, known)]
+    assert tuples(most_similar(*frames, threshold, k=3)) == sorted(expected)
 
-    left, right = sets(), sets()
-    pairs = ((list(a), list(b), len({*a} & {*b}) / len({*a, *b})) for a in left for b in right)
-    expected = sorted(pair for pair in pairs if pair[2] >= threshold)
-    assert tuples(similar_sets(as_frame(left), as_frame(right), threshold)) == expected
+
+def test_names_that_all_resemble_each_other_are_not_paired_up(spark):
+    """Every one of the 900 million pairs here is similar enough."""
+    names = spark.range(30_000).select("id", F.array(F.col("id").cast("string"), *map(F.lit, "ABC")).alias("words"))
+    found = most_similar(names, names, 0.6, k=3).groupBy("position", "similarity").count()
+    assert tuples(found) == [(1, 1, 30_000), (2, 0.6, 30_000), (3, 0.6, 30_000)]
 
 
 def test_correlated_pairs_near_the_threshold_in_crowded_buckets(spark):

@@ -64,7 +64,7 @@ def sync_classless(run: Run) -> None:
     latest = funds.agg(F.max("snapshot_date")).first()[0]
     if latest:
         listed = listing.current(run.inputs[LISTING_DETAILS], classless.LISTING_COLUMNS)
-        seen = run.stamped(classless.last_seen(funds, classes, listed), CLASSLESS_FUNDS)
+        seen = run.stamped(classless.last_seen(funds, classes, listed, latest), CLASSLESS_FUNDS)
         table.replace(sync(table.read(), seen, "fund_id"), progress=latest.isoformat())
     run.report(registry.presence_counts(table.read()))
 

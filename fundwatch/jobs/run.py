@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import wraps
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -49,6 +50,7 @@ class Run:
         self.id = f"{started:%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
         self.figures: dict[str, Any] = {}
         self.shared: dict[Callable, Any] = {}
+        self.locks: dict[Callable, Lock] = {}
         self._files = FileSystem(spark, self.output)
 
     def continue_unfinished(self, last_step: str) -> None:
@@ -85,7 +87,6 @@ class Run:
         """Save a report that is too long for the log with the run's files, and return it as written."""
         folder = self.path(f"{name}-{uuid4().hex[:8]}")
         rows.write.parquet(folder)
-        self.report(**{name: folder})
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def hand_on(self, name: str, rows: DataFrame) -> str:
@@ -150,12 +151,13 @@ def step(name: str) -> Callable:
 
 
 def once_per_run(compute: Callable[[Run], Any]) -> Callable[[Run], Any]:
-    """Share a result between a run's steps. A restarted run simply computes it again from the inputs."""
+    """Share a result between a run's steps and threads. A restarted run computes it again from the inputs."""
 
     @wraps(compute)
     def shared(run: Run) -> Any:
-        if compute not in run.shared:
-            run.shared[compute] = compute(run)
+        with run.locks.setdefault(compute, Lock()):
+            if compute not in run.shared:
+                run.shared[compute] = compute(run)
         return run.shared[compute]
 
     return shared

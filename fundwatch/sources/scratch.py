@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwatch.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Parquet options for short row groups, so that many tasks can read what a single task wrote.
+SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,5 +47,5 @@ def staged(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     parent = f"{shared_folder(spark)}/fundwatch"
     location = f"{FileSystem(spark, parent).make_scratch_folder(parent)}/rows"
-    df.write.parquet(location)
+    df.write.options(**SPLITTABLE).parquet(location)
     return spark.read.schema(df.schema).parquet(location)

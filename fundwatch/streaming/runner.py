@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundwatch.jobs.run import Run
 from fundwatch.schemas import Columns, TableSpec, ddl
+from fundwatch.sources.scratch import SPLITTABLE
 from fundwatch.sources.tables import Table
 
 
@@ -46,7 +47,7 @@ class StreamJob:
         """
         inbox = f"{run.output}/inboxes/{self.name}"
         for delivery in deliveries(table, order):
-            delivery.write.mode("append").parquet(inbox)
+            delivery.write.mode("append").options(**SPLITTABLE).parquet(inbox)
             self.start(run, inbox).awaitTermination()
 
 

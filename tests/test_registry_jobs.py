@@ -11,7 +11,7 @@ from fundwatch.plans import classless, listing
 from fundwatch.queries import matching, registry
 from fundwatch.schemas import REGISTRY, REGISTRY_CHANGES
 from fundwatch.vocabulary import OPERATING
-from tests.support.builders import class_row, frame, fund_row, response, stored_class, write_inputs
+from tests.support.builders import class_row, day, frame, fund_row, response, stored_class, write_inputs
 from tests.support.compare import rows, tuples
 from tests.support.faults import Crash, crash_before_publishing
 
@@ -97,8 +97,9 @@ def test_the_newest_operating_registration_of_a_listed_classless_fund_wins(spark
 
 def test_classless_funds_need_the_listings_cnpj(spark):
     without_cnpj = listing.extract(frame(spark, "listing_details", LISTING), ["trading_code"])
+    funds, classes = frame(spark, "fund_snapshots", []), frame(spark, "class_snapshots", [])
     with pytest.raises(MissingColumnsError, match="cnpj"):
-        classless.last_seen(frame(spark, "fund_snapshots", []), frame(spark, "class_snapshots", []), without_cnpj)
+        classless.last_seen(funds, classes, without_cnpj, day(1))
 
 
 def test_only_unambiguous_matches_are_assigned(spark, tmp_path):

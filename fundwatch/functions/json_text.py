@@ -1,4 +1,6 @@
-"""Strict tests on JSON text. Spark's JSON readers accept documents that are partly broken."""
+"""Strict parsing of JSON text. Spark's JSON readers accept documents that are partly broken."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*"
 _ZERO = r"-?0(\.0+)?([eE][+-]?[0-9]+)?"
 _EMPTY_VALUE = rf'\A{_SPACE}(null|false|{_ZERO}|""|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z'
+_FIRST_KEY = rf'\A{_SPACE}\{{{_SPACE}"'
+_FRAME = "fundwatch_frame"
 _END = "fundwatch_end_of_document"
 
 
@@ -23,9 +27,27 @@ def is_valid_json(text: Column | str) -> Column:
     return F.from_json(framed, f"{_END} boolean", _STRICT)[_END].isNotNull()
 
 
-def is_filled_object(text: Column | str) -> Column:
-    """Whether the text is a valid JSON object with at least one key. Never null."""
-    return as_column(text).rlike(rf'\A{_SPACE}\{{{_SPACE}"') & is_valid_json(text)
+def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
+    """The `fields`, by name and type, of a valid JSON object with at least one key; null for any other text.
+
+    A value that does not fit its field's type is null. One pass both checks and reads the usual document, by
+    setting it in an array in front of an end mark. Only if that pass meets a fault is the text read again, to
+    tell a misfit value from broken syntax.
+    """
+    text = as_column(text)
+    struct = "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, _END: "string"}.items()) + ">"
+    framed = F.from_json(
+        F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_END}":true}}]}}')),
+        f"{_FRAME} array<{struct}>, fault string",
+        _STRICT | {"columnNameOfCorruptRecord": "fault"},
+    )
+
+    def document(frame: Column) -> Column:
+        values = frame[_FRAME]
+        is_sound = frame["fault"].isNull() & F.get(values, 1)[_END].isNotNull()
+        return F.when(is_sound, values[0]).when(is_valid_json(text), F.from_json(text, struct))
+
+    return F.when(text.rlike(_FIRST_KEY), F.transform(F.array(framed), document)[0])
 
 
 def is_empty_json(text: Column | str) -> Column:

@@ -19,7 +19,7 @@ def all_indicators(run: Run) -> DataFrame:
 
 def latest_indicators(run: Run) -> DataFrame:
     """The stored indicators of the latest session."""
-    return latest_slice(run.table(INDICATORS).read_latest_month(), "trade_date")
+    return latest_slice(run.table(INDICATORS).read_latest_period(), "trade_date")
 
 
 def session_indicators(run: Run, quotes: DataFrame, on_date: datetime.date | None = None) -> DataFrame:

@@ -101,7 +101,10 @@ def _bucket_mates(members: DataFrame, block_rows: int) -> DataFrame:
             every_block.alias(f"block_{other}"),
         )
 
-    return side("a", "b").join(side("b", "a"), [*bucket, "block_a", "block_b"]).filter("id_a < id_b")
+    # The join gives far more rows than it takes, so its tasks must not be merged for having little input.
+    meeting = [*bucket, "block_a", "block_b"]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return side("a", "b").repartition(tasks, *meeting).join(side("b", "a").hint("merge"), meeting).filter("id_a < id_b")
 
 
 def _sketches_agree(disagreement: float) -> Column:

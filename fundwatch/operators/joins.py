@@ -11,9 +11,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Adaptive execution broadcasts the table if its measured size allows, and otherwise splits the hot
     keys of `rows` over many tasks. It refuses to split when the table's aggregation shares a stage with
-    the join, so the table is rebalanced into a stage of its own.
+    the join. So the keys pass through a generator, after which Spark no longer knows them to be partitioned.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    values = [name for name in table.columns if name not in keys]
+    return rows.join(table.select(F.inline(F.array(F.struct(*keys))), *values), list(keys), how)
 
 
 def whole_key(*columns: Column | str) -> Column:

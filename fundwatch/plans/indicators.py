@@ -8,17 +8,21 @@ join share one shuffle and one sort.
 import datetime
 import math
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundwatch.functions import scoring as formulas
 from fundwatch.functions.numbers import cents, cents_change_pct, ratio
 from fundwatch.operators.gates import checks
 from fundwatch.operators.profiling import stack, table_summary
-from fundwatch.operators.selection import greatest_value, top_per_key
+from fundwatch.operators.selection import top_per_key
 from fundwatch.plans.valuation import with_valuation
 from fundwatch.schemas import ACTIVITY, INDICATORS, QUOTE_KEY, VALUATION
 from fundwatch.settings import DEFAULT_SCORING, Scoring
+from fundwatch.sources.scratch import staged
+
+# Calendar days allowed for each row of a regularly traded ticker. It affects speed only, never a result.
+_DAYS_PER_ROW = 2
 
 
 def ticker_history() -> WindowSpec:
@@ -43,23 +47,31 @@ def with_returns(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_market_measures(quotes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
-    """Add how each quote compares with the ticker's preceding rows, however few of them there are."""
-    trailing = ticker_history().rowsBetween(-scoring.window_rows, -1)
-    averages = {
+def trailing_averages(window_rows: int) -> dict[str, Column]:
+    """What is normal for a ticker, by its preceding rows `with_returns`, however few of them there are."""
+    trailing = ticker_history().rowsBetween(-window_rows, -1)
+    return {
         "avg_turnover": F.avg("turnover_cents").over(trailing) / 100,
         "avg_trades": F.avg("trades").over(trailing),
         "avg_return": F.avg("return_pct").over(trailing),
         "stddev_return": F.stddev_samp("return_pct").over(trailing),
     }
-    comparisons = {
+
+
+def comparisons(scoring: Scoring) -> dict[str, Column]:
+    """The measures that follow from a quote and its `trailing_averages`."""
+    return {
         "rel_turnover": ratio(F.col("turnover_cents") / 100, "avg_turnover"),
         "rel_trades": ratio("trades", "avg_trades"),
         "liquidity_score": formulas.liquidity_score(scoring),
         "volatility": F.col("stddev_return") * math.sqrt(scoring.sessions_per_year),
         "return_zscore": F.try_divide(F.col("return_pct") - F.col("avg_return"), "stddev_return"),
     }
-    return with_returns(quotes).withColumns(averages).withColumns(comparisons)
+
+
+def with_market_measures(quotes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """Add each quote's return, the ticker's trailing averages, and how the quote compares with them."""
+    return with_returns(quotes).withColumns(trailing_averages(scoring.window_rows)).withColumns(comparisons(scoring))
 
 
 def with_scores(quotes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
@@ -89,10 +101,9 @@ def score_session(
     quotes: DataFrame, on_date: datetime.date | None = None, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
     """The scored quotes of one session, by default the latest, from just the history that they need."""
-    session = F.lit(on_date) if on_date else greatest_value(quotes, "trade_date")
-    history = activity(quotes.filter(F.col("trade_date") <= session) if on_date else quotes)
-    scored = with_scores(last_rows(history, scoring.history_rows + 1), scoring)
-    return scored.filter(F.col("trade_date") == session)
+    session = on_date or quotes.agg(F.max("trade_date")).first()[0]
+    history = _rows_up_to(activity(quotes), F.lit(session).cast("date"), scoring.history_rows + 1)
+    return with_scores(history, scoring).filter(F.col("trade_date") == session)
 
 
 def rescore_changes(stored: DataFrame, incoming: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
@@ -145,3 +156,22 @@ def completeness(quotes: DataFrame, fundamentals: DataFrame, indicators: DataFra
         summary.unpivot(extent, None, "column_name", "filled").withColumn("table_name", F.lit(name))
         for name, summary in summaries.items()
     ).select("table_name", "column_name", "filled", *extent)
+
+
+def _rows_up_to(quotes: DataFrame, session: Column, count: int) -> DataFrame:
+    """The newest `count` rows up to the session, complete for every ticker that traded in it.
+
+    Most tickers have that many in the last few weeks, a filter that reaches the scan. The years before are
+    searched only for the thinly traded rest. Their list is staged, so that Spark can see whether it is small
+    enough to broadcast, and then drops the other tickers' old rows without shuffling them.
+    """
+    start = F.date_sub(session, count * _DAYS_PER_ROW)
+    recent = quotes.filter(F.col("trade_date").between(start, session))
+    thinly_traded = (
+        recent.groupBy("ticker")
+        .agg(F.count("*").alias("rows"), F.max("trade_date").alias("last_date"))
+        .filter((F.col("last_date") == session) & (F.col("rows") < count))
+        .select("ticker")
+    )
+    older = quotes.filter(F.col("trade_date") < start).join(staged(thinly_traded), "ticker", "left_semi")
+    return last_rows(recent.unionByName(older), count)

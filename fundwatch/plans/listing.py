@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.functions.json_text import is_empty_json, is_filled_object, is_valid_json
+from fundwatch.functions.json_text import is_empty_json, is_valid_json, parse_object
 from fundwatch.functions.numbers import total
 from fundwatch.functions.text import blank_to_null, cleaned_cnpj
 from fundwatch.operators.joins import lookup
@@ -38,15 +38,16 @@ DETAIL_KEYS = {
     "share_holder_name": "shareHolder.shareHolderName",
     "share_holder_email": "shareHolder.shareHolderEmail",
 }
-_SHARE_HOLDER = "shareHolder struct<shareHolderName: string, shareHolderEmail: string>"
+_SHARE_HOLDER = "struct<shareHolderName: string, shareHolderEmail: string>"
 LISTING_HANDOFF = {"response_id": "bigint", "crawl_date": "date", **dict.fromkeys(DETAIL_KEYS, "string")}
 
 
 def extract(responses: DataFrame, columns: Sequence[str] = tuple(DETAIL_KEYS)) -> DataFrame:
     """One flat row per successful response. Only the keys behind `columns` are parsed."""
     keys = [DETAIL_KEYS[name] for name in columns]
-    schema = ", ".join(dict.fromkeys(_SHARE_HOLDER if "." in key else f"{key} string" for key in keys))
-    parsed = with_columns_once(responses.filter(_succeeded()), {"detail": F.from_json("body", schema)})
+    fields = {key.partition(".")[0]: _SHARE_HOLDER if "." in key else "string" for key in keys}
+    fetched = responses.filter(F.isnull("fetch_error"))
+    parsed = with_columns_once(fetched, {"detail": parse_object("body", fields)}).filter(F.isnotnull("detail"))
     flat = [f"detail.{key} AS {name}" for name, key in zip(columns, keys)]
     return parsed.selectExpr("response_id", "crawl_date", *flat)
 
@@ -88,8 +89,8 @@ def failures(responses: DataFrame) -> DataFrame:
 
 def page_entries(pages: DataFrame) -> DataFrame:
     """One row per element of `results` in the pages of the fund list. A cut page adds nothing."""
-    results = F.from_json("body", "results array<string>")["results"]
-    elements = pages.filter(is_filled_object("body")).select("*", F.posexplode(results).alias("index", "entry"))
+    parsed = with_columns_once(pages, {"page": parse_object("body", {"results": "array<string>"})})
+    elements = parsed.select("*", F.posexplode("page.results").alias("index", "entry"))
     return elements.withColumn("entry", F.from_json("entry", "id string, acronym string")).selectExpr(
         "page_id", "index + 1 AS position", "crawl_id", "page_number", "entry.id AS id_fnet", "entry.acronym"
     )
@@ -97,10 +98,10 @@ def page_entries(pages: DataFrame) -> DataFrame:
 
 def reconcile_crawls(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """For each crawl, whether every fund it declared was listed and every listed fund was detailed."""
-    declared = F.from_json("body", "page struct<totalRecords: bigint>")["page"]["totalRecords"]
+    declared = parse_object("body", {"page": "struct<totalRecords: bigint>"})["page"]["totalRecords"]
     events = stack(
         [
-            pages.select("crawl_id", F.when(is_filled_object("body"), declared).alias("declared")),
+            pages.select("crawl_id", declared.alias("declared")),
             page_entries(pages).select("crawl_id", "id_fnet", F.lit(1).alias("entry")),
             responses.select("crawl_id", "id_fnet", _succeeded().cast("int").alias("success")),
         ]
@@ -138,4 +139,4 @@ def ticker_issues(listing: DataFrame) -> DataFrame:
 
 
 def _succeeded() -> Column:
-    return F.isnull("fetch_error") & is_filled_object("body")
+    return F.isnull("fetch_error") & parse_object("body", {}).isNotNull()

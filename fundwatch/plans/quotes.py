@@ -33,8 +33,11 @@ NUMBER_FIELDS = {
     "trades": (148, 5),
     "turnover": (171, 18),
 }
-_NUMBERS_START = NUMBER_FIELDS["open"][0]
-_NUMBERS_WIDTH = sum(NUMBER_FIELDS["turnover"]) - _NUMBERS_START
+# A line is cut once into a head, which holds the text fields, and the run of numbers that follows it.
+_HEAD_WIDTH = NUMBER_FIELDS["open"][0] - 1
+_NUMBERS_WIDTH = sum(NUMBER_FIELDS["turnover"]) - 1 - _HEAD_WIDTH
+# Text whose only white space is the plain space.
+_PLAIN_TEXT = r"\A[ -~À-ÿ]*+\z"
 
 LATE_AFTER_DAYS = 3
 
@@ -45,20 +48,28 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     `is_quote` marks quote records, and `is_parsed` those of them whose six numbers are all sound. A bad
     date is null and does not spoil a record.
     """
+    cut = lines.withColumn("_head", F.substring("raw_line", 1, _HEAD_WIDTH)).withColumns(
+        {
+            **{name: F.trim(F.substring("_head", *place)) for name, place in TEXT_FIELDS.items()},
+            "_date": F.substring("_head", *DATE_FIELD),
+            "_numbers": _number_bytes(F.col("raw_line"), F.col("_head")),
+            "_is_plain": F.col("_head").rlike(_PLAIN_TEXT),
+        }
+    )
     numbers = {
-        name: F.substring("_numbers", start - _NUMBERS_START + 1, width).cast("string").try_cast("bigint")
+        name: F.substring("_numbers", start - _HEAD_WIDTH, width).cast("string").try_cast("bigint")
         for name, (start, width) in NUMBER_FIELDS.items()
     }
     fields = {
-        "trade_date": parse_compact_date(F.substring("raw_line", *DATE_FIELD)),
-        **{name: _text_field(name) for name in TEXT_FIELDS},
-        **{name: value if name == "trades" else money_from_cents(value) for name, value in numbers.items()},
+        "trade_date": parse_compact_date("_date"),
+        # Trimming every kind of white space is slow, so it is left to the rare lines that may need it.
+        **{name: F.when(F.col("_is_plain"), F.col(name)).otherwise(trimmed(name)) for name in TEXT_FIELDS},
+        **{name: F.col(name) if name == "trades" else money_from_cents(F.col(name)) for name in numbers},
     }
-    is_parsed = is_quote = F.coalesce(_is_quote(), F.lit(False))
-    for value in numbers.values():
-        is_parsed &= value.isNotNull()
-    cut = lines.withColumn("_span", F.substring("raw_line", _NUMBERS_START, _NUMBERS_WIDTH))
-    return with_columns_once(cut, {"_numbers": _one_byte_per_position(F.col("_span"))}).select(
+    is_parsed = is_quote = F.coalesce(_is_quote("_head"), F.lit(False))
+    for name in numbers:
+        is_parsed &= F.isnotnull(name)
+    return with_columns_once(cut, numbers).select(
         *[name for name in lines.columns if name != "raw_line"],
         *[fields[name].alias(name) for name in QUOTE_RECORD],
         is_quote.alias("is_quote"),
@@ -68,12 +79,13 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The sound quote records among the lines, typed. Other columns of `lines` are kept."""
-    return decode_lines(lines.filter(_is_quote())).filter("is_parsed").drop("is_quote", "is_parsed")
+    return decode_lines(lines.filter(_is_quote("raw_line"))).filter("is_parsed").drop("is_quote", "is_parsed")
 
 
 def listed_quotes(lines: DataFrame, tickers: DataFrame) -> DataFrame:
     """The sound quote records of the given tickers. Other instruments' lines are not parsed at all."""
-    return parse_lines(lines.join(tickers, _text_field("ticker") == tickers["ticker"], "left_semi"))
+    ticker = trimmed(F.substring("raw_line", *TEXT_FIELDS["ticker"]))
+    return parse_lines(lines.join(tickers, ticker == tickers["ticker"], "left_semi"))
 
 
 def file_gate(lines: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -179,19 +191,18 @@ def market_profile(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _is_quote() -> Column:
-    return F.col("raw_line").startswith(QUOTE_RECORD_TYPE)
-
-
-def _text_field(name: str) -> Column:
-    return trimmed(F.substring("raw_line", *TEXT_FIELDS[name]))
+def _is_quote(line: str) -> Column:
+    return F.col(line).startswith(QUOTE_RECORD_TYPE)
 
 
-def _one_byte_per_position(span: Column) -> Column:
-    """The numeric part of a line as bytes, which can be cut at a position without walking the text.
+def _number_bytes(line: Column, head: Column) -> Column:
+    """The numbers after a line's head with one byte per position, so that they can be cut without a walk.
 
-    White space becomes a plain space and anything but digits and signs a question mark, so that a cast
-    accepts exactly the sound numbers.
+    Nearly always they are all digits, which `unhex` confirms far faster than a pattern would, and the line's
+    own bytes will do. Otherwise white space becomes a plain space and anything but digits and signs a
+    question mark, so that a cast accepts exactly the sound numbers.
     """
-    plain = F.regexp_replace(F.regexp_replace(span, r"(?U)\s", " "), r"[^0-9+\- ]", "?")
-    return F.when(span.rlike(r"\A[0-9]*+\z"), span).otherwise(plain).cast("binary")
+    own_bytes = F.substring(line.cast("binary"), F.octet_length(head) + 1, _NUMBERS_WIDTH)
+    text = F.substring(line, _HEAD_WIDTH + 1, _NUMBERS_WIDTH)
+    cleaned = F.regexp_replace(F.regexp_replace(text, r"(?U)\s", " "), r"[^0-9+\- ]", "?")
+    return F.when(F.unhex(own_bytes.cast("string")).isNotNull(), own_bytes).otherwise(cleaned.cast("binary"))

@@ -10,7 +10,8 @@ from fundwatch.functions.clipping import sigma_clipped
 from fundwatch.functions.numbers import exceeds, ratio, rounded
 from fundwatch.functions.scoring import attention_score, raises_alert, score_components
 from fundwatch.operators.correlation import correlated_pairs
-from fundwatch.plans.indicators import activity, with_market_measures, with_returns
+from fundwatch.operators.selection import named
+from fundwatch.plans.indicators import activity, comparisons, trailing_averages, with_returns
 from fundwatch.plans.market import sessions
 from fundwatch.schemas import QUOTE_KEY
 from fundwatch.settings import DEFAULT_SCORING, Scoring, Weights
@@ -26,14 +27,19 @@ def sweep_settings(
 ) -> DataFrame:
     """Score all quotes under each window length and weighting, and compare the alerts with the baseline's.
 
-    The baseline must be one of the settings. All of them are computed after one shuffle and one sort.
+    The baseline must be one of the settings. All of them are computed in one pass over the sorted quotes.
     """
-    scored, columns = activity(quotes), {}
+    averages = {f"averages_{length}": F.struct(*named(trailing_averages(length))) for length in window_lengths}
+    scored, columns = with_returns(activity(quotes)).withColumns(averages), {}
     for length in window_lengths:
         scores = {f"score_{length}_{name}": attention_score(weights) for name, weights in weightings.items()}
         columns |= {(length, name): F.col(column) for name, column in zip(weightings, scores)}
-        measured = with_market_measures(scored, replace(baseline, window_rows=length))
-        scored = measured.withColumns(score_components(baseline)).withColumns(scores)
+        scored = (
+            scored.select("*", f"averages_{length}.*")
+            .withColumns(comparisons(baseline))
+            .withColumns(score_components(baseline))
+            .select(*scored.columns, *named(scores))
+        )
     baseline_name = next(name for name, weights in weightings.items() if weights == baseline.weights)
     baseline_alert = columns[baseline.window_rows, baseline_name] >= baseline.high_from
     outcomes = [

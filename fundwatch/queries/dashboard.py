@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwatch.jobs.dashboard import publish_fund_page, publish_market_page
 from fundwatch.jobs.indicators import all_indicators, session_indicators
 from fundwatch.jobs.run import Run
-from fundwatch.plans import alerts, dashboard, indicators, valuation
+from fundwatch.plans import alerts, dashboard, indicators
 from fundwatch.schemas import FUND_PROFILE, FUNDAMENTALS, QUOTES, REGISTRY
 from fundwatch.sources.inputs import Inputs
 
@@ -31,12 +31,12 @@ def fund_profile(
 
 def top_attention(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 20 funds that most deserve attention in the latest session."""
-    return dashboard.top_attention(_latest_session(Inputs(spark, input_dir)))
+    return dashboard.top_attention(_leaders(Inputs(spark, input_dir)))
 
 
 def top_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The latest session's 20 strongest alerts, with their signals and messages."""
-    return dashboard.top_alerts(alerts.build(_latest_session(Inputs(spark, input_dir))))
+    return dashboard.top_alerts(alerts.build(_leaders(Inputs(spark, input_dir))))
 
 
 def alerts_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,5 +44,5 @@ def alerts_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     return dashboard.alerts_by_type(alerts.classify(indicators.score_session(Inputs(spark, input_dir)[QUOTES])))
 
 
-def _latest_session(inputs: Inputs) -> DataFrame:
-    return valuation.with_valuation(indicators.score_session(inputs[QUOTES]), inputs[REGISTRY], inputs[FUNDAMENTALS])
+def _leaders(inputs: Inputs) -> DataFrame:
+    return dashboard.valued_leaders(indicators.score_session(inputs[QUOTES]), inputs[REGISTRY], inputs[FUNDAMENTALS])

@@ -14,22 +14,21 @@ from fundwatch.schemas import (
     REPORT_FIGURES,
     REPORT_KEY,
 )
-from fundwatch.sources.archives import land_archives, receipts_folder
+from fundwatch.sources.archives import land_archives, read_landing_folder
 from fundwatch.streaming import alerts, archives, quotes, regulator
-from fundwatch.streaming.runner import deliveries
 
 
 def stream_quote_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the quotes table current as lines arrive, absorbing repeats, late rows and corrections."""
     run = Run(spark, input_dir, output_dir)
-    quotes.QUOTE_UPSERT.replay(run, run.inputs[QUOTE_LINES], order="file_id")
+    quotes.QUOTE_UPSERT.catch_up(run, QUOTE_LINES, order="file_id")
     return run.rows(QUOTES)
 
 
 def stream_feed_monitor(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the quote feed hour by hour for volume, malformed lines and late quotes."""
     run = Run(spark, input_dir, output_dir)
-    quotes.FEED_MONITOR.replay(run, run.inputs[QUOTE_LINES], order="file_id")
+    quotes.FEED_MONITOR.catch_up(run, QUOTE_LINES, order="file_id")
     return run.rows(quotes.FEED_HOURS)
 
 
@@ -43,7 +42,7 @@ def stream_attention_alerts(spark: SparkSession, input_dir: str, output_dir: str
 def stream_report_versions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the newest version of every monthly report as filings arrive in any order."""
     run = Run(spark, input_dir, output_dir)
-    regulator.REPORT_VERSIONING.replay(run, run.inputs[MONTHLY_REPORTS], order="row_ord")
+    regulator.REPORT_VERSIONING.catch_up(run, MONTHLY_REPORTS, order="row_ord")
     return run.rows(regulator.REPORT_VERSIONS).select(*REPORT_KEY, "version", *REPORT_FIGURES, "submissions")
 
 
@@ -57,8 +56,7 @@ def stream_registry_changes(spark: SparkSession, input_dir: str, output_dir: str
 def stream_archive_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch a landing folder and unpack each distinct archive once, setting broken ones aside."""
     run = Run(spark, input_dir, output_dir)
-    landing_folder = f"{run.output}/landing"
-    for delivery in deliveries(run.inputs[LANDED_ARCHIVES], order="archive_id"):
-        land_archives(delivery, landing_folder)
-        archives.ARCHIVE_INGEST.start(run, receipts_folder(landing_folder)).awaitTermination()
+    landing_folder = run.path("landing")
+    land_archives(run.inputs[LANDED_ARCHIVES], landing_folder)
+    archives.ARCHIVE_INGEST.replay(run, read_landing_folder(spark, landing_folder), order="archive_id")
     return archives.documents(run.rows(archives.DELIVERY_LEDGER))

@@ -1,6 +1,7 @@
 """Columns of the landed sources, the hand-off files and the stored tables, as name-to-type maps."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 Columns = dict[str, str]
 
@@ -124,15 +125,17 @@ SIGNALS = _all("double", "return_pct return_zscore rel_turnover rel_trades liqui
 class TableSpec:
     """A table that the jobs keep.
 
-    `source` is the tag stamped on its rows, if it has one. `month_of` names the date column by whose
-    month the files are laid out, so that an update rewrites only the months it touches.
+    `source` is the tag stamped on its rows, if it has one. The files of a table that is `dated_by` a column
+    are laid out by that date's `period`, so that an update rewrites only the periods that it touches. Months
+    suit a table that is updated, and years one that is rebuilt whole.
     """
 
     name: str
     columns: Columns
     key: tuple[str, ...]
     source: str | None = None
-    month_of: str | None = None
+    dated_by: str | None = None
+    period: Literal["month", "year"] = "month"
 
     @property
     def stored_columns(self) -> Columns:
@@ -168,26 +171,27 @@ QUOTES = TableSpec(
     {**QUOTE_KEY, **QUOTE_FIGURES, "file_id": "bigint", "line_id": "bigint"},
     key=tuple(QUOTE_KEY),
     source="B3",
-    month_of="trade_date",
+    dated_by="trade_date",
 )
 FUNDAMENTALS = TableSpec(
     "fundamentals",
     {**REPORT_KEY, **REPORT_FIGURES, "file_id": "bigint"},
     key=tuple(REPORT_KEY),
     source="CVM_INF_MENSAL",
-    month_of="reference_date",
+    dated_by="reference_date",
 )
 INDICATORS = TableSpec(
     "indicators",
     QUOTE_KEY | ACTIVITY | MARKET_MEASURES | VALUATION | SCORE,
     key=tuple(QUOTE_KEY),
-    month_of="trade_date",
+    dated_by="trade_date",
+    period="year",
 )
 MARKET_SCORES = TableSpec(
     "market_scores",
     QUOTE_KEY | ACTIVITY | MARKET_MEASURES | SCORE,
     key=tuple(QUOTE_KEY),
-    month_of="trade_date",
+    dated_by="trade_date",
 )
 ALERTS = TableSpec(
     "alerts",
@@ -202,7 +206,7 @@ ALERTS = TableSpec(
     },
     key=tuple(QUOTE_KEY),
     source="fundwatch",
-    month_of="trade_date",
+    dated_by="trade_date",
 )
 FUND_PROFILE = TableSpec(
     "fund_profile",

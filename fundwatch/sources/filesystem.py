@@ -26,10 +26,19 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._hadoop.mkdirs(self._path(folder))
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file or folder a new path, which must not be taken."""
+        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
     def make_scratch_folder(self, parent: str) -> str:
         """Create a new, uniquely named folder that is removed when the application ends."""
         folder = f"{parent}/scratch-{uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
@@ -49,5 +58,4 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(path)
+        self.move(draft, path)

@@ -22,8 +22,10 @@ from fundwatch.sources.filesystem import FileSystem
 Audit = Callable[[DataFrame], None]
 Progress = int | str | None
 
-_MONTH_PREFIX = "month="
-_WRITERS_PER_MONTH = 8
+_PERIOD = "period"
+_WRITERS_PER_PERIOD = 8
+# A task writes a file for each period among its rows. Beyond this many, larger files are worth a shuffle.
+_MOST_FILES_PER_TASK = 12
 
 
 class _Version(NamedTuple):
@@ -57,7 +59,7 @@ class Table:
     @property
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._current().number > 0
+        return self._files.exists(self._version_file(1))
 
     @property
     def progress(self) -> Progress:
@@ -69,21 +71,21 @@ class Table:
         current = self._current()
         return self._seed() if self._seed and not current.number else self._scan(current.folders)
 
-    def read_latest_month(self) -> DataFrame:
-        """The rows of the table's last month, without opening older files."""
+    def read_latest_period(self) -> DataFrame:
+        """The rows of a dated table's last month or year, without opening older files."""
         folders = self._current().folders
-        latest = max(map(_month, folders), default=None)
-        return self._scan([folder for folder in folders if _month(folder) == latest])
+        latest = max(map(_period_of_folder, folders), default=None)
+        return self._scan([folder for folder in folders if _period_of_folder(folder) == latest])
 
     def replace(self, rows: DataFrame, audit: Audit | None = None, progress: Progress = None) -> None:
         """Make `rows` the whole table."""
-        self._publish(self._current(), self._write(rows), audit, progress)
+        self._publish(self._current(), self._write(self._gathered(rows)), audit, progress)
 
     def append(self, rows: DataFrame, audit: Audit | None = None, progress: Progress = None) -> None:
         """Add `rows` without rewriting any others."""
         current = self._current()
         added = rows if current.number else self.read().unionByName(self._stored(rows))
-        self._publish(current, current.folders + self._write(added), audit, progress)
+        self._publish(current, current.folders + self._write(self._gathered(added)), audit, progress)
 
     def upsert(
         self, rows: DataFrame, newest: Sequence[str] = (), audit: Audit | None = None, progress: Progress = None
@@ -98,15 +100,24 @@ class Table:
         audit: Audit | None = None,
         progress: Progress = None,
     ) -> None:
-        """Rewrite the months that `rows` fall in as `combine(rows held in those months)`."""
+        """Rewrite the periods that `rows` fall in as `combine(rows held in those periods)`.
+
+        Other periods keep their files, and the seed's rows in them are copied without being combined.
+        """
         current = self._current()
-        if current.number and self.spec.month_of:
-            months = {month for (month,) in rows.select(self._month_of_row()).distinct().collect()}
-            held = self._scan([folder for folder in current.folders if _month(folder) in months])
-            untouched = [folder for folder in current.folders if _month(folder) not in months]
-        else:
-            held, untouched = self.read(), []
-        self._publish(current, untouched + self._write(combine(held)), audit, progress)
+        if not self.spec.dated_by:
+            self._publish(current, self._write(combine(self.read())), audit, progress)
+            return
+        periods = [period for (period,) in rows.select(self._period_of_row()).distinct().collect()]
+        touched = [folder for folder in current.folders if _period_of_folder(folder) in periods]
+        is_touched = self._period_of_row().isin(periods)
+        written = combine(self._scan(touched) if current.number else self.read().filter(is_touched))
+        if len(periods) > _MOST_FILES_PER_TASK:
+            written = self._gathered(written)
+        if not current.number:
+            written = self._stored(written).union(self._gathered(self.read().filter(~is_touched)))
+        untouched = [folder for folder in current.folders if folder not in touched]
+        self._publish(current, untouched + self._write(written), audit, progress)
 
     def _version_file(self, number: int) -> str:
         return f"{self.location}/versions/{number:010}.json"
@@ -135,21 +146,30 @@ class Table:
         typed = [f"CAST(`{name}` AS {kind})" for name, kind in self.spec.stored_columns.items()]
         return rows.selectExpr(*typed)
 
-    def _month_of_row(self) -> Column:
-        return F.year(self.spec.month_of) * 100 + F.month(self.spec.month_of)
+    def _period_of_row(self) -> Column:
+        """The row's period as a number such as 2025 or 202503."""
+        year = F.year(self.spec.dated_by)
+        return year if self.spec.period == "year" else year * 100 + F.month(self.spec.dated_by)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each month's rows together, so that no task writes a small file for every month of history.
+
+        Adaptive execution splits a large month over many tasks. Years are few enough to do without the shuffle.
+        """
+        if not self.spec.dated_by or self.spec.period == "year":
+            return self._stored(rows)
+        writers = {_PERIOD: self._period_of_row(), "writer": F.pmod(F.hash(*self.spec.key), _WRITERS_PER_PERIOD)}
+        return self._stored(rows).withColumns(writers).hint("rebalance", *writers).drop(*writers)
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder, and return the folders that hold their files."""
         folder = f"data/{uuid4().hex}"
         path = f"{self.location}/{folder}"
-        if not self.spec.month_of:
+        if not self.spec.dated_by:
             self._stored(rows).write.parquet(path)
             return [folder]
-        # Gathering each month avoids a small file per task and month; a large month is still split over tasks.
-        layout = {"month": self._month_of_row(), "writer": F.pmod(F.hash(self.spec.key[0]), _WRITERS_PER_MONTH)}
-        by_month = self._stored(rows).withColumns(layout).hint("rebalance", *layout).drop("writer")
-        by_month.write.partitionBy("month").parquet(path)
-        return [f"{folder}/{name}" for name in self._files.names(path) if name.startswith(_MONTH_PREFIX)]
+        self._stored(rows).withColumn(_PERIOD, self._period_of_row()).write.partitionBy(_PERIOD).parquet(path)
+        return [f"{folder}/{name}" for name in self._files.names(path) if name.startswith(f"{_PERIOD}=")]
 
     def _publish(self, previous: _Version, folders: list[str], audit: Audit | None, progress: Progress) -> None:
         if audit:
@@ -158,5 +178,5 @@ class Table:
         self._files.create_text(self._version_file(version.number), json.dumps(version._asdict()))
 
 
-def _month(folder: str) -> int:
-    return int(folder.rpartition(_MONTH_PREFIX)[2])
+def _period_of_folder(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

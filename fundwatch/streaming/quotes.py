@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from fundwatch.jobs.listing import listed_tickers
 from fundwatch.jobs.run import Run, concurrently
-from fundwatch.operators.profiling import stack
 from fundwatch.plans import quotes
 from fundwatch.schemas import QUOTE_HANDOFF, QUOTE_LINES, QUOTES, TableSpec
-from fundwatch.sources.scratch import checkpointed
-from fundwatch.streaming.runner import StreamJob, append_once, awaits
+from fundwatch.sources.scratch import checkpointed, staged
+from fundwatch.streaming.runner import StreamJob, append_once
 
 UNDATED_QUOTES = TableSpec("undated_quotes", QUOTE_HANDOFF, key=("file_id", "line_id"), source="B3")
 
@@ -27,7 +26,7 @@ def upsert_lines(run: Run, lines: DataFrame, batch_id: int) -> None:
     Each row keeps the file and line that it came from, and only a later line replaces it. The order of
     arrival therefore does not matter, and neither does a repeated batch.
     """
-    listed = checkpointed(quotes.listed_quotes(lines.select("line_id", "file_id", "raw_line"), listed_tickers(run)))
+    listed = staged(quotes.listed_quotes(lines.select("line_id", "file_id", "raw_line"), listed_tickers(run)))
     dated = run.stamped(listed.dropna(subset="trade_date"), QUOTES)
     concurrently(
         run.spark,
@@ -36,17 +35,10 @@ def upsert_lines(run: Run, lines: DataFrame, batch_id: int) -> None:
     )
 
 
-def count_lines(run: Run, lines: DataFrame, batch_id: int) -> None:
-    """Add a batch's figures to those of the hours in which its lines landed."""
-    table = run.table(FEED_HOURS)
-    if awaits(table, batch_id):
-        hours = (
-            stack([table.read(), quotes.hourly_feed(lines)])
-            .groupBy("hour_start")
-            .agg(*[F.sum(name).alias(name) for name in _FEED_COUNTS], F.max("newest_session").alias("newest_session"))
-        )
-        table.replace(run.stamped(hours, FEED_HOURS), progress=batch_id)
+def store_hours(run: Run, hours: DataFrame, _batch_id: int) -> None:
+    """Upsert the hours that a batch changed. They carry running totals, so a repeated batch does no harm."""
+    run.table(FEED_HOURS).upsert(run.stamped(checkpointed(hours), FEED_HOURS))
 
 
 QUOTE_UPSERT = StreamJob("quote_upsert", QUOTE_LINES.columns, upsert_lines)
-FEED_MONITOR = StreamJob("feed_monitor", QUOTE_LINES.columns, count_lines)
+FEED_MONITOR = StreamJob("feed_monitor", QUOTE_LINES.columns, store_hours, aggregate=quotes.hourly_feed)

@@ -13,7 +13,7 @@ REPORT_VERSIONS = TableSpec(
     {**REPORT_HANDOFF, "row_ord": "bigint", "submissions": "bigint"},
     key=tuple(REPORT_KEY),
     source="CVM_INF_MENSAL",
-    month_of="reference_date",
+    dated_by="reference_date",
 )
 INVALID_REPORTS = TableSpec(
     "invalid_reports", MONTHLY_REPORTS.columns, key=("file_id", "row_ord"), source="CVM_INF_MENSAL"

@@ -5,61 +5,102 @@ of the last batch with the version that the batch produced, so a handler skips t
 it. There is no watermark: however late a row comes, it still counts.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundwatch.jobs.run import Run
-from fundwatch.schemas import Columns, TableSpec, ddl
+from fundwatch.schemas import Columns, SourceSpec, TableSpec, ddl
+from fundwatch.sources.filesystem import FileSystem
 from fundwatch.sources.scratch import SPLITTABLE
 from fundwatch.sources.tables import Table
 
+BACKFILL_BATCHES = 3
+# By default Spark ignores a new file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming job: its name, the declared columns of its files, and what it does with each batch."""
+    """A streaming job: its name, the declared columns of its files, and what it does with each batch.
+
+    With `aggregate`, Spark keeps that aggregation's state, and a batch holds the groups that changed.
+    """
 
     name: str
     columns: Columns
     handle: Callable[[Run, DataFrame, int], None]
+    aggregate: Callable[[DataFrame], DataFrame] | None = None
 
-    def start(self, run: Run, inbox: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, run: Run, inbox: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Take in the Parquet files in `inbox` that are new since the last start, and then stop.
 
         With `every`, such as "1 minute", keep watching instead. A delivery of several files that belong in one
         batch should be moved into the inbox as a whole folder.
         """
-        stream = run.spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True).parquet(inbox)
+        reader = run.spark.readStream.schema(ddl(self.columns)).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        stream = reader.parquet(inbox)
+        if self.aggregate:
+            stream = self.aggregate(stream)
         return (
-            stream.writeStream.foreachBatch(lambda batch, batch_id: self.handle(run, batch, batch_id))
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: self.handle(run, batch, batch_id))
             .option("checkpointLocation", f"{run.output}/checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
+    def catch_up(self, run: Run, source: SourceSpec, order: str) -> None:
+        """Backfill from a landed table whose rows may come in any order.
+
+        A plain folder of files is streamed where it lies, so a large table is not copied. Anything else, such
+        as a single file, is cut into batches by `replay`.
+        """
+        table, folder = run.inputs[source], run.inputs.path(source.name)
+        parents = [file.rpartition("/")[0] for file in table.inputFiles()]
+        if len(parents) > 1 and all(parent.endswith(f"/{source.name}.parquet") for parent in parents):
+            self.start(run, folder, files_per_batch=math.ceil(len(parents) / BACKFILL_BATCHES)).awaitTermination()
+        else:
+            self.replay(run, table, order)
+
     def replay(self, run: Run, table: DataFrame, order: str) -> None:
-        """Backfill from an existing table: deliver it in parts by rising `order`, resuming for each part.
+        """Backfill from a table of the input folder: deliver it in parts by rising `order`, resuming for each.
 
-        This is meant for a new output folder, since a second replay would deliver every row again.
+        The table is cut once for each input and output folder. Calling this again only delivers what a stopped
+        call left over, so no row comes twice.
         """
-        inbox = f"{run.output}/inboxes/{self.name}"
-        for delivery in deliveries(table, order):
-            delivery.write.mode("append").options(**SPLITTABLE).parquet(inbox)
+        files, inbox = FileSystem(run.spark, run.output), f"{run.output}/inboxes/{self.name}"
+        origin = sha256(run.inputs.folder.encode()).hexdigest()[:16]
+        waiting = f"{run.output}/replays/{self.name}-{origin}"
+        if not files.exists(waiting):
+            draft = f"{waiting}-draft-{uuid4().hex}"
+            numbered = table.withColumn("delivery", delivery_number(table, order))
+            numbered.write.partitionBy("delivery").options(**SPLITTABLE).parquet(draft)
+            files.move(draft, waiting)
+        files.make_folder(inbox)
+        deliveries = [name for name in files.names(waiting) if name.startswith("delivery=")]
+        for delivery in deliveries:
+            files.move(f"{waiting}/{delivery}", f"{inbox}/{origin}-{delivery}")
+            self.start(run, inbox).awaitTermination()
+        if not deliveries:
             self.start(run, inbox).awaitTermination()
 
 
-def deliveries(table: DataFrame, order: str, parts: int = 3) -> Iterator[DataFrame]:
-    """All rows of the table, in parts of about equal size by rising `order`. Equal values stay together."""
+def delivery_number(table: DataFrame, order: str, parts: int = BACKFILL_BATCHES) -> Column:
+    """Each row's part, from 0, if the table is cut about evenly by rising `order`. Equal values stay together."""
     fractions = [part / parts for part in range(1, parts)]
     bounds = table.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []
-    remaining = table
-    for bound in sorted(set(bounds)):
-        yield remaining.filter(F.col(order) <= bound)
-        remaining = table.filter(F.col(order) > bound)
-    yield remaining
+    return sum(((F.col(order) > bound).cast("int") for bound in bounds), F.lit(0))
 
 
 def awaits(table: Table, batch_id: int) -> bool:

@@ -67,14 +67,19 @@ def test_fixed_text(spark):
     assert evaluate(spark, lambda value: numbers.fixed_text(value, 2), cases, "double") == list(cases.values())
 
 
-def test_json_validity_agrees_with_a_strict_parser(spark):
+@pytest.fixture(scope="module")
+def json_bodies():
+    """A sound document with one small change each, and texts that could pass inside a larger document."""
     document = '{"a": [1, -2.5e3, true, null], "b": {"c": "x\\n\\u00e9"}, "a": ""}'
     random = Random(1)
     bodies = [None, "", "1,2", '1],"x":[2', '{"a":1},"x":{}', "{'a':1}", '{"a":NaN}', document * 2, f" {document}\n"]
     for _ in range(3_000):
         at = random.randrange(len(document) + 1)
         bodies.append(document[:at] + random.choice(["", *'{}[]",:\\ \t0x']) + document[at + random.randrange(3) :])
+    return [*bodies, "{}", "null", '{"a":1}]}', '{"a":1}],"x":[2', '{"a":1},{"a":2}', '{"b":"text","a":"kept"}']
 
+
+def test_json_validity_agrees_with_a_strict_parser(spark, json_bodies):
     def is_valid(body):
         try:
             json.loads(body, parse_constant=int)
@@ -82,4 +87,19 @@ def test_json_validity_agrees_with_a_strict_parser(spark):
             return False
         return True
 
-    assert evaluate(spark, json_text.is_valid_json, bodies) == [is_valid(body) for body in bodies]
+    assert evaluate(spark, json_text.is_valid_json, json_bodies) == [is_valid(body) for body in json_bodies]
+
+
+def test_only_whole_objects_are_parsed(spark, json_bodies):
+    def expected(body):
+        try:
+            document = json.loads(body, parse_constant=int)
+        except (TypeError, ValueError):
+            return None
+        if not (document and isinstance(document, dict)):
+            return None
+        return [document["b"].get("c") if isinstance(document.get("b"), dict) else None]
+
+    fields = {"a": "string", "b": "struct<c: string>"}
+    parsed = evaluate(spark, lambda body: json_text.parse_object(body, fields), json_bodies)
+    assert [document and [document.b and document.b.c] for document in parsed] == list(map(expected, json_bodies))

@@ -99,6 +99,15 @@ def test_an_earlier_session_can_be_scored(spark):
     assert tuples(indicators.score_session(quotes, day(5)), "attention_score") == [(86.5857,)]
 
 
+def test_a_session_is_scored_from_history_however_far_back_it_lies(spark):
+    paces = {"DAILY11": range(0, 900), "THIN11": range(29, 900, 30), "BACK11": [*range(30), 899], "GONE11": range(50)}
+    quotes = [quote(ticker, number, 100 + number**2 % 13, number) for ticker in paces for number in paces[ticker]]
+    table = indicators.activity(frame(spark, "stored_quotes", quotes))
+    expected = tuples(indicators.with_scores(table).filter(table.trade_date == day(899)))
+    assert len(expected) == 3
+    assert tuples(indicators.score_session(table)) == expected
+
+
 def test_valuation_takes_one_whole_report_from_the_past(spark):
     navs = {1: 100.0, 2: None, 3: 0.0, 4: -50.0}
     expected = [

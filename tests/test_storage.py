@@ -19,7 +19,7 @@ from fundwatch.sources.text_files import read_handoff, read_quote_lines, read_re
 from tests.support.builders import STORED_AT, day, frame, fund_row, quote_record
 from tests.support.compare import tuples
 
-PRICES = TableSpec("prices", {"day": "date", "price": "bigint"}, key=("day",), month_of="day")
+PRICES = TableSpec("prices", {"day": "date", "price": "bigint"}, key=("day",), dated_by="day")
 
 
 def prices(spark, by_day):
@@ -38,9 +38,9 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, table):
     before = table.read()
     table.upsert(prices(spark, {40: 21, 70: 30}))
     kept = set(before.inputFiles()) & set(table.read().inputFiles())
-    assert kept and all("month=202501" in path for path in kept)
+    assert kept and all("period=202501" in path for path in kept)
     assert tuples(table.read(), "price") == [(10,), (21,), (30,)]
-    assert tuples(table.read_latest_month(), "price") == [(30,)]
+    assert tuples(table.read_latest_period(), "price") == [(30,)]
     assert tuples(before, "price") == [(10,), (20,)]
     assert table.progress == 7
 

@@ -1,5 +1,8 @@
 """Streams give the same result whatever the batches, and after a crash in the middle of one."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from fundwatch.schemas import (
 )
 from fundwatch.sources.archives import land_archives, receipts_folder
 from fundwatch.streaming import alerts, archives, quotes, regulator
-from fundwatch.streaming.runner import deliveries
+from fundwatch.streaming.runner import delivery_number
 from tests.support.compare import assert_same_rows, duck, rows, tuples
 from tests.support.faults import crash_before_publishing
 
@@ -28,6 +31,11 @@ def run(spark, folders, tmp_path):
     return Run(spark, folders["odd"], tmp_path)
 
 
+def deliveries(table, order, parts):
+    number = delivery_number(table, order, parts)
+    return [table.filter(number == part) for part in range(parts)]
+
+
 def take_in(job, run, inbox, crash_at=None):
     """Start the job as a new application would. With `crash_at`, its first attempt fails at that table."""
     restarted = Run(run.spark, run.inputs.folder, run.output)
@@ -51,7 +59,7 @@ def assert_matches(run, spec, sql):
 
 
 def test_older_quote_lines_arriving_later_overwrite_nothing(run):
-    newest_first = list(deliveries(run.inputs[QUOTE_LINES], "file_id", 2))[::-1]
+    newest_first = deliveries(run.inputs[QUOTE_LINES], "file_id", 2)[::-1]
     feed(quotes.QUOTE_UPSERT, run, newest_first, crash_at=QUOTES)
     assert_matches(run, QUOTES, streams_sql.STREAM_QUOTE_UPSERT)
     assert tuples(run.rows(quotes.UNDATED_QUOTES), "file_id") == [(7,)]
@@ -59,35 +67,65 @@ def test_older_quote_lines_arriving_later_overwrite_nothing(run):
 
 def test_feed_hours_are_utc_and_count_a_repeated_batch_once(run, configured):
     configured({"spark.sql.session.timeZone": "Asia/Kolkata"})
-    parts = list(deliveries(run.inputs[QUOTE_LINES], "line_id", 2))
+    parts = deliveries(run.inputs[QUOTE_LINES], "line_id", 2)
     feed(quotes.FEED_MONITOR, run, parts, crash_at=quotes.FEED_HOURS)
-    quotes.count_lines(run, parts[-1], batch_id=1)
+    # Without its commit mark, Spark repeats the last batch although the table already has it.
+    for mark in Path(run.output, "checkpoints", quotes.FEED_MONITOR.name, "commits").glob("*1*"):
+        mark.unlink()
+    take_in(quotes.FEED_MONITOR, run, f"{run.output}/inbox")
+    assert_matches(run, quotes.FEED_HOURS, streams_sql.STREAM_FEED_MONITOR)
+
+
+def test_a_file_that_was_written_long_ago_still_counts(run):
+    inbox = Path(run.output, "inbox")
+    for number, part in enumerate(deliveries(run.inputs[QUOTE_LINES], "line_id", 2)):
+        part.write.parquet(str(inbox / str(number)))
+        for path in inbox.glob("1/*"):
+            os.utime(path, (1e9, 1e9))
+        take_in(quotes.FEED_MONITOR, run, str(inbox))
+    assert_matches(run, quotes.FEED_HOURS, streams_sql.STREAM_FEED_MONITOR)
+
+
+def test_a_stopped_and_a_repeated_backfill_deliver_each_row_once(run):
+    with crash_before_publishing(quotes.FEED_HOURS), pytest.raises(StreamingQueryException, match="crashed"):
+        streams.stream_feed_monitor(run.spark, run.inputs.folder, run.output)
+    for _ in range(2):
+        streams.stream_feed_monitor(run.spark, run.inputs.folder, run.output)
+        assert_matches(run, quotes.FEED_HOURS, streams_sql.STREAM_FEED_MONITOR)
+
+
+@pytest.mark.parametrize("partition_by", [[], ["file_id"]])
+def test_only_a_plain_folder_of_files_is_streamed_where_it_lies(run, tmp_path, partition_by):
+    folder = tmp_path / "landed"
+    run.inputs[QUOTE_LINES].repartition(2).write.parquet(f"{folder}/quote_lines.parquet", partitionBy=partition_by)
+    streams.stream_feed_monitor(run.spark, str(folder), run.output)
     assert_matches(run, quotes.FEED_HOURS, streams_sql.STREAM_FEED_MONITOR)
+    assert Path(run.output, "replays").exists() == bool(partition_by)
 
 
 def test_alerts_appear_once_and_the_carried_history_is_bounded(run):
-    parts = list(deliveries(run.inputs[QUOTES], "trade_date", 5))
+    parts = deliveries(run.inputs[QUOTES], "trade_date", 5)
     feed(alerts.ATTENTION_ALERTS, run, parts, crash_at=alerts.RECENT_QUOTES)
     assert_matches(run, alerts.LIVE_ALERTS, streams_sql.STREAM_ATTENTION_ALERTS)
     assert tuples(run.rows(alerts.RECENT_QUOTES).groupBy("ticker").count().agg(F.max("count"))) == [(21,)]
 
 
 def test_report_submissions_count_once_in_any_order(run):
-    newest_first = list(deliveries(run.inputs[MONTHLY_REPORTS], "file_id", 2))[::-1]
+    newest_first = deliveries(run.inputs[MONTHLY_REPORTS], "file_id", 2)[::-1]
     feed(regulator.REPORT_VERSIONING, run, newest_first, crash_at=regulator.INVALID_REPORTS)
     assert_matches(run, regulator.REPORT_VERSIONS, streams_sql.STREAM_REPORT_VERSIONS)
     assert tuples(run.rows(regulator.INVALID_REPORTS), "file_id") == [(4,), (4,), (6,)]
 
 
 def test_registry_changes_are_logged_once(run):
-    parts = list(deliveries(run.inputs[CLASS_SNAPSHOTS], "snapshot_date", 2))
+    parts = deliveries(run.inputs[CLASS_SNAPSHOTS], "snapshot_date", 2)
     feed(regulator.REGISTRY_FEED, run, parts, crash_at=REGISTRY)
     assert_matches(run, REGISTRY_CHANGES, streams_sql.STREAM_REGISTRY_CHANGES)
 
 
 def test_a_resent_archive_is_unpacked_once_whichever_copy_comes_first(spark, run):
     landing = f"{run.output}/landing"
-    for part in list(deliveries(run.inputs[LANDED_ARCHIVES], "archive_id", 2))[::-1]:
+    for part in deliveries(run.inputs[LANDED_ARCHIVES], "archive_id", 2)[::-1]:
         land_archives(part, landing)
         take_in(archives.ARCHIVE_INGEST, run, receipts_folder(landing), crash_at=archives.DELIVERY_LEDGER)
     documents = archives.documents(run.rows(archives.DELIVERY_LEDGER))

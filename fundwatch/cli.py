@@ -14,6 +14,7 @@ from fundwatch.jobs.dashboard import fund_lookup
 from fundwatch.jobs.run import Run
 from fundwatch.operators.gates import GateError, MissingColumnsError
 from fundwatch.session import build_session
+from fundwatch.settings import DEFAULT_SCORING, read_scoring
 
 
 def prepare_inputs(
@@ -41,6 +42,7 @@ _OPTIONS = {
     "run_time": ("--run-time", {"type": _instant, "help": "ISO time to stamp rows with, UTC unless stated"}),
     "resume": ("--resume", {"action": "store_true", "help": "continue the last run after its finished steps"}),
     "on_date": ("--on-date", {"type": date.fromisoformat, "help": "the session; by default the latest"}),
+    "scoring": ("--scoring", {"type": read_scoring, "default": DEFAULT_SCORING, "help": "TOML file of score settings"}),
     "ticker": ("--ticker", {"required": True, "help": "the fund's ticker"}),
     "database_url": ("--database-url", {"help": "JDBC URL of the dashboard's database"}),
     "landing_folder": ("--archives", {"required": True, "help": "folder of downloaded ZIP archives"}),
@@ -55,7 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in {"prepare_inputs": prepare_inputs, "fund_lookup": fund_lookup, **QUERIES}.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters)[1:]:
             flag, settings = _OPTIONS[parameter]

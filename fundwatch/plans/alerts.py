@@ -10,7 +10,8 @@ from fundwatch.functions.scoring import alert_message, alert_type, raises_alert
 from fundwatch.operators.gates import checks
 from fundwatch.operators.order_statistics import aggregate_with_percentiles
 from fundwatch.operators.selection import filter_computed
-from fundwatch.plans.indicators import ticker_history
+from fundwatch.plans.indicators import activity, ticker_history, with_scores
+from fundwatch.plans.valuation import with_valuation
 from fundwatch.schemas import ALERTS
 from fundwatch.settings import DEFAULT_SCORING, Scoring
 from fundwatch.sources.scratch import staged
@@ -28,6 +29,14 @@ def build(indicators: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFram
     return classify(indicators, scoring).withColumn("message", alert_message()).selectExpr(*ALERTS.columns)
 
 
+def from_quotes(
+    quotes: DataFrame, registry: DataFrame, fundamentals: DataFrame, scoring: Scoring = DEFAULT_SCORING
+) -> DataFrame:
+    """The alerts of all history. Reports do not affect the score, so only the quotes that alert are valued."""
+    raising = filter_computed(with_scores(activity(quotes), scoring), raises_alert())
+    return build(with_valuation(raising, registry, fundamentals), scoring)
+
+
 def check(alerts: DataFrame) -> DataFrame:
     """Gate: every alert has a score and one of the two top levels."""
     return checks(

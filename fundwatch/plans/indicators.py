@@ -21,8 +21,10 @@ from fundwatch.schemas import ACTIVITY, INDICATORS, QUOTE_KEY, VALUATION
 from fundwatch.settings import DEFAULT_SCORING, Scoring
 from fundwatch.sources.scratch import staged
 
-# Calendar days allowed for each row of a regularly traded ticker. It affects speed only, never a result.
+# These two decide how much history is read for all tickers alike. They affect speed only, never a result:
+# the calendar days allowed per row, and the share of tickers whose changes may begin earlier than the rest.
 _DAYS_PER_ROW = 2
+_UNUSUAL_SHARE = 0.1
 
 
 def ticker_history() -> WindowSpec:
@@ -101,32 +103,42 @@ def score_session(
     quotes: DataFrame, on_date: datetime.date | None = None, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
     """The scored quotes of one session, by default the latest, from just the history that they need."""
-    session = on_date or quotes.agg(F.max("trade_date")).first()[0]
-    history = _rows_up_to(activity(quotes), F.lit(session).cast("date"), scoring.history_rows + 1)
-    return with_scores(history, scoring).filter(F.col("trade_date") == session)
+    session = F.lit(on_date or quotes.agg(F.max("trade_date")).first()[0]).cast("date")
+    in_session = F.col("trade_date") == session
+    needed = _needed_history(activity(quotes).filter(F.col("trade_date") <= session), in_session, session, scoring)
+    return with_scores(last_rows(needed, scoring.history_rows + 1), scoring).filter(in_session)
+
+
+def changed_quotes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The `incoming` quotes, one row per key, whose `change` is "new" or "corrected". Mere repeats are left out."""
+    overlapping = stored.filter(F.col("trade_date") >= incoming.agg(F.min("trade_date")).scalar())
+    values = F.struct(*ACTIVITY)
+    change = F.when(F.isnull("stored"), "new").when(values != F.col("stored"), "corrected")
+    return (
+        incoming.join(overlapping.select(*QUOTE_KEY, values.alias("stored")), list(QUOTE_KEY), "left")
+        .select(*QUOTE_KEY, *ACTIVITY, change.alias("change"))
+        .dropna(subset="change")
+    )
 
 
 def rescore_changes(stored: DataFrame, incoming: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Score just the quotes that `incoming`, one row per key, can affect, and name their `change`.
 
     A quote is "new" or "corrected" itself, or "downstream" if such a quote lies in the history that its
-    score depends on. A quote sent again with the same values affects nothing. Of the stored quotes before
-    the first incoming date, only that much history is used.
+    score depends on. A correction to a very old session brings in that ticker's history, not everyone's.
     """
-    is_recent = F.col("trade_date") >= incoming.agg(F.min("trade_date")).scalar()
-    values = F.struct(*ACTIVITY)
-    change = F.when(F.isnull("old"), "new").when(F.col("new") != F.col("old"), "corrected")
-    recent = (
-        stored.filter(is_recent)
-        .select(*QUOTE_KEY, values.alias("old"))
-        .join(incoming.select(*QUOTE_KEY, values.alias("new")), list(QUOTE_KEY), "full")
-        .select(*QUOTE_KEY, change.alias("change"), F.coalesce("new", "old").alias("values"))
-        .select(*QUOTE_KEY, "change", "values.*")
-    )
-    context = last_rows(activity(stored.filter(~is_recent)), scoring.history_rows)
+    changed = staged(changed_quotes(stored, incoming))
+    first_changes = changed.groupBy("ticker").agg(F.min("trade_date").alias("since"))
+    usual_start = first_changes.agg(F.percentile_approx("since", _UNUSUAL_SHARE)).first()[0]
+    both = stack([activity(stored), changed])
+    needed = _needed_history(both, F.isnotnull("change"), F.lit(usual_start).cast("date"), scoring)
+
+    stored_first = Window.partitionBy("ticker").orderBy("trade_date", F.asc_nulls_first("change"))
+    is_replaced = F.lead("trade_date").over(stored_first).eqNullSafe(F.col("trade_date"))
+    current = needed.withColumn("is_replaced", is_replaced).filter("NOT is_replaced").drop("is_replaced")
     follows_change = F.count("change").over(ticker_history().rowsBetween(-scoring.history_rows, -1)) > 0
     return (
-        with_scores(stack([recent, context]), scoring)
+        with_scores(current, scoring)
         .withColumn("change", F.coalesce("change", F.when(follows_change, "downstream")))
         .dropna(subset="change")
     )
@@ -158,20 +170,23 @@ def completeness(quotes: DataFrame, fundamentals: DataFrame, indicators: DataFra
     ).select("table_name", "column_name", "filled", *extent)
 
 
-def _rows_up_to(quotes: DataFrame, session: Column, count: int) -> DataFrame:
-    """The newest `count` rows up to the session, complete for every ticker that traded in it.
+def _needed_history(quotes: DataFrame, is_wanted: Column, usual_start: Column, scoring: Scoring) -> DataFrame:
+    """Enough of the quotes to score each ticker exactly from its first wanted row on.
 
-    Most tickers have that many in the last few weeks, a filter that reaches the scan. The years before are
-    searched only for the thinly traded rest. Their list is staged, so that Spark can see whether it is small
-    enough to broadcast, and then drops the other tickers' old rows without shuffling them.
+    For most tickers that row is no earlier than `usual_start`, and the few weeks before hold all the history
+    it needs, a filter that reaches the scan. The years before are searched only for the other tickers. Their
+    list is staged, so that Spark can see whether it is small enough to broadcast, and if so drops everyone
+    else's old rows without shuffling them.
     """
-    start = F.date_sub(session, count * _DAYS_PER_ROW)
-    recent = quotes.filter(F.col("trade_date").between(start, session))
-    thinly_traded = (
-        recent.groupBy("ticker")
-        .agg(F.count("*").alias("rows"), F.max("trade_date").alias("last_date"))
-        .filter((F.col("last_date") == session) & (F.col("rows") < count))
+    date = F.col("trade_date")
+    is_recent = date >= F.date_sub(usual_start, scoring.history_rows * _DAYS_PER_ROW)
+    since, rows_before = F.col("since"), F.col("rows_before")
+    reaching_back = (
+        quotes.filter(is_recent | is_wanted)
+        .groupBy("ticker")
+        .agg(F.min(F.when(is_wanted, date)).alias("since"), F.count_if(date < usual_start).alias("rows_before"))
+        .filter(since.isNotNull() & ((since < usual_start) | (rows_before < scoring.history_rows)))
         .select("ticker")
     )
-    older = quotes.filter(F.col("trade_date") < start).join(staged(thinly_traded), "ticker", "left_semi")
-    return last_rows(recent.unionByName(older), count)
+    older = quotes.filter(~is_recent).join(staged(reaching_back), "ticker", "left_semi")
+    return quotes.filter(is_recent).unionByName(older)

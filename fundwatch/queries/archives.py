@@ -12,33 +12,53 @@ from fundwatch.sources.inputs import Inputs
 
 
 def archive_members(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The members of every landed archive."""
+    """The members of every landed archive.
+
+    One row per directory entry, without unpacking anything. A file that is no readable ZIP gives one row with
+    `readable` false and stops nothing.
+    """
     return archives.list_members(Inputs(spark, input_dir)[LANDED_ARCHIVES])
 
 
 def archive_schema_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each landed archive holds the expected member with all required columns."""
+    """Whether each landed archive holds the expected member with all required columns.
+
+    The file name tells the kind of archive and the member to expect. One row per archive, whose `status` is
+    unreadable, missing_member, missing_columns or ok. Only the last are ingested.
+    """
     return archives.verdicts(archives.unpack(Inputs(spark, input_dir)[LANDED_ARCHIVES], with_records=False))
 
 
 def archive_quote_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Backfill typed quotes from the exchange's yearly archives."""
+    """Backfill typed quotes from the exchange's yearly archives.
+
+    One row per archive and sound quote record, of all instruments, parsed as in `quote_line_parse`. Unusable
+    archives are listed with the run, and those already in the table are passed over.
+    """
     return _ingest(Run(spark, input_dir, output_dir, run_time), "quotes")
 
 
 def archive_registry_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Backfill typed classes from the regulator's registry archives."""
+    """Backfill typed classes from the regulator's registry archives.
+
+    One row per archive and class record, of any type, with the number of its fund's records in that archive.
+    Columns are found by name, since their order has varied. Unusable archives are listed with the run.
+    """
     return _ingest(Run(spark, input_dir, output_dir, run_time), "registry")
 
 
 def archive_report_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Backfill typed monthly reports from the regulator's yearly archives."""
+    """Backfill typed monthly reports from the regulator's yearly archives.
+
+    One row per archive, class and report date, from its highest version. Records without a valid key are left
+    out, but there is no file gate. Unusable archives are listed with the run.
+    """
     return _ingest(Run(spark, input_dir, output_dir, run_time), "reports")
 
 

@@ -9,40 +9,70 @@ from fundwatch.jobs.indicators import all_indicators, session_indicators
 from fundwatch.jobs.run import Run
 from fundwatch.plans import alerts, dashboard, indicators
 from fundwatch.schemas import FUND_PROFILE, FUNDAMENTALS, QUOTES, REGISTRY
+from fundwatch.settings import DEFAULT_SCORING, Scoring
 from fundwatch.sources.inputs import Inputs
 
 
 def market_radar(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    scoring: Scoring = DEFAULT_SCORING,
 ) -> DataFrame:
-    """Write the market page's three tables for the latest session, and return its headline figures."""
-    run = Run(spark, input_dir, output_dir, run_time)
+    """Write the market page's three tables for the latest session, and return its headline figures.
+
+    The headline is exactly one row of funds, top score and alert counts, with zeros on a quiet day. The top funds
+    and the alert reasons are written from the same rows, so the page agrees with itself.
+    """
+    run = Run(spark, input_dir, output_dir, run_time, scoring)
     return publish_market_page(run, session_indicators(run, run.rows(QUOTES)))
 
 
 def fund_profile(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    scoring: Scoring = DEFAULT_SCORING,
 ) -> DataFrame:
-    """Write every ticker's history for the fund page, where `fund_lookup` finds it, and return it."""
-    run = Run(spark, input_dir, output_dir, run_time)
+    """Write every ticker's history for the fund page, where `fund_lookup` finds it, and return it.
+
+    One row per quote with the class's name. `recency` is 1 on a ticker's own newest row, so that a fund that
+    missed the latest session still has current figures.
+    """
+    run = Run(spark, input_dir, output_dir, run_time, scoring)
     publish_fund_page(run, all_indicators(run))
     return run.rows(FUND_PROFILE)
 
 
-def top_attention(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The 20 funds that most deserve attention in the latest session."""
-    return dashboard.top_attention(_leaders(Inputs(spark, input_dir)))
+def top_attention(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """The 20 funds that most deserve attention in the latest session.
+
+    The day's reading list, whether or not anything alerts. Funds are ranked by the full score, then by ticker,
+    and only afterwards rounded for display.
+    """
+    return dashboard.top_attention(_leaders(Inputs(spark, input_dir), scoring))
+
+
+def top_alerts(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """The latest session's 20 strongest alerts, with their signals and messages.
 
+    Ranked by the full score, then by ticker. The numbers are rounded as in the message. No table changes.
+    """
+    return dashboard.top_alerts(alerts.build(_leaders(Inputs(spark, input_dir), scoring), scoring))
 
-def top_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The latest session's 20 strongest alerts, with their signals and messages."""
-    return dashboard.top_alerts(alerts.build(_leaders(Inputs(spark, input_dir))))
 
+def alerts_by_type(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """The latest session's alerts counted by reason and level.
 
-def alerts_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The latest session's alerts counted by reason and level."""
-    return dashboard.alerts_by_type(alerts.classify(indicators.score_session(Inputs(spark, input_dir)[QUOTES])))
+    One row per alert type that occurs, the most frequent first, which tells a day of price moves from one of
+    heavy trading. A quiet session gives no rows.
+    """
+    session = indicators.score_session(Inputs(spark, input_dir)[QUOTES], scoring=scoring)
+    return dashboard.alerts_by_type(alerts.classify(session, scoring))
 
 
-def _leaders(inputs: Inputs) -> DataFrame:
-    return dashboard.valued_leaders(indicators.score_session(inputs[QUOTES]), inputs[REGISTRY], inputs[FUNDAMENTALS])
+def _leaders(inputs: Inputs, scoring: Scoring) -> DataFrame:
+    session = indicators.score_session(inputs[QUOTES], scoring=scoring)
+    return dashboard.valued_leaders(session, inputs[REGISTRY], inputs[FUNDAMENTALS])

@@ -14,52 +14,86 @@ _NAV_CHECK = ("net_assets", "shares_issued", "nav_per_share", "implied_nav", "de
 
 
 def fundamentals_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type the reports, keep each file's newest versions, and hand the passing files on as CSV."""
+    """Type the reports, keep each file's newest versions, and hand the passing files on as CSV.
+
+    One row per file, class and report date, all figures from the highest version, and from the later row on a
+    tie. Rows without a whole CNPJ or a date are left out. Failing files are returned, with `file_passed` false.
+    """
     return extract_fundamentals(Run(spark, input_dir, output_dir))
 
 
 def fundamentals_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Gate each report file and upsert the passing ones into the fundamentals table."""
+    """Gate each report file and upsert the passing ones into the fundamentals table.
+
+    A report replaces all figures of its class and date. Between files the last to land wins, whatever its
+    version. Returns the written table, in which `file_id` is null for rows that came with the starting state.
+    """
     run = Run(spark, input_dir, output_dir, run_time)
     load_fundamentals(run)
     return run.rows(FUNDAMENTALS)
 
 
 def fundamentals_gate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each report file may be loaded: valid keys, and NAVs that agree with net assets."""
+    """Whether each report file may be loaded: valid keys, and NAVs that agree with net assets.
+
+    One row per file. A single bad CNPJ or date fails it, and so do more than 5 in 100 comparable reports being
+    off in `nav_reconciliation`, which suggests a changed unit rather than a few filing errors.
+    """
     return fundamentals.file_gate(fundamentals.newest_per_file(Inputs(spark, input_dir)[MONTHLY_REPORTS]))
 
 
 def nav_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each report's NAV per share against its net assets divided by its shares."""
+    """Each report's NAV per share against its net assets divided by its shares.
+
+    One row per file, class and report date. A report is `inconsistent` if the two differ by over 0.1 percent;
+    that is null if a figure is missing or a divisor is zero. A wrong NAV would distort price to book.
+    """
     return _checked_reports(spark, input_dir).select("file_id", *REPORT_KEY, *_NAV_CHECK, "inconsistent")
 
 
 def report_file_preview(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The first 15 reconciled reports of each file's latest month, for a check by eye."""
+    """The first 15 reconciled reports of each file's latest month, for a check by eye.
+
+    The reports are taken in order of CNPJ, from passing and failing files alike.
+    """
     preview = fundamentals.preview_files(_checked_reports(spark, input_dir))
     return preview.select("file_id", "position", *REPORT_KEY, *_NAV_CHECK, "dividend_yield", "holders")
 
 
 def report_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The reports that were restated, and how far their NAV moved."""
+    """The reports that were restated, and how far their NAV moved.
+
+    One row per class and report date that was filed in more than one version, in any file, with the figures of
+    its first and its last submission. Large moves mean that past valuations were wrong.
+    """
     return fundamentals.restatements(fundamentals.valid_reports(Inputs(spark, input_dir)[MONTHLY_REPORTS]))
 
 
 def filing_delays(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How late each month's reports were filed, which shows how far a valuation by report month looks ahead."""
+    """How late each month's reports were filed, which shows how far a valuation by report month looks ahead.
+
+    One row per month, counting days from its end to each class's first filing. After 15 days a class is late.
+    """
     return fundamentals.filing_delays(fundamentals.valid_reports(Inputs(spark, input_dir)[MONTHLY_REPORTS]))
 
 
 def largest_funds(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The 15 largest funds by net assets in the latest reported month."""
+    """The 15 largest funds by net assets in the latest reported month.
+
+    Classes that have not yet filed for that month are left out, and ties go by CNPJ. NAV and yield are rounded
+    for display.
+    """
     return fundamentals.largest_funds(Inputs(spark, input_dir)[FUNDAMENTALS])
 
 
 def trailing_yield(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each report's twelve-month dividend yield, compounded return and change in holders."""
+    """Each report's twelve-month dividend yield, compounded return and change in holders.
+
+    One row per stored report, over its own calendar month and the eleven before. Missing months are not filled,
+    so check `reports` before comparing funds. Yield and return are fractions.
+    """
     return fundamentals.trailing_year(Inputs(spark, input_dir)[FUNDAMENTALS])
 
 

@@ -21,23 +21,41 @@ from fundwatch.schemas import (
     SCORE,
     SIGNALS,
 )
+from fundwatch.settings import DEFAULT_SCORING, Scoring
 from fundwatch.sources.inputs import Inputs
 
 
 def indicator_build(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    scoring: Scoring = DEFAULT_SCORING,
 ) -> DataFrame:
-    """Recompute, check and write the indicators of all history."""
-    run = Run(spark, input_dir, output_dir, run_time)
+    """Recompute, check and write the indicators of all history.
+
+    One row per quote, joining what `market_indicators`, `asof_valuation` and `attention_scores` give. The table
+    is replaced only if no quote was lost or doubled, no report postdates its quote, and all scores are in range.
+    """
+    run = Run(spark, input_dir, output_dir, run_time, scoring)
     build_indicators(run)
     return run.rows(INDICATORS)
 
 
 def incremental_indicators(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    scoring: Scoring = DEFAULT_SCORING,
 ) -> DataFrame:
-    """Update the scores after new, late and corrected quotes, and return just the rows that they affect."""
-    run = Run(spark, input_dir, output_dir, run_time)
+    """Update the scores after new, late and corrected quotes, and return just the rows that they affect.
+
+    It keeps the `market_scores` table, built from the stored quotes on first use. A changed quote affects its own
+    score and the next 21 of its ticker; `change` tells which a row is. The table ends up as a full recomputation
+    would leave it.
+    """
+    run = Run(spark, input_dir, output_dir, run_time, scoring)
     if not run.table(MARKET_SCORES).exists:
         build_market_scores(run, run.inputs[QUOTES])
     affected = update_market_scores(run, incoming_quotes(run))
@@ -45,18 +63,30 @@ def incremental_indicators(
 
 
 def market_indicators(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each quote's return, trailing averages, relative activity, liquidity, volatility and z-score."""
+    """Each quote's return, trailing averages, relative activity, liquidity, volatility and z-score.
+
+    A fund is measured against its own 20 preceding quotes, whatever the gaps between them, so that a busy day
+    means the same for a small fund as for a large one. A measure that lacks history or a divisor is null.
+    """
     measured = indicators.with_market_measures(Inputs(spark, input_dir)[QUOTES])
     return measured.selectExpr(*QUOTE_KEY, *ACTIVITY, *MARKET_MEASURES)
 
 
 def attention_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each quote's attention score from 0 to 100, with its components and level."""
+    """Each quote's attention score from 0 to 100, with its components and level.
+
+    An unusual price move gives up to 50 points, turnover 25, trades 15 and liquidity 10. A quote whose move
+    cannot be judged, such as a ticker's first three, has no score rather than a low one.
+    """
     return indicators.with_scores(Inputs(spark, input_dir)[QUOTES]).select(*QUOTE_KEY, *COMPONENTS, *SCORE)
 
 
 def stored_table_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The size, date range and completeness of the quotes, the fundamentals and their indicators."""
+    """The size, date range and completeness of the quotes, the fundamentals and their indicators.
+
+    One row per table and key figure, with the table's totals repeated. Quotes and indicators must agree in their
+    totals; few filled valuations point to missing tickers or reports.
+    """
     inputs = Inputs(spark, input_dir)
     quotes, fundamentals = inputs[QUOTES], inputs[FUNDAMENTALS]
     return indicators.completeness(quotes, fundamentals, indicators.build(quotes, inputs[REGISTRY], fundamentals))

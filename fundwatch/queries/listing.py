@@ -24,40 +24,69 @@ _FRAGILE_COLUMNS = (
 
 
 def listing_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten the fund detail responses into the listing file, setting failed responses aside."""
+    """Flatten the fund detail responses into the listing file, setting failed responses aside.
+
+    One row per response that holds a whole, non-empty JSON object, with its values as text and unchanged. The
+    listing and the failures are written as CSV with the run. The rows of the newest crawl date are the current
+    listing, on which the ticker and quote steps rely.
+    """
     return extract_listing(Run(spark, input_dir, output_dir))
 
 
 def listing_failures(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The failed, empty and malformed fund detail responses, with the reason for each."""
+    """The failed, empty and malformed fund detail responses, with the reason for each.
+
+    Exactly the responses that `listing_extract` leaves out, so that they can be requested again. A failure is
+    listed even if a later retry worked.
+    """
     return listing.failures(Inputs(spark, input_dir)[LISTING_DETAILS])
 
 
 def listing_page_entries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The entries of the exchange's paged fund list."""
+    """The entries of the exchange's paged fund list.
+
+    One row per page and position, repeats included. A page that was cut off gives nothing at all, since there is
+    no telling what it lacks.
+    """
     return listing.page_entries(Inputs(spark, input_dir)[LISTING_PAGES])
 
 
 def crawl_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How complete each crawl was: funds declared, listed, detailed and failed."""
+    """How complete each crawl was: funds declared, listed, detailed and failed.
+
+    A fund missing from the listing loses its ticker and its quotes, so check this before a refresh. One row per
+    crawl; it is `complete` if it listed as many funds as the exchange announced and has details for each.
+    """
     inputs = Inputs(spark, input_dir)
     return listing.reconcile_crawls(inputs[LISTING_PAGES], inputs[LISTING_DETAILS])
 
 
 def listing_ticker_issues(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The current listings that lack a ticker or share one."""
+    """The current listings that lack a ticker or share one.
+
+    One row per affected listing, all rows of a shared ticker included. A fund without a ticker gets no quotes,
+    and a shared ticker may be left unassigned.
+    """
     columns = ["trading_code", "id_fnet", "acronym", "cnpj", "fund_name"]
     return listing.ticker_issues(listing.current(Inputs(spark, input_dir)[LISTING_DETAILS], columns))
 
 
 def listing_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Completeness and duplication of every listing column, for each crawl date."""
+    """Completeness and duplication of every listing column, for each crawl date.
+
+    One row per crawl date and column, over the values as extracted. Comparing dates shows when the exchange
+    dropped or renamed a field. In the duplicate counts, all nulls are one value.
+    """
     extracted = listing.extract(Inputs(spark, input_dir)[LISTING_DETAILS])
     return column_profile(extracted, list(listing.DETAIL_KEYS), by=["crawl_date"])
 
 
 def handoff_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the listing as hand-off CSV and read it back, as the next step or another team would see it."""
+    """Write the listing as hand-off CSV and read it back, as the next step or another team would see it.
+
+    It returns the identifiers and free text of each row as read from the files. Quotes, line breaks, accents,
+    padding and leading zeros survive; only empty text comes back as null.
+    """
     run = Run(spark, input_dir, output_dir)
     folder = run.hand_on("listing", listing.extract(run.inputs[LISTING_DETAILS]))
     return read_handoff(spark, folder, listing.LISTING_HANDOFF).select("response_id", "crawl_date", *_FRAGILE_COLUMNS)

@@ -11,63 +11,110 @@ from fundwatch.sources.inputs import Inputs
 
 
 def level_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The scored quotes of all history, counted by attention level."""
+    """The scored quotes of all history, counted by attention level.
+
+    One row per level that occurs. If the top levels are not rare, their thresholds are too low.
+    """
     return market.level_distribution(with_scores(Inputs(spark, input_dir)[QUOTES]))
 
 
 def score_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The exact spread of attention scores in the latest session."""
+    """The exact spread of attention scores in the latest session.
+
+    Exactly one row with the count, interpolated quartiles and maximum, which tells whether a high score stands
+    alone or the whole market is restless.
+    """
     return market.score_quartiles(score_session(Inputs(spark, input_dir)[QUOTES]))
 
 
 def approx_score_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Approximate score percentiles of every session, to calibrate the level thresholds."""
+    """Approximate score percentiles of every session, to calibrate the level thresholds.
+
+    One row per session with a score. The count and the maximum are exact; a percentile is off by at most a
+    thousandth of the session's scores in rank.
+    """
     return market.score_percentile_sketches(with_scores(Inputs(spark, input_dir)[QUOTES]))
 
 
 def market_breadth(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each session's risers, fallers, turnover and typical return."""
+    """Each session's risers, fallers, turnover and typical return.
+
+    One row per session, with the exact median return, the return weighted by turnover, and the number of alerts.
+    It shows whether a fund moved alone or with the market.
+    """
     return market.breadth(with_scores(Inputs(spark, input_dir)[QUOTES]))
 
 
 def administrator_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How classes, net assets, trading and alerts concentrate among administrators."""
+    """How classes, net assets, trading and alerts concentrate among administrators.
+
+    One row per administrator of the present classes, as stored, with unknown ones as one group. Trouble at one
+    firm would touch all of these funds. Quotes count only where their ticker has a single class.
+    """
     inputs = Inputs(spark, input_dir)
     return market.administrator_exposure(inputs[REGISTRY], with_scores(inputs[QUOTES]))
 
 
 def trading_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The spells in which a ticker did not trade, across which a return passes for a one-day move."""
+    """The spells in which a ticker did not trade, across which a return passes for a one-day move.
+
+    One row per ticker and spell. Only days on which any fund traded count, so holidays are no gaps. `resumed_on`
+    is null while the spell lasts.
+    """
     return market.trading_gaps(Inputs(spark, input_dir)[QUOTES])
 
 
 def score_setting_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
-    """A backtest of three window lengths and three weightings against the default score."""
+    """A backtest of three window lengths and three weightings against the default score.
+
+    Nine rows, each with the alerts that the setting would have raised over all history and how many of them the
+    default raises too. Use it to judge a change of settings before making it.
+    """
     return research.sweep_settings(Inputs(spark, input_dir)[QUOTES])
 
 
 def robust_return_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each fund's normal return and deviation, with splits and abnormal moves set aside."""
+    """Each fund's normal return and deviation, with splits and abnormal moves set aside.
+
+    Returns over three deviations from the mean are removed again and again until none is left to remove. One row
+    per ticker with at least 20 returns.
+    """
     return research.robust_baselines(Inputs(spark, input_dir)[QUOTES])
 
 
 def suspected_splits(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Price jumps that look like share splits, and whether each one raised an alert."""
+    """Price jumps that look like share splits, and whether each one raised an alert.
+
+    Prices are not adjusted, so a split passes for a crash. One row per quote whose close is within 5 percent of a
+    whole multiple or fraction of the close before.
+    """
     return research.suspected_splits(with_scores(Inputs(spark, input_dir)[QUOTES]))
 
 
 def correlated_fund_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Funds whose prices moved together over the last 60 sessions, so that their alerts are one event."""
+    """Funds whose prices moved together over the last 60 sessions, so that their alerts are one event.
+
+    One row per pair of tickers that traded throughout and whose returns correlate at 0.9 or more. Candidates come
+    from hashing, so about one borderline pair in 200 is missed; every correlation returned is exact.
+    """
     return research.comoving_pairs(Inputs(spark, input_dir)[QUOTES])
 
 
 def fund_behaviour_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Up to five peer groups of funds that are alike in liquidity, volatility, attention and trading frequency."""
+    """Up to five peer groups of funds that are alike in liquidity, volatility, attention and trading frequency.
+
+    One row per ticker with at least ten scores, grouped by k-means on the four standardised features. The
+    `cluster` numbers are mere labels and may differ between runs.
+    """
     quotes = Inputs(spark, input_dir)[QUOTES]
     return learning.peer_groups(learning.behaviour(with_scores(quotes), quotes))
 
 
 def next_attention_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn which funds tend to raise an alert the next time they trade, and predict the last 20 sessions."""
+    """Learn which funds tend to raise an alert the next time they trade, and predict the last 20 sessions.
+
+    A logistic regression is trained on the earlier sessions and saved with the run. One row per held-out quote,
+    with what happened and the predicted chance. The log compares it with the bare score and the base rate.
+    """
     run = Run(spark, input_dir, output_dir)
     return train_next_alert_model(run, run.rows(QUOTES))

@@ -15,7 +15,12 @@ from fundwatch.sources.scratch import checkpointed
 def ticker_assignment(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Give classes their tickers where the match is unambiguous, and show each class before and after."""
+    """Give classes their tickers where the match is unambiguous, and show each class before and after.
+
+    A wrong ticker would value one fund by another's reports, so a ticker that matches several classes goes to
+    none, and a present class without a safe match loses the one it had. If any class is matched twice, nothing
+    changes and `applied` is false. One row per class.
+    """
     run = Run(spark, input_dir, output_dir, run_time)
     before = run.table(REGISTRY).read()
     applied = try_assign_tickers(run)
@@ -24,7 +29,11 @@ def ticker_assignment(
 
 
 def ticker_dry_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Preview a ticker assignment, with its conflicts and verdict, as CSV. No table changes."""
+    """Preview a ticker assignment, with its conflicts and verdict, as CSV. No table changes.
+
+    One row per proposed pair of ticker and class, flagged if it would replace another ticker, if the ticker is
+    ambiguous, or if the class is matched again. Any such finding asks for a person's approval.
+    """
     run = Run(spark, input_dir, output_dir)
     preview = matching.dry_run(_current_identifiers(run.inputs), run.inputs[REGISTRY])
     run.hand_on("ticker_preview", preview)
@@ -32,7 +41,11 @@ def ticker_dry_run(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def listing_registry_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the current listings that match nothing in the registry as CSV. No table changes."""
+    """Save the current listings that match nothing in the registry as CSV. No table changes.
+
+    One row per listing whose CNPJ is missing or belongs to no class or fund, present or absent. These are funds
+    without a class, or mistakes; `unmatched_name_candidates` suggests what they might be.
+    """
     run = Run(spark, input_dir, output_dir)
     shown = ["id_fnet", "acronym", "trading_code", "cnpj"]
     listed = listing.current(run.inputs[LISTING_DETAILS], [*shown, "fund_name"])
@@ -43,39 +56,63 @@ def listing_registry_audit(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def listing_matches(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The current listings paired with classes by class CNPJ, or failing that by fund CNPJ."""
+    """The current listings paired with classes by class CNPJ, or failing that by fund CNPJ.
+
+    The exchange publishes now one CNPJ, now the other. One row per listing and present class, before any
+    safeguard: repeats, missing tickers and ambiguous ones are all there.
+    """
     inputs = Inputs(spark, input_dir)
     pairs = matching.matches(_current_identifiers(inputs), inputs[REGISTRY])
     return pairs.select("response_id", "class_id", "fund_id", "cnpj", "ticker", "match_type")
 
 
 def ambiguous_tickers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The tickers that match several classes, and so are never linked automatically."""
+    """The tickers that match several classes, and so are never linked automatically.
+
+    This happens when a listed fund has several classes, or when listings share a ticker. One row per ticker, with
+    the ids of the classes among which a person has to choose.
+    """
     inputs = Inputs(spark, input_dir)
     return matching.ambiguous_tickers(_current_identifiers(inputs), inputs[REGISTRY])
 
 
 def match_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How much of each crawl date's listing the registry identifies."""
+    """How much of each crawl date's listing the registry identifies.
+
+    One row per crawl date, against all classes ever held. `coverage_pct` sets distinct CNPJs found against
+    listing rows, so repeated listings lower it.
+    """
     inputs = Inputs(spark, input_dir)
     return matching.coverage(_all_identifiers(inputs), inputs[REGISTRY])
 
 
 def ticker_review(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each crawl date's match counts, whether they need a person's review, and whether they could be applied."""
+    """Each crawl date's match counts, whether they need a person's review, and whether they could be applied.
+
+    The totals behind `ticker_dry_run`, one row per crawl date. `verdict` is the strict view, which objects to any
+    conflict; `gate_passed` tells whether `ticker_assignment` would go ahead.
+    """
     inputs = Inputs(spark, input_dir)
     return matching.review(_all_identifiers(inputs), inputs[REGISTRY])
 
 
 def unmatched_name_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Up to three similarly named classes for each listing whose CNPJ matches nothing."""
+    """Up to three similarly named classes for each listing whose CNPJ matches nothing.
+
+    Names are compared as sets of words, without those that nearly every fund has, and must share 0.6 of their
+    combined words. The ranking is exact. These are hints for a person; no ticker is assigned.
+    """
     inputs = Inputs(spark, input_dir)
     unmatched = matching.unmatched(listing.current(inputs[LISTING_DETAILS], ["cnpj", "fund_name"]), inputs[REGISTRY])
     return identity.name_candidates(unmatched, inputs[REGISTRY])
 
 
 def fund_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The clusters of classes that shared fund ids, CNPJs or reused tickers tie together."""
+    """The clusters of classes that shared fund ids, CNPJs or reused tickers tie together.
+
+    It follows chains of any length through the registry and all snapshots and crawls. One row per class, with the
+    least class id of its cluster and the cluster's size. A large cluster explains ambiguous tickers.
+    """
     inputs = Inputs(spark, input_dir)
     listed = listing.extract(inputs[LISTING_DETAILS], matching.LISTING_COLUMNS)
     return identity.identity_clusters(inputs[REGISTRY], inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS], listed)

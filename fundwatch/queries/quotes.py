@@ -15,43 +15,71 @@ from fundwatch.sources.inputs import Inputs
 
 
 def quote_line_parse(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The fixed-width quote records of all instruments as typed columns."""
+    """The fixed-width quote records of all instruments as typed columns.
+
+    One row per quote record, with cents turned into exact amounts. Headers, trailers and records with an
+    unreadable number are left out. A record with an impossible date stays, undated, for the gate to find.
+    """
     return quotes.parse_lines(Inputs(spark, input_dir)[QUOTE_LINES].select("line_id", "file_id", "raw_line"))
 
 
 def quote_file_gate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each landed quote file may be loaded, with an account of its lines."""
+    """Whether each landed quote file may be loaded, with an account of its lines.
+
+    One row per file. It fails if a listed fund's quote has no date or occurs twice in it, since there would be no
+    telling which row to keep. Other instruments and dropped lines fail nothing.
+    """
     run = Run(spark, input_dir)
     return quotes.file_gate(run.inputs[QUOTE_LINES], listed_tickers(run))
 
 
 def quote_extract(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut the listed funds' quotes out of the files and hand them on as CSV."""
+    """Cut the listed funds' quotes out of the files and hand them on as CSV.
+
+    The files cover the whole exchange; only tickers of the current listing are kept. One row per line, neither
+    gated nor deduplicated. The run's log has the row count, date range and repeated keys.
+    """
     return extract_quotes(Run(spark, input_dir, output_dir))
 
 
 def quote_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Gate each quote file and upsert the passing ones into the quotes table."""
+    """Gate each quote file and upsert the passing ones into the quotes table.
+
+    The exchange resends and corrects past sessions, so for each ticker and date the file that landed last wins. A
+    failing file loads nothing and is listed with the run. Returns the written table, in which `file_id` is null
+    for rows that came with the starting state.
+    """
     run = Run(spark, input_dir, output_dir, run_time)
     load_quotes(run)
     return run.rows(QUOTES).drop("line_id")
 
 
 def quote_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The figures of stored quotes that loading the landed files would overwrite. No table changes."""
+    """The figures of stored quotes that loading the landed files would overwrite. No table changes.
+
+    One row per ticker, date and figure, with the old and new value and the file responsible. It explains why a
+    past score would move.
+    """
     run = Run(spark, input_dir)
     return quotes.corrections(run.inputs[QUOTES], incoming_quotes(run))
 
 
 def quote_preview(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The 20 listed quotes that landed last, newest first, for a check by eye."""
+    """The 20 listed quotes that landed last, newest first, for a check by eye.
+
+    Implausible names or prices here are the quickest sign that the exchange has shifted its record layout.
+    """
     run = Run(spark, input_dir)
     lines = run.inputs[QUOTE_LINES].select("line_id", "file_id", "raw_line")
     return top(quotes.listed_quotes(lines, listed_tickers(run)), [F.desc("file_id"), F.desc("line_id")], 20)
 
 
 def approx_market_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The size of the raw quote files by market and month, with estimated instruments and median turnover."""
+    """The size of the raw quote files by market and month, with estimated instruments and median turnover.
+
+    One row per market type and month, and one for all months. Line counts and turnover are exact. The two
+    estimates come from sketches, so the totals need no second pass over the lines.
+    """
     return quotes.market_profile(quote_line_parse(spark, input_dir))

@@ -26,7 +26,12 @@ from fundwatch.sources.inputs import Inputs
 def registry_sync(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Merge the snapshots into the registry, keeping tickers and marking vanished classes absent."""
+    """Merge the snapshots into the registry, keeping tickers and marking vanished classes absent.
+
+    Snapshots apply from the oldest on, and one that fails `registry_gate` is skipped. A class takes all of its
+    newest snapshot's values, while `ticker` and `segment`, which the regulator does not know, stay. No class is
+    deleted, so old quotes can still be traced. Returns the written table, one row per class.
+    """
     run = Run(spark, input_dir, output_dir, run_time)
     sync_registry(run)
     return run.rows(REGISTRY)
@@ -35,7 +40,12 @@ def registry_sync(
 def registry_change_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Sync the registry and return its log: each change of name, status, administrator, manager or net assets."""
+    """Sync the registry and return its log: each change of name, status, administrator, manager or net assets.
+
+    The registry holds only current values, so this is the audit trail. One row per snapshot, class and field,
+    with both values as text. A class that returns is compared with how it left; arriving or leaving is not
+    logged.
+    """
     run = Run(spark, input_dir, output_dir, run_time)
     sync_registry(run)
     return run.rows(REGISTRY_CHANGES)
@@ -44,30 +54,51 @@ def registry_change_log(
 def classless_sync(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Keep the table of listed funds that have no share class, with the best registration of each CNPJ."""
+    """Keep the table of listed funds that have no share class, with the best registration of each CNPJ.
+
+    Such funds trade on the exchange but cannot appear in a registry of classes. Where a CNPJ was registered more
+    than once, the healthiest status wins, then the newest registration. A fund that no longer qualifies is marked
+    absent. Returns the written table, one row per fund.
+    """
     run = Run(spark, input_dir, output_dir, run_time)
     sync_classless(run)
     return run.rows(CLASSLESS_FUNDS)
 
 
 def fund_consolidation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per snapshot and fund, with its several administrators and managers joined."""
+    """One row per snapshot and fund, with its several administrators and managers joined.
+
+    The regulator repeats a fund for each of its managers, which would multiply its classes in a join. The CNPJ
+    and the name are the first ones filled in; firms are listed once each, in file order.
+    """
     return registry.consolidate_funds(Inputs(spark, input_dir)[FUND_SNAPSHOTS])
 
 
 def registry_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The cleaned, typed real-estate classes of every snapshot, each with its fund."""
+    """The cleaned, typed real-estate classes of every snapshot, each with its fund.
+
+    This is what `registry_sync` would load, before any gate: one row per row of the class file, repeats and
+    missing ids included. An amount or date that does not parse is null, and a class of an unknown fund stays.
+    """
     inputs = Inputs(spark, input_dir)
     return registry.snapshot_classes(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS])
 
 
 def registry_gate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each snapshot's class ids allow it to be loaded."""
+    """Whether each snapshot's class ids allow it to be loaded.
+
+    One row per snapshot. A real-estate class without an id, or an id that occurs twice, would make the merge
+    ambiguous and fails the whole snapshot. Classes of other types are counted but not judged.
+    """
     return registry.snapshot_gate(Inputs(spark, input_dir)[CLASS_SNAPSHOTS])
 
 
 def registry_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The size and movement that the registry would show after each accepted snapshot."""
+    """The size and movement that the registry would show after each accepted snapshot.
+
+    One row per accepted snapshot, with the classes held, present, operating and new, and the changes logged. A
+    sudden fall in present classes points to a cut download. No table changes.
+    """
     inputs = Inputs(spark, input_dir)
     dates = registry.accepted_dates(inputs[CLASS_SNAPSHOTS])
     accepted = registry.accepted_classes(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS], dates)
@@ -75,7 +106,11 @@ def registry_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def registry_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Validity periods that tell what was true of each class on any day."""
+    """Validity periods that tell what was true of each class on any day.
+
+    One row per class and stretch of accepted snapshots in which its tracked fields stood still. A stretch ends
+    with a change or an absence. `valid_to` is exclusive, and null while the stretch lasts.
+    """
     inputs = Inputs(spark, input_dir)
     dates = registry.accepted_dates(inputs[CLASS_SNAPSHOTS])
     accepted = registry.accepted_classes(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS], dates)
@@ -83,55 +118,89 @@ def registry_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def registry_new_and_missing(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The classes that are new in the current snapshot, and the stored ones that it no longer has."""
+    """The classes that are new in the current snapshot, and the stored ones that it no longer has.
+
+    A preview of who would come and go if the last accepted snapshot were loaded. One row per class on only one
+    side; `was_present` tells a fresh departure from a known one. Without an accepted snapshot it is empty.
+    """
     inputs = Inputs(spark, input_dir)
     classes = inputs[CLASS_SNAPSHOTS]
     return registry.new_and_missing(inputs[REGISTRY], classes, registry.accepted_dates(classes))
 
 
 def active_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """A cleaned catalog of the operating real-estate classes, with a row for each record of their fund."""
+    """A cleaned catalog of the operating real-estate classes, with a row for each record of their fund.
+
+    It reads the newest snapshot and, unlike the registry, keeps a fund's managers on separate rows, so that it
+    can be filtered by firm. A class whose fund is unknown appears once, without fund details.
+    """
     inputs = Inputs(spark, input_dir)
     return registry.active_catalog(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS])
 
 
 def catalog_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many rows of the active catalog have each column filled, and with how many different values."""
+    """How many rows of the active catalog have each column filled, and with how many different values.
+
+    One row per column. A column that suddenly empties usually means that the regulator changed its format.
+    """
     profile = column_profile(active_catalog(spark, input_dir), list(CLASS_RECORD))
     return profile.select("column_name", "filled", "missing", "distinct_values")
 
 
 def legacy_real_estate_funds(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The real-estate funds of the regulator's older registry."""
+    """The real-estate funds of the regulator's older registry.
+
+    Funds that predate share classes are listed only there. Any type that contains FII counts, whatever its case.
+    Columns are renamed, but values and repeated rows stay as published.
+    """
     return diagnostics.legacy_real_estate(Inputs(spark, input_dir)[LEGACY_FUNDS])
 
 
 def legacy_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Which real-estate funds of the older registry reached the current one, and as what."""
+    """Which real-estate funds of the older registry reached the current one, and as what.
+
+    One row per cleaned CNPJ, with its rows in each file. `outcome` is the best trace found in the newest
+    snapshot: a real-estate class, another class, only a fund, or nothing.
+    """
     inputs = Inputs(spark, input_dir)
     classes, funds = _current(inputs, CLASS_SNAPSHOTS), _current(inputs, FUND_SNAPSHOTS)
     return diagnostics.reconcile_legacy(inputs[LEGACY_FUNDS], classes, funds)
 
 
 def registry_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The frequency of each fund type in both registries, and of each status among real-estate funds."""
+    """The frequency of each fund type in both registries, and of each status among real-estate funds.
+
+    The loads select by exact text, so a new spelling silently loses funds; here it shows up as a value of its
+    own. One row per list and raw value, null included, numbered from the most frequent.
+    """
     inputs = Inputs(spark, input_dir)
     return diagnostics.registry_profiles(_current(inputs, CLASS_SNAPSHOTS), inputs[LEGACY_FUNDS])
 
 
 def watchlist_search(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every place where a watched CNPJ occurs in the current class and fund files."""
+    """Every place where a watched CNPJ occurs in the current class and fund files.
+
+    For finding out why a listed fund has no class. Every column named like a CNPJ is searched, in rows of any
+    type and regardless of punctuation. One row per watchlist entry and hit.
+    """
     return _watchlist_hits(Inputs(spark, input_dir))
 
 
 def watchlist_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether the current class and fund files know each watched CNPJ."""
+    """Whether the current class and fund files know each watched CNPJ.
+
+    The tally of `watchlist_search`: one row per watchlist entry, also for those without a hit or a CNPJ.
+    """
     inputs = Inputs(spark, input_dir)
     return diagnostics.watch_status(inputs[WATCHLIST], _watchlist_hits(inputs), CLASS_SNAPSHOTS.name)
 
 
 def watchlist_classes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The classes that belong to the fund ids of each watched ticker."""
+    """The classes that belong to the fund ids of each watched ticker.
+
+    The ids are typed in by hand, so padding and a spreadsheet's trailing .0 are forgiven and other text is
+    ignored. One row per entry and class row of the newest snapshot; an entry without any appears once.
+    """
     inputs = Inputs(spark, input_dir)
     return diagnostics.watched_classes(inputs[WATCHLIST], _current(inputs, CLASS_SNAPSHOTS))
 

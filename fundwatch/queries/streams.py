@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled by replaying a landed table. The stream stops and resumes between deliveries."""
+"""The streaming jobs, backfilled from a landed table in several batches. Running one again adds nothing twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,42 +19,66 @@ from fundwatch.streaming import alerts, archives, quotes, regulator
 
 
 def stream_quote_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the quotes table current as lines arrive, absorbing repeats, late rows and corrections."""
+    """Keep the quotes table current as lines arrive, absorbing repeats, late rows and corrections.
+
+    Lines apply as they come, without the file gate, and undated ones go to `undated_quotes`. For each ticker and
+    date the latest file and line wins, in whatever order they arrive. Returns the written table.
+    """
     run = Run(spark, input_dir, output_dir)
     quotes.QUOTE_UPSERT.catch_up(run, QUOTE_LINES, order="file_id")
     return run.rows(QUOTES)
 
 
 def stream_feed_monitor(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch the quote feed hour by hour for volume, malformed lines and late quotes."""
+    """Watch the quote feed hour by hour for volume, malformed lines and late quotes.
+
+    One row per UTC hour in which lines landed, kept in `feed_hours`. A quote is late if it lands more than three
+    days after its session. No hour is ever closed, so stragglers still count.
+    """
     run = Run(spark, input_dir, output_dir)
     quotes.FEED_MONITOR.catch_up(run, QUOTE_LINES, order="file_id")
     return run.rows(quotes.FEED_HOURS)
 
 
 def stream_attention_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score quotes as their sessions arrive and raise alerts at once."""
+    """Score quotes as their sessions arrive and raise alerts at once.
+
+    Sessions must arrive in order. Each ticker's last 21 quotes are carried between batches, so the alerts equal
+    those of `alert_backfill`. Returns the `live_alerts` table.
+    """
     run = Run(spark, input_dir, output_dir)
     alerts.ATTENTION_ALERTS.replay(run, indicators.activity(run.inputs[QUOTES]), order="trade_date")
     return run.rows(alerts.LIVE_ALERTS)
 
 
 def stream_report_versions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the newest version of every monthly report as filings arrive in any order."""
+    """Keep the newest version of every monthly report as filings arrive in any order.
+
+    Unlike in `fundamentals_load`, an old version that is sent again overwrites nothing. Rows without a valid key
+    go to `invalid_reports`. Returns one row per class and report date, with its number of submissions.
+    """
     run = Run(spark, input_dir, output_dir)
     regulator.REPORT_VERSIONING.catch_up(run, MONTHLY_REPORTS, order="row_ord")
     return run.rows(regulator.REPORT_VERSIONS).select(*REPORT_KEY, "version", *REPORT_FIGURES, "submissions")
 
 
 def stream_registry_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log the classes' field changes as each registry snapshot lands."""
+    """Log the classes' field changes as each registry snapshot lands.
+
+    Snapshots must arrive whole and in order. Each is gated and applied as in `registry_sync`, so the log that is
+    returned equals `registry_change_log`.
+    """
     run = Run(spark, input_dir, output_dir)
     regulator.REGISTRY_FEED.replay(run, run.inputs[CLASS_SNAPSHOTS], order="snapshot_date")
     return run.rows(REGISTRY_CHANGES)
 
 
 def stream_archive_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch a landing folder and unpack each distinct archive once, setting broken ones aside."""
+    """Watch a landing folder and unpack each distinct archive once, setting broken ones aside.
+
+    Archives with the same name and bytes are one document. Records go to the table of their kind and unusable
+    archives to `broken_archives`. Returns one row per document, with its deliveries, status and record count.
+    """
     run = Run(spark, input_dir, output_dir)
     landing_folder = run.path("landing")
     land_archives(run.inputs[LANDED_ARCHIVES], landing_folder)

@@ -15,36 +15,60 @@ from fundwatch.sources.inputs import Inputs
 
 
 def asof_valuation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every quote with its class's latest monthly report as of that day, and its price to book."""
+    """Every quote with its class's latest monthly report as of that day, and its price to book.
+
+    A ticker's class is the only present one that has it. All figures come from one report, however old, and are
+    null without one. Price to book under 1 means that the market values the fund below its net assets.
+    """
     return _valued(Inputs(spark, input_dir), "class_cnpj").select(*QUOTE_KEY, "close", "class_cnpj", *VALUATION)
 
 
 def point_in_time_valuation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every quote valued by the report versions already filed on its day, free of look-ahead."""
+    """Every quote valued by the report versions already filed on its day, free of look-ahead.
+
+    Use this for backtests: `asof_valuation` applies a report from the month it describes, weeks before anyone
+    could have read it. One row per quote; the newest month wins, and within it the newest version.
+    """
     inputs = Inputs(spark, input_dir)
     reports = fundamentals.valid_reports(inputs[MONTHLY_REPORTS])
     return valuation.point_in_time(inputs[QUOTES], inputs[REGISTRY], reports)
 
 
 def valuation_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How much of each session's market has no usable valuation, and why."""
+    """How much of each session's market has no usable valuation, and why.
+
+    One row per session and state, with its quotes and turnover. A quote may lack a class, a report or a NAV, or
+    rest on a report more than 92 days old. Each state points to a different source to chase.
+    """
     return valuation.coverage(_valued(Inputs(spark, input_dir), "class_cnpj"))
 
 
 def price_to_book_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The quartiles of price to book in the latest session."""
+    """The quartiles of price to book in the latest session.
+
+    Exactly one row, over the positive ratios, with exact and interpolated quartiles. A median under 1 means that
+    the typical fund trades at a discount.
+    """
     inputs = Inputs(spark, input_dir)
     session = latest_slice(inputs[QUOTES], "trade_date")
     return market.price_to_book_quartiles(valuation.with_valuation(session, inputs[REGISTRY], inputs[FUNDAMENTALS]))
 
 
 def segment_peer_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each fund's price to book ranked among its segment's, in every session."""
+    """Each fund's price to book ranked among its segment's, in every session.
+
+    Discounts differ between segments, so a fund is cheap only against its own kind. One row per quote with a
+    segment and a positive ratio. Rank 1 is the cheapest, and ratios equal to four places share a rank.
+    """
     return valuation.peer_ranks(_valued(Inputs(spark, input_dir), "segment"))
 
 
 def monthly_market_vs_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each ticker's month on the market beside the fund's own report for that month."""
+    """Each ticker's month on the market beside the fund's own report for that month.
+
+    One row per ticker and month, with prices, turnover and the return on the month before. Only a report for that
+    very month counts, so that the market's return and the reported one cover the same time.
+    """
     inputs = Inputs(spark, input_dir)
     return valuation.monthly_comparison(inputs[QUOTES], inputs[REGISTRY], inputs[FUNDAMENTALS])
 
@@ -52,7 +76,11 @@ def monthly_market_vs_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def valuation_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Load new reports and tickers, refill the indicators' valuation columns, and show what changed."""
+    """Load new reports and tickers, refill the indicators' valuation columns, and show what changed.
+
+    Scores do not depend on reports, so they are left alone. A quote that lost its class or report gets nulls. One
+    row per quote whose report is now another or says something else.
+    """
     run = Run(spark, input_dir, output_dir, run_time)
     if not run.table(INDICATORS).exists:
         build_indicators(run)

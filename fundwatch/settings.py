@@ -1,5 +1,6 @@
 """Tunable parameters of the attention score, the alert rules and the report gate."""
 
+import tomllib
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,6 +48,13 @@ class Scoring:
         return self.window_rows + 1
 
 
+def read_scoring(path: str) -> Scoring:
+    """The defaults with the changes in a TOML file, whose keys are those of `Scoring`. An unknown key is an error."""
+    with open(path, "rb") as file:
+        changes = tomllib.load(file)
+    return Scoring(**{**changes, "weights": Weights(**changes.get("weights", {}))})
+
+
 @dataclass(frozen=True)
 class NavTolerance:
     """How far a reported NAV may be from net assets over shares, and in how many of a file's reports."""

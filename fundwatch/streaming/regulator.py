@@ -24,14 +24,14 @@ def keep_newest_versions(run: Run, reports: DataFrame, batch_id: int) -> None:
     """Merge a batch of raw reports by version, so that an old one sent again overwrites nothing."""
     table = run.table(REPORT_VERSIONS)
     arrived = newest_submissions(reports, [], SUBMISSION_ORDER).filter(is_valid())
-    invalid = with_keys(reports).filter(~is_valid())
+    valid, invalid = with_keys(reports).filter(is_valid()), with_keys(reports).filter(~is_valid())
 
     def combine(held: DataFrame) -> DataFrame:
         return run.stamped(merge_submissions(held, arrived), REPORT_VERSIONS)
 
     def merge() -> None:
         if awaits(table, batch_id):
-            table.merge(arrived, combine, progress=batch_id)
+            table.merge(valid, combine, progress=batch_id)
 
     concurrently(run.spark, merge, lambda: append_once(run, INVALID_REPORTS, invalid, batch_id))
 

@@ -114,3 +114,15 @@ def test_missing_columns_fail_the_run_before_it_writes(spark, tmp_path, caplog):
     assert main(["daily_refresh", "--input", folder, "--output", str(tmp_path / "out")]) == 1
     assert "monthly_reports lacks required columns: versao, cotas_emitidas" in caplog.text
     assert not (tmp_path / "out").exists()
+
+
+def test_score_settings_come_from_a_file(spark, folders, tmp_path):
+    settings, saved = tmp_path / "scoring.toml", str(tmp_path / "top")
+    command = ["top_attention", "--input", folders["odd"], "--scoring", str(settings), "--save", saved]
+    settings.write_text("window_rows = 5\n[weights]\nmove = 7\nturnover = 0\ntrades = 0\nliquidity = 0\n")
+    assert main(command) == 0
+    assert tuples(spark.read.parquet(saved), "attention_score")[-1] == (7,)
+
+    settings.write_text("window = 5\n")
+    with pytest.raises(SystemExit):
+        main(command)

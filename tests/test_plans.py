@@ -56,6 +56,12 @@ def test_scores_read_only_the_columns_they_need(inputs):
     assert set(re.findall(r"(\w+)#", scanned)) == {"ticker", "trade_date", "close", "turnover", "trades"}
 
 
+def test_one_sessions_history_is_pruned_at_the_scan(inputs):
+    plan = final_plan(indicators.score_session(inputs[QUOTES]))
+    assert len(re.findall(r"PushedFilters: \[[^\]]*Than(OrEqual)?\(trade_date", plan)) == 2
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan)
+
+
 def test_a_merge_drops_losing_rows_before_the_shuffle(spark):
     plan = final_plan(upsert(skewed(spark), skewed(spark), ["key"], newest=["id"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

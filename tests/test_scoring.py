@@ -153,3 +153,18 @@ def test_rescoring_the_affected_rows_equals_a_full_recomputation(spark, changes)
     before, after = (by_date(indicators.with_scores(table(quotes))) for quotes in (stored, stored | incoming))
     assert before | affected == after
     assert len(affected) <= 22 * len(changes)
+
+
+def test_an_old_correction_among_todays_quotes_reaches_its_own_history(spark):
+    def usual(ticker, number):
+        return quote(f"T{ticker}", number, 100 + (ticker + number**2) % 13, number)
+
+    stored = {(ticker, number): usual(ticker, number) for ticker in range(30) for number in range(1, 150)}
+    incoming = {(ticker, number): usual(ticker, number) for ticker in range(30) for number in (149, 150)}
+    incoming[0, 40] = quote("T0", 40, 55)
+    before, arriving, after = (
+        frame(spark, "stored_quotes", list(quotes.values())) for quotes in (stored, incoming, stored | incoming)
+    )
+    affected = (after.trade_date == day(150)) | ((after.ticker == "T0") & after.trade_date.between(day(40), day(61)))
+    expected = tuples(indicators.with_scores(after).filter(affected), *MARKET_SCORES.columns)
+    assert tuples(indicators.rescore_changes(before, arriving), *MARKET_SCORES.columns) == expected

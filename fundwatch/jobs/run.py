@@ -4,7 +4,8 @@ import json
 import logging
 import time
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from copy import copy
 from datetime import UTC, datetime
 from functools import wraps
 from threading import Lock
@@ -52,6 +53,16 @@ class Run:
         self.shared: dict[Callable, Any] = {}
         self.locks: dict[Callable, Lock] = {}
         self._files = FileSystem(spark, self.output)
+        self._step_before: Future | None = None
+
+    def following(self, step_before: Future | None) -> "Run":
+        """This run for a step that starts while the one before it is still at work.
+
+        The step computes and writes freely, but publishes and logs nothing until `step_before` has succeeded.
+        """
+        view = copy(self)
+        view.figures, view._step_before = {}, step_before
+        return view
 
     def continue_unfinished(self, last_step: str) -> None:
         """Become the output folder's newest run, if that read the same folder and never finished `last_step`."""
@@ -62,7 +73,13 @@ class Run:
 
     def table(self, spec: TableSpec) -> Table:
         """A table of the output folder. Until it is first written, it holds the input folder's stored rows."""
-        return Table(self.spark, f"{self.output}/{spec.name}", spec, seed=lambda: self.inputs.starting_state(spec))
+        return Table(
+            self.spark,
+            f"{self.output}/{spec.name}",
+            spec,
+            seed=lambda: self.inputs.starting_state(spec),
+            before_publishing=self._await_turn,
+        )
 
     def rows(self, spec: TableSpec) -> DataFrame:
         """A table's rows without their audit stamp."""
@@ -114,6 +131,7 @@ class Run:
 
     def record(self, step_name: str, outcome: str, seconds: float) -> None:
         """Write a step's log entry, with the figures reported since the last one."""
+        self._await_turn()
         figures, self.figures = self.figures, {}
         entry = {
             "step": step_name,
@@ -127,6 +145,11 @@ class Run:
         logger.info("%s", text)
         self._files.create_text(self.path(f"log/{time.time_ns()}-{step_name}.json"), text)
 
+    def _await_turn(self) -> None:
+        """Wait for the step before this one, and raise its error if it failed."""
+        if self._step_before:
+            self._step_before.result()
+
 
 def step(name: str) -> Callable:
     """Make a function of a `Run` log its outcome, duration and reported figures under `name`."""

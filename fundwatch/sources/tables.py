@@ -45,15 +45,22 @@ class Table:
 
     Each change takes two options. `audit` is given the table as it would become, and refuses the change by
     raising. `progress` is saved with the version, so that a writer can tell after a restart how far it got.
+    `before_publishing` is called last, and may hold back any change by waiting or refuse it by raising.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, spec: TableSpec, seed: Callable[[], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        spec: TableSpec,
+        seed: Callable[[], DataFrame] | None = None,
+        before_publishing: Callable[[], None] | None = None,
     ):
         self.spark = spark
         self.location = location
         self.spec = spec
         self._seed = seed
+        self._before_publishing = before_publishing
         self._files = FileSystem(spark, location)
 
     @property
@@ -174,6 +181,8 @@ class Table:
     def _publish(self, previous: _Version, folders: list[str], audit: Audit | None, progress: Progress) -> None:
         if audit:
             audit(self._scan(folders))
+        if self._before_publishing:
+            self._before_publishing()
         version = _Version(previous.number + 1, folders, previous.progress if progress is None else progress)
         self._files.create_text(self._version_file(version.number), json.dumps(version._asdict()))
 

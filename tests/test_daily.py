@@ -104,7 +104,8 @@ def test_a_failed_ticker_gate_stops_the_run_and_keeps_earlier_steps(spark, tmp_p
     with pytest.raises(GateError, match="ticker gate failed: classes_matched_twice=1"):
         daily.refresh(run)
     assert tuples(run.rows(REGISTRY), "class_id", "ticker") == [(1, None)]
-    assert not run.table(QUOTES).exists
+    assert not run.table(QUOTES).exists and not run.table(FUNDAMENTALS).exists
+    assert [entry["outcome"] for entry in run.log()] == ["done", "done", "done", "failed"]
 
 
 def test_missing_columns_fail_the_run_before_it_writes(spark, tmp_path, caplog):

@@ -34,6 +34,8 @@ def sync_registry(run: Run, classes: DataFrame | None = None) -> None:
     passed = [verdict.snapshot_date for verdict in verdicts if verdict.passed]
     run.report(rejected_snapshots=[verdict.asDict() for verdict in verdicts if not verdict.passed])
     if not passed:
+        log.create()
+        table.create()
         return
 
     held, through = table.read(), passed[-1].isoformat()
@@ -66,6 +68,8 @@ def sync_classless(run: Run) -> None:
         listed = listing.current(run.inputs[LISTING_DETAILS], classless.LISTING_COLUMNS)
         seen = run.stamped(classless.last_seen(funds, classes, listed, latest), CLASSLESS_FUNDS)
         table.replace(sync(table.read(), seen, "fund_id"), progress=latest.isoformat())
+    else:
+        table.create()
     run.report(registry.presence_counts(table.read()))
 
 

@@ -101,9 +101,10 @@ class Run:
         return f"{self.output}/runs/{self.id}/{name}"
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Save a report that is too long for the log with the run's files, and return it as written."""
+        """Save a long report with the run's files, name its folder in the log, and return it as written."""
         folder = self.path(f"{name}-{uuid4().hex[:8]}")
         rows.write.parquet(folder)
+        self.report(**{name: folder})
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def hand_on(self, name: str, rows: DataFrame) -> str:

@@ -12,7 +12,7 @@ from fundwatch.functions.text import CNPJ_LENGTH, digits_only
 from fundwatch.operators.gates import checks
 from fundwatch.operators.joins import lookup, whole_key
 from fundwatch.operators.profiling import stack
-from fundwatch.operators.selection import latest_slice, named, top, top_per_key, with_columns_once
+from fundwatch.operators.selection import greatest_value, latest_slice, named, top, top_per_key, with_columns_once
 from fundwatch.schemas import REPORT_FIGURES, REPORT_HANDOFF, REPORT_KEY
 from fundwatch.settings import DEFAULT_NAV_TOLERANCE, NavTolerance
 
@@ -180,6 +180,19 @@ def filing_delays(reports: DataFrame, due_days: int = 15) -> DataFrame:
     )
 
 
+def overdue_reports(registry: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """The present classes with a ticker that have no report for the latest month on which any class reported."""
+    listed = registry.filter(F.col("is_present") & F.isnotnull("ticker"))
+    last_reports = fundamentals.groupBy("class_cnpj").agg(F.max("reference_date").alias("last_report"))
+    latest_month = F.trunc(greatest_value(fundamentals, "reference_date"), "month")
+    months_behind = F.months_between(latest_month, F.trunc("last_report", "month")).cast("int")
+    return (
+        lookup(listed, last_reports, ["class_cnpj"])
+        .select("class_id", "ticker", "class_cnpj", "last_report", months_behind.alias("months_behind"))
+        .filter(F.isnull("last_report") | (F.col("months_behind") > 0))
+    )
+
+
 def trailing_year(fundamentals: DataFrame) -> DataFrame:
     """For each report, the yield, compounded return and change in holders over twelve calendar months.
 

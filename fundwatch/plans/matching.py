@@ -5,7 +5,7 @@ listing rows and very many classes, so only the functions that return those pair
 reduce both sides to counts per CNPJ first.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundwatch.functions.numbers import total
@@ -27,10 +27,9 @@ def matches(listing: DataFrame, registry: DataFrame) -> DataFrame:
 
 def ambiguous_tickers(listing: DataFrame, registry: DataFrame) -> DataFrame:
     """The tickers that match several classes, with those classes' ids."""
-    claims = listing.dropna(subset="ticker").groupBy("ticker", "cnpj").agg(F.count("*").alias("rows"))
     class_ids = F.sort_array(F.collect_set("class_id"))
     return (
-        lookup(claims, _targets(registry), ["cnpj"], "inner")
+        lookup(_ticker_claims(listing), _targets(registry), ["cnpj"], "inner")
         .groupBy("ticker")
         .agg(
             F.size(class_ids).cast("bigint").alias("classes"),
@@ -45,13 +44,13 @@ def ambiguous_tickers(listing: DataFrame, registry: DataFrame) -> DataFrame:
 def safe_matches(listing: DataFrame, registry: DataFrame) -> DataFrame:
     """(ticker, class_id, match_type, match_rows) for each ticker that matches exactly one class."""
     return (
-        lookup(listing.dropna(subset="ticker"), _per_cnpj(_present(registry)), ["cnpj"], "inner")
+        lookup(_ticker_claims(listing), _per_cnpj(_present(registry)), ["cnpj"], "inner")
         .groupBy("ticker")
         .agg(
             F.min("first_class").alias("class_id"),
             F.max("last_class").alias("last_class"),
             _match_type(F.bool_or("by_class")).alias("match_type"),
-            F.count("*").alias("match_rows"),
+            F.sum("rows").alias("match_rows"),
         )
         .filter("class_id = last_class")
         .drop("last_class")
@@ -168,6 +167,31 @@ def coverage(listing: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def renamed_tickers(listing: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each crawl date on which a CNPJ's only ticker is another than before, with the quotes under the old one.
+
+    Dates on which the CNPJ has no ticker or several are passed over. That leaves one row per CNPJ and date, so
+    the window is bounded by the calendar.
+    """
+    sole_tickers = (
+        listing.dropna(subset="cnpj")
+        .groupBy("cnpj", "crawl_date")
+        .agg(F.when(F.min("ticker") == F.max("ticker"), F.min("ticker")).alias("new_ticker"))
+        .dropna(subset="new_ticker")
+    )
+    old_ticker = F.lag("new_ticker").over(Window.partitionBy("cnpj").orderBy("crawl_date"))
+    renames = sole_tickers.withColumn("old_ticker", old_ticker).filter("old_ticker != new_ticker")
+    history = quotes.groupBy(F.col("ticker").alias("old_ticker")).count()
+    return lookup(renames, history, ["old_ticker"]).select(
+        "cnpj", "crawl_date", "old_ticker", "new_ticker", F.zeroifnull("count").alias("stranded_quotes")
+    )
+
+
+def _ticker_claims(listing: DataFrame) -> DataFrame:
+    """Each pair of a ticker and a CNPJ once, with the number of listing `rows` that make it."""
+    return listing.dropna(subset="ticker").groupBy("ticker", "cnpj").agg(F.count("*").alias("rows"))
+
+
 def _present(registry: DataFrame) -> DataFrame:
     return registry.filter("is_present")
 

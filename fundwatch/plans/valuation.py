@@ -41,7 +41,12 @@ def with_valuation(quotes: DataFrame, registry: DataFrame, fundamentals: DataFra
     Reports are given their ticker, rather than quotes their CNPJ. The join so shares its one shuffle with
     the per-ticker windows, and a CNPJ with many tickers, or none, makes no large group.
     """
-    reports = _by_ticker(fundamentals, registry).selectExpr(
+    return with_reports(quotes, ticker_classes(registry, "class_cnpj"), fundamentals)
+
+
+def with_reports(quotes: DataFrame, classes: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """`with_valuation` for when `classes`, the one `class_cnpj` of each ticker, is already at hand."""
+    reports = fundamentals.join(classes, "class_cnpj").selectExpr(
         "ticker", "reference_date AS fundamentals_date", "nav_per_share", "dividend_yield", "holders"
     )
     joined = asof_join(quotes.drop(*VALUATION), reports, "ticker", "trade_date", "fundamentals_date")

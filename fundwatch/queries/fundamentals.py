@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwatch.jobs.fundamentals import extract_fundamentals, load_fundamentals
 from fundwatch.jobs.run import Run
 from fundwatch.plans import fundamentals
-from fundwatch.schemas import FUNDAMENTALS, MONTHLY_REPORTS, REPORT_KEY
+from fundwatch.schemas import FUNDAMENTALS, MONTHLY_REPORTS, REGISTRY, REPORT_KEY
 from fundwatch.sources.inputs import Inputs
 
 _NAV_CHECK = ("net_assets", "shares_issued", "nav_per_share", "implied_nav", "deviation_pct")
@@ -79,6 +79,16 @@ def filing_delays(spark: SparkSession, input_dir: str) -> DataFrame:
     return fundamentals.filing_delays(fundamentals.valid_reports(Inputs(spark, input_dir)[MONTHLY_REPORTS]))
 
 
+def overdue_reports(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The listed classes that have fallen behind with their monthly reports.
+
+    Their quotes go on being valued by the last report, however old. One row per class, with that report's date
+    and the months missed since; both are null if the class never reported.
+    """
+    inputs = Inputs(spark, input_dir)
+    return fundamentals.overdue_reports(inputs[REGISTRY], inputs[FUNDAMENTALS])
+
+
 def largest_funds(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 15 largest funds by net assets in the latest reported month.
 

@@ -114,3 +114,13 @@ FROM (
 )
 GROUP BY month
 """
+
+OVERDUE_REPORTS = """
+SELECT class_id, ticker, class_cnpj, max(reference_date) AS last_report,
+    CAST(date_diff('month', last_report, (SELECT max(reference_date) FROM stored_fundamentals)) AS INTEGER)
+        AS months_behind
+FROM stored_registry LEFT JOIN stored_fundamentals USING (class_cnpj)
+WHERE is_present AND ticker IS NOT NULL
+GROUP BY class_id, ticker, class_cnpj
+HAVING last_report IS NULL OR last_report < (SELECT date_trunc('month', max(reference_date)) FROM stored_fundamentals)
+"""

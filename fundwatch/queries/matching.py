@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwatch.jobs.registry import safe_matches, try_assign_tickers
 from fundwatch.jobs.run import Run
 from fundwatch.plans import identity, listing, matching
-from fundwatch.schemas import CLASS_SNAPSHOTS, FUND_SNAPSHOTS, LISTING_DETAILS, REGISTRY
+from fundwatch.schemas import CLASS_SNAPSHOTS, FUND_SNAPSHOTS, LISTING_DETAILS, QUOTES, REGISTRY
 from fundwatch.sources.inputs import Inputs
 from fundwatch.sources.scratch import checkpointed
 
@@ -96,6 +96,16 @@ def ticker_review(spark: SparkSession, input_dir: str) -> DataFrame:
     return matching.review(_all_identifiers(inputs), inputs[REGISTRY])
 
 
+def renamed_tickers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The funds whose ticker changed between crawls.
+
+    Quotes are kept by ticker, so after a rename the fund's score starts from nothing and its older quotes lose
+    their valuation. One row per CNPJ and crawl date, with the number of stored quotes that are left behind.
+    """
+    inputs = Inputs(spark, input_dir)
+    return matching.renamed_tickers(_all_identifiers(inputs), inputs[QUOTES])
+
+
 def unmatched_name_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Up to three similarly named classes for each listing whose CNPJ matches nothing.
 

@@ -122,3 +122,14 @@ SELECT CAST(origin[7:] AS BIGINT) AS class_id,
     count(*) FILTER (node LIKE 'cnpj %') AS cnpjs, count(*) FILTER (node LIKE 'ticker %') AS tickers
 FROM reach GROUP BY origin
 """
+
+RENAMED_TICKERS = f"""
+WITH sole AS (
+    SELECT clean_cnpj AS cnpj, crawl_date, any_value(ticker) AS ticker FROM ({CLEANED_LISTINGS})
+    GROUP BY clean_cnpj, crawl_date HAVING count(DISTINCT ticker) = 1
+)
+SELECT later.cnpj, later.crawl_date, earlier.ticker AS old_ticker, later.ticker AS new_ticker,
+    (SELECT count(*) FROM stored_quotes q WHERE q.ticker = earlier.ticker) AS stranded_quotes
+FROM sole later ASOF JOIN sole earlier ON later.cnpj = earlier.cnpj AND later.crawl_date > earlier.crawl_date
+WHERE later.ticker <> earlier.ticker
+"""

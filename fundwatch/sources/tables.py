@@ -84,6 +84,11 @@ class Table:
         latest = max(map(_period_of_folder, folders), default=None)
         return self._scan([folder for folder in folders if _period_of_folder(folder) == latest])
 
+    def create(self) -> None:
+        """Publish the seed as the first version, unless there is one."""
+        if not self.exists:
+            self.replace(self.read())
+
     def replace(self, rows: DataFrame, audit: Audit | None = None, progress: Progress = None) -> None:
         """Make `rows` the whole table."""
         self._publish(self._current(), self._write(self._gathered(rows)), audit, progress)

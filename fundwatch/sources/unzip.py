@@ -6,6 +6,7 @@ Members are streamed in bounded batches of raw text fields. Typing, filtering an
 import csv
 import io
 import lzma
+import struct
 import sys
 import zipfile
 import zlib
@@ -24,7 +25,16 @@ VERDICT = "verdict"
 _BATCH_ROWS = 10_000
 _LARGEST_FETCHED_WHOLE = 32 << 20
 # What a damaged, encrypted or exotic archive raises. Storage errors are not caught, so the task is retried.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 _BZIP2_DAMAGE = (*_DAMAGE, OSError)
 
 

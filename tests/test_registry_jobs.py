@@ -77,6 +77,7 @@ def test_a_failing_snapshot_changes_nothing_and_is_reported(spark, tmp_path):
     run = Run(spark, write_inputs(tmp_path, stored_registry=[stored_class(1)], class_snapshots=[class_row(9, 2)] * 2))
     sync_registry(run)
     assert tuples(run.rows(REGISTRY), "class_id", "is_present") == [(1, True)]
+    assert run.table(REGISTRY).exists and run.table(REGISTRY_CHANGES).exists
     assert run.log()[0]["figures"]["rejected_snapshots"][0]["repeated_ids"] == 1
 
 

@@ -1,7 +1,6 @@
 """Studies that help to tune and read the score: other settings, robust baselines and co-moving funds."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -35,13 +35,6 @@ class FileSystem:
         if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
             raise FileExistsError(new_path)
 
-    def make_scratch_folder(self, parent: str) -> str:
-        """Create a new, uniquely named folder that is removed when the application ends."""
-        folder = f"{parent}/scratch-{uuid4().hex}"
-        self.make_folder(folder)
-        self._hadoop.deleteOnExit(self._path(folder))
-        return folder
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))
@@ -59,3 +52,18 @@ class FileSystem:
         finally:
             stream.close()
         self.move(draft, path)
+
+
+class ScratchFolder(FileSystem):
+    """A new, uniquely named folder at `location`. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.location = f"{parent}/scratch-{uuid4().hex}"
+        self.make_folder(self.location)
+        self._hadoop.deleteOnExit(self._path(self.location))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._hadoop.delete(self._path(self.location), True)
+        self._hadoop.cancelDeleteOnExit(self._path(self.location))

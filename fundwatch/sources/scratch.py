@@ -2,11 +2,13 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwatch.sources.filesystem import FileSystem
+from fundwatch.sources.filesystem import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Parquet options for short row groups, so that many tasks can read what a single task wrote.
@@ -44,8 +46,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: Spark learns the true size, prunes columns and splits files."""
-    spark = df.sparkSession
-    parent = f"{shared_folder(spark)}/fundwatch"
-    location = f"{FileSystem(spark, parent).make_scratch_folder(parent)}/rows"
+    return _stage(df, _scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def staging(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `staged`, but the files go when the block ends, so that a stream does not pile them up."""
+    folder = _scratch_folder(df.sparkSession)
+    try:
+        yield _stage(df, folder)
+    finally:
+        folder.remove()
+
+
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(spark, f"{shared_folder(spark)}/fundwatch")
+
+
+def _stage(df: DataFrame, folder: ScratchFolder) -> DataFrame:
+    location = f"{folder.location}/rows"
     df.write.options(**SPLITTABLE).parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -11,7 +11,7 @@ from fundwatch.jobs.run import Run, concurrently
 from fundwatch.operators.profiling import stack
 from fundwatch.schemas import TableSpec
 from fundwatch.sources.archives import RECEIPT, unpack, verdicts
-from fundwatch.sources.scratch import checkpointed, staged
+from fundwatch.sources.scratch import checkpointed, staging
 from fundwatch.streaming.runner import StreamJob, append_once, awaits
 
 # Archives with the same name and the same bytes are one document.
@@ -46,15 +46,15 @@ def ingest_receipts(run: Run, receipts: DataFrame, batch_id: int) -> None:
         .join(ledger.read().dropna(subset="status").select(*DOCUMENT_KEY, "status"), list(DOCUMENT_KEY), "left")
         .select(*DOCUMENT_KEY, "first.*", "deliveries", F.isnull("status").alias("is_new"))
     )
-    unpacked = staged(unpack(arrived.filter("is_new")))
-    typed = [(spec, type_records(unpacked)) for spec, type_records in RECORD_TABLES.values()]
-    judged = arrived.join(verdicts(unpacked), "archive_id", "left")
-    outputs = [*typed, (BROKEN_ARCHIVES, judged.filter("status != 'ok'"))]
-    concurrently(run.spark, *[partial(append_once, run, spec, rows, batch_id) for spec, rows in outputs])
+    with staging(unpack(arrived.filter("is_new"))) as unpacked:
+        typed = [(spec, type_records(unpacked)) for spec, type_records in RECORD_TABLES.values()]
+        judged = arrived.join(verdicts(unpacked), "archive_id", "left")
+        outputs = [*typed, (BROKEN_ARCHIVES, judged.filter("status != 'ok'"))]
+        concurrently(run.spark, *[partial(append_once, run, spec, rows, batch_id) for spec, rows in outputs])
 
-    counts = stack(rows.select("archive_id") for _, rows in typed).groupBy("archive_id").count()
-    entries = judged.join(counts.withColumnRenamed("count", "records"), "archive_id", "left")
-    append_once(run, DELIVERY_LEDGER, entries, batch_id)
+        counts = stack(rows.select("archive_id") for _, rows in typed).groupBy("archive_id").count()
+        entries = judged.join(counts.withColumnRenamed("count", "records"), "archive_id", "left")
+        append_once(run, DELIVERY_LEDGER, entries, batch_id)
 
 
 def documents(ledger: DataFrame) -> DataFrame:

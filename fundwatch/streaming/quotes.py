@@ -7,7 +7,7 @@ from fundwatch.jobs.listing import listed_tickers
 from fundwatch.jobs.run import Run, concurrently
 from fundwatch.plans import quotes
 from fundwatch.schemas import QUOTE_HANDOFF, QUOTE_LINES, QUOTES, TableSpec
-from fundwatch.sources.scratch import checkpointed, staged
+from fundwatch.sources.scratch import checkpointed, staging
 from fundwatch.streaming.runner import StreamJob, append_once
 
 UNDATED_QUOTES = TableSpec("undated_quotes", QUOTE_HANDOFF, key=("file_id", "line_id"), source="B3")
@@ -26,13 +26,13 @@ def upsert_lines(run: Run, lines: DataFrame, batch_id: int) -> None:
     Each row keeps the file and line that it came from, and only a later line replaces it. The order of
     arrival therefore does not matter, and neither does a repeated batch.
     """
-    listed = staged(quotes.listed_quotes(lines.select("line_id", "file_id", "raw_line"), listed_tickers(run)))
-    dated = run.stamped(listed.dropna(subset="trade_date"), QUOTES)
-    concurrently(
-        run.spark,
-        lambda: run.table(QUOTES).upsert(dated, newest=["file_id", "line_id"]),
-        lambda: append_once(run, UNDATED_QUOTES, listed.filter(F.isnull("trade_date")), batch_id),
-    )
+    with staging(quotes.listed_quotes(lines.select("line_id", "file_id", "raw_line"), listed_tickers(run))) as listed:
+        dated = run.stamped(listed.dropna(subset="trade_date"), QUOTES)
+        concurrently(
+            run.spark,
+            lambda: run.table(QUOTES).upsert(dated, newest=["file_id", "line_id"]),
+            lambda: append_once(run, UNDATED_QUOTES, listed.filter(F.isnull("trade_date")), batch_id),
+        )
 
 
 def store_hours(run: Run, hours: DataFrame, _batch_id: int) -> None:

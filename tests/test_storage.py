@@ -69,6 +69,17 @@ def test_a_table_starts_from_its_seed(spark, tmp_path):
     assert tuples(Table(spark, str(tmp_path), PRICES).read(), "price") == [(10,), (11,)]
 
 
+def test_the_first_upsert_keeps_the_seeds_other_months(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PRICES, seed=lambda: prices(spark, {1: 10, 40: 20, 41: 30}))
+    table.upsert(prices(spark, {40: 21}))
+    assert tuples(table.read(), "price") == [(10,), (21,), (30,)]
+
+
+def test_an_upsert_across_years_leaves_one_file_per_small_month(spark, table):
+    table.upsert(prices(spark, {number: number for number in range(1, 731)}).repartition(8))
+    assert len(table.read().inputFiles()) == 24
+
+
 def test_optional_columns_default_and_required_ones_are_named(spark):
     funds = frame(spark, "fund_snapshots", [fund_row(1, 5)]).withColumnRenamed("id_registro_fundo", "ID_Registro_Fundo")
     assert tuples(conform(funds.drop("situacao"), FUND_SNAPSHOTS), "id_registro_fundo", "situacao") == [(5, None)]
@@ -133,6 +144,15 @@ def test_scratch_files_go_to_the_folder_that_the_session_names(spark):
     assert all(folder in path for path in scratch.staged(spark.range(3)).inputFiles())
 
 
+def test_a_staging_block_removes_its_own_files_and_no_others(spark):
+    kept = scratch.staged(spark.range(2))
+    with scratch.staging(spark.range(3)) as passing:
+        files = [Path(path.removeprefix("file:")) for path in passing.inputFiles()]
+        assert passing.count() == 3 and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert kept.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,7 +1,6 @@
 """Columns of the landed sources, the hand-off files and the stored tables, as name-to-type maps."""
 
 from dataclasses import dataclass
-from typing import Literal
 
 Columns = dict[str, str]
 
@@ -126,8 +125,7 @@ class TableSpec:
     """A table that the jobs keep.
 
     `source` is the tag stamped on its rows, if it has one. The files of a table that is `dated_by` a column
-    are laid out by that date's `period`, so that an update rewrites only the periods that it touches. Months
-    suit a table that is updated, and years one that is rebuilt whole.
+    are laid out by that date, so that an update rewrites only the periods that it touches.
     """
 
     name: str
@@ -135,7 +133,6 @@ class TableSpec:
     key: tuple[str, ...]
     source: str | None = None
     dated_by: str | None = None
-    period: Literal["month", "year"] = "month"
 
     @property
     def stored_columns(self) -> Columns:
@@ -185,7 +182,6 @@ INDICATORS = TableSpec(
     QUOTE_KEY | ACTIVITY | MARKET_MEASURES | VALUATION | SCORE,
     key=tuple(QUOTE_KEY),
     dated_by="trade_date",
-    period="year",
 )
 MARKET_SCORES = TableSpec(
     "market_scores",

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Scoring costs much time per shuffled byte, so even a small day's work is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh compiles several hundred classes, and streams need the same ones again for every batch.
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -4,6 +4,9 @@ Spark cannot overwrite a Parquet folder that it is reading, and a failed overwri
 every change is written to a new folder under `data/`, checked, and then published by creating the next
 small file under `versions/`, which lists the folders that now make up the table. No file is ever changed
 or deleted, so a frame that was read earlier stays valid. A table has one writer at a time.
+
+The rows of a dated table lie in a folder per period. History is kept by year, which needs no shuffle to give
+large files. A year that gets updated is split into months, so that further updates rewrite little.
 """
 
 import json
@@ -22,10 +25,10 @@ from fundwatch.sources.filesystem import FileSystem
 Audit = Callable[[DataFrame], None]
 Progress = int | str | None
 
+# A period is a number such as 202503 for a month, or 202500 for a whole year.
 _PERIOD = "period"
-_WRITERS_PER_PERIOD = 8
-# A task writes a file for each period among its rows. Beyond this many, larger files are worth a shuffle.
-_MOST_FILES_PER_TASK = 12
+# Of the years that an update touches, only the newest few are split. A backfill of decades stays by year.
+_YEARS_SPLIT = 2
 
 
 class _Version(NamedTuple):
@@ -79,10 +82,12 @@ class Table:
         return self._seed() if self._seed and not current.number else self._scan(current.folders)
 
     def read_latest_period(self) -> DataFrame:
-        """The rows of a dated table's last month or year, without opening older files."""
+        """The rows of a dated table's last year or month, without opening older files."""
         folders = self._current().folders
-        latest = max(map(_period_of_folder, folders), default=None)
-        return self._scan([folder for folder in folders if _period_of_folder(folder) == latest])
+        periods = [_period_of_folder(folder) for folder in folders]
+        year = max(map(_year, periods), default=None)
+        month = max((period for period in periods if _year(period) == year), default=None)
+        return self._scan(_folders_of([year, month], folders))
 
     def create(self) -> None:
         """Publish the seed as the first version, unless there is one."""
@@ -91,13 +96,13 @@ class Table:
 
     def replace(self, rows: DataFrame, audit: Audit | None = None, progress: Progress = None) -> None:
         """Make `rows` the whole table."""
-        self._publish(self._current(), self._write(self._gathered(rows)), audit, progress)
+        self._publish(self._current(), self._write(rows), audit, progress)
 
     def append(self, rows: DataFrame, audit: Audit | None = None, progress: Progress = None) -> None:
         """Add `rows` without rewriting any others."""
         current = self._current()
         added = rows if current.number else self.read().unionByName(self._stored(rows))
-        self._publish(current, current.folders + self._write(self._gathered(added)), audit, progress)
+        self._publish(current, current.folders + self._write(added), audit, progress)
 
     def upsert(
         self, rows: DataFrame, newest: Sequence[str] = (), audit: Audit | None = None, progress: Progress = None
@@ -112,24 +117,24 @@ class Table:
         audit: Audit | None = None,
         progress: Progress = None,
     ) -> None:
-        """Rewrite the periods that `rows` fall in as `combine(rows held in those periods)`.
+        """Rewrite the months that `rows` fall in as `combine(rows held in those months)`.
 
-        Other periods keep their files, and the seed's rows in them are copied without being combined.
+        Rows of other months are never combined. They are copied if they share a year's files or the seed with
+        those months, and otherwise left alone.
         """
         current = self._current()
         if not self.spec.dated_by:
             self._publish(current, self._write(combine(self.read())), audit, progress)
             return
-        periods = [period for (period,) in rows.select(self._period_of_row()).distinct().collect()]
-        touched = [folder for folder in current.folders if _period_of_folder(folder) in periods]
-        is_touched = self._period_of_row().isin(periods)
-        written = combine(self._scan(touched) if current.number else self.read().filter(is_touched))
-        if len(periods) > _MOST_FILES_PER_TASK:
-            written = self._gathered(written)
-        if not current.number:
-            written = self._stored(written).union(self._gathered(self.read().filter(~is_touched)))
-        untouched = [folder for folder in current.folders if folder not in touched]
-        self._publish(current, untouched + self._write(written), audit, progress)
+        months = [month for (month,) in rows.select(self._month_of_row()).distinct().collect()]
+        years = sorted(set(map(_year, months)))
+        monthly, yearly = _folders_of(months, current.folders), _folders_of(years, current.folders)
+        unsplit = self._scan(yearly) if current.number else self._stored(self.read())
+        is_touched = self._month_of_row().isin(months)
+        combined = combine(self._scan(monthly).union(unsplit.filter(is_touched)))
+        written = self._write(self._stored(combined).union(unsplit.filter(~is_touched)), years[-_YEARS_SPLIT:])
+        untouched = [folder for folder in current.folders if folder not in monthly + yearly]
+        self._publish(current, untouched + written, audit, progress)
 
     def _version_file(self, number: int) -> str:
         return f"{self.location}/versions/{number:010}.json"
@@ -158,29 +163,19 @@ class Table:
         typed = [f"CAST(`{name}` AS {kind})" for name, kind in self.spec.stored_columns.items()]
         return rows.selectExpr(*typed)
 
-    def _period_of_row(self) -> Column:
-        """The row's period as a number such as 2025 or 202503."""
-        year = F.year(self.spec.dated_by)
-        return year if self.spec.period == "year" else year * 100 + F.month(self.spec.dated_by)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each month's rows together, so that no task writes a small file for every month of history.
-
-        Adaptive execution splits a large month over many tasks. Years are few enough to do without the shuffle.
-        """
-        if not self.spec.dated_by or self.spec.period == "year":
-            return self._stored(rows)
-        writers = {_PERIOD: self._period_of_row(), "writer": F.pmod(F.hash(*self.spec.key), _WRITERS_PER_PERIOD)}
-        return self._stored(rows).withColumns(writers).hint("rebalance", *writers).drop(*writers)
+    def _month_of_row(self) -> Column:
+        return F.year(self.spec.dated_by) * 100 + F.month(self.spec.dated_by)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, split_years: Sequence[int] = ()) -> list[str]:
         """Write rows to a new folder, and return the folders that hold their files."""
         folder = f"data/{uuid4().hex}"
         path = f"{self.location}/{folder}"
         if not self.spec.dated_by:
             self._stored(rows).write.parquet(path)
             return [folder]
-        self._stored(rows).withColumn(_PERIOD, self._period_of_row()).write.partitionBy(_PERIOD).parquet(path)
+        year = F.year(self.spec.dated_by) * 100
+        period = F.when(year.isin(list(split_years)), self._month_of_row()).otherwise(year)
+        self._stored(rows).withColumn(_PERIOD, period).write.partitionBy(_PERIOD).parquet(path)
         return [f"{folder}/{name}" for name in self._files.names(path) if name.startswith(f"{_PERIOD}=")]
 
     def _publish(self, previous: _Version, folders: list[str], audit: Audit | None, progress: Progress) -> None:
@@ -194,3 +189,11 @@ class Table:
 
 def _period_of_folder(folder: str) -> int:
     return int(folder.rpartition("=")[2])
+
+
+def _folders_of(periods: Sequence[int | None], folders: Sequence[str]) -> list[str]:
+    return [folder for folder in folders if _period_of_folder(folder) in periods]
+
+
+def _year(period: int) -> int:
+    return period - period % 100

@@ -34,7 +34,8 @@ def table(spark, tmp_path):
     return table
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(spark, table):
+def test_once_a_year_is_split_an_upsert_rewrites_only_the_months_it_touches(spark, table):
+    table.upsert(prices(spark, {40: 20}))
     before = table.read()
     table.upsert(prices(spark, {40: 21, 70: 30}))
     kept = set(before.inputFiles()) & set(table.read().inputFiles())
@@ -75,9 +76,23 @@ def test_the_first_upsert_keeps_the_seeds_other_months(spark, tmp_path):
     assert tuples(table.read(), "price") == [(10,), (21,), (30,)]
 
 
-def test_an_upsert_across_years_leaves_one_file_per_small_month(spark, table):
-    table.upsert(prices(spark, {number: number for number in range(1, 731)}).repartition(8))
-    assert len(table.read().inputFiles()) == 24
+def test_old_history_stays_by_year_and_can_still_be_corrected(spark, table):
+    def periods():
+        return sorted({int(path.split("period=")[1][:6]) for path in table.read().inputFiles()})
+
+    held = {1: 10, 40: 20}
+    steps = [
+        ({-1_000: 1, -600: 2, -200: 3, 41: 4}, [202200, 202300, 202406, 202501, 202502]),
+        ({-600: 5}, [202200, 202305, 202406, 202501, 202502]),
+        ({-500: 6, -200: 7, 1: 8}, [202200, 202300, 202305, 202406, 202501, 202502]),
+        ({-600: 9, -500: 10}, [202200, 202305, 202308, 202406, 202501, 202502]),
+    ]
+    for changes, layout in steps:
+        table.upsert(prices(spark, changes))
+        held |= changes
+        assert periods() == layout
+        assert tuples(table.read()) == tuples(prices(spark, held))
+        assert tuples(table.read_latest_period(), "day") == [(day(40),), (day(41),)]
 
 
 def test_optional_columns_default_and_required_ones_are_named(spark):

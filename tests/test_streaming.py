@@ -103,6 +103,13 @@ def test_only_a_plain_folder_of_files_is_streamed_where_it_lies(run, tmp_path, p
     assert Path(run.output, "replays").exists() == bool(partition_by)
 
 
+def test_backfills_from_several_input_folders_add_up(run, tmp_path):
+    for number, part in enumerate(deliveries(run.inputs[QUOTE_LINES], "line_id", 2)):
+        part.repartition(2 - number).write.parquet(f"{tmp_path}/day{number}/quote_lines.parquet")
+        streams.stream_feed_monitor(run.spark, f"{tmp_path}/day{number}", run.output)
+    assert_matches(run, quotes.FEED_HOURS, streams_sql.STREAM_FEED_MONITOR)
+
+
 def test_alerts_appear_once_and_the_carried_history_is_bounded(run):
     parts = deliveries(run.inputs[QUOTES], "trade_date", 5)
     feed(alerts.ATTENTION_ALERTS, run, parts, crash_at=alerts.RECENT_QUOTES)

@@ -1,35 +1,30 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.sources.scratch import staged
 
-MAX_EDGES_PER_TASK = 200_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` of the undirected edges (a, b) with a `component`, which is one of its nodes.
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Label each node of the undirected edges (a, b), both text, with a `component`, which is one of its nodes.
+    Every pass merges each node into the neighbour, itself included, with the least hash, until no edge is left.
+    That shrinks any graph by a constant factor on average, long chains included, so the number of passes is
+    logarithmic. Each hash serves two passes, which is enough to finish a star of any size.
 
-    Every pass merges each node into the neighbour, itself included, with the least hash. That shrinks any
-    graph by a constant factor on average, long chains included, so the number of passes is logarithmic.
     A node's neighbours are never gathered: they are reduced by a partial aggregate, and the joins have
     unique keys on one side, so hub nodes can be split. Each pass is written to shared storage.
-
-    The last passes would be many and tiny, so once the count of remaining edges shows that they fit in a
-    task, they are merged there in one go.
     """
     merges = []
-    for seed in count():
-        merges.append(staged(_least_neighbours(edges, seed)))
+    for passes in count():
+        merges.append(staged(_least_neighbours(edges, seed=passes // 2)))
         edges = staged(_contracted(edges, merges[-1]))
-        if edges.count() <= max_edges_per_task:
+        if edges.isEmpty():
             break
-    labels = _merge_remainder(edges)
+    labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.toDF("component", "final")
         labels = earlier.join(later, "component", "left").select(
@@ -58,24 +53,3 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """(node, component) for the last few edges, by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
-
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")

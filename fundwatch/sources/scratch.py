@@ -1,14 +1,13 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwatch.sources.filesystem import ScratchFolder
+from fundwatch.sources.filesystem import FileSystem, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Parquet options for short row groups, so that many tasks can read what a single task wrote.
@@ -16,13 +15,14 @@ SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a local session may do without that setting."""
+    """The folder named in `spark.checkpoint.dir`, or else Hadoop's working folder on the default file system."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
+        working = context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+        folder = FileSystem(spark, working).qualified(working)
+        if folder.startswith("file:") and not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="fundwatch-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -46,24 +46,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: Spark learns the true size, prunes columns and splits files."""
-    return _stage(df, _scratch_folder(df.sparkSession))
+    return _stage(df, _new_scratch_folder(df.sparkSession).location)
 
 
 @contextmanager
 def staging(df: DataFrame) -> Iterator[DataFrame]:
     """Like `staged`, but the files go when the block ends, so that a stream does not pile them up."""
-    folder = _scratch_folder(df.sparkSession)
-    try:
+    with scratch_folder(df.sparkSession) as folder:
         yield _stage(df, folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one, which goes when the block ends."""
+    folder = _new_scratch_folder(spark)
+    try:
+        yield folder.location
     finally:
         folder.remove()
 
 
-def _scratch_folder(spark: SparkSession) -> ScratchFolder:
+def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, f"{shared_folder(spark)}/fundwatch")
 
 
-def _stage(df: DataFrame, folder: ScratchFolder) -> DataFrame:
-    location = f"{folder.location}/rows"
+def _stage(df: DataFrame, folder: str) -> DataFrame:
+    location = f"{folder}/rows"
     df.write.options(**SPLITTABLE).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)

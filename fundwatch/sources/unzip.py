@@ -15,9 +15,10 @@ from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 
+from fundwatch.sources.task_files import create_file, open_file
+
 # Sent to the executors by value, so that they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,12 +49,10 @@ def expand(rows_of: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatc
 def save(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each `content` to a file and yield its `path` instead. Every task attempt gets its own folder."""
     attempt = f"{folder}/{uuid4().hex}"
-    storage, root = _storage(attempt)
-    storage.create_dir(root)
     for batch in batches:
         names = [f"{archive_id}.zip" for archive_id in batch["archive_id"].to_pylist()]
         for name, content in zip(names, batch["content"]):
-            with storage.open_output_stream(f"{root}/{name}") as file:
+            with create_file(f"{attempt}/{name}") as file:
                 file.write(content.as_py())
         paths = pa.array([f"{attempt}/{name}" for name in names], pa.string())
         yield batch.drop_columns("content").append_column("path", paths)
@@ -93,17 +92,10 @@ def contents(archive: dict, with_records: bool) -> Iterator[tuple]:
                     yield archive_id, member["part"], number, fields
 
 
-def _storage(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _open(archive: dict) -> io.BytesIO | pa.NativeFile:
     if "content" in archive:
         return io.BytesIO(archive["content"])
-    storage, path = _storage(archive["path"])
-    file = storage.open_input_file(path)
+    file = open_file(archive["path"])
     if file.size() > _LARGEST_FETCHED_WHOLE:
         return file
     with file:

@@ -195,8 +195,8 @@ class _ShardIndex:
     def search(self, visitors: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """Verify leaves in the order of their projected distance, twice as many each time, until all queries stop."""
         own_ids, queries = visitors["id"].to_numpy(), self._space.matrix(visitors["vector"])
-        floors, norms = visitors["floor"].to_numpy().copy(), self._space.norms(queries)
-        scores, ids = np.full((len(queries), k), -np.inf), np.full((len(queries), k), _NO_ID)
+        floors, norms = visitors["floor"].to_numpy(), self._space.norms(queries)
+        scores, ids = _no_hits(len(queries), k)
         gaps = self._tree.squared_gaps(self._space.project(queries, as_query=True))
         turns = gaps.argsort(axis=1, kind="stable").argsort(axis=1)
         for first, end in pairwise((1 << step) - 1 for step in count()):
@@ -211,12 +211,7 @@ class _ShardIndex:
                 exact = (queries[asking] * self._vectors[found]).sum(axis=1)
                 scores, ids = _keep_best(scores, ids, asking, exact, self._ids[found])
             floors = np.maximum(floors, scores[:, -1])
-
-        good = np.isfinite(scores) & (scores >= floors[:, None])
-        hits = pa.StructArray.from_arrays([ids[good], scores[good]], ["vec_id", "score"])
-        lists = pa.ListArray.from_arrays(offsets_of(good.sum(axis=1)), hits)
-        columns = [visitors["id"], visitors["vector"], floors, visitors["shard"], lists]
-        return pa.record_batch(columns, ["id", "vector", "floor", "shard", "hits"])
+        return _with_hits(visitors, scores, ids)
 
     def _screen(self, queries: np.ndarray, bars: np.ndarray, due: np.ndarray) -> Iterator[np.ndarray]:
         """The pairs of a query and a vector in a leaf due for it that score at least its bar, some at a time."""
@@ -233,6 +228,20 @@ class _ShardIndex:
             yield np.hstack(pairs)
 
 
+def _no_hits(n_queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.full((n_queries, k), -np.inf), np.full((n_queries, k), _NO_ID)
+
+
+def _with_hits(visitors: pa.RecordBatch, scores: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """The visitors with their hits, and with the `floor` that any hit elsewhere has to reach from now on."""
+    floors = np.maximum(visitors["floor"].to_numpy(), scores[:, -1])
+    good = np.isfinite(scores) & (scores >= floors[:, None])
+    hits = pa.StructArray.from_arrays([ids[good], scores[good]], ["vec_id", "score"])
+    lists = pa.ListArray.from_arrays(offsets_of(good.sum(axis=1)), hits)
+    columns = [visitors["id"], visitors["vector"], floors, visitors["shard"], lists]
+    return pa.record_batch(columns, ["id", "vector", "floor", "shard", "hits"])
+
+
 def _keep_best(
     scores: np.ndarray, ids: np.ndarray, asking: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -253,14 +262,15 @@ def _search_shards(
         if not visiting:
             index, indexed_shard = _ShardIndex(space, search, pa.concat_batches([rows for _, rows in parts])), shard
         elif shard == indexed_shard:
-            for _, visitors in parts:
-                for first in range(0, len(visitors), _QUERIES_PER_STEP):
-                    yield index.search(visitors.slice(first, _QUERIES_PER_STEP), k)
+            yield from (index.search(visitors, k) for _, visitors in parts)
+        else:
+            yield from (_with_hits(visitors, *_no_hits(len(visitors), k)) for _, visitors in parts)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    """The batches, cut where the shard changes or its visitors begin, with (shard, visiting)."""
+    """The rows in short batches that hold either one shard's vectors or its visitors, with (shard, visiting)."""
     for batch in batches:
         kinds = 2 * batch["shard"].to_numpy() + batch["floor"].is_valid().to_numpy(zero_copy_only=False)
         for start, end in pairwise([*np.flatnonzero(np.diff(kinds, prepend=-1)), len(batch)]):
-            yield divmod(kinds[start], 2), batch[start:end]
+            for first in range(start, end, _QUERIES_PER_STEP):
+                yield divmod(kinds[start], 2), batch[first : min(first + _QUERIES_PER_STEP, end)]

@@ -50,13 +50,16 @@ class Training:
 
     Of more than `max_rows` labelled rows, about that many are drawn by a hash of their id. They are dealt to
     shards of about `shard_bytes` of text; each is fitted by one task, and the weights are averaged.
+
+    If `monotone`, no weight but the intercept is negative, so adding harmless text cannot hide an insult.
     """
 
-    alpha: float = 0.3
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 5.0
     l2: float = 0.1
     epochs: int = 8
+    monotone: bool = True
     max_rows: int = 40_000
     shard_bytes: int = 16 << 20
 
@@ -108,12 +111,16 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFra
     return docs.filter(model.probability(docs.sparkSession, whole_text()) < threshold)
 
 
-def follow_the_leader(examples: Sequence[np.ndarray], labels: Sequence[float], size: int, training: Training):
-    """The `size` weights that FTRL-Proximal learns from examples given as the coordinates that they have."""
+def follow_the_leader(
+    examples: Sequence[np.ndarray], labels: Sequence[float], size: int, training: Training
+) -> np.ndarray:
+    """The `size` weights that FTRL-Proximal learns. An example is its coordinates, and ends with the intercept's."""
     adjusted_sums, squared_sums = np.zeros(size, np.float32), np.zeros(size, np.float32)
 
     def weights_of(adjusted: np.ndarray, root: np.ndarray) -> np.ndarray:
         beyond_l1 = adjusted.clip(-training.l1, training.l1) - adjusted
+        if training.monotone:
+            np.maximum(beyond_l1[:-1], 0, out=beyond_l1[:-1])
         return beyond_l1 / ((training.beta + root) / training.alpha + training.l2)
 
     shuffle = np.random.default_rng(0)

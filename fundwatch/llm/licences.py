@@ -64,8 +64,8 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     """(doc_id, canonical_sha256, licence, notices, category) for each document.
 
     `licence` is the one that the entire text equals, else null. `notices` are, in order, those that one of its
-    lines equals. `category` is the strictest among them all. If known texts are equal, the first licence by name
-    stands for them.
+    lines equals. `category` is that of the `licence`, or else the strictest among the notices. If known texts are
+    equal, the first licence by name stands for them.
 
     A null or empty text matches nothing. Rows equal in id and text give one row; a null id is an id like any other.
     """
@@ -75,11 +75,12 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
 
     is_entire, licence = F.col("pos") == 0, F.col("licence")
     matches = digests.join(_digest_table(licences), "digest", "left").filter(is_entire | licence.isNotNull())
+    strictness = F.coalesce(F.max(F.when(is_entire, F.col("strictness"))), F.max("strictness"))
     found = matches.groupBy("doc_id", "version").agg(
         F.max(F.when(is_entire, F.col("digest"))).alias("canonical_sha256"),
         F.max(F.when(is_entire, licence)).alias("licence"),
         F.array_sort(F.collect_set(F.when(~is_entire, licence))).alias("notices"),
-        F.get(F.lit(list(known.CATEGORIES)), F.max("strictness")).alias("category"),
+        F.get(F.lit(list(known.CATEGORIES)), strictness).alias("category"),
     )
     return found.drop("version")
 

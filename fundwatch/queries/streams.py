@@ -1,9 +1,8 @@
-"""The streaming jobs, backfilled from a landed table in several batches. Running one again adds nothing twice."""
+"""The streaming jobs, backfilled from a landed table in batches. Each run takes in only the rows that are new."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.jobs.run import Run
-from fundwatch.plans import indicators
 from fundwatch.schemas import (
     CLASS_SNAPSHOTS,
     LANDED_ARCHIVES,
@@ -14,6 +13,7 @@ from fundwatch.schemas import (
     REPORT_FIGURES,
     REPORT_KEY,
 )
+from fundwatch.settings import DEFAULT_SCORING, Scoring
 from fundwatch.sources.archives import land_archives, read_landing_folder
 from fundwatch.streaming import alerts, archives, quotes, regulator
 
@@ -25,7 +25,7 @@ def stream_quote_upsert(spark: SparkSession, input_dir: str, output_dir: str | N
     date the latest file and line wins, in whatever order they arrive. Returns the written table.
     """
     run = Run(spark, input_dir, output_dir)
-    quotes.QUOTE_UPSERT.catch_up(run, QUOTE_LINES, order="file_id")
+    quotes.QUOTE_UPSERT.backfill(run, run.inputs[QUOTE_LINES], order="file_id")
     return run.rows(QUOTES)
 
 
@@ -36,18 +36,20 @@ def stream_feed_monitor(spark: SparkSession, input_dir: str, output_dir: str | N
     days after its session. No hour is ever closed, so stragglers still count.
     """
     run = Run(spark, input_dir, output_dir)
-    quotes.FEED_MONITOR.catch_up(run, QUOTE_LINES, order="file_id")
+    quotes.FEED_MONITOR.backfill(run, run.inputs[QUOTE_LINES], order="file_id")
     return run.rows(quotes.FEED_HOURS)
 
 
-def stream_attention_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_attention_alerts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, scoring: Scoring = DEFAULT_SCORING
+) -> DataFrame:
     """Score quotes as their sessions arrive and raise alerts at once.
 
-    Sessions must arrive in order. Each ticker's last 21 quotes are carried between batches, so the alerts equal
-    those of `alert_backfill`. Returns the `live_alerts` table.
+    Each ticker's last 21 quotes are carried between batches, so the alerts equal those of `alert_backfill`. A quote
+    that is sent again is dropped, and any other that comes too late goes to `late_quotes`. Returns `live_alerts`.
     """
-    run = Run(spark, input_dir, output_dir)
-    alerts.ATTENTION_ALERTS.replay(run, indicators.activity(run.inputs[QUOTES]), order="trade_date")
+    run = Run(spark, input_dir, output_dir, scoring=scoring)
+    alerts.ATTENTION_ALERTS.backfill(run, run.inputs[QUOTES], order="trade_date")
     return run.rows(alerts.LIVE_ALERTS)
 
 
@@ -58,7 +60,7 @@ def stream_report_versions(spark: SparkSession, input_dir: str, output_dir: str
     go to `invalid_reports`. Returns one row per class and report date, with its number of submissions.
     """
     run = Run(spark, input_dir, output_dir)
-    regulator.REPORT_VERSIONING.catch_up(run, MONTHLY_REPORTS, order="row_ord")
+    regulator.REPORT_VERSIONING.backfill(run, run.inputs[MONTHLY_REPORTS], order="row_ord")
     return run.rows(regulator.REPORT_VERSIONS).select(*REPORT_KEY, "version", *REPORT_FIGURES, "submissions")
 
 
@@ -69,7 +71,7 @@ def stream_registry_changes(spark: SparkSession, input_dir: str, output_dir: str
     returned equals `registry_change_log`.
     """
     run = Run(spark, input_dir, output_dir)
-    regulator.REGISTRY_FEED.replay(run, run.inputs[CLASS_SNAPSHOTS], order="snapshot_date")
+    regulator.REGISTRY_FEED.backfill(run, run.inputs[CLASS_SNAPSHOTS], order="snapshot_date", whole_groups=True)
     return run.rows(REGISTRY_CHANGES)
 
 
@@ -82,5 +84,5 @@ def stream_archive_ingest(spark: SparkSession, input_dir: str, output_dir: str |
     run = Run(spark, input_dir, output_dir)
     landing_folder = run.path("landing")
     land_archives(run.inputs[LANDED_ARCHIVES], landing_folder)
-    archives.ARCHIVE_INGEST.replay(run, read_landing_folder(spark, landing_folder), order="archive_id")
+    archives.ARCHIVE_INGEST.backfill(run, read_landing_folder(spark, landing_folder), order="archive_id")
     return archives.documents(run.rows(archives.DELIVERY_LEDGER))

@@ -68,4 +68,4 @@ def documents(ledger: DataFrame) -> DataFrame:
     )
 
 
-ARCHIVE_INGEST = StreamJob("archive_ingest", RECEIPT, ingest_receipts)
+ARCHIVE_INGEST = StreamJob("archive_ingest", RECEIPT, ingest_receipts, incidental=("path",))

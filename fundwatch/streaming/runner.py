@@ -5,10 +5,8 @@ of the last batch with the version that the batch produced, so a handler skips t
 it. There is no watermark: however late a row comes, it still counts.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -16,27 +14,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundwatch.jobs.run import Run
-from fundwatch.schemas import Columns, SourceSpec, TableSpec, ddl
+from fundwatch.schemas import Columns, TableSpec, ddl
 from fundwatch.sources.filesystem import FileSystem
-from fundwatch.sources.scratch import SPLITTABLE
+from fundwatch.sources.scratch import SPLITTABLE, staged
 from fundwatch.sources.tables import Table
 
 BACKFILL_BATCHES = 3
 # By default Spark ignores a new file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+# A hash of the whole row, which a backfill writes beside the declared columns.
+_ROW_HASH = "row_hash"
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming job: its name, the declared columns of its files, and what it does with each batch.
 
-    With `aggregate`, Spark keeps that aggregation's state, and a batch holds the groups that changed.
+    With `aggregate`, Spark keeps that aggregation's state, and a batch holds the groups that changed. The
+    `incidental` columns do not count when a backfill decides whether it has delivered a row before.
     """
 
     name: str
     columns: Columns
     handle: Callable[[Run, DataFrame, int], None]
     aggregate: Callable[[DataFrame], DataFrame] | None = None
+    incidental: tuple[str, ...] = ()
 
     def start(
         self, run: Run, inbox: str, every: str | None = None, files_per_batch: int | None = None
@@ -60,37 +62,30 @@ class StreamJob:
             .start()
         )
 
-    def catch_up(self, run: Run, source: SourceSpec, order: str) -> None:
-        """Backfill from a landed table whose rows may come in any order.
+    def backfill(self, run: Run, table: DataFrame, order: str, whole_groups: bool = False) -> None:
+        """Deliver the rows of a table that the job has not had yet, in parts by rising `order`, resuming for each.
 
-        A plain folder of files is streamed where it lies, so a large table is not copied. Anything else, such
-        as a single file, is cut into batches by `replay`.
-        """
-        table, folder = run.inputs[source], run.inputs.path(source.name)
-        parents = [file.rpartition("/")[0] for file in table.inputFiles()]
-        if len(parents) > 1 and all(parent.endswith(f"/{source.name}.parquet") for parent in parents):
-            self.start(run, folder, files_per_batch=math.ceil(len(parents) / BACKFILL_BATCHES)).awaitTermination()
-        else:
-            self.replay(run, table, order)
-
-    def replay(self, run: Run, table: DataFrame, order: str) -> None:
-        """Backfill from a table of the input folder: deliver it in parts by rising `order`, resuming for each.
-
-        The table is cut once for each input and output folder. Calling this again only delivers what a stopped
-        call left over, so no row comes twice.
+        The job's inbox is the record of what was delivered. So it does not matter how the table is laid out in
+        files, whether it grew or overlaps another folder's, or where an earlier call stopped. With `whole_groups`,
+        a new row brings along all rows with its value of `order`.
         """
         files, inbox = FileSystem(run.spark, run.output), f"{run.output}/inboxes/{self.name}"
-        origin = sha256(run.inputs.folder.encode()).hexdigest()[:16]
-        waiting = f"{run.output}/replays/{self.name}-{origin}"
-        if not files.exists(waiting):
-            draft = f"{waiting}-draft-{uuid4().hex}"
-            numbered = table.withColumn("delivery", delivery_number(table, order))
-            numbered.write.partitionBy("delivery").options(**SPLITTABLE).parquet(draft)
-            files.move(draft, waiting)
         files.make_folder(inbox)
-        deliveries = [name for name in files.names(waiting) if name.startswith("delivery=")]
-        for delivery in deliveries:
-            files.move(f"{waiting}/{delivery}", f"{inbox}/{origin}-{delivery}")
+        identity = [name for name in self.columns if name not in self.incidental]
+        rows = table.select(*self.columns, F.xxhash64(*identity, *map(F.isnull, identity)).alias(_ROW_HASH))
+        if files.names(inbox):
+            key = [identity[0], _ROW_HASH]
+            delivered = run.spark.read.schema(rows.select(key).schema).parquet(inbox, recursiveFileLookup=True)
+            unit = [order] if whole_groups else key
+            rows = rows.join(staged(rows.join(delivered, key, "left_anti").select(unit).distinct()), unit, "left_semi")
+
+        label = uuid4().hex
+        draft = f"{run.output}/drafts/{self.name}-{label}"
+        numbered = rows.withColumn("delivery", delivery_number(rows, order))
+        numbered.write.partitionBy("delivery").options(**SPLITTABLE).parquet(draft)
+        deliveries = [name for name in files.names(draft) if name.startswith("delivery=")]
+        for number, delivery in enumerate(deliveries):
+            files.move(f"{draft}/{delivery}", f"{inbox}/{label}-{number}")
             self.start(run, inbox).awaitTermination()
         if not deliveries:
             self.start(run, inbox).awaitTermination()

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from fundwatch.schemas import (
 from fundwatch.sources.archives import land_archives, receipts_folder
 from fundwatch.streaming import alerts, archives, quotes, regulator
 from fundwatch.streaming.runner import delivery_number
+from tests.support.builders import arrow_table, class_row, day, frame, line_row, quote, stored_class, write_inputs
 from tests.support.compare import assert_same_rows, duck, rows, tuples
 from tests.support.faults import crash_before_publishing
 
@@ -95,12 +97,37 @@ def test_a_stopped_and_a_repeated_backfill_deliver_each_row_once(run):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["file_id"]])
-def test_only_a_plain_folder_of_files_is_streamed_where_it_lies(run, tmp_path, partition_by):
+def test_a_tables_layout_in_files_does_not_matter(run, tmp_path, partition_by):
     folder = tmp_path / "landed"
     run.inputs[QUOTE_LINES].repartition(2).write.parquet(f"{folder}/quote_lines.parquet", partitionBy=partition_by)
-    streams.stream_feed_monitor(run.spark, str(folder), run.output)
-    assert_matches(run, quotes.FEED_HOURS, streams_sql.STREAM_FEED_MONITOR)
-    assert Path(run.output, "replays").exists() == bool(partition_by)
+    for same_rows in (str(folder), run.inputs.folder):
+        streams.stream_feed_monitor(run.spark, same_rows, run.output)
+        assert_matches(run, quotes.FEED_HOURS, streams_sql.STREAM_FEED_MONITOR)
+
+
+def test_rows_count_once_whether_a_file_grows_or_another_is_added(spark, tmp_path):
+    lines, table = arrow_table("quote_lines", [line_row(1, "00HEADER")] * 20), tmp_path / "quote_lines.parquet"
+    table.mkdir()
+    for name, content, expected in [("a", lines[:10], 10), ("a", lines[:15], 15), ("b", lines[15:], 20)]:
+        pq.write_table(content, table / f"{name}.parquet")
+        hours = streams.stream_feed_monitor(spark, str(tmp_path), tmp_path / "out")
+        assert tuples(hours, "line_count") == [(expected,)]
+
+
+def test_an_overlapping_delivery_repeats_no_alert_and_a_late_quote_is_set_aside(spark, run):
+    history = [quote("A", number, close) for number, close in enumerate([100, 101, 100, 102, 90, 20], 1)]
+    parts = [history[:5], [*history, history[-1], quote("A", 2, 55)]]
+    feed(alerts.ATTENTION_ALERTS, run, [frame(spark, "stored_quotes", part) for part in parts], crash_at=None)
+    assert tuples(run.rows(alerts.LIVE_ALERTS), "trade_date") == [(day(5),), (day(6),)]
+    assert tuples(run.rows(alerts.LATE_QUOTES), "trade_date", "close") == [(day(2), 55)]
+
+
+def test_a_repaired_snapshot_is_delivered_whole(spark, tmp_path):
+    stored = [stored_class(class_id, status="Old") for class_id in (1, 2)]
+    for last_id, changed in [(1, []), (2, [(1,), (2,)])]:
+        snapshot = [class_row(9, 1), class_row(9, last_id)]
+        folder = write_inputs(tmp_path / f"in{last_id}", stored_registry=stored, class_snapshots=snapshot)
+        assert tuples(streams.stream_registry_changes(spark, folder, tmp_path / "out"), "class_id") == changed
 
 
 def test_backfills_from_several_input_folders_add_up(run, tmp_path):

@@ -64,6 +64,19 @@ def with_rank(
     return lookup(df, ranks, [*groups, value]).select(*df.columns, into)
 
 
+def with_total_before(df: DataFrame, order: str, amount: str, into: str) -> DataFrame:
+    """Add the sum of `amount` over the rows that come earlier by `order`, whose values must be unique.
+
+    Each range of the order is summed in its own task, and only one subtotal per range is brought together.
+    """
+    ranges = df.repartitionByRange(order).withColumn("_slice", F.spark_partition_id())
+    ranges = staged(ranges.withColumn("_size", F.col(amount)))
+    subtotals = ranges.groupBy("_slice").agg(F.sum("_size").alias("_size"))
+    offsets = F.broadcast(subtotals.select("_slice", _rows_before([], "_slice").alias("_offset")))
+    before = F.col("_offset") + _rows_before(["_slice"], order)
+    return ranges.join(offsets, "_slice").select(*df.columns, before.alias(into))
+
+
 def _groups_fit(df: DataFrame, groups: Sequence[str], max_rows: int) -> bool:
     largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0]
     return (largest or 0) <= max_rows

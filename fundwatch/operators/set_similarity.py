@@ -1,6 +1,13 @@
-"""The exact top-k of a Jaccard similarity join between sets of words."""
+"""The exact top-k of a Jaccard similarity join between sets of words.
 
-from pyspark.sql import Column, DataFrame, Window
+It builds on prefix filtering (Chaudhuri et al., ICDE 2006): with words ordered from the rarest, similar sets must
+share one of their first few. Sets meet under a `path`, the words that they are known to share. Where many sets meet
+on both sides, they are not paired up; the path is extended by the next shared word instead.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.numbers import TOLERANCE, at_least
@@ -9,20 +16,22 @@ from fundwatch.operators.profiling import stack
 from fundwatch.operators.selection import top_per_key
 from fundwatch.sources.scratch import staged
 
-# Sets up to this size have few enough large subsets to list them all.
-_LARGEST_SHORT_SET = 8
+# Sets are paired under a path only if one side has at most so many, so pairs grow no faster than the other side.
+MAX_PARTNERS = 64
 
 
-def most_similar(asked: DataFrame, known: DataFrame, threshold: float, k: int) -> DataFrame:
+def most_similar(
+    asked: DataFrame, known: DataFrame, threshold: float, k: int, max_partners: int = MAX_PARTNERS
+) -> DataFrame:
     """For each asked set, the `k` known ones most similar to it, as (words, id, similarity, position).
 
     Both inputs have `words`, a sorted array without repeats; `known` also has a unique `id`, by which ties are
     broken. Only sets that reach `threshold` count. The inputs are read more than once.
     """
-    asked = asked.select("words").distinct()
-    overlaps = stack([_short_overlaps(asked, known, threshold, k), _long_overlaps(asked, known, threshold, k)])
+    sets = _by_rarity(stack([asked.select("words").distinct(), known.select("id", "words")]))
     similar = (
-        overlaps.withColumn("similarity", F.col("shared") / (F.size("words") + F.col("size") - F.col("shared")))
+        stack(_overlaps(sets, threshold, k, max_partners))
+        .withColumn("similarity", F.col("shared") / (F.size("words") + F.col("size") - F.col("shared")))
         .filter(at_least("similarity", threshold))
         .groupBy("words", "id")
         .agg(F.max("similarity").alias("similarity"))
@@ -30,51 +39,47 @@ def most_similar(asked: DataFrame, known: DataFrame, threshold: float, k: int) -
     return top_per_key(similar, ["words"], [F.desc("similarity"), "id"], k)
 
 
-def _short_overlaps(asked: DataFrame, known: DataFrame, threshold: float, k: int) -> DataFrame:
-    """(words, id, size, shared) for pairs of short sets, joined on each subset that they could share.
-
-    Known sets of one size that contain a subset are all at least as similar as that subset makes them. So one
-    that shares no more than the subset and is not among the first `k` of them cannot be in any top `k`, and is
-    left out. The join is thus linear in its inputs, even if a third of all sets resemble each other.
-    """
-
-    def subsets(sets: DataFrame) -> DataFrame:
-        masks = F.sequence(F.lit(1), F.pow(2, F.size("words")).cast("int") - 1)
-        large_masks = F.filter(masks, lambda mask: F.bit_count(mask) >= _least_shared(threshold))
-        return (
-            sets.filter(F.size("words").between(1, _LARGEST_SHORT_SET))
-            .withColumn("mask", F.explode(large_masks))
-            .withColumn("subset", F.filter("words", lambda _, index: F.bit_get("mask", index) == 1))
-        )
-
-    holders = subsets(known).select("subset", "id", F.size("words").alias("size"))
-    pairs = lookup(subsets(asked), top_per_key(holders, ["subset", "size"], ["id"], k), ["subset"], "inner")
-    return pairs.select("words", "id", "size", F.size("subset").alias("shared"))
-
-
-def _long_overlaps(asked: DataFrame, known: DataFrame, threshold: float, k: int) -> DataFrame:
-    """(words, id, size, shared) for pairs with a long set, by prefix filtering (Chaudhuri et al., ICDE 2006).
-
-    Similar sets must share one of their few rarest words, so common words bring no sets together. Of equal
-    known sets only the first `k` can be chosen.
-    """
-    sets = stack([asked, top_per_key(known.select("id", "words"), ["words"], ["id"], k).drop("position")])
-    members = sets.filter(F.size("words") > _LARGEST_SHORT_SET * threshold).withColumn("word", F.explode("words"))
+def _by_rarity(sets: DataFrame) -> DataFrame:
+    """Each set with its `size`, an empty `path`, and all its words, the rarest first, as the `rest`."""
+    members = sets.withColumn("word", F.explode("words"))
     counted = lookup(members, members.groupBy("word").count(), ["word"], "inner")
-    rarity = F.row_number().over(Window.partitionBy("words", "id").orderBy("count", "word"))
-    prefix_length = F.size("words") - _least_shared(threshold) + 1
-    rarest = staged(counted.withColumn("rarity", rarity).filter(F.col("rarity") <= prefix_length))
-
-    # A long asked set meets all known sets, and a short one only the long.
-    is_long = F.size("words") > _LARGEST_SHORT_SET
-    meets = F.explode(F.when(is_long, F.lit([True, False])).otherwise(F.lit([True])))
-    lefts = rarest.filter(F.isnull("id")).select("word", "words", is_long.alias("long_asked"))
-    rights = rarest.dropna(subset="id").select("word", "id", F.col("words").alias("other"), meets.alias("long_asked"))
-    return lefts.join(rights, ["word", "long_asked"]).select(
-        "words", "id", F.size("other").alias("size"), F.size(F.array_intersect("words", "other")).alias("shared")
+    return counted.groupBy("words", "id").agg(
+        F.size("words").alias("size"),
+        F.array().cast("array<string>").alias("path"),
+        F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("rest"),
     )
 
 
-def _least_shared(threshold: float) -> Column:
-    """How many of its `words` a set must share with any set that is similar to it."""
-    return F.ceil(F.size("words") * threshold - TOLERANCE)
+def _overlaps(sets: DataFrame, threshold: float, k: int, max_partners: int) -> Iterator[DataFrame]:
+    """(words, id, size, shared), where `shared` is never too high, and exact once for each pair of a top `k`.
+
+    Known sets of one size that are equal in what they may yet share are all at least as similar as that makes them.
+    So one that shares no more and is not among the first `k` of them cannot be in any top `k`, and is left out.
+    """
+    is_asked, least_shared = F.isnull("id"), F.ceil(F.col("size") * threshold - TOLERANCE)
+    while True:
+        next_words = F.slice("rest", 1, (F.size("path") + F.size("rest") - least_shared + 1).cast("int"))
+        longer = sets.select("*", F.posexplode(next_words)).select(
+            F.when(is_asked, F.col("words")).alias("words"),
+            "id",
+            "size",
+            F.array_append("path", F.col("col")).alias("path"),
+            F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
+        )
+        first_known = top_per_key(longer.filter(~is_asked), ["path", "rest", "size"], ["id"], k).drop("position")
+        sets = staged(longer.filter(is_asked).union(first_known))
+        partners = F.least(F.count_if(is_asked), F.count("id")).alias("partners")
+        crowded = staged(sets.groupBy("path").agg(partners).filter(F.col("partners") > max_partners))
+
+        yield _paired(sets.filter(is_asked), sets.filter(~is_asked).join(crowded, "path", "left_anti"))
+        if crowded.isEmpty():
+            return
+        sets = sets.join(crowded, "path", "left_semi")
+        yield _paired(sets.filter(is_asked), top_per_key(sets.filter(~is_asked), ["path", "size"], ["id"], k))
+
+
+def _paired(asked: DataFrame, known: DataFrame) -> DataFrame:
+    others = known.select("path", "id", "size", F.col("rest").alias("other_rest"))
+    shared = F.size("path") + F.size(F.array_intersect("rest", "other_rest"))
+    pairs = lookup(asked.select("path", "words", "rest"), others, ["path"], "inner")
+    return pairs.select("words", "id", "size", shared.alias("shared"))

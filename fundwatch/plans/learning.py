@@ -6,8 +6,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundwatch.functions.numbers import TOLERANCE, rounded
+from fundwatch.functions.numbers import TOLERANCE
 from fundwatch.functions.scoring import COMPONENTS, raises_alert
+from fundwatch.operators.order_statistics import with_total_before
 from fundwatch.plans.indicators import ticker_history
 from fundwatch.plans.market import sessions
 from fundwatch.schemas import QUOTE_KEY
@@ -106,7 +107,7 @@ def evaluate_next_alert(predictions: DataFrame, base_rate: float) -> DataFrame:
         return -F.avg(F.log(F.when(F.col("label"), probability).otherwise(1 - probability)))
 
     return predictions.agg(
-        _roc_area(predictions, rounded("probability", 6)).scalar().alias("roc_area"),
+        _roc_area(predictions, F.col("probability")).scalar().alias("roc_area"),
         _roc_area(predictions, F.col("attention_score")).scalar().alias("score_roc_area"),
         log_loss(F.col("probability")).alias("log_loss"),
         log_loss(_bounded(F.lit(base_rate))).alias("base_rate_log_loss"),
@@ -118,11 +119,11 @@ def _bounded(probability: Column) -> Column:
 
 
 def _roc_area(predictions: DataFrame, ranking: Column) -> DataFrame:
-    """The chance that a true label outranks a false one. `ranking` takes a million values at most."""
+    """The chance that a true label outranks a false one. A tie counts half."""
     levels = predictions.groupBy(ranking.alias("level")).agg(
         F.count_if("label").cast("double").alias("hits"), F.count_if(~F.col("label")).alias("misses")
     )
-    outranked = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
-    return levels.withColumn("outranked", outranked).agg(
-        F.try_divide(F.sum(F.col("hits") * F.col("outranked")), F.sum("hits") * F.sum("misses"))
+    outranked = F.col("misses_below") + F.col("misses") / 2
+    return with_total_before(levels, "level", "misses", "misses_below").agg(
+        F.try_divide(F.sum(F.col("hits") * outranked), F.sum("hits") * F.sum("misses"))
     )

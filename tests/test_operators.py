@@ -12,7 +12,7 @@ from fundwatch.operators.components import connected_components
 from fundwatch.operators.correlation import correlated_pairs
 from fundwatch.operators.joins import asof_join
 from fundwatch.operators.merge import sync, upsert
-from fundwatch.operators.order_statistics import aggregate_with_percentiles, with_rank
+from fundwatch.operators.order_statistics import aggregate_with_percentiles, with_rank, with_total_before
 from fundwatch.operators.profiling import duplicate_profile
 from fundwatch.operators.set_similarity import most_similar
 from tests.support.compare import tuples
@@ -87,19 +87,18 @@ def test_ranks_are_exact(spark, groups, max_rows):
     assert tuples(with_rank(values_frame(spark, groups), ["key"], "value", "rank", max_rows)) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_edges", [20, 10_000])
-def test_components_of_a_long_chain_a_hub_and_loners(spark, max_edges):
+def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain = [(f"chain{index}", f"chain{index + 1}") for index in range(300)]
     hub = [("hub", f"hub{index}") for index in range(300)]
     edges = spark.createDataFrame([*chain, *hub, *hub, ("solo", "solo"), ("pair1", "pair0")], "a string, b string")
     members = {}
-    for node, component in tuples(connected_components(edges, max_edges)):
+    for node, component in tuples(connected_components(edges)):
         members.setdefault(component, []).append(node.rstrip("0123456789"))
     assert sorted(members.values()) == [["chain"] * 301, ["hub"] * 301, ["pair"] * 2, ["solo"]]
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.9])
-def test_most_similar_sets_of_any_length(spark, threshold):
+@pytest.mark.parametrize(("threshold", "max_partners"), [(0.3, 64), (0.6, 64), (0.9, 64), (0.6, 8)])
+def test_most_similar_sets_of_any_length(spark, threshold, max_partners):
     random = Random(2)
 
     def sets(count):
@@ -112,14 +111,24 @@ def test_most_similar_sets_of_any_length(spark, threshold):
         best = [(list(words), at, -negated, position) for position, (negated, at) in enumerate(ranking[:3], 1)]
         expected += [match for match in best if match[2] >= threshold]
     frames = [spark.createDataFrame(enumerate([*side, None]), "id int, words array<string>") for side in (asked, known)]
-    assert tuples(most_similar(*frames, threshold, k=3)) == sorted(expected)
+    assert tuples(most_similar(*frames, threshold, 3, max_partners)) == sorted(expected)
 
 
-def test_names_that_all_resemble_each_other_are_not_paired_up(spark):
+@pytest.mark.parametrize("length", [4, 9, 20])
+def test_names_that_all_resemble_each_other_are_not_paired_up(spark, length):
     """Every one of the 900 million pairs here is similar enough."""
-    names = spark.range(30_000).select("id", F.array(F.col("id").cast("string"), *map(F.lit, "ABC")).alias("words"))
+    common = [F.lit(chr(ord("A") + index)) for index in range(length - 1)]
+    names = spark.range(30_000).select("id", F.array(F.col("id").cast("string"), *common).alias("words"))
     found = most_similar(names, names, 0.6, k=3).groupBy("position", "similarity").count()
-    assert tuples(found) == [(1, 1, 30_000), (2, 0.6, 30_000), (3, 0.6, 30_000)]
+    alike = (length - 1) / (length + 1)
+    assert tuples(found) == [(1, 1, 30_000), (2, alike, 30_000), (3, alike, 30_000)]
+
+
+def test_running_totals_cross_the_ranges_of_many_tasks(spark, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    amounts = spark.range(500).select((-F.col("id")).alias("order"), (F.col("id") % 7).alias("amount"))
+    expected = [(-number, sum(later % 7 for later in range(number + 1, 500))) for number in range(500)]
+    assert tuples(with_total_before(amounts, "order", "amount", "before"), "order", "before") == sorted(expected)
 
 
 def test_correlated_pairs_near_the_threshold_in_crowded_buckets(spark):

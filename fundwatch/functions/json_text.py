@@ -15,6 +15,13 @@ _FIRST_KEY = rf'\A{_SPACE}\{{{_SPACE}"'
 _FRAME = "fundwatch_frame"
 _END = "fundwatch_end_of_document"
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# All that lies before the next number that Spark would spell its own way, and that number.
+_NEXT_RESPELT = rf'\G((?:"{_REST_OF_STRING}|[^"0-9-]++|{_PLAIN_INTEGER})*+)({_NUMBER})(?={_SPACE}[,\]}}])'
+_NUMBER_MARK = "fundwatch_number:"
+
 
 def is_valid_json(text: Column | str) -> Column:
     """Whether the whole text is exactly one JSON value. Never null.
@@ -50,6 +57,28 @@ def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
     return F.when(text.rlike(_FIRST_KEY), F.transform(F.array(framed), document)[0])
 
 
+def quote_numbers(text: Column | str) -> Column:
+    """The JSON text with numbers such as 1.50 or 1e3 as marked strings, which a parser leaves as they are written."""
+    return F.regexp_replace(text, _NEXT_RESPELT, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unquote_numbers(value: Column | str) -> Column:
+    """A text field parsed after `quote_numbers`, with its numbers, nested ones too, as they were written."""
+    value = as_column(value)
+    unquoted = F.regexp_replace(value, rf'\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unquoted).otherwise(value)
+
+
+def object_flags(text: Column | str, key: str) -> Column:
+    """For each element of the array under a JSON object's `key`, whether it is an object.
+
+    Read as text, an object looks like a string that holds one. So here all strings, keys too, get a first letter.
+    """
+    lettered = F.regexp_replace(text, f'"({_REST_OF_STRING})', '"s$1')
+    elements = F.from_json(lettered, f"`s{key}` array<string>")[f"s{key}"]
+    return F.transform(elements, lambda element: element.startswith("{"))
+
+
 def is_empty_json(text: Column | str) -> Column:
     """Whether the text is blank, or JSON for null, false, zero or an empty string, array or object."""
     return blank_to_null(text).isNull() | as_column(text).rlike(_EMPTY_VALUE)

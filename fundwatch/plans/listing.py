@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.functions.json_text import is_empty_json, is_valid_json, parse_object
+from fundwatch.functions.json_text import (
+    is_empty_json,
+    is_valid_json,
+    object_flags,
+    parse_object,
+    quote_numbers,
+    unquote_numbers,
+)
 from fundwatch.functions.numbers import total
 from fundwatch.functions.text import blank_to_null, cleaned_cnpj
 from fundwatch.operators.joins import lookup
@@ -46,10 +53,10 @@ def extract(responses: DataFrame, columns: Sequence[str] = tuple(DETAIL_KEYS)) -
     """One flat row per successful response. Only the keys behind `columns` are parsed."""
     keys = [DETAIL_KEYS[name] for name in columns]
     fields = {key.partition(".")[0]: _SHARE_HOLDER if "." in key else "string" for key in keys}
-    fetched = responses.filter(F.isnull("fetch_error"))
+    fetched = responses.filter(F.isnull("fetch_error")).withColumn("body", quote_numbers("body"))
     parsed = with_columns_once(fetched, {"detail": parse_object("body", fields)}).filter(F.isnotnull("detail"))
-    flat = [f"detail.{key} AS {name}" for name, key in zip(columns, keys)]
-    return parsed.selectExpr("response_id", "crawl_date", *flat)
+    flat = [unquote_numbers(f"detail.{key}").alias(name) for name, key in zip(columns, keys)]
+    return parsed.select("response_id", "crawl_date", *flat)
 
 
 def current(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,10 +96,19 @@ def failures(responses: DataFrame) -> DataFrame:
 
 def page_entries(pages: DataFrame) -> DataFrame:
     """One row per element of `results` in the pages of the fund list. A cut page adds nothing."""
-    parsed = with_columns_once(pages, {"page": parse_object("body", {"results": "array<string>"})})
+    page = parse_object("quoted", {"results": "array<string>"})
+    parsed = with_columns_once(
+        pages.withColumn("quoted", quote_numbers("body")), {"page": page, "objects": object_flags("body", "results")}
+    )
     elements = parsed.select("*", F.posexplode("page.results").alias("index", "entry"))
-    return elements.withColumn("entry", F.from_json("entry", "id string, acronym string")).selectExpr(
-        "page_id", "index + 1 AS position", "crawl_id", "page_number", "entry.id AS id_fnet", "entry.acronym"
+    entry = F.when(F.get("objects", F.col("index")), F.from_json("entry", "id string, acronym string"))
+    return elements.withColumn("entry", entry).select(
+        "page_id",
+        (F.col("index") + 1).alias("position"),
+        "crawl_id",
+        "page_number",
+        unquote_numbers("entry.id").alias("id_fnet"),
+        unquote_numbers("entry.acronym").alias("acronym"),
     )
 
 

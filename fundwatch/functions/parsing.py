@@ -58,6 +58,11 @@ def parse_compact_date(text: Column | str) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
+def utc_date(moment: Column | str) -> Column:
+    """The UTC date of a timestamp, in any session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def money_from_cents(cents: Column) -> Column:
     """The exact amount for a whole number of cents."""
     return (cents * F.lit(Decimal("0.01"))).cast(MONEY)

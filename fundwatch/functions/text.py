@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 _WIDE_SPACES = (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, _WIDE_SPACES))
 # Spellings of "no value" that spreadsheet and dataframe exports leave in text columns.
-MISSING_TOKENS = ("", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+MISSING_TOKENS = (
+    *("NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 CNPJ_LENGTH = 14
 
 
@@ -18,6 +21,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, whatever characters are in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def trimmed(text: Column | str) -> Column:
     """The text without white space of any kind at its ends. Empty text stays empty."""
     return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
@@ -46,6 +54,12 @@ def cleaned_cnpj(text: Column | str) -> Column:
     return F.when(length > 0, F.lpad(digits, F.greatest(length, F.lit(CNPJ_LENGTH)), "0"))
 
 
+def whole_cnpj(text: Column | str) -> Column:
+    """The digits of a CNPJ if there are exactly as many as it should have, and else null."""
+    digits = digits_only(text)
+    return F.when(F.length(digits) == CNPJ_LENGTH, digits)
+
+
 def words(text: Column | str, ignoring: Sequence[str] = ()) -> Column:
     """The distinct upper-cased runs of letters and digits in the text."""
     runs = F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundwatch.functions.parsing import utc_date
+from fundwatch.functions.text import MISSING_TOKENS
 from fundwatch.jobs.run import Run, step
+from fundwatch.operators.joins import lookup
+from fundwatch.operators.order_statistics import with_total_before
 from fundwatch.operators.selection import first_per_key
 from fundwatch.plans import archives as typed
 from fundwatch.schemas import (
@@ -40,7 +44,8 @@ def ingest_archives(run: Run, landing_folder: str, kind: str) -> DataFrame:
     spec, type_records = RECORD_TABLES[kind]
     table = run.table(spec)
     archives = read_landing_folder(run.spark, landing_folder).filter(archive_kind() == kind)
-    unpacked = _unpack(run, archives.join(table.read().select("archive_id").distinct(), "archive_id", "left_anti"))
+    unpacked = _unpack(archives.join(table.read().select("archive_id").distinct(), "archive_id", "left_anti"))
+    run.hand_on("archive_errors", verdicts(unpacked).filter("status != 'ok'"))
     table.append(run.stamped(type_records(unpacked), spec))
     return table.read().selectExpr(*spec.columns)
 
@@ -51,18 +56,22 @@ def prepare_inputs(
 ) -> None:
     """Fill the run's still empty input folder from the files as the regulator and the exchange publish them.
 
-    Each archive is one delivery, whose rows are numbered from 1. A registry archive is the snapshot of the UTC
-    day on which it landed, the last one if there are several. `responses` and `pages` name JSON Lines files
-    with the columns of `listing_details` and `listing_pages`; `legacy_csv` names the older registry's file.
+    Each archive is one delivery, and a table's rows are numbered through from 1. An archive with any missing or
+    damaged member is left out and reported. A registry archive is the snapshot of the UTC day on which it landed,
+    the last one if there are several. `responses` and `pages` name JSON Lines files with the columns of
+    `listing_details` and `listing_pages`; `legacy_csv` names the older registry's file.
     """
     archives = read_landing_folder(run.spark, landing_folder)
-    unpacked = _unpack(run, archives)
+    unpacked = _unpack(archives)
+    errors = verdicts(unpacked, all_members=True).filter("status != 'ok'")
+    run.hand_on("archive_errors", errors.join(archives.select("archive_id", "path"), "archive_id"))
+    run.report(errors.agg(F.count_distinct("archive_id").alias("rejected_archives")))
     deliveries = staged(
         verdicts(unpacked)
-        .filter("status = 'ok'")
+        .join(errors, "archive_id", "left_anti")
         .join(archives.select("archive_id", "file_name", "landed_at"), "archive_id")
         .withColumn("file_id", F.col("archive_id"))
-        .withColumn("snapshot_date", F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86_400).cast("int")))
+        .withColumn("snapshot_date", utc_date("landed_at"))
     )
     snapshots = staged(first_per_key(deliveries.filter("kind = 'registry'"), ["snapshot_date"], [F.desc("archive_id")]))
     tables = [
@@ -72,18 +81,21 @@ def prepare_inputs(
         (MONTHLY_REPORTS, records(unpacked, "reports").join(deliveries, "archive_id")),
     ]
     for spec, rows in tables:
-        position, *others = spec.columns
-        rows.select(F.col("record_number").alias(position), *others).write.parquet(run.inputs.path(spec.name))
+        _numbered(rows, next(iter(spec.columns))).select(*spec.columns).write.parquet(run.inputs.path(spec.name))
     for spec, path in [(LISTING_DETAILS, responses), (LISTING_PAGES, pages)]:
         if path:
             run.spark.read.json(path, ddl(spec.columns), mode="FAILFAST").write.parquet(run.inputs.path(spec.name))
     if legacy_csv:
-        legacy = read_regulator_csv(run.spark, legacy_csv, required=list(LEGACY_FUNDS.columns))
+        legacy = read_regulator_csv(run.spark, legacy_csv, list(LEGACY_FUNDS.columns), MISSING_TOKENS)
         legacy.select(*LEGACY_FUNDS.columns).write.parquet(run.inputs.path(LEGACY_FUNDS.name))
 
 
-def _unpack(run: Run, archives: DataFrame) -> DataFrame:
+def _unpack(archives: DataFrame) -> DataFrame:
     """Unpack once into Parquet, so that the records of one very large archive are typed by many tasks."""
-    unpacked = staged(unpack(archives))
-    run.hand_on("archive_errors", verdicts(unpacked).filter("status != 'ok'"))
-    return unpacked
+    return staged(unpack(archives))
+
+
+def _numbered(rows: DataFrame, into: str) -> DataFrame:
+    """Number the records through all archives, in the order of their ids."""
+    offsets = with_total_before(rows.groupBy("archive_id").count(), "archive_id", "count", "records_before")
+    return lookup(rows, offsets, ["archive_id"]).withColumn(into, F.col("records_before") + F.col("record_number"))

@@ -1,5 +1,7 @@
 """The steps that keep the registry, its change log, the classless funds and the tickers up to date."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from fundwatch.schemas import (
     REGISTRY,
     REGISTRY_CHANGES,
 )
-from fundwatch.sources.scratch import checkpointed
+from fundwatch.sources.scratch import checkpointed, staged
 from fundwatch.sources.tables import Table
 
 
@@ -25,30 +27,34 @@ def sync_registry(run: Run, classes: DataFrame | None = None) -> None:
 
     The snapshots are those of the input folder unless `classes` is given. Both tables remember the last
     snapshot that they took in, and the log is written first, while the registry still holds the old values.
-    A run that stops between the two therefore neither loses a change nor logs one twice.
+    A run that stops between the two therefore neither loses a change nor logs one twice. Older snapshots,
+    be they repeated, late or corrected, are named in the run's log as skipped.
     """
     table, log = run.table(REGISTRY), run.table(REGISTRY_CHANGES)
     snapshots = run.inputs[CLASS_SNAPSHOTS] if classes is None else classes
-    pending = snapshots.filter(F.col("snapshot_date") > _applied_through(table))
+    is_pending = F.col("snapshot_date") > _applied_through(table)
+    pending = snapshots.filter(is_pending)
     verdicts = sorted(registry.snapshot_gate(pending).collect())
     passed = [verdict.snapshot_date for verdict in verdicts if verdict.passed]
     run.report(rejected_snapshots=[verdict.asDict() for verdict in verdicts if not verdict.passed])
+    run.report(skipped_snapshots=_dates(snapshots.filter(~is_pending)) if table.progress else [])
     if not passed:
         log.create()
         table.create()
         return
 
     held, through = table.read(), passed[-1].isoformat()
-    accepted = checkpointed(registry.accepted_classes(pending, run.inputs[FUND_SNAPSHOTS], passed))
+    accepted = registry.accepted_classes(pending, run.inputs[FUND_SNAPSHOTS], passed)
+    timeline = staged(registry.transitions(held, accepted))
 
     def write() -> None:
-        changes = registry.change_log(held, accepted).filter(F.col("snapshot_date") > _applied_through(log))
+        changes = registry.change_log(timeline).filter(F.col("snapshot_date") > _applied_through(log))
         log.append(run.stamped(changes, REGISTRY_CHANGES), progress=through)
-        seen = run.stamped(registry.last_seen(accepted, passed[-1]), REGISTRY)
+        seen = run.stamped(registry.last_seen(timeline, passed[-1]), REGISTRY)
         table.replace(sync(held, seen, "class_id", preserve=("ticker", "segment")), progress=through)
 
     def report() -> None:
-        summary = registry.summarise(held, accepted, passed)
+        summary = registry.summarise(timeline, passed)
         run.report(applied_snapshots=[row.asDict() for row in sorted(summary.collect())])
 
     concurrently(run.spark, write, report)
@@ -58,12 +64,14 @@ def sync_registry(run: Run, classes: DataFrame | None = None) -> None:
 def sync_classless(run: Run) -> None:
     """Update the listed funds without a class from the fund snapshots not yet taken in.
 
-    The last snapshot taken in is looked at again, because the listing may have changed since.
+    The last snapshot taken in is looked at again, because the listing may have changed since. Older ones
+    are named in the run's log as skipped.
     """
     table = run.table(CLASSLESS_FUNDS)
     is_pending = F.col("snapshot_date") >= _applied_through(table)
     funds, classes = run.inputs[FUND_SNAPSHOTS].filter(is_pending), run.inputs[CLASS_SNAPSHOTS].filter(is_pending)
     latest = funds.agg(F.max("snapshot_date")).first()[0]
+    run.report(skipped_snapshots=_dates(run.inputs[FUND_SNAPSHOTS].filter(~is_pending)) if table.progress else [])
     if latest:
         listed = listing.current(run.inputs[LISTING_DETAILS], classless.LISTING_COLUMNS)
         seen = run.stamped(classless.last_seen(funds, classes, listed, latest), CLASSLESS_FUNDS)
@@ -107,3 +115,7 @@ def try_assign_tickers(run: Run) -> bool:
 def _applied_through(table: Table) -> Column:
     """The date of the last snapshot that the table took in."""
     return F.lit(table.progress or "0001-01-01").cast("date")
+
+
+def _dates(snapshots: DataFrame) -> list[date]:
+    return sorted(day for (day,) in snapshots.select("snapshot_date").distinct().collect())

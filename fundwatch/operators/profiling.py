@@ -36,15 +36,17 @@ def duplicate_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).count().agg(*duplicate_counts(F.col("count")))
 
 
-def column_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Filled, missing, distinct and duplicate counts of each column, in one pass over the table."""
-    cells = df.select(*by, *[F.col(name).cast("string") for name in columns]).unpivot(
-        list(by), list(columns), "column_name", "value"
-    )
+def column_profile(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: Column | None = None
+) -> DataFrame:
+    """Filled, missing, distinct and duplicate counts of each column, in one pass. A row counts `weight` times."""
+    values = [F.col(name).cast("string") for name in columns]
+    weighed = df.select(*by, (F.lit(1) if weight is None else weight).alias("_weight"), *values)
+    cells = weighed.unpivot([*by, "_weight"], list(columns), "column_name", "value")
     rows, is_missing = F.col("count"), F.col("value").isNull()
     return (
         cells.groupBy(*by, "column_name", "value")
-        .count()
+        .agg(F.sum("_weight").alias("count"))
         .groupBy(*by, "column_name")
         .agg(
             total(F.when(~is_missing, rows)).alias("filled"),
@@ -55,6 +57,30 @@ def column_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     )
 
 
+def column_extents(df: DataFrame) -> DataFrame:
+    """(column_name, row_count, filled, distinct_values, max_length) for each column, also of a table without rows.
+
+    Distinct values are not counted for doubles, and only text has a length.
+    """
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    doubles = [name for name, kind in df.dtypes if kind == "double"]
+    values = {name: F.col(name).cast("string") for name in df.columns}
+    cells = df.withColumns(values | {name: F.when(F.isnotnull(name), "") for name in doubles})
+    counts = cells.unpivot([], df.columns, "column_name", "value").groupBy("column_name", "value").count()
+    names = df.sparkSession.range(1).select(F.explode(F.lit(df.columns)).alias("column_name"))
+    name = F.col("column_name")
+    return (
+        stack([counts, names])
+        .groupBy(name)
+        .agg(
+            total("count").alias("row_count"),
+            total(F.when(F.isnotnull("value"), F.col("count"))).alias("filled"),
+            F.when(~name.isin(doubles), F.count("value")).alias("distinct_values"),
+            F.when(name.isin(texts), F.max(F.length("value"))).cast("bigint").alias("max_length"),
+        )
+    )
+
+
 def table_summary(df: DataFrame, entity: str, date_column: str | None, filled: Sequence[str] = ()) -> DataFrame:
     """One row: the number of rows and distinct entities, the date range, and the `filled` columns' counts."""
     date = F.col(date_column) if date_column else F.lit(None).cast("date")

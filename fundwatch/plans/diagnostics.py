@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.parsing import parse_id
-from fundwatch.functions.text import cleaned_cnpj
+from fundwatch.functions.text import cleaned_cnpj, column_named
 from fundwatch.operators.joins import lookup
 from fundwatch.operators.profiling import stack, value_counts
 from fundwatch.plans.registry import is_real_estate
@@ -84,7 +84,10 @@ def search_cnpjs(watchlist: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     places = []
     for table_name, table in tables.items():
         cells = [
-            F.struct(F.lit(column.lower()).alias("source_column"), cleaned_cnpj(column).alias("cnpj"))
+            F.struct(
+                F.lit(column.lower()).alias("source_column"),
+                cleaned_cnpj(column_named(column).cast("string")).alias("cnpj"),
+            )
             for column in table.columns
             if "cnpj" in column.lower()
         ]

@@ -13,7 +13,7 @@ from fundwatch.functions.text import blank_to_null, cleaned_cnpj
 from fundwatch.operators.gates import checks
 from fundwatch.operators.joins import lookup
 from fundwatch.operators.profiling import stack
-from fundwatch.sources.scratch import checkpointed
+from fundwatch.sources.scratch import checkpointed, staged
 from fundwatch.vocabulary import APPROVED, BY_CLASS_CNPJ, BY_FUND_CNPJ, NEEDS_REVIEW
 
 LISTING_COLUMNS = ("cnpj", "trading_code")
@@ -95,14 +95,19 @@ def check_assignment(registry: DataFrame, safe: DataFrame) -> DataFrame:
 
 
 def dry_run(listing: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every proposed ticker with what stands in its way, and the verdict on the whole proposal."""
-    pairs = checkpointed(matches(listing, registry))
-    ambiguous = pairs.groupBy("ticker").agg((F.min("class_id") != F.max("class_id")).alias("ambiguous"))
-    repeated = pairs.groupBy("class_id").agg((F.count("*") > 1).alias("class_repeated"))
+    """Every proposed ticker with what stands in its way, and the verdict on the whole proposal.
+
+    The flags are worked out for each side from counts, so the pairs are only ever streamed.
+    """
+    listing, targets = staged(listing.select("response_id", "cnpj", "ticker")), staged(_targets(registry))
+    extents = targets.groupBy("cnpj").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last"))
+    ambiguous = lookup(listing, extents, ["cnpj"], "inner").groupBy("ticker")
+    ambiguous = ambiguous.agg((F.min("first") != F.max("last")).alias("ambiguous"))
+    repeated = lookup(targets, listing.groupBy("cnpj").count(), ["cnpj"], "inner").groupBy("class_id")
+    repeated = repeated.agg((F.sum("count") > 1).alias("class_repeated"))
     conflict = F.coalesce(F.col("current_ticker") != F.col("ticker"), F.lit(False))
-    flagged = checkpointed(
-        lookup(lookup(pairs, ambiguous, ["ticker"]), repeated, ["class_id"]).withColumn("conflict", conflict)
-    )
+    pairs = lookup(listing, ambiguous, ["ticker"]).join(targets.join(repeated, "class_id"), "cnpj")
+    flagged = pairs.withColumn("conflict", conflict)
     objection = F.col("conflict") | F.col("ambiguous") | F.col("class_repeated")
     return flagged.dropna(subset="ticker").select(
         "response_id",

@@ -15,8 +15,8 @@ from fundwatch.functions.parsing import parse_date, parse_money
 from fundwatch.functions.text import blank_to_null, cleaned_cnpj, trimmed
 from fundwatch.operators.joins import lookup
 from fundwatch.operators.merge import changed_fields
-from fundwatch.operators.profiling import stack
-from fundwatch.operators.selection import first_per_key, greatest_value, named
+from fundwatch.operators.profiling import column_profile, stack
+from fundwatch.operators.selection import greatest_value, named
 from fundwatch.schemas import CLASS_RECORD
 from fundwatch.vocabulary import OPERATING, REAL_ESTATE_CLASS
 
@@ -92,20 +92,22 @@ def snapshot_classes(classes: DataFrame, funds: DataFrame) -> DataFrame:
 
 def active_catalog(classes: DataFrame, funds: DataFrame) -> DataFrame:
     """The operating real-estate classes of the latest snapshot, once for each row of their fund."""
-    is_current = F.col("snapshot_date") == greatest_value(classes, "snapshot_date")
-    operating = classes.filter(is_current & is_real_estate() & (F.col("situacao") == OPERATING))
-    fund_rows = funds.filter(is_current).select(
-        F.col("row_ord").alias("fund_row"),
-        F.col("id_registro_fundo").alias("fund_id"),
-        cleaned_cnpj("cnpj_fundo").alias("fund_cnpj"),
-        trimmed("denominacao_social").alias("fund_name"),
-        trimmed("administrador").alias("administrator"),
-        trimmed("gestor").alias("manager"),
-    )
-    class_rows = operating.select(F.col("row_ord").alias("class_row"), *named(class_columns()))
+    class_rows, fund_rows = _catalog_sides(classes, funds)
     return class_rows.join(fund_rows, "fund_id", "left").selectExpr("class_row", "fund_row", *CLASS_RECORD)
 
 
+def catalog_profile(classes: DataFrame, funds: DataFrame) -> DataFrame:
+    """The `column_profile` of the active catalog, whose pairs are not formed: a row weighs as many as it would give."""
+    class_rows, fund_rows = _catalog_sides(classes, funds)
+    class_side = lookup(class_rows, fund_rows.groupBy("fund_id").count(), ["fund_id"])
+    fund_side = lookup(fund_rows, class_rows.groupBy("fund_id").count(), ["fund_id"], "inner")
+    without_fund = class_side.filter(F.isnull("count")).select("count")
+    of_class = [name for name in CLASS_RECORD if name in class_rows.columns]
+    of_fund = [name for name in CLASS_RECORD if name not in of_class]
+    sides = [(class_side, of_class), (stack([fund_side, without_fund]), of_fund)]
+    return stack(column_profile(rows, names, weight=F.coalesce("count", F.lit(1))) for rows, names in sides)
+
+
 def snapshot_gate(classes: DataFrame) -> DataFrame:
     """For each snapshot, whether all its real-estate classes have an id and no id occurs twice."""
     per_id = classes.groupBy(
@@ -138,20 +140,36 @@ def accepted_classes(classes: DataFrame, funds: DataFrame, dates: Sequence[date]
     return snapshot_classes(classes.filter(is_accepted), funds.filter(is_accepted))
 
 
-def last_seen(accepted: DataFrame, latest: date) -> DataFrame:
+def transitions(registry: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each class's held row, undated, and its snapshot rows, with the `changes` since the row before.
+
+    This is the one shuffle by class behind `last_seen`, `change_log` and `summarise`.
+    """
+    timeline = stack([accepted, registry.select("class_id", *TRACKED_FIELDS)])
+    by_date = Window.partitionBy("class_id").orderBy(F.asc_nulls_first("snapshot_date"))
+    changes = changed_fields(F.col("before"), F.col("now"), TRACKED_FIELDS)
+    return (
+        timeline.withColumn("now", F.struct(*TRACKED_FIELDS))
+        .withColumns({"before": F.lag("now").over(by_date), "is_last": F.lead("class_id").over(by_date).isNull()})
+        .withColumns({"is_new": F.isnull("before"), "changes": F.when(F.isnotnull("before"), changes)})
+        .drop("before", "now")
+    )
+
+
+def last_seen(timeline: DataFrame, latest: date) -> DataFrame:
     """Each class as of the last snapshot that held it; it `is_present` if that is the `latest` accepted one."""
-    newest = first_per_key(accepted, ["class_id"], [F.desc("snapshot_date")])
+    newest = timeline.filter(F.col("is_last") & F.isnotnull("snapshot_date"))
     return newest.withColumn("is_present", F.col("snapshot_date") == latest)
 
 
-def change_log(registry: DataFrame, accepted: DataFrame) -> DataFrame:
+def change_log(timeline: DataFrame) -> DataFrame:
     """One row per tracked field that a snapshot changed. Arrivals, departures and returns are no changes."""
-    return _transitions(registry, accepted).select("snapshot_date", "class_id", F.inline("changes"))
+    return timeline.select("snapshot_date", "class_id", F.inline("changes"))
 
 
-def summarise(registry: DataFrame, accepted: DataFrame, dates: Sequence[date]) -> DataFrame:
+def summarise(timeline: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The registry's size and movement just after each accepted snapshot, also one without any class."""
-    rows = stack([_transitions(registry, accepted), _calendar(accepted.sparkSession, dates)])
+    rows = stack([timeline, _calendar(timeline.sparkSession, dates)])
     per_date = rows.groupBy("snapshot_date").agg(
         F.count("class_id").alias("present_classes"),
         F.count_if(F.col("status") == OPERATING).alias("active_classes"),
@@ -218,14 +236,15 @@ def _calendar(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
     return numbered.select("snapshot_date", F.get(literal, F.col("index") + 1).alias("next_date"))
 
 
-def _transitions(registry: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Each class's held row, undated, and its snapshot rows, with the `changes` since the row before."""
-    tracked = ["class_id", *TRACKED_FIELDS]
-    timeline = stack([accepted.select("snapshot_date", *tracked), registry.select(*tracked)])
-    before = F.lag("now").over(Window.partitionBy("class_id").orderBy(F.asc_nulls_first("snapshot_date")))
-    changes = changed_fields(F.col("before"), F.col("now"), TRACKED_FIELDS)
-    return (
-        timeline.withColumn("now", F.struct(*TRACKED_FIELDS))
-        .withColumn("before", before)
-        .withColumns({"is_new": F.isnull("before"), "changes": F.when(F.isnotnull("before"), changes)})
+def _catalog_sides(classes: DataFrame, funds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_current = F.col("snapshot_date") == greatest_value(classes, "snapshot_date")
+    operating = classes.filter(is_current & is_real_estate() & (F.col("situacao") == OPERATING))
+    fund_rows = funds.filter(is_current).select(
+        F.col("row_ord").alias("fund_row"),
+        F.col("id_registro_fundo").alias("fund_id"),
+        cleaned_cnpj("cnpj_fundo").alias("fund_cnpj"),
+        trimmed("denominacao_social").alias("fund_name"),
+        trimmed("administrador").alias("administrator"),
+        trimmed("gestor").alias("manager"),
     )
+    return operating.select(F.col("row_ord").alias("class_row"), *named(class_columns())), fund_rows

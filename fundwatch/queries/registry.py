@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.jobs.registry import sync_classless, sync_registry
 from fundwatch.jobs.run import Run
-from fundwatch.operators.profiling import column_profile
 from fundwatch.operators.selection import latest_slice
 from fundwatch.plans import diagnostics, registry
 from fundwatch.schemas import (
-    CLASS_RECORD,
     CLASS_SNAPSHOTS,
     CLASSLESS_FUNDS,
     FUND_SNAPSHOTS,
@@ -102,7 +100,7 @@ def registry_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     dates = registry.accepted_dates(inputs[CLASS_SNAPSHOTS])
     accepted = registry.accepted_classes(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS], dates)
-    return registry.summarise(inputs[REGISTRY], accepted, dates)
+    return registry.summarise(registry.transitions(inputs[REGISTRY], accepted), dates)
 
 
 def registry_history(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -143,7 +141,8 @@ def catalog_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
 
     One row per column. A column that suddenly empties usually means that the regulator changed its format.
     """
-    profile = column_profile(active_catalog(spark, input_dir), list(CLASS_RECORD))
+    inputs = Inputs(spark, input_dir)
+    profile = registry.catalog_profile(inputs[CLASS_SNAPSHOTS], inputs[FUND_SNAPSHOTS])
     return profile.select("column_name", "filled", "missing", "distinct_values")
 
 
@@ -210,5 +209,6 @@ def _current(inputs: Inputs, spec: SourceSpec) -> DataFrame:
 
 
 def _watchlist_hits(inputs: Inputs) -> DataFrame:
-    tables = {spec.name: _current(inputs, spec) for spec in (CLASS_SNAPSHOTS, FUND_SNAPSHOTS)}
+    specs = (CLASS_SNAPSHOTS, FUND_SNAPSHOTS)
+    tables = {spec.name: latest_slice(inputs.with_all_columns(spec), "snapshot_date") for spec in specs}
     return diagnostics.search_cnpjs(inputs[WATCHLIST], tables)

@@ -1,8 +1,8 @@
 """ZIP archives as DataFrames, unpacked in parallel across archives.
 
 An archives frame has `archive_id`, `file_name`, `landed_at` and either the bytes in `content` or a `path`
-that tasks open themselves. A landing folder holds the ZIP files and a Parquet receipt for each, because
-Spark's own file listing skips empty files, which must be reported as broken deliveries.
+that tasks open themselves. A landing folder that a stream watches holds a Parquet receipt for each ZIP file,
+because Spark's own file listing skips empty files, which must be reported as broken deliveries.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundwatch.schemas import CLASS_FILE, FUND_FILE, REPORT_FILE, ddl
+from fundwatch.schemas import CLASS_FILE, CLASS_SNAPSHOTS, FUND_FILE, FUND_SNAPSHOTS, MONTHLY_REPORTS, REPORT_FILE, ddl
 from fundwatch.sources import unzip
 from fundwatch.sources.filesystem import FileSystem
+from fundwatch.sources.task_files import list_files
 
 RECEIPT = {
     "archive_id": "bigint",
@@ -25,14 +26,17 @@ RECEIPT = {
     "content_sha256": "string",
     "path": "string",
 }
-# The text fields that each part of an archive is unpacked into.
+# The text fields that each CSV part of an archive is unpacked into. The "quotes" part is blocks of lines.
 PART_COLUMNS = {
-    "quotes": ["raw_line"],
     "classes": list(CLASS_FILE),
     "funds": list(FUND_FILE),
     "reports": list(REPORT_FILE),
 }
-_OPTIONAL_COLUMNS = ("data_registro", "data_entrega")
+_OPTIONAL_COLUMNS = {
+    "classes": CLASS_SNAPSHOTS.optional,
+    "funds": FUND_SNAPSHOTS.optional,
+    "reports": MONTHLY_REPORTS.optional,
+}
 
 # The file names under which the exchange and the regulator publish their archives.
 _QUOTE_ARCHIVE = r"\ACOTAHIST_A[0-9]{4}\.ZIP\z"
@@ -68,17 +72,19 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The archives in a landing folder.
 
     A folder without receipts is searched for ZIP files instead. Their ids then rise with the second in
-    which they were modified, and Spark's limits apply: no empty files, and none over 2 GiB.
+    which they were modified. Tasks open the files themselves, so they may be of any size.
     """
-    if FileSystem(spark, folder).exists(receipts_folder(folder)):
+    storage = FileSystem(spark, folder)
+    if storage.exists(receipts_folder(folder)):
         return spark.read.schema(ddl(RECEIPT)).parquet(receipts_folder(folder))
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
-    archive_id = F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.pmod(F.xxhash64("path"), 1 << 31)
+    files = spark.createDataFrame(list_files(storage.qualified(folder))).filter(F.lower("path").endswith(".zip"))
+    archive_id = F.shiftleft(F.unix_seconds("modified_at"), 31) + F.pmod(F.xxhash64("path"), 1 << 31)
     return files.select(
         archive_id.alias("archive_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        "content",
+        F.col("modified_at").alias("landed_at"),
+        "size_bytes",
+        "path",
     )
 
 
@@ -107,9 +113,13 @@ def unpack(archives: DataFrame, with_records: bool = True) -> DataFrame:
     return _expand(archives, instructions, partial(unzip.contents, with_records=with_records), schema)
 
 
-def verdicts(unpacked: DataFrame) -> DataFrame:
-    """For each archive, whether it holds the member expected of its kind, with all required columns."""
-    return unpacked.filter(F.col("part") == unzip.VERDICT).selectExpr(
+def verdicts(unpacked: DataFrame, all_members: bool = False) -> DataFrame:
+    """For each archive, whether it holds the member expected of its kind, with all required columns.
+
+    With `all_members`, a usable registry archive has a second row, for its fund file.
+    """
+    is_wanted = F.lit(all_members) | (F.col("record_number") == 0)
+    return unpacked.filter((F.col("part") == unzip.VERDICT) & is_wanted).selectExpr(
         "archive_id",
         "fields[0] AS kind",
         "fields[1] AS status",
@@ -120,15 +130,19 @@ def verdicts(unpacked: DataFrame) -> DataFrame:
 
 def records(unpacked: DataFrame, part: str) -> DataFrame:
     """One part's records as text columns, with `record_number` giving their order in the member."""
+    rows = unpacked.filter(F.col("part") == part)
+    if part == "quotes":
+        lines = rows.select("*", F.posexplode(F.split(F.col("fields")[0], "\n")))
+        return lines.selectExpr("archive_id", "record_number + pos AS record_number", "col AS raw_line")
     columns = [f"fields[{index}] AS {name}" for index, name in enumerate(PART_COLUMNS[part])]
-    return unpacked.filter(F.col("part") == part).selectExpr("archive_id", "record_number", *columns)
+    return rows.selectExpr("archive_id", "record_number", *columns)
 
 
 def _wanted_members() -> Column:
     """The members to read from each archive. The first one decides whether the archive is usable."""
     year = F.regexp_extract("file_name", _REPORT_ARCHIVE, 1)
     classes = _checked_csv("classes", F.lit("registro_classe.csv"))
-    funds = _member("funds", F.lit("registro_fundo.csv"), columns=PART_COLUMNS["funds"])
+    funds = _checked_csv("funds", F.lit("registro_fundo.csv"))
     reports = _checked_csv("reports", F.format_string("inf_mensal_fii_complemento_%s.csv", year))
     kind = archive_kind()
     return (
@@ -140,7 +154,7 @@ def _wanted_members() -> Column:
 
 
 def _checked_csv(part: str, name: Column) -> Column:
-    required = [column for column in PART_COLUMNS[part] if column not in _OPTIONAL_COLUMNS]
+    required = [column for column in PART_COLUMNS[part] if column not in _OPTIONAL_COLUMNS[part]]
     return _member(part, name, columns=PART_COLUMNS[part], required=required)
 
 

@@ -10,7 +10,7 @@ from fundwatch.sources.filesystem import FileSystem
 from fundwatch.sources.tables import Table, empty_frame
 
 
-def conform(df: DataFrame, spec: SourceSpec) -> DataFrame:
+def conform(df: DataFrame, spec: SourceSpec, keep_others: bool = False) -> DataFrame:
     """Bring a table to its declared columns and types. NaN and infinite doubles become null."""
     require_columns(df, [name for name in spec.columns if name not in spec.optional], spec.name)
     found = {name.lower(): kind for name, kind in df.dtypes}
@@ -23,7 +23,7 @@ def conform(df: DataFrame, spec: SourceSpec) -> DataFrame:
         elif found[name] != kind:
             fixes[name] = F.col(name).cast(kind)
     fixed = df.withColumns(fixes) if fixes else df
-    return fixed if fixed.columns == list(spec.columns) else fixed.selectExpr(*spec.columns)
+    return fixed if keep_others or fixed.columns == list(spec.columns) else fixed.selectExpr(*spec.columns)
 
 
 class Inputs:
@@ -48,13 +48,26 @@ class Inputs:
             if spec.name not in self._opened:
                 self._opened[spec.name] = self._stored(spec) if isinstance(spec, TableSpec) else self._landed(spec)
 
+    def with_all_columns(self, spec: SourceSpec) -> DataFrame:
+        """A landed table with any further columns that it has beside the declared ones."""
+        return conform(self.spark.read.parquet(self.path(spec.name)), spec, keep_others=True)
+
+    def has(self, name: str) -> bool:
+        """Whether a landed table of that name is there."""
+        return FileSystem(self.spark, self.folder).exists(self.path(name))
+
+    def written(self, spec: TableSpec) -> Table | None:
+        """One of the jobs' own tables, if the folder is the output folder of runs that wrote it."""
+        table = Table(self.spark, f"{self.folder}/{spec.name}", spec)
+        return table if table.exists else None
+
     def path(self, name: str) -> str:
         """Where the landed table of that name lies."""
         return f"{self.folder}/{name}.parquet"
 
     def starting_state(self, spec: TableSpec) -> DataFrame:
         """The folder's copy of one of the jobs' own tables, or no rows if it has none."""
-        if FileSystem(self.spark, self.folder).exists(self.path(f"stored_{spec.name}")) or self._table(spec).exists:
+        if self.has(f"stored_{spec.name}") or self.written(spec):
             return self[spec]
         return empty_frame(self.spark, spec.stored_columns)
 
@@ -62,10 +75,6 @@ class Inputs:
         return conform(self.spark.read.parquet(self.path(spec.name)), spec)
 
     def _stored(self, spec: TableSpec) -> DataFrame:
-        table = self._table(spec)
-        if table.exists:
+        if table := self.written(spec):
             return table.read()
         return self._landed(SourceSpec(f"stored_{spec.name}", spec.stored_columns, optional=("file_id", "line_id")))
-
-    def _table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec)

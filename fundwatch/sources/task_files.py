@@ -23,6 +23,19 @@ def create_file(uri: str) -> pa.NativeFile:
     return storage.open_output_stream(path, compression=None, buffer_size=1 << 16)
 
 
+def list_files(folder: str) -> pa.Table:
+    """(path, size_bytes, modified_at) of all files below a folder. Unlike Spark's listing, it has the empty ones."""
+    storage, root = _storage(folder)
+    files = [entry for entry in storage.get_file_info(fs.FileSelector(root, recursive=True)) if entry.is_file]
+    return pa.table(
+        {
+            "path": pa.array([folder + file.path.removeprefix(root) for file in files], pa.string()),
+            "size_bytes": pa.array([file.size for file in files], pa.int64()),
+            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+        }
+    )
+
+
 def _storage(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")

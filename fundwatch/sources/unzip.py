@@ -23,7 +23,8 @@ from fundwatch.sources.task_files import create_file, open_file
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VERDICT = "verdict"
-_BATCH_ROWS = 10_000
+_BATCH_ROWS = 1_000
+_BLOCK_CHARACTERS = 1 << 14
 _LARGEST_FETCHED_WHOLE = 32 << 20
 # What a damaged, encrypted or exotic archive raises. Storage errors are not caught, so the task is retried.
 _DAMAGE = (
@@ -74,8 +75,8 @@ def contents(archive: dict, with_records: bool) -> Iterator[tuple]:
     """(archive_id, part, record_number, fields) for the archive's `wanted` members.
 
     The first row is the verdict on the first wanted member, whose fields are the archive's kind, the status,
-    the member's name and any missing columns. Records follow only if the status is "ok"; the other members
-    are read if they are sound.
+    the member's name and any missing columns. Only if the status is "ok" do the verdicts on the other members
+    follow, and the records of all that can be read.
     """
     archive_id, (main, *others) = archive["archive_id"], archive["wanted"]
     with _open(archive) as file:
@@ -87,8 +88,14 @@ def contents(archive: dict, with_records: bool) -> Iterator[tuple]:
         status, *details = _verdict(zipped, main)
         yield archive_id, VERDICT, 0, [archive["kind"], status, *details]
         if with_records and status == "ok":
-            for member in [main, *(other for other in others if _verdict(zipped, other)[0] == "ok")]:
-                for number, fields in enumerate(_records(zipped, member), 1):
+            readable = [main]
+            for place, other in enumerate(others, 1):
+                status, *details = _verdict(zipped, other)
+                yield archive_id, VERDICT, place, [archive["kind"], status, other["name"], *details[1:]]
+                if status in ("ok", "missing_columns"):
+                    readable.append(other)
+            for member in readable:
+                for number, fields in _records(zipped, member):
                     yield archive_id, member["part"], number, fields
 
 
@@ -135,16 +142,21 @@ def _header(rows: Iterator[list[str]]) -> list[str]:
     return [name.lower() for name in next(rows, [])]
 
 
-def _records(zipped: zipfile.ZipFile, member: dict) -> Iterator[list[str | None]]:
-    """A CSV member's records cut down to its wanted `columns`; without any, each line as one field."""
+def _records(zipped: zipfile.ZipFile, member: dict) -> Iterator[tuple[int, list[str | None]]]:
+    """A CSV member's numbered records, cut down to its wanted `columns`.
+
+    Without any, blocks of lines for Spark to split, each as one field under the number of its first line.
+    """
     entry = _find(zipped, member)
     if member["columns"]:
         rows = _csv_rows(zipped, entry)
         header = _header(rows)
         places = [header.index(name) if name in header else sys.maxsize for name in member["columns"]]
-        for row in rows:
-            yield [(row[place] or None) if place < len(row) else None for place in places]
+        for number, row in enumerate(rows, 1):
+            yield number, [(row[place] or None) if place < len(row) else None for place in places]
     else:
         with io.TextIOWrapper(zipped.open(entry), "latin-1", newline="\n") as text:
-            for line in text:
-                yield [line.removesuffix("\r\n").removesuffix("\n")]
+            number = 1
+            while block := text.read(_BLOCK_CHARACTERS) + text.readline():
+                yield number, [block.replace("\r\n", "\n").removesuffix("\n")]
+                number += block.count("\n")

@@ -1,8 +1,10 @@
 """Archive jobs against a brute-force reading of the same bytes, and the raw file formats."""
 
 import csv
+import datetime
 import hashlib
 import io
+import os
 import re
 import zipfile
 import zlib
@@ -11,17 +13,26 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from fundwatch.jobs.archives import RECORD_TABLES, ingest_archives
+from fundwatch.jobs.archives import RECORD_TABLES, ingest_archives, prepare_inputs
 from fundwatch.jobs.run import Run
 from fundwatch.queries import archives, streams
 from fundwatch.queries.fundamentals_sql import FIGURES, VALID_REPORTS
 from fundwatch.queries.quotes_sql import QUOTE_LINE_PARSE
 from fundwatch.queries.terms_sql import cnpj, date, money, trimmed
-from fundwatch.schemas import CLASS_FILE, REPORT_FILE
+from fundwatch.schemas import CLASS_FILE, CLASS_SNAPSHOTS, FUND_FILE, QUOTE_LINES, REPORT_FILE
 from fundwatch.sources.archives import land_archives
 from fundwatch.sources.text_files import read_handoff
 from fundwatch.streaming.archives import BROKEN_ARCHIVES
-from tests.support.builders import archive_row, frame, quote_record, write_inputs, zipped
+from tests.support.builders import (
+    archive_row,
+    class_row,
+    frame,
+    fund_row,
+    quote_record,
+    regulator_csv,
+    write_inputs,
+    zipped,
+)
 from tests.support.compare import assert_same_rows, duck, rows, tuples
 
 REQUIRED = {"registry": set(CLASS_FILE) - {"data_registro"}, "reports": set(REPORT_FILE) - {"data_entrega"}}
@@ -188,3 +199,32 @@ def test_no_damaged_byte_stops_the_job_or_leaks_records(spark, tmp_path, compres
     ingested = tuples(archives.archive_quote_ingest(spark, folder), "archive_id", "ticker", "trades")
     assert len(statuses) == len(damaged)
     assert ingested == [(archive_id, "AAAA11", 10) for archive_id, status in statuses.items() if status == "ok"]
+
+
+def test_faulty_downloads_are_left_out_and_reported_and_rows_are_numbered_through(spark, tmp_path):
+    """The registry archives are made up, and all but the last are deliberately damaged or incomplete."""
+    classes = {"registro_classe.csv": regulator_csv(CLASS_FILE, [class_row(1, 1, 10)])}
+    funds = regulator_csv(FUND_FILE, [fund_row(1, 10, gestor="Manager")])
+    sound = zipped(classes | {"registro_fundo.csv": funds}, zipfile.ZIP_STORED)
+    downloads = [
+        ("registro_fundo_classe.zip", sound.replace(b"Manager", b"Mangler")),
+        ("registro_fundo_classe.zip", zipped(classes)),
+        ("registro_fundo_classe.zip", zipped(classes | {"registro_fundo.csv": funds.replace("Gestor", "Outro")})),
+        ("registro_fundo_classe.zip", sound),
+        ("COTAHIST_A2023.ZIP", b""),
+        ("COTAHIST_A2024.ZIP", zipped({"a.TXT": "\r\n".join(quote_record(f"T{number}") for number in range(200))})),
+        ("COTAHIST_A2025.ZIP", zipped({"a.TXT": "first\n\nlast\n"})),
+    ]
+    for number, (name, content) in enumerate(downloads):
+        path = tmp_path / "downloads" / str(number) / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content)
+        os.utime(path, (number * 86_400,) * 2)
+    run = Run(spark, tmp_path / "in")
+    prepare_inputs(run, str(tmp_path / "downloads"))
+
+    errors = read_handoff(spark, run.log()[0]["figures"]["archive_errors_csv"], {"path": "string", "status": "string"})
+    assert [status for _, status in tuples(errors)] == ["unreadable", "missing_member", "missing_columns", "unreadable"]
+    assert tuples(run.inputs[CLASS_SNAPSHOTS], "snapshot_date") == [(datetime.date(1970, 1, 4),)]
+    lines = [*(quote_record(f"T{number}") for number in range(200)), "first", "", "last"]
+    assert tuples(run.inputs[QUOTE_LINES], "line_id", "raw_line") == list(enumerate(lines, 1))

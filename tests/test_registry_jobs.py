@@ -133,3 +133,12 @@ def test_a_class_matched_twice_leaves_all_tickers_as_they_were(spark, tmp_path,
     assert len(result) == len(CLASSES)
     for row in result:
         assert (row["ticker"], row["match_type"], row["applied"]) == (row["previous_ticker"], None, False)
+
+
+def test_a_snapshot_that_comes_too_late_is_named_in_the_log(spark, one_snapshot, tmp_path):
+    registry.registry_sync(spark, one_snapshot, tmp_path / "out")
+    late = write_inputs(tmp_path / "late", class_snapshots=[class_row(8, 7), class_row(9, 7)])
+    run = Run(spark, late, tmp_path / "out")
+    sync_registry(run)
+    assert run.log()[0]["figures"]["skipped_snapshots"] == ["2025-01-08", "2025-01-09"]
+    assert run.rows(REGISTRY).filter("class_id = 7").isEmpty()

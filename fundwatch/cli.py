@@ -6,15 +6,18 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.catalog import QUERIES
-from fundwatch.jobs import archives
+from fundwatch.jobs import archives, corrections
 from fundwatch.jobs.dashboard import fund_lookup
 from fundwatch.jobs.run import Run
 from fundwatch.operators.gates import GateError, MissingColumnsError
+from fundwatch.plans.quotes import parse_lines
 from fundwatch.session import build_session
 from fundwatch.settings import DEFAULT_SCORING, read_scoring
+from fundwatch.sources.tables import unused_folders
+from fundwatch.sources.text_files import read_quote_lines
 
 
 def prepare_inputs(
@@ -30,6 +33,28 @@ def prepare_inputs(
     archives.prepare_inputs(Run(spark, input_dir, output_dir), landing_folder, responses, pages, legacy_csv)
 
 
+def load_corrections(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    run_time: datetime | None,
+    quote_folder: str | None,
+    report_folder: str | None,
+) -> DataFrame:
+    """Load hand-corrected CSV files of quotes or reports through the gates, to recover rejected deliveries.
+
+    Start from the files that `quote_extract` or `fundamentals_extract` wrote. The next refresh updates the indicators.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    corrections.load_corrected_files(run, quote_folder, report_folder)
+    return corrections.key_figures(run)
+
+
+def inspect_quote_files(spark: SparkSession, text_files: str) -> DataFrame:
+    """The typed records of the exchange's unpacked quote files, for a look before anything is loaded."""
+    return parse_lines(read_quote_lines(spark, text_files))
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -49,13 +74,18 @@ _OPTIONS = {
     "responses": ("--responses", {"help": "JSON Lines files of the exchange's fund detail responses"}),
     "pages": ("--pages", {"help": "JSON Lines files of the pages of the exchange's fund list"}),
     "legacy_csv": ("--legacy-csv", {"help": "the CSV file of the regulator's older registry"}),
+    "quote_folder": ("--quotes", {"help": "folder of corrected quote CSV files"}),
+    "report_folder": ("--reports", {"help": "folder of corrected report CSV files"}),
+    "text_files": ("--files", {"required": True, "help": "a fixed-width quote file, or a folder of them"}),
+    "keep_versions": ("--keep-versions", {"type": int, "default": 30, "help": "versions of each table to keep"}),
 }
+_TOOLS = (prepare_inputs, load_corrections, inspect_quote_files, fund_lookup, unused_folders)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fundwatch", description="Monitor exchange-listed real-estate funds.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {"prepare_inputs": prepare_inputs, "fund_lookup": fund_lookup, **QUERIES}.items():
+    for name, function in ({tool.__name__: tool for tool in _TOOLS} | QUERIES).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             name,

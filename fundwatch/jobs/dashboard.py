@@ -1,25 +1,38 @@
 """The steps that write the tables behind the dashboard's two pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundwatch.jobs.alerts import session_alerts
+from fundwatch.jobs.indicators import current_indicators, latest_indicators
 from fundwatch.jobs.run import Run, concurrently, step
-from fundwatch.plans import alerts, dashboard
-from fundwatch.schemas import FUND_PROFILE, REGISTRY
+from fundwatch.plans import dashboard, market
+from fundwatch.schemas import ALERTS, FUND_PROFILE, QUOTES, REGISTRY
 from fundwatch.sources.inputs import Inputs
+from fundwatch.sources.scratch import staged
 
 
 @step("market_radar")
-def publish_market_page(run: Run, session: DataFrame) -> DataFrame:
-    """Write the headline, the top funds and the alert reasons of one session. Returns the headline."""
-    reasons = dashboard.alerts_by_type(alerts.classify(session, run.scoring))
-    headline, _, _ = concurrently(
-        run.spark,
-        lambda: run.publish("market_radar", dashboard.headline(session)),
-        lambda: run.publish("top_attention", dashboard.top_attention(session), ["position"]),
-        lambda: run.publish("alerts_by_type", reasons, ["alert_type"]),
-    )
-    return headline
+def publish_market_page(run: Run) -> DataFrame:
+    """Write the headline, the top funds and the alert reasons of the latest session. Returns the headline."""
+    session = staged(latest_indicators(run))
+    return _publish(run, _market_page(session, session_alerts(run, session)))["market_radar"]
+
+
+@step("session_report")
+def publish_reports(run: Run) -> DataFrame:
+    """Write the market page and all other reports on the written tables. Returns each session's figures."""
+    history, session = current_indicators(run), staged(latest_indicators(run))
+    raised = session_alerts(run, session)
+    reports = _market_page(session, raised) | {
+        "top_alerts": dashboard.top_alerts(raised),
+        "level_distribution": market.level_distribution(history),
+        "score_quartiles": market.score_quartiles(session),
+        "session_report": dashboard.session_figures(run.rows(QUOTES), history, run.rows(ALERTS), run.scoring.high_from),
+    }
+    return _publish(run, reports)["session_report"]
 
 
 @step("fund_profile")
@@ -33,3 +46,15 @@ def fund_lookup(spark: SparkSession, input_dir: str, ticker: str) -> DataFrame:
     """One ticker's history in date order, from the output folder that `fund_profile` wrote to."""
     histories = Inputs(spark, input_dir)[FUND_PROFILE].drop("updated_at")
     return histories.filter(F.col("ticker") == ticker).orderBy("trade_date")
+
+
+def _market_page(session: DataFrame, raised: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "market_radar": dashboard.headline(session, raised),
+        "top_attention": dashboard.top_attention(session),
+        "alerts_by_type": dashboard.alerts_by_type(raised),
+    }
+
+
+def _publish(run: Run, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return dict(zip(reports, concurrently(run.spark, *(partial(run.publish, *report) for report in reports.items()))))

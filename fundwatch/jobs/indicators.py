@@ -1,15 +1,20 @@
-"""The steps that write indicators: in full, for changed quotes only, or for changed fundamentals only."""
+"""The steps that write indicators: in full, or only the rows that changes to other tables affect."""
 
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundwatch.jobs.run import Run, step
+from fundwatch.jobs.run import Run, concurrently, step
 from fundwatch.operators.gates import enforce
+from fundwatch.operators.profiling import stack
 from fundwatch.operators.selection import latest_slice
 from fundwatch.plans import indicators, valuation
-from fundwatch.schemas import FUNDAMENTALS, INDICATORS, MARKET_SCORES, QUOTES, REGISTRY
-from fundwatch.sources.scratch import checkpointed
+from fundwatch.schemas import ACTIVITY, FUNDAMENTALS, INDICATORS, MARKET_SCORES, QUOTE_KEY, QUOTES, REGISTRY, TableSpec
+from fundwatch.sources.scratch import staged
+
+_SOURCES = (QUOTES, REGISTRY, FUNDAMENTALS)
+_VALUING_COLUMNS = (*FUNDAMENTALS.key, "nav_per_share", "dividend_yield", "holders")
 
 
 def all_indicators(run: Run) -> DataFrame:
@@ -17,28 +22,68 @@ def all_indicators(run: Run) -> DataFrame:
     return indicators.build(run.rows(QUOTES), run.rows(REGISTRY), run.rows(FUNDAMENTALS), run.scoring)
 
 
+def current_indicators(run: Run) -> DataFrame:
+    """The indicators of all history: as they were written if there is such a table, and else computed."""
+    table = run.written(INDICATORS)
+    return table.read() if table else all_indicators(run)
+
+
 def latest_indicators(run: Run) -> DataFrame:
-    """The stored indicators of the latest session."""
-    return latest_slice(run.table(INDICATORS).read_latest_period(), "trade_date")
+    """The indicators of the latest session: as they were written if there is such a table, and else computed."""
+    table = run.written(INDICATORS)
+    if table:
+        return latest_slice(table.read_latest_period(), "trade_date")
+    return valuation.with_valuation(latest_scores(run), run.rows(REGISTRY), run.rows(FUNDAMENTALS))
+
+
+def latest_scores(run: Run) -> DataFrame:
+    """`latest_indicators` for those who need no valuation, so that neither registry nor reports are opened."""
+    if run.written(INDICATORS):
+        return latest_indicators(run)
+    quotes = run.rows(QUOTES) if run.written(QUOTES) else run.inputs[QUOTES]
+    return indicators.score_session(quotes, scoring=run.scoring)
 
 
 def session_indicators(run: Run, quotes: DataFrame, on_date: datetime.date | None = None) -> DataFrame:
     """One session's indicators straight from quotes, for when the indicators table is not at hand."""
     scored = indicators.score_session(quotes, on_date, run.scoring)
-    return checkpointed(valuation.with_valuation(scored, run.rows(REGISTRY), run.rows(FUNDAMENTALS)))
+    return staged(valuation.with_valuation(scored, run.rows(REGISTRY), run.rows(FUNDAMENTALS)))
 
 
 @step("indicator_build")
 def build_indicators(run: Run) -> None:
     """Recompute the indicators of all history, and publish them only if they pass the gate."""
-    _replace_indicators(run, all_indicators(run))
+    _replace_indicators(run, all_indicators(run), _basis(run))
+
+
+@step("indicator_build")
+def update_indicators(run: Run) -> None:
+    """Make the indicators what `build_indicators` would, rewriting only the months in which a row changes.
+
+    The table remembers the versions of the quotes, the registry and the fundamentals that it was computed from.
+    So it catches up with changes whoever made them, also after a stop. Without such a mark, or with other
+    score settings, all history is computed.
+    """
+    for spec in _SOURCES:
+        run.table(spec).create()
+    table, now = run.table(INDICATORS), _basis(run)
+    before = table.progress or {}
+    if before.get("scoring") != now["scoring"] or not all(before.values()):
+        _replace_indicators(run, all_indicators(run), now)
+    elif before == now:
+        run.report(rows_written=0)
+    else:
+        changed = staged(_affected_rows(run, before))
+        table.upsert(run.stamped(changed, INDICATORS), audit=lambda rows: _gate(run, rows, changed), progress=now)
+        run.report(indicators.written_figures(changed))
 
 
 @step("valuation_refresh")
 def refresh_valuation(run: Run) -> DataFrame:
     """Refill just the valuation columns of the stored indicators. Returns the rows whose report changed."""
     before = run.rows(INDICATORS)
-    _replace_indicators(run, valuation.with_valuation(before, run.rows(REGISTRY), run.rows(FUNDAMENTALS)))
+    basis = (run.table(INDICATORS).progress or {}) | _versions(run, REGISTRY, FUNDAMENTALS)
+    _replace_indicators(run, valuation.with_valuation(before, run.rows(REGISTRY), run.rows(FUNDAMENTALS)), basis)
     return valuation.valuation_changes(before, run.rows(INDICATORS))
 
 
@@ -56,13 +101,44 @@ def update_market_scores(run: Run, incoming: DataFrame) -> DataFrame:
     The table holds the quotes that it was computed from, so a second update finds nothing left to change.
     """
     table = run.table(MARKET_SCORES)
-    affected = checkpointed(indicators.rescore_changes(table.read(), incoming, run.scoring))
+    affected = staged(indicators.rescore_changes(table.read(), incoming, run.scoring))
     table.upsert(run.stamped(affected, MARKET_SCORES))
     return affected
 
 
-def _replace_indicators(run: Run, rows: DataFrame) -> None:
-    quotes = run.rows(QUOTES)
-    run.table(INDICATORS).replace(
-        run.stamped(rows, INDICATORS), audit=lambda written: enforce("indicator", indicators.check(written, quotes))
+def _basis(run: Run) -> dict:
+    """All that the indicators depend on."""
+    return _versions(run, *_SOURCES) | {"scoring": repr(run.scoring)}
+
+
+def _versions(run: Run, *specs: TableSpec) -> dict[str, int]:
+    return {spec.name: run.table(spec).version for spec in specs}
+
+
+def _affected_rows(run: Run, before: dict) -> DataFrame:
+    """The indicator rows whose scores or valuations are not what they were under the versions `before`."""
+    stored, registry = run.rows(INDICATORS), run.rows(REGISTRY)
+    new_quotes = run.table(QUOTES).changed_since(before[QUOTES.name], [*QUOTE_KEY, *ACTIVITY])
+    new_reports = run.table(FUNDAMENTALS).changed_since(before[FUNDAMENTALS.name], _VALUING_COLUMNS)
+    rescored, stale = concurrently(
+        run.spark,
+        lambda: staged(indicators.rescore_changes(stored, new_quotes, run.scoring)),
+        lambda: staged(valuation.stale_tickers(run.table(REGISTRY).read(before[REGISTRY.name]), registry, new_reports)),
     )
+    date, since = F.col("trade_date"), F.col("since")
+    reaches_back, earliest = stale.agg(F.bool_or(since.isNull()), F.min(since)).first()
+    suspects = stored if reaches_back else stored.filter(date >= F.lit(earliest))
+    suspects = suspects.join(stale, "ticker").filter(since.isNull() | (date >= since))
+    rows = stack([rescored, suspects.join(rescored, list(QUOTE_KEY), "left_anti")])
+    return valuation.revalued(staged(rows), registry, run.rows(FUNDAMENTALS)).filter("differs OR change IS NOT NULL")
+
+
+def _replace_indicators(run: Run, rows: DataFrame, basis: dict) -> None:
+    def audit(written: DataFrame) -> None:
+        concurrently(run.spark, lambda: _gate(run, written), lambda: run.report(indicators.written_figures(written)))
+
+    run.table(INDICATORS).replace(run.stamped(rows, INDICATORS), audit, basis)
+
+
+def _gate(run: Run, written: DataFrame, changed: DataFrame | None = None) -> None:
+    enforce("indicator", indicators.check(written, run.rows(QUOTES), changed))

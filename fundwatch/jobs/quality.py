@@ -4,37 +4,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.numbers import total
-from fundwatch.jobs.indicators import all_indicators
-from fundwatch.jobs.listing import listed_tickers
-from fundwatch.jobs.registry import safe_matches
-from fundwatch.jobs.run import Run
+from fundwatch.functions.scoring import raises_alert
+from fundwatch.jobs.fundamentals import judge_files
+from fundwatch.jobs.quotes import parse_files
+from fundwatch.jobs.run import Run, concurrently
 from fundwatch.operators.gates import checks
+from fundwatch.operators.merge import sync, upsert
 from fundwatch.operators.profiling import stack
-from fundwatch.plans import fundamentals, indicators, matching, quotes, registry
-from fundwatch.schemas import CLASS_SNAPSHOTS, MONTHLY_REPORTS, QUOTE_LINES, QUOTES
+from fundwatch.operators.selection import latest_slice
+from fundwatch.plans import alerts, fundamentals, indicators, listing, matching, quotes, registry
+from fundwatch.schemas import (
+    CLASS_SNAPSHOTS,
+    FUND_SNAPSHOTS,
+    FUNDAMENTALS,
+    LISTING_DETAILS,
+    MONTHLY_REPORTS,
+    QUOTE_LINES,
+    QUOTES,
+    REGISTRY,
+    SCORE,
+)
+from fundwatch.sources.scratch import staged
 
 
 def gate_report(run: Run) -> DataFrame:
-    """One row per check on the landed sources and on the tables as they stand.
+    """One row per check, on the landed sources and on the tables as a refresh would leave them.
 
-    A failed `blocking` check would stop a refresh. Any other only makes it skip the snapshots or files at fault.
+    A failed `blocking` check would stop that refresh. Any other only makes it skip the snapshots or files at fault.
     """
-    quote_files = quotes.faulty_files(quotes.listed_quotes(run.inputs[QUOTE_LINES], listed_tickers(run)))
-    report_files = fundamentals.file_gate(fundamentals.newest_per_file(run.inputs[MONTHLY_REPORTS]))
-    skipping = {
-        "registry": _faults(registry.snapshot_gate(run.inputs[CLASS_SNAPSHOTS]), "null_ids", "repeated_ids"),
-        "quote": _faults(quote_files.withColumn("passed", F.lit(False)), "null_dates", "repeated_rows"),
-        "fundamentals": _faults(report_files, "invalid_cnpjs", "invalid_dates"),
-    }
-    blocking = {
-        "ticker": matching.check_safe_matches(safe_matches(run)),
-        "indicator": indicators.check(all_indicators(run), run.rows(QUOTES)),
-    }
+    listed, reports, classes = concurrently(
+        run.spark,
+        lambda: parse_files(run, run.inputs[QUOTE_LINES]).listed,
+        lambda: judge_files(run, run.inputs[MONTHLY_REPORTS]),
+        lambda: _synced_registry(run),
+    )
+    offered = listing.identifiers(listing.current(run.inputs[LISTING_DETAILS], matching.LISTING_COLUMNS))
+    safe, quote_files = staged(matching.safe_matches(offered, classes)), staged(quotes.faulty_files(listed))
+    assigned, accepted = matching.assign_tickers(classes, safe), listed.join(quote_files, "file_id", "left_anti")
+
+    stored = run.rows(QUOTES)
+    loaded = staged(indicators.activity(upsert(stored, accepted, QUOTES.key, newest=["file_id"])))
+    first_load = (loaded, accepted) if stored.isEmpty() else (loaded.limit(0), accepted.limit(0))
+    reported = upsert(run.rows(FUNDAMENTALS), reports.accepted, FUNDAMENTALS.key, newest=["file_id"])
+    built = indicators.build(loaded, assigned, reported, run.scoring)
+    built = staged(built.select("trade_date", "fundamentals_date", *SCORE))
+    session = latest_slice(built, "trade_date")
+
+    skipping = [
+        ("registry", _faults(registry.snapshot_gate(run.inputs[CLASS_SNAPSHOTS]), "null_ids", "repeated_ids")),
+        ("quote", _faults(quote_files.withColumn("passed", F.lit(False)), "null_dates", "repeated_rows")),
+        ("fundamentals", _faults(reports.verdicts, "invalid_cnpjs", "invalid_dates")),
+        ("fundamentals", checks(reports.verdicts, inconsistent_nav_files=F.count_if(fundamentals.navs_are_off()))),
+    ]
+    blocking = [
+        ("ticker", matching.check_safe_matches(safe)),
+        ("ticker", matching.check_assignment(assigned, safe)),
+        ("quote_load", quotes.check_first_load(*first_load)),
+        ("fundamentals_load", fundamentals.check_loadable(reports.accepted)),
+        ("indicator", indicators.check(built, loaded)),
+        ("alert", alerts.check_session(session)),
+        ("alert", alerts.check(session.filter(raises_alert()))),
+    ]
     return stack(
-        results.select(F.lit(gate).alias("gate"), "*", F.lit(gate in blocking).alias("blocking"))
-        for gate, results in (skipping | blocking).items()
+        results.select(F.lit(gate).alias("gate"), "*", F.lit(gates is blocking).alias("blocking"))
+        for gates in (skipping, blocking)
+        for gate, results in gates
     ).withColumn("passed", F.col("violations") == 0)
 
 
+def _synced_registry(run: Run) -> DataFrame:
+    """The registry as the snapshots that pass their gate would leave it."""
+    held, dates = run.rows(REGISTRY), registry.accepted_dates(run.inputs[CLASS_SNAPSHOTS])
+    if not dates:
+        return held
+    accepted = registry.accepted_classes(run.inputs[CLASS_SNAPSHOTS], run.inputs[FUND_SNAPSHOTS], dates)
+    seen = registry.last_seen(registry.transitions(held, accepted), dates[-1])
+    return staged(sync(held, seen, "class_id", preserve=("ticker", "segment")))
+
+
 def _faults(verdicts: DataFrame, *counts: str) -> DataFrame:
     return checks(verdicts, rejected=F.count_if(~F.col("passed")), **{name: total(name) for name in counts})

@@ -1,34 +1,44 @@
 """The steps that cut the listed funds' quotes out of the exchange's files and load them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundwatch.jobs.intake import record_files, unseen_rows, upsert_files
 from fundwatch.jobs.listing import listed_tickers
 from fundwatch.jobs.run import Run, concurrently, once_per_run, step
 from fundwatch.operators.gates import enforce
 from fundwatch.operators.profiling import duplicate_profile, table_summary
 from fundwatch.operators.selection import first_per_key
 from fundwatch.plans import quotes
-from fundwatch.schemas import QUOTE_LINES, QUOTES
+from fundwatch.schemas import QUOTE_FILES, QUOTE_LINES, QUOTES
 from fundwatch.sources.scratch import staged
 
 
-@once_per_run
-def listed_quotes(run: Run) -> DataFrame:
-    """The listed funds' quotes in all landed files, parsed once."""
-    lines = run.inputs[QUOTE_LINES].select("line_id", "file_id", "raw_line")
-    return staged(quotes.listed_quotes(lines, listed_tickers(run)))
+class QuoteFiles(NamedTuple):
+    """The lines of some landed files, and the listed funds' quotes among them."""
 
+    lines: DataFrame
+    listed: DataFrame
 
-@once_per_run
-def rejected_files(run: Run) -> DataFrame:
-    """The files that fail the gate, with their faults. The list is kept with the run."""
-    return run.keep("rejected_quote_files", quotes.faulty_files(listed_quotes(run)))
+
+def parse_files(run: Run, lines: DataFrame) -> QuoteFiles:
+    """Parse the lines of whole files, once for all later uses."""
+    listed = quotes.listed_quotes(lines.select("line_id", "file_id", "raw_line"), listed_tickers(run))
+    return QuoteFiles(lines, staged(listed))
+
+
+def unseen_lines(run: Run) -> DataFrame:
+    """The lines of the files that no earlier run has taken in. If the listed tickers have changed, that is all."""
+    basis = _listing_digest(run) if run.table(QUOTE_FILES).exists else ""
+    return unseen_rows(run, QUOTE_FILES, run.inputs[QUOTE_LINES], basis)
 
 
 def accepted_quotes(run: Run) -> DataFrame:
-    """The listed quotes of the files that pass the gate."""
-    return listed_quotes(run).join(rejected_files(run), "file_id", "left_anti")
+    """The listed quotes of all landed files that pass the gate."""
+    listed = parse_files(run, run.inputs[QUOTE_LINES]).listed
+    return listed.join(_rejected_files(run, listed), "file_id", "left_anti")
 
 
 def incoming_quotes(run: Run) -> DataFrame:
@@ -37,9 +47,9 @@ def incoming_quotes(run: Run) -> DataFrame:
 
 
 @step("quote_extract")
-def extract_quotes(run: Run) -> DataFrame:
-    """Hand the listed quotes on as CSV, neither gated nor deduplicated, and return them."""
-    listed = listed_quotes(run)
+def extract_quotes(run: Run, files: QuoteFiles | None = None) -> DataFrame:
+    """Hand on as CSV, and return, the listed quotes of the files, by default the unseen ones. Nothing is gated."""
+    listed = (files or _unseen_files(run)).listed
     concurrently(
         run.spark,
         lambda: run.hand_on("quotes", listed),
@@ -49,14 +59,35 @@ def extract_quotes(run: Run) -> DataFrame:
 
 
 @step("quote_load")
-def load_quotes(run: Run) -> None:
-    """Upsert the files that pass the gate into the quotes table. The file that landed last wins."""
-    table, accepted = run.table(QUOTES), accepted_quotes(run)
+def load_quotes(run: Run, files: QuoteFiles | None = None) -> None:
+    """Upsert those of the files, by default the unseen ones, that pass the gate, and enter all in the ledger."""
+    table, (lines, listed) = run.table(QUOTES), files or _unseen_files(run)
+    rejected, was_empty, basis = concurrently(
+        run.spark, lambda: _rejected_files(run, listed), table.read().isEmpty, lambda: _listing_digest(run)
+    )
+    accepted = listed.join(rejected, "file_id", "left_anti")
 
     def audit_first_load(loaded: DataFrame) -> None:
         enforce("quote", quotes.check_first_load(loaded, accepted))
 
-    audit = audit_first_load if table.read().isEmpty() else None
-    table.upsert(run.stamped(accepted, QUOTES), newest=["file_id"], audit=audit)
-    rejected = rejected_files(run).agg(F.count("*").alias("rejected_files"))
-    run.report(table_summary(table.read(), "ticker", "trade_date"), rejected)
+    upsert_files(run, QUOTES, accepted, audit_first_load if was_empty else None)
+    figures = table_summary(table.read(), "ticker", "trade_date"), rejected.agg(F.count("*").alias("rejected_files"))
+    concurrently(
+        run.spark, lambda: record_files(run, QUOTE_FILES, lines, rejected, basis), lambda: run.report(*figures)
+    )
+
+
+@once_per_run
+def _unseen_files(run: Run) -> QuoteFiles:
+    return parse_files(run, unseen_lines(run))
+
+
+def _rejected_files(run: Run, listed: DataFrame) -> DataFrame:
+    """The files that fail the gate, with their faults. The list is kept with the run."""
+    return run.keep("rejected_quote_files", quotes.faulty_files(listed))
+
+
+@once_per_run
+def _listing_digest(run: Run) -> str:
+    tickers, digest = listed_tickers(run).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("ticker")))).first()
+    return f"{tickers} tickers, {digest}"

@@ -81,6 +81,11 @@ class Run:
             before_publishing=self._await_turn,
         )
 
+    def written(self, spec: TableSpec) -> Table | None:
+        """The table as runs have written it to the output folder, or else to the input folder, if at all."""
+        table = self.table(spec)
+        return table if table.exists else self.inputs.written(spec)
+
     def rows(self, spec: TableSpec) -> DataFrame:
         """A table's rows without their audit stamp."""
         return self.table(spec).read().drop("source", "updated_at")

@@ -37,6 +37,11 @@ def from_quotes(
     return build(with_valuation(raising, registry, fundamentals), scoring)
 
 
+def check_session(session: DataFrame) -> DataFrame:
+    """Gate: there are indicators to raise alerts from."""
+    return checks(session, no_indicators=(F.count("*") == 0).cast("bigint"))
+
+
 def check(alerts: DataFrame) -> DataFrame:
     """Gate: every alert has a score and one of the two top levels."""
     return checks(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.functions.numbers import exceeds, finite, ratio, rounded, total
 from fundwatch.functions.parsing import parse_count, parse_date, parse_money, parse_number
-from fundwatch.functions.text import CNPJ_LENGTH, digits_only
+from fundwatch.functions.text import CNPJ_LENGTH, whole_cnpj
 from fundwatch.operators.gates import checks
 from fundwatch.operators.joins import lookup, whole_key
 from fundwatch.operators.profiling import stack
@@ -38,9 +38,8 @@ def with_keys(reports: DataFrame) -> DataFrame:
     A CNPJ without exactly 14 digits becomes null rather than being padded, so that the gate sees it. A
     missing or bad version is 0.
     """
-    digits = digits_only("cnpj_fundo_classe")
     keys = {
-        "class_cnpj": F.when(F.length(digits) == CNPJ_LENGTH, digits),
+        "class_cnpj": whole_cnpj("cnpj_fundo_classe"),
         "reference_date": parse_date("data_referencia"),
         "version": F.coalesce(parse_number("versao"), F.lit(0.0)),
     }
@@ -113,8 +112,12 @@ def file_gate(newest: DataFrame, tolerance: NavTolerance = DEFAULT_NAV_TOLERANCE
         )
     )
     keys_valid = F.col("invalid_cnpjs") + F.col("invalid_dates") == 0
-    too_many_off = exceeds(F.zeroifnull("inconsistent_pct"), tolerance.inconsistent_pct)
-    return per_file.withColumn("passed", keys_valid & ~too_many_off)
+    return per_file.withColumn("passed", keys_valid & ~navs_are_off(tolerance))
+
+
+def navs_are_off(tolerance: NavTolerance = DEFAULT_NAV_TOLERANCE) -> Column:
+    """Whether too many of the NAVs are inconsistent in a file of `file_gate`."""
+    return exceeds(F.zeroifnull("inconsistent_pct"), tolerance.inconsistent_pct)
 
 
 def with_file_verdict(newest: DataFrame, gate: DataFrame) -> DataFrame:
@@ -166,17 +169,19 @@ def restatements(reports: DataFrame) -> DataFrame:
 
 
 def filing_delays(reports: DataFrame, due_days: int = 15) -> DataFrame:
-    """For each month, how many days after its end the classes first filed their typed report on it."""
+    """For each month, how many days after its end, and after their own date, its typed reports were first filed."""
     first_filings = reports.groupBy("class_cnpj", F.trunc("reference_date", "month").alias("month")).agg(
-        F.min(parse_date("data_entrega")).alias("filed_on")
+        F.min(parse_date("data_entrega")).alias("filed_on"), F.min("reference_date").alias("used_from")
     )
-    delay = F.datediff("filed_on", F.last_day("month"))
+    delay, lookahead = F.datediff("filed_on", F.last_day("month")), F.datediff("filed_on", "used_from")
     return first_filings.groupBy("month").agg(
         F.count("*").alias("classes"),
         F.count_if(delay.isNull()).alias("undated_classes"),
         F.count_if(delay > due_days).alias("late_classes"),
         F.avg(delay).alias("mean_delay_days"),
         F.max(delay).alias("max_delay_days"),
+        F.avg(lookahead).alias("mean_lookahead_days"),
+        F.max(lookahead).alias("max_lookahead_days"),
     )
 
 

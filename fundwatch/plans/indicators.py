@@ -15,7 +15,7 @@ from fundwatch.functions import scoring as formulas
 from fundwatch.functions.numbers import cents, cents_change_pct, ratio
 from fundwatch.operators.gates import checks
 from fundwatch.operators.profiling import stack, table_summary
-from fundwatch.operators.selection import top_per_key
+from fundwatch.operators.selection import greatest_value, top_per_key
 from fundwatch.plans.valuation import with_valuation
 from fundwatch.schemas import ACTIVITY, INDICATORS, QUOTE_KEY, VALUATION
 from fundwatch.settings import DEFAULT_SCORING, Scoring
@@ -78,8 +78,14 @@ def with_market_measures(quotes: DataFrame, scoring: Scoring = DEFAULT_SCORING)
 
 def with_scores(quotes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Add the market measures, the score's components, the attention score and its level."""
+    return score_returns(with_returns(quotes), scoring)
+
+
+def score_returns(returns: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """`with_scores` for rows `with_returns`, whose returns may have been adjusted since."""
     return (
-        with_market_measures(quotes, scoring)
+        returns.withColumns(trailing_averages(scoring.window_rows))
+        .withColumns(comparisons(scoring))
         .withColumns(formulas.score_components(scoring))
         .withColumn("attention_score", formulas.attention_score(scoring.weights))
         .withColumn("attention_level", formulas.attention_level(scoring))
@@ -102,11 +108,13 @@ def last_rows(quotes: DataFrame, count: int) -> DataFrame:
 def score_session(
     quotes: DataFrame, on_date: datetime.date | None = None, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
-    """The scored quotes of one session, by default the latest, from just the history that they need."""
-    session = F.lit(on_date or quotes.agg(F.max("trade_date")).first()[0]).cast("date")
-    in_session = F.col("trade_date") == session
-    needed = _needed_history(activity(quotes).filter(F.col("trade_date") <= session), in_session, session, scoring)
-    return with_scores(last_rows(needed, scoring.history_rows + 1), scoring).filter(in_session)
+    """The scored quotes of one session, by default the latest.
+
+    The quotes are scanned once, and each task passes on only as many rows per ticker as a score depends on.
+    """
+    in_session = F.col("trade_date") == (F.lit(on_date) if on_date else greatest_value(quotes, "trade_date"))
+    known = quotes.filter(F.col("trade_date") <= on_date) if on_date else quotes
+    return with_scores(last_rows(activity(known), scoring.history_rows + 1), scoring).filter(in_session)
 
 
 def changed_quotes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -144,16 +152,31 @@ def rescore_changes(stored: DataFrame, incoming: DataFrame, scoring: Scoring = D
     )
 
 
-def check(indicators: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Gate: one row per quote, no report from after its quote, and no score outside 0 to 100."""
+def check(indicators: DataFrame, quotes: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+    """Gate: one row per quote, no report from after its quote, and no score outside 0 to 100.
+
+    With `changed`, only those rows' values are looked at, since the others have passed before.
+    """
+    rows = F.count("*") if changed is None else indicators.agg(F.count("*")).scalar()
     return checks(
-        indicators,
-        row_count_differs_from_quotes=F.abs(F.count("*") - quotes.agg(F.count("*")).scalar()),
+        indicators if changed is None else changed,
+        row_count_differs_from_quotes=F.abs(rows - quotes.agg(F.count("*")).scalar()),
         report_dated_after_quote=F.count_if(F.col("fundamentals_date") > F.col("trade_date")),
         score_out_of_range=F.count_if(~F.col("attention_score").between(0, 100)),
     )
 
 
+def written_figures(indicators: DataFrame) -> DataFrame:
+    """One row with the number of indicator rows, their date range, and how many have a score and a valuation."""
+    return indicators.agg(
+        F.count("*").alias("rows_written"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+        F.count("attention_score").alias("scored"),
+        F.count("price_to_book").alias("valued"),
+    )
+
+
 def completeness(quotes: DataFrame, fundamentals: DataFrame, indicators: DataFrame) -> DataFrame:
     """For the columns that matter most in each of the three tables: how many rows are filled, and out of what."""
     figures = ["nav_per_share", "dividend_yield"]

@@ -41,18 +41,32 @@ def with_valuation(quotes: DataFrame, registry: DataFrame, fundamentals: DataFra
     Reports are given their ticker, rather than quotes their CNPJ. The join so shares its one shuffle with
     the per-ticker windows, and a CNPJ with many tickers, or none, makes no large group.
     """
-    return with_reports(quotes, ticker_classes(registry, "class_cnpj"), fundamentals)
-
-
-def with_reports(quotes: DataFrame, classes: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """`with_valuation` for when `classes`, the one `class_cnpj` of each ticker, is already at hand."""
-    reports = fundamentals.join(classes, "class_cnpj").selectExpr(
+    reports = _by_ticker(fundamentals, registry).selectExpr(
         "ticker", "reference_date AS fundamentals_date", "nav_per_share", "dividend_yield", "holders"
     )
     joined = asof_join(quotes.drop(*VALUATION), reports, "ticker", "trade_date", "fundamentals_date")
     return joined.withColumn("price_to_book", _price_to_book())
 
 
+def stale_tickers(old_registry: DataFrame, registry: DataFrame, changed_reports: DataFrame) -> DataFrame:
+    """(ticker, since) for the tickers whose valuations may have changed from that date on.
+
+    A ticker that has another class, or none any more, is stale from the start, and its `since` is null.
+    """
+    before, now = ticker_classes(old_registry, "class_cnpj"), ticker_classes(registry, "class_cnpj")
+    moved = before.toDF("ticker", "old_cnpj").join(now, "ticker", "full").filter("NOT old_cnpj <=> class_cnpj")
+    reported = changed_reports.join(now, "class_cnpj").select("ticker", "reference_date")
+    causes = reported.union(moved.select("ticker", F.lit(None))).toDF("ticker", "since")
+    return first_per_key(causes, ["ticker"], [F.asc_nulls_first("since")])
+
+
+def revalued(indicators: DataFrame, registry: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """The rows with a fresh valuation, and with whether it `differs` from the one that they had."""
+    tickers = registry.join(indicators.select("ticker").distinct(), "ticker", "left_semi")
+    fresh = with_valuation(indicators.withColumn("old", F.struct(*VALUATION)), tickers, fundamentals)
+    return fresh.withColumn("differs", F.struct(*VALUATION) != F.col("old")).drop("old")
+
+
 def valuation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The indicator rows whose attached report differs between two versions of the table."""
     report = F.struct("fundamentals_date", "nav_per_share", "dividend_yield", "holders")

@@ -1,12 +1,13 @@
 """What the daily refresh returns, in DuckDB SQL: each step's SQL reads the results of the steps before it."""
 
+from fundwatch.functions.text import MISSING_TOKENS
 from fundwatch.queries.alerts_sql import ALERT_GENERATION, IN_LATEST_SESSION
-from fundwatch.queries.fundamentals_sql import FUNDAMENTALS_GATE, FUNDAMENTALS_LOAD
+from fundwatch.queries.fundamentals_sql import FUNDAMENTALS_EXTRACT, FUNDAMENTALS_GATE, FUNDAMENTALS_LOAD
 from fundwatch.queries.indicators_sql import INDICATOR_BUILD
 from fundwatch.queries.matching_sql import TICKER_DRY_RUN
 from fundwatch.queries.quotes_sql import QUOTE_FILE_GATE, QUOTE_LOAD
 from fundwatch.queries.registry_sql import CLASSLESS_SYNC, REGISTRY_CHANGE_LOG, REGISTRY_GATE, REGISTRY_SYNC
-from fundwatch.queries.terms_sql import reading, total
+from fundwatch.queries.terms_sql import date, digits, filled, money, number, reading, total, whole
 from fundwatch.queries.valuation_sql import REGISTRY_WITH_TICKERS
 
 
@@ -15,10 +16,10 @@ def _after_loading(query: str) -> str:
     return reading(query, stored_registry=registry, stored_quotes=QUOTE_LOAD, stored_fundamentals=FUNDAMENTALS_LOAD)
 
 
-def _census(name: str, rows: str, entity: str, date: str = "CAST(NULL AS DATE)") -> str:
+def _census(name: str, rows: str, entity: str, day: str = "CAST(NULL AS DATE)") -> str:
     return f"""
     SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT {entity}) AS entities,
-        min({date}) AS first_date, max({date}) AS last_date
+        min({day}) AS first_date, max({day}) AS last_date
     FROM {rows}
     """
 
@@ -61,19 +62,85 @@ _GATES = [
     _faults("registry", REGISTRY_GATE, "null_ids", "repeated_ids"),
     _faults("quote", QUOTE_FILE_GATE, "null_dates", "repeated_rows"),
     _faults("fundamentals", FUNDAMENTALS_GATE, "invalid_cnpjs", "invalid_dates"),
+    _checks(
+        "fundamentals",
+        FUNDAMENTALS_GATE,
+        blocking=False,
+        inconsistent_nav_files="count(*) FILTER (20 * inconsistent_rows > comparable_rows)",
+    ),
+    _checks(
+        "ticker",
+        f"""SELECT count(*) AS matches FROM ({reading(TICKER_DRY_RUN, stored_registry=REGISTRY_SYNC)})
+        WHERE NOT ambiguous GROUP BY class_id""",
+        blocking=True,
+        classes_matched_twice="count(*) FILTER (matches > 1)",
+    ),
     _checks(
         "ticker",
-        f"SELECT class_id FROM ({TICKER_DRY_RUN}) WHERE NOT ambiguous GROUP BY class_id HAVING count(*) > 1",
+        f"""SELECT count(*) AS matches, count(DISTINCT class_id) AS classes
+        FROM ({reading(TICKER_DRY_RUN, stored_registry=REGISTRY_SYNC)}) WHERE NOT ambiguous GROUP BY ticker""",
+        blocking=True,
+        assigned_differs_from_safe=total("matches - classes"),
+        tickers_on_several_classes="count(*) FILTER (classes > 1)",
+    ),
+    _checks(
+        "quote_load",
+        QUOTE_LOAD,
+        blocking=True,
+        row_count_differs_from_keys="count(*) - count(DISTINCT (ticker, trade_date))",
+    ),
+    _checks(
+        "fundamentals_load",
+        f"SELECT * FROM ({FUNDAMENTALS_EXTRACT}) WHERE file_passed",
         blocking=True,
-        classes_matched_twice="count(*)",
+        invalid_cnpjs="count(*) FILTER (length(class_cnpj) <> 14)",
+        invalid_dates="count(*) - count(reference_date)",
+        repeated_keys="count(*) - count(DISTINCT (file_id, class_cnpj, reference_date))",
     ),
     _checks(
         "indicator",
-        INDICATOR_BUILD,
+        _after_loading(f"SELECT *, (SELECT count(*) FROM stored_quotes) AS quotes FROM ({INDICATOR_BUILD})"),
         blocking=True,
-        row_count_differs_from_quotes="abs(count(*) - (SELECT count(*) FROM stored_quotes))",
+        row_count_differs_from_quotes="abs(count(*) - coalesce(max(quotes), 0))",
         report_dated_after_quote="count(*) FILTER (fundamentals_date > trade_date)",
         score_out_of_range="count(*) FILTER (attention_score NOT BETWEEN 0 AND 100)",
     ),
+    _checks("alert", QUOTE_LOAD, blocking=True, no_indicators="CAST(count(*) = 0 AS BIGINT)"),
+    _checks(
+        "alert",
+        _after_loading(ALERT_GENERATION),
+        blocking=True,
+        alert_without_score="count(*) - count(attention_score)",
+        alert_below_top_levels="count(*) FILTER (attention_level NOT IN ('ALTO', 'MUITO ALTO'))",
+    ),
 ]
 QUALITY_REPORT = f"SELECT *, violations = 0 AS passed FROM ({'UNION ALL'.join(_GATES)})"
+
+
+def _cells(table: str, *other_columns: str) -> str:
+    return f"""
+    SELECT '{table}' AS source_table, * FROM (
+        UNPIVOT (SELECT * EXCLUDE ({", ".join(other_columns)}) FROM {table})
+        ON COLUMNS(* EXCLUDE (row_ord)) INTO NAME column_name VALUE raw_value
+    )
+    """
+
+
+_CELLS = [
+    _cells("class_snapshots", "snapshot_date", "id_registro_classe", "id_registro_fundo", "codigo_cvm"),
+    _cells("fund_snapshots", "snapshot_date", "id_registro_fundo"),
+    _cells("monthly_reports", "file_id", "file_name"),
+]
+SOURCE_VALUE_AUDIT = f"""
+SELECT source_table, row_ord, column_name,
+    CASE WHEN raw_value IN {MISSING_TOKENS} THEN 'marker' WHEN CASE
+        WHEN starts_with(column_name, 'data_') THEN {date("raw_value")} IS NULL
+        WHEN column_name = 'cnpj_fundo_classe' THEN length({digits("raw_value")}) <> 14
+        WHEN starts_with(column_name, 'cnpj_') THEN {digits("raw_value")} = ''
+        WHEN column_name IN ('patrimonio_liquido', 'valor_ativo') THEN {money("raw_value")} IS NULL
+        WHEN column_name = 'total_numero_cotistas' THEN {whole("raw_value")} IS NULL
+        WHEN source_table = 'monthly_reports' THEN {number("raw_value")} IS NULL
+    END THEN 'unreadable' END AS reason, raw_value
+FROM ({"UNION ALL".join(_CELLS)})
+WHERE reason IS NOT NULL AND {filled("raw_value")} IS NOT NULL
+"""

@@ -1,16 +1,21 @@
-"""The dashboard's market page and fund page."""
+"""The dashboard's market page and fund page.
+
+On an output folder these reports read the written indicators and alerts, so they show an alert that was kept after
+a correction. On a plain input folder they score the stored quotes themselves.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwatch.jobs.dashboard import publish_fund_page, publish_market_page
-from fundwatch.jobs.indicators import all_indicators, session_indicators
+from fundwatch.jobs.alerts import session_alerts
+from fundwatch.jobs.dashboard import publish_fund_page, publish_market_page, publish_reports
+from fundwatch.jobs.indicators import current_indicators, latest_indicators, latest_scores
+from fundwatch.jobs.replay import replay_days
 from fundwatch.jobs.run import Run
-from fundwatch.plans import alerts, dashboard, indicators
-from fundwatch.schemas import FUND_PROFILE, FUNDAMENTALS, QUOTES, REGISTRY
+from fundwatch.plans import alerts, dashboard
+from fundwatch.schemas import FUND_PROFILE, INDICATORS, QUOTE_LINES
 from fundwatch.settings import DEFAULT_SCORING, Scoring
-from fundwatch.sources.inputs import Inputs
 
 
 def market_radar(
@@ -25,8 +30,26 @@ def market_radar(
     The headline is exactly one row of funds, top score and alert counts, with zeros on a quiet day. The top funds
     and the alert reasons are written from the same rows, so the page agrees with itself.
     """
+    return publish_market_page(Run(spark, input_dir, output_dir, run_time, scoring))
+
+
+def session_report(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    scoring: Scoring = DEFAULT_SCORING,
+) -> DataFrame:
+    """Write all dashboard reports from the written tables, and return each session's validation figures.
+
+    One row per session with its quotes, indicators, scores and alerts. An alert is outdated if corrected quotes no
+    longer call for it, and missed if they call for one that no run raised. Nothing is scored again. Quote files in
+    the input folder that the tables do not have yet are first taken in, as by `daily_replay`.
+    """
     run = Run(spark, input_dir, output_dir, run_time, scoring)
-    return publish_market_page(run, session_indicators(run, run.rows(QUOTES)))
+    if run.inputs.has(QUOTE_LINES.name):
+        replay_days(run)
+    return publish_reports(run)
 
 
 def fund_profile(
@@ -42,7 +65,7 @@ def fund_profile(
     missed the latest session still has current figures.
     """
     run = Run(spark, input_dir, output_dir, run_time, scoring)
-    publish_fund_page(run, all_indicators(run))
+    publish_fund_page(run, current_indicators(run))
     return run.rows(FUND_PROFILE)
 
 
@@ -52,7 +75,7 @@ def top_attention(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAUL
     The day's reading list, whether or not anything alerts. Funds are ranked by the full score, then by ticker,
     and only afterwards rounded for display.
     """
-    return dashboard.top_attention(_leaders(Inputs(spark, input_dir), scoring))
+    return dashboard.top_attention(latest_indicators(Run(spark, input_dir, scoring=scoring)))
 
 
 def top_alerts(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
@@ -60,7 +83,8 @@ def top_alerts(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_S
 
     Ranked by the full score, then by ticker. The numbers are rounded as in the message. No table changes.
     """
-    return dashboard.top_alerts(alerts.build(_leaders(Inputs(spark, input_dir), scoring), scoring))
+    run = Run(spark, input_dir, scoring=scoring)
+    return dashboard.top_alerts(session_alerts(run, latest_indicators(run)))
 
 
 def alerts_by_type(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
@@ -69,10 +93,7 @@ def alerts_by_type(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAU
     One row per alert type that occurs, the most frequent first, which tells a day of price moves from one of
     heavy trading. A quiet session gives no rows.
     """
-    session = indicators.score_session(Inputs(spark, input_dir)[QUOTES], scoring=scoring)
-    return dashboard.alerts_by_type(alerts.classify(session, scoring))
-
-
-def _leaders(inputs: Inputs, scoring: Scoring) -> DataFrame:
-    session = indicators.score_session(inputs[QUOTES], scoring=scoring)
-    return dashboard.valued_leaders(session, inputs[REGISTRY], inputs[FUNDAMENTALS])
+    run = Run(spark, input_dir, scoring=scoring)
+    session = latest_scores(run)
+    raised = session_alerts(run, session) if run.written(INDICATORS) else alerts.classify(session, scoring)
+    return dashboard.alerts_by_type(raised)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwatch.jobs.fundamentals import extract_fundamentals, load_fundamentals
+from fundwatch.jobs.fundamentals import extract_fundamentals, judge_files, load_fundamentals
 from fundwatch.jobs.run import Run
 from fundwatch.plans import fundamentals
 from fundwatch.schemas import FUNDAMENTALS, MONTHLY_REPORTS, REGISTRY, REPORT_KEY
@@ -19,7 +19,8 @@ def fundamentals_extract(spark: SparkSession, input_dir: str, output_dir: str |
     One row per file, class and report date, all figures from the highest version, and from the later row on a
     tie. Rows without a whole CNPJ or a date are left out. Failing files are returned, with `file_passed` false.
     """
-    return extract_fundamentals(Run(spark, input_dir, output_dir))
+    run = Run(spark, input_dir, output_dir)
+    return extract_fundamentals(run, judge_files(run, run.inputs[MONTHLY_REPORTS]))
 
 
 def fundamentals_load(
@@ -74,7 +75,8 @@ def report_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
 def filing_delays(spark: SparkSession, input_dir: str) -> DataFrame:
     """How late each month's reports were filed, which shows how far a valuation by report month looks ahead.
 
-    One row per month, counting days from its end to each class's first filing. After 15 days a class is late.
+    One row per month. The delay runs from its end to each class's first filing, and after 15 days a class is late.
+    The look-ahead runs from the report's own date, on which the daily valuation starts to use it.
     """
     return fundamentals.filing_delays(fundamentals.valid_reports(Inputs(spark, input_dir)[MONTHLY_REPORTS]))
 

@@ -107,9 +107,11 @@ GROUP BY r.class_cnpj, r.reference_date, r.holders
 FILING_DELAYS = f"""
 SELECT month, count(*) AS classes, count(*) - count(delay) AS undated_classes,
     count(*) FILTER (delay > 15) AS late_classes, avg(delay) AS mean_delay_days,
-    CAST(max(delay) AS INTEGER) AS max_delay_days
+    CAST(max(delay) AS INTEGER) AS max_delay_days, avg(lookahead) AS mean_lookahead_days,
+    CAST(max(lookahead) AS INTEGER) AS max_lookahead_days
 FROM (
-    SELECT CAST(date_trunc('month', reference_date) AS DATE) AS month, min(filed_on - last_day(reference_date)) AS delay
+    SELECT CAST(date_trunc('month', reference_date) AS DATE) AS month,
+        min(filed_on - last_day(reference_date)) AS delay, min(filed_on) - min(reference_date) AS lookahead
     FROM ({VALID_REPORTS}) GROUP BY class_cnpj, month
 )
 GROUP BY month

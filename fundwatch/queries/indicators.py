@@ -62,26 +62,26 @@ def incremental_indicators(
     return affected.select(*QUOTE_KEY, "change", "close", *SIGNALS, "volatility", *SCORE)
 
 
-def market_indicators(spark: SparkSession, input_dir: str) -> DataFrame:
+def market_indicators(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Each quote's return, trailing averages, relative activity, liquidity, volatility and z-score.
 
     A fund is measured against its own 20 preceding quotes, whatever the gaps between them, so that a busy day
     means the same for a small fund as for a large one. A measure that lacks history or a divisor is null.
     """
-    measured = indicators.with_market_measures(Inputs(spark, input_dir)[QUOTES])
+    measured = indicators.with_market_measures(Inputs(spark, input_dir)[QUOTES], scoring)
     return measured.selectExpr(*QUOTE_KEY, *ACTIVITY, *MARKET_MEASURES)
 
 
-def attention_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def attention_scores(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Each quote's attention score from 0 to 100, with its components and level.
 
     An unusual price move gives up to 50 points, turnover 25, trades 15 and liquidity 10. A quote whose move
     cannot be judged, such as a ticker's first three, has no score rather than a low one.
     """
-    return indicators.with_scores(Inputs(spark, input_dir)[QUOTES]).select(*QUOTE_KEY, *COMPONENTS, *SCORE)
+    return indicators.with_scores(Inputs(spark, input_dir)[QUOTES], scoring).select(*QUOTE_KEY, *COMPONENTS, *SCORE)
 
 
-def stored_table_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def stored_table_summary(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """The size, date range and completeness of the quotes, the fundamentals and their indicators.
 
     One row per table and key figure, with the table's totals repeated. Quotes and indicators must agree in their
@@ -89,4 +89,5 @@ def stored_table_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, input_dir)
     quotes, fundamentals = inputs[QUOTES], inputs[FUNDAMENTALS]
-    return indicators.completeness(quotes, fundamentals, indicators.build(quotes, inputs[REGISTRY], fundamentals))
+    built = indicators.build(quotes, inputs[REGISTRY], fundamentals, scoring)
+    return indicators.completeness(quotes, fundamentals, built)

@@ -10,17 +10,20 @@ def _saturated(value: str, cap: int) -> str:
     return f"CASE WHEN {value} IS NOT NULL THEN least(1, ln(1 + greatest({value}, 0)) / ln(1 + {cap})) END"
 
 
-def scored_quotes(window_rows: int = 20, weights: tuple[int, int, int, int] = (50, 25, 15, 10)) -> str:
-    """Every stored quote with its market measures, score components, score and level."""
+def scored_quotes(
+    window_rows: int = 20,
+    weights: tuple[int, int, int, int] = (50, 25, 15, 10),
+    closes: tuple[str, str] = ("close", "prev_close"),
+) -> str:
+    """Every stored quote with its market measures, score components, score and level. A return compares `closes`."""
     move, turnover, trades, liquidity = weights
     points = f"""{move} * move_component + {turnover} * turnover_component + {trades} * trades_component
         + {liquidity} * liquidity_component"""
     ease = f"70 * {_saturated('avg_turnover', 1_000_000)} + 30 * {_saturated('avg_trades', 1_000)}"
     return f"""
     WITH returns AS (
-        SELECT *, {change_pct("close", "prev_close")} AS return_pct
-        FROM (SELECT ticker, trade_date, close, turnover, trades,
-            lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close FROM stored_quotes)
+        SELECT *, {change_pct(*closes)} AS return_pct
+        FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close FROM stored_quotes)
     ),
     averages AS (
         SELECT *, avg(turnover) OVER w AS avg_turnover, avg(trades) OVER w AS avg_trades,

@@ -1,58 +1,65 @@
 """The market as a whole, and studies of how its funds behave."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fundwatch.jobs.indicators import latest_scores
 from fundwatch.jobs.learning import train_next_alert_model
 from fundwatch.jobs.run import Run
-from fundwatch.plans import learning, market, research
-from fundwatch.plans.indicators import score_session, with_scores
-from fundwatch.schemas import QUOTES, REGISTRY
+from fundwatch.operators.merge import upsert
+from fundwatch.plans import learning, market, research, splits
+from fundwatch.plans.indicators import activity, with_scores
+from fundwatch.schemas import ADJUSTED_HISTORY, EXTRA_QUOTES, INDICATORS, QUOTES, REGISTRY
+from fundwatch.settings import DEFAULT_SCORING, Scoring
 from fundwatch.sources.inputs import Inputs
 
 
-def level_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def level_distribution(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """The scored quotes of all history, counted by attention level.
 
     One row per level that occurs. If the top levels are not rare, their thresholds are too low.
     """
-    return market.level_distribution(with_scores(Inputs(spark, input_dir)[QUOTES]))
+    inputs = Inputs(spark, input_dir)
+    scored = inputs[INDICATORS] if inputs.written(INDICATORS) else with_scores(inputs[QUOTES], scoring)
+    return market.level_distribution(scored)
 
 
-def score_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def score_quartiles(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """The exact spread of attention scores in the latest session.
 
     Exactly one row with the count, interpolated quartiles and maximum, which tells whether a high score stands
     alone or the whole market is restless.
     """
-    return market.score_quartiles(score_session(Inputs(spark, input_dir)[QUOTES]))
+    return market.score_quartiles(latest_scores(Run(spark, input_dir, scoring=scoring)))
 
 
-def approx_score_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_score_percentiles(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Approximate score percentiles of every session, to calibrate the level thresholds.
 
     One row per session with a score. The count and the maximum are exact; a percentile is off by at most a
     thousandth of the session's scores in rank.
     """
-    return market.score_percentile_sketches(with_scores(Inputs(spark, input_dir)[QUOTES]))
+    return market.score_percentile_sketches(with_scores(Inputs(spark, input_dir)[QUOTES], scoring))
 
 
-def market_breadth(spark: SparkSession, input_dir: str) -> DataFrame:
+def market_breadth(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Each session's risers, fallers, turnover and typical return.
 
     One row per session, with the exact median return, the return weighted by turnover, and the number of alerts.
     It shows whether a fund moved alone or with the market.
     """
-    return market.breadth(with_scores(Inputs(spark, input_dir)[QUOTES]))
+    return market.breadth(with_scores(Inputs(spark, input_dir)[QUOTES], scoring))
 
 
-def administrator_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
+def administrator_exposure(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """How classes, net assets, trading and alerts concentrate among administrators.
 
     One row per administrator of the present classes, as stored, with unknown ones as one group. Trouble at one
     firm would touch all of these funds. Quotes count only where their ticker has a single class.
     """
     inputs = Inputs(spark, input_dir)
-    return market.administrator_exposure(inputs[REGISTRY], with_scores(inputs[QUOTES]))
+    return market.administrator_exposure(inputs[REGISTRY], with_scores(inputs[QUOTES], scoring))
 
 
 def trading_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -82,13 +89,32 @@ def robust_return_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     return research.robust_baselines(Inputs(spark, input_dir)[QUOTES])
 
 
-def suspected_splits(spark: SparkSession, input_dir: str) -> DataFrame:
+def suspected_splits(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Price jumps that look like share splits, and whether each one raised an alert.
 
-    Prices are not adjusted, so a split passes for a crash. One row per quote whose close is within 5 percent of a
-    whole multiple or fraction of the close before.
+    Prices are not adjusted, so a split passes for a crash. One row per quote whose close is nearly a whole multiple
+    or fraction of the close before. The folder's `extra_quotes`, if it has any, are searched with the stored ones.
+    """
+    return splits.suspected(with_scores(_searched_for_splits(Inputs(spark, input_dir)), scoring))
+
+
+def split_adjusted_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    scoring: Scoring = DEFAULT_SCORING,
+) -> DataFrame:
+    """Write a price history adjusted for the suspected splits, and show which alerts they caused or hid.
+
+    One row per quote that `suspected_splits` examines, in the units of its ticker's last close, and scored with and
+    without the adjustment. A split causes an alert on its own day, and hides later ones by inflating the deviation.
+    The history is the table `adjusted_history`; the stored quotes stay as they are.
     """
-    return research.suspected_splits(with_scores(Inputs(spark, input_dir)[QUOTES]))
+    run = Run(spark, input_dir, output_dir, run_time, scoring)
+    adjusted = splits.adjusted_history(_searched_for_splits(run.inputs), scoring)
+    run.table(ADJUSTED_HISTORY).replace(run.stamped(adjusted, ADJUSTED_HISTORY))
+    return run.rows(ADJUSTED_HISTORY)
 
 
 def correlated_fund_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -100,21 +126,29 @@ def correlated_fund_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return research.comoving_pairs(Inputs(spark, input_dir)[QUOTES])
 
 
-def fund_behaviour_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+def fund_behaviour_clusters(spark: SparkSession, input_dir: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Up to five peer groups of funds that are alike in liquidity, volatility, attention and trading frequency.
 
     One row per ticker with at least ten scores, grouped by k-means on the four standardised features. The
     `cluster` numbers are mere labels and may differ between runs.
     """
     quotes = Inputs(spark, input_dir)[QUOTES]
-    return learning.peer_groups(learning.behaviour(with_scores(quotes), quotes))
+    return learning.peer_groups(learning.behaviour(with_scores(quotes, scoring), quotes))
 
 
-def next_attention_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def next_attention_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, scoring: Scoring = DEFAULT_SCORING
+) -> DataFrame:
     """Learn which funds tend to raise an alert the next time they trade, and predict the last 20 sessions.
 
     A logistic regression is trained on the earlier sessions and saved with the run. One row per held-out quote,
     with what happened and the predicted chance. The log compares it with the bare score and the base rate.
     """
-    run = Run(spark, input_dir, output_dir)
+    run = Run(spark, input_dir, output_dir, scoring=scoring)
     return train_next_alert_model(run, run.rows(QUOTES))
+
+
+def _searched_for_splits(inputs: Inputs) -> DataFrame:
+    """The stored and the extra quotes. Should both have a ticker and date, the stored quote counts."""
+    stored = activity(inputs[QUOTES])
+    return upsert(inputs[EXTRA_QUOTES], stored, QUOTES.key) if inputs.has(EXTRA_QUOTES.name) else stored

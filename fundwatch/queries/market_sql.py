@@ -2,7 +2,7 @@
 
 from fundwatch.queries.alerts_sql import IN_LATEST_SESSION
 from fundwatch.queries.indicators_sql import SCORED_QUOTES, scored_quotes
-from fundwatch.queries.terms_sql import change_pct, rounded, total
+from fundwatch.queries.terms_sql import change_pct, reading, rounded, total
 from fundwatch.queries.valuation_sql import SOLE_CLASSES
 
 LEVEL_DISTRIBUTION = f"""
@@ -83,10 +83,41 @@ SELECT ticker, returns, returns - len(kept) AS outliers, rounds, list_avg(kept)
 FROM passes QUALIFY rounds = max(rounds) OVER (PARTITION BY ticker)
 """
 
+_SEARCHED = """
+SELECT ticker, trade_date, close, turnover, trades FROM stored_quotes
+UNION ALL
+SELECT ticker, trade_date, close, turnover, trades FROM extra_quotes ANTI JOIN stored_quotes USING (ticker, trade_date)
+"""
+_SCORED_SEARCHED = reading(SCORED_QUOTES, stored_quotes=_SEARCHED)
+
 SUSPECTED_SPLITS = f"""
 SELECT ticker, trade_date, CASE WHEN close < prev_close THEN 'split' ELSE 'reverse_split' END AS event,
-    {rounded("greatest(close, prev_close) / least(close, prev_close)", 0)} AS factor, prev_close, close,
-    coalesce(attention_score >= 60, false) AS raised_alert
-FROM (SELECT * FROM ({SCORED_QUOTES}) WHERE close > 0 AND prev_close > 0 OFFSET 0)
-WHERE factor >= 2 AND abs(greatest(close, prev_close) / least(close, prev_close) / factor - 1) < 0.05 + 1e-9
+    {rounded("multiple", 0)} AS factor, prev_close, close, coalesce(attention_score >= 60, false) AS raised_alert
+FROM (
+    SELECT *, greatest(close, prev_close) / least(close, prev_close) AS multiple
+    FROM ({_SCORED_SEARCHED}) WHERE close > 0 AND prev_close > 0 OFFSET 0
+)
+WHERE factor >= 2 AND (abs(multiple - factor) < 0.1 + 1e-9
+    OR factor IN (4, 5, 8, 10, 20, 25, 50, 100) AND abs(multiple / factor - 1) < 0.03 + 1e-9)
+"""
+
+_WITH_SHARES = f"""
+SELECT q.*, CAST(CASE event WHEN 'split' THEN factor ELSE 1 END AS INTEGER) AS new_shares,
+    CAST(CASE event WHEN 'reverse_split' THEN factor ELSE 1 END AS INTEGER) AS old_shares
+FROM ({_SEARCHED}) q LEFT JOIN ({SUSPECTED_SPLITS}) USING (ticker, trade_date)
+"""
+_ADJUSTED_SCORES = scored_quotes(closes=("close * new_shares", "prev_close * old_shares"))
+
+SPLIT_ADJUSTED_HISTORY = f"""
+SELECT ticker, trade_date, close, adjustment, close * adjustment AS adjusted_close, return_pct, volatility,
+    attention_score, unadjusted_score,
+    CASE WHEN attention_score >= 60 AND unadjusted_score >= 60 THEN 'kept' WHEN attention_score >= 60 THEN 'hidden'
+        WHEN unadjusted_score >= 60 THEN 'caused' END AS alert_effect
+FROM (
+    SELECT *, coalesce(product(old_shares / new_shares) OVER later, 1) AS adjustment
+    FROM ({reading(_ADJUSTED_SCORES, stored_quotes=_WITH_SHARES)})
+    WINDOW later AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)
+JOIN (SELECT ticker, trade_date, attention_score AS unadjusted_score FROM ({_SCORED_SEARCHED}))
+    USING (ticker, trade_date)
 """

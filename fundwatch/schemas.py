@@ -117,6 +117,9 @@ VALUATION = {
 SCORE = {"attention_score": "double", "attention_level": "string"}
 SIGNALS = _all("double", "return_pct return_zscore rel_turnover rel_trades liquidity_score")
 
+# Further tickers' quotes, which may stand beside the stored ones for the search for splits.
+EXTRA_QUOTES = SourceSpec("extra_quotes", QUOTE_KEY | ACTIVITY)
+
 # Stored tables.
 
 
@@ -216,6 +219,25 @@ FUND_PROFILE = TableSpec(
     },
     key=tuple(QUOTE_KEY),
 )
+ALERT_RUNS = TableSpec(
+    "alert_runs", {**QUOTE_KEY, **_all("date", "first_run last_run")}, key=tuple(QUOTE_KEY), dated_by="trade_date"
+)
+ADJUSTED_HISTORY = TableSpec(
+    "adjusted_history",
+    {
+        **QUOTE_KEY,
+        "close": MONEY,
+        **_all("double", "adjustment adjusted_close return_pct volatility attention_score unadjusted_score"),
+        "alert_effect": "string",
+    },
+    key=tuple(QUOTE_KEY),
+    dated_by="trade_date",
+)
+# Ledgers of landed files. `basis` stands for whatever else decided what a file gave, such as the listing.
+_LEDGER = {"file_id": "bigint", "row_count": "bigint", "basis": "string", "outcome": "string"}
+QUOTE_FILES = TableSpec("quote_files", _LEDGER, key=("file_id",))
+REPORT_FILES = TableSpec("report_files", _LEDGER, key=("file_id",))
+REPLAYED_FILES = TableSpec("replayed_files", {"file_id": "bigint", "day": "date"}, key=("file_id",))
 ARCHIVE_QUOTES = TableSpec(
     "archive_quotes",
     {"archive_id": "bigint", "line_number": "bigint", **QUOTE_RECORD},

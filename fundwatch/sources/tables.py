@@ -23,7 +23,7 @@ from fundwatch.schemas import Columns, TableSpec, ddl
 from fundwatch.sources.filesystem import FileSystem
 
 Audit = Callable[[DataFrame], None]
-Progress = int | str | None
+Progress = int | str | dict | None
 
 # A period is a number such as 202503 for a month, or 202500 for a whole year.
 _PERIOD = "period"
@@ -76,9 +76,14 @@ class Table:
         """The progress mark saved last."""
         return self._current().progress
 
-    def read(self) -> DataFrame:
-        """The rows of the current version."""
-        current = self._current()
+    @property
+    def version(self) -> int:
+        """The number of the current version, which is 0 until one is published."""
+        return self._current().number
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the current one."""
+        current = self._numbered(version) if version else self._current()
         return self._seed() if self._seed and not current.number else self._scan(current.folders)
 
     def read_latest_period(self) -> DataFrame:
@@ -89,6 +94,31 @@ class Table:
         month = max((period for period in periods if _year(period) == year), default=None)
         return self._scan(_folders_of([year, month], folders))
 
+    def read_months_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of a dated table in the months that `rows` fall in, without opening other years' files."""
+        months = self._months_of(rows)
+        folders = _folders_of([*months, *map(_year, months)], self._current().folders)
+        return self._scan(folders).filter(self._month_of_row().isin(months))
+
+    def changed_since(self, version: int, columns: Sequence[str]) -> DataFrame:
+        """The distinct rows, in `columns`, that an earlier version did not have. Only rewritten files are read."""
+        then, now = set(self._numbered(version).folders), set(self._current().folders)
+        return self._scan(sorted(now - then)).select(*columns).subtract(self._scan(sorted(then - now)).select(*columns))
+
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the newest versions names. While a writer is at work, its own is one."""
+        kept = range(self.version, 0, -1)[: max(keep_versions, 1)]
+        used = {folder for number in kept for folder in self._numbered(number).folders}
+        writes = [f"data/{name}" for name in self._files.names(f"{self.location}/data")]
+        folders = [folder for write in writes for folder in self._period_folders(write) or [write]]
+        return [f"{self.location}/{folder}" for folder in folders if folder not in used]
+
+    def advance(self, progress: Progress) -> None:
+        """Save a progress mark without touching any row."""
+        current = self._current()
+        if progress != current.progress:
+            self._publish(current, current.folders, None, progress)
+
     def create(self) -> None:
         """Publish the seed as the first version, unless there is one."""
         if not self.exists:
@@ -126,7 +156,10 @@ class Table:
         if not self.spec.dated_by:
             self._publish(current, self._write(combine(self.read())), audit, progress)
             return
-        months = [month for (month,) in rows.select(self._month_of_row()).distinct().collect()]
+        months = self._months_of(rows)
+        if current.number and not months:
+            self.advance(current.progress if progress is None else progress)
+            return
         years = sorted(set(map(_year, months)))
         monthly, yearly = _folders_of(months, current.folders), _folders_of(years, current.folders)
         unsplit = self._scan(yearly) if current.number else self._stored(self.read())
@@ -149,9 +182,13 @@ class Table:
         while not is_missing(beyond):
             beyond *= 2
         newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-        if not newest:
-            return _Version(number=0, folders=[], progress=None)
-        return _Version(**json.loads(self._files.read_text(self._version_file(newest))))
+        return self._numbered(newest) if newest else _Version(number=0, folders=[], progress=None)
+
+    def _numbered(self, number: int) -> _Version:
+        return _Version(**json.loads(self._files.read_text(self._version_file(number))))
+
+    def _months_of(self, rows: DataFrame) -> list[int]:
+        return [month for (month,) in rows.select(self._month_of_row()).distinct().collect()]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -176,7 +213,11 @@ class Table:
         year = F.year(self.spec.dated_by) * 100
         period = F.when(year.isin(list(split_years)), self._month_of_row()).otherwise(year)
         self._stored(rows).withColumn(_PERIOD, period).write.partitionBy(_PERIOD).parquet(path)
-        return [f"{folder}/{name}" for name in self._files.names(path) if name.startswith(f"{_PERIOD}=")]
+        return self._period_folders(folder)
+
+    def _period_folders(self, folder: str) -> list[str]:
+        names = self._files.names(f"{self.location}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PERIOD}=")]
 
     def _publish(self, previous: _Version, folders: list[str], audit: Audit | None, progress: Progress) -> None:
         if audit:
@@ -187,6 +228,20 @@ class Table:
         self._files.create_text(self._version_file(version.number), json.dumps(version._asdict()))
 
 
+def unused_folders(spark: SparkSession, input_dir: str, keep_versions: int) -> DataFrame:
+    """The data folders of an output folder that none of their table's newest versions needs.
+
+    Nothing is deleted here: hand the list to your own retention job, at a time when no run is writing. Keep the
+    versions since the last refresh, from which the next one works out what has changed.
+    """
+    rows = []
+    for name in FileSystem(spark, input_dir).names(input_dir):
+        table = Table(spark, f"{input_dir}/{name}", TableSpec(name, columns={}, key=()))
+        if table.exists:
+            rows += [(name, folder) for folder in table.unused_folders(keep_versions)]
+    return spark.createDataFrame(rows, "table_name string, folder string")
+
+
 def _period_of_folder(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

@@ -6,25 +6,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.functions.text import missing_to_null
-from fundwatch.operators.gates import require_columns
+from fundwatch.operators.gates import MissingColumnsError, require_columns
 from fundwatch.schemas import Columns, ddl
+from fundwatch.sources.scratch import staged
 
 LATIN_1 = "ISO-8859-1"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A file whose fields may span lines is read by one task, so hand-off files are kept moderate in size.
 HANDOFF_ROWS_PER_FILE = 1_000_000
+# An edited file is searched for the wanted columns among its first so many.
+_EDITED_WIDTH = 64
 
 
-def write_handoff(df: DataFrame, folder: str) -> None:
-    """Write UTF-8 CSV files to a new folder, each with the byte order mark that spreadsheets need."""
-    first = df.columns[0]
-    marked = df.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    marked.write.option("maxRecordsPerFile", HANDOFF_ROWS_PER_FILE).csv(
+def write_handoff(df: DataFrame, folder: str, file_per: str | None = None, null_as: str = "") -> None:
+    """Write UTF-8 CSV files to a new folder, each with the byte order mark that spreadsheets need.
+
+    With `file_per`, each value of that column gets a single file, in a folder of its own.
+    """
+    if file_per:
+        df = df.withColumn("part", F.col(file_per)).repartition("part")
+    writer = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0]).write
+    writer = writer.partitionBy("part") if file_per else writer.option("maxRecordsPerFile", HANDOFF_ROWS_PER_FILE)
+    writer.csv(
         folder,
         header=True,
         escape='"',
         lineSep="\n",
         emptyValue="",
+        nullValue=null_as,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
@@ -43,6 +52,28 @@ def read_handoff(spark: SparkSession, folder: str, columns: Columns) -> DataFram
     return typed.select(*columns)
 
 
+def read_edited(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Read `source_file` and the given columns, as text, from the hand-off files in and below a folder.
+
+    People may have edited the files, so each one's own header says where its columns are, and a marker of a missing
+    value is null. A column that any file lacks is an error.
+    """
+    layout = ddl({f"field{index}": "string" for index in range(_EDITED_WIDTH)})
+    records = spark.read.csv(folder, layout, escape='"', multiLine=True, recursiveFileLookup=True)
+    position = F.monotonically_increasing_id().alias("at")
+    records = staged(records.select(_source_file(), position, F.array("*").alias("fields")))
+    names = F.transform(F.min_by("fields", "at"), lambda name: F.lower(F.btrim(name, F.lit(f"{BYTE_ORDER_MARK} "))))
+    places = {name: F.nullif(F.array_position(F.col("names"), name), F.lit(0)).cast("int") for name in columns}
+    headers = records.groupBy("source_file").agg(F.min("at").alias("header_at"), names.alias("names"))
+    headers = staged(headers.withColumns(places).drop("names"))
+
+    lacking = headers.agg(*[F.count_if(F.isnull(name)) for name in columns]).first()
+    if any(lacking):
+        raise MissingColumnsError(folder, [name for name, files in zip(columns, lacking) if files])
+    values = [missing_to_null(F.element_at("fields", F.col(name))).alias(name) for name in columns]
+    return records.join(headers, "source_file").filter("at > header_at").select("source_file", *values)
+
+
 def read_regulator_csv(
     spark: SparkSession, path: str, required: Sequence[str] = (), missing_tokens: Sequence[str] = ()
 ) -> DataFrame:

@@ -17,22 +17,27 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+class _Folders(dict):
+    """Looks for the shared samples only when a test asks for one."""
+
+    def __missing__(self, name):
+        return str(Path(os.environ["TEST_DATA_DIR"], {"sample": "sf0.01", "large": "sf0.1"}[name]))
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Input folders by name: two shared samples, a small market full of odd rows, and tables without rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(samples / "sf0.01"),
-        "large": str(samples / "sf0.1"),
-        "odd": write_inputs(tmp_path_factory.mktemp("odd"), **odd_market(seed=1)),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        odd=write_inputs(tmp_path_factory.mktemp("odd"), **odd_market(seed=1)),
+        empty=write_inputs(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

@@ -11,7 +11,7 @@ from fundwatch.plans import indicators, quotes, research
 from fundwatch.schemas import FUNDAMENTALS, QUOTES, REGISTRY
 from fundwatch.sources.inputs import Inputs
 from fundwatch.sources.scratch import staged
-from tests.support.builders import quote_record
+from tests.support.builders import day, quote_record
 
 # Makes small test data behave like large data: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -56,10 +56,10 @@ def test_scores_read_only_the_columns_they_need(inputs):
     assert set(re.findall(r"(\w+)#", scanned)) == {"ticker", "trade_date", "close", "turnover", "trades"}
 
 
-def test_one_sessions_history_is_pruned_at_the_scan(inputs):
-    plan = final_plan(indicators.score_session(inputs[QUOTES]))
-    assert len(re.findall(r"PushedFilters: \[[^\]]*Than(OrEqual)?\(trade_date", plan)) == 2
-    assert re.search("BroadcastHashJoin .*LeftSemi", plan)
+def test_one_session_shuffles_only_each_tickers_last_rows(inputs):
+    plan = final_plan(indicators.score_session(inputs[QUOTES], day(10)))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*22, Partial", plan)
 
 
 def test_a_merge_drops_losing_rows_before_the_shuffle(spark):

@@ -14,7 +14,7 @@ from fundwatch.schemas import FUND_SNAPSHOTS, TableSpec
 from fundwatch.sources import scratch
 from fundwatch.sources.database import Database
 from fundwatch.sources.inputs import conform
-from fundwatch.sources.tables import Table
+from fundwatch.sources.tables import Table, unused_folders
 from fundwatch.sources.text_files import read_handoff, read_quote_lines, read_regulator_csv, write_handoff
 from tests.support.builders import STORED_AT, day, frame, fund_row, quote_record
 from tests.support.compare import tuples
@@ -145,12 +145,16 @@ def test_database_upsert_is_whole_or_nothing(spark):
     database = Database.in_process(spark)
     upsert(("a", day(1), "first"), ("A", day(2), "ação  "))
     upsert(*[("a", day(1), None)] * 2)
-    with pytest.raises(Exception, match="duplicate key"):
+    long = ("a" + " " * 40_000, day(1), "x" * 40_000)
+    upsert(long)
+    with pytest.raises(GateError, match="conflicting_keys=1"):
         upsert(("A", day(2), "one"), ("A", day(2), "other"))
-    with pytest.raises(GateError, match="note_too_long"):
-        upsert(("b", day(1), "x" * 40_000))
+    # The database refuses this one only after the old row has been deleted.
+    unknown_column = spark.createDataFrame([("A", day(2), 1)], "name string, day date, surprise int")
+    with pytest.raises(Exception, match="surprise"):
+        database.upsert(unknown_column, "notes", ["name", "day"])
 
-    assert tuples(database.read("notes", split_by="day")) == [("A", day(2), "ação  "), ("a", day(1), None)]
+    assert tuples(database.read("notes", split_by="day")) == [("A", day(2), "ação  "), ("a", day(1), None), long]
     assert database.table_names() == ["notes"]
 
 
@@ -168,7 +172,15 @@ def test_a_staging_block_removes_its_own_files_and_no_others(spark):
     assert kept.count() == 2
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_without_a_shared_default_file_system_must_name_its_folder(spark):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, _jsc=spark._jsc)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}, _jsc=spark._jsc, _jvm=spark._jvm))
+
+
+def test_only_folders_that_no_kept_version_needs_are_listed_as_unused(spark, table, tmp_path):
+    first = table.read().inputFiles()[0]
+    table.replace(prices(spark, {1: 11}))
+    assert unused_folders(spark, str(tmp_path), keep_versions=2).isEmpty()
+    [(name, folder)] = unused_folders(spark, str(tmp_path), keep_versions=1).collect()
+    assert name == "prices" and folder in first and Path(folder).exists()

@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,19 @@ _MAX_BROADCAST_LABELS = 1_000_000
 
 @dataclass(frozen=True)
 class Features:
-    """What is hashed into 2 ** `hash_bits` coordinates. A text has a feature or not, however often it occurs.
+    """What is hashed into 2 ** `hash_bits` coordinates. A feature's value is the root of its count.
 
     Words are runs of letters and digits in lower case. There are n-grams of up to `longest_ngram` words, and
     pairs of words with up to `longest_skip` others between them. A word also counts under its stems, its
     first `stem_bytes`, so that what is learnt of one form carries over to inflections that no label covers.
+    Counts stop at `max_count` and are not divided by the length, so a long text does not dilute an insult.
     """
 
     hash_bits: int = 22
     longest_ngram: int = 2
     longest_skip: int = 2
     stem_bytes: tuple[int, ...] = (4, 6)
+    max_count: int = 9
 
     def __post_init__(self):
         if not 1 <= self.hash_bits <= 24:
@@ -51,19 +54,28 @@ class Training:
     Of more than `max_rows` labelled rows, about that many are drawn by a hash of their id. They are dealt to
     shards of about `shard_bytes` of text; each is fitted by one task, and the weights are averaged.
 
-    If `monotone`, no weight but the intercept is negative, so adding harmless text cannot hide an insult.
+    A weight needs more evidence to turn negative, `l1_negative`, than positive. With infinity there, no harmless
+    text can make up for an insult.
     """
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 9.0
+    l1_negative: float = 27.0
     l2: float = 0.1
     epochs: int = 8
-    monotone: bool = True
     max_rows: int = 40_000
     shard_bytes: int = 16 << 20
 
 
+class Example(NamedTuple):
+    """A labelled text as its distinct coordinates, the intercept's last, and their counts."""
+
+    coordinates: np.ndarray
+    counts: np.ndarray
+    label: float
+
+
 @dataclass(frozen=True)
 class Model:
     """The intercept, and the weights that are not zero with their coordinates."""
@@ -111,26 +123,24 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFra
     return docs.filter(model.probability(docs.sparkSession, whole_text()) < threshold)
 
 
-def follow_the_leader(
-    examples: Sequence[np.ndarray], labels: Sequence[float], size: int, training: Training
-) -> np.ndarray:
-    """The `size` weights that FTRL-Proximal learns. An example is its coordinates, and ends with the intercept's."""
+def follow_the_leader(examples: Sequence[Example], size: int, training: Training) -> np.ndarray:
+    """The `size` weights that FTRL-Proximal learns. The last is the intercept, which is not held at zero."""
     adjusted_sums, squared_sums = np.zeros(size, np.float32), np.zeros(size, np.float32)
 
     def weights_of(adjusted: np.ndarray, root: np.ndarray) -> np.ndarray:
-        beyond_l1 = adjusted.clip(-training.l1, training.l1) - adjusted
-        if training.monotone:
-            np.maximum(beyond_l1[:-1], 0, out=beyond_l1[:-1])
+        beyond_l1 = adjusted.clip(-training.l1, training.l1_negative) - adjusted
+        beyond_l1[-1] = -adjusted[-1]
         return beyond_l1 / ((training.beta + root) / training.alpha + training.l2)
 
     shuffle = np.random.default_rng(0)
     for _ in range(training.epochs):
         for index in shuffle.permutation(len(examples)):
-            own = examples[index].astype(np.intp)
+            coordinates, counts, label = examples[index]
+            own, values = coordinates.astype(np.intp), np.sqrt(counts, dtype=np.float32)
             adjusted, squared = adjusted_sums[own], squared_sums[own]
             root = np.sqrt(squared)
             weights = weights_of(adjusted, root)
-            gradient = float(_logistic(weights.sum())) - labels[index]
+            gradient = (float(_logistic((weights * values).sum())) - label) * values
             squared += gradient**2
             adjusted_sums[own] = adjusted + gradient - (np.sqrt(squared) - root) / training.alpha * weights
             squared_sums[own] = squared
@@ -164,23 +174,23 @@ def _hashed_features(features: Features, texts: pa.Array) -> Iterator[tuple[np.n
         yield rows[in_one_text], (mix(values[in_one_text] + kind) >> (64 - features.hash_bits)).view(np.int64)
 
 
-def _distinct(occurrences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and coordinates, in order and without repeats, from arrays of row << 32 | coordinate."""
-    packed = np.sort(np.concatenate(occurrences))
-    packed = packed[np.diff(packed, prepend=-1) > 0]
-    return packed >> 32, packed.astype(np.int32)
+def _counted(features: Features, occurrences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows and coordinates, in order and with their counts, from arrays of row << 32 | coordinate."""
+    packed, counts = np.unique(np.concatenate(occurrences), return_counts=True)
+    counts = np.minimum(counts, features.max_count).astype(np.min_scalar_type(features.max_count))
+    return packed >> 32, packed.astype(np.int32), counts
 
 
 def _fit_shard(features: Features, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's weights times its number of rows. The intercept is the coordinate after the hashed ones."""
-    intercept, examples, labels = 1 << features.hash_bits, [], []
+    intercept, examples = 1 << features.hash_bits, []
     for batch in text_slices(batches):
         found = [*_hashed_features(features, batch["text"]), (np.arange(len(batch)), intercept)]
-        rows, coordinates = _distinct([rows << 32 | coordinates for rows, coordinates in found])
-        examples += np.split(coordinates, np.searchsorted(rows, np.arange(1, len(batch))))
-        labels += batch["label"].to_pylist()
+        rows, coordinates, counts = _counted(features, [rows << 32 | coordinates for rows, coordinates in found])
+        cuts = np.searchsorted(rows, np.arange(1, len(batch)))
+        examples += map(Example, np.split(coordinates, cuts), np.split(counts, cuts), batch["label"].to_pylist())
     if examples:
-        weights = follow_the_leader(examples, labels, intercept + 1, training)
+        weights = follow_the_leader(examples, intercept + 1, training)
         used = np.append(np.flatnonzero(weights[:intercept]), intercept)
         yield pa.record_batch({"coordinate": used, "weighted": weights[used].astype(float) * len(examples)})
 
@@ -194,5 +204,6 @@ def _dense(features: Features, sparse: tuple[np.ndarray, np.ndarray]) -> np.ndar
 def _probabilities(features: Features, intercept: float, table: PerWorker, texts: pa.Array) -> pa.Array:
     weights = table.get()
     found = _hashed_features(features, texts)
-    rows, coordinates = _distinct([(rows << 32 | each)[weights[each] != 0] for rows, each in found])
-    return pa.array(_logistic(intercept + np.bincount(rows, weights[coordinates], len(texts))))
+    rows, coordinates, counts = _counted(features, [(rows << 32 | each)[weights[each] != 0] for rows, each in found])
+    terms = weights[coordinates] * np.sqrt(counts, dtype=np.float32)
+    return pa.array(_logistic(intercept + np.bincount(rows, terms, len(texts))))

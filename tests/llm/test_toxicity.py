@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from fundwatch.llm import toxicity
-from fundwatch.llm.toxicity import Training, follow_the_leader
+from fundwatch.llm.toxicity import Example, Training, follow_the_leader
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 
 # Insults made up for the test. "grub" and "snark" offend only when one word stands between them.
@@ -32,18 +32,25 @@ def model(spark):
 
 
 def test_two_steps_worked_by_hand():
-    settings = Training(alpha=1, beta=1, l1=0.25, l2=0, epochs=2)
-    first = 0.25 / 1.5
-    gradient = 1 / (1 + math.exp(-2 * first)) - 1
+    first = np.array([0.25, 0.5]) / 1.5
+    gradient = 1 / (1 + math.exp(-first.sum())) - 1
     root = math.sqrt(0.25 + gradient**2)
-    second = (0.5 - gradient + (root - 0.5) * first - 0.25) / (1 + root)
-    assert follow_the_leader([np.array([0, 2])], [1.0], 3, settings) == pytest.approx([second, 0, second], rel=1e-5)
+    weight, intercept = (0.5 - gradient + (root - 0.5) * first - [0.25, 0]) / (1 + root)
+    settings = Training(alpha=1, beta=1, l1=0.25, l2=0, epochs=2)
+    learnt = follow_the_leader([Example(np.array([0, 2]), np.array([1, 1]), 1.0)], 3, settings)
+    assert learnt == pytest.approx([weight, 0, intercept], rel=1e-5)
+
+
+def test_a_weight_turns_negative_only_beyond_its_own_threshold():
+    harmless = [Example(np.array([0, 1]), np.array([4, 1]), 0.0)]
+    weights = [follow_the_leader(harmless, 2, Training(l1_negative=bar, l2=0, epochs=1))[0] for bar in (0.5, math.inf)]
+    assert weights == [-0.25, 0]
 
 
 def test_held_out_documents_are_told_apart_by_few_weights(spark, model):
     scored = toxicity.with_scores(corpus(spark, [example(number) for number in range(2_000, 2_400)]), model).collect()
     assert sum((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in scored) >= 396
-    assert len(model.weights) < 200 and (model.weights > 0).all()
+    assert len(model.weights) < 200
 
 
 def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, model):

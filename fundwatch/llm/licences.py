@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.llm import licence_texts as known
 from fundwatch.llm.corpus import doc_id, version, whole_text
+from fundwatch.operators.selection import with_columns_once
 from fundwatch.sources.scratch import staged
 
 MAX_BROADCAST_DIGESTS = 200_000
@@ -30,38 +31,47 @@ def canonical_digest(lines: Column) -> Column:
 
 
 def built_in_licences(spark: SparkSession) -> DataFrame:
-    """(licence, category, text) for well-known licences: their texts, titled or not, and one-line notices."""
+    """(licence, category, digest) for well-known licences: their texts, titled or not, and one-line notices."""
     entries = [
         F.struct(
             F.lit(licence).alias("licence"),
             F.lit(category).alias("category"),
             F.lit([licence, *names]).alias("names"),
             F.lit(known.TEXTS.get(licence)).cast("string").alias("body"),
+            F.lit(known.DIGESTS.get(licence)).cast("array<string>").alias("digests"),
         )
         for licence, (category, names) in known.LICENCES.items()
     ]
-    named = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries))).withColumn("name", F.explode("names"))
+    licences = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    named = licences.withColumn("name", F.explode("names"))
     name, body, ending = F.col("name"), F.col("body"), known.NOTICE_ENDINGS
-    reserved = ["", known.TEXTS[known.RESERVED]]
-    return (
-        _wordings(named, *known.NOTICE_OPENINGS, name, ending)
-        .union(_wordings(named, known.NOTICE_TAGS, name, ending))
-        .union(_wordings(named.dropna(), reserved, body))
-        .union(_wordings(named.dropna(), ["", "The"], name, ending, reserved, body))
+    with_body, reserved = named.dropna(subset="body"), ["", known.TEXTS[known.RESERVED]]
+    texts = (
+        _wordings(named, *known.NOTICE_OPENINGS, [name], ending)
+        .union(_wordings(named, known.NOTICE_TAGS, [name], ending))
+        .union(_wordings(with_body, reserved, [body]))
+        .union(_wordings(with_body, ["", "The"], [name], ending, ["", F.col("licence")], reserved, [body]))
     )
+    return digested(texts).union(licences.select("licence", "category", F.explode("digests")))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """(licence, category, text) for a folder of files that are named after their licences, such as the SPDX list."""
+    """(licence, category, digest) for a folder of files named after their licences, such as the SPDX list."""
     files = spark.read.text(folder, wholetext=True)
     licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
     categories = F.create_map(*(F.lit(part) for name, (kind, _) in known.LICENCES.items() for part in (name, kind)))
     category = F.try_element_at(categories, licence)
-    return files.select(licence.alias("licence"), category.alias("category"), F.col("value").alias("text"))
+    return digested(files.select(licence.alias("licence"), category.alias("category"), F.col("value").alias("text")))
+
+
+def digested(texts: DataFrame) -> DataFrame:
+    """(licence, category, digest) for rows of (licence, category, text). A text without words is left out."""
+    lines = with_columns_once(texts, {"lines": canonical_lines(F.col("text"))}).filter(F.col("lines").rlike(r"[^\n]"))
+    return lines.select("licence", "category", canonical_digest(F.col("lines")).alias("digest"))
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
-    """(doc_id, canonical_sha256, licence, notices, category) for each document.
+    """(doc_id, canonical_sha256, licence, notices, category) for each document, by (licence, category, digest).
 
     `licence` is the one that the entire text equals, else null. `notices` are, in order, those that one of its
     lines equals. `category` is that of the `licence`, or else the strictest among the notices. If known texts are
@@ -88,19 +98,15 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
 def _digest_table(licences: DataFrame) -> DataFrame:
     """(digest, licence, strictness), once per digest. It is broadcast if its count allows, and else shuffled."""
     strictness = (F.array_position(F.lit(list(known.CATEGORIES)), F.col("category")) - 1).cast("int")
-    texts = licences.select("licence", strictness.alias("strictness"), canonical_lines(F.col("text")).alias("lines"))
-    table = staged(
-        texts.filter(F.col("licence").isNotNull() & F.col("lines").rlike(r"[^\n]"))
-        .groupBy(canonical_digest(F.col("lines")).alias("digest"))
-        .agg(F.min("licence").alias("licence"), F.max("strictness").alias("strictness"))
-    )
+    per_digest = licences.dropna(subset="licence").groupBy("digest")
+    table = staged(per_digest.agg(F.min("licence").alias("licence"), F.max(strictness).alias("strictness")))
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_DIGESTS else table
 
 
-def _wordings(named: DataFrame, *parts: Column | list[str]) -> DataFrame:
+def _wordings(named: DataFrame, *parts: list[Column | str]) -> DataFrame:
     """(licence, category, text) for every way to choose one wording of each part."""
     for index, part in enumerate(parts):
-        named = named.withColumn(f"part{index}", F.explode(F.lit(part)) if isinstance(part, list) else part)
+        named = named.withColumn(f"part{index}", F.explode(F.array(*map(F.lit, part))))
     text = F.concat_ws(" ", *(f"part{index}" for index in range(len(parts))))
     return named.select("licence", "category", text.alias("text"))
 

@@ -1,5 +1,7 @@
 import textwrap
+from pathlib import Path
 
+import pyspark
 import pytest
 
 from fundwatch.llm.licence_texts import RESERVED, TEXTS
@@ -9,18 +11,16 @@ from tests.support.compare import tuples
 
 # The copyright holders and the altered licences are made up for the test.
 RESPELT_MIT = TEXTS["MIT"].replace("sublicense", "sub-licence").replace("and/or", "&/or").replace('"', "”")
+BULLETED_BSD = TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "*").replace("3.", "(c)")
+SHIPPED_CC0 = Path(pyspark.__file__).with_name("licenses").joinpath("LICENSE-CC0.txt").read_text("utf-8")
 CASES = {
     "as it is": (TEXTS["MIT"], "MIT", []),
-    "titled": (f"MIT License\n\nCopyright (c) 2021 Example Ltd\n\n{TEXTS['MIT']}\n", "MIT", []),
+    "titled": (f"The MIT License (MIT)\n\nCopyright (c) 2021 Example Ltd\n\n{TEXTS['MIT']}\n", "MIT", []),
     "respelt": (RESPELT_MIT.upper(), "MIT", []),
     "rewrapped comment": (" * © Example\r\n * " + "\r\n * ".join(textwrap.wrap(TEXTS["MIT"], 23)), "MIT", []),
     "changed condition": (TEXTS["MIT"].replace("free of charge", "for a fee"), None, []),
     "added clause": (TEXTS["MIT"] + " Use it for good.", None, []),
-    "bullets and owner": (
-        TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "*").replace("3.", "(c)").replace("HOLDER OR", "OWNER OR"),
-        "BSD-3-Clause",
-        [],
-    ),
+    "bullets and owner": (BULLETED_BSD.replace("HOLDER OR", "OWNER OR"), "BSD-3-Clause", []),
     "reserved": (f"Copyright 1999 Example\nAll rights reserved.\n{TEXTS['BSD-2-Clause']}", "BSD-2-Clause", [RESERVED]),
     "https": ("Copyright [yyyy] [name]\n" + TEXTS["Apache-2.0"].replace("http:", "https:"), "Apache-2.0", []),
     "notices": (
@@ -29,6 +29,7 @@ CASES = {
         ["CC-BY-NC-4.0", "MIT"],
     ),
     "version": ("x\nThis work is licenced under the GNU General Public License, version 2.", None, ["GPL-2.0-only"]),
+    "known by its digest": (SHIPPED_CC0, "CC0-1.0", []),
     "denial": ("x\nThis work is not licensed under the MIT License.", None, []),
 }
 

@@ -5,6 +5,7 @@ read again, so that a lost executor costs part of one stage at most.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from fundwatch.llm.corpus import read_table
 from fundwatch.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, toxicity_model
 from fundwatch.llm.token_cache import tokenizer_file
 from fundwatch.session import build_session
-from fundwatch.sources.scratch import staged
+from fundwatch.sources.scratch import staged, staging
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. `packing.assemble` turns the result into padded sequences."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with ExitStack() as intermediate_results:
+        for _, stage in cleaning:
+            docs = intermediate_results.enter_context(staging(stage(spark, docs, sf_dir)))
+        return staged(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":

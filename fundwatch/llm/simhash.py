@@ -52,7 +52,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int, max_leaf: int) -> DataFrame:
-    """Both sides of every join here are stored tables, and one has unique keys, so that Spark can split a hot key."""
+    """Groups are reduced and stored before they are joined back, which leaves Spark free to split a hot one."""
     signed = staged(docs.select(doc_id(), fingerprint(whole_text(), shingle_words).alias("fingerprint"), version()))
     distinct = staged(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = staged(spanning_links(distinct, max_distance, max_leaf))

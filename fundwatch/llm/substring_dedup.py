@@ -50,7 +50,8 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None
     last in both, then a lower offset. Rows equal in id and text are one document and do not repeat each other.
 
     Of the copies of a unit in one slice of input, only the first competes under its digest. The others have lost
-    already and are spread by a salt, so that a passage that is everywhere fills no single task.
+    already and are spread by a salt, so that a passage that is everywhere fills no single task. A retried task
+    must therefore read its rows in the same order, as it does from a stored table.
     """
     rank = (F.lit(0) if rank is None else rank).cast("long").alias("rank")
     occurrences = docs.select(rank, doc_id(), version(), whole_text()).mapInArrow(partial(_hash, units), _OCCURRENCE)

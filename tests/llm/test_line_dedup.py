@@ -13,7 +13,8 @@ SHARED = "This sentence is forty code points long."
 
 def brute_force(rows, min_documents):
     holders = defaultdict(set)
-    split = [(doc_id, [(line, line.encode().strip().lower()) for line in (text or "").split("\n")]) for doc_id, text in rows]
+    split = [(doc_id, (text or "").split("\n")) for doc_id, text in rows]
+    split = [(doc_id, [(line, line.encode().strip().lower()) for line in lines]) for doc_id, lines in split]
     for doc_id, lines in split:
         for _, key in lines:
             holders[key].add(doc_id)

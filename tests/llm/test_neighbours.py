@@ -31,9 +31,9 @@ def recall(spark, vectors, search, k=10):
     return hits / len(found)
 
 
-@pytest.mark.parametrize(("probability", "degrees", "expected"), [(0.95, 1, 3.841), (0.95, 10, 18.307), (0.5, 6, 5.348)])
-def test_quantiles_are_those_of_the_printed_tables(probability, degrees, expected):
-    assert chi_square_quantile(probability, degrees) == pytest.approx(expected, abs=1e-3)
+@pytest.mark.parametrize(("share", "degrees", "expected"), [(0.95, 1, 3.841), (0.95, 10, 18.307), (0.5, 6, 5.348)])
+def test_quantiles_are_those_of_the_printed_tables(share, degrees, expected):
+    assert chi_square_quantile(share, degrees) == pytest.approx(expected, abs=1e-3)
 
 
 @pytest.mark.parametrize("tight", [False, True])

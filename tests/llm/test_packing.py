@@ -45,7 +45,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full_and_gapless(spark, na
         assert piece.start == len(documents[piece.doc_id]) and 4 * piece.length == len(piece.payload) > 0
         documents[piece.doc_id] += np.frombuffer(piece.payload, "<u4").tolist()
         sequences[piece.sequence_id].append((piece.offset, piece.length))
-    assert documents == {number: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for number, text in rows}
+    expected = {number: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for number, text in rows}
+    assert documents == expected
     assert all(piece.doc_tokens == len(documents[piece.doc_id]) for piece in pieces)
 
     sizes = []
@@ -61,7 +62,8 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, rows, expected):
     docs = with_clashing_columns(corpus(spark, [(1, None), (1, None), (None, ""), (2, " ")][:rows]))
     packing = Packing(capacity=8)
     sequences = assemble(pack(docs, tokenizer_file(WORD_BPE), 2, packing), 9, packing)
-    assert tuples(sequences, "n_tokens", "offsets", "ids") == [(rows, [*range(rows)], np.array(expected, "<u4").tobytes())]
+    ids = np.array(expected, "<u4").tobytes()
+    assert tuples(sequences, "n_tokens", "offsets", "ids") == [(rows, [*range(rows)], ids)]
 
 
 def test_no_rows_give_no_rows(spark):

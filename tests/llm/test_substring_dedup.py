@@ -45,7 +45,7 @@ def test_a_passage_inside_lines_stays_only_in_the_first_document(spark, partitio
 
 def test_no_run_of_fifty_words_is_left_twice_and_nothing_unique_goes(spark):
     passages = [prose(700 + number, 50 + 7 * number) for number in range(20)]
-    rows = [(number, f"{prose(number, number % 13)} {passages[number % 20]} {prose(-number - 900, 5)}") for number in range(60)]
+    rows = [(at, f"{prose(at, at % 13)} {passages[at % 20]} {prose(900 + at, 5)}") for at in range(60)]
     rows.append((99, rows[0][1].upper().replace("É", "é").replace("Ü", "ü").replace(" ", "\n")))
     found = by_id(remove_repeats(corpus(spark, rows)))
     seen = set()
@@ -55,7 +55,8 @@ def test_no_run_of_fifty_words_is_left_twice_and_nothing_unique_goes(spark):
         assert not runs & seen
         seen |= runs
         for start, end in found[number].removed_spans:
-            assert any(" ".join(text[start:end].lower().split()) in earlier for other, earlier in rows if other < number)
+            removed = " ".join(text[start:end].lower().split())
+            assert any(removed in earlier for other, earlier in rows if other < number)
 
 
 @pytest.mark.parametrize("partitions", [1, 4])

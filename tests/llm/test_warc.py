@@ -57,7 +57,7 @@ def test_more_members_than_sixteen_bits_can_count():
     assert read_directory(pa.BufferReader(content))[-1].name == "65999"
 
 
-@pytest.mark.parametrize("content", [b"", b"no archive" * 9, zipped([("a", b"b", 0)])[:-1], zipped([("a", b"b", 0)])[9:]])
+@pytest.mark.parametrize("content", [b"", b"no archive" * 9, zipped([])[:-1], zipped([("a", b"b", 0)])[9:]])
 def test_a_damaged_directory_is_an_error(content):
     with pytest.raises(ArchiveError):
         read_directory(pa.BufferReader(content))
@@ -102,7 +102,8 @@ def test_pages_come_back_whole_and_copies_are_stored_once(spark, tmp_path):
     packages = write_packages(pages, str(tmp_path / "crawl"), package_bytes=1_000)
     records = staged(read_records(locate_records(packages), split_bytes=100_000))
 
-    assert tuples(records.filter("record_type = 'revisit'"), "page_id", "payload") == [("5", None), ("9", None), (None, None)]
+    revisits = records.filter("record_type = 'revisit'")
+    assert tuples(revisits, "page_id", "payload") == [("5", None), ("9", None), (None, None)]
     assert tuples(records.filter("page_id = 20"), "url") == [("http://example.test/a%20b%0D%0AWARC-Type:%20x",)]
     resolved = resolve_revisits(records, ["payload"]).selectExpr("CAST(page_id AS long)", "CAST(payload AS string)")
     assert tuples(resolved) == tuples(pages.selectExpr("page_id", "coalesce(html, '')"))

@@ -32,8 +32,8 @@ _PLACED = pa.schema(
     + [("ids", pa.binary())]
 )
 _WORDS_PER_CALL = 256
-# Text on which a tokenizer shows whether it heeds white space or looks across it.
-_PROBE = "It's a test:  two\twords,\n\nthen 12 more "
+# Text on which a tokenizer shows whether it looks across white space or stops.
+_PROBE = "It's a test:  two\twords,\n\nthen 12 more; of the U.S. etc. Yes? no! "
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Packing:
     capacity: int = 4096
     open_windows: int = 32
     max_padding: int = 32
-    merged_tasks: int = 256
+    merged_tasks: int = 16
 
     def __post_init__(self):
         if min(self.capacity, self.open_windows, self.merged_tasks) < 1:
@@ -222,7 +222,7 @@ def _tokenized(encode: Callable, end_id: int, batches: Iterator[pa.RecordBatch])
 
 
 def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to their ids. If the tokenizer drops white space, each distinct word is encoded once."""
+    """A function from texts to their ids. If the tokenizer goes word by word, each distinct one is encoded once."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -243,5 +243,5 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
 
-    drops_white_space = encode(_PROBE).ids == encode(_PROBE.split(), is_pretokenized=True).ids
-    return TokenCache(encode_words).encode_texts if drops_white_space else encode_texts
+    by_word, probe = TokenCache(encode_words).encode_texts, pa.array([_PROBE])
+    return by_word if tokenizer.pre_tokenizer is not None and by_word(probe) == encode_texts(probe) else encode_texts

@@ -1,6 +1,7 @@
 """Tokenizing each distinct word once. Most words of a corpus repeat, and looking one up is far cheaper."""
 
 import os
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -8,14 +9,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from fundwatch.llm.tasks import flat_bytes
-from fundwatch.llm.words import WHITE_SPACE, byte_class
+from fundwatch.llm.words import WHITE_SPACE
 
 TOKEN_IDS = pa.list_(pa.int32())
 # Every lookup scans the cache, so it pays to look up more text at once than other operators take.
 LOOKUP_BYTES = 4 << 20
 _CACHE_BYTES = 48 << 20
-# The bytes with which the UTF-8 of a white-space character outside ASCII begins.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The kinds of bytes that decide where a text is cut. All white space outside ASCII begins with an unclear byte.
+_OTHER, _LETTER, _STOP, _SPACE, _UNCLEAR = range(5)
+_MEMBERS = {
+    _LETTER: string.ascii_letters.encode(),
+    _STOP: b".,;:!?",
+    _SPACE: WHITE_SPACE,
+    _UNCLEAR: b"\xc2\xe1\xe2\xe3",
+}
+_KINDS = bytes(next((kind for kind, members in _MEMBERS.items() if byte in members), _OTHER) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,13 +39,18 @@ class TokenCache:
         self._max_bytes = max_bytes
         self._strings = pa.array([], pa.large_binary())
         self._ids = pa.array([], TOKEN_IDS)
+        self._reused = np.zeros(0, bool)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, looked up word by word. A word takes along one white-space character before it."""
+        """The ids of each text, looked up word by word.
+
+        A word takes along the one white-space character before it, and leaves behind a stop between it and the next.
+        """
         data, offsets = flat_bytes(texts)
-        opens_word = np.append(~byte_class(WHITE_SPACE + _WIDE_SPACE_LEADS)[data], False)
-        opens_word[offsets] = False
-        is_cut = np.append(byte_class(WHITE_SPACE)[data] & opens_word[1:], True)
+        kinds = np.frombuffer((b" %b  " % data.data).translate(_KINDS), np.uint8)
+        before, here, after = kinds[:-2], kinds[1:-1], kinds[2:].copy()
+        after[offsets - 1] = _UNCLEAR
+        is_cut = (here == _SPACE) & (after < _SPACE) | (before == _LETTER) & (here == _STOP) & (after == _SPACE)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
@@ -54,13 +67,20 @@ class TokenCache:
         known = np.flatnonzero(places >= 0)
         slots = np.full(len(distinct), -1)
         slots[places[known]] = known
+        self._reused[known] = True
         missing = np.flatnonzero(slots < 0)
         if len(missing):
             slots[missing] = len(self._strings) + np.arange(len(missing))
             fresh = distinct.take(missing)
             self._ids = pa.concat_arrays([self._ids, self._encode(fresh).cast(TOKEN_IDS)])
             self._strings = pa.concat_arrays([self._strings, fresh])
+            self._reused = np.append(self._reused, np.zeros(len(fresh), bool))
         ids = self._ids.take(slots)
         if self._strings.nbytes + self._ids.nbytes > self._max_bytes:
-            self._strings, self._ids = distinct, ids
+            self._forget_unused()
         return ids
+
+    def _forget_unused(self) -> None:
+        """Keep only the strings that were asked for again since the last time."""
+        self._strings, self._ids = self._strings.filter(self._reused), self._ids.filter(self._reused)
+        self._reused = np.zeros(len(self._strings), bool)

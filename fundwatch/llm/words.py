@@ -13,11 +13,6 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def byte_class(members: bytes) -> np.ndarray:
-    """A table that says for each byte value whether it is among `members`."""
-    return np.isin(np.arange(256), list(members))
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, so that every bit depends on all others."""
     values = (values ^ (values >> 30)) * _MIXERS[0]
@@ -57,10 +52,11 @@ class Words(NamedTuple):
 def find_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """The maximal runs of bytes other than `separators` within each text."""
     data, offsets = flat_bytes(texts)
-    inside = ~byte_class(separators)[data]
+    lowered = data.tobytes().lower()
+    inside = np.frombuffer(lowered.translate(bytes(byte not in separators for byte in range(256))), bool)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
     rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    return Words(np.frombuffer(data.tobytes().lower(), np.uint8), starts, ends, rows, offsets[:-1])
+    return Words(np.frombuffer(lowered, np.uint8), starts, ends, rows, offsets[:-1])

@@ -33,6 +33,17 @@ def test_a_document_is_cut_rather_than_a_window_emitted_with_much_padding():
     assert lengths_of(windows.fill(pieces_of(6, 6, 7, 6))) == [[6, 4], [2, 7]]
 
 
+def test_looking_words_up_gives_the_ids_of_whole_texts(spark):
+    chance = random.Random(5)
+    fragments = [*" \n\t\x1c\x85\xa0\u3000aAJΣé'1.,!?«日\u0301\u030c\u0338=", "'s", "the", "<|endoftext|>", ". "]
+    rows = [(number, "".join(chance.choices(fragments, k=number % 20))) for number in range(5_000)]
+    uncut = Packing(capacity=100, max_padding=100)
+    pieces = pack(corpus(spark, rows), tokenizer_file(WORD_BPE), 2, uncut)
+    encode = Tokenizer.from_file(tokenizer_file(WORD_BPE)).encode
+    expected = [(number, np.array([*encode(text).ids, 2], "<u4").tobytes()) for number, text in rows]
+    assert tuples(pieces, "doc_id", "payload") == expected
+
+
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 def test_every_id_lies_in_one_piece_and_sequences_are_full_and_gapless(spark, name):
     chance = random.Random(3)

@@ -6,6 +6,7 @@ leftmost pair of least rank until none is left. Decoding is a join and an ordere
 
 import base64
 import heapq
+from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -162,24 +163,25 @@ class Codec:
 
 def _merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same merges in the same order as the recursive query, in n log n steps."""
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    pairs = []
+    # The end of the token that starts at each byte, or 0 once it is merged away, and the start of the one that ends.
+    end_of, start_of = array("i", range(1, len(word) + 1)), array("i", range(-1, len(word)))
 
-    def offer(middle: int) -> None:
-        if middle in start_of and middle in end_of and (pair := word[start_of[middle] : end_of[middle]]) in ranks:
-            heapq.heappush(pairs, (ranks[pair], start_of[middle], middle, end_of[middle]))
+    def pair_at(start: int) -> int | None:
+        """A number that orders the pair which starts here by rank and then by place, if it can be merged."""
+        if start >= 0 and 0 < end_of[start] < len(word) and (pair := word[start : end_of[end_of[start]]]) in ranks:
+            return ranks[pair] * len(word) + start
+        return None
 
-    for middle in range(1, len(word)):
-        offer(middle)
+    pairs = sorted(pair for pair in map(pair_at, range(len(word))) if pair is not None)
     while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if end_of.get(start) == middle and end_of.get(middle) == end:
-            del end_of[middle], start_of[middle]
-            end_of[start], start_of[end] = end, start
-            offer(start)
-            offer(end)
-    return [ranks[word[start:end]] for start, end in end_of.items()]
+        best = heapq.heappop(pairs)
+        if pair_at(start := best % len(word)) == best:
+            middle = end_of[start]
+            end_of[start], end_of[middle] = end_of[middle], 0
+            start_of[end_of[start]] = start
+            for pair in {pair_at(start_of[start]), pair_at(start)} - {None}:
+                heapq.heappush(pairs, pair)
+    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
 def _run(rows: DataFrame, ranks_path: str, task: Callable, schema: str) -> DataFrame:

@@ -136,7 +136,7 @@ def _index_entries(file: pa.NativeFile, index: Member) -> Iterator[dict]:
     chunks = stream_member(file, index)
     for line in _lines(inflate(chunks, _GZIP) if index.name.endswith(".gz") else chunks):
         entry = line.split(b" ", 2)[-1]
-        if entry.startswith(b"{") and not line.startswith(b"!"):
+        if entry.startswith(b"{") and not line.startswith(b"!meta "):
             yield json.loads(entry)
 
 

@@ -1,14 +1,20 @@
 import zlib
+from hashlib import sha256
+from itertools import count, cycle
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fundwatch.llm import queries, queries_sql
+from fundwatch.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from fundwatch.llm.corpus import read_table
+from fundwatch.llm.token_cache import tokenizer_file
 from fundwatch.sources.scratch import staged
-from tests.llm.corpora import corpus, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, duck, rows, tuples
 
 
@@ -19,10 +25,37 @@ def write_folder(spark, folder, documents, toxic):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    """Odd texts, several times each, as documents and as pages with made-up and malformed addresses."""
+    texts = [*ODD_TEXTS, *(f"{prose(1, 9)}\n{prose(seed, 30, 8)}" for seed in range(3))] * 3
+    folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), list(enumerate(texts, -5)), {})
+    urls = cycle([None, "", "!meta 0 {}", "http://é.test/a\nb", "{"])
+    pages = spark.createDataFrame(list(zip(count(-5), urls, texts)), "page_id long, url string, html string")
+    with_clashing_columns(pages).write.parquet(f"{folder}/pages.parquet")
+    return folder
+
+
 @pytest.mark.parametrize("name", ["archived_pages", "shared_lines", "exact_copies"])
-def test_queries_agree_with_their_sql(spark, folders, name):
-    result = getattr(queries, name)(spark, folders["sample"])
-    assert_same_rows(rows(result), duck(folders["sample"], getattr(queries_sql, name.upper())))
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_queries_agree_with_their_sql(spark, folders, odd_folder, name, data):
+    folder = odd_folder if data == "odd" else folders[data]
+    assert_same_rows(rows(getattr(queries, name)(spark, folder)), duck(folder, getattr(queries_sql, name.upper())))
+
+
+def test_digests_are_those_of_the_ids_that_the_libraries_give(spark, odd_folder):
+    texts = {row.doc_id: row.text or "" for row in read_table(spark, odd_folder, "documents").collect()}
+    ranks = read_ranks(tokenizer_file(queries.BYTE_RANKS))
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for number, n_tokens, *digests in queries.token_round_trip(spark, odd_folder).collect():
+        ids = library.encode_ordinary(texts[number])
+        assert n_tokens == len(ids)
+        assert digests == [sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), texts[number])]
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    for piece in queries.packed_pieces(spark, odd_folder).collect():
+        ids = np.array([*tokenizer.encode(texts[piece.doc_id], add_special_tokens=False).ids, 2], "<u4")
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length])
 
 
 def test_held_out_documents_are_classified_well(spark, folders):

@@ -46,7 +46,7 @@ def score_sessions(run: Run, quotes: DataFrame, batch_id: int) -> None:
 def _with_arrival(held: DataFrame, arrived: DataFrame) -> DataFrame:
     """Both kinds of rows, with `arrival`: "held", "new", "repeated", or "late" if its session has been passed."""
     both = stack([held.withColumn("is_held", F.lit(True)), arrived.withColumn("is_held", F.lit(False))])
-    in_order = Window.partitionBy("ticker").orderBy("trade_date", F.desc("is_held"), *ACTIVITY)
+    in_order = Window.partitionBy("ticker").orderBy("trade_date", *ACTIVITY, F.desc("is_held"))
     overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     date, quote = F.col("trade_date"), F.struct("trade_date", *ACTIVITY)
     is_passed = (date <= F.max(F.when(F.col("is_held"), date)).over(overall)) | (date == F.lag(date).over(in_order))

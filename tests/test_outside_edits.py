@@ -14,7 +14,7 @@ from fundwatch.queries.daily import database_sync
 from fundwatch.queries.quotes import quote_load
 from fundwatch.schemas import QUOTES, REPORT_FIGURES
 from fundwatch.sources.database import Database
-from tests.support.builders import day, line_row, quote, quote_record, response, stored_class, write_inputs
+from tests.support.builders import class_row, day, line_row, quote, quote_record, response, stored_class, write_inputs
 from tests.support.compare import tuples
 
 QUOTE_HEADER = "file_id,ticker,trade_date,open,high,low,close,trades,turnover"
@@ -78,18 +78,23 @@ def test_the_database_supplies_the_starting_state_and_gets_all_seven_tables(spar
     database = Database.in_process(spark)
     classes = [stored_class(1, class_name="ç" * 40_000), stored_class(2, class_name=""), stored_class(3)]
     history = [quote("A", *pair) for pair in enumerate([100, 101, 100, 102], 1)]
-    first = write_inputs(tmp_path / "first", stored_quotes=history, stored_registry=classes)
+    landed = {
+        "class_snapshots": [class_row(1, 3, situacao="First"), class_row(2, 3, situacao="Second")],
+        "listing_details": [response(ticker="A")],
+    }
+    first = write_inputs(tmp_path / "first", stored_quotes=history, stored_registry=classes, **landed)
     database_sync(spark, first, database_url=database.url)
 
     fall = [line_row(1, quote_record("A", "20250105", 9_000))]
-    second = write_inputs(tmp_path / "second", quote_lines=fall, listing_details=[response(ticker="A")])
+    second = write_inputs(tmp_path / "second", quote_lines=fall, **landed)
     census = database_sync(spark, second, tmp_path / "out", database_url=database.url)
     found = {(table, column): tuple(counts) for table, column, *counts in tuples(census)}
     assert found["registry", "class_name"] == (3, 2, 2, 40_000)
     assert found["quotes", "close"] == (5, 5, 4, None)
     assert found["indicators", "attention_score"] == (5, 2, None, None)
     assert found["alerts", "ticker"] == (1, 1, 1, 1)
-    assert found["registry_changes", "field"] == (0, 0, 0, None)
+    assert found["registry_changes", "old_value"] == (2, 1, 1, len("First"))
+    assert found["classless_funds", "ticker"] == (0, 0, 0, None)
 
     run = Run(spark, second, tmp_path / "out")
     assert sorted(database.table_names()) == sorted(spec.name for spec, _, _ in daily.TABLES)

@@ -44,9 +44,13 @@ def keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _keyed_rows(docs: DataFrame) -> DataFrame:
-    # Inside a struct, null ids are equal to each other.
-    return docs.select(F.struct(doc_id(), version()).alias("key"), F.struct("*").alias("row"))
+    return docs.select(_key(doc_id(), version()), F.struct("*").alias("row"))
 
 
 def _keyed_findings(findings: DataFrame) -> DataFrame:
-    return findings.withColumn("key", F.struct("doc_id", "version")).drop("doc_id", "version")
+    return findings.select(_key("doc_id", "version"), "*").drop("doc_id", "version")
+
+
+def _key(*parts: Column | str) -> Column:
+    """Inside a struct, null ids are equal. With one type on both sides, a join leaves its rows partitioned by it."""
+    return F.struct(*parts).cast("struct<doc_id: long, version: long>").alias("key")

@@ -19,14 +19,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def version() -> Column:
-    """A hash of the text. It tells apart rows whose ids are equal or null, so that each gets its own findings."""
-    return F.xxhash64(whole_text()).alias("version")
+def version(*traits: Column) -> Column:
+    """A hash of the text and any `traits`. Rows whose ids are equal or null each get their own findings by it."""
+    return F.xxhash64(whole_text(), *traits).alias("version")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame, *traits: Column) -> DataFrame:
     """Each document as the struct `row`, beside the one row of `findings`, if any, with its doc_id and version."""
-    return _keyed_rows(docs).join(_keyed_findings(findings), "key", "left").drop("key")
+    return _keyed_rows(docs, *traits).join(_keyed_findings(findings), "key", "left").drop("key")
 
 
 def with_results(joined: DataFrame, results: dict[str, Column]) -> DataFrame:
@@ -43,8 +43,8 @@ def keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.withColumn("copy", F.row_number().over(repeats)).filter("copy = 1").select("row.*")
 
 
-def _keyed_rows(docs: DataFrame) -> DataFrame:
-    return docs.select(_key(doc_id(), version()), F.struct("*").alias("row"))
+def _keyed_rows(docs: DataFrame, *traits: Column) -> DataFrame:
+    return docs.select(_key(doc_id(), version(*traits)), F.struct("*").alias("row"))
 
 
 def _keyed_findings(findings: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fundwatch.llm.corpus import doc_id, version, whole_text, with_findings, with_results
-from fundwatch.llm.tasks import byte_strings, text_slices, text_udf
+from fundwatch.llm.tasks import byte_strings, changes, text_slices, text_udf
 from fundwatch.sources.scratch import staged
 
 _OCCURRENCE = "doc_id long, version long, line int, high long, low long"
@@ -101,8 +101,8 @@ def _later_occurrences(
     held, in_first_run = None, not whole_runs
     for arrived in batches:
         batch = arrived if held is None else pa.concat_batches([held, arrived])
-        new_run = _changes(batch["high"]) | _changes(batch["low"])
-        new_document = new_run | _changes(batch["doc_id"])
+        new_run = changes(batch, "high", "low")
+        new_document = new_run | changes(batch, "doc_id")
         run, document = np.cumsum(new_run) - 1, np.cumsum(new_document)
         rank = document - document[new_run][run]
         goes = (rank > 0) & (np.bincount(run[new_document])[run] >= min_documents)
@@ -117,12 +117,6 @@ def _later_occurrences(
         yield held.filter(last_goes) if whole_runs else held
 
 
-def _changes(column: pa.Array) -> np.ndarray:
-    """Whether each value differs from the one before it."""
-    values, missing = column.fill_null(0).to_numpy(), column.is_null().to_numpy(zero_copy_only=False)
-    return np.append(True, (values[1:] != values[:-1]) | (missing[1:] != missing[:-1]))
-
-
 def _compress_bitmaps(dropped_lines: pa.Array) -> pa.Array:
     bitmaps = []
     for lines in dropped_lines.to_pylist():

@@ -11,16 +11,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fundwatch.llm.corpus import doc_id, version, whole_text, with_findings, with_results
-from fundwatch.llm.tasks import SLICE_BYTES, byte_strings, offsets_of, text_slices, text_udf
+from fundwatch.llm.tasks import SLICE_BYTES, byte_strings, changes, offsets_of, text_slices, text_udf
 from fundwatch.llm.words import Words, find_words, mix
+from fundwatch.sources.scratch import staged
 
-_OCCURRENCE = "rank long, doc_id long, version long, start int, end int, high long, low long, salt int"
+# A span is start << 32 | end, and `high` and `low` are the halves of the digest.
+_OCCURRENCE = "rank long, doc_id long, version long, span long, high long, low long"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _CUT = pa.struct([("text", pa.binary()), ("removed_spans", _SPANS), ("removed_words", pa.int64())])
 
@@ -43,29 +44,13 @@ class Units:
             raise ValueError("min_words must lie between 1 and sure_words")
 
 
-def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """(doc_id, version, start, end) of every unit that occurs earlier, in bytes of the original UTF-8 text.
-
-    Earlier means a lower `rank`, an integer that is equal for all by default, then a lower doc_id, with nulls
-    last in both, then a lower offset. Rows equal in id and text are one document and do not repeat each other.
-
-    Of the copies of a unit in one slice of input, only the first competes under its digest. The others have lost
-    already and are spread by a salt, so that a passage that is everywhere fills no single task. A retried task
-    must therefore read its rows in the same order, as it does from a stored table.
-    """
-    rank = (F.lit(0) if rank is None else rank).cast("long").alias("rank")
-    occurrences = docs.select(rank, doc_id(), version(), whole_text()).mapInArrow(partial(_hash, units), _OCCURRENCE)
-    ranking = [F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "version", "start"]
-    place = F.struct("doc_id", "version", "start")
-    copies = Window.partitionBy("high", "low", "salt").orderBy(*ranking).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = occurrences.withColumn("earliest", F.first(place).over(copies))
-    later = ranked.filter((F.col("salt") != 0) | (place != F.col("earliest")))
-    return later.select("doc_id", "version", "start", "end")
-
-
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
     """Every row, with its repeated passages cut out of `text`, and with `removed_spans` and `removed_words`.
 
+    A unit is repeated if it occurs earlier. Earlier means a lower `rank`, an integer that is equal for all by
+    default, then a lower doc_id, with nulls last in both, then a lower offset. Rows equal in id, text and rank are
+    one document and do not repeat each other.
+
     Repeated units that touch or overlap form a stretch, which goes with the white space after it if it has
     `units.min_words` words. Spans are half-open ranges of code points in the original text. A text without such
     a stretch, null included, stays as it is; a whole copy becomes empty. Other columns pass through, unless they
@@ -86,15 +71,30 @@ def without_repeats(docs: DataFrame, units: Units = Units(), length_column: str
 
 def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     """Each `row` with its `cut` and its new `text`. Only texts with repeated units pass through Python."""
-    packed_span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    repeats = repeated_units(docs, units, rank).groupBy("doc_id", "version")
-    joined = with_findings(docs, repeats.agg(F.collect_set(packed_span).alias("spans")))
+    rank = F.lit(rank).cast("long").alias("rank")
+    repeats = _repeated_units(docs.select(rank, doc_id(), version(rank), whole_text()), units)
+    joined = with_findings(docs, repeats.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")), rank)
     text = F.col("row.text").cast("string")
     cut_type = "text binary, removed_spans array<struct<start: int, end: int>>, removed_words long"
     cut = text_udf(partial(_cut, units.min_words), cut_type)(F.when(F.col("spans").isNotNull(), text), "spans")
     return joined.withColumn("cut", cut).withColumn("text", F.coalesce(F.col("cut.text").cast("string"), text))
 
 
+def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
+    """The occurrences of units that have an earlier copy.
+
+    They are range-partitioned by digest and rank, so a passage that is everywhere spans many tasks, and only its
+    leading copy in each has to meet the others. Where an occurrence goes does not depend on the order of the
+    rows, so any task can be run again. Spark hashes the texts twice, once to choose the ranges.
+    """
+    occurrences = texts.mapInArrow(partial(_hash, units), _OCCURRENCE)
+    digest, ranking = ["high", "low"], [F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "version", "span"]
+    in_order = occurrences.repartitionByRange(*digest, *ranking).sortWithinPartitions(*digest, *ranking)
+    found = staged(in_order.mapInArrow(_later_copies, f"{_OCCURRENCE}, settled boolean"))
+    is_later = F.rank().over(Window.partitionBy(digest).orderBy(*ranking)) > 1
+    return found.union(found.filter("NOT settled").withColumn("settled", is_later)).filter("settled")
+
+
 def _hash(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 2 * SLICE_BYTES):
         words = find_words(batch["text"])
@@ -105,14 +105,7 @@ def _hash(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         rows = words.rows[firsts]
         starts, ends = (edge - words.text_starts[rows] for edge in (words.starts[firsts], words.ends[lasts]))
         owners = batch.drop_columns("text")
-        lost = _has_earlier_copy(owners, rows, starts, high, low)
-        found = {
-            "start": starts.astype(np.int32),
-            "end": ends.astype(np.int32),
-            "high": high,
-            "low": low,
-            "salt": np.where(lost, firsts + 1, 0).astype(np.int32),
-        }
+        found = {"span": starts << 32 | ends, "high": high, "low": low}
         yield pa.record_batch([*owners.take(rows).columns, *found.values()], [*owners.schema.names, *found])
 
 
@@ -152,18 +145,26 @@ def _digests(words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     return np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
-def _has_earlier_copy(
-    owners: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, high: np.ndarray, low: np.ndarray
-) -> np.ndarray:
-    """Whether each unit has a copy in another, earlier place within this slice."""
-    standing = np.argsort(pc.sort_indices(owners, [(name, "ascending") for name in owners.schema.names]).to_numpy())
-    order = np.lexsort((starts, standing[rows], high))
-    is_first = np.append(True, np.diff(high[order]) != 0)
-    earliest = np.empty_like(order)
-    earliest[order] = order[is_first][np.cumsum(is_first) - 1]
-    ids, versions = owners["doc_id"].fill_null(0).to_numpy()[rows], owners["version"].to_numpy()[rows]
-    elsewhere = (ids != ids[earliest]) | (versions != versions[earliest]) | (starts != starts[earliest])
-    return elsewhere & (low == low[earliest])
+def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream sorted occurrences, and yield as `settled` those that follow a copy in another place.
+
+    The first and the last run of equal digests may go on in other partitions, so their heads are yielded unsettled.
+    """
+
+    def marked(rows: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
+        return rows.append_column("settled", pa.repeat(settled, len(rows)))
+
+    head = None
+    for arrived in batches:
+        if head is None:
+            yield marked(head := arrived.slice(0, 1), False)
+        batch = pa.concat_batches([head, arrived])
+        new_run = changes(batch, "high", "low")
+        place = np.cumsum(new_run | changes(batch, "doc_id", "version", "span"))
+        yield marked(batch.filter(place > place[new_run][np.cumsum(new_run) - 1]), True)
+        head = batch.slice(np.flatnonzero(new_run)[-1], 1)
+    if head is not None:
+        yield marked(head, False)
 
 
 def _cut(min_words: int, texts: pa.Array, spans: pa.Array) -> pa.Array:

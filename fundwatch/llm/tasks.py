@@ -31,6 +31,15 @@ def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def changes(batch: pa.RecordBatch, *columns: str) -> np.ndarray:
+    """Whether each row differs from the one before it in any of these integer columns. The first row does."""
+    differs = np.zeros(len(batch) - 1, bool)
+    for column in batch.select(columns).columns:
+        values, missing = column.fill_null(0).to_numpy(), column.is_null().to_numpy(zero_copy_only=False)
+        differs |= (values[1:] != values[:-1]) | (missing[1:] != missing[:-1])
+    return np.append(True, differs)
+
+
 def bounded_ranges(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of the rows that `offsets` part, each of at most `limit` units and one more row."""
     firsts = np.flatnonzero(np.diff(offsets[:-1] // limit, prepend=-1))

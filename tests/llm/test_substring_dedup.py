@@ -72,5 +72,30 @@ def test_repeated_rows_do_not_erase_each_other_and_null_ids_rank_last(spark, par
     ]
 
 
+@pytest.mark.parametrize(("partitions", "batch_rows"), [(1, 1), (23, 3), (150, 1_000)])
+def test_frequent_lines_stay_once_however_they_are_cut_over_tasks(spark, configured, partitions, batch_rows):
+    configured(
+        {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+        }
+    )
+    rows = [(number, f"everywhere\nline {number % 7}\nown {number}\neverywhere\n") for number in range(40)]
+    seen, expected = set(), []
+    for number, text in rows:
+        fresh = [line for line in dict.fromkeys(text.splitlines(keepends=True)) if line not in seen]
+        seen.update(fresh)
+        expected.append((number, "".join(fresh)))
+    assert tuples(remove_repeats(corpus(spark, rows[::-1]), PLAIN_LINES), "doc_id", "text") == expected
+
+
+def test_a_row_repeated_under_a_worse_rank_does_not_erase_the_best_one(spark):
+    best = spark.createDataFrame([(1, "shared", 0)], "doc_id long, text string, tier int")
+    others = spark.createDataFrame([(2, "shared", 1), (1, "shared", 2), (0, "shared", None)], best.schema)
+    result = remove_repeats(best.union(others.repartition(1)), PLAIN_LINES, rank=F.col("tier"))
+    assert tuples(result, "doc_id", "tier", "text") == [(0, None, ""), (1, 0, "shared"), (1, 2, ""), (2, 1, "")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fundwatch.llm.corpus import doc_id, version, whole_text, with_findings, with_results
-from fundwatch.llm.tasks import SLICE_BYTES, byte_strings, changes, offsets_of, text_slices, text_udf
+from fundwatch.llm.tasks import byte_strings, changes, offsets_of, text_slices, text_udf
 from fundwatch.llm.words import Words, find_words, mix
 from fundwatch.sources.scratch import staged
 
@@ -96,7 +96,7 @@ def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
 
 
 def _hash(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 2 * SLICE_BYTES):
+    for batch in text_slices(batches):
         words = find_words(batch["text"])
         if not len(words.starts):
             continue

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.llm.corpus import doc_id, whole_text
-from fundwatch.llm.tasks import PerWorker, text_slices, text_udf
-from fundwatch.llm.words import GOLDEN, find_words, mix
+from fundwatch.llm.tasks import PerWorker, offsets_of, text_slices, text_udf
+from fundwatch.llm.words import GOLDEN, Words, find_words, mix
 from fundwatch.sources.scratch import staged
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -33,18 +33,20 @@ class Features:
     Words are runs of letters and digits in lower case. There are n-grams of up to `longest_ngram` words, and
     pairs of words with up to `longest_skip` others between them. A word also counts under its stems, its
     first `stem_bytes`, so that what is learnt of one form carries over to inflections that no label covers.
-    Counts stop at `max_count` and are not divided by the length, so a long text does not dilute an insult.
+    Every occurrence counts. A text is scored in windows of `window_words`, which overlap by half and cover it all.
     """
 
     hash_bits: int = 22
     longest_ngram: int = 2
     longest_skip: int = 2
     stem_bytes: tuple[int, ...] = (4, 6)
-    max_count: int = 9
+    window_words: int = 512
 
     def __post_init__(self):
         if not 1 <= self.hash_bits <= 24:
             raise ValueError("hash_bits must lie between 1 and 24, so that the weights can be broadcast")
+        if self.window_words < 2 or self.window_words % 2:
+            raise ValueError("window_words must be even and positive, so that windows can overlap by half")
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,11 @@ class Model:
     weights: np.ndarray
 
     def probability(self, spark: SparkSession, text: Column) -> Column:
-        """How likely a whole text is toxic, from 0 to 1. Null and empty texts get the intercept's probability."""
+        """How likely a whole text is toxic, from 0 to 1. Null and empty texts get the intercept's probability.
+
+        Its odds are the mean odds of those of its windows that hold a weighted feature. So faint evidence does not
+        add up with the length, and a lone toxic window among n decides if its odds are about n to 1.
+        """
         table = PerWorker(spark, partial(_dense, self.features), (self.coordinates, self.weights))
         return text_udf(partial(_probabilities, self.features, self.intercept, table), "double")(_readable(text))
 
@@ -155,9 +161,12 @@ def _logistic(margin):
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def _hashed_features(features: Features, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the row and the coordinate of every occurrence."""
-    words = find_words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _ASCII_SEPARATORS)
+def _words(texts: pa.Array) -> Words:
+    return find_words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _ASCII_SEPARATORS)
+
+
+def _hashed_features(features: Features, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the first word and the coordinate of every occurrence."""
     hashes = words.hashes()
 
     def kinds() -> Iterator[np.ndarray]:
@@ -169,24 +178,23 @@ def _hashed_features(features: Features, texts: pa.Array) -> Iterator[tuple[np.n
             yield hashes[:-distance] * GOLDEN + hashes[distance:]
 
     for kind, values in enumerate(kinds()):
-        rows = words.rows[: len(values)]
-        in_one_text = rows == words.rows[len(hashes) - len(values) :]
-        yield rows[in_one_text], (mix(values[in_one_text] + kind) >> (64 - features.hash_bits)).view(np.int64)
+        firsts = np.flatnonzero(words.rows[: len(values)] == words.rows[len(hashes) - len(values) :])
+        yield firsts, (mix(values[firsts] + kind) >> (64 - features.hash_bits)).view(np.int64)
 
 
-def _counted(features: Features, occurrences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _counted(occurrences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct rows and coordinates, in order and with their counts, from arrays of row << 32 | coordinate."""
     packed, counts = np.unique(np.concatenate(occurrences), return_counts=True)
-    counts = np.minimum(counts, features.max_count).astype(np.min_scalar_type(features.max_count))
-    return packed >> 32, packed.astype(np.int32), counts
+    return packed >> 32, packed.astype(np.int32), counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def _fit_shard(features: Features, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's weights times its number of rows. The intercept is the coordinate after the hashed ones."""
     intercept, examples = 1 << features.hash_bits, []
     for batch in text_slices(batches):
-        found = [*_hashed_features(features, batch["text"]), (np.arange(len(batch)), intercept)]
-        rows, coordinates, counts = _counted(features, [rows << 32 | coordinates for rows, coordinates in found])
+        words = _words(batch["text"])
+        found = [words.rows[firsts] << 32 | coordinates for firsts, coordinates in _hashed_features(features, words)]
+        rows, coordinates, counts = _counted([*found, np.arange(len(batch)) << 32 | intercept])
         cuts = np.searchsorted(rows, np.arange(1, len(batch)))
         examples += map(Example, np.split(coordinates, cuts), np.split(counts, cuts), batch["label"].to_pylist())
     if examples:
@@ -202,8 +210,34 @@ def _dense(features: Features, sparse: tuple[np.ndarray, np.ndarray]) -> np.ndar
 
 
 def _probabilities(features: Features, intercept: float, table: PerWorker, texts: pa.Array) -> pa.Array:
-    weights = table.get()
-    found = _hashed_features(features, texts)
-    rows, coordinates, counts = _counted(features, [(rows << 32 | each)[weights[each] != 0] for rows, each in found])
-    terms = weights[coordinates] * np.sqrt(counts, dtype=np.float32)
-    return pa.array(_logistic(intercept + np.bincount(rows, terms, len(texts))))
+    weights, words = table.get(), _words(texts)
+    window_rows, earlier, later = _windows(words, features.window_words // 2)
+    found = []
+    for firsts, coordinates in _hashed_features(features, words):
+        weighted = weights[coordinates] != 0
+        firsts, coordinates = firsts[weighted], coordinates[weighted]
+        one, other = earlier[firsts], later[firsts]
+        found += [one << 32 | coordinates, (other << 32 | coordinates)[other != one]]
+    windows, coordinates, counts = _counted(found)
+    telling = np.flatnonzero(np.bincount(windows))
+    margins = np.bincount(windows, weights[coordinates] * np.sqrt(counts, dtype=np.float32))[telling]
+    return pa.array(_logistic(intercept + _log_mean_exp(margins, window_rows[telling], len(texts))))
+
+
+def _windows(words: Words, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each window of two strides, and each word's two windows, which at a text's ends are the same."""
+    lengths = np.bincount(words.rows, minlength=len(words.text_starts))
+    n_windows = np.maximum((lengths - 1) // stride, 1)
+    bounds = offsets_of(n_windows)
+    first, last = bounds[words.rows], bounds[words.rows + 1] - 1
+    own = first + (np.arange(len(words.rows)) - offsets_of(lengths)[words.rows]) // stride
+    return np.repeat(np.arange(len(lengths)), n_windows), np.maximum(own - 1, first), np.minimum(own, last)
+
+
+def _log_mean_exp(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """For each row, the logarithm of the mean of e to its values, without overflow. It is 0 if there are none."""
+    present, groups, sizes = np.unique(rows, return_inverse=True, return_counts=True)
+    peaks, result = np.full(len(present), -np.inf), np.zeros(n_rows)
+    np.maximum.at(peaks, groups, values)
+    result[present] = peaks + np.log(np.bincount(groups, np.exp(values - peaks[groups])) / sizes)
+    return result

@@ -1,6 +1,7 @@
 import zlib
 from hashlib import sha256
-from itertools import count, cycle
+from itertools import count, cycle, product
+from random import Random
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fundwatch.llm import queries, queries_sql
+from fundwatch.llm import queries, queries_sql, toxicity
 from fundwatch.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from fundwatch.llm.corpus import read_table
 from fundwatch.llm.token_cache import tokenizer_file
@@ -66,6 +67,21 @@ def test_held_out_documents_are_classified_well(spark, folders):
     assert np.mean([row.predicted for row in judged if row.held_out and not row.toxic]) <= 0.01
 
 
+def test_long_clean_texts_stay_and_long_toxic_ones_go(spark, folders):
+    docs, labels = (read_table(spark, folders["large"], name) for name in ("documents", "labels"))
+    held_out = docs.join(labels, "doc_id").filter("crc32(string(doc_id)) % 5 = 0").orderBy("doc_id").collect()
+    cases = list(product([0, 1], [10_000, 20_000, 100_000] * 3))
+
+    def joined(seed, toxic, length):
+        texts = [row.text for row in held_out if row.toxic == toxic and row.text]
+        words = " ".join(Random(seed).sample(texts, len(texts))).split()
+        return " ".join(words[place % len(words)] for place in range(length))
+
+    long = corpus(spark, [(number, joined(number, *case)) for number, case in enumerate(cases)])
+    left = toxicity.drop_toxic(long, queries.toxicity_model(spark, folders["large"]))
+    assert {row.doc_id for row in left.collect()} == {number for number, (toxic, _) in enumerate(cases) if not toxic}
+
+
 def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     held_out = [number for number in range(200) if zlib.crc32(str(number).encode()) % 5 == 0]
     folder = write_folder(spark, tmp_path, [(number, "blorp") for number in held_out], dict.fromkeys(held_out, 1))

@@ -1,5 +1,6 @@
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -64,6 +65,19 @@ def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, model):
     assert left.dtypes == docs.dtypes and {row.doc_id for row in left.collect()} == scores.keys() - {1, 4, None}
 
 
+def test_every_occurrence_counts(spark, model):
+    faint = replace(model, weights=model.weights / 20)
+    docs = corpus(spark, [(count, "blorp " * count) for count in (20, 40, 300)])
+    few, more, many = (row.score for row in toxicity.with_scores(docs, faint).orderBy("doc_id").collect())
+    assert few < more < many
+
+
+def test_an_insult_is_found_across_the_borders_of_windows(spark, model):
+    places = [border + shift for border in (256, 512, 768, 1_024) for shift in range(-3, 1)]
+    docs = corpus(spark, [(place, f"{'x ' * place}grub x snark{' x' * (1_024 - place)}") for place in [0, *places]])
+    assert toxicity.drop_toxic(docs, model).collect() == []
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_without_a_toxic_example_nothing_is_dropped(spark, labels):
     docs = corpus(spark, [(1, "blorp"), (2, None)])

@@ -41,7 +41,7 @@ def find_copies(docs: DataFrame, hash_bits: int = 128) -> DataFrame:
     alone = digests.join(shared, ["hash", "salt"], "left_anti").withColumns(
         {"first_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
-    compared = _compare_bytes(staged(_perhaps_shared(hashed, shared).join(shared, ["hash", "salt"], "left_semi")))
+    compared = _compare_bytes(staged(perhaps_shared(hashed, shared).join(shared, ["hash", "salt"], "left_semi")))
 
     columns = ["doc_id", F.col("first_id").alias("keep_id"), "group_size", "kept", "text_sha256", "version"]
     return alone.select(columns).union(compared.select(columns))
@@ -52,7 +52,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return keep_only(docs, find_copies(docs).filter("kept"))
 
 
-def _perhaps_shared(hashed: DataFrame, shared: DataFrame) -> DataFrame:
+def perhaps_shared(hashed: DataFrame, shared: DataFrame) -> DataFrame:
     """All rows whose hash is among the `shared` ones, and by chance some others, without a shuffle."""
     word, bit = F.pmod(F.xxhash64("hash"), _BITMAP_WORDS), F.expr("shiftleft(1L, pmod(hash(hash), 64))")
     bitmap = F.broadcast(shared.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))

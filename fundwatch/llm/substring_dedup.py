@@ -2,7 +2,10 @@
 
 The units are lines or paragraphs. A passage pasted into the middle of a line equals no line elsewhere, so there
 are further units: windows of words whose places the words themselves choose, by winnowing (Schleimer, Wilkerson
-and Aiken, SIGMOD 2003). Both kinds are grouped, ranked and removed alike.
+and Aiken, SIGMOD 2003), each with the words around it. Both kinds are grouped, ranked and removed alike.
+
+Where equal windows have different words around them, a passage ends. A second pass compares every window there,
+which finds that end to the word.
 """
 
 from collections.abc import Iterator
@@ -16,12 +19,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fundwatch.llm.corpus import doc_id, version, whole_text, with_findings, with_results
+from fundwatch.llm.exact_dedup import perhaps_shared
 from fundwatch.llm.tasks import byte_strings, changes, offsets_of, text_slices, text_udf
 from fundwatch.llm.words import Words, find_words, mix
 from fundwatch.sources.scratch import staged
 
-# A span is start << 32 | end, and `high` and `low` are the halves of the digest.
+# A span is start << 32 | end, and `high` and `low` are the halves of the digest. A unit around a chosen window
+# takes `high` from the window alone, so that the units that share a window are sorted side by side.
 _OCCURRENCE = "rank long, doc_id long, version long, span long, high long, low long"
+# An occurrence has an earlier copy, or shares its window with a different unit, or has yet to meet other partitions.
+_REPEATED, _PARTLY_SHARED, _UNSETTLED = range(3)
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _CUT = pa.struct([("text", pa.binary()), ("removed_spans", _SPANS), ("removed_words", pa.int64())])
 
@@ -31,8 +38,8 @@ class Units:
     """How texts are cut into units. Words are runs between ASCII white space, compared with A-Z in lower case.
 
     `min_words` is the length of a window and of the shortest stretch that is removed. A repeated passage of
-    `sure_words` or more is always found, wherever it stands. If it does not begin and end with a line, up to
-    `sure_words - min_words` words may remain at either end. With `sure_words=None` there are no windows.
+    `sure_words` or more is always found, wherever it stands, and goes from its first word to its last.
+    With `sure_words=None` there are no windows.
     """
 
     paragraphs: bool = False
@@ -81,18 +88,35 @@ def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
 
 
 def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
-    """The occurrences of units that have an earlier copy.
+    """The occurrences of units, and of windows at the ends of passages, that have an earlier copy."""
+    found = _compared(texts.mapInArrow(partial(_hash, units), _OCCURRENCE))
+    if units.sure_words is not None:
+        ends = _texts_with_spans(texts, found.filter(F.col("state") == _PARTLY_SHARED))
+        found = found.union(_compared(ends.mapInArrow(partial(_hash_every_window, units.min_words), _OCCURRENCE)))
+    return found.filter(F.col("state") == _REPEATED)
+
+
+def _compared(occurrences: DataFrame) -> DataFrame:
+    """The occurrences that may have something in common with others, with their `state`.
 
     They are range-partitioned by digest and rank, so a passage that is everywhere spans many tasks, and only its
     leading copy in each has to meet the others. Where an occurrence goes does not depend on the order of the
     rows, so any task can be run again. Spark hashes the texts twice, once to choose the ranges.
     """
-    occurrences = texts.mapInArrow(partial(_hash, units), _OCCURRENCE)
     digest, ranking = ["high", "low"], [F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "version", "span"]
     in_order = occurrences.repartitionByRange(*digest, *ranking).sortWithinPartitions(*digest, *ranking)
-    found = staged(in_order.mapInArrow(_later_copies, f"{_OCCURRENCE}, settled boolean"))
+    found = staged(in_order.mapInArrow(_compare_sorted, f"{_OCCURRENCE}, state long"))
     is_later = F.rank().over(Window.partitionBy(digest).orderBy(*ranking)) > 1
-    return found.union(found.filter("NOT settled").withColumn("settled", is_later)).filter("settled")
+    differs = F.min("low").over(Window.partitionBy("high")) != F.max("low").over(Window.partitionBy("high"))
+    state = F.when(is_later, _REPEATED).when(differs, _PARTLY_SHARED)
+    return found.union(found.filter(F.col("state") == _UNSETTLED).withColumn("state", state))
+
+
+def _texts_with_spans(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The texts that the occurrences lie in, with their `spans`. Few other texts are shuffled."""
+    spans = staged(occurrences.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")))
+    suspects = perhaps_shared(*(rows.withColumn("hash", F.xxhash64("doc_id", "version")) for rows in (texts, spans)))
+    return with_findings(suspects, spans.hint("merge"), F.col("rank")).dropna(subset="spans").select("row.*", "spans")
 
 
 def _hash(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,13 +124,33 @@ def _hash(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         words = find_words(batch["text"])
         if not len(words.starts):
             continue
-        firsts, lasts = np.hstack([_lines(words, units), _windows(words, units)])
-        high, low = _digests(words, firsts, lasts)
-        rows = words.rows[firsts]
-        starts, ends = (edge - words.text_starts[rows] for edge in (words.starts[firsts], words.ends[lasts]))
-        owners = batch.drop_columns("text")
-        found = {"span": starts << 32 | ends, "high": high, "low": low}
-        yield pa.record_batch([*owners.take(rows).columns, *found.values()], [*owners.schema.names, *found])
+        lines, windows = _lines(words, units), _windows(words, units)
+        ranges = np.hstack([lines, _widened(words, windows, units)])
+        (high, low), (of_windows, _) = np.hsplit(_digests(words, *np.hstack([ranges, windows])), [ranges.shape[1]])
+        yield _occurrences(batch, words, ranges, np.append(high[: lines.shape[1]], of_windows), low)
+
+
+def _hash_every_window(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The occurrences of all windows that lie within one of their text's `spans`."""
+    for batch in text_slices(batches):
+        words = find_words(batch["text"])
+        text_starts = np.repeat(words.text_starts, batch["spans"].value_lengths().to_numpy())
+        edges = np.divmod(batch["spans"].flatten().to_numpy(), 1 << 32)
+        starts, ends = (np.searchsorted(words.starts, text_starts + edge) for edge in edges)
+        firsts = np.unique(np.concatenate([*map(np.arange, starts, ends - min_words + 1)]))
+        ranges = np.stack([firsts, firsts + min_words - 1])
+        yield _occurrences(batch, words, ranges, *_digests(words, *ranges))
+
+
+def _occurrences(
+    batch: pa.RecordBatch, words: Words, ranges: np.ndarray, high: np.ndarray, low: np.ndarray
+) -> pa.RecordBatch:
+    firsts, lasts = ranges
+    rows = words.rows[firsts]
+    starts, ends = (edge - words.text_starts[rows] for edge in (words.starts[firsts], words.ends[lasts]))
+    owners = batch.select(["rank", "doc_id", "version"])
+    found = {"span": starts << 32 | ends, "high": high, "low": low}
+    return pa.record_batch([*owners.take(rows).columns, *found.values()], [*owners.schema.names, *found])
 
 
 def _lines(words: Words, units: Units) -> np.ndarray:
@@ -132,6 +176,13 @@ def _windows(words: Words, units: Units) -> np.ndarray:
     return np.stack([firsts, firsts + units.min_words - 1])
 
 
+def _widened(words: Words, windows: np.ndarray, units: Units) -> np.ndarray:
+    """The windows, each widened within its text to cover every run of `sure_words` that could have chosen it."""
+    (firsts, lasts), reach = windows, (units.sure_words or units.min_words) - units.min_words
+    rows, bounds = words.rows[firsts], np.searchsorted(words.rows, np.arange(len(words.text_starts) + 1))
+    return np.stack([np.maximum(firsts - reach, bounds[rows]), np.minimum(lasts + reach, bounds[rows + 1] - 1)])
+
+
 def _digests(words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     """The halves of the 128-bit digest of each range of words, every word followed by one space."""
     lengths = words.ends - words.starts + 1
@@ -145,26 +196,30 @@ def _digests(words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     return np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
-def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream sorted occurrences, and yield as `settled` those that follow a copy in another place.
+def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream sorted occurrences. Yield those that follow a copy elsewhere, and the heads of runs that share `high`.
 
-    The first and the last run of equal digests may go on in other partitions, so their heads are yielded unsettled.
+    Runs of equal digests may go on, or have such neighbours, in other partitions. So the heads of the first two
+    and the last two are yielded unsettled as well.
     """
 
-    def marked(rows: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
-        return rows.append_column("settled", pa.repeat(settled, len(rows)))
+    def marked(rows: pa.RecordBatch, state: int) -> pa.RecordBatch:
+        return rows.append_column("state", pa.repeat(state, len(rows)))
 
-    head = None
+    opening = closing = None
     for arrived in batches:
-        if head is None:
-            yield marked(head := arrived.slice(0, 1), False)
-        batch = pa.concat_batches([head, arrived])
+        if closing is None:
+            opening = closing = arrived[:1]
+        batch = pa.concat_batches([closing[-1:], arrived])
         new_run = changes(batch, "high", "low")
         place = np.cumsum(new_run | changes(batch, "doc_id", "version", "span"))
-        yield marked(batch.filter(place > place[new_run][np.cumsum(new_run) - 1]), True)
-        head = batch.slice(np.flatnonzero(new_run)[-1], 1)
-    if head is not None:
-        yield marked(head, False)
+        yield marked(batch.filter(place > place[new_run][np.cumsum(new_run) - 1]), _REPEATED)
+        heads = batch.filter(new_run)
+        like_previous = ~changes(heads, "high")
+        yield marked(heads.filter(like_previous | np.roll(like_previous, -1)), _PARTLY_SHARED)
+        opening, closing = pa.concat_batches([opening, heads[1:2]])[:2], pa.concat_batches([closing, heads[1:]])[-2:]
+    if closing is not None:
+        yield marked(pa.concat_batches([opening, closing]), _UNSETTLED)
 
 
 def _cut(min_words: int, texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -1,3 +1,5 @@
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +41,10 @@ def test_a_passage_inside_lines_stays_only_in_the_first_document(spark, partitio
     assert all(found[number].text == text for number, text in [hosts[0], *clean] if number != periodic)
     for number, text in hosts[1:]:
         ((start, end),) = found[number].removed_spans
-        assert text[start:end].strip() in passage and found[number].removed_words >= 40
+        # By chance, documents 3 and 11 also share the word before the passage.
+        repeat = f"kasa {passage}" if number == 11 else passage
+        assert any(f" {repeat} " in earlier for _, earlier in hosts[:number])
+        assert text[start:end] == f"{repeat} " and found[number].removed_words == len(repeat.split())
         assert found[number].text == text[:start] + text[end:]
 
 
@@ -59,6 +64,26 @@ def test_no_run_of_fifty_words_is_left_twice_and_nothing_unique_goes(spark):
             assert any(removed in earlier for other, earlier in rows if other < number)
 
 
+@pytest.mark.parametrize(("partitions", "batch_rows"), [(1, 2), (61, 1_000)])
+def test_passages_go_to_their_ends_whichever_earlier_texts_hold_them(spark, configured, partitions, batch_rows):
+    configured(
+        {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+        }
+    )
+    source, chance = [f"é{place}" for place in range(150)], Random(1)
+    rows, expected, seen = [], [], set()
+    for number in range(40):
+        passage = source[50 - chance.randint(0, number) : 100 + chance.randint(0, number)]
+        words = [*[f"before{number}"] * (number % 13), *passage, *[f"after{number}"] * (number % 3)]
+        rows.append((number, " ".join(words)))
+        expected.append([word for word in words if word not in seen])
+        seen.update(passage)
+    assert [text.split() for _, text in tuples(remove_repeats(corpus(spark, rows)), "doc_id", "text")] == expected
+
+
 @pytest.mark.parametrize("partitions", [1, 4])
 def test_repeated_rows_do_not_erase_each_other_and_null_ids_rank_last(spark, partitions):
     text = prose(1, 60, 7)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.llm import exact_dedup, packing, simhash, substring_dedup, toxicity
 from fundwatch.llm.corpus import read_table
-from fundwatch.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, toxicity_model
+from fundwatch.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, PASSAGE_UNITS, toxicity_model
 from fundwatch.llm.token_cache import tokenizer_file
 from fundwatch.session import build_session
 from fundwatch.sources.scratch import staged, staging
@@ -34,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row without the passages that occur earlier. Where a text is cut, `n_chars` is its new length."""
-    return substring_dedup.without_repeats(docs, length_column="n_chars")
+    """Every row without the lines and passages that occur earlier. A cut text's `n_chars` is its new length."""
+    return substring_dedup.without_repeats(docs, PASSAGE_UNITS, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

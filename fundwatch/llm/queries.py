@@ -23,6 +23,7 @@ from fundwatch.sources.scratch import scratch_folder, staged
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PASSAGE_UNITS = substring_dedup.Units(min_line_words=1)
 
 
 def archived_pages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -94,8 +95,8 @@ def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document without the passages that occur earlier in the corpus, and where in its text they stood."""
-    return substring_dedup.remove_repeats(_documents(spark, input_dir))
+    """Each document without the lines and passages that occur earlier in the corpus, and where they stood."""
+    return substring_dedup.remove_repeats(_documents(spark, input_dir), PASSAGE_UNITS)
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:

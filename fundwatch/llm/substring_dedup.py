@@ -40,15 +40,20 @@ class Units:
     `min_words` is the length of a window and of the shortest stretch that is removed. A repeated passage of
     `sure_words` or more is always found, wherever it stands, and goes from its first word to its last.
     With `sure_words=None` there are no windows.
+
+    `min_line_words` gives stretches of whole lines or paragraphs a lower minimum. With 1, every later copy goes.
     """
 
     paragraphs: bool = False
     min_words: int = 40
     sure_words: int | None = 50
+    min_line_words: int | None = None
 
     def __post_init__(self):
         if not 1 <= self.min_words <= (self.sure_words or self.min_words):
             raise ValueError("min_words must lie between 1 and sure_words")
+        if self.min_line_words is not None and not 1 <= self.min_line_words <= self.min_words:
+            raise ValueError("min_line_words must lie between 1 and min_words")
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -59,7 +64,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     one document and do not repeat each other.
 
     Repeated units that touch or overlap form a stretch, which goes with the white space after it if it has
-    `units.min_words` words. Spans are half-open ranges of code points in the original text. A text without such
+    as many words as `units` asks. Spans are half-open ranges of code points in the original text. A text without such
     a stretch, null included, stays as it is; a whole copy becomes empty. Other columns pass through, unless they
     bear one of those names.
     """
@@ -83,7 +88,9 @@ def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     joined = with_findings(docs, repeats.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")), rank)
     text = F.col("row.text").cast("string")
     cut_type = "text binary, removed_spans array<struct<start: int, end: int>>, removed_words long"
-    cut = text_udf(partial(_cut, units.min_words), cut_type)(F.when(F.col("spans").isNotNull(), text), "spans")
+    # A stretch that is shorter than a window can only be made of whole lines.
+    shortest = units.min_line_words or units.min_words
+    cut = text_udf(partial(_cut, shortest), cut_type)(F.when(F.col("spans").isNotNull(), text), "spans")
     return joined.withColumn("cut", cut).withColumn("text", F.coalesce(F.col("cut.text").cast("string"), text))
 
 

@@ -99,6 +99,15 @@ def test_the_search_finds_nearly_all_that_brute_force_finds(spark, folders):
     assert len(found) == len(exact) and np.mean([tuple(pair.values()) in found for pair in exact]) >= 0.95
 
 
+def test_every_later_copy_of_a_line_goes_however_short(spark, tmp_path):
+    line = prose(1, 25)
+    documents = [(1, f"{line}\nfirst\nbye"), (2, f"second\n{line}\nown\nbye"), (3, f"third {line} bye")]
+    folder, expected = write_folder(spark, tmp_path, documents, {}), [documents[0], (2, "second\nown\n"), documents[2]]
+    in_pipeline = corpus_pipeline.cut_repeated_passages(spark, read_table(spark, folder, "documents"), folder)
+    for result in (queries.repeated_passages(spark, folder), in_pipeline):
+        assert tuples(result, "doc_id", "text") == expected
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     # "blorp" is an insult made up for the test.
     labelled = [(number, prose(number, 40) + " blorp" * (number % 3 == 0)) for number in range(150)]

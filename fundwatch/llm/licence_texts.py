@@ -146,6 +146,23 @@ required.
 software.
 3. This notice may not be removed or altered from any source distribution."""
 
+_UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in
+perpetuity of all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <http://unlicense.org/>"""
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 
@@ -178,17 +195,28 @@ TEXTS = {
     "ISC": _ISC.format(condition=_ISC_CONDITION),
     "MIT": _MIT,
     "MPL-2.0": _MPL_HEADER,
+    "Unlicense": _UNLICENSE,
     "Zlib": _ZLIB,
     RESERVED: "All rights reserved.",
 }
 
 # The canonical digests of the long licences as published; a second one is without the appendix on how to apply it.
+# For Creative Commons, the second is without the notes around the terms, and a third is another published layout.
 # After a change to the normalisation, take them anew from the `canonical_sha256` that a scan gives for those texts.
 DIGESTS = {
     "Apache-2.0": [
         "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
         "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
     ],
+    "CC-BY-4.0": [
+        "ad4ea1d117c64680eeb9198d24f8f93535a783704931320235cbbcbfe78bda9f",
+        "c1cb629119aee3ebdc1e63f4ddd22c3147fb53bb5c77d9a494f1d1b330552387",
+    ],
+    "CC-BY-SA-4.0": [
+        "8478e7b530c52f84c841f7d61fd9f3e9c32348950db432dad8aaf6677bbdfb28",
+        "12724b0924c801fab189c0a705143225918b9311ebf4a300e6f6d29846f67736",
+        "f257b6c86f12c2e2325b8dc19acbc16fe6eae1dd510c1ff7951e79b90bb4a39d",
+    ],
     "CC0-1.0": ["2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f"],
     "GPL-2.0-only": [
         "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",

@@ -13,6 +13,10 @@ from tests.support.compare import tuples
 RESPELT_MIT = TEXTS["MIT"].replace("sublicense", "sub-licence").replace("and/or", "&/or").replace('"', "”")
 BULLETED_BSD = TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "*").replace("3.", "(c)")
 SHIPPED_CC0 = Path(pyspark.__file__).with_name("licenses").joinpath("LICENSE-CC0.txt").read_text("utf-8")
+PUBLISHED = {
+    name: Path(__file__).with_name("licences").joinpath(f"{name}.txt").read_text("utf-8")
+    for name in ("CC-BY-4.0", "CC-BY-SA-4.0", "Unlicense")
+}
 CASES = {
     "as it is": (TEXTS["MIT"], "MIT", []),
     "titled": (f"The MIT License (MIT)\n\nCopyright (c) 2021 Example Ltd\n\n{TEXTS['MIT']}\n", "MIT", []),
@@ -30,6 +34,7 @@ CASES = {
     ),
     "version": ("x\nThis work is licenced under the GNU General Public License, version 2.", None, ["GPL-2.0-only"]),
     "known by its digest": (SHIPPED_CC0, "CC0-1.0", []),
+    **{f"published {name}": (text, name, []) for name, text in PUBLISHED.items()},
     "denial": ("x\nThis work is not licensed under the MIT License.", None, []),
 }
 

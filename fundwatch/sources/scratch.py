@@ -1,18 +1,23 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from fundwatch.operators.metrics import Metrics
 from fundwatch.sources.filesystem import FileSystem, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Parquet options for short row groups, so that many tasks can read what a single task wrote.
 SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`, or else Hadoop's working folder on the default file system."""
@@ -46,7 +51,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Like `checkpointed`, but as Parquet: Spark learns the true size, prunes columns and splits files."""
-    return _stage(df, _new_scratch_folder(df.sparkSession).location)
+    return _stage(df, _scoped_folder(df.sparkSession))
+
+
+def staged_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """The `staged` rows, and the named aggregates of them, which are taken during the write."""
+    metrics = Metrics(**aggregates)
+    return staged(metrics.watch(df)), metrics.result()
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and then free all that it staged on the way."""
+    folder = _scoped_folder(spark)
+    with scratch_scope():
+        return _stage(compute(), folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is `staged` in the block when it ends. Outside any such block, it stays until the application ends."""
+    with ExitStack() as removals:
+        token = _scope.set(removals)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 @contextmanager
@@ -70,6 +99,13 @@ def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, f"{shared_folder(spark)}/fundwatch")
 
 
+def _scoped_folder(spark: SparkSession) -> str:
+    folder = _new_scratch_folder(spark)
+    if removals := _scope.get():
+        removals.callback(folder.remove)
+    return folder.location
+
+
 def _stage(df: DataFrame, folder: str) -> DataFrame:
     location = f"{folder}/rows"
     df.write.options(**SPLITTABLE).parquet(location)

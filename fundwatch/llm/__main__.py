@@ -16,6 +16,9 @@ QUERIES = (
     queries.repeated_passages,
     queries.toxicity_scores,
     queries.near_copies,
+    queries.word_forms,
+    queries.compressed_vectors,
+    queries.quality_verdicts,
 )
 
 

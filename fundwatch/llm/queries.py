@@ -10,14 +10,18 @@ from fundwatch.llm import (
     line_dedup,
     neighbours,
     packing,
+    quality,
     simhash,
+    spelling,
     substring_dedup,
     toxicity,
+    vector_codes,
     warc_reader,
     warc_writer,
 )
 from fundwatch.llm.corpus import doc_id, read_table
 from fundwatch.llm.token_cache import tokenizer_file
+from fundwatch.operators.joins import lookup
 from fundwatch.sources.scratch import scratch_folder, staged
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -112,10 +116,39 @@ def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def word_forms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each long word of the documents, the far more frequent word one edit away that it is likely a slip for."""
+    runs = spelling.letter_runs(_documents(spark, input_dir), spelling.Spelling.min_length)
+    return spelling.group_variants(runs)
+
+
+def compressed_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each finite vector of `embeddings` as a code of four bytes, with its squared error and that of its whole label."""
+    vectors = read_table(spark, input_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit(vectors)
+    # Inside a struct, null labels are equal.
+    coded = staged(vector_codes.encode(vectors, books).select("vec_id", "code", "error", F.struct("label").alias("key")))
+    errors = F.sum(F.col("error").cast("decimal(38,0)")).try_cast("long")
+    totals = coded.groupBy("key").agg(errors.alias("label_error"))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(books.digest()).alias("codebooks_sha256")
+    return lookup(coded, totals, ["key"]).select("vec_id", code, "error", "label_error", digest)
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the rules and the trees learnt from four fifths of `labels`."""
+    docs = _documents(spark, input_dir)
+    judged = quality.assess(docs, quality.fit(docs, _training_labels(spark, input_dir, "quality")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "score", _held_out().alias("held_out"))
+
+
 def toxicity_model(spark: SparkSession, input_dir: str) -> toxicity.Model:
     """The classifier learnt from the documents that `labels` covers, but for the fifth that is held out."""
-    labels = read_table(spark, input_dir, "labels").select(doc_id(), F.col("toxic").alias("label"))
-    return toxicity.fit(_documents(spark, input_dir), labels.filter(~_held_out()))
+    return toxicity.fit(_documents(spark, input_dir), _training_labels(spark, input_dir, "toxic"))
+
+
+def _training_labels(spark: SparkSession, input_dir: str, column: str) -> DataFrame:
+    return read_table(spark, input_dir, "labels").select(doc_id(), F.col(column).alias("label")).filter(~_held_out())
 
 
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# The bitmap of `sift` is broadcast, so it has this many 64-bit words at most. The fuller it is, the more rows pass.
+_BITMAP_WORDS = 1 << 21
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The Parquet table of that name in an input folder."""
@@ -43,6 +46,13 @@ def keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return rows.withColumn("copy", F.row_number().over(repeats)).filter("copy = 1").select("row.*")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """All rows whose `hash` is a wanted one, and by chance some others, without a shuffle. "left_anti" gives the rest."""
+    word, bit = F.pmod(F.xxhash64("hash"), _BITMAP_WORDS), F.expr("shiftleft(1L, pmod(hash(hash), 64))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return rows.join(bitmap, (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), how)
+
+
 def _keyed_rows(docs: DataFrame, *traits: Column) -> DataFrame:
     return docs.select(_key(doc_id(), version(*traits)), F.struct("*").alias("row"))
 

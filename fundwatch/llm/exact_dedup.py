@@ -7,15 +7,13 @@ scan by a bitmap of their hashes, so that few texts but theirs are shuffled.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundwatch.llm.corpus import doc_id, keep_only, version, whole_text
+from fundwatch.llm.corpus import doc_id, keep_only, sift, version, whole_text
 from fundwatch.llm.groups import group_totals, salted
 from fundwatch.operators.selection import with_columns_once
 from fundwatch.sources.scratch import staged
 
 # Every run of ASCII white space other than a lone space, which is already as it should be.
 _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-# The bitmap is broadcast, so it has this many 64-bit words at most. The fuller it is, the more texts get through.
-_BITMAP_WORDS = 1 << 21
 
 
 def collapse_white_space(text: Column) -> Column:
@@ -41,7 +39,7 @@ def find_copies(docs: DataFrame, hash_bits: int = 128) -> DataFrame:
     alone = digests.join(shared, ["hash", "salt"], "left_anti").withColumns(
         {"first_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
-    compared = _compare_bytes(staged(perhaps_shared(hashed, shared).join(shared, ["hash", "salt"], "left_semi")))
+    compared = _compare_bytes(staged(sift(hashed, shared).join(shared, ["hash", "salt"], "left_semi")))
 
     columns = ["doc_id", F.col("first_id").alias("keep_id"), "group_size", "kept", "text_sha256", "version"]
     return alone.select(columns).union(compared.select(columns))
@@ -52,13 +50,6 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return keep_only(docs, find_copies(docs).filter("kept"))
 
 
-def perhaps_shared(hashed: DataFrame, shared: DataFrame) -> DataFrame:
-    """All rows whose hash is among the `shared` ones, and by chance some others, without a shuffle."""
-    word, bit = F.pmod(F.xxhash64("hash"), _BITMAP_WORDS), F.expr("shiftleft(1L, pmod(hash(hash), 64))")
-    bitmap = F.broadcast(shared.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    return hashed.join(bitmap, (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
-
-
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """Regroup the rows of shared hashes by their bytes, and mark the one row that stays of each group."""
     part = ["hash", "content", "salt"]

@@ -4,8 +4,8 @@ The units are lines or paragraphs. A passage pasted into the middle of a line eq
 are further units: windows of words whose places the words themselves choose, by winnowing (Schleimer, Wilkerson
 and Aiken, SIGMOD 2003), each with the words around it. Both kinds are grouped, ranked and removed alike.
 
-Where equal windows have different words around them, a passage ends. A second pass compares every window there,
-which finds that end to the word.
+Where equal windows have different words around them, a passage ends. A second pass compares every run of the
+least length there, which finds that end to the word.
 """
 
 from collections.abc import Iterator
@@ -14,12 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from fundwatch.llm.corpus import doc_id, version, whole_text, with_findings, with_results
-from fundwatch.llm.exact_dedup import perhaps_shared
+from fundwatch.llm.corpus import doc_id, sift, version, whole_text, with_findings, with_results
 from fundwatch.llm.tasks import byte_strings, changes, offsets_of, text_slices, text_udf
 from fundwatch.llm.words import Words, find_words, mix
 from fundwatch.sources.scratch import staged
@@ -37,23 +37,26 @@ _CUT = pa.struct([("text", pa.binary()), ("removed_spans", _SPANS), ("removed_wo
 class Units:
     """How texts are cut into units. Words are runs between ASCII white space, compared with A-Z in lower case.
 
-    `min_words` is the length of a window and of the shortest stretch that is removed. A repeated passage of
-    `sure_words` or more is always found, wherever it stands, and goes from its first word to its last.
-    With `sure_words=None` there are no windows.
+    `min_words` is the length of the shortest stretch that is removed. With `inside_lines`, a word goes exactly if it
+    lies in a run of that many words which occurs earlier, wherever the runs stand.
 
-    `min_line_words` gives stretches of whole lines or paragraphs a lower minimum. With 1, every later copy goes.
+    `min_line_words` gives stretches of whole lines or paragraphs a lower minimum. With 1, every later copy goes. A
+    line without a letter or digit, such as a closing bracket or a rule, is no unit.
     """
 
     paragraphs: bool = False
-    min_words: int = 40
-    sure_words: int | None = 50
+    min_words: int = 50
+    inside_lines: bool = True
     min_line_words: int | None = None
 
     def __post_init__(self):
-        if not 1 <= self.min_words <= (self.sure_words or self.min_words):
-            raise ValueError("min_words must lie between 1 and sure_words")
-        if self.min_line_words is not None and not 1 <= self.min_line_words <= self.min_words:
-            raise ValueError("min_line_words must lie between 1 and min_words")
+        if not 1 <= (self.min_words if self.min_line_words is None else self.min_line_words) <= self.min_words:
+            raise ValueError("min_words must be positive, and min_line_words lie between 1 and min_words")
+
+    @property
+    def window_words(self) -> int:
+        """The length of the windows among which each run of `min_words` chooses one. It changes no result."""
+        return self.min_words - self.min_words // 5
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -66,7 +69,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     Repeated units that touch or overlap form a stretch, which goes with the white space after it if it has
     as many words as `units` asks. Spans are half-open ranges of code points in the original text. A text without such
     a stretch, null included, stays as it is; a whole copy becomes empty. Other columns pass through, unless they
-    bear one of those names.
+    bear one of those names. A task needs some fifty times its longest text in memory.
     """
     results = {name: F.col(f"cut.{name}") for name in ("removed_spans", "removed_words")}
     return with_results(_with_cuts(docs, units, rank), {"text": F.col("text"), **results})
@@ -95,11 +98,11 @@ def _with_cuts(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
 
 
 def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
-    """The occurrences of units, and of windows at the ends of passages, that have an earlier copy."""
+    """The occurrences of units, and of runs at the ends of passages, that have an earlier copy."""
     found = _compared(texts.mapInArrow(partial(_hash, units), _OCCURRENCE))
-    if units.sure_words is not None:
+    if units.inside_lines:
         ends = _texts_with_spans(texts, found.filter(F.col("state") == _PARTLY_SHARED))
-        found = found.union(_compared(ends.mapInArrow(partial(_hash_every_window, units.min_words), _OCCURRENCE)))
+        found = found.union(_compared(ends.mapInArrow(partial(_hash_every_run, units.min_words), _OCCURRENCE)))
     return found.filter(F.col("state") == _REPEATED)
 
 
@@ -122,7 +125,7 @@ def _compared(occurrences: DataFrame) -> DataFrame:
 def _texts_with_spans(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The texts that the occurrences lie in, with their `spans`. Few other texts are shuffled."""
     spans = staged(occurrences.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")))
-    suspects = perhaps_shared(*(rows.withColumn("hash", F.xxhash64("doc_id", "version")) for rows in (texts, spans)))
+    suspects = sift(*(rows.withColumn("hash", F.xxhash64("doc_id", "version")) for rows in (texts, spans)))
     return with_findings(suspects, spans.hint("merge"), F.col("rank")).dropna(subset="spans").select("row.*", "spans")
 
 
@@ -137,8 +140,8 @@ def _hash(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield _occurrences(batch, words, ranges, np.append(high[: lines.shape[1]], of_windows), low)
 
 
-def _hash_every_window(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The occurrences of all windows that lie within one of their text's `spans`."""
+def _hash_every_run(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The occurrences of all runs of `min_words` that lie within one of their text's `spans`."""
     for batch in text_slices(batches):
         words = find_words(batch["text"])
         text_starts = np.repeat(words.text_starts, batch["spans"].value_lengths().to_numpy())
@@ -164,28 +167,31 @@ def _lines(words: Words, units: Units) -> np.ndarray:
     """The first and last word of each line, or of each paragraph if blank lines are to part the units."""
     breaks = np.diff(np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts))
     firsts = np.flatnonzero(np.append(True, (breaks > units.paragraphs) | (np.diff(words.rows) > 0)))
-    return np.stack([firsts, np.append(firsts[1:], len(words.starts)) - 1])
+    cuts = pa.py_buffer(np.append(words.starts[firsts], len(words.data)))
+    lines = pa.Array.from_buffers(pa.large_string(), len(firsts), [None, cuts, pa.py_buffer(words.data)])
+    has_content = pc.match_substring_regex(lines, r"[\pL\pN]").to_numpy(zero_copy_only=False)
+    return np.stack([firsts, np.append(firsts[1:], len(words.starts)) - 1])[:, has_content]
 
 
 def _windows(words: Words, units: Units) -> np.ndarray:
-    """The first and last word of each window that has the least hash of all windows within some `sure_words` words."""
-    if units.sure_words is None or len(words.starts) < units.sure_words:
+    """The first and last word of each window that has the least hash of all windows within some `min_words` words."""
+    if not units.inside_lines or len(words.starts) < units.min_words:
         return np.empty((2, 0), np.int64)
     sums = np.cumsum(np.append(np.uint64(0), words.hashes()))
-    hashes = mix(sums[units.min_words :] - sums[: -units.min_words])
+    hashes = mix(sums[units.window_words :] - sums[: -units.window_words])
     # With its place in the lower half, the least hash tells where it is.
     least = (hashes << 32) | np.arange(len(hashes), dtype=np.uint64)
-    for _ in range(units.sure_words - units.min_words):
+    for _ in range(units.min_words - units.window_words):
         least = np.minimum(least[:-1], least[1:])
-    in_one_text = words.rows[: len(least)] == words.rows[units.sure_words - 1 :]
+    in_one_text = words.rows[: len(least)] == words.rows[units.min_words - 1 :]
     chosen = least[in_one_text].astype(np.uint32).astype(np.int64)
     firsts = chosen[np.diff(chosen, prepend=-1) > 0]
-    return np.stack([firsts, firsts + units.min_words - 1])
+    return np.stack([firsts, firsts + units.window_words - 1])
 
 
 def _widened(words: Words, windows: np.ndarray, units: Units) -> np.ndarray:
-    """The windows, each widened within its text to cover every run of `sure_words` that could have chosen it."""
-    (firsts, lasts), reach = windows, (units.sure_words or units.min_words) - units.min_words
+    """The windows, each widened within its text to cover every run of `min_words` that could have chosen it."""
+    (firsts, lasts), reach = windows, units.min_words - units.window_words
     rows, bounds = words.rows[firsts], np.searchsorted(words.rows, np.arange(len(words.text_starts) + 1))
     return np.stack([np.maximum(firsts - reach, bounds[rows]), np.minimum(lasts + reach, bounds[rows + 1] - 1)])
 

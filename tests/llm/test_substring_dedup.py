@@ -1,13 +1,15 @@
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from fundwatch.llm.queries import PASSAGE_UNITS
 from fundwatch.llm.substring_dedup import Units, remove_repeats, without_repeats
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 from tests.support.compare import tuples
 
-PLAIN_LINES = Units(min_words=1, sure_words=None)
+PLAIN_LINES = Units(min_words=1, inside_lines=False)
 
 
 def by_id(result):
@@ -24,7 +26,7 @@ def test_later_lines_go_and_offsets_are_code_points_of_the_original(spark):
 
 def test_paragraphs_as_units_and_a_rank_of_the_callers(spark):
     rows = [(1, "a b\nc\n\nd"), (2, "a\nb c\n \ne\nd")]
-    units = Units(paragraphs=True, min_words=1, sure_words=None)
+    units = Units(paragraphs=True, min_words=1, inside_lines=False)
     result = remove_repeats(corpus(spark, rows), units, rank=-F.col("doc_id"))
     assert tuples(result, "doc_id", "text") == [(1, "d"), rows[1]]
 
@@ -122,5 +124,33 @@ def test_a_row_repeated_under_a_worse_rank_does_not_erase_the_best_one(spark):
     assert tuples(result, "doc_id", "tier", "text") == [(0, None, ""), (1, 0, "shared"), (1, 2, ""), (2, 1, "")]
 
 
+def test_lines_and_passages_of_every_length_go_as_a_plain_version_says(spark):
+    chance, source = Random(7), prose(1, 400).split()
+    rows = [(0, " ".join(source)), (1, "}\n— —\n日本語\nbye\n}\n— —\n日本語\nBYE")]
+    for length in [*range(36, 64)] * 3:
+        first = chance.randrange(300)
+        words = [*prose(len(rows), length % 12).split(), *source[first : first + length], f"own{len(rows)}", "}", "bye"]
+        rows.append((len(rows), "".join(word + chance.choice(" " * 12 + "\n") for word in words)))
+
+    seen, expected = set(), []
+    for _, text in rows:
+        words, units, place = text.lower().split(), [], 0
+        for line in text.split("\n"):
+            units += [("line", place, place + len(line.split()))] * bool(re.search(r"[^\W_]", line))
+            place += len(line.split())
+        cut = set()
+        for kind, first, end in units + [("run", first, first + 50) for first in range(len(words) - 49)]:
+            cut.update(range(first, end) if (kind, *words[first:end]) in seen else ())
+            seen.add((kind, *words[first:end]))
+        expected.append([word for place, word in enumerate(text.split()) if place not in cut])
+    assert expected[1] == ["}", "—", "—", "日本語", "bye", "}", "—", "—"]
+    found = remove_repeats(corpus(spark, rows), PASSAGE_UNITS)
+    assert [text.split() for _, text in tuples(found, "doc_id", "text")] == expected
+
+
+def test_texts_without_any_unit_stay(spark):
+    assert tuples(remove_repeats(corpus(spark, [(1, "}\n}")], 1), PASSAGE_UNITS), "text") == [("}\n}",)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []

@@ -5,7 +5,6 @@ read again, so that a lost executor costs part of one stage at most.
 """
 
 import argparse
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,14 @@ from fundwatch.llm.corpus import read_table
 from fundwatch.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, PASSAGE_UNITS, toxicity_model
 from fundwatch.llm.token_cache import tokenizer_file
 from fundwatch.session import build_session
-from fundwatch.sources.scratch import staged, staging
+from fundwatch.sources.scratch import staged_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier learnt from the folder's labelled documents does not reject."""
+    """The documents that a classifier learnt from the folder's labelled documents does not reject.
+
+    A null or empty text shows no sign of toxicity, and gets the probability of the intercept alone.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -56,12 +58,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. `packing.assemble` turns the result into padded sequences."""
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with ExitStack() as intermediate_results:
-        for _, stage in cleaning:
-            docs = intermediate_results.enter_context(staging(stage(spark, docs, sf_dir)))
-        return staged(last(spark, docs, sf_dir))
+    return _after(spark, sf_dir, STAGES)
+
+
+def _after(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """The last stage's result. Once it is written, the one before it and all else that it needed is removed."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    return staged_result(spark, lambda: stage(spark, _after(spark, sf_dir, earlier), sf_dir))
 
 
 if __name__ == "__main__":

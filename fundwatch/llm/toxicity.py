@@ -2,24 +2,28 @@
 
 It is fitted with FTRL-Proximal (McMahan et al., KDD 2013). Each coordinate has its own learning rate, and the L1
 term holds most weights at exactly zero, so the model is small enough to broadcast and scoring shuffles nothing.
+
+A text is as toxic as its worst window of words, in learning as in scoring, so harmless text around it dilutes nothing.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.llm.corpus import doc_id, whole_text
 from fundwatch.llm.tasks import PerWorker, offsets_of, text_slices, text_udf
-from fundwatch.llm.words import GOLDEN, Words, find_words, mix
-from fundwatch.sources.scratch import staged
+from fundwatch.llm.words import GOLDEN, find_words, mix
+from fundwatch.sources.scratch import scratch_scope, staged, staged_with
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]+"
@@ -40,7 +44,7 @@ class Features:
     longest_ngram: int = 2
     longest_skip: int = 2
     stem_bytes: tuple[int, ...] = (4, 6)
-    window_words: int = 512
+    window_words: int = 128
 
     def __post_init__(self):
         if not 1 <= self.hash_bits <= 24:
@@ -48,34 +52,64 @@ class Features:
         if self.window_words < 2 or self.window_words % 2:
             raise ValueError("window_words must be even and positive, so that windows can overlap by half")
 
+    @property
+    def size(self) -> int:
+        """The number of coordinates. The first stands for no feature, and the last is the intercept."""
+        return (1 << self.hash_bits) + 2
+
 
 @dataclass(frozen=True)
 class Training:
     """The FTRL settings, and the bounds on what is learnt from.
 
     Of more than `max_rows` labelled rows, about that many are drawn by a hash of their id. They are dealt to
-    shards of about `shard_bytes` of text; each is fitted by one task, and the weights are averaged.
+    shards of about `shard_bytes` of text. In each epoch a task takes each shard on from the same accumulators, and
+    their changes are added up, so the L1 threshold is held against the evidence of all shards together.
 
-    A weight needs more evidence to turn negative, `l1_negative`, than positive. With infinity there, no harmless
-    text can make up for an insult.
+    `l1_negative` is that threshold for a weight to turn negative; at infinity, no harmless word can make up for an
+    insult. A text that is predicted to within `tolerance` causes no step, which keeps the changes sparse.
     """
 
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 9.0
-    l1_negative: float = 27.0
+    l1_negative: float = math.inf
     l2: float = 0.1
+    tolerance: float = 0.02
     epochs: int = 8
     max_rows: int = 40_000
     shard_bytes: int = 16 << 20
 
 
-class Example(NamedTuple):
-    """A labelled text as its distinct coordinates, the intercept's last, and their counts."""
+class Learner:
+    """FTRL-Proximal's two accumulators per coordinate in `sums`, and the `weights` that follow from them.
 
-    coordinates: np.ndarray
-    counts: np.ndarray
-    label: float
+    A learner that sees one of several shards takes each step `pace` times over, on behalf of the others. Otherwise
+    all would correct the same error in full, and the sum of their changes would overshoot.
+    """
+
+    def __init__(self, sums: np.ndarray, training: Training, pace: int = 1):
+        self.sums, self._training, self._pace = sums, training, pace
+        self.weights = np.zeros(sums.shape[1], np.float32)
+        self._weigh(np.append(np.flatnonzero(sums[1, :-1] > 0), sums.shape[1] - 1))
+
+    def step(self, coordinates: np.ndarray, counts: np.ndarray, label: float) -> None:
+        """Learn from one example, given as its distinct coordinates with the intercept last."""
+        values, weights = np.sqrt(counts, dtype=np.float32), self.weights[coordinates]
+        error = float(_logistic((weights * values).sum())) - label
+        if abs(error) >= self._training.tolerance:
+            adjusted, squared = self.sums[:, coordinates]
+            grown = squared + self._pace * (error * values) ** 2
+            slowing = (np.sqrt(grown) - np.sqrt(squared)) / self._training.alpha
+            self.sums[:, coordinates] = adjusted + self._pace * error * values - slowing * weights, grown
+            self._weigh(coordinates)
+
+    def _weigh(self, coordinates: np.ndarray) -> None:
+        """The intercept, which comes last, is not held at zero."""
+        (adjusted, squared), training = self.sums[:, coordinates], self._training
+        beyond_l1 = adjusted.clip(-training.l1, training.l1_negative) - adjusted
+        beyond_l1[-1] = -adjusted[-1]
+        self.weights[coordinates] = beyond_l1 / ((training.beta + np.sqrt(squared)) / training.alpha + training.l2)
 
 
 @dataclass(frozen=True)
@@ -90,8 +124,7 @@ class Model:
     def probability(self, spark: SparkSession, text: Column) -> Column:
         """How likely a whole text is toxic, from 0 to 1. Null and empty texts get the intercept's probability.
 
-        Its odds are the mean odds of those of its windows that hold a weighted feature. So faint evidence does not
-        add up with the length, and a lone toxic window among n decides if its odds are about n to 1.
+        It is that of the text's worst window. A task needs some fifty times its longest text in memory.
         """
         table = PerWorker(spark, partial(_dense, self.features), (self.coordinates, self.weights))
         return text_udf(partial(_probabilities, self.features, self.intercept, table), "double")(_readable(text))
@@ -100,23 +133,25 @@ class Model:
 def fit(docs: DataFrame, labels: DataFrame, features: Features = Features(), training: Training = Training()) -> Model:
     """Learn from the texts of the documents that `labels` covers with (doc_id, label): 1 is toxic and 0 is not.
 
-    Other labels and null ids are skipped, and a document with both labels counts as toxic. Without a toxic
-    example, the model calls nothing toxic.
+    Other labels and null ids are skipped, a document with both labels counts as toxic, and a repeated row counts
+    once. Without a toxic example, the model calls nothing toxic.
     """
     label = F.col("label").try_cast("double")
     labels = labels.filter(label.isin(0, 1)).groupBy(doc_id()).agg(F.max(label).alias("label"))
     drawn = labels.filter(F.pmod(F.xxhash64("doc_id"), max(labels.count(), 1)) < training.max_rows)
     drawn = F.broadcast(drawn) if training.max_rows <= _MAX_BROADCAST_LABELS else drawn
-    sample = staged(docs.select(doc_id(), _readable(F.col("text")).alias("text")).join(drawn, "doc_id"))
-    rows, toxic, size = sample.agg(F.count("*"), F.sum("label"), F.sum(F.octet_length("text"))).first()
-    if not toxic:
-        return Model(features, -math.log(rows + 2), np.empty(0, np.int64), np.empty(0))
-
-    shards = sample.repartition(size // training.shard_bytes + 1, "doc_id").sortWithinPartitions("doc_id", "text")
-    fitted = shards.mapInArrow(partial(_fit_shard, features, training), "coordinate long, weighted double")
-    averaged = fitted.groupBy("coordinate").agg((F.sum("weighted") / rows).alias("weight")).toArrow()
-    coordinates, weights = (column.to_numpy() for column in averaged.sort_by("coordinate").columns)
-    return Model(features, float(weights[-1]), coordinates[:-1], weights[:-1])
+    with scratch_scope():
+        sample, totals = staged_with(
+            docs.select(doc_id(), _readable(F.col("text")).alias("text")).join(drawn, "doc_id").distinct(),
+            rows=F.count("*"),
+            toxic=F.sum("label"),
+            size=F.sum(F.octet_length("text")),
+        )
+        if not totals["toxic"]:
+            return Model(features, -math.log(totals["rows"] + 2), np.empty(0, np.int64), np.empty(0))
+        weights = _learn(sample, totals["size"] // training.shard_bytes + 1, features, training)
+    used = np.flatnonzero(weights[:-1])
+    return Model(features, float(weights[-1]), used, weights[used])
 
 
 def with_scores(docs: DataFrame, model: Model) -> DataFrame:
@@ -129,28 +164,62 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFra
     return docs.filter(model.probability(docs.sparkSession, whole_text()) < threshold)
 
 
-def follow_the_leader(examples: Sequence[Example], size: int, training: Training) -> np.ndarray:
-    """The `size` weights that FTRL-Proximal learns. The last is the intercept, which is not held at zero."""
-    adjusted_sums, squared_sums = np.zeros(size, np.float32), np.zeros(size, np.float32)
-
-    def weights_of(adjusted: np.ndarray, root: np.ndarray) -> np.ndarray:
-        beyond_l1 = adjusted.clip(-training.l1, training.l1_negative) - adjusted
-        beyond_l1[-1] = -adjusted[-1]
-        return beyond_l1 / ((training.beta + root) / training.alpha + training.l2)
-
-    shuffle = np.random.default_rng(0)
-    for _ in range(training.epochs):
-        for index in shuffle.permutation(len(examples)):
-            coordinates, counts, label = examples[index]
-            own, values = coordinates.astype(np.intp), np.sqrt(counts, dtype=np.float32)
-            adjusted, squared = adjusted_sums[own], squared_sums[own]
-            root = np.sqrt(squared)
-            weights = weights_of(adjusted, root)
-            gradient = (float(_logistic((weights * values).sum())) - label) * values
-            squared += gradient**2
-            adjusted_sums[own] = adjusted + gradient - (np.sqrt(squared) - root) / training.alpha * weights
-            squared_sums[own] = squared
-    return weights_of(adjusted_sums, np.sqrt(squared_sums))
+def hashed_features(features: Features, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of the texts the coordinates of the features that begin at it, and each text's number of words."""
+    words = find_words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _ASCII_SEPARATORS)
+    hashes = words.hashes()
+    kinds = [*map(words.stems, features.stem_bytes), hashes]
+    for last in range(1, features.longest_ngram):
+        kinds.append(kinds[-1][:-1] * GOLDEN + hashes[last:])
+    kinds += [hashes[:-distance] * GOLDEN + hashes[distance:] for distance in range(2, features.longest_skip + 2)]
+
+    coordinates = np.zeros((len(hashes), len(kinds)), np.int32)
+    for kind, values in enumerate(kinds):
+        in_one_text = words.rows[: len(values)] == words.rows[len(hashes) - len(values) :]
+        coordinates[: len(values), kind] = ((mix(values + kind) >> (64 - features.hash_bits)) + 1) * in_one_text
+    return coordinates, np.bincount(words.rows, minlength=len(texts))
+
+
+def _learn(sample: DataFrame, n_shards: int, features: Features, training: Training) -> np.ndarray:
+    """The weights after all epochs. Each shard is staged as one file, so that no epoch shuffles any text."""
+    dealt = sample.repartition(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    shards, found = staged_with(dealt.withColumn("shard", F.spark_partition_id()), used=F.size(F.collect_set("shard")))
+    sums = np.zeros((2, features.size), np.float32)
+    for epoch in range(training.epochs):
+        seen = np.flatnonzero(sums[1] > 0).astype(np.int32)
+        start = sample.sparkSession.sparkContext.broadcast((seen, sums[:, seen]))
+        one_pass = partial(_one_epoch, features, training, start, found["used"], epoch)
+        changes = shards.mapInArrow(one_pass, "coordinate int, adjusted float, squared float").groupBy("coordinate")
+        merged = changes.agg(F.sum("adjusted").cast("float"), F.sum("squared").cast("float")).toArrow()
+        start.unpersist()
+        coordinates, *added = (column.to_numpy() for column in merged.columns)
+        sums[:, coordinates] += added
+    return Learner(sums, training).weights
+
+
+def _one_epoch(
+    features: Features, training: Training, start: Broadcast, pace: int, epoch: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How each shard changes the accumulators in one pass over its texts, each of which its worst window stands for."""
+    stride, (seen, seen_sums) = features.window_words // 2, start.value
+    for _, shard in groupby(_examples(features, batches), itemgetter(0)):
+        examples, sums = list(shard), np.zeros((2, features.size), np.float32)
+        sums[:, seen] = seen_sums
+        learner = Learner(sums, training, pace)
+        for index in np.random.default_rng(epoch).permutation(len(examples)):
+            _, coordinates, label = examples[index]
+            worst = _window_margins(coordinates, np.array([len(coordinates)]), learner.weights, stride)[0].argmax()
+            window = coordinates[worst * stride :][: features.window_words]
+            learner.step(*np.unique(np.append(window[window > 0], features.size - 1), return_counts=True), label)
+        sums[:, seen] -= seen_sums
+        changed = np.flatnonzero(sums.any(axis=0)).astype(np.int32)
+        yield pa.record_batch([changed, *sums[:, changed] / pace], ["coordinate", "adjusted", "squared"])
+
+
+def _examples(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, float]]:
+    for batch in text_slices(batches):
+        coordinates, lengths = hashed_features(features, batch["text"])
+        yield from zip(batch["shard"].to_pylist(), np.split(coordinates, lengths.cumsum()), batch["label"].to_pylist())
 
 
 def _readable(text: Column) -> Column:
@@ -161,83 +230,27 @@ def _logistic(margin):
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def _words(texts: pa.Array) -> Words:
-    return find_words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _ASCII_SEPARATORS)
-
-
-def _hashed_features(features: Features, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the first word and the coordinate of every occurrence."""
-    hashes = words.hashes()
-
-    def kinds() -> Iterator[np.ndarray]:
-        yield from map(words.stems, features.stem_bytes)
-        yield (grams := hashes)
-        for last in range(1, features.longest_ngram):
-            yield (grams := grams[:-1] * GOLDEN + hashes[last:])
-        for distance in range(2, features.longest_skip + 2):
-            yield hashes[:-distance] * GOLDEN + hashes[distance:]
-
-    for kind, values in enumerate(kinds()):
-        firsts = np.flatnonzero(words.rows[: len(values)] == words.rows[len(hashes) - len(values) :])
-        yield firsts, (mix(values[firsts] + kind) >> (64 - features.hash_bits)).view(np.int64)
-
-
-def _counted(occurrences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows and coordinates, in order and with their counts, from arrays of row << 32 | coordinate."""
-    packed, counts = np.unique(np.concatenate(occurrences), return_counts=True)
-    return packed >> 32, packed.astype(np.int32), counts.astype(np.min_scalar_type(counts.max(initial=0)))
-
-
-def _fit_shard(features: Features, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's weights times its number of rows. The intercept is the coordinate after the hashed ones."""
-    intercept, examples = 1 << features.hash_bits, []
-    for batch in text_slices(batches):
-        words = _words(batch["text"])
-        found = [words.rows[firsts] << 32 | coordinates for firsts, coordinates in _hashed_features(features, words)]
-        rows, coordinates, counts = _counted([*found, np.arange(len(batch)) << 32 | intercept])
-        cuts = np.searchsorted(rows, np.arange(1, len(batch)))
-        examples += map(Example, np.split(coordinates, cuts), np.split(counts, cuts), batch["label"].to_pylist())
-    if examples:
-        weights = follow_the_leader(examples, intercept + 1, training)
-        used = np.append(np.flatnonzero(weights[:intercept]), intercept)
-        yield pa.record_batch({"coordinate": used, "weighted": weights[used].astype(float) * len(examples)})
-
-
 def _dense(features: Features, sparse: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    table = np.zeros(1 << features.hash_bits, np.float32)
+    table = np.zeros(features.size, np.float32)
     table[sparse[0]] = sparse[1]
     return table
 
 
 def _probabilities(features: Features, intercept: float, table: PerWorker, texts: pa.Array) -> pa.Array:
-    weights, words = table.get(), _words(texts)
-    window_rows, earlier, later = _windows(words, features.window_words // 2)
-    found = []
-    for firsts, coordinates in _hashed_features(features, words):
-        weighted = weights[coordinates] != 0
-        firsts, coordinates = firsts[weighted], coordinates[weighted]
-        one, other = earlier[firsts], later[firsts]
-        found += [one << 32 | coordinates, (other << 32 | coordinates)[other != one]]
-    windows, coordinates, counts = _counted(found)
-    telling = np.flatnonzero(np.bincount(windows))
-    margins = np.bincount(windows, weights[coordinates] * np.sqrt(counts, dtype=np.float32))[telling]
-    return pa.array(_logistic(intercept + _log_mean_exp(margins, window_rows[telling], len(texts))))
-
-
-def _windows(words: Words, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row of each window of two strides, and each word's two windows, which at a text's ends are the same."""
-    lengths = np.bincount(words.rows, minlength=len(words.text_starts))
-    n_windows = np.maximum((lengths - 1) // stride, 1)
-    bounds = offsets_of(n_windows)
-    first, last = bounds[words.rows], bounds[words.rows + 1] - 1
-    own = first + (np.arange(len(words.rows)) - offsets_of(lengths)[words.rows]) // stride
-    return np.repeat(np.arange(len(lengths)), n_windows), np.maximum(own - 1, first), np.minimum(own, last)
-
-
-def _log_mean_exp(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
-    """For each row, the logarithm of the mean of e to its values, without overflow. It is 0 if there are none."""
-    present, groups, sizes = np.unique(rows, return_inverse=True, return_counts=True)
-    peaks, result = np.full(len(present), -np.inf), np.zeros(n_rows)
-    np.maximum.at(peaks, groups, values)
-    result[present] = peaks + np.log(np.bincount(groups, np.exp(values - peaks[groups])) / sizes)
-    return result
+    margins, bounds = _window_margins(*hashed_features(features, texts), table.get(), features.window_words // 2)
+    return pa.array(_logistic(intercept + np.maximum.reduceat(margins, bounds[:-1])))
+
+
+def _window_margins(
+    coordinates: np.ndarray, lengths: np.ndarray, weights: np.ndarray, stride: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted sum of each window of two strides, and the offsets that part the texts' windows."""
+    bounds, word_bounds = offsets_of(np.maximum((lengths - 1) // stride, 1)), offsets_of(lengths)
+    weighted = np.flatnonzero(weights.take(coordinates) != 0)
+    words, found = weighted // coordinates.shape[1], coordinates.take(weighted)
+    rows = np.searchsorted(word_bounds, words, "right") - 1
+    own = bounds[rows] + (words - word_bounds[rows]) // stride
+    # A word lies in two windows, which at a text's ends are the same.
+    one, other = np.maximum(own - 1, bounds[rows]), np.minimum(own, bounds[rows + 1] - 1)
+    packed, counts = np.unique(np.append(one << 32 | found, (other << 32 | found)[other != one]), return_counts=True)
+    return np.bincount(packed >> 32, weights[packed.astype(np.int32)] * np.sqrt(counts), bounds[-1]), bounds

@@ -1,6 +1,7 @@
 import zlib
 from hashlib import sha256
 from itertools import count, cycle, product
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -14,7 +15,7 @@ from fundwatch.llm import queries, queries_sql, toxicity
 from fundwatch.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from fundwatch.llm.corpus import read_table
 from fundwatch.llm.token_cache import tokenizer_file
-from fundwatch.sources.scratch import staged
+from fundwatch.sources.scratch import shared_folder, staged
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, duck, rows, tuples
 
@@ -82,6 +83,34 @@ def test_long_clean_texts_stay_and_long_toxic_ones_go(spark, folders):
     assert {row.doc_id for row in left.collect()} == {number for number, (toxic, _) in enumerate(cases) if not toxic}
 
 
+def test_neither_shards_nor_harmless_text_hide_toxic_documents(spark, folders):
+    docs, labels = (read_table(spark, folders["large"], name) for name in ("documents", "labels"))
+    is_held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
+    held_out = docs.join(labels, "doc_id").filter(is_held_out).orderBy("doc_id").collect()
+    toxic = [row.text for row in held_out if row.toxic]
+    harmless = " ".join(row.text for row in held_out if not row.toxic).split()
+    padded = [" ".join([*harmless[2_000 * number :][:2_000], text]) for number, text in enumerate(toxic)]
+
+    def missed(texts, model):
+        return toxicity.drop_toxic(corpus(spark, list(enumerate(texts))), model).count()
+
+    whole = queries.toxicity_model(spark, folders["large"])
+    training = labels.filter(~is_held_out).withColumnRenamed("toxic", "label")
+    in_eight = toxicity.fit(docs, training, training=toxicity.Training(shard_bytes=1 << 20))
+    assert abs(missed(toxic, in_eight) - missed(toxic, whole)) <= 2
+    assert missed(padded, whole) <= missed(toxic, whole) + 4
+
+
+def test_pages_come_back_as_a_plain_version_says(spark, odd_folder):
+    first_ids, expected = {}, []
+    for page_id, html in tuples(read_table(spark, odd_folder, "pages"), "page_id", "html"):
+        payload = (html or "").encode()
+        first = first_ids.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *record))
+    assert tuples(queries.archived_pages(spark, odd_folder)) == expected
+
+
 def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     held_out = [number for number in range(200) if zlib.crc32(str(number).encode()) % 5 == 0]
     folder = write_folder(spark, tmp_path, [(number, "blorp") for number in held_out], dict.fromkeys(held_out, 1))
@@ -111,7 +140,7 @@ def test_every_later_copy_of_a_line_goes_however_short(spark, tmp_path):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     # "blorp" is an insult made up for the test.
     labelled = [(number, prose(number, 40) + " blorp" * (number % 3 == 0)) for number in range(150)]
-    long, passage = prose(200, 3_000, 25), prose(201, 80)
+    long, passage = prose(200, 120_000, 25), prose(201, 80)
     planted = [
         (200, long),
         (201, f"{prose(202, 30)} blorp"),
@@ -131,7 +160,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert lost == [{*range(0, 150, 3), 201}, {202, 207}, {203}, {205}]
     assert docs.filter("n_chars != length(text)").count() == 0
 
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "fundwatch")
+    earlier = set(scratch.iterdir())
     pieces = corpus_pipeline.run(spark, folder)
+    assert len(set(scratch.iterdir()) - earlier) == 1
     assert tuples(pieces.filter("start = 0"), "doc_id") == tuples(docs, "doc_id")
 
 

@@ -1,12 +1,15 @@
 import math
 import random
+import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fundwatch.llm import toxicity
-from fundwatch.llm.toxicity import Example, Training, follow_the_leader
+from fundwatch.llm.toxicity import Features, Learner, Model, Training
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 
 # Insults made up for the test. "grub" and "snark" offend only when one word stands between them.
@@ -29,7 +32,7 @@ def labelled(spark, rows):
 def model(spark):
     labels = [(number, int(number % 4 == 0)) for number in range(1_200)] + [(None, 1), (1, None), (2, 7), (4, 0)]
     docs = with_clashing_columns(corpus(spark, [example(number) for number in range(1_200)]))
-    return toxicity.fit(docs, labelled(spark, labels), training=Training(max_rows=1_000, shard_bytes=150_000))
+    return toxicity.fit(docs, labelled(spark, labels), training=Training(max_rows=1_000, shard_bytes=30_000))
 
 
 def test_two_steps_worked_by_hand():
@@ -37,15 +40,51 @@ def test_two_steps_worked_by_hand():
     gradient = 1 / (1 + math.exp(-first.sum())) - 1
     root = math.sqrt(0.25 + gradient**2)
     weight, intercept = (0.5 - gradient + (root - 0.5) * first - [0.25, 0]) / (1 + root)
-    settings = Training(alpha=1, beta=1, l1=0.25, l2=0, epochs=2)
-    learnt = follow_the_leader([Example(np.array([0, 2]), np.array([1, 1]), 1.0)], 3, settings)
-    assert learnt == pytest.approx([weight, 0, intercept], rel=1e-5)
-
-
-def test_a_weight_turns_negative_only_beyond_its_own_threshold():
-    harmless = [Example(np.array([0, 1]), np.array([4, 1]), 0.0)]
-    weights = [follow_the_leader(harmless, 2, Training(l1_negative=bar, l2=0, epochs=1))[0] for bar in (0.5, math.inf)]
-    assert weights == [-0.25, 0]
+    learner = Learner(np.zeros((2, 3), np.float32), Training(alpha=1, beta=1, l1=0.25, l2=0))
+    for _ in range(2):
+        learner.step(np.array([0, 2]), np.array([1, 1]), 1.0)
+    assert learner.weights == pytest.approx([weight, 0, intercept], rel=1e-5)
+
+
+@pytest.mark.parametrize(("bar", "weight"), [(0.5, -0.25), (math.inf, 0)])
+def test_a_weight_turns_negative_only_beyond_its_own_threshold(bar, weight):
+    learner = Learner(np.zeros((2, 2), np.float32), Training(l1_negative=bar, l2=0))
+    learner.step(np.array([0, 1]), np.array([4, 1]), 0.0)
+    assert learner.weights[0] == weight
+
+
+def plain_features(text: str) -> list[list[tuple | None]]:
+    """For each word, its two stems, itself, and its pairs with each of the next three words."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    return [
+        [(4, word.encode()[:4]), (6, word.encode()[:6]), (0, word)]
+        + [(gap, word, words[place + gap]) if place + gap < len(words) else None for gap in (1, 2, 3)]
+        for place, word in enumerate(words)
+    ]
+
+
+def test_features_and_scores_are_those_of_a_plain_version(spark):
+    features, chance = Features(hash_bits=24, window_words=8), random.Random(0)
+    vocabulary = ["Blorp,", "blorping", "blorpings", "é", "ÉCOLE", "x1", "a_b", "“so”"]
+    texts = [" ".join(chance.choices(vocabulary, k=length)) for length in (0, 1, 3, 7, 8, 9, 13, 40)]
+    named = [feature for text in texts for own in plain_features(text) for feature in own]
+    pairs = set(zip(named, toxicity.hashed_features(features, pa.array(texts))[0].ravel().tolist()))
+    coordinate = dict(pairs)
+    assert len(pairs) == len(coordinate) == len(set(coordinate.values())) and coordinate.pop(None) == 0
+
+    weight = {feature: chance.uniform(-0.5, 0.5) for feature in sorted(coordinate, key=coordinate.get)}
+    model = Model(features, -1.0, np.array([*map(coordinate.get, weight)]), np.array([*weight.values()]))
+    for row in toxicity.with_scores(corpus(spark, list(enumerate(texts))), model).collect():
+        words = plain_features(row.text)
+        windows = [Counter(filter(None, sum(words[at : at + 8], []))) for at in range(0, max(len(words) - 4, 1), 4)]
+        margin = max(sum(weight[feature] * math.sqrt(n) for feature, n in window.items()) for window in windows)
+        assert row.score == pytest.approx(1 / (1 + math.exp(1 - margin)), rel=1e-5)
+
+
+def test_a_repeated_row_is_learnt_from_once(spark):
+    rows, labels = [example(number) for number in range(40)], labelled(spark, [(n, int(n % 4 == 0)) for n in range(40)])
+    once, again = (toxicity.fit(corpus(spark, own), labels, training=Training(epochs=1)) for own in (rows, rows + rows[:9]))
+    assert once.intercept == again.intercept
 
 
 def test_held_out_documents_are_told_apart_by_few_weights(spark, model):

@@ -2,14 +2,16 @@
 
 A word starts as one row per byte. A recursive query joins the rows to the merge table and contracts the word's
 leftmost pair of least rank until none is left. Decoding is a join and an ordered aggregate. Nothing is shuffled.
+
+The recursion takes a step per merge, so its cost grows with the square of a word's length. Words are therefore
+contracted in pieces, and so are the seams between those. That is exact, because a sequence of tokens is the encoding
+of its bytes as soon as every two neighbours are the encoding of theirs.
 """
 
 import base64
-import heapq
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import duckdb
@@ -25,8 +27,8 @@ from fundwatch.llm.token_cache import LOOKUP_BYTES, TOKEN_IDS, TokenCache
 
 # The split pattern of the GPT-2 family of vocabularies. Merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The recursion takes a step per merge, so its cost grows with the square of a word's length.
-LONGEST_RECURSIVE_WORD = 64
+PIECE_BYTES = 64
+_SEAM_TOKENS = 4
 _ROWS_PER_QUERY = 200_000
 _CACHE_BYTES = 24 << 20
 
@@ -39,14 +41,13 @@ JOIN vocabulary tail ON tail.hex = substr(cuts.hex, cut + 1)
 """
 
 # A row carries the token that follows it, so that a step needs no sort. A token's id is its rank.
-_CONTRACT_PAIRS = f"""
+_CONTRACT_PAIRS = """
 WITH RECURSIVE tokens(word, position, token, following, final) AS (
     SELECT word, position, token, following, false FROM symbols
     UNION ALL (
         WITH best AS (
-            SELECT word, min(merged::BIGINT * {LONGEST_RECURSIVE_WORD} + position) AS choice,
-                (choice // {LONGEST_RECURSIVE_WORD})::INT AS new_token,
-                (choice % {LONGEST_RECURSIVE_WORD})::INT AS place
+            SELECT word, min((merged::BIGINT << 32) + position) AS choice,
+                (choice >> 32)::INT AS new_token, (choice & 4294967295)::INT AS place
             FROM tokens JOIN merges USING (token, following)
             GROUP BY word
         )
@@ -104,6 +105,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
+        self._spellings = {rank: token for token, rank in ranks.items()}
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._phrases = TokenCache(self._encode_phrases, _CACHE_BYTES)
@@ -136,20 +138,41 @@ class Codec:
         return self._words.encode_runs(pa.array(words, pa.large_binary()), offsets_of(list(map(len, matches))))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """A word that is a token needs no merging, and an overlong one is merged with a heap instead."""
-        direct = {
-            index: [self._ranks[word]] if word in self._ranks else _merge_with_heap(word, self._ranks)
-            for index, word in enumerate(byte_strings(words))
-            if word in self._ranks or len(word) > LONGEST_RECURSIVE_WORD
-        }
-        places = np.fromiter(direct, np.int64)
-        others = np.delete(np.arange(len(words)), places)
-        merged = words.take(others)
-        parts = [self._contract(merged[some]) for some in bounded_ranges(flat_bytes(merged)[1], _ROWS_PER_QUERY)]
-        ids = pa.concat_arrays([pa.array(direct.values(), TOKEN_IDS), *parts])
-        return ids.take(np.argsort(np.concatenate([places, others])))
-
-    def _contract(self, words: pa.Array) -> pa.Array:
+        """A word that is a token needs no merging."""
+        spelt = byte_strings(words)
+        pieces = {word: _pieces(word) for word in spelt if word not in self._ranks}
+        merged = self._merged(chain.from_iterable(pieces.values()))
+        neighbours = ((merged[left], merged[right]) for own in pieces.values() for left, right in pairwise(own))
+        merged |= self._merged(self._spelling(left[-_SEAM_TOKENS:] + right[:_SEAM_TOKENS]) for left, right in neighbours)
+        ids = [self._stitched(pieces[word], merged) if word in pieces else [self._ranks[word]] for word in spelt]
+        return pa.array(ids, TOKEN_IDS)
+
+    def _stitched(self, pieces: list[bytes], merged: dict[bytes, list[int]]) -> list[int]:
+        """Join the pieces' ids. Each seam is contracted afresh, ever wider until its outer tokens stay as they were."""
+        ids = list(merged[pieces[0]])
+        for following in (merged[piece] for piece in pieces[1:]):
+            reach = _SEAM_TOKENS
+            while True:
+                left, right = ids[-reach:], following[:reach]
+                if (spelling := self._spelling(left + right)) not in merged:
+                    merged.update(self._merged([spelling]))
+                seam = merged[spelling]
+                if (len(ids) <= reach or seam[0] == left[0]) and (len(following) <= reach or seam[-1] == right[-1]):
+                    break
+                reach *= 2
+            ids[-reach:] = seam + following[reach:]
+        return ids
+
+    def _spelling(self, ids: list[int]) -> bytes:
+        return b"".join(self._spellings[token] for token in ids)
+
+    def _merged(self, strings: Iterable[bytes]) -> dict[bytes, list[int]]:
+        """The ids that the recursive query gives for each distinct string."""
+        distinct = pa.array(list(dict.fromkeys(strings)), pa.large_binary())
+        parts = (self._contract(distinct[some]) for some in bounded_ranges(flat_bytes(distinct)[1], _ROWS_PER_QUERY))
+        return dict(zip(byte_strings(distinct), chain.from_iterable(parts)))
+
+    def _contract(self, words: pa.Array) -> list[list[int]]:
         data, offsets = flat_bytes(words)
         word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
         position = (np.arange(len(data)) - offsets[word]).astype(np.int32)
@@ -158,30 +181,12 @@ class Codec:
         following[offsets[1:] - 1] = -1
         symbols = pa.table({"word": word, "position": position, "token": token, "following": following})
         found = self._database.register("symbols", symbols).execute(_CONTRACT_PAIRS).fetchnumpy()
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(found["word"])), pa.array(found["token"], pa.int32()))
-
-
-def _merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges in the same order as the recursive query, in n log n steps."""
-    # The end of the token that starts at each byte, or 0 once it is merged away, and the start of the one that ends.
-    end_of, start_of = array("i", range(1, len(word) + 1)), array("i", range(-1, len(word)))
-
-    def pair_at(start: int) -> int | None:
-        """A number that orders the pair which starts here by rank and then by place, if it can be merged."""
-        if start >= 0 and 0 < end_of[start] < len(word) and (pair := word[start : end_of[end_of[start]]]) in ranks:
-            return ranks[pair] * len(word) + start
-        return None
-
-    pairs = sorted(pair for pair in map(pair_at, range(len(word))) if pair is not None)
-    while pairs:
-        best = heapq.heappop(pairs)
-        if pair_at(start := best % len(word)) == best:
-            middle = end_of[start]
-            end_of[start], end_of[middle] = end_of[middle], 0
-            start_of[end_of[start]] = start
-            for pair in {pair_at(start_of[start]), pair_at(start)} - {None}:
-                heapq.heappush(pairs, pair)
-    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
+        tokens = found["token"].tolist()
+        return [tokens[first:end] for first, end in pairwise(offsets_of(np.bincount(found["word"])).tolist())]
+
+
+def _pieces(word: bytes) -> list[bytes]:
+    return [word[first : first + PIECE_BYTES] for first in range(0, len(word), PIECE_BYTES)]
 
 
 def _run(rows: DataFrame, ranks_path: str, task: Callable, schema: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from random import Random
+
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -43,6 +45,15 @@ def test_the_leftmost_pair_of_least_rank_is_merged_first(length):
     assert codec.encode(pa.array(["a" * length, "abc"])).to_pylist() == [[257] * (length // 2) + [97], [97, 256]]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 5, 64])
+def test_long_matches_are_stitched_exactly_however_they_are_cut(ranks, library, monkeypatch, piece_bytes):
+    monkeypatch.setattr(byte_bpe, "PIECE_BYTES", piece_bytes)
+    chance, length = Random(piece_bytes), 20 * piece_bytes
+    texts = ["".join(chance.choices(letters, k=length)) for letters in ("日本語のテキスト空白", "etaoinsh", "01", "=-")]
+    texts += [f" {letter * length}" for letter in "a=0"]
+    assert Codec(ranks).encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
 def test_a_full_cache_forgets_words_but_never_confuses_them():
     asked = []
 

@@ -12,15 +12,24 @@ from fundwatch.operators.selection import with_columns_once
 from fundwatch.sources.scratch import staged
 
 MAX_BROADCAST_DIGESTS = 200_000
-# A line that states a copyright: after any comment marks, the sign, or the word with a year, sign or placeholder.
-_COPYRIGHT_LINE = r"[^\p{L}\p{N}\n]{0,40}?(?:©|\(c\)\h*+\d{4}|copyright[\h:]*+(?:©|\(c\)|\d{4}|[<\[{])).*+"
+# What ends a copyright statement within its line: a word of a condition, or a further sentence. The stop after an
+# initial or a title ends none, and neither does one before more of a company's name.
+_STATEMENT_END = (
+    r"\b(?:all rights|some rights|is|are|must|shall|not?|only|use|forbidden|prohibited)\b"
+    r"|(?<!\b(?:\p{L}|dr|mr|ms|st))[.;!?]\h++(?!(?:and|or|et|inc|ltd|llc)\b)\p{L}"
+)
+# A statement opens a line: after any comment marks, the sign, or the word with a year, sign or placeholder.
+_COPYRIGHT_STATEMENT = (
+    r"[^\p{L}\p{N}\n]{0,40}?(?:©|\(c\)\h*+\d{4}|copyright[\h:]*+(?:©|\(c\)|\d{4}|[<\[{]))"
+    rf"(?:<[^<>\s]*+>|(?!{_STATEMENT_END}).)*+"
+)
 # The number or letter that opens an item of a list.
 _LIST_MARKER = r"[^\p{L}\p{N}\n]{0,40}+(?:\d{1,2}|[a-z])[.)](?=\h)"
 
 
 def canonical_lines(text: Column) -> Column:
-    """Each line's letters and digits, in lower case and one spelling, without copyright lines and list markers."""
-    text = F.regexp_replace(F.lower(text), rf"(?m)^(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "")
+    """Each line's letters and digits, lower-cased in one spelling, without copyright statements and list markers."""
+    text = F.regexp_replace(F.lower(text), rf"(?m)^(?:{_COPYRIGHT_STATEMENT}|{_LIST_MARKER})", "")
     text = _replace_all(text, known.EQUIVALENT_SPELLINGS | {" ": ""})
     return F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]++", "")
 

@@ -1,4 +1,5 @@
 import textwrap
+from hashlib import sha256
 from pathlib import Path
 
 import pyspark
@@ -10,9 +11,11 @@ from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 from tests.support.compare import tuples
 
 # The copyright holders and the altered licences are made up for the test.
+MIT = TEXTS["MIT"]
 RESPELT_MIT = TEXTS["MIT"].replace("sublicense", "sub-licence").replace("and/or", "&/or").replace('"', "”")
 BULLETED_BSD = TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "*").replace("3.", "(c)")
 SHIPPED_CC0 = Path(pyspark.__file__).with_name("licenses").joinpath("LICENSE-CC0.txt").read_text("utf-8")
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 PUBLISHED = {
     name: Path(__file__).with_name("licences").joinpath(f"{name}.txt").read_text("utf-8")
     for name in ("CC-BY-4.0", "CC-BY-SA-4.0", "Unlicense")
@@ -35,6 +38,10 @@ CASES = {
     "version": ("x\nThis work is licenced under the GNU General Public License, version 2.", None, ["GPL-2.0-only"]),
     "known by its digest": (SHIPPED_CC0, "CC0-1.0", []),
     **{f"published {name}": (text, name, []) for name, text in PUBLISHED.items()},
+    "condition beside the holder": (f"Copyright (c) 2020 Example. Commercial use is forbidden.\n{MIT}", None, []),
+    "condition in the same sentence": (f"Copyright 2020 Example, for teaching only\n{MIT}", None, []),
+    "reserved beside the holder": (f"Copyright 2020 Example Ltd. All rights reserved.\n{MIT}", "MIT", [RESERVED]),
+    "long name": (f"© 2020 Dr. J. Q. Example <no-reply@example.is>, Example Co. Ltd. and others.\n{MIT}", "MIT", []),
     "denial": ("x\nThis work is not licensed under the MIT License.", None, []),
 }
 
@@ -66,6 +73,21 @@ def test_odd_texts_match_nothing_and_a_null_id_is_scanned(scanned):
     assert scanned[None].licence == "ISC"
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system ships no licence texts")
+def test_the_long_licences_are_known_as_systems_ship_them(spark):
+    names = {"Apache-2.0": "", "MPL-2.0": "", "GPL-2": ".0-only", "GPL-3": ".0-only", "LGPL-2.1": "-only", "LGPL-3": ".0-only"}
+    docs = corpus(spark, [(number, (SYSTEM_LICENCES / name).read_text("utf-8")) for number, name in enumerate(names)])
+    found = tuples(scan_licences(docs, built_in_licences(spark)), "doc_id", "licence")
+    assert [licence for _, licence in found] == [name + ending for name, ending in names.items()]
+
+
+def test_digests_are_those_of_the_letters_and_digits_alone(spark):
+    texts = [prose(seed, 40, 7).title().replace(" ", ", \t") + " (20) — ٣" for seed in range(5)]
+    expected = [sha256("".join(filter(str.isalnum, text.lower())).encode()).hexdigest() for text in texts]
+    docs = corpus(spark, [(number, f"# Copyright 2020 Example\n1. {text}") for number, text in enumerate(texts)])
+    assert tuples(scan_licences(docs, built_in_licences(spark)), "doc_id", "canonical_sha256") == list(enumerate(expected))
+
+
 def test_licences_can_come_from_a_folder(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Use it whilst\nit lasts.")
     (tmp_path / "Blank.txt").write_text("---\n")

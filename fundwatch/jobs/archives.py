@@ -44,7 +44,7 @@ def ingest_archives(run: Run, landing_folder: str, kind: str) -> DataFrame:
     spec, type_records = RECORD_TABLES[kind]
     table = run.table(spec)
     archives = read_landing_folder(run.spark, landing_folder).filter(archive_kind() == kind)
-    unpacked = _unpack(archives.join(table.read().select("archive_id").distinct(), "archive_id", "left_anti"))
+    unpacked = unpack(archives.join(table.read().select("archive_id").distinct(), "archive_id", "left_anti"))
     run.hand_on("archive_errors", verdicts(unpacked).filter("status != 'ok'"))
     table.append(run.stamped(type_records(unpacked), spec))
     return table.read().selectExpr(*spec.columns)
@@ -62,7 +62,7 @@ def prepare_inputs(
     `listing_details` and `listing_pages`; `legacy_csv` names the older registry's file.
     """
     archives = read_landing_folder(run.spark, landing_folder)
-    unpacked = _unpack(archives)
+    unpacked = unpack(archives)
     errors = verdicts(unpacked, all_members=True).filter("status != 'ok'")
     run.hand_on("archive_errors", errors.join(archives.select("archive_id", "path"), "archive_id"))
     run.report(errors.agg(F.count_distinct("archive_id").alias("rejected_archives")))
@@ -90,11 +90,6 @@ def prepare_inputs(
         legacy.select(*LEGACY_FUNDS.columns).write.parquet(run.inputs.path(LEGACY_FUNDS.name))
 
 
-def _unpack(archives: DataFrame) -> DataFrame:
-    """Unpack once into Parquet, so that the records of one very large archive are typed by many tasks."""
-    return staged(unpack(archives))
-
-
 def _numbered(rows: DataFrame, into: str) -> DataFrame:
     """Number the records through all archives, in the order of their ids."""
     offsets = with_total_before(rows.groupBy("archive_id").count(), "archive_id", "count", "records_before")

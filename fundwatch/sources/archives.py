@@ -1,4 +1,4 @@
-"""ZIP archives as DataFrames, unpacked in parallel across archives.
+"""ZIP archives as DataFrames, unpacked in parallel across archives and their members.
 
 An archives frame has `archive_id`, `file_name`, `landed_at` and either the bytes in `content` or a `path`
 that tasks open themselves. A landing folder that a stream watches holds a Parquet receipt for each ZIP file,
@@ -10,13 +10,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fundwatch.schemas import CLASS_FILE, CLASS_SNAPSHOTS, FUND_FILE, FUND_SNAPSHOTS, MONTHLY_REPORTS, REPORT_FILE, ddl
 from fundwatch.sources import unzip
 from fundwatch.sources.filesystem import FileSystem
-from fundwatch.sources.task_files import list_files
+from fundwatch.sources.folder_tree import list_tree
+from fundwatch.sources.scratch import staged, staged_with
+from fundwatch.sources.task_files import expand_rows
 
 RECEIPT = {
     "archive_id": "bigint",
@@ -72,12 +72,11 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The archives in a landing folder.
 
     A folder without receipts is searched for ZIP files instead. Their ids then rise with the second in
-    which they were modified. Tasks open the files themselves, so they may be of any size.
+    which they were modified. Tasks list and open the files themselves, so there may be any number, of any size.
     """
-    storage = FileSystem(spark, folder)
-    if storage.exists(receipts_folder(folder)):
+    if FileSystem(spark, folder).exists(receipts_folder(folder)):
         return spark.read.schema(ddl(RECEIPT)).parquet(receipts_folder(folder))
-    files = spark.createDataFrame(list_files(storage.qualified(folder))).filter(F.lower("path").endswith(".zip"))
+    files = list_tree(spark, folder).filter(F.lower("path").endswith(".zip"))
     archive_id = F.shiftleft(F.unix_seconds("modified_at"), 31) + F.pmod(F.xxhash64("path"), 1 << 31)
     return files.select(
         archive_id.alias("archive_id"),
@@ -103,14 +102,29 @@ def list_members(archives: DataFrame) -> DataFrame:
     """The directory of each archive. One that cannot be read gives a single row saying so."""
     schema = """archive_id bigint, member_index int, file_name string, member_name string,
         size_bytes bigint, readable boolean"""
-    return _expand(archives, [F.col("file_name")], unzip.directory, schema)
+    return _expand(archives, ["file_name"], unzip.directory, schema)
 
 
-def unpack(archives: DataFrame, with_records: bool = True) -> DataFrame:
-    """Check each archive and read out its members. Take the result apart with `verdicts` and `records`."""
-    schema = "archive_id bigint, part string, record_number bigint, fields array<string>"
-    instructions = [archive_kind().alias("kind"), _wanted_members().alias("wanted")]
-    return _expand(archives, instructions, partial(unzip.contents, with_records=with_records), schema)
+def inspect(archives: DataFrame) -> DataFrame:
+    """The `verdicts` on the archives, without reading out any record."""
+    return verdicts(_read_members(archives, F.slice(_wanted_members(), 1, 1), with_records=False))
+
+
+def unpack(archives: DataFrame) -> DataFrame:
+    """Check each archive and read out its members. Take the result apart with `verdicts` and `records`.
+
+    Each wanted member is a task's unit of work and is inflated once; no other is. Its records are staged, so that
+    many tasks can type them, and are withheld if its own checksum or the archive's first member then fails.
+    """
+    status = F.when(F.col("part") == unzip.VERDICT, F.get("fields", 1))
+    spoils = F.when(F.col("place") == 0, status != "ok").otherwise(status == "unreadable")
+    rows, found = staged_with(_read_members(archives, _wanted_members(), with_records=True), spoilt=F.count_if(spoils))
+    if not found["spoilt"]:
+        return rows
+    spoilt = staged(rows.filter(spoils).selectExpr("archive_id AS spoilt_id", "place AS spoilt_place"))
+    place = F.col("spoilt_place")
+    is_withheld = F.when(F.col("place") == place, F.col("part") != unzip.VERDICT).otherwise(place == 0)
+    return rows.join(spoilt, (F.col("archive_id") == F.col("spoilt_id")) & is_withheld, "left_anti")
 
 
 def verdicts(unpacked: DataFrame, all_members: bool = False) -> DataFrame:
@@ -118,7 +132,7 @@ def verdicts(unpacked: DataFrame, all_members: bool = False) -> DataFrame:
 
     With `all_members`, a usable registry archive has a second row, for its fund file.
     """
-    is_wanted = F.lit(all_members) | (F.col("record_number") == 0)
+    is_wanted = F.lit(all_members) | (F.col("place") == 0)
     return unpacked.filter((F.col("part") == unzip.VERDICT) & is_wanted).selectExpr(
         "archive_id",
         "fields[0] AS kind",
@@ -170,13 +184,18 @@ def _member(
     )
 
 
-def _expand(archives: DataFrame, extras: list[Column], rows_of: Callable, schema: str) -> DataFrame:
+def _read_members(archives: DataFrame, wanted: Column, with_records: bool) -> DataFrame:
+    members = archives.withColumn("kind", archive_kind()).select("*", F.posexplode(wanted).alias("place", "member"))
+    schema = "archive_id bigint, place int, part string, record_number bigint, fields array<string>"
+    return _expand(members, ["place", "kind", "member"], partial(unzip.contents, with_records=with_records), schema)
+
+
+def _expand(archives: DataFrame, extras: list[str], rows_of: Callable, schema: str) -> DataFrame:
     if "content" in archives.columns:
-        spread = archives.select("archive_id", "content", *extras)
-    else:
-        # Receipts are tiny, so Spark would hand them all to one task; size the tasks by the archives.
-        packed_bytes = archives.agg(F.sum("size_bytes")).first()[0] or 0
-        cores = archives.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, packed_bytes // _LEAST_TASK_BYTES), packed_bytes // _FULL_TASK_BYTES)
-        spread = archives.repartition(tasks, "archive_id").select("archive_id", "path", *extras)
-    return spread.mapInArrow(partial(unzip.expand, rows_of, to_arrow_schema(StructType.fromDDL(schema))), schema)
+        return expand_rows(archives.select("archive_id", "content", *extras), rows_of, schema)
+    # Receipts are tiny, so Spark would hand them all to one task; size the tasks by the archives.
+    packed_bytes = archives.agg(F.sum("size_bytes")).first()[0] or 0
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, packed_bytes // _LEAST_TASK_BYTES), packed_bytes // _FULL_TASK_BYTES)
+    spread = archives.select("archive_id", "path", *extras).repartition(tasks, "archive_id", *extras)
+    return expand_rows(spread, rows_of, schema)

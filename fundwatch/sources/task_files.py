@@ -1,14 +1,21 @@
 """Files that tasks open themselves, by the URIs that Spark's file systems give them."""
 
 import sys
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Sent to the executors by value, so that they need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH_ROWS = 1_000
+
 
 def open_file(uri: str) -> pa.NativeFile:
     """A file for reading at any offset."""
@@ -23,17 +30,27 @@ def create_file(uri: str) -> pa.NativeFile:
     return storage.open_output_stream(path, compression=None, buffer_size=1 << 16)
 
 
-def list_files(folder: str) -> pa.Table:
-    """(path, size_bytes, modified_at) of all files below a folder. Unlike Spark's listing, it has the empty ones."""
-    storage, root = _storage(folder)
-    files = [entry for entry in storage.get_file_info(fs.FileSelector(root, recursive=True)) if entry.is_file]
-    return pa.table(
-        {
-            "path": pa.array([folder + file.path.removeprefix(root) for file in files], pa.string()),
-            "size_bytes": pa.array([file.size for file in files], pa.int64()),
-            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-        }
-    )
+def list_entries(skip_hidden: bool, place: dict) -> Iterator[tuple]:
+    """(path, is_folder, size_bytes, modified_at) of all that a folder directly holds, or of a file itself."""
+    storage, path = _storage(place["path"])
+    if (own := storage.get_file_info(path)).is_file:
+        yield place["path"], False, own.size, own.mtime
+        return
+    for entry in storage.get_file_info(fs.FileSelector(path)):
+        if not (skip_hidden and entry.base_name.startswith((".", "_"))):
+            yield f"{place['path']}/{entry.base_name}", entry.type == fs.FileType.Directory, entry.size, entry.mtime
+
+
+def expand_rows(df: DataFrame, rows_of: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
+    """Turn each row, which names something to open, into the tuples that `rows_of` yields, in bounded batches."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for source in batch.to_pylist() for row in rows_of(source))
+        while chunk := list(islice(rows, _BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*chunk)), schema=layout)
+
+    return df.mapInArrow(expand, schema)
 
 
 def _storage(uri: str) -> tuple[fs.FileSystem, str]:

@@ -1,33 +1,40 @@
 """CSV and fixed-width files: the sources' Latin-1 files, and the UTF-8 hand-off files between steps."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundwatch.functions.text import missing_to_null
+from fundwatch.functions.text import column_named, missing_to_null
 from fundwatch.operators.gates import MissingColumnsError, require_columns
 from fundwatch.schemas import Columns, ddl
-from fundwatch.sources.scratch import staged
+from fundwatch.sources import csv_ranges
+from fundwatch.sources.csv_ranges import Dialect
+from fundwatch.sources.folder_tree import list_tree
+from fundwatch.sources.scratch import staged_with
+from fundwatch.sources.task_files import expand_rows
 
 LATIN_1 = "ISO-8859-1"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# A file whose fields may span lines is read by one task, so hand-off files are kept moderate in size.
+REGULATOR_CSV, HANDOFF_CSV = Dialect(";", LATIN_1), Dialect(",", "utf-8")
+# About as many rows as a spreadsheet can open.
 HANDOFF_ROWS_PER_FILE = 1_000_000
-# An edited file is searched for the wanted columns among its first so many.
-_EDITED_WIDTH = 64
+RANGE_BYTES = 16 << 20
+_DELIVERY = "delivery"
+_RANGES_PER_TASK = 64
 
 
-def write_handoff(df: DataFrame, folder: str, file_per: str | None = None, null_as: str = "") -> None:
+def write_handoff(df: DataFrame, folder: str, delivery: str | None = None, null_as: str = "") -> None:
     """Write UTF-8 CSV files to a new folder, each with the byte order mark that spreadsheets need.
 
-    With `file_per`, each value of that column gets a single file, in a folder of its own.
+    Each value of a `delivery` column gets a folder of its own, so that no file mixes deliveries. Nothing is
+    shuffled, and a large delivery is several files.
     """
-    if file_per:
-        df = df.withColumn("part", F.col(file_per)).repartition("part")
-    writer = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0]).write
-    writer = writer.partitionBy("part") if file_per else writer.option("maxRecordsPerFile", HANDOFF_ROWS_PER_FILE)
-    writer.csv(
+    rows = df.withColumn(_DELIVERY, F.col(delivery)) if delivery else df
+    writer = rows.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0]).write
+    writer = writer.partitionBy(_DELIVERY) if delivery else writer
+    writer.option("maxRecordsPerFile", HANDOFF_ROWS_PER_FILE).csv(
         folder,
         header=True,
         escape='"',
@@ -39,12 +46,17 @@ def write_handoff(df: DataFrame, folder: str, file_per: str | None = None, null_
     )
 
 
+def delivery_path() -> Column:
+    """What a `source_file` is gated as: the folder of its delivery if it lies in one, and else the file itself."""
+    return F.regexp_replace("source_file", rf"(/{_DELIVERY}=[^/]*)/[^/]*\z", "$1")
+
+
 def read_handoff(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
-    """Read the given columns of hand-off files, found by header name. Empty text comes back as null.
+    """Read the given columns of unedited hand-off files, found by header name. Empty text comes back as null.
 
     A missing column, or a value that does not fit its declared type, is an error.
     """
-    dialect = {"header": True, "escape": '"', "multiLine": True}
+    dialect = {"header": True, "escape": '"', "multiLine": True, "recursiveFileLookup": True}
     header = spark.read.csv(folder, **dialect)
     require_columns(header, columns, folder)
     layout = {name: columns.get(name.lower(), "string") for name in header.columns}
@@ -52,52 +64,79 @@ def read_handoff(spark: SparkSession, folder: str, columns: Columns) -> DataFram
     return typed.select(*columns)
 
 
-def read_edited(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read `source_file` and the given columns, as text, from the hand-off files in and below a folder.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    dialect: Dialect,
+    required: Sequence[str],
+    all_columns: bool = False,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """(source_file, source_offset, *required) as text, from a CSV file of any size and width or all below a folder.
 
-    People may have edited the files, so each one's own header says where its columns are, and a marker of a missing
-    value is null. A column that any file lacks is an error.
+    Fields may span lines, and yet a file is shared among tasks by byte ranges. A first pass finds how each range
+    changes whether a quote is open, and a prefix scan over those findings tells each where its first record begins.
+    The records are those of Python's `csv` module without the empty lines, and their offsets give their order.
+
+    Each file's own header, in any case, says where its columns are, and one that lacks a required column is an error.
+    With `all_columns` the result has those of the first file.
     """
-    layout = ddl({f"field{index}": "string" for index in range(_EDITED_WIDTH)})
-    records = spark.read.csv(folder, layout, escape='"', multiLine=True, recursiveFileLookup=True)
-    position = F.monotonically_increasing_id().alias("at")
-    records = staged(records.select(_source_file(), position, F.array("*").alias("fields")))
-    names = F.transform(F.min_by("fields", "at"), lambda name: F.lower(F.btrim(name, F.lit(f"{BYTE_ORDER_MARK} "))))
-    places = {name: F.nullif(F.array_position(F.col("names"), name), F.lit(0)).cast("int") for name in columns}
-    headers = records.groupBy("source_file").agg(F.min("at").alias("header_at"), names.alias("names"))
-    headers = staged(headers.withColumns(places).drop("names"))
-
-    lacking = headers.agg(*[F.count_if(F.isnull(name)) for name in columns]).first()
-    if any(lacking):
-        raise MissingColumnsError(folder, [name for name, files in zip(columns, lacking) if files])
-    values = [missing_to_null(F.element_at("fields", F.col(name))).alias(name) for name in columns]
-    return records.join(headers, "source_file").filter("at > header_at").select("source_file", *values)
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(range_bytes))).alias("start")
+    end = F.least(F.col("start") + range_bytes, "size_bytes")
+    files = list_tree(spark, path, skip_hidden=True).filter("size_bytes > 0")
+    ranges, size = staged_with(
+        files.select("*", starts).select("path", "start", end.alias("end")),
+        ranges=F.count("*"),
+        bytes=F.sum(F.col("end") - F.col("start")),
+    )
+    tasks = max(1, size["ranges"] // _RANGES_PER_TASK, (size["bytes"] or 0) // range_bytes)
+
+    findings = "path string, start bigint, end bigint, from_outside boolean, from_inside boolean, header array<string>"
+    surveyed, headers = staged_with(
+        expand_rows(ranges.repartition(tasks), partial(csv_ranges.survey, dialect), findings),
+        first=F.min_by("header", F.when(F.isnotnull("header"), F.col("path"))),
+        lacking=F.array(*[F.count_if(~F.array_contains("header", name.lower())) for name in required]),
+    )
+    if missing := [name for name, files in zip(required, headers["lacking"]) if files]:
+        raise MissingColumnsError(path, missing)
+
+    names = [name.lower() for name in required]
+    names = list(dict.fromkeys([*(headers["first"] or []), *names] if all_columns else names))
+    layout = ddl({"path": "string", "offset": "bigint", **{f"field{index}": "string" for index in range(len(names))}})
+    parts = _with_quote_state(surveyed).repartition(tasks)
+    rows = expand_rows(parts, partial(csv_ranges.records, dialect, names), layout)
+    return rows.toDF("source_file", "source_offset", *names)
+
+
+def read_edited(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """`read_csv` for hand-off files that people may have edited, in which a marker of a missing value is null."""
+    return read_csv(spark, folder, HANDOFF_CSV, columns).withColumns({name: missing_to_null(name) for name in columns})
 
 
 def read_regulator_csv(
     spark: SparkSession, path: str, required: Sequence[str] = (), missing_tokens: Sequence[str] = ()
 ) -> DataFrame:
-    """Read the regulator's unpacked files, which must share one header, as text in lower-case columns.
+    """Read the regulator's unpacked files as text in lower-case columns.
 
     `source_file` and `row_ord` record where each row stood, since file order decides between a fund's
     rows. Values among `missing_tokens` become null.
     """
-    rows = spark.read.csv(
-        path, sep=";", header=True, encoding=LATIN_1, escape='"', multiLine=True, enforceSchema=False
-    )
-    require_columns(rows, required, path)
-    rows = rows.toDF(*[name.lower() for name in rows.columns])
-    if missing_tokens:
-        rows = rows.withColumns({name: missing_to_null(name, missing_tokens) for name in rows.columns})
-    return rows.select(_source_file(), F.monotonically_increasing_id().alias("row_ord"), "*")
+    rows = read_csv(spark, path, REGULATOR_CSV, required, all_columns=True)
+    values = [missing_to_null(column_named(name), missing_tokens).alias(name) for name in rows.columns[2:]]
+    return rows.select("source_file", F.col("source_offset").alias("row_ord"), *values)
 
 
 def read_quote_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the exchange's unpacked quote files as (source_file, raw_line). Large files split over tasks."""
     # The text reader ignores its encoding option but passes the bytes on untouched.
     raw_line = F.decode(F.col("value").cast("binary"), LATIN_1)
-    return spark.read.text(path).select(_source_file(), raw_line.alias("raw_line"))
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"), raw_line.alias("raw_line"))
 
 
-def _source_file() -> Column:
-    return F.col("_metadata.file_path").alias("source_file")
+def _with_quote_state(surveyed: DataFrame) -> DataFrame:
+    """Whether each range `starts_quoted`: the parity of the earlier ones, since the last that ends alike either way."""
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    counted = surveyed.withColumn("flips", F.count_if("from_outside").over(earlier))
+    settled = F.max(F.when(F.col("from_outside") == F.col("from_inside"), F.col("flips"))).over(earlier)
+    is_quoted = (F.col("flips") - F.coalesce(settled, F.lit(0))) % 2 == 1
+    return counted.select("path", "start", "end", is_quoted.alias("starts_quoted"))

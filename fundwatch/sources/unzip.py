@@ -10,8 +10,7 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,7 +22,6 @@ from fundwatch.sources.task_files import create_file, open_file
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VERDICT = "verdict"
-_BATCH_ROWS = 1_000
 _BLOCK_CHARACTERS = 1 << 14
 _LARGEST_FETCHED_WHOLE = 32 << 20
 # What a damaged, encrypted or exotic archive raises. Storage errors are not caught, so the task is retried.
@@ -40,13 +38,6 @@ _DAMAGE = (
 _BZIP2_DAMAGE = (*_DAMAGE, OSError)
 
 
-def expand(rows_of: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each archive into the tuples that `rows_of` yields for it."""
-    rows = (row for batch in batches for archive in batch.to_pylist() for row in rows_of(archive))
-    while chunk := list(islice(rows, _BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-
 def save(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each `content` to a file and yield its `path` instead. Every task attempt gets its own folder."""
     attempt = f"{folder}/{uuid4().hex}"
@@ -72,31 +63,30 @@ def directory(archive: dict) -> Iterator[tuple]:
 
 
 def contents(archive: dict, with_records: bool) -> Iterator[tuple]:
-    """(archive_id, part, record_number, fields) for the archive's `wanted` members.
+    """(archive_id, place, part, record_number, fields) for one `member` of an archive, which is inflated once.
 
-    The first row is the verdict on the first wanted member, whose fields are the archive's kind, the status,
-    the member's name and any missing columns. Only if the status is "ok" do the verdicts on the other members
-    follow, and the records of all that can be read.
+    The verdict comes last, since a checksum can only be verified at the end. Its fields are the archive's kind, the
+    status, the member's name and any missing columns. The records before it count only as far as it allows.
     """
-    archive_id, (main, *others) = archive["archive_id"], archive["wanted"]
+    owner, member = (archive["archive_id"], archive["place"]), archive["member"]
+    damage, verdict = _DAMAGE, ["missing_member", None]
     with _open(archive) as file:
         try:
             zipped = zipfile.ZipFile(file)
-        except _DAMAGE:
-            yield archive_id, VERDICT, 0, [archive["kind"], "unreadable"]
-            return
-        status, *details = _verdict(zipped, main)
-        yield archive_id, VERDICT, 0, [archive["kind"], status, *details]
-        if with_records and status == "ok":
-            readable = [main]
-            for place, other in enumerate(others, 1):
-                status, *details = _verdict(zipped, other)
-                yield archive_id, VERDICT, place, [archive["kind"], status, other["name"], *details[1:]]
-                if status in ("ok", "missing_columns"):
-                    readable.append(other)
-            for member in readable:
-                for number, fields in _records(zipped, member):
-                    yield archive_id, member["part"], number, fields
+            if entry := _find(zipped, member):
+                damage = _BZIP2_DAMAGE if entry.compress_type == zipfile.ZIP_BZIP2 else _DAMAGE
+                with io.TextIOWrapper(zipped.open(entry), "latin-1", newline="" if member["columns"] else "\n") as text:
+                    missing, records = _csv_records(text, member) if member["columns"] else ([], _line_blocks(text))
+                    if with_records:
+                        yield from ((*owner, member["part"], *record) for record in records)
+                    while text.buffer.read(1 << 20):
+                        pass
+                verdict = ["missing_columns" if missing else "ok", entry.filename, *missing]
+        except damage:
+            verdict = ["unreadable", None]
+    if archive["place"]:
+        verdict[1] = member["name"]
+    yield *owner, VERDICT, 0, [archive["kind"], *verdict]
 
 
 def _open(archive: dict) -> io.BytesIO | pa.NativeFile:
@@ -116,47 +106,19 @@ def _find(zipped: zipfile.ZipFile, member: dict) -> zipfile.ZipInfo | None:
     return None
 
 
-def _verdict(zipped: zipfile.ZipFile, member: dict) -> list[str]:
-    entry = _find(zipped, member)
-    if entry is None:
-        return ["missing_member"]
-    try:
-        # The checksum is only verified at the end, and no record of a damaged member may get out.
-        with zipped.open(entry) as stream:
-            while stream.read(1 << 20):
-                pass
-    except _BZIP2_DAMAGE if entry.compress_type == zipfile.ZIP_BZIP2 else _DAMAGE:
-        return ["unreadable"]
-    header = _header(_csv_rows(zipped, entry)) if member["required"] else []
-    missing = sorted(set(member["required"]) - set(header))
-    return ["missing_columns" if missing else "ok", entry.filename, *missing]
-
-
-def _csv_rows(zipped: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[list[str]]:
+def _csv_records(text: io.TextIOWrapper, member: dict) -> tuple[list[str], Iterator[tuple[int, list[str | None]]]]:
+    """The required columns that a CSV member lacks, and its numbered records, cut down to its wanted `columns`."""
     csv.field_size_limit(sys.maxsize)
-    with io.TextIOWrapper(zipped.open(entry), "latin-1", newline="") as text:
-        yield from filter(None, csv.reader(text, delimiter=";"))
-
-
-def _header(rows: Iterator[list[str]]) -> list[str]:
-    return [name.lower() for name in next(rows, [])]
-
-
-def _records(zipped: zipfile.ZipFile, member: dict) -> Iterator[tuple[int, list[str | None]]]:
-    """A CSV member's numbered records, cut down to its wanted `columns`.
-
-    Without any, blocks of lines for Spark to split, each as one field under the number of its first line.
-    """
-    entry = _find(zipped, member)
-    if member["columns"]:
-        rows = _csv_rows(zipped, entry)
-        header = _header(rows)
-        places = [header.index(name) if name in header else sys.maxsize for name in member["columns"]]
-        for number, row in enumerate(rows, 1):
-            yield number, [(row[place] or None) if place < len(row) else None for place in places]
-    else:
-        with io.TextIOWrapper(zipped.open(entry), "latin-1", newline="\n") as text:
-            number = 1
-            while block := text.read(_BLOCK_CHARACTERS) + text.readline():
-                yield number, [block.replace("\r\n", "\n").removesuffix("\n")]
-                number += block.count("\n")
+    rows = filter(None, csv.reader(text, delimiter=";"))
+    header = [name.lower() for name in next(rows, [])]
+    places = [header.index(name) if name in header else sys.maxsize for name in member["columns"]]
+    records = ([(row[place] or None) if place < len(row) else None for place in places] for row in rows)
+    return sorted(set(member["required"]) - set(header)), enumerate(records, 1)
+
+
+def _line_blocks(text: io.TextIOWrapper) -> Iterator[tuple[int, list[str]]]:
+    """Blocks of lines for Spark to split, each as one field under the number of its first line."""
+    number = 1
+    while block := text.read(_BLOCK_CHARACTERS) + text.readline():
+        yield number, [block.replace("\r\n", "\n").removesuffix("\n")]
+        number += block.count("\n")

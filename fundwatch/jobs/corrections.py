@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from fundwatch.functions.numbers import total
 from fundwatch.functions.parsing import parse_count, parse_date, parse_money, parse_number
 from fundwatch.functions.text import blank_to_null, whole_cnpj
-from fundwatch.jobs.intake import upsert_files
+from fundwatch.jobs.loading import load_rows
 from fundwatch.jobs.run import Run, concurrently, step
 from fundwatch.operators.profiling import stack
 from fundwatch.operators.selection import first_per_key
 from fundwatch.schemas import FUNDAMENTALS, MONEY, QUOTES, TableSpec
 from fundwatch.sources.scratch import staged
-from fundwatch.sources.text_files import read_edited
+from fundwatch.sources.text_files import delivery_path, read_edited
 
 _PARSERS = {
     "string": blank_to_null,
@@ -33,8 +33,9 @@ def load_corrected_files(run: Run, quote_folder: str | None, report_folder: str
     """Upsert edited hand-off files of quotes and of reports, each table all or nothing.
 
     A value that cannot be read is null. A file with a repeated key, or without a whole key or a close in some row,
-    loads nothing and is listed with the run. A corrected file ranks as the `file_id` in its rows, so it replaces
-    that delivery's rows and older ones, but no newer. Missing columns fail the step before any table changes.
+    loads nothing and is listed with the run; the files in one delivery's folder are gated as one. A corrected file
+    ranks as the `file_id` in its rows, so it replaces that delivery's rows and older ones, but no newer. Missing
+    columns fail the step before any table changes.
     """
     folders = [(spec, folder) for spec, folder in [(QUOTES, quote_folder), (FUNDAMENTALS, report_folder)] if folder]
     typed = concurrently(run.spark, *(partial(_read_typed, run, *pair) for pair in folders))
@@ -59,13 +60,13 @@ def _read_typed(run: Run, spec: TableSpec, folder: str) -> DataFrame:
     if "class_cnpj" in parsers:
         parsers["class_cnpj"] = whole_cnpj
     typed = {name: parse(name) for name, parse in parsers.items()} | {"line_id": F.lit(None).cast("bigint")}
-    return staged(read_edited(run.spark, folder, list(parsers)).withColumns(typed))
+    return staged(read_edited(run.spark, folder, list(parsers)).withColumns(typed | {"source_file": delivery_path()}))
 
 
 def _load(run: Run, spec: TableSpec, rows: DataFrame) -> None:
     rejected = run.keep(f"rejected_{spec.name}_files", _faulty_files(rows, spec.key, _NEEDED[spec.name]))
     accepted = rows.join(rejected, "source_file", "left_anti")
-    upsert_files(run, spec, staged(first_per_key(accepted, spec.key, [F.desc("file_id"), F.desc("source_file")])))
+    load_rows(run, spec, staged(first_per_key(accepted, spec.key, [F.desc("file_id"), F.desc("source_file")])))
     run.report(rejected.agg(F.count("*").alias(f"rejected_{spec.name}_count")))
 
 

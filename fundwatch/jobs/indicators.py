@@ -1,20 +1,36 @@
 """The steps that write indicators: in full, or only the rows that changes to other tables affect."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundwatch.jobs import ticker_state
 from fundwatch.jobs.run import Run, concurrently, step
-from fundwatch.operators.gates import enforce
+from fundwatch.operators.gates import enforce_counts
+from fundwatch.operators.merge import upsert
+from fundwatch.operators.metrics import Metrics
 from fundwatch.operators.profiling import stack
 from fundwatch.operators.selection import latest_slice
 from fundwatch.plans import indicators, valuation
-from fundwatch.schemas import ACTIVITY, FUNDAMENTALS, INDICATORS, MARKET_SCORES, QUOTE_KEY, QUOTES, REGISTRY, TableSpec
-from fundwatch.sources.scratch import staged
+from fundwatch.schemas import (
+    CORRECTED_FIELDS,
+    FUNDAMENTALS,
+    INDICATORS,
+    MARKET_SCORES,
+    QUOTE_KEY,
+    QUOTES,
+    REGISTRY,
+    REPORT_KEY,
+    TableSpec,
+)
+from fundwatch.sources import journal
+from fundwatch.sources.scratch import staged, staged_with
+from fundwatch.sources.tables import empty_frame, month_number
 
 _SOURCES = (QUOTES, REGISTRY, FUNDAMENTALS)
-_VALUING_COLUMNS = (*FUNDAMENTALS.key, "nav_per_share", "dividend_yield", "holders")
+_VALUING_FIGURES = ("nav_per_share", "dividend_yield", "holders")
 
 
 def all_indicators(run: Run) -> DataFrame:
@@ -60,29 +76,34 @@ def build_indicators(run: Run) -> None:
 def update_indicators(run: Run) -> None:
     """Make the indicators what `build_indicators` would, rewriting only the months in which a row changes.
 
-    The table remembers the versions of the quotes, the registry and the fundamentals that it was computed from.
-    So it catches up with changes whoever made them, also after a stop. Without such a mark, or with other
-    score settings, all history is computed.
+    The table remembers the versions of the quotes, the registry and the fundamentals that it was computed from,
+    and joins the keys that their loads have noted since, so it catches up after a stop too. If some change was
+    not noted, or the score settings are others, all history is computed.
     """
     for spec in _SOURCES:
         run.table(spec).create()
-    table, now = run.table(INDICATORS), _basis(run)
-    before = table.progress or {}
-    if before.get("scoring") != now["scoring"] or not all(before.values()):
-        _replace_indicators(run, all_indicators(run), now)
-    elif before == now:
+    before, now = run.table(INDICATORS).marks.get("basis", {}), _basis(run)
+    if before == now:
         run.report(rows_written=0)
+        return
+    affected = _affected_rows(run, before, now)
+    if affected is None:
+        concurrently(
+            run.spark,
+            lambda: _replace_indicators(run, all_indicators(run), now),
+            lambda: ticker_state.advance_state(run, None),
+        )
     else:
-        changed = staged(_affected_rows(run, before))
-        table.upsert(run.stamped(changed, INDICATORS), audit=lambda rows: _gate(run, rows, changed), progress=now)
-        run.report(indicators.written_figures(changed))
+        rows, unseen = affected
+        _upsert_indicators(run, rows, now)
+        ticker_state.advance_state(run, unseen)
 
 
 @step("valuation_refresh")
 def refresh_valuation(run: Run) -> DataFrame:
     """Refill just the valuation columns of the stored indicators. Returns the rows whose report changed."""
     before = run.rows(INDICATORS)
-    basis = (run.table(INDICATORS).progress or {}) | _versions(run, REGISTRY, FUNDAMENTALS)
+    basis = run.table(INDICATORS).marks.get("basis", {}) | _versions(run, REGISTRY, FUNDAMENTALS)
     _replace_indicators(run, valuation.with_valuation(before, run.rows(REGISTRY), run.rows(FUNDAMENTALS)), basis)
     return valuation.valuation_changes(before, run.rows(INDICATORS))
 
@@ -115,30 +136,75 @@ def _versions(run: Run, *specs: TableSpec) -> dict[str, int]:
     return {spec.name: run.table(spec).version for spec in specs}
 
 
-def _affected_rows(run: Run, before: dict) -> DataFrame:
-    """The indicator rows whose scores or valuations are not what they were under the versions `before`."""
-    stored, registry = run.rows(INDICATORS), run.rows(REGISTRY)
-    new_quotes = run.table(QUOTES).changed_since(before[QUOTES.name], [*QUOTE_KEY, *ACTIVITY])
-    new_reports = run.table(FUNDAMENTALS).changed_since(before[FUNDAMENTALS.name], _VALUING_COLUMNS)
-    rescored, stale = concurrently(
+def _affected_rows(run: Run, before: dict, now: dict) -> tuple[DataFrame, DataFrame] | None:
+    """The indicator rows that differ from those of the basis `before`, and the quotes that the ticker state lacks."""
+    state = ticker_state.state_version(run)
+    if before.get("scoring") != now["scoring"] or state is None or state > before[QUOTES.name]:
+        return None
+    relinked = journal.changes_since(run.table(REGISTRY), before[REGISTRY.name], {"ticker": "string"})
+    reports = journal.changes_since(run.table(FUNDAMENTALS), before[FUNDAMENTALS.name], REPORT_KEY | CORRECTED_FIELDS)
+    if relinked is None or reports is None or (unseen := ticker_state.unseen_quotes(run)) is None:
+        return None
+    rescored, suspects = concurrently(
         run.spark,
-        lambda: staged(indicators.rescore_changes(stored, new_quotes, run.scoring)),
-        lambda: staged(valuation.stale_tickers(run.table(REGISTRY).read(before[REGISTRY.name]), registry, new_reports)),
+        lambda: staged(ticker_state.rescore(run, unseen)),
+        lambda: _suspect_valuations(run, relinked, reports.filter(indicators.touches(_VALUING_FIGURES))),
     )
-    date, since = F.col("trade_date"), F.col("since")
-    reaches_back, earliest = stale.agg(F.bool_or(since.isNull()), F.min(since)).first()
-    suspects = stored if reaches_back else stored.filter(date >= F.lit(earliest))
-    suspects = suspects.join(stale, "ticker").filter(since.isNull() | (date >= since))
-    rows = stack([rescored, suspects.join(rescored, list(QUOTE_KEY), "left_anti")])
-    return valuation.revalued(staged(rows), registry, run.rows(FUNDAMENTALS)).filter("differs OR change IS NOT NULL")
+    rows = stack([rescored.withColumn("is_rescored", F.lit(True)), suspects.join(rescored, [*QUOTE_KEY], "left_anti")])
+    revalued = valuation.revalued(staged(rows), run.rows(REGISTRY), run.table(FUNDAMENTALS).read())
+    return revalued.filter("differs OR is_rescored"), unseen
+
+
+def _suspect_valuations(run: Run, relinked: DataFrame, changed_reports: DataFrame) -> DataFrame:
+    """The stored indicator rows that another class or report may value otherwise. Older files are not opened."""
+    stale = valuation.stale_tickers(relinked, run.rows(REGISTRY), changed_reports)
+    stale = stale.join(ticker_state.first_dates(run, stale), "ticker")
+    since = F.col("since")
+    stale, reach = staged_with(
+        stale.select("ticker", F.greatest(since, "first_date").alias("since")),
+        is_unbounded=F.count_if(since.isNull()) > 0,
+        earliest=F.min(since),
+    )
+    if not any(reach.values()):
+        return empty_frame(run.spark, INDICATORS.columns)
+    table = run.table(INDICATORS)
+    stored = table.read() if reach["is_unbounded"] else table.read_from(reach["earliest"])
+    return stored.join(stale, "ticker").filter(since.isNull() | (F.col("trade_date") >= since))
+
+
+def _upsert_indicators(run: Run, rows: DataFrame, basis: dict) -> None:
+    table, gate = run.table(INDICATORS), _Gate(run)
+    touched = F.collect_set(month_number("trade_date"))
+    changed, figures = staged_with(rows, months=touched, **indicators.written_figures())
+    months = sorted(figures.pop("months"))
+    journal.note_changes(table, changed.select(*QUOTE_KEY))
+    table.merge(
+        months,
+        lambda held: gate.watch(upsert(held, run.stamped(changed, INDICATORS), INDICATORS.key)),
+        audit=lambda _: gate.enforce(months),
+        progress=journal.next_marks(table) | {"basis": basis},
+    )
+    run.report(**figures)
 
 
 def _replace_indicators(run: Run, rows: DataFrame, basis: dict) -> None:
-    def audit(written: DataFrame) -> None:
-        concurrently(run.spark, lambda: _gate(run, written), lambda: run.report(indicators.written_figures(written)))
-
-    run.table(INDICATORS).replace(run.stamped(rows, INDICATORS), audit, basis)
-
-
-def _gate(run: Run, written: DataFrame, changed: DataFrame | None = None) -> None:
-    enforce("indicator", indicators.check(written, run.rows(QUOTES), changed))
+    gate, figures = _Gate(run), Metrics(**indicators.written_figures())
+    watched = gate.watch(figures.watch(run.stamped(rows, INDICATORS)))
+    latest_period = run.table(QUOTES).periods[-1:]
+    run.table(INDICATORS).replace(watched, lambda _: gate.enforce(), {"basis": basis}, by_month=latest_period)
+    run.report(**figures.result())
+
+
+class _Gate(Metrics):
+    """The indicator gate, counted from the rows as they are written."""
+
+    def __init__(self, run: Run):
+        super().__init__(rows=F.count("*"), **indicators.row_violations())
+        self._quotes = run.table(QUOTES)
+
+    def enforce(self, months: Sequence[int] | None = None) -> None:
+        """Raise `GateError` unless the written rows, which are all or those of some months, are fit to publish."""
+        violations = self.result()
+        quotes = self._quotes.read() if months is None else self._quotes.read_months(months)
+        surplus = violations.pop("rows") - quotes.count()
+        enforce_counts("indicator", {"row_count_differs_from_quotes": abs(surplus), **violations})

@@ -3,18 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundwatch.functions.digests import content_digest
 from fundwatch.jobs.run import Run, concurrently, once_per_run, step
 from fundwatch.operators.profiling import column_profile
 from fundwatch.plans import listing
-from fundwatch.schemas import LISTING_DETAILS
+from fundwatch.schemas import LISTING_DETAILS, TableSpec
 from fundwatch.sources.scratch import checkpointed, staged
 
 _REPORTED_COLUMNS = ("id_fnet", "trading_code", "cnpj", "segment")
+# This table has no rows. Its marks say which responses were last handed on, and in which run.
+_HANDED_ON = TableSpec("listing_handoff", columns={}, key=())
 
 
 @step("listing_extract")
 def extract_listing(run: Run) -> DataFrame:
     """Write the flat listing and, apart from it, the responses that failed. Returns the listing."""
+    return _hand_on_listing(run)
+
+
+@step("listing_extract")
+def update_listing(run: Run) -> None:
+    """`extract_listing`, unless an earlier run has handed on the very same responses. The log then names that run."""
+    last = run.table(_HANDED_ON)
+    if last.exists and last.marks["digest"] == listing_digest(run):
+        run.report(inputs_unchanged=True, handed_on_by=last.marks["run"])
+    else:
+        concurrently(run.spark, lambda: _hand_on_listing(run), lambda: listing_digest(run))
+        last.advance({"digest": listing_digest(run), "run": run.id})
+
+
+@once_per_run
+def listing_digest(run: Run) -> str:
+    """The digest of the exchange's responses in the input folder."""
+    return run.inputs[LISTING_DETAILS].agg(content_digest(*LISTING_DETAILS.columns)).first()[0]
+
+
+@once_per_run
+def listed_tickers(run: Run) -> DataFrame:
+    """The tickers of the current listing, staged so that joins know how many there are."""
+    return staged(listing.tickers(listing.current(run.inputs[LISTING_DETAILS], ["trading_code"])))
+
+
+def _hand_on_listing(run: Run) -> DataFrame:
     responses = run.inputs[LISTING_DETAILS]
     extracted = checkpointed(listing.extract(responses))
     totals = extracted.agg(
@@ -29,9 +59,3 @@ def extract_listing(run: Run) -> DataFrame:
         lambda: run.report(columns=[row.asDict() for row in profile.collect()]),
     )
     return extracted
-
-
-@once_per_run
-def listed_tickers(run: Run) -> DataFrame:
-    """The tickers of the current listing, staged so that joins know how many there are."""
-    return staged(listing.tickers(listing.current(run.inputs[LISTING_DETAILS], ["trading_code"])))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundwatch.functions.numbers import total
 from fundwatch.functions.scoring import raises_alert
 from fundwatch.jobs.fundamentals import judge_files
-from fundwatch.jobs.quotes import parse_files
+from fundwatch.jobs.quotes import parse_listed
 from fundwatch.jobs.run import Run, concurrently
 from fundwatch.operators.gates import checks
 from fundwatch.operators.merge import sync, upsert
@@ -34,7 +34,7 @@ def gate_report(run: Run) -> DataFrame:
     """
     listed, reports, classes = concurrently(
         run.spark,
-        lambda: parse_files(run, run.inputs[QUOTE_LINES]).listed,
+        lambda: parse_listed(run, run.inputs[QUOTE_LINES]),
         lambda: judge_files(run, run.inputs[MONTHLY_REPORTS]),
         lambda: _synced_registry(run),
     )

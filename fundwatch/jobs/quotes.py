@@ -1,44 +1,44 @@
 """The steps that cut the listed funds' quotes out of the exchange's files and load them."""
 
-from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.jobs.intake import record_files, unseen_rows, upsert_files
+from fundwatch.jobs.intake import Arrivals, find_arrivals, keep_dropped_rows, record_files
 from fundwatch.jobs.listing import listed_tickers
+from fundwatch.jobs.loading import load_rows
 from fundwatch.jobs.run import Run, concurrently, once_per_run, step
+from fundwatch.jobs.summaries import table_totals
 from fundwatch.operators.gates import enforce
 from fundwatch.operators.profiling import duplicate_profile, table_summary
 from fundwatch.operators.selection import first_per_key
 from fundwatch.plans import quotes
-from fundwatch.schemas import QUOTE_FILES, QUOTE_LINES, QUOTES
+from fundwatch.schemas import QUOTE_FILE_TICKERS, QUOTE_FILES, QUOTE_LINES, QUOTES
 from fundwatch.sources.scratch import staged
 
 
-class QuoteFiles(NamedTuple):
-    """The lines of some landed files, and the listed funds' quotes among them."""
+def parse_listed(run: Run, lines: DataFrame) -> DataFrame:
+    """The listed funds' quotes among the lines, parsed once for all later uses."""
+    return staged(quotes.listed_quotes(lines.select("line_id", "file_id", "raw_line"), listed_tickers(run)))
 
-    lines: DataFrame
-    listed: DataFrame
 
+@once_per_run
+def quote_arrivals(run: Run) -> Arrivals:
+    """The landed files, of which the new and the changed are due, and those that the listing now reads otherwise."""
 
-def parse_files(run: Run, lines: DataFrame) -> QuoteFiles:
-    """Parse the lines of whole files, once for all later uses."""
-    listed = quotes.listed_quotes(lines.select("line_id", "file_id", "raw_line"), listed_tickers(run))
-    return QuoteFiles(lines, staged(listed))
-
+    def reconsider(files: DataFrame) -> DataFrame:
+        index = run.rows(QUOTE_FILE_TICKERS).filter(F.col("file_id") >= lines.agg(F.min("file_id")).scalar())
+        return quotes.reopen_files(files, index, listed_tickers(run))
 
-def unseen_lines(run: Run) -> DataFrame:
-    """The lines of the files that no earlier run has taken in. If the listed tickers have changed, that is all."""
-    basis = _listing_digest(run) if run.table(QUOTE_FILES).exists else ""
-    return unseen_rows(run, QUOTE_FILES, run.inputs[QUOTE_LINES], basis)
+    lines = run.inputs[QUOTE_LINES]
+    return find_arrivals(run, QUOTE_FILES, lines, ["raw_line"], reconsider)
 
 
 def accepted_quotes(run: Run) -> DataFrame:
     """The listed quotes of all landed files that pass the gate."""
-    listed = parse_files(run, run.inputs[QUOTE_LINES]).listed
-    return listed.join(_rejected_files(run, listed), "file_id", "left_anti")
+    listed = parse_listed(run, run.inputs[QUOTE_LINES])
+    return listed.join(rejected_files(run, listed), "file_id", "left_anti")
 
 
 def incoming_quotes(run: Run) -> DataFrame:
@@ -46,48 +46,66 @@ def incoming_quotes(run: Run) -> DataFrame:
     return first_per_key(accepted_quotes(run), QUOTES.key, [F.desc("file_id")])
 
 
+def rejected_files(run: Run, listed: DataFrame) -> DataFrame:
+    """The files that fail the gate, with their faults. The list is kept with the run."""
+    return run.keep("rejected_quote_files", quotes.faulty_files(listed))
+
+
 @step("quote_extract")
-def extract_quotes(run: Run, files: QuoteFiles | None = None) -> DataFrame:
-    """Hand on as CSV, and return, the listed quotes of the files, by default the unseen ones. Nothing is gated."""
-    listed = (files or _unseen_files(run)).listed
+def extract_quotes(run: Run, listed: DataFrame | None = None) -> None:
+    """Hand on listed quotes, by default those of the due files, as CSV in a folder per file. Nothing is gated."""
+    if listed is None and not quote_arrivals(run).any_due:
+        run.report(row_count=0)
+        return
+    listed = _due_quotes(run) if listed is None else listed
     concurrently(
         run.spark,
-        lambda: run.hand_on("quotes", listed),
+        lambda: run.hand_on("quotes", listed, delivery="file_id"),
         lambda: run.report(table_summary(listed, "ticker", "trade_date"), duplicate_profile(listed, QUOTES.key)),
     )
-    return listed
 
 
 @step("quote_load")
-def load_quotes(run: Run, files: QuoteFiles | None = None) -> None:
-    """Upsert those of the files, by default the unseen ones, that pass the gate, and enter all in the ledger."""
-    table, (lines, listed) = run.table(QUOTES), files or _unseen_files(run)
-    rejected, was_empty, basis = concurrently(
-        run.spark, lambda: _rejected_files(run, listed), table.read().isEmpty, lambda: _listing_digest(run)
-    )
+def load_quotes(run: Run, arrivals: Arrivals | None = None, listed: DataFrame | None = None) -> DataFrame:
+    """Upsert the due files that pass the gate, enter all in the ledger, and return what became of each.
+
+    They are those of the input folder, unless some `arrivals` are given with their `listed` quotes.
+    """
+    arrivals = arrivals or quote_arrivals(run)
+    if not arrivals.any_due:
+        run.report(**table_totals(run, QUOTES))
+        return record_files(run, QUOTE_FILES, arrivals)
+    listed, reading = _due_quotes(run) if listed is None else listed, uuid4().hex
+    rejected, was_empty = concurrently(run.spark, lambda: rejected_files(run, listed), lambda: _has_no_quotes(run))
     accepted = listed.join(rejected, "file_id", "left_anti")
 
     def audit_first_load(loaded: DataFrame) -> None:
         enforce("quote", quotes.check_first_load(loaded, accepted))
 
-    upsert_files(run, QUOTES, accepted, audit_first_load if was_empty else None)
-    figures = table_summary(table.read(), "ticker", "trade_date"), rejected.agg(F.count("*").alias("rejected_files"))
-    concurrently(
-        run.spark, lambda: record_files(run, QUOTE_FILES, lines, rejected, basis), lambda: run.report(*figures)
+    def index_tickers() -> None:
+        index = quotes.ticker_index(arrivals.rows, listed.join(rejected, "file_id", "left_semi"), listed_tickers(run))
+        entries = index.withColumn("reading", F.lit(reading))
+        run.table(QUOTE_FILE_TICKERS).append(run.stamped(entries, QUOTE_FILE_TICKERS))
+
+    audit = audit_first_load if was_empty else None
+    concurrently(run.spark, lambda: load_rows(run, QUOTES, accepted, audit), index_tickers)
+    if arrivals.any_repaired:
+        held = run.rows(QUOTES).join(listed_tickers(run), "ticker", "left_semi")
+        keep_dropped_rows(run, QUOTES, arrivals, held, listed)
+    files, totals = concurrently(
+        run.spark,
+        lambda: record_files(run, QUOTE_FILES, arrivals, rejected, reading),
+        lambda: table_totals(run, QUOTES),
     )
+    run.report(**totals)
+    return files
 
 
 @once_per_run
-def _unseen_files(run: Run) -> QuoteFiles:
-    return parse_files(run, unseen_lines(run))
+def _due_quotes(run: Run) -> DataFrame:
+    return parse_listed(run, quote_arrivals(run).rows)
 
 
-def _rejected_files(run: Run, listed: DataFrame) -> DataFrame:
-    """The files that fail the gate, with their faults. The list is kept with the run."""
-    return run.keep("rejected_quote_files", quotes.faulty_files(listed))
-
-
-@once_per_run
-def _listing_digest(run: Run) -> str:
-    tickers, digest = listed_tickers(run).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("ticker")))).first()
-    return f"{tickers} tickers, {digest}"
+def _has_no_quotes(run: Run) -> bool:
+    table = run.table(QUOTES)
+    return not table.periods if table.exists else table.read().isEmpty()

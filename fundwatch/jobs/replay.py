@@ -1,11 +1,12 @@
 """Taking in a backlog of quote files as if there had been a run on every day on which one landed."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.parsing import utc_date
 from fundwatch.functions.scoring import raises_alert
 from fundwatch.jobs.indicators import update_indicators
-from fundwatch.jobs.quotes import QuoteFiles, load_quotes, parse_files, unseen_lines
+from fundwatch.jobs.quotes import load_quotes, parse_listed, quote_arrivals
 from fundwatch.jobs.run import Run, concurrently, step
 from fundwatch.operators.gates import enforce
 from fundwatch.operators.selection import first_per_key
@@ -18,27 +19,27 @@ def replay_days(run: Run) -> None:
     """Raise each day's alerts from the unseen files, load those files, and bring the indicators up to date.
 
     Alerts come first, while the quotes table does not know the later days. Their files are then noted, so that a
-    call after a stop only finishes loading them. Nor is a day run again whose files are reread for a new listing.
+    call after a stop only finishes loading them. Nor is a day run again whose files are read a second time.
     """
-    lines = unseen_lines(run)
+    arrivals = quote_arrivals(run)
     if run.table(REPLAYED_FILES).exists or run.table(QUOTE_FILES).exists:
         past = run.rows(REPLAYED_FILES).select("file_id").union(run.rows(QUOTE_FILES).select("file_id"))
-        unfinished, lines = (lines.join(past, "file_id", how) for how in ("left_semi", "left_anti"))
-        if not unfinished.isEmpty():
-            load_quotes(run, parse_files(run, unfinished))
-    if not lines.isEmpty():
-        files = parse_files(run, lines)
-        _raise_daily_alerts(run, files)
-        load_quotes(run, files)
+        unfinished, arrivals = (arrivals.among(past, how) for how in ("left_semi", "left_anti"))
+        if unfinished.any_due:
+            load_quotes(run, unfinished, parse_listed(run, unfinished.rows))
+    if arrivals.any_due and not arrivals.rows.isEmpty():
+        listed = parse_listed(run, arrivals.rows)
+        _raise_daily_alerts(run, arrivals.rows, listed)
+        load_quotes(run, arrivals, listed)
     run.table(ALERTS).create()
     update_indicators(run)
 
 
 @step("daily_alerts")
-def _raise_daily_alerts(run: Run, files: QuoteFiles) -> None:
-    days = staged(files.lines.groupBy("file_id").agg(utc_date(F.max("landed_at")).alias("day")))
-    passing = staged(days.join(quotes.faulty_files(files.listed), "file_id", "left_anti"))
-    stored, arrived = run.rows(QUOTES), files.listed.join(passing, "file_id")
+def _raise_daily_alerts(run: Run, lines: DataFrame, listed: DataFrame) -> None:
+    days = staged(lines.groupBy("file_id").agg(utc_date(F.max("landed_at")).alias("day")))
+    passing = staged(days.join(quotes.faulty_files(listed), "file_id", "left_anti"))
+    stored, arrived = run.rows(QUOTES), listed.join(passing, "file_id")
     calendar = sorted(replay.run_calendar(days, stored, arrived).collect())
     scored = staged(replay.scores_by_run(stored, arrived, calendar, run.scoring))
     raising = scored.filter(raises_alert())
@@ -51,7 +52,8 @@ def _raise_daily_alerts(run: Run, files: QuoteFiles) -> None:
         run.table(ALERTS).upsert(run.stamped(raised, ALERTS))
 
     def store_runs() -> None:
-        run.table(ALERT_RUNS).merge(raising, lambda held: run.stamped(replay.merge_runs(held, raising), ALERT_RUNS))
+        runs = run.table(ALERT_RUNS)
+        runs.merge(runs.months_of(raising), lambda held: run.stamped(replay.merge_runs(held, raising), ALERT_RUNS))
 
     def report() -> None:
         figures = {"quotes": F.count("*"), "scored": F.count("attention_score"), "alerts": F.count_if(raises_alert())}

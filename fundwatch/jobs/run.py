@@ -5,6 +5,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import Context, copy_context
 from copy import copy
 from datetime import UTC, datetime
 from functools import wraps
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from fundwatch.schemas import TableSpec
 from fundwatch.settings import DEFAULT_SCORING, Scoring
+from fundwatch.sources.buckets import table_type
 from fundwatch.sources.filesystem import FileSystem
 from fundwatch.sources.inputs import Inputs
+from fundwatch.sources.lineage import with_lineage
 from fundwatch.sources.scratch import new_folder
 from fundwatch.sources.tables import Table
 from fundwatch.sources.text_files import write_handoff
@@ -73,7 +76,7 @@ class Run:
 
     def table(self, spec: TableSpec) -> Table:
         """A table of the output folder. Until it is first written, it holds the input folder's stored rows."""
-        return Table(
+        return table_type(spec)(
             self.spark,
             f"{self.output}/{spec.name}",
             spec,
@@ -87,8 +90,9 @@ class Run:
         return table if table.exists else self.inputs.written(spec)
 
     def rows(self, spec: TableSpec) -> DataFrame:
-        """A table's rows without their audit stamp."""
-        return self.table(spec).read().drop("source", "updated_at")
+        """A table's rows without their audit stamp. One that is loaded from files names the last to send each row."""
+        rows = self.table(spec).read().drop("source", "updated_at")
+        return with_lineage(rows, spec, self.table(spec.lineage)) if spec.origin else rows
 
     def stamped(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         """The rows with the run time and, if the table has one, its source tag."""
@@ -112,10 +116,10 @@ class Run:
         self.report(**{name: folder})
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def hand_on(self, name: str, rows: DataFrame) -> str:
+    def hand_on(self, name: str, rows: DataFrame, delivery: str | None = None) -> str:
         """Write rows as hand-off CSV with the run's files, and return the folder, which the log names too."""
         folder = self.path(f"{name}-{uuid4().hex[:8]}")
-        write_handoff(rows, folder)
+        write_handoff(rows, folder, delivery)
         self.report(**{f"{name}_csv": folder})
         return folder
 
@@ -186,7 +190,8 @@ def once_per_run(compute: Callable[[Run], Any]) -> Callable[[Run], Any]:
     def shared(run: Run) -> Any:
         with run.locks.setdefault(compute, Lock()):
             if compute not in run.shared:
-                run.shared[compute] = compute(run)
+                # What is staged for the whole run must outlive the scratch scope of the step that asks first.
+                run.shared[compute] = Context().run(compute, run)
         return run.shared[compute]
 
     return shared
@@ -195,7 +200,7 @@ def once_per_run(compute: Callable[[Run], Any]) -> Callable[[Run], Any]:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -41,6 +41,10 @@ def checks(df: DataFrame, **violations: Column) -> DataFrame:
 
 def enforce(gate: str, *results: DataFrame) -> None:
     """Raise `GateError` if any of the checks counted a violation."""
-    failures = dict(stack(results).filter("violations > 0").collect())
-    if failures:
+    enforce_counts(gate, dict(stack(results).collect()))
+
+
+def enforce_counts(gate: str, violations: dict[str, int]) -> None:
+    """Like `enforce`, for violations that have already been counted."""
+    if failures := {check: count for check, count in violations.items() if count}:
         raise GateError(gate, failures)

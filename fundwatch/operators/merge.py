@@ -21,14 +21,6 @@ def upsert(held: DataFrame, incoming: DataFrame, keys: Sequence[str], newest: Se
     return first_per_key(both, keys, [F.desc(name) for name in (*newest, "_incoming")]).drop("_incoming")
 
 
-def real_changes(held: DataFrame, incoming: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
-    """Each key's incoming row of the greatest `rank`, unless the held row equals or outranks it."""
-    winners = first_per_key(incoming.select(*held.columns), keys, [rank.desc()])
-    row = F.struct(*held.columns)
-    both = winners.join(held.select(*keys, row.alias("_held"), rank.alias("_rank")), list(keys), "left")
-    return both.filter(F.isnull("_held") | (row != F.col("_held")) & (rank >= F.col("_rank"))).select(*held.columns)
-
-
 def sync(held: DataFrame, seen: DataFrame, key: str, preserve: Sequence[str] = ()) -> DataFrame:
     """Bring a table with an `is_present` flag in line with full snapshots of its source.
 

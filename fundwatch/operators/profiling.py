@@ -1,12 +1,13 @@
 """Exact counts that describe a table: frequencies, duplicates, completeness and extent."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundwatch.functions.numbers import total
+from fundwatch.operators.selection import named
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -91,3 +92,20 @@ def table_summary(df: DataFrame, entity: str, date_column: str | None, filled: S
         F.max(date).alias("last_date"),
         *[F.count(name).alias(name) for name in filled],
     )
+
+
+def summary_by_month(df: DataFrame, entity: str, date_column: str, sums: Mapping[str, Column]) -> DataFrame:
+    """The columns of `table_summary` for each `month`, with further aggregates that can be added up over months."""
+    return df.groupBy(F.trunc(date_column, "month").alias("month")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(entity).alias("entities"),
+        F.min(date_column).alias("first_date"),
+        F.max(date_column).alias("last_date"),
+        *named(sums),
+    )
+
+
+def merged_summary(sums: Iterable[str]) -> dict[str, Column]:
+    """The aggregates that turn rows of `summary_by_month` into the whole table's. Entities cannot be merged so."""
+    extent = {"row_count": total("row_count"), "first_date": F.min("first_date"), "last_date": F.max("last_date")}
+    return extent | {name: total(name) for name in sums}

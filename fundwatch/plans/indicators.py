@@ -7,6 +7,7 @@ join share one shuffle and one sort.
 
 import datetime
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,15 +16,15 @@ from fundwatch.functions import scoring as formulas
 from fundwatch.functions.numbers import cents, cents_change_pct, ratio
 from fundwatch.operators.gates import checks
 from fundwatch.operators.profiling import stack, table_summary
-from fundwatch.operators.selection import greatest_value, top_per_key
+from fundwatch.operators.selection import first_per_key, greatest_value, top_per_key
 from fundwatch.plans.valuation import with_valuation
-from fundwatch.schemas import ACTIVITY, INDICATORS, QUOTE_KEY, VALUATION
+from fundwatch.schemas import ACTIVITY, INDICATORS, MARKET_SCORES, QUOTE_KEY, VALUATION
 from fundwatch.settings import DEFAULT_SCORING, Scoring
 from fundwatch.sources.scratch import staged
 
 # These two decide how much history is read for all tickers alike. They affect speed only, never a result:
 # the calendar days allowed per row, and the share of tickers whose changes may begin earlier than the rest.
-_DAYS_PER_ROW = 2
+DAYS_PER_ROW = 2
 _UNUSUAL_SHARE = 0.1
 
 
@@ -152,29 +153,67 @@ def rescore_changes(stored: DataFrame, incoming: DataFrame, scoring: Scoring = D
     )
 
 
-def check(indicators: DataFrame, quotes: DataFrame, changed: DataFrame | None = None) -> DataFrame:
-    """Gate: one row per quote, no report from after its quote, and no score outside 0 to 100.
+def touches(figures: Iterable[str]) -> Column:
+    """Whether a key in a load's journal was inserted, or had any of these figures corrected."""
+    return F.isnull("corrected_fields") | F.arrays_overlap("corrected_fields", F.lit(list(figures)))
 
-    With `changed`, only those rows' values are looked at, since the others have passed before.
+
+def change_timeline(recent: DataFrame, changed: DataFrame, kept_rows: int, scoring: Scoring) -> DataFrame:
+    """The `changed` quotes among their tickers' `recent` ones, of which each has `kept_rows` unless that is all.
+
+    A row says whether it `is_changed`, `since` when its ticker is, and whether scoring that `reaches_back` beyond them.
     """
-    rows = F.count("*") if changed is None else indicators.agg(F.count("*")).scalar()
-    return checks(
-        indicators if changed is None else changed,
-        row_count_differs_from_quotes=F.abs(rows - quotes.agg(F.count("*")).scalar()),
-        report_dated_after_quote=F.count_if(F.col("fundamentals_date") > F.col("trade_date")),
-        score_out_of_range=F.count_if(~F.col("attention_score").between(0, 100)),
+    whole, is_changed, date = Window.partitionBy("ticker"), F.col("is_changed"), F.col("trade_date")
+    both = activity(recent).withColumn("is_changed", F.lit(False)).union(activity(changed).select("*", F.lit(True)))
+    has_older = F.count_if(~is_changed).over(whole) >= kept_rows
+    rows_before = F.count_if(date < F.col("since")).over(whole)
+    dated = both.withColumn("since", F.min(F.when(is_changed, date)).over(whole))
+    return dated.withColumn("reaches_back", has_older & (rows_before < scoring.history_rows))
+
+
+def score_changes(history: DataFrame, scoring: Scoring) -> DataFrame:
+    """Score each quote that `is_changed` or has such a one in its history. A changed row displaces its old copy."""
+    current = first_per_key(history.repartition("ticker"), [*QUOTE_KEY], [F.desc("is_changed")])
+    is_affected = F.bool_or("is_changed").over(ticker_history().rowsBetween(-scoring.history_rows, 0))
+    scored = with_scores(current, scoring).withColumn("is_affected", is_affected)
+    return scored.filter("is_affected").select(*MARKET_SCORES.columns)
+
+
+def beside_earlier(indicators: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each row's close, valuation and score, with those of an earlier version. It is `recovered` if that lacked it."""
+    compared = ("close", "nav_per_share", "attention_score")
+    old = earlier.select(*QUOTE_KEY, F.struct(*compared).alias("old"))
+    return indicators.join(old, [*QUOTE_KEY], "left").select(
+        *QUOTE_KEY,
+        *("close", "fundamentals_date", "nav_per_share", "price_to_book", "attention_score"),
+        *[F.col("old")[name].alias(f"old_{name}") for name in compared],
+        F.isnull("old").alias("recovered"),
     )
 
 
-def written_figures(indicators: DataFrame) -> DataFrame:
-    """One row with the number of indicator rows, their date range, and how many have a score and a valuation."""
-    return indicators.agg(
-        F.count("*").alias("rows_written"),
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
-        F.count("attention_score").alias("scored"),
-        F.count("price_to_book").alias("valued"),
-    )
+def row_violations() -> dict[str, Column]:
+    """The gate's counts of reports from after their quote, and of scores outside 0 to 100."""
+    return {
+        "report_dated_after_quote": F.count_if(F.col("fundamentals_date") > F.col("trade_date")),
+        "score_out_of_range": F.count_if(~F.col("attention_score").between(0, 100)),
+    }
+
+
+def check(indicators: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Gate: one row per quote, and no `row_violations`."""
+    surplus = F.count("*") - quotes.agg(F.count("*")).scalar()
+    return checks(indicators, row_count_differs_from_quotes=F.abs(surplus), **row_violations())
+
+
+def written_figures() -> dict[str, Column]:
+    """The number of indicator rows, their date range, and how many have a score and a valuation."""
+    return {
+        "rows_written": F.count("*"),
+        "first_date": F.min("trade_date"),
+        "last_date": F.max("trade_date"),
+        "scored": F.count("attention_score"),
+        "valued": F.count("price_to_book"),
+    }
 
 
 def completeness(quotes: DataFrame, fundamentals: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -202,7 +241,7 @@ def _needed_history(quotes: DataFrame, is_wanted: Column, usual_start: Column, s
     else's old rows without shuffling them.
     """
     date = F.col("trade_date")
-    is_recent = date >= F.date_sub(usual_start, scoring.history_rows * _DAYS_PER_ROW)
+    is_recent = date >= F.date_sub(usual_start, scoring.history_rows * DAYS_PER_ROW)
     since, rows_before = F.col("since"), F.col("rows_before")
     reaching_back = (
         quotes.filter(is_recent | is_wanted)

@@ -11,6 +11,7 @@ from fundwatch.functions.numbers import money_total, total
 from fundwatch.functions.parsing import money_from_cents, parse_compact_date
 from fundwatch.functions.text import trimmed
 from fundwatch.operators.gates import checks
+from fundwatch.operators.joins import lookup
 from fundwatch.operators.merge import changed_fields
 from fundwatch.operators.selection import with_columns_once
 from fundwatch.schemas import QUOTE_FIGURES, QUOTE_KEY, QUOTE_RECORD
@@ -117,13 +118,39 @@ def file_gate(lines: DataFrame, tickers: DataFrame) -> DataFrame:
 def faulty_files(listed: DataFrame) -> DataFrame:
     """The files that fail `file_gate`, found from their listed quotes alone. Such a file loads nothing."""
     rows, dated = F.col("count"), F.isnotnull("trade_date")
-    return (
-        listed.groupBy("file_id", "ticker", "trade_date")
-        .count()
-        .filter(~dated | (rows > 1))
-        .groupBy("file_id")
-        .agg(total(F.when(~dated, rows)).alias("null_dates"), total(F.when(dated, rows)).alias("repeated_rows"))
-    )
+    faults = [total(F.when(~dated, rows)).alias("null_dates"), total(F.when(dated, rows)).alias("repeated_rows")]
+    return _faulty_keys(listed).groupBy("file_id").agg(*faults)
+
+
+def with_faults(listed: DataFrame) -> DataFrame:
+    """Each listed quote with the `fault` by which it fails its file: "null_date", "repeated_key" or null."""
+    marked = lookup(listed, _faulty_keys(listed), ["file_id", *QUOTE_KEY])
+    fault = F.when(F.isnull("trade_date"), "null_date").when(F.isnotnull("count"), "repeated_key")
+    return marked.select(*listed.columns, fault.alias("fault"))
+
+
+def ticker_index(lines: DataFrame, rejected_quotes: DataFrame, tickers: DataFrame) -> DataFrame:
+    """(ticker, file_id, is_faulty): an inverted index of the tickers whose listing would change what a file gives.
+
+    Those are the tickers that were passed over for not being listed, and the listed ones that failed their file.
+    """
+    held = lines.filter(_is_quote("raw_line")).select("file_id", F.substring("raw_line", *TEXT_FIELDS["ticker"]))
+    held = held.toDF("file_id", "ticker").distinct().withColumn("ticker", trimmed("ticker"))
+    passed_over = held.join(tickers, "ticker", "left_anti").withColumn("is_faulty", F.lit(False))
+    faulty = _faulty_keys(rejected_quotes).select("ticker", "file_id", F.lit(True).alias("is_faulty")).distinct()
+    return faulty.unionByName(passed_over)
+
+
+def reopen_files(files: DataFrame, index: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Set `is_due` for the files, given with their ledger entries, that the listed tickers now read differently.
+
+    A loaded file is if it holds a newly listed ticker, and a rejected one if no ticker at fault is listed any more.
+    """
+    listed = index.join(tickers, "ticker", "left_semi").groupBy("file_id", "reading")
+    found = listed.agg(F.bool_or("is_faulty").alias("fails"), F.bool_or(~F.col("is_faulty")).alias("gains"))
+    differs = F.when(F.col("outcome") == "rejected", F.expr("fails IS NOT TRUE")).otherwise(F.expr("gains IS TRUE"))
+    joined = files.join(found, ["file_id", "reading"], "left")
+    return joined.withColumn("is_due", F.col("is_due") | differs).select(*files.columns)
 
 
 def check_first_load(table: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -191,6 +218,10 @@ def market_profile(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _faulty_keys(listed: DataFrame) -> DataFrame:
+    return listed.groupBy("file_id", *QUOTE_KEY).count().filter("trade_date IS NULL OR count > 1")
+
+
 def _is_quote(line: str) -> Column:
     return F.col(line).startswith(QUOTE_RECORD_TYPE)
 

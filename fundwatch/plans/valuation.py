@@ -48,15 +48,20 @@ def with_valuation(quotes: DataFrame, registry: DataFrame, fundamentals: DataFra
     return joined.withColumn("price_to_book", _price_to_book())
 
 
-def stale_tickers(old_registry: DataFrame, registry: DataFrame, changed_reports: DataFrame) -> DataFrame:
+def relinked_tickers(old_registry: DataFrame, registry: DataFrame) -> DataFrame:
+    """The tickers that have gained, lost or changed their class's CNPJ between two versions of the registry."""
+    before, now = ticker_classes(old_registry, "class_cnpj"), ticker_classes(registry, "class_cnpj")
+    both = before.toDF("ticker", "old_cnpj").join(now, "ticker", "full")
+    return both.filter("NOT old_cnpj <=> class_cnpj").select("ticker")
+
+
+def stale_tickers(relinked: DataFrame, registry: DataFrame, changed_reports: DataFrame) -> DataFrame:
     """(ticker, since) for the tickers whose valuations may have changed from that date on.
 
-    A ticker that has another class, or none any more, is stale from the start, and its `since` is null.
+    A `relinked` ticker is stale from the start, and its `since` is null.
     """
-    before, now = ticker_classes(old_registry, "class_cnpj"), ticker_classes(registry, "class_cnpj")
-    moved = before.toDF("ticker", "old_cnpj").join(now, "ticker", "full").filter("NOT old_cnpj <=> class_cnpj")
-    reported = changed_reports.join(now, "class_cnpj").select("ticker", "reference_date")
-    causes = reported.union(moved.select("ticker", F.lit(None))).toDF("ticker", "since")
+    reported = _by_ticker(changed_reports, registry).select("ticker", "reference_date")
+    causes = reported.union(relinked.select("ticker", F.lit(None))).toDF("ticker", "since")
     return first_per_key(causes, ["ticker"], [F.asc_nulls_first("since")])
 
 

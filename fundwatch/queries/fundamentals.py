@@ -20,7 +20,9 @@ def fundamentals_extract(spark: SparkSession, input_dir: str, output_dir: str |
     tie. Rows without a whole CNPJ or a date are left out. Failing files are returned, with `file_passed` false.
     """
     run = Run(spark, input_dir, output_dir)
-    return extract_fundamentals(run, judge_files(run, run.inputs[MONTHLY_REPORTS]))
+    files = judge_files(run, run.inputs[MONTHLY_REPORTS])
+    extract_fundamentals(run, files)
+    return files.judged
 
 
 def fundamentals_load(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.jobs.listing import listed_tickers
-from fundwatch.jobs.quotes import extract_quotes, incoming_quotes, load_quotes, parse_files
+from fundwatch.jobs.quotes import extract_quotes, incoming_quotes, load_quotes, parse_listed
 from fundwatch.jobs.run import Run
 from fundwatch.operators.selection import top
 from fundwatch.plans import quotes
@@ -40,7 +40,9 @@ def quote_extract(spark: SparkSession, input_dir: str, output_dir: str | None =
     gated nor deduplicated. The run's log has the row count, date range and repeated keys.
     """
     run = Run(spark, input_dir, output_dir)
-    return extract_quotes(run, parse_files(run, run.inputs[QUOTE_LINES]))
+    listed = parse_listed(run, run.inputs[QUOTE_LINES])
+    extract_quotes(run, listed)
+    return listed
 
 
 def quote_load(
@@ -49,7 +51,7 @@ def quote_load(
     """Gate each quote file and upsert the passing ones into the quotes table.
 
     The exchange resends and corrects past sessions, so for each ticker and date the file that landed last wins. A
-    failing file loads nothing and is listed with the run. Files that `quote_files` knows are not read again.
+    failing file loads nothing and is listed with the run. A file is parsed again only if its content has changed.
     Returns the written table, in which `file_id` is null for rows that came with the starting state.
     """
     run = Run(spark, input_dir, output_dir, run_time)

@@ -117,6 +117,9 @@ VALUATION = {
 SCORE = {"attention_score": "double", "attention_level": "string"}
 SIGNALS = _all("double", "return_pct return_zscore rel_turnover rel_trades liquidity_score")
 
+# In a journal of changed keys, the figures that a load corrected. It is null for an inserted row.
+CORRECTED_FIELDS = {"corrected_fields": "array<string>"}
+
 # Further tickers' quotes, which may stand beside the stored ones for the search for splits.
 EXTRA_QUOTES = SourceSpec("extra_quotes", QUOTE_KEY | ACTIVITY)
 
@@ -128,7 +131,9 @@ class TableSpec:
     """A table that the jobs keep.
 
     `source` is the tag stamped on its rows, if it has one. The files of a table that is `dated_by` a column
-    are laid out by that date, so that an update rewrites only the periods that it touches.
+    are laid out by that date, so that an update rewrites only the periods that it touches. The `origin` columns
+    of a table that is loaded from files say where in them a row stood. A table that is `bucketed_by` a column is
+    laid out for lookups of one of its values. An `inherited` table starts from the input folder's copy, if any.
     """
 
     name: str
@@ -136,6 +141,20 @@ class TableSpec:
     key: tuple[str, ...]
     source: str | None = None
     dated_by: str | None = None
+    origin: tuple[str, ...] = ()
+    bucketed_by: str | None = None
+    inherited: bool = True
+
+    @property
+    def figures(self) -> list[str]:
+        """The columns that are neither key nor origin."""
+        return [name for name in self.columns if name not in (*self.key, *self.origin)]
+
+    @property
+    def lineage(self) -> "TableSpec":
+        """The table of the files that sent rows again without changing them."""
+        columns = {name: self.columns[name] for name in (*self.key, *self.origin)}
+        return TableSpec(f"{self.name}_lineage", columns, self.key, dated_by=self.dated_by, inherited=False)
 
     @property
     def stored_columns(self) -> Columns:
@@ -155,6 +174,25 @@ REGISTRY_CHANGES = TableSpec(
     key=("snapshot_date", "class_id", "field"),
     source="CVM",
 )
+# The registry before its first snapshot, the snapshots that have arrived since, and the classes of those applied.
+REGISTRY_START = TableSpec("registry_start", REGISTRY.columns, REGISTRY.key, source="CVM")
+REGISTRY_ARRIVALS = TableSpec(
+    "registry_arrivals",
+    {"arrival": "int", "snapshot_date": "date", **_all("string", "digest outcome reading")},
+    key=("arrival", "snapshot_date"),
+    inherited=False,
+)
+_READING = {"snapshot_date": "date", "reading": "string"}
+CLASS_HISTORY = TableSpec(
+    "class_history", _READING | CLASS_RECORD, key=(*_READING, "class_id"), source="CVM", inherited=False
+)
+CHANGE_HISTORY = TableSpec(
+    "registry_change_history",
+    REGISTRY_CHANGES.columns | _all("int", "recorded_in retracted_in"),
+    key=(*REGISTRY_CHANGES.key, "recorded_in"),
+    source="CVM",
+    inherited=False,
+)
 CLASSLESS_FUNDS = TableSpec(
     "classless_funds",
     {
@@ -166,12 +204,20 @@ CLASSLESS_FUNDS = TableSpec(
     key=("fund_id",),
     source="CVM+B3",
 )
+CLASSLESS_HISTORY = TableSpec(
+    "classless_history",
+    _READING | {name: kind for name, kind in CLASSLESS_FUNDS.columns.items() if name != "is_present"},
+    key=(*_READING, "fund_id"),
+    source="CVM+B3",
+    inherited=False,
+)
 QUOTES = TableSpec(
     "quotes",
     {**QUOTE_KEY, **QUOTE_FIGURES, "file_id": "bigint", "line_id": "bigint"},
     key=tuple(QUOTE_KEY),
     source="B3",
     dated_by="trade_date",
+    origin=("file_id", "line_id"),
 )
 FUNDAMENTALS = TableSpec(
     "fundamentals",
@@ -179,6 +225,7 @@ FUNDAMENTALS = TableSpec(
     key=tuple(REPORT_KEY),
     source="CVM_INF_MENSAL",
     dated_by="reference_date",
+    origin=("file_id",),
 )
 INDICATORS = TableSpec(
     "indicators",
@@ -186,6 +233,9 @@ INDICATORS = TableSpec(
     key=tuple(QUOTE_KEY),
     dated_by="trade_date",
 )
+RECENT_QUOTES = TableSpec(
+    "recent_quotes", {**QUOTE_KEY, **ACTIVITY, "quotes_version": "bigint"}, key=(*QUOTE_KEY, "quotes_version")
+)
 MARKET_SCORES = TableSpec(
     "market_scores",
     QUOTE_KEY | ACTIVITY | MARKET_MEASURES | SCORE,
@@ -218,6 +268,7 @@ FUND_PROFILE = TableSpec(
         **SCORE,
     },
     key=tuple(QUOTE_KEY),
+    bucketed_by="ticker",
 )
 ALERT_RUNS = TableSpec(
     "alert_runs", {**QUOTE_KEY, **_all("date", "first_run last_run")}, key=tuple(QUOTE_KEY), dated_by="trade_date"
@@ -233,10 +284,31 @@ ADJUSTED_HISTORY = TableSpec(
     key=tuple(QUOTE_KEY),
     dated_by="trade_date",
 )
-# Ledgers of landed files. `basis` stands for whatever else decided what a file gave, such as the listing.
-_LEDGER = {"file_id": "bigint", "row_count": "bigint", "basis": "string", "outcome": "string"}
-QUOTE_FILES = TableSpec("quote_files", _LEDGER, key=("file_id",))
+# Ledgers of landed files. A quote file's `reading` marks the entries that the ticker index has from its last load.
+_LEDGER = {"file_id": "bigint", "digest": "string", "outcome": "string"}
+QUOTE_FILES = TableSpec("quote_files", _LEDGER | {"reading": "string"}, key=("file_id",))
+QUOTE_FILE_TICKERS = TableSpec(
+    "quote_file_tickers",
+    {"ticker": "string", "file_id": "bigint", "reading": "string", "is_faulty": "boolean"},
+    key=("ticker", "file_id", "reading"),
+)
 REPORT_FILES = TableSpec("report_files", _LEDGER, key=("file_id",))
+ARCHIVE_FILES = TableSpec(
+    "archive_files",
+    {**_all("bigint", "archive_id file_id"), **_all("string", "file_name status outcome")},
+    key=("archive_id",),
+)
+FEED_LOG = TableSpec(
+    "feed_log",
+    {
+        "delivery": "int",
+        "month": "date",
+        **_all("bigint", "inserted corrected unchanged quotes tickers"),
+        "turnover": MONEY_TOTAL,
+        "high_scores": "bigint",
+    },
+    key=("delivery", "month"),
+)
 REPLAYED_FILES = TableSpec("replayed_files", {"file_id": "bigint", "day": "date"}, key=("file_id",))
 ARCHIVE_QUOTES = TableSpec(
     "archive_quotes",

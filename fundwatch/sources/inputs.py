@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from fundwatch.functions.numbers import finite
 from fundwatch.operators.gates import require_columns
 from fundwatch.schemas import SourceSpec, TableSpec
+from fundwatch.sources.buckets import table_type
 from fundwatch.sources.filesystem import FileSystem
+from fundwatch.sources.lineage import with_lineage
 from fundwatch.sources.tables import Table, empty_frame
 
 
@@ -48,6 +50,10 @@ class Inputs:
             if spec.name not in self._opened:
                 self._opened[spec.name] = self._stored(spec) if isinstance(spec, TableSpec) else self._landed(spec)
 
+    def supply(self, spec: SourceSpec, rows: DataFrame) -> None:
+        """Have these rows stand for a landed table, whether or not the folder has one."""
+        self._opened[spec.name] = conform(rows, spec)
+
     def with_all_columns(self, spec: SourceSpec) -> DataFrame:
         """A landed table with any further columns that it has beside the declared ones."""
         return conform(self.spark.read.parquet(self.path(spec.name)), spec, keep_others=True)
@@ -58,7 +64,7 @@ class Inputs:
 
     def written(self, spec: TableSpec) -> Table | None:
         """One of the jobs' own tables, if the folder is the output folder of runs that wrote it."""
-        table = Table(self.spark, f"{self.folder}/{spec.name}", spec)
+        table = table_type(spec)(self.spark, f"{self.folder}/{spec.name}", spec)
         return table if table.exists else None
 
     def path(self, name: str) -> str:
@@ -67,7 +73,7 @@ class Inputs:
 
     def starting_state(self, spec: TableSpec) -> DataFrame:
         """The folder's copy of one of the jobs' own tables, or no rows if it has none."""
-        if self.has(f"stored_{spec.name}") or self.written(spec):
+        if spec.inherited and (self.has(f"stored_{spec.name}") or self.written(spec)):
             return self[spec]
         return empty_frame(self.spark, spec.stored_columns)
 
@@ -76,5 +82,6 @@ class Inputs:
 
     def _stored(self, spec: TableSpec) -> DataFrame:
         if table := self.written(spec):
-            return table.read()
+            lineage = self.written(spec.lineage) if spec.origin else None
+            return with_lineage(table.read(), spec, lineage) if lineage else table.read()
         return self._landed(SourceSpec(f"stored_{spec.name}", spec.stored_columns, optional=("file_id", "line_id")))

@@ -12,6 +12,7 @@ large files. A year that gets updated is split into months, so that further upda
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,7 +24,7 @@ from fundwatch.schemas import Columns, TableSpec, ddl
 from fundwatch.sources.filesystem import FileSystem
 
 Audit = Callable[[DataFrame], None]
-Progress = int | str | dict | None
+Progress = int | str | dict | Callable[[], dict] | None
 
 # A period is a number such as 202503 for a month, or 202500 for a whole year.
 _PERIOD = "period"
@@ -43,11 +44,17 @@ def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(0).selectExpr(*typed_nulls).limit(0)
 
 
+def month_number(column: str) -> Column:
+    """The month of a date as a period."""
+    return F.year(column) * 100 + F.month(column)
+
+
 class Table:
     """One stored table. Until its first version is published, it holds the rows that `seed` gives.
 
     Each change takes two options. `audit` is given the table as it would become, and refuses the change by
-    raising. `progress` is saved with the version, so that a writer can tell after a restart how far it got.
+    raising. `progress` is saved with the version, so that a writer can tell after a restart how far it got;
+    a function in its place is called once the rows are written.
     `before_publishing` is called last, and may hold back any change by waiting or refuse it by raising.
     """
 
@@ -76,34 +83,42 @@ class Table:
         """The progress mark saved last."""
         return self._current().progress
 
+    @property
+    def marks(self) -> dict:
+        """The progress of a table whose writers save named marks."""
+        return self.progress or {}
+
     @property
     def version(self) -> int:
         """The number of the current version, which is 0 until one is published."""
         return self._current().number
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one."""
-        current = self._numbered(version) if version else self._current()
+    @property
+    def periods(self) -> list[int]:
+        """The years and months in which a dated table has files, oldest first."""
+        return sorted(set(map(_period_of_folder, self._current().folders)))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        current = self._current()
         return self._seed() if self._seed and not current.number else self._scan(current.folders)
 
     def read_latest_period(self) -> DataFrame:
         """The rows of a dated table's last year or month, without opening older files."""
-        folders = self._current().folders
-        periods = [_period_of_folder(folder) for folder in folders]
-        year = max(map(_year, periods), default=None)
-        month = max((period for period in periods if _year(period) == year), default=None)
-        return self._scan(_folders_of([year, month], folders))
-
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The rows of a dated table in the months that `rows` fall in, without opening other years' files."""
-        months = self._months_of(rows)
-        folders = _folders_of([*months, *map(_year, months)], self._current().folders)
-        return self._scan(folders).filter(self._month_of_row().isin(months))
-
-    def changed_since(self, version: int, columns: Sequence[str]) -> DataFrame:
-        """The distinct rows, in `columns`, that an earlier version did not have. Only rewritten files are read."""
-        then, now = set(self._numbered(version).folders), set(self._current().folders)
-        return self._scan(sorted(now - then)).select(*columns).subtract(self._scan(sorted(then - now)).select(*columns))
+        return self._read_periods(self.periods[-1:])
+
+    def read_months(self, months: Sequence[int]) -> DataFrame:
+        """The rows of a dated table in some months, without opening other periods' files."""
+        return self._read_periods(months).filter(month_number(self.spec.dated_by).isin(months))
+
+    def read_from(self, day: date) -> DataFrame:
+        """The rows of a dated table from that day on, without opening older periods' files."""
+        later = [period for period in self.periods if period >= day.year * 100 + day.month]
+        return self._read_periods([day.year * 100, *later]).filter(F.col(self.spec.dated_by) >= day)
+
+    def months_of(self, rows: DataFrame) -> list[int]:
+        """The months of a dated table that `rows` fall in."""
+        return [month for (month,) in rows.select(month_number(self.spec.dated_by)).distinct().collect()]
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the newest versions names. While a writer is at work, its own is one."""
@@ -119,14 +134,16 @@ class Table:
         if progress != current.progress:
             self._publish(current, current.folders, None, progress)
 
-    def create(self) -> None:
+    def create(self, by_month: Sequence[int] = ()) -> None:
         """Publish the seed as the first version, unless there is one."""
         if not self.exists:
-            self.replace(self.read())
+            self.replace(self.read(), by_month=by_month)
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None, progress: Progress = None) -> None:
-        """Make `rows` the whole table."""
-        self._publish(self._current(), self._write(rows), audit, progress)
+    def replace(
+        self, rows: DataFrame, audit: Audit | None = None, progress: Progress = None, by_month: Sequence[int] = ()
+    ) -> None:
+        """Make `rows` the whole table. The years of the periods in `by_month` are split into months at once."""
+        self._publish(self._current(), self._write(rows, by_month), audit, progress)
 
     def append(self, rows: DataFrame, audit: Audit | None = None, progress: Progress = None) -> None:
         """Add `rows` without rewriting any others."""
@@ -135,37 +152,41 @@ class Table:
         self._publish(current, current.folders + self._write(added), audit, progress)
 
     def upsert(
-        self, rows: DataFrame, newest: Sequence[str] = (), audit: Audit | None = None, progress: Progress = None
+        self,
+        rows: DataFrame,
+        newest: Sequence[str] = (),
+        audit: Audit | None = None,
+        progress: Progress = None,
+        months: Sequence[int] | None = None,
     ) -> None:
-        """Insert or replace `rows` by the table's key; the row greatest in `newest` stays."""
-        self.merge(rows, lambda held: upsert(held, rows, self.spec.key, newest), audit, progress)
+        """Insert or replace `rows` by key; the row greatest in `newest` stays. Naming their `months` saves a pass."""
+        if self.spec.dated_by:
+            months = self.months_of(rows) if months is None else months
+            self.merge(months, lambda held: upsert(held, rows, self.spec.key, newest), audit, progress)
+        else:
+            self.replace(upsert(self.read(), rows, self.spec.key, newest), audit, progress)
 
     def merge(
         self,
-        rows: DataFrame,
+        months: Sequence[int],
         combine: Callable[[DataFrame], DataFrame],
         audit: Audit | None = None,
         progress: Progress = None,
     ) -> None:
-        """Rewrite the months that `rows` fall in as `combine(rows held in those months)`.
+        """Rewrite some months of a dated table as `combine(rows held in those months)`.
 
         Rows of other months are never combined. They are copied if they share a year's files or the seed with
         those months, and otherwise left alone.
         """
         current = self._current()
-        if not self.spec.dated_by:
-            self._publish(current, self._write(combine(self.read())), audit, progress)
-            return
-        months = self._months_of(rows)
         if current.number and not months:
             self.advance(current.progress if progress is None else progress)
             return
-        years = sorted(set(map(_year, months)))
-        monthly, yearly = _folders_of(months, current.folders), _folders_of(years, current.folders)
+        monthly, yearly = _folders_of(months, current.folders), _folders_of(_years(months), current.folders)
         unsplit = self._scan(yearly) if current.number else self._stored(self.read())
-        is_touched = self._month_of_row().isin(months)
+        is_touched = month_number(self.spec.dated_by).isin(months)
         combined = combine(self._scan(monthly).union(unsplit.filter(is_touched)))
-        written = self._write(self._stored(combined).union(unsplit.filter(~is_touched)), years[-_YEARS_SPLIT:])
+        written = self._write(self._stored(combined).union(unsplit.filter(~is_touched)), months)
         untouched = [folder for folder in current.folders if folder not in monthly + yearly]
         self._publish(current, untouched + written, audit, progress)
 
@@ -187,8 +208,8 @@ class Table:
     def _numbered(self, number: int) -> _Version:
         return _Version(**json.loads(self._files.read_text(self._version_file(number))))
 
-    def _months_of(self, rows: DataFrame) -> list[int]:
-        return [month for (month,) in rows.select(self._month_of_row()).distinct().collect()]
+    def _read_periods(self, periods: Sequence[int]) -> DataFrame:
+        return self._scan(_folders_of([*periods, *_years(periods)], self._current().folders))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -200,10 +221,7 @@ class Table:
         typed = [f"CAST(`{name}` AS {kind})" for name, kind in self.spec.stored_columns.items()]
         return rows.selectExpr(*typed)
 
-    def _month_of_row(self) -> Column:
-        return F.year(self.spec.dated_by) * 100 + F.month(self.spec.dated_by)
-
-    def _write(self, rows: DataFrame, split_years: Sequence[int] = ()) -> list[str]:
+    def _write(self, rows: DataFrame, by_month: Sequence[int] = ()) -> list[str]:
         """Write rows to a new folder, and return the folders that hold their files."""
         folder = f"data/{uuid4().hex}"
         path = f"{self.location}/{folder}"
@@ -211,7 +229,7 @@ class Table:
             self._stored(rows).write.parquet(path)
             return [folder]
         year = F.year(self.spec.dated_by) * 100
-        period = F.when(year.isin(list(split_years)), self._month_of_row()).otherwise(year)
+        period = F.when(year.isin(_years(by_month)[-_YEARS_SPLIT:]), month_number(self.spec.dated_by)).otherwise(year)
         self._stored(rows).withColumn(_PERIOD, period).write.partitionBy(_PERIOD).parquet(path)
         return self._period_folders(folder)
 
@@ -224,15 +242,15 @@ class Table:
             audit(self._scan(folders))
         if self._before_publishing:
             self._before_publishing()
+        progress = progress() if callable(progress) else progress
         version = _Version(previous.number + 1, folders, previous.progress if progress is None else progress)
-        self._files.create_text(self._version_file(version.number), json.dumps(version._asdict()))
+        self._files.create_text(self._version_file(version.number), json.dumps(version._asdict(), default=str))
 
 
 def unused_folders(spark: SparkSession, input_dir: str, keep_versions: int) -> DataFrame:
     """The data folders of an output folder that none of their table's newest versions needs.
 
-    Nothing is deleted here: hand the list to your own retention job, at a time when no run is writing. Keep the
-    versions since the last refresh, from which the next one works out what has changed.
+    Nothing is deleted here: hand the list to your own retention job, at a time when no run is writing.
     """
     rows = []
     for name in FileSystem(spark, input_dir).names(input_dir):
@@ -246,9 +264,9 @@ def _period_of_folder(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _folders_of(periods: Sequence[int | None], folders: Sequence[str]) -> list[str]:
+def _folders_of(periods: Sequence[int], folders: Sequence[str]) -> list[str]:
     return [folder for folder in folders if _period_of_folder(folder) in periods]
 
 
-def _year(period: int) -> int:
-    return period - period % 100
+def _years(periods: Sequence[int]) -> list[int]:
+    return sorted({period - period % 100 for period in periods})

@@ -1,6 +1,8 @@
 """Making a job stop at the worst moment."""
 
+from collections.abc import Iterable
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from fundwatch.schemas import TableSpec
@@ -23,3 +25,17 @@ def crash_before_publishing(spec: TableSpec):
 
     with patch.object(FileSystem, "create_text", unless_publishing):
         yield
+
+
+@contextmanager
+def unreadable(uris: Iterable[str]):
+    """Deliberately corrupt some files for a while, so that any job that opens one of them fails."""
+    contents = {path: path.read_bytes() for path in (Path(uri.removeprefix("file:")) for uri in uris)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

@@ -1,6 +1,5 @@
 """A day's work follows that day's data, and still ends where a full rebuild would."""
 
-from datetime import timedelta
 from random import Random
 
 import pytest
@@ -16,26 +15,14 @@ from fundwatch.queries.terms_sql import reading
 from fundwatch.schemas import ALERT_RUNS, ALERTS, FUNDAMENTALS, INDICATORS, QUOTE_FILES, QUOTES, REGISTRY
 from fundwatch.settings import Scoring
 from tests.support import builders
-from tests.support.builders import STORED_AT, day, quote, response, stored_class, stored_report, write_inputs
+from tests.support.builders import day, quote, response, stored_class, stored_report, write_inputs
 from tests.support.compare import duck, tuples
 from tests.support.faults import Crash, crash_before_publishing
+from tests.support.runs import figures, files_of, line
 
 CNPJ_A, CNPJ_B = "1" * 14, "2" * 14
 
 
-def line(file_id, ticker, number, cents, landed_on=1):
-    record = builders.quote_record(ticker, f"{day(number):%Y%m%d}", cents)
-    return builders.line_row(file_id, record, STORED_AT + timedelta(landed_on - 1))
-
-
-def files_of(run, *specs):
-    return {path for spec in specs for path in run.table(spec).read().inputFiles()}
-
-
-def figures(run, step):
-    return next(entry["figures"] for entry in run.log() if entry["step"] == step)
-
-
 def test_every_kind_of_change_leaves_the_indicators_as_a_rebuild_would(spark, tmp_path):
     tables = {
         "stored_quotes": [quote(ticker, n, 100 + n**2 % 13, n) for ticker in "AB" for n in range(-40, 100)],
@@ -111,6 +98,11 @@ def test_a_kept_alert_is_reported_from_the_written_tables(spark, corrected_marke
     assert tuples(dashboard.market_radar(spark, output), "funds_scored", "alerts") == [(2, 1)]
     assert tuples(market.level_distribution(spark, output), "attention_level", "quotes") == [("BAIXO", 4)]
 
+    written = files_of(Run(spark, early, output), QUOTES, INDICATORS, ALERTS)
+    dashboard.session_report(spark, late, output, scoring=Scoring(window_rows=2))
+    assert files_of(Run(spark, early, output), QUOTES, INDICATORS, ALERTS) == written
+
+    daily_replay(spark, late, output)
     report = dashboard.session_report(spark, late, output)
     shown = ["trade_date", "quotes", "scored", "alerts", "outdated_alerts", "missed_alerts", "top_alert_ticker"]
     assert tuples(report, *shown)[2:] == [

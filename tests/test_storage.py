@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundwatch.operators.gates import GateError, MissingColumnsError
 from fundwatch.plans.quotes import parse_lines
 from fundwatch.schemas import FUND_SNAPSHOTS, TableSpec
-from fundwatch.sources import scratch
+from fundwatch.sources import journal, scratch
 from fundwatch.sources.database import Database
 from fundwatch.sources.inputs import conform
 from fundwatch.sources.tables import Table, unused_folders
@@ -118,6 +118,7 @@ def test_regulator_files_are_latin_1_with_quoted_fields(spark, tmp_path):
     path.write_bytes('CNPJ_FUNDO;DENOM_SOCIAL\r\n007;"AÇÃO; ""A""\nB"\r\nN/A;\r\n'.encode("latin-1"))
     read = read_regulator_csv(spark, str(path), required=["cnpj_fundo"], missing_tokens=["N/A"])
     assert [row[1:] for row in tuples(read.drop("source_file"))] == [("007", 'AÇÃO; "A"\nB'), (None, None)]
+    assert tuples(read_regulator_csv(spark, str(path)), "cnpj_fundo") == [("007",), ("N/A",)]
     with pytest.raises(MissingColumnsError, match="sit"):
         read_regulator_csv(spark, str(path), required=["sit"])
 
@@ -172,6 +173,29 @@ def test_a_staging_block_removes_its_own_files_and_no_others(spark):
     assert kept.count() == 2
 
 
+def test_only_the_result_outlives_what_was_staged_on_the_way(spark):
+    parent = Path(scratch.shared_folder(spark).removeprefix("file:"), "fundwatch")
+    before = set(parent.glob("scratch-*"))
+    result = scratch.staged_result(spark, lambda: scratch.staged(scratch.staged(spark.range(3)).filter("id > 0")))
+    assert result.count() == 2 and len(set(parent.glob("scratch-*")) - before) == 1
+
+
+def test_changed_keys_are_known_only_while_every_writer_notes_them(spark, table):
+    def load(by_day):
+        journal.note_changes(table, prices(spark, by_day).select("day"))
+        table.upsert(prices(spark, by_day), progress=journal.next_marks(table))
+
+    table.advance({})
+    load({1: 11})
+    load({2: 12})
+    assert tuples(journal.changes_since(table, 2, {"day": "date"})) == [(day(1),), (day(2),)]
+    assert journal.changes_since(table, 1, {"day": "date"}) is None
+    table.upsert(prices(spark, {3: 13}))
+    load({4: 14})
+    assert journal.changes_since(table, 4, {"day": "date"}) is None
+    assert tuples(journal.changes_since(table, 5, {"day": "date"})) == [(day(4),)]
+
+
 def test_a_cluster_without_a_shared_default_file_system_must_name_its_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, _jsc=spark._jsc)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

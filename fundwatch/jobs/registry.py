@@ -1,84 +1,119 @@
 """The steps that keep the registry, its change log, the classless funds and the tickers up to date."""
 
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundwatch.jobs import snapshots
+from fundwatch.jobs.listing import listing_digest
 from fundwatch.jobs.run import Run, concurrently, once_per_run, step
+from fundwatch.jobs.snapshots import Arrival
 from fundwatch.operators.gates import GateError, enforce
 from fundwatch.operators.merge import sync
-from fundwatch.plans import classless, listing, matching, registry
+from fundwatch.operators.metrics import Metrics
+from fundwatch.plans import class_history, classless, listing, matching, registry, valuation
 from fundwatch.schemas import (
+    CHANGE_HISTORY,
+    CLASS_HISTORY,
     CLASS_SNAPSHOTS,
     CLASSLESS_FUNDS,
+    CLASSLESS_HISTORY,
     FUND_SNAPSHOTS,
+    INDICATORS,
     LISTING_DETAILS,
     REGISTRY,
     REGISTRY_CHANGES,
+    REGISTRY_START,
 )
+from fundwatch.sources import journal
 from fundwatch.sources.scratch import checkpointed, staged
-from fundwatch.sources.tables import Table
+from fundwatch.sources.tables import Audit
 
 
 @step("registry_sync")
 def sync_registry(run: Run, classes: DataFrame | None = None) -> None:
-    """Apply the class snapshots that are newer than the registry and pass the gate, and log their changes.
+    """Apply the new and the changed class snapshots that pass the gate, and log their changes.
 
-    The snapshots are those of the input folder unless `classes` is given. Both tables remember the last
-    snapshot that they took in, and the log is written first, while the registry still holds the old values.
-    A run that stops between the two therefore neither loses a change nor logs one twice. Older snapshots,
-    be they repeated, late or corrected, are named in the run's log as skipped.
+    The snapshots are those of the input folder unless `classes` is given. In whatever order they arrive, the registry
+    and its log end up as if they had come by date, a repaired one in the place of its original. Only snapshots that
+    the starting state already includes, going by its change log, are skipped.
     """
-    table, log = run.table(REGISTRY), run.table(REGISTRY_CHANGES)
-    snapshots = run.inputs[CLASS_SNAPSHOTS] if classes is None else classes
-    is_pending = F.col("snapshot_date") > _applied_through(table)
-    pending = snapshots.filter(is_pending)
-    verdicts = sorted(registry.snapshot_gate(pending).collect())
-    passed = [verdict.snapshot_date for verdict in verdicts if verdict.passed]
-    run.report(rejected_snapshots=[verdict.asDict() for verdict in verdicts if not verdict.passed])
-    run.report(skipped_snapshots=_dates(snapshots.filter(~is_pending)) if table.progress else [])
-    if not passed:
-        log.create()
-        table.create()
-        return
-
-    held, through = table.read(), passed[-1].isoformat()
-    accepted = registry.accepted_classes(pending, run.inputs[FUND_SNAPSHOTS], passed)
-    timeline = staged(registry.transitions(held, accepted))
-
-    def write() -> None:
-        changes = registry.change_log(timeline).filter(F.col("snapshot_date") > _applied_through(log))
-        log.append(run.stamped(changes, REGISTRY_CHANGES), progress=through)
-        seen = run.stamped(registry.last_seen(timeline, passed[-1]), REGISTRY)
-        table.replace(sync(held, seen, "class_id", preserve=("ticker", "segment")), progress=through)
-
-    def report() -> None:
-        summary = registry.summarise(timeline, passed)
-        run.report(applied_snapshots=[row.asDict() for row in sorted(summary.collect())])
+    ledger, includes, fund_digests, class_digests = concurrently(
+        run.spark,
+        lambda: snapshots.read_ledger(run),
+        lambda: _keep_starting_state(run),
+        lambda: snapshots.landed_fund_digests(run),
+        lambda: snapshots.landed_class_digests(run) if classes is None else snapshots.class_digests(classes),
+    )
+    landed = {day: f"{digest}/{fund_digests.get(day, '')}" for day, digest in sorted(class_digests.items())}
+    judged = [*snapshots.standing(ledger).values(), *(entry for entry in ledger if entry.outcome == "rejected")]
+    unchanged = sorted(entry.snapshot_date for entry in judged if entry.digest == landed.get(entry.snapshot_date))
+    due = [day for day in landed if day > includes and day not in unchanged]
+    arrived = (run.inputs[CLASS_SNAPSHOTS] if classes is None else classes).filter(F.col("snapshot_date").isin(due))
+    verdicts = sorted(registry.snapshot_gate(arrived).collect()) if due else []
+    run.report(
+        rejected_snapshots=[verdict.asDict() for verdict in verdicts if not verdict.passed],
+        unchanged_snapshots=unchanged,
+        skipped_snapshots=[day for day in landed if day <= includes],
+    )
 
-    concurrently(run.spark, write, report)
+    number, reading = 1 + max((entry.arrival for entry in ledger), default=0), uuid4().hex
+    outcomes = {verdict.snapshot_date: "applied" if verdict.passed else "rejected" for verdict in verdicts}
+    entries = [Arrival(number, day, landed[day], outcome, reading) for day, outcome in outcomes.items()]
+    if applied := list(snapshots.standing(entries).values()):
+        dates = [entry.snapshot_date for entry in applied]
+        accepted = run.stamped(registry.accepted_classes(arrived, run.inputs[FUND_SNAPSHOTS], dates), REGISTRY)
+        if _follow_on(run, ledger, applied):
+            _apply_in_order(run, accepted, applied)
+        else:
+            _apply_anew(run, accepted, ledger, applied)
+    else:
+        run.table(REGISTRY_CHANGES).create()
+        run.table(REGISTRY).create()
+    if entries:
+        snapshots.enter_arrivals(run, entries)
+        run.report(arrival=number)
 
 
 @step("classless_sync")
 def sync_classless(run: Run) -> None:
-    """Update the listed funds without a class from the fund snapshots not yet taken in.
+    """Update the listed funds without a class from the new and the changed snapshots, however late they come.
 
-    The last snapshot taken in is looked at again, because the listing may have changed since. Older ones
-    are named in the run's log as skipped.
+    The newest snapshot is also looked at again if the listing has changed since.
     """
     table = run.table(CLASSLESS_FUNDS)
-    is_pending = F.col("snapshot_date") >= _applied_through(table)
-    funds, classes = run.inputs[FUND_SNAPSHOTS].filter(is_pending), run.inputs[CLASS_SNAPSHOTS].filter(is_pending)
-    latest = funds.agg(F.max("snapshot_date")).first()[0]
-    run.report(skipped_snapshots=_dates(run.inputs[FUND_SNAPSHOTS].filter(~is_pending)) if table.progress else [])
-    if latest:
-        listed = listing.current(run.inputs[LISTING_DETAILS], classless.LISTING_COLUMNS)
-        seen = run.stamped(classless.last_seen(funds, classes, listed, latest), CLASSLESS_FUNDS)
-        table.replace(sync(table.read(), seen, "fund_id"), progress=latest.isoformat())
-    else:
+    fund_digests, class_digests, listed = concurrently(
+        run.spark,
+        lambda: snapshots.landed_fund_digests(run),
+        lambda: snapshots.landed_class_digests(run),
+        lambda: listing_digest(run),
+    )
+    landed = {day.isoformat(): f"{class_digests.get(day, '')}/{digest}" for day, digest in fund_digests.items()}
+    digests, readings = (table.marks.get(name, {}) for name in ("digests", "readings"))
+    latest, is_relisted = max(digests | landed, default=None), table.marks.get("listing") != listed
+    due = sorted(day for day in landed if landed[day] != digests.get(day) or (day == latest and is_relisted))
+    run.report(snapshots_read=due)
+    if not due:
         table.create()
-    run.report(registry.presence_counts(table.read()))
+        return
+
+    history, reading = run.table(CLASSLESS_HISTORY), uuid4().hex
+    is_due = F.col("snapshot_date").isin([date.fromisoformat(day) for day in due])
+    funds, classes = run.inputs[FUND_SNAPSHOTS].filter(is_due), run.inputs[CLASS_SNAPSHOTS].filter(is_due)
+    found = classless.sightings(funds, classes, listing.current(run.inputs[LISTING_DETAILS], classless.LISTING_COLUMNS))
+    history.append(run.stamped(found.withColumn("reading", F.lit(reading)), CLASSLESS_HISTORY))
+
+    held, fresh = table.read(), dict.fromkeys(due, reading)
+    if due[0] <= max(digests, default=""):
+        held = held.join(snapshots.rows_of(history.read(), readings), "fund_id", "left_anti")
+        fresh = readings | fresh
+    seen = classless.last_seen(snapshots.rows_of(history.read(), fresh), date.fromisoformat(latest))
+    counts = Metrics(**registry.presence_counts())
+    marks = {"digests": digests | landed, "readings": readings | fresh, "listing": listed}
+    table.replace(counts.watch(sync(held, seen, "fund_id")), progress=marks)
+    run.report(**counts.result())
 
 
 @once_per_run
@@ -91,16 +126,17 @@ def safe_matches(run: Run) -> DataFrame:
 @step("ticker_assignment")
 def assign_tickers(run: Run) -> None:
     """Give the present classes their tickers, changing no other column. A failed gate changes nothing."""
-    table, safe = run.table(REGISTRY), safe_matches(run)
-    concurrently(
-        run.spark,
-        lambda: enforce("ticker", matching.check_safe_matches(safe)),
-        lambda: run.report(safe_matches=safe.count()),
-    )
-    table.replace(
-        matching.assign_tickers(table.read(), safe),
-        audit=lambda assigned: enforce("ticker", matching.check_assignment(assigned, safe)),
-    )
+    _assign_tickers(run, {})
+
+
+@step("ticker_assignment")
+def update_tickers(run: Run) -> None:
+    """`assign_tickers`, unless neither the registry nor the listing has changed since this was last done."""
+    table = run.table(REGISTRY)
+    if table.marks.get("assigned") == [table.version, listing_digest(run)]:
+        run.report(inputs_unchanged=True)
+    else:
+        _assign_tickers(run, {"assigned": [table.version + 1, listing_digest(run)]})
 
 
 def try_assign_tickers(run: Run) -> bool:
@@ -112,10 +148,90 @@ def try_assign_tickers(run: Run) -> bool:
     return True
 
 
-def _applied_through(table: Table) -> Column:
-    """The date of the last snapshot that the table took in."""
-    return F.lit(table.progress or "0001-01-01").cast("date")
+def _keep_starting_state(run: Run) -> date:
+    """Save the registry as it was before any snapshot, and return the date of the last change that it includes."""
+    start = run.table(REGISTRY_START)
+    if not start.exists:
+        logged = run.rows(REGISTRY_CHANGES).orderBy(F.desc("snapshot_date")).first()
+        start.replace(run.table(REGISTRY).read(), progress=(logged.snapshot_date if logged else date.min).isoformat())
+    return date.fromisoformat(start.progress)
+
+
+def _follow_on(run: Run, ledger: list[Arrival], applied: list[Arrival]) -> bool:
+    """Whether the snapshots are newer than all before them, and no stopped run has left a table ahead of the ledger."""
+    earlier = snapshots.standing(ledger)
+    last_reading = max(earlier.values()).reading if earlier else None
+    readings = {run.table(spec).marks.get("reading") for spec in (CHANGE_HISTORY, REGISTRY_CHANGES, REGISTRY)}
+    return readings == {last_reading} and applied[0].snapshot_date > max(earlier, default=date.min)
+
+
+def _apply_in_order(run: Run, accepted: DataFrame, applied: list[Arrival]) -> None:
+    """The usual case, which compares with the registry as it stands and reads no history."""
+    held, last = run.table(REGISTRY).read(), applied[-1]
+    timeline, marks = staged(registry.transitions(held, accepted)), {"reading": last.reading}
+    entries = run.stamped(registry.change_log(timeline), REGISTRY_CHANGES)
+    summary = registry.summarise(timeline, [entry.snapshot_date for entry in applied])
+    concurrently(
+        run.spark,
+        lambda: _keep_classes(run, timeline.dropna(subset="snapshot_date"), last.reading),
+        lambda: run.table(CHANGE_HISTORY).append(class_history.recorded(entries, last.arrival), progress=marks),
+        lambda: run.table(REGISTRY_CHANGES).append(entries, progress=marks),
+        lambda: _replace_registry(run, class_history.registry_after(held, timeline, last.snapshot_date), marks),
+        lambda: run.report(applied_snapshots=[row.asDict() for row in sorted(summary.collect())]),
+    )
+
+
+def _apply_anew(run: Run, accepted: DataFrame, ledger: list[Arrival], applied: list[Arrival]) -> None:
+    """Derive the registry and its log again from the starting state and all snapshots that now stand."""
+    arrival, marks = applied[-1].arrival, {"reading": applied[-1].reading}
+    _keep_classes(run, accepted, applied[-1].reading)
+    start, standing = run.table(REGISTRY_START), snapshots.standing([*ledger, *applied])
+    timeline = staged(registry.transitions(start.read(), snapshots.classes_of(run, standing)))
+
+    def revise_log() -> None:
+        history, log = run.table(CHANGE_HISTORY), run.table(REGISTRY_CHANGES)
+        entries = run.stamped(registry.change_log(timeline), REGISTRY_CHANGES)
+        counts = Metrics(retracted_changes=F.count_if(F.col("retracted_in") == arrival))
+        history.replace(counts.watch(class_history.revised(history.read(), entries, arrival)), progress=marks)
+        run.report(**counts.result())
+        inherited = log.read().filter(F.col("snapshot_date") <= F.lit(start.progress).cast("date"))
+        own = history.read().filter(F.isnull("retracted_in")).select(*inherited.columns)
+        log.replace(inherited.union(own), progress=marks)
+
+    def rebuild_registry() -> None:
+        rebuilt = class_history.registry_after(start.read(), timeline, max(standing))
+        _replace_registry(run, class_history.carried_over(rebuilt, run.table(REGISTRY).read()), marks)
+
+    def report() -> None:
+        summary = sorted(registry.summarise(timeline, sorted(standing)).collect())
+        run.report(applied_snapshots=[row.asDict() for row in summary if standing[row.snapshot_date] in applied])
+
+    concurrently(run.spark, revise_log, rebuild_registry, report)
+
+
+def _keep_classes(run: Run, classes: DataFrame, reading: str) -> None:
+    run.table(CLASS_HISTORY).append(classes.withColumn("reading", F.lit(reading)))
+
+
+def _assign_tickers(run: Run, marks: dict) -> None:
+    safe = safe_matches(run)
+    concurrently(
+        run.spark,
+        lambda: enforce("ticker", matching.check_safe_matches(safe)),
+        lambda: run.report(safe_matches=safe.count()),
+    )
+    assigned = matching.assign_tickers(run.table(REGISTRY).read(), safe)
+    _replace_registry(run, assigned, marks, lambda rows: enforce("ticker", matching.check_assignment(rows, safe)))
+
+
+def _replace_registry(run: Run, rows: DataFrame, marks: dict, audit: Audit | None = None) -> None:
+    """Publish a new registry. Once there are indicators, note the tickers whose valuation it changes."""
+    table, has_readers = run.table(REGISTRY), run.table(INDICATORS).exists
 
+    def check_and_note(written: DataFrame) -> None:
+        if audit:
+            audit(written)
+        if has_readers:
+            journal.note_changes(table, valuation.relinked_tickers(table.read(), written))
 
-def _dates(snapshots: DataFrame) -> list[date]:
-    return sorted(day for (day,) in snapshots.select("snapshot_date").distinct().collect())
+    table.replace(rows, check_and_note, (journal.next_marks(table) if has_readers else table.marks) | marks)

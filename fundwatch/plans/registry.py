@@ -129,6 +129,13 @@ def snapshot_gate(classes: DataFrame) -> DataFrame:
     )
 
 
+def with_faults(classes: DataFrame) -> DataFrame:
+    """Each real-estate row with the `fault` by which it fails its snapshot: "null_id", "repeated_key" or null."""
+    rows, key = classes.filter(is_real_estate()), ["snapshot_date", "id_registro_classe"]
+    fault = F.when(F.isnull("id_registro_classe"), "null_id").when(F.isnotnull("count"), "repeated_key")
+    return lookup(rows, rows.groupBy(key).count().filter("count > 1"), key).select(*rows.columns, fault.alias("fault"))
+
+
 def accepted_dates(classes: DataFrame) -> list[date]:
     """The dates of the snapshots that pass the gate, oldest first."""
     return sorted(row.snapshot_date for row in snapshot_gate(classes).filter("passed").collect())
@@ -189,14 +196,14 @@ def summarise(timeline: DataFrame, dates: Sequence[date]) -> DataFrame:
     ).dropna(subset="snapshot_date")
 
 
-def presence_counts(table: DataFrame) -> DataFrame:
-    """One row counting the total, present, absent and active rows of the registry or the classless funds."""
-    return table.agg(
-        F.count("*").alias("total"),
-        F.count_if("is_present").alias("present"),
-        F.count_if(~F.col("is_present")).alias("absent"),
-        F.count_if(F.col("is_present") & (F.col("status") == OPERATING)).alias("active"),
-    )
+def presence_counts() -> dict[str, Column]:
+    """Aggregates that count the total, present, absent and active rows of the registry or the classless funds."""
+    return {
+        "total": F.count("*"),
+        "present": F.count_if("is_present"),
+        "absent": F.count_if(~F.col("is_present")),
+        "active": F.count_if(F.col("is_present") & (F.col("status") == OPERATING)),
+    }
 
 
 def validity_periods(accepted: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -11,7 +11,7 @@ from fundwatch.plans import classless, listing
 from fundwatch.queries import matching, registry
 from fundwatch.schemas import REGISTRY, REGISTRY_CHANGES
 from fundwatch.vocabulary import OPERATING
-from tests.support.builders import class_row, day, frame, fund_row, response, stored_class, write_inputs
+from tests.support.builders import class_row, frame, fund_row, response, stored_class, write_inputs
 from tests.support.compare import rows, tuples
 from tests.support.faults import Crash, crash_before_publishing
 
@@ -100,7 +100,7 @@ def test_classless_funds_need_the_listings_cnpj(spark):
     without_cnpj = listing.extract(frame(spark, "listing_details", LISTING), ["trading_code"])
     funds, classes = frame(spark, "fund_snapshots", []), frame(spark, "class_snapshots", [])
     with pytest.raises(MissingColumnsError, match="cnpj"):
-        classless.last_seen(funds, classes, without_cnpj, day(1))
+        classless.sightings(funds, classes, without_cnpj)
 
 
 def test_only_unambiguous_matches_are_assigned(spark, tmp_path):
@@ -133,12 +133,3 @@ def test_a_class_matched_twice_leaves_all_tickers_as_they_were(spark, tmp_path,
     assert len(result) == len(CLASSES)
     for row in result:
         assert (row["ticker"], row["match_type"], row["applied"]) == (row["previous_ticker"], None, False)
-
-
-def test_a_snapshot_that_comes_too_late_is_named_in_the_log(spark, one_snapshot, tmp_path):
-    registry.registry_sync(spark, one_snapshot, tmp_path / "out")
-    late = write_inputs(tmp_path / "late", class_snapshots=[class_row(8, 7), class_row(9, 7)])
-    run = Run(spark, late, tmp_path / "out")
-    sync_registry(run)
-    assert run.log()[0]["figures"]["skipped_snapshots"] == ["2025-01-08", "2025-01-09"]
-    assert run.rows(REGISTRY).filter("class_id = 7").isEmpty()

@@ -45,7 +45,7 @@ def stream_attention_alerts(
 ) -> DataFrame:
     """Score quotes as their sessions arrive and raise alerts at once.
 
-    Each ticker's last 21 quotes are carried between batches, so the alerts equal those of `alert_backfill`. A quote
+    Spark's state store carries each ticker's last 21 quotes, so the alerts equal those of `alert_backfill`. A quote
     that is sent again is dropped, and any other that comes too late goes to `late_quotes`. Returns `live_alerts`.
     """
     run = Run(spark, input_dir, output_dir, scoring=scoring)
@@ -67,7 +67,7 @@ def stream_report_versions(spark: SparkSession, input_dir: str, output_dir: str
 def stream_registry_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log the classes' field changes as each registry snapshot lands.
 
-    Snapshots must arrive whole and in order. Each is gated and applied as in `registry_sync`, so the log that is
+    Snapshots must arrive whole, in any order. Each is gated and applied as in `registry_sync`, so the log that is
     returned equals `registry_change_log`.
     """
     run = Run(spark, input_dir, output_dir)

@@ -1,57 +1,41 @@
 """A stream that scores quotes as their sessions arrive and raises alerts at once."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fundwatch.jobs.run import Run, concurrently, step
-from fundwatch.operators.profiling import stack
 from fundwatch.plans import alerts, indicators
 from fundwatch.schemas import ACTIVITY, QUOTE_KEY, SCORE, SIGNALS, TableSpec
-from fundwatch.sources.scratch import staging
-from fundwatch.streaming.runner import StreamJob, append_once, awaits
+from fundwatch.sources.scratch import staged
+from fundwatch.streaming.runner import StreamJob, append_once
+from fundwatch.streaming.ticker_history import with_history
 
 LIVE_ALERTS = TableSpec(
     "live_alerts", {**QUOTE_KEY, **SCORE, "alert_type": "string", **SIGNALS}, key=tuple(QUOTE_KEY), source="fundwatch"
 )
-RECENT_QUOTES = TableSpec("recent_quotes", QUOTE_KEY | ACTIVITY, key=tuple(QUOTE_KEY))
 LATE_QUOTES = TableSpec("late_quotes", QUOTE_KEY | ACTIVITY, key=())
 
 
+def carry_history(run: Run, quotes: DataFrame) -> DataFrame:
+    """Give each batch just as many of its tickers' earlier quotes as a score depends on."""
+    return with_history(quotes, run.scoring.history_rows)
+
+
 @step("stream_attention_alerts")
-def score_sessions(run: Run, quotes: DataFrame, batch_id: int) -> None:
-    """Score a batch's new quotes and append their alerts. Late quotes are set aside, and counted in the log.
+def score_sessions(run: Run, timeline: DataFrame, batch_id: int) -> None:
+    """Score a batch's new quotes, by the very plan of the batch jobs, and append their alerts.
 
-    The state is a table of each ticker's last rows, just as many as a score depends on. It never expires, and only
-    the batch's tickers are scored, by the very plan of the batch jobs. The state moves on last, so a repeated batch
-    finds it as it was.
+    Late quotes are set aside, and counted in the log.
     """
-    state = run.table(RECENT_QUOTES)
-    if not awaits(state, batch_id):
-        return
-    held = indicators.activity(state.read())
-    with staging(_with_arrival(held.join(quotes, "ticker", "left_semi"), quotes)) as timeline:
-        known, late = timeline.filter("arrival IN ('held', 'new')"), timeline.filter("arrival = 'late'")
-        scored = indicators.with_scores(known, run.scoring).filter("arrival = 'new'")
-        concurrently(
-            run.spark,
-            lambda: append_once(run, LIVE_ALERTS, alerts.classify(scored, run.scoring), batch_id),
-            lambda: append_once(run, LATE_QUOTES, late, batch_id),
-            lambda: run.report(quotes=dict(timeline.groupBy("arrival").count().collect())),
-        )
-        recent = indicators.activity(indicators.last_rows(known, run.scoring.history_rows))
-        others = held.join(quotes, "ticker", "left_anti")
-        state.replace(run.stamped(others.unionByName(recent), RECENT_QUOTES), progress=batch_id)
-
-
-def _with_arrival(held: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Both kinds of rows, with `arrival`: "held", "new", "repeated", or "late" if its session has been passed."""
-    both = stack([held.withColumn("is_held", F.lit(True)), arrived.withColumn("is_held", F.lit(False))])
-    in_order = Window.partitionBy("ticker").orderBy("trade_date", *ACTIVITY, F.desc("is_held"))
-    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    date, quote = F.col("trade_date"), F.struct("trade_date", *ACTIVITY)
-    is_passed = (date <= F.max(F.when(F.col("is_held"), date)).over(overall)) | (date == F.lag(date).over(in_order))
-    arrival = F.when(F.col("is_held"), "held").when(quote == F.lag(quote).over(in_order), "repeated")
-    return both.withColumn("arrival", arrival.when(is_passed, "late").otherwise("new")).drop("is_held")
-
-
-ATTENTION_ALERTS = StreamJob("attention_alerts", RECENT_QUOTES.columns, score_sessions)
+    # The state moves on as the batch is computed, which must happen once even if the tables already have the batch.
+    timeline = staged(timeline)
+    known = timeline.filter("arrival IN ('held', 'new')")
+    scored = indicators.with_scores(known, run.scoring).filter("arrival = 'new'")
+    concurrently(
+        run.spark,
+        lambda: append_once(run, LIVE_ALERTS, alerts.classify(scored, run.scoring), batch_id),
+        lambda: append_once(run, LATE_QUOTES, timeline.filter("arrival = 'late'"), batch_id),
+        lambda: run.report(quotes=dict(timeline.groupBy("arrival").sum("copies").collect())),
+    )
+
+
+ATTENTION_ALERTS = StreamJob("attention_alerts", QUOTE_KEY | ACTIVITY, score_sessions, stateful=carry_history)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.jobs.listing import listed_tickers
+from fundwatch.jobs.loading import load_rows
 from fundwatch.jobs.run import Run, concurrently
 from fundwatch.plans import quotes
 from fundwatch.schemas import QUOTE_HANDOFF, QUOTE_LINES, QUOTES, TableSpec
@@ -27,10 +28,9 @@ def upsert_lines(run: Run, lines: DataFrame, batch_id: int) -> None:
     arrival therefore does not matter, and neither does a repeated batch.
     """
     with staging(quotes.listed_quotes(lines.select("line_id", "file_id", "raw_line"), listed_tickers(run))) as listed:
-        dated = run.stamped(listed.dropna(subset="trade_date"), QUOTES)
         concurrently(
             run.spark,
-            lambda: run.table(QUOTES).upsert(dated, newest=["file_id", "line_id"]),
+            lambda: load_rows(run, QUOTES, listed.dropna(subset="trade_date"), whole_files=False),
             lambda: append_once(run, UNDATED_QUOTES, listed.filter(F.isnull("trade_date")), batch_id),
         )
 
@@ -41,4 +41,4 @@ def store_hours(run: Run, hours: DataFrame, _batch_id: int) -> None:
 
 
 QUOTE_UPSERT = StreamJob("quote_upsert", QUOTE_LINES.columns, upsert_lines)
-FEED_MONITOR = StreamJob("feed_monitor", QUOTE_LINES.columns, store_hours, aggregate=quotes.hourly_feed)
+FEED_MONITOR = StreamJob("feed_monitor", QUOTE_LINES.columns, store_hours, lambda _, lines: quotes.hourly_feed(lines))

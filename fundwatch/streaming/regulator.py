@@ -31,13 +31,13 @@ def keep_newest_versions(run: Run, reports: DataFrame, batch_id: int) -> None:
 
     def merge() -> None:
         if awaits(table, batch_id):
-            table.merge(valid, combine, progress=batch_id)
+            table.merge(table.months_of(valid), combine, progress=batch_id)
 
     concurrently(run.spark, merge, lambda: append_once(run, INVALID_REPORTS, invalid, batch_id))
 
 
 def apply_snapshots(run: Run, classes: DataFrame, _batch_id: int) -> None:
-    """Gate, log and apply a batch of whole snapshots. The tables know which snapshot dates they already have."""
+    """Gate, log and apply a batch of whole snapshots. The ledger knows those that it has had before."""
     sync_registry(run, classes)
 
 

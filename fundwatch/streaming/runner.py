@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fundwatch.functions.digests import row_hash
 from fundwatch.jobs.run import Run
 from fundwatch.schemas import Columns, TableSpec, ddl
 from fundwatch.sources.filesystem import FileSystem
-from fundwatch.sources.scratch import SPLITTABLE, staged
+from fundwatch.sources.scratch import SPLITTABLE, scratch_scope, staged
 from fundwatch.sources.tables import Table
 
 BACKFILL_BATCHES = 3
@@ -30,14 +31,14 @@ _ROW_HASH = "row_hash"
 class StreamJob:
     """A streaming job: its name, the declared columns of its files, and what it does with each batch.
 
-    With `aggregate`, Spark keeps that aggregation's state, and a batch holds the groups that changed. The
+    With a `stateful` operator, Spark keeps its state, and a batch holds what it gives for the keys that changed. The
     `incidental` columns do not count when a backfill decides whether it has delivered a row before.
     """
 
     name: str
     columns: Columns
     handle: Callable[[Run, DataFrame, int], None]
-    aggregate: Callable[[DataFrame], DataFrame] | None = None
+    stateful: Callable[[Run, DataFrame], DataFrame] | None = None
     incidental: tuple[str, ...] = ()
 
     def start(
@@ -52,11 +53,16 @@ class StreamJob:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         stream = reader.parquet(inbox)
-        if self.aggregate:
-            stream = self.aggregate(stream)
+        if self.stateful:
+            stream = self.stateful(run, stream)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.handle(run, batch, batch_id)
+
         return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.handle(run, batch, batch_id))
+            .foreachBatch(handle)
             .option("checkpointLocation", f"{run.output}/checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -72,7 +78,7 @@ class StreamJob:
         files, inbox = FileSystem(run.spark, run.output), f"{run.output}/inboxes/{self.name}"
         files.make_folder(inbox)
         identity = [name for name in self.columns if name not in self.incidental]
-        rows = table.select(*self.columns, F.xxhash64(*identity, *map(F.isnull, identity)).alias(_ROW_HASH))
+        rows = table.select(*self.columns, row_hash(*identity).alias(_ROW_HASH))
         if files.names(inbox):
             key = [identity[0], _ROW_HASH]
             delivered = run.spark.read.schema(rows.select(key).schema).parquet(inbox, recursiveFileLookup=True)

@@ -55,6 +55,10 @@ def feed(job, run, parts, crash_at):
         take_in(job, run, inbox, crash_at if number == len(parts) else None)
 
 
+def alert_state(run, **options):
+    return run.spark.read.load(f"{run.output}/checkpoints/{alerts.ATTENTION_ALERTS.name}", "statestore", **options)
+
+
 def assert_matches(run, spec, sql):
     expected = duck(run.inputs.folder, sql)
     assert_same_rows(rows(run.rows(spec).select(*expected[0])), expected)
@@ -139,9 +143,15 @@ def test_backfills_from_several_input_folders_add_up(run, tmp_path):
 
 def test_alerts_appear_once_and_the_carried_history_is_bounded(run):
     parts = deliveries(run.inputs[QUOTES], "trade_date", 5)
-    feed(alerts.ATTENTION_ALERTS, run, parts, crash_at=alerts.RECENT_QUOTES)
+    feed(alerts.ATTENTION_ALERTS, run, parts, crash_at=alerts.LATE_QUOTES)
     assert_matches(run, alerts.LIVE_ALERTS, streams_sql.STREAM_ATTENTION_ALERTS)
-    assert tuples(run.rows(alerts.RECENT_QUOTES).groupBy("ticker").count().agg(F.max("count"))) == [(21,)]
+    assert tuples(alert_state(run).agg(F.max(F.size("value.groupState.days")))) == [(21,)]
+
+
+def test_a_batch_writes_the_state_of_its_own_tickers_only(spark, run):
+    parts = [[quote(ticker, 1, 100) for ticker in "ABC"], [quote("B", 2, 101), quote("C", 1, 100)]]
+    feed(alerts.ATTENTION_ALERTS, run, [frame(spark, "stored_quotes", part) for part in parts], crash_at=None)
+    assert tuples(alert_state(run, readChangeFeed=True, changeStartBatchId=1), "key.ticker") == [("B",)]
 
 
 def test_report_submissions_count_once_in_any_order(run):

@@ -37,8 +37,8 @@ def publish_reports(run: Run) -> DataFrame:
 
 @step("fund_profile")
 def publish_fund_page(run: Run, indicators: DataFrame) -> None:
-    """Write every ticker's history, sorted within files so that a lookup of one ticker skips most of each."""
-    histories = dashboard.fund_histories(indicators, run.rows(REGISTRY)).sortWithinPartitions(*FUND_PROFILE.key)
+    """Write every ticker's history, in buckets, so that a lookup of one ticker reads one file."""
+    histories = dashboard.fund_histories(indicators, run.rows(REGISTRY))
     run.table(FUND_PROFILE).replace(run.stamped(histories, FUND_PROFILE))
 
 

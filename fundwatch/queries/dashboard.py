@@ -43,11 +43,11 @@ def session_report(
     """Write all dashboard reports from the written tables, and return each session's validation figures.
 
     One row per session with its quotes, indicators, scores and alerts. An alert is outdated if corrected quotes no
-    longer call for it, and missed if they call for one that no run raised. Nothing is scored again. Quote files in
-    the input folder that the tables do not have yet are first taken in, as by `daily_replay`.
+    longer call for it, and missed if they call for one that no run raised. Nothing is scored again, and none of
+    those tables changes. Only if there are no indicators yet does `daily_replay` first make the tables.
     """
     run = Run(spark, input_dir, output_dir, run_time, scoring)
-    if run.inputs.has(QUOTE_LINES.name):
+    if not run.written(INDICATORS) and run.inputs.has(QUOTE_LINES.name):
         replay_days(run)
     return publish_reports(run)
 

@@ -10,6 +10,7 @@ from fundwatch.queries.quotes_sql import QUOTE_LOAD
 from fundwatch.queries.terms_sql import reading
 from fundwatch.schemas import INDICATORS, MARKET_SCORES, VALUATION
 from tests.support.compare import assert_same_rows, duck, rows, tuples
+from tests.support.plans import final_plan
 
 
 @pytest.fixture
@@ -38,6 +39,10 @@ def test_a_second_backfill_duplicates_nothing(run):
     assert tuples(call(alerts.alert_backfill, run)) == tuples(call(alerts.alert_backfill, run))
 
 
-def test_one_funds_history_is_looked_up_in_date_order(run):
+def test_one_funds_history_is_looked_up_in_date_order_from_one_bucket(run, configured):
     call(dashboard.fund_profile, run)
-    assert [row["recency"] for row in rows(fund_lookup(run.spark, run.output, "FUNDA11"))] == list(range(70, 0, -1))
+    configured({"spark.sql.shuffle.partitions": "3"})
+    history = fund_lookup(run.spark, run.output, "FUNDA11")
+    assert [row["recency"] for row in rows(history)] == list(range(70, 0, -1))
+    assert "SelectedBucketsCount: 1 out of 8" in final_plan(history)
+    assert run.spark.catalog.listTables() == []

@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwatch.catalog import QUERIES
-from fundwatch.jobs import archives, corrections
+from fundwatch.jobs import archives, corrections, cumulative, daily, exports
 from fundwatch.jobs.dashboard import fund_lookup
+from fundwatch.jobs.quotes import parse_listed
 from fundwatch.jobs.run import Run
+from fundwatch.jobs.snapshots import change_history, registry_as_of
 from fundwatch.operators.gates import GateError, MissingColumnsError
 from fundwatch.plans.quotes import parse_lines
 from fundwatch.session import build_session
-from fundwatch.settings import DEFAULT_SCORING, read_scoring
+from fundwatch.settings import DEFAULT_SCORING, Scoring, read_scoring
 from fundwatch.sources.tables import unused_folders
 from fundwatch.sources.text_files import read_quote_lines
 
@@ -50,6 +53,38 @@ def load_corrections(
     return corrections.key_figures(run)
 
 
+def export_delivery(
+    spark: SparkSession, input_dir: str, output_dir: str | None, kind: str, delivery: str, export_folder: str | None
+) -> DataFrame:
+    """Export one quote file, report file or registry snapshot as CSV for correction, marking the rows at fault."""
+    run = Run(spark, input_dir, output_dir)
+    return exports.export_named(run, export_folder or run.path("exported"), kind, delivery)
+
+
+def load_exported(
+    spark: SparkSession, input_dir: str, output_dir: str | None, run_time: datetime | None, corrected_folder: str
+) -> None:
+    """Load the corrected deliveries of an export folder through their gates. The next refresh scores what changed."""
+    exports.load_exported(Run(spark, input_dir, output_dir, run_time), corrected_folder)
+
+
+def refresh_and_compare(
+    spark: SparkSession, input_dir: str, output_dir: str | None, run_time: datetime | None, scoring: Scoring
+) -> DataFrame:
+    """Run the daily refresh, say after files were repaired, and show each indicator row beside its earlier values."""
+    return daily.refresh_and_compare(Run(spark, input_dir, output_dir, run_time, scoring))
+
+
+def load_yearly_file(
+    spark: SparkSession, input_dir: str, output_dir: str | None, text_files: str, number: int, scoring: Scoring
+) -> DataFrame:
+    """Keep quotes and scores current from the exchange's unpacked year-to-date file, writing only what it changes."""
+    run = Run(spark, input_dir, output_dir, scoring=scoring)
+    place = {"file_id": F.lit(number), "line_id": F.monotonically_increasing_id()}
+    lines = read_quote_lines(spark, text_files).withColumns(place)
+    return cumulative.take_delivery(run, number, parse_listed(run, lines))
+
+
 def inspect_quote_files(spark: SparkSession, text_files: str) -> DataFrame:
     """The typed records of the exchange's unpacked quote files, for a look before anything is loaded."""
     return parse_lines(read_quote_lines(spark, text_files))
@@ -66,7 +101,7 @@ _OPTIONS = {
     "output_dir": ("--output", {"help": "folder of the tables to keep; by default a new scratch folder"}),
     "run_time": ("--run-time", {"type": _instant, "help": "ISO time to stamp rows with, UTC unless stated"}),
     "resume": ("--resume", {"action": "store_true", "help": "continue the last run after its finished steps"}),
-    "on_date": ("--on-date", {"type": date.fromisoformat, "help": "the session; by default the latest"}),
+    "on_date": ("--on-date", {"type": date.fromisoformat, "help": "the day; by default the latest"}),
     "scoring": ("--scoring", {"type": read_scoring, "default": DEFAULT_SCORING, "help": "TOML file of score settings"}),
     "ticker": ("--ticker", {"required": True, "help": "the fund's ticker"}),
     "database_url": ("--database-url", {"help": "JDBC URL of the dashboard's database"}),
@@ -77,9 +112,27 @@ _OPTIONS = {
     "quote_folder": ("--quotes", {"help": "folder of corrected quote CSV files"}),
     "report_folder": ("--reports", {"help": "folder of corrected report CSV files"}),
     "text_files": ("--files", {"required": True, "help": "a fixed-width quote file, or a folder of them"}),
+    "number": ("--number", {"type": int, "required": True, "help": "the delivery's number, higher than the last"}),
+    "kind": ("--kind", {"required": True, "choices": list(exports.KINDS), "help": "the kind of delivery"}),
+    "delivery": ("--delivery", {"required": True, "help": "its file id, or its snapshot date"}),
+    "export_folder": ("--to", {"help": "a new folder for the CSV files; by default one among the run's files"}),
+    "corrected_folder": ("--from", {"required": True, "help": "the export folder with the corrected files"}),
+    "arrival": ("--arrival", {"type": int, "help": "the last arrival of snapshots to count; by default all"}),
     "keep_versions": ("--keep-versions", {"type": int, "default": 30, "help": "versions of each table to keep"}),
 }
-_TOOLS = (prepare_inputs, load_corrections, inspect_quote_files, fund_lookup, unused_folders)
+_TOOLS = (
+    prepare_inputs,
+    load_yearly_file,
+    export_delivery,
+    load_exported,
+    load_corrections,
+    refresh_and_compare,
+    inspect_quote_files,
+    fund_lookup,
+    registry_as_of,
+    change_history,
+    unused_folders,
+)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters)[1:]:
             flag, settings = _OPTIONS[parameter]
             command.add_argument(flag, dest=parameter, **settings)
-        if function is not prepare_inputs:
+        if function not in (prepare_inputs, load_exported):
             command.add_argument("--save", help="write the whole result as Parquet to this new folder")
             command.add_argument("--rows", type=int, default=20, help="rows to print when the result is not saved")
     return parser

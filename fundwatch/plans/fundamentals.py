@@ -126,6 +126,17 @@ def with_file_verdict(newest: DataFrame, gate: DataFrame) -> DataFrame:
     return lookup(newest.filter(is_valid()), verdicts, ["file_id"]).selectExpr(*REPORT_HANDOFF, "file_passed")
 
 
+def with_faults(reports: DataFrame, newest: DataFrame) -> DataFrame:
+    """Each raw report row with its first `fault`, given their `newest_per_file`. A superseded NAV is no fault."""
+    verdicts = with_nav_check(newest).filter(is_valid() & F.col("inconsistent")).select("row_ord", "inconsistent")
+    fault = (
+        F.when(F.isnull("class_cnpj"), "invalid_cnpj")
+        .when(F.isnull("reference_date"), "invalid_date")
+        .when(F.col("inconsistent"), "inconsistent_nav")
+    )
+    return with_keys(reports).join(verdicts, "row_ord", "left").select(*reports.columns, fault.alias("fault"))
+
+
 def check_loadable(reports: DataFrame) -> DataFrame:
     """Gate: reports that are about to be loaded have a whole CNPJ and a date, and no file repeats a key."""
     per_key = reports.groupBy(whole_key("file_id", *REPORT_KEY)).count().select("_key.*", "count")

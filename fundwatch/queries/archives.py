@@ -5,8 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.jobs.archives import ingest_archives
+from fundwatch.jobs.back_files import load_back_files, with_supplying_archives
+from fundwatch.jobs.indicators import update_indicators
 from fundwatch.jobs.run import Run
-from fundwatch.schemas import LANDED_ARCHIVES
+from fundwatch.schemas import LANDED_ARCHIVES, QUOTE_KEY, SCORE
+from fundwatch.settings import DEFAULT_SCORING, Scoring
 from fundwatch.sources import archives
 from fundwatch.sources.inputs import Inputs
 
@@ -26,7 +29,7 @@ def archive_schema_check(spark: SparkSession, input_dir: str) -> DataFrame:
     The file name tells the kind of archive and the member to expect. One row per archive, whose `status` is
     unreadable, missing_member, missing_columns or ok. Only the last are ingested.
     """
-    return archives.verdicts(archives.unpack(Inputs(spark, input_dir)[LANDED_ARCHIVES], with_records=False))
+    return archives.inspect(Inputs(spark, input_dir)[LANDED_ARCHIVES])
 
 
 def archive_quote_ingest(
@@ -62,6 +65,27 @@ def archive_report_ingest(
     return _ingest(Run(spark, input_dir, output_dir, run_time), "reports")
 
 
+def archive_history_load(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    scoring: Scoring = DEFAULT_SCORING,
+) -> DataFrame:
+    """Go from the yearly archives to scored history: gate each, merge it into the tables, and update the indicators.
+
+    An archive is one delivery, gated like a daily file, and the one that landed last wins. `archive_files` says what
+    became of each. One row per quote with its score and valuation, and the archives that supplied it and its report.
+    """
+    run = Run(spark, input_dir, output_dir, run_time, scoring)
+    landing_folder = run.path("landing")
+    archives.land_archives(run.inputs[LANDED_ARCHIVES], landing_folder)
+    load_back_files(run, landing_folder)
+    update_indicators(run)
+    figures = ("close", "return_pct", "fundamentals_date", "nav_per_share", "price_to_book", *SCORE)
+    return with_supplying_archives(run).select(*QUOTE_KEY, *figures, "quote_archive_id", "report_archive_id")
+
+
 def _ingest(run: Run, kind: str) -> DataFrame:
     """Restore the kept archives of one kind to a landing folder, and ingest them from there."""
     landing_folder = run.path("landing")

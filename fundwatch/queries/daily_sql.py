@@ -2,16 +2,17 @@
 
 from fundwatch.functions.text import MISSING_TOKENS
 from fundwatch.queries.alerts_sql import ALERT_GENERATION, IN_LATEST_SESSION
-from fundwatch.queries.fundamentals_sql import FUNDAMENTALS_EXTRACT, FUNDAMENTALS_GATE, FUNDAMENTALS_LOAD
+from fundwatch.queries.fundamentals_sql import FUNDAMENTALS_EXTRACT, FUNDAMENTALS_GATE, FUNDAMENTALS_LOAD, KEPT_REPORTS
 from fundwatch.queries.indicators_sql import INDICATOR_BUILD
 from fundwatch.queries.matching_sql import TICKER_DRY_RUN
-from fundwatch.queries.quotes_sql import QUOTE_FILE_GATE, QUOTE_LOAD
+from fundwatch.queries.quotes_sql import QUOTE_EXTRACT, QUOTE_FILE_GATE, QUOTE_LOAD
 from fundwatch.queries.registry_sql import CLASSLESS_SYNC, REGISTRY_CHANGE_LOG, REGISTRY_GATE, REGISTRY_SYNC
-from fundwatch.queries.terms_sql import date, digits, filled, money, number, reading, total, whole
+from fundwatch.queries.terms_sql import REAL_ESTATE, date, digits, filled, money, number, reading, total, whole
 from fundwatch.queries.valuation_sql import REGISTRY_WITH_TICKERS
 
 
-def _after_loading(query: str) -> str:
+def after_loading(query: str) -> str:
+    """The query over the registry, the quotes and the fundamentals as a refresh leaves them."""
     registry = reading(REGISTRY_WITH_TICKERS, stored_registry=REGISTRY_SYNC)
     return reading(query, stored_registry=registry, stored_quotes=QUOTE_LOAD, stored_fundamentals=FUNDAMENTALS_LOAD)
 
@@ -37,7 +38,15 @@ def _faults(gate: str, verdicts: str, *counts: str) -> str:
     return _checks(gate, verdicts, blocking=False, rejected="count(*) FILTER (NOT passed)", **sums)
 
 
-DAILY_REFRESH = _after_loading(f"""
+def _by_month(name: str, rows: str, entity: str, day: str, sums: str) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, month, count(*) AS row_count, count(DISTINCT {entity}) AS entities,
+        min({day}) AS first_date, max({day}) AS last_date, {sums}
+    FROM (SELECT *, CAST(date_trunc('month', {day}) AS DATE) AS month FROM ({rows})) GROUP BY ROLLUP (month)
+    """
+
+
+DAILY_REFRESH = after_loading(f"""
 SELECT ticker, trade_date, close, return_pct, return_zscore, rel_turnover, rel_trades, liquidity_score,
     fundamentals_date, nav_per_share, dividend_yield, holders, price_to_book, attention_score, attention_level,
     alert_type, message
@@ -53,7 +62,7 @@ _LOADED_TABLES = [
     _census("alerts", f"({ALERT_GENERATION})", "ticker", "trade_date"),
 ]
 DAILY_REFRESH_RESTART = f"""
-SELECT * FROM ({_after_loading("UNION ALL".join(_LOADED_TABLES))})
+SELECT * FROM ({after_loading("UNION ALL".join(_LOADED_TABLES))})
 UNION ALL {_census("registry_changes", f"({REGISTRY_CHANGE_LOG})", "class_id", "snapshot_date")}
 UNION ALL {_census("classless_funds", f"({CLASSLESS_SYNC})", "fund_id")}
 """
@@ -99,7 +108,7 @@ _GATES = [
     ),
     _checks(
         "indicator",
-        _after_loading(f"SELECT *, (SELECT count(*) FROM stored_quotes) AS quotes FROM ({INDICATOR_BUILD})"),
+        after_loading(f"SELECT *, (SELECT count(*) FROM stored_quotes) AS quotes FROM ({INDICATOR_BUILD})"),
         blocking=True,
         row_count_differs_from_quotes="abs(count(*) - coalesce(max(quotes), 0))",
         report_dated_after_quote="count(*) FILTER (fundamentals_date > trade_date)",
@@ -108,7 +117,7 @@ _GATES = [
     _checks("alert", QUOTE_LOAD, blocking=True, no_indicators="CAST(count(*) = 0 AS BIGINT)"),
     _checks(
         "alert",
-        _after_loading(ALERT_GENERATION),
+        after_loading(ALERT_GENERATION),
         blocking=True,
         alert_without_score="count(*) - count(attention_score)",
         alert_below_top_levels="count(*) FILTER (attention_level NOT IN ('ALTO', 'MUITO ALTO'))",
@@ -144,3 +153,29 @@ SELECT source_table, row_ord, column_name,
 FROM ({"UNION ALL".join(_CELLS)})
 WHERE reason IS NOT NULL AND {filled("raw_value")} IS NOT NULL
 """
+
+_TURNOVER = "coalesce(sum(turnover), if(month IS NULL, 0, NULL)) AS turnover"
+_FILLED = "count(nav_per_share) AS filled_navs, count(dividend_yield) AS filled_yields"
+MONTHLY_LOAD_SUMMARY = f"""
+{_by_month("quotes", QUOTE_LOAD, "ticker", "trade_date", _TURNOVER)}
+UNION ALL BY NAME {_by_month("fundamentals", FUNDAMENTALS_LOAD, "class_cnpj", "reference_date", _FILLED)}
+"""
+
+REJECTED_DELIVERY_EXPORT = f"""
+SELECT 'quotes' AS kind, CAST(file_id AS TEXT) AS delivery, line_id AS row_id, ticker AS entity,
+    CASE WHEN trade_date IS NULL THEN 'null_date'
+        WHEN count(*) OVER (PARTITION BY file_id, ticker, trade_date) > 1 THEN 'repeated_key' END AS fault
+FROM ({QUOTE_EXTRACT}) WHERE file_id IN (SELECT file_id FROM ({QUOTE_FILE_GATE}) WHERE NOT passed)
+UNION ALL
+SELECT 'reports', CAST(file_id AS TEXT), row_ord, nullif(cnpj_fundo_classe, ''),
+    CASE WHEN length({digits("cnpj_fundo_classe")}) IS DISTINCT FROM 14 THEN 'invalid_cnpj'
+        WHEN {date("data_referencia")} IS NULL THEN 'invalid_date'
+        WHEN row_ord IN (SELECT row_ord FROM ({KEPT_REPORTS}) WHERE inconsistent) THEN 'inconsistent_nav' END
+FROM monthly_reports WHERE file_id IN (SELECT file_id FROM ({FUNDAMENTALS_GATE}) WHERE NOT passed)
+UNION ALL
+SELECT 'registry', CAST(snapshot_date AS TEXT), row_ord, CAST(id_registro_classe AS TEXT),
+    CASE WHEN id_registro_classe IS NULL THEN 'null_id'
+        WHEN count(*) OVER (PARTITION BY snapshot_date, id_registro_classe) > 1 THEN 'repeated_key' END
+FROM class_snapshots
+WHERE {REAL_ESTATE} AND snapshot_date IN (SELECT snapshot_date FROM ({REGISTRY_GATE}) WHERE NOT passed)
+"""

@@ -27,7 +27,7 @@ FROM monthly_reports
 """
 VALID_REPORTS = f"SELECT * FROM ({_TYPED_REPORTS}) WHERE length(class_cnpj) = 14 AND reference_date IS NOT NULL"
 
-_KEPT_REPORTS = f"""
+KEPT_REPORTS = f"""
 SELECT *, CAST(net_assets AS DOUBLE) / nullif(shares_issued, 0) AS implied_nav,
     100 * abs(implied_nav - nav_per_share) / nullif(abs(nav_per_share), 0) AS deviation,
     {rounded("deviation", 6)} AS deviation_pct, deviation - 0.1 >= 1e-9 AS inconsistent
@@ -38,7 +38,7 @@ QUALIFY row_number() OVER (PARTITION BY file_id, class_cnpj, reference_date ORDE
 NAV_RECONCILIATION = f"""
 SELECT file_id, class_cnpj, reference_date, net_assets, shares_issued, nav_per_share, implied_nav, deviation_pct,
     inconsistent
-FROM ({_KEPT_REPORTS})
+FROM ({KEPT_REPORTS})
 """
 
 FUNDAMENTALS_GATE = f"""
@@ -48,13 +48,13 @@ SELECT file_id, count(*) AS row_count, count(*) FILTER (length(class_cnpj) IS DI
     count(inconsistent) AS comparable_rows, count(*) FILTER (inconsistent) AS inconsistent_rows,
     100 * inconsistent_rows / nullif(comparable_rows, 0) AS inconsistent_pct,
     invalid_cnpjs = 0 AND invalid_dates = 0 AND 20 * inconsistent_rows <= comparable_rows AS passed
-FROM ({_TYPED_REPORTS}) LEFT JOIN (SELECT row_ord, true AS kept, inconsistent FROM ({_KEPT_REPORTS})) USING (row_ord)
+FROM ({_TYPED_REPORTS}) LEFT JOIN (SELECT row_ord, true AS kept, inconsistent FROM ({KEPT_REPORTS})) USING (row_ord)
 GROUP BY file_id
 """
 
 FUNDAMENTALS_EXTRACT = f"""
 SELECT file_id, class_cnpj, reference_date, version, {FIGURES}, passed AS file_passed
-FROM ({_KEPT_REPORTS}) JOIN ({FUNDAMENTALS_GATE}) USING (file_id)
+FROM ({KEPT_REPORTS}) JOIN ({FUNDAMENTALS_GATE}) USING (file_id)
 """
 
 FUNDAMENTALS_LOAD = f"""
@@ -71,7 +71,7 @@ FROM ({FINITE_FUNDAMENTALS}) ANTI JOIN loaded USING (class_cnpj, reference_date)
 REPORT_FILE_PREVIEW = f"""
 SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY class_cnpj) AS INTEGER) AS position, class_cnpj,
     reference_date, net_assets, shares_issued, nav_per_share, implied_nav, deviation_pct, dividend_yield, holders
-FROM (SELECT * FROM ({_KEPT_REPORTS}) QUALIFY reference_date = max(reference_date) OVER (PARTITION BY file_id))
+FROM (SELECT * FROM ({KEPT_REPORTS}) QUALIFY reference_date = max(reference_date) OVER (PARTITION BY file_id))
 QUALIFY position <= 15
 """
 

@@ -16,20 +16,23 @@ import pytest
 from fundwatch.jobs.archives import RECORD_TABLES, ingest_archives, prepare_inputs
 from fundwatch.jobs.run import Run
 from fundwatch.queries import archives, streams
-from fundwatch.queries.fundamentals_sql import FIGURES, VALID_REPORTS
-from fundwatch.queries.quotes_sql import QUOTE_LINE_PARSE
-from fundwatch.queries.terms_sql import cnpj, date, money, trimmed
-from fundwatch.schemas import CLASS_FILE, CLASS_SNAPSHOTS, FUND_FILE, QUOTE_LINES, REPORT_FILE
+from fundwatch.queries.fundamentals_sql import FIGURES, FUNDAMENTALS_LOAD, VALID_REPORTS
+from fundwatch.queries.indicators_sql import INDICATOR_BUILD
+from fundwatch.queries.quotes_sql import QUOTE_LINE_PARSE, QUOTE_LOAD
+from fundwatch.queries.terms_sql import cnpj, date, money, reading, trimmed
+from fundwatch.schemas import ARCHIVE_FILES, CLASS_FILE, CLASS_SNAPSHOTS, FUND_FILE, QUOTE_LINES, REPORT_FILE
 from fundwatch.sources.archives import land_archives
 from fundwatch.sources.text_files import read_handoff
 from fundwatch.streaming.archives import BROKEN_ARCHIVES
 from tests.support.builders import (
+    STORED_AT,
     archive_row,
     class_row,
     frame,
     fund_row,
     quote_record,
     regulator_csv,
+    response,
     write_inputs,
     zipped,
 )
@@ -104,8 +107,8 @@ def landed(folder):
 
 
 @pytest.fixture(scope="module")
-def expected_records(landed, tmp_path_factory):
-    """Each kind's typed records: unpacked here in plain Python, and typed by DuckDB."""
+def unpacked_tables(landed):
+    """The usable archives' records as landed tables, unpacked here in plain Python."""
     lines, classes, reports = [], [], []
     for verdict, texts in map(inspect, landed):
         if verdict["status"] != "ok":
@@ -125,8 +128,13 @@ def expected_records(landed, tmp_path_factory):
                 # Two columns that the result does not show carry the archive and the fund's record count.
                 carried = {"codigo_cvm": archive_id, "data_registro": str(funds[ids["id_registro_fundo"]])}
                 classes.append(row | ids | carried | {"row_ord": number})
-    tables = {"quote_lines": lines, "class_snapshots": classes, "monthly_reports": reports}
-    unpacked = write_inputs(tmp_path_factory.mktemp("unpacked"), **tables)
+    return {"quote_lines": lines, "class_snapshots": classes, "monthly_reports": reports}
+
+
+@pytest.fixture(scope="module")
+def expected_records(unpacked_tables, tmp_path_factory):
+    """Each kind's records, typed by DuckDB."""
+    unpacked = write_inputs(tmp_path_factory.mktemp("unpacked"), **unpacked_tables)
     return {kind: duck(unpacked, sql) for kind, sql in TYPED_RECORDS.items()}
 
 
@@ -159,6 +167,39 @@ def test_records_are_typed(spark, folder, expected_records, kind, ingest):
     assert_same_rows(rows(ingest(spark, folder)), expected_records[kind])
 
 
+def test_archives_load_as_files_in_their_order_of_landing_would(spark, folder, landed, unpacked_tables, tmp_path):
+    turns = [row["archive_id"] for row in sorted(landed, key=lambda row: (row["landed_at"], row["archive_id"]))]
+    kept = ["listing_details", "stored_quotes", "stored_registry", "stored_fundamentals"]
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in kept}
+    for name, position in [("quote_lines", "line_id"), ("monthly_reports", "row_ord")]:
+        numbered = enumerate(unpacked_tables[name])
+        tables[name] = [row | {position: n, "file_id": turns.index(row["file_id"]) + 1} for n, row in numbered]
+    history = f"""
+        SELECT ticker, trade_date, i.close, return_pct, fundamentals_date, i.nav_per_share, price_to_book,
+            attention_score, attention_level, {turns}[q.file_id] AS quote_archive_id,
+            {turns}[f.file_id] AS report_archive_id
+        FROM ({INDICATOR_BUILD}) i JOIN stored_quotes q USING (ticker, trade_date)
+        LEFT JOIN (SELECT ticker, max(class_cnpj) AS cnpj FROM stored_registry WHERE is_present GROUP BY 1)
+            USING (ticker)
+        LEFT JOIN stored_fundamentals f ON f.class_cnpj = cnpj AND f.reference_date = fundamentals_date"""
+    loaded = reading(history, stored_quotes=QUOTE_LOAD, stored_fundamentals=FUNDAMENTALS_LOAD)
+    assert_same_rows(rows(archives.archive_history_load(spark, folder)), duck(write_inputs(tmp_path, **tables), loaded))
+
+
+def test_every_archive_of_a_history_load_is_accounted_for_and_the_last_to_land_wins(spark, tmp_path):
+    def quote_archive(*closes, days_late=0):
+        content = zipped({"a.TXT": "\n".join(quote_record("A", close=close) for close in closes)})
+        return archive_row("COTAHIST_A2025.ZIP", content) | {"landed_at": STORED_AT + datetime.timedelta(days_late)}
+
+    landed = [quote_archive(200, days_late=1), quote_archive(100), quote_archive(300, 300, days_late=2)]
+    landed += [archive_row("COTAHIST_A2024.ZIP", b""), archive_row("notes.zip", zipped({}))]
+    folder = write_inputs(tmp_path / "in", landed_archives=landed, listing_details=[response(ticker="A")])
+    for _ in range(2):
+        assert tuples(archives.archive_history_load(spark, folder, tmp_path), "close", "quote_archive_id") == [(2, 1)]
+        outcomes = tuples(Run(spark, folder, tmp_path).rows(ARCHIVE_FILES), "archive_id", "outcome")
+        assert outcomes == list(enumerate(["loaded", "loaded", "rejected", "broken", "other kind"], 1))
+
+
 def test_stream_unpacks_each_document_once(spark, folder, landed, expected_records, tmp_path):
     records = Counter(row["archive_id"] for typed in expected_records.values() for row in typed)
     copies = defaultdict(list)

@@ -44,8 +44,10 @@ def publish_fund_page(run: Run, indicators: DataFrame) -> None:
 
 def fund_lookup(spark: SparkSession, input_dir: str, ticker: str) -> DataFrame:
     """One ticker's history in date order, from the output folder that `fund_profile` wrote to."""
-    histories = Inputs(spark, input_dir)[FUND_PROFILE].drop("updated_at")
-    return histories.filter(F.col("ticker") == ticker).orderBy("trade_date")
+    history = Inputs(spark, input_dir)[FUND_PROFILE].filter(F.col("ticker") == ticker)
+    # Ordered within its bucket, the history needs no shuffle. It has a row per session at most.
+    in_order = F.sort_array(F.collect_list(F.struct(*list(FUND_PROFILE.columns)[1:])))
+    return history.groupBy("ticker").agg(in_order.alias("rows")).select("ticker", F.inline("rows")).coalesce(1)
 
 
 def _market_page(session: DataFrame, raised: DataFrame) -> dict[str, DataFrame]:

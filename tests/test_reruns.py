@@ -44,5 +44,5 @@ def test_one_funds_history_is_looked_up_in_date_order_from_one_bucket(run, confi
     configured({"spark.sql.shuffle.partitions": "3"})
     history = fund_lookup(run.spark, run.output, "FUNDA11")
     assert [row["recency"] for row in rows(history)] == list(range(70, 0, -1))
-    assert "SelectedBucketsCount: 1 out of 8" in final_plan(history)
+    assert "SelectedBucketsCount: 1 out of 8" in final_plan(history) and "Exchange" not in final_plan(history)
     assert run.spark.catalog.listTables() == []

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.catalog import QUERIES
-from fundwatch.jobs import archives, corrections, cumulative, daily, exports
+from fundwatch.jobs import archives, back_files, corrections, cumulative, daily, exports
 from fundwatch.jobs.dashboard import fund_lookup
+from fundwatch.jobs.indicators import update_indicators
 from fundwatch.jobs.quotes import parse_listed
 from fundwatch.jobs.run import Run
 from fundwatch.jobs.snapshots import change_history, registry_as_of
 from fundwatch.operators.gates import GateError, MissingColumnsError
 from fundwatch.plans.quotes import parse_lines
+from fundwatch.schemas import ARCHIVE_FILES
 from fundwatch.session import build_session
 from fundwatch.settings import DEFAULT_SCORING, Scoring, read_scoring
 from fundwatch.sources.tables import unused_folders
@@ -85,6 +87,16 @@ def load_yearly_file(
     return cumulative.take_delivery(run, number, parse_listed(run, lines))
 
 
+def load_archives(
+    spark: SparkSession, input_dir: str, output_dir: str | None, landing_folder: str, scoring: Scoring
+) -> DataFrame:
+    """Load a folder of downloaded yearly archives of quotes and reports, score them, and show what became of each."""
+    run = Run(spark, input_dir, output_dir, scoring=scoring)
+    back_files.load_back_files(run, landing_folder)
+    update_indicators(run)
+    return run.rows(ARCHIVE_FILES).drop("file_id")
+
+
 def inspect_quote_files(spark: SparkSession, text_files: str) -> DataFrame:
     """The typed records of the exchange's unpacked quote files, for a look before anything is loaded."""
     return parse_lines(read_quote_lines(spark, text_files))
@@ -122,6 +134,7 @@ _OPTIONS = {
 }
 _TOOLS = (
     prepare_inputs,
+    load_archives,
     load_yearly_file,
     export_delivery,
     load_exported,

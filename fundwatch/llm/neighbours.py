@@ -32,6 +32,7 @@ _SAMPLE_ROWS_PER_CELL = 8
 _NO_ID = np.iinfo(np.int64).max
 # Far above the relative rounding error of an inner product in double precision.
 _ROUNDING = 1e-12
+_LARGEST = 1e150
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, search: Search =
     all other candidates if there are fewer than `k`. Scores are in double precision, on the original vectors.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or non-finite component.
-    Shorter vectors count as padded with zeros. Of rows that share an id, the one with the greatest vector counts.
+    A component of 1e150 or more counts as infinite, since sums of its products would be. Shorter vectors count as
+    padded with zeros. Of rows that share an id, the one with the greatest vector counts.
     """
     queries, candidates = _usable(queries), staged(_usable(candidates))
     space = _Space.fit(candidates, search)
@@ -98,7 +100,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, search: Search =
 
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda component: F.coalesce(F.abs(component) < math.inf, F.lit(False)))
+    finite = F.forall(vector, lambda component: F.coalesce(F.abs(component) < _LARGEST, F.lit(False)))
     usable = vectors.filter(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda component: component != 0))
     return usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max(vector).alias("vector"))
 

@@ -67,7 +67,7 @@ def test_a_third_of_all_vectors_may_be_copies_and_ties_go_to_the_smaller_id(spar
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-1e200, 1.0]]
     rows = [(0, [1.0, 2.0]), (1, [3.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [-1.0, 0.0, 9.0]), (None, [5.0, 5.0])]
     vectors = with_clashing_columns(table(spark, [*rows, *enumerate(unusable, 20)]))
     found = nearest(vectors.filter("vec_id = 0 OR vec_id >= 20"), vectors, 20)

@@ -46,7 +46,9 @@ class Forest:
         return _logistic(self.bias + self.value[nodes].sum(axis=1))
 
 
-def grow(features: np.ndarray, labels: np.ndarray, directions: Sequence[int], boosting: Boosting = Boosting()) -> Forest:
+def grow(
+    features: np.ndarray, labels: np.ndarray, directions: Sequence[int], boosting: Boosting = Boosting()
+) -> Forest:
     """Fit labels of 0 and 1. The score can only rise with a feature of direction 1, and only fall with one of -1.
 
     Without rows there are no trees, and every probability is one half.

@@ -143,7 +143,8 @@ class Codec:
         pieces = {word: _pieces(word) for word in spelt if word not in self._ranks}
         merged = self._merged(chain.from_iterable(pieces.values()))
         neighbours = ((merged[left], merged[right]) for own in pieces.values() for left, right in pairwise(own))
-        merged |= self._merged(self._spelling(left[-_SEAM_TOKENS:] + right[:_SEAM_TOKENS]) for left, right in neighbours)
+        seams = (left[-_SEAM_TOKENS:] + right[:_SEAM_TOKENS] for left, right in neighbours)
+        merged |= self._merged(map(self._spelling, seams))
         ids = [self._stitched(pieces[word], merged) if word in pieces else [self._ranks[word]] for word in spelt]
         return pa.array(ids, TOKEN_IDS)
 

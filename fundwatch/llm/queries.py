@@ -123,11 +123,12 @@ def word_forms(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def compressed_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each finite vector of `embeddings` as a code of four bytes, with its squared error and that of its whole label."""
+    """Each finite vector of `embeddings` as a code of four bytes, with its squared error and that of its label."""
     vectors = read_table(spark, input_dir, "embeddings").select("vec_id", "embedding", "label")
     books = vector_codes.fit(vectors)
     # Inside a struct, null labels are equal.
-    coded = staged(vector_codes.encode(vectors, books).select("vec_id", "code", "error", F.struct("label").alias("key")))
+    key = F.struct("label").alias("key")
+    coded = staged(vector_codes.encode(vectors, books).select("vec_id", "code", "error", key))
     errors = F.sum(F.col("error").cast("decimal(38,0)")).try_cast("long")
     totals = coded.groupBy("key").agg(errors.alias("label_error"))
     code, digest = F.lower(F.hex("code")).alias("code"), F.lit(books.digest()).alias("codebooks_sha256")

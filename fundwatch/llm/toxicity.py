@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fundwatch.llm.corpus import doc_id, whole_text
 from fundwatch.llm.tasks import PerWorker, offsets_of, text_slices, text_udf
 from fundwatch.llm.words import GOLDEN, find_words, mix
-from fundwatch.sources.scratch import scratch_scope, staged, staged_with
+from fundwatch.sources.scratch import scratch_scope, staged_with
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]+"

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
 from fundwatch.llm import queries, queries_sql, toxicity
@@ -111,6 +112,15 @@ def test_pages_come_back_as_a_plain_version_says(spark, odd_folder):
     assert tuples(queries.archived_pages(spark, odd_folder)) == expected
 
 
+def test_fingerprints_are_sixteen_hex_digits_and_notices_are_named(spark, tmp_path):
+    texts = [*(f"word{number}" for number in range(40)), "SPDX-License-Identifier: MIT"]
+    folder = write_folder(spark, tmp_path, [*enumerate(texts), (99, None)], {})
+    expected = [(number, xxh64_hexdigest(text.lower().encode(), 42)) for number, text in enumerate(texts)]
+    assert tuples(queries.near_copies(spark, folder), "doc_id", "fingerprint") == [*expected, (99, "0" * 16)]
+    noticed = queries.licence_matches(spark, folder).dropna(subset="category")
+    assert tuples(noticed, "doc_id", "licence", "category") == [(40, "MIT", "permissive")]
+
+
 def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     held_out = [number for number in range(200) if zlib.crc32(str(number).encode()) % 5 == 0]
     folder = write_folder(spark, tmp_path, [(number, "blorp") for number in held_out], dict.fromkeys(held_out, 1))

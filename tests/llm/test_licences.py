@@ -75,7 +75,8 @@ def test_odd_texts_match_nothing_and_a_null_id_is_scanned(scanned):
 
 @pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system ships no licence texts")
 def test_the_long_licences_are_known_as_systems_ship_them(spark):
-    names = {"Apache-2.0": "", "MPL-2.0": "", "GPL-2": ".0-only", "GPL-3": ".0-only", "LGPL-2.1": "-only", "LGPL-3": ".0-only"}
+    names = {"Apache-2.0": "", "MPL-2.0": "", "LGPL-2.1": "-only"}
+    names |= dict.fromkeys(["GPL-2", "GPL-3", "LGPL-3"], ".0-only")
     docs = corpus(spark, [(number, (SYSTEM_LICENCES / name).read_text("utf-8")) for number, name in enumerate(names)])
     found = tuples(scan_licences(docs, built_in_licences(spark)), "doc_id", "licence")
     assert [licence for _, licence in found] == [name + ending for name, ending in names.items()]
@@ -85,7 +86,8 @@ def test_digests_are_those_of_the_letters_and_digits_alone(spark):
     texts = [prose(seed, 40, 7).title().replace(" ", ", \t") + " (20) — ٣" for seed in range(5)]
     expected = [sha256("".join(filter(str.isalnum, text.lower())).encode()).hexdigest() for text in texts]
     docs = corpus(spark, [(number, f"# Copyright 2020 Example\n1. {text}") for number, text in enumerate(texts)])
-    assert tuples(scan_licences(docs, built_in_licences(spark)), "doc_id", "canonical_sha256") == list(enumerate(expected))
+    found = scan_licences(docs, built_in_licences(spark))
+    assert tuples(found, "doc_id", "canonical_sha256") == list(enumerate(expected))
 
 
 def test_licences_can_come_from_a_folder(spark, tmp_path):

@@ -22,7 +22,7 @@ def brute_force(words, spelling: Spelling) -> list[tuple]:
     counts = Counter(word for word in words if word and len(word) >= spelling.min_length)
     counts = {word: n for word, n in counts.items() if n >= spelling.min_count}
     near = {word: [other for other in counts if is_near(word, other)] for word in counts}
-    likeliest = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    likeliest = {word: min(near[word], key=lambda other: (-counts[other], other)) for word in near if near[word]}
     forms = {word: form for word, form in likeliest.items() if counts[form] >= spelling.dominance * counts[word]}
 
     def root(word):

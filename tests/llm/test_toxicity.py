@@ -83,7 +83,8 @@ def test_features_and_scores_are_those_of_a_plain_version(spark):
 
 def test_a_repeated_row_is_learnt_from_once(spark):
     rows, labels = [example(number) for number in range(40)], labelled(spark, [(n, int(n % 4 == 0)) for n in range(40)])
-    once, again = (toxicity.fit(corpus(spark, own), labels, training=Training(epochs=1)) for own in (rows, rows + rows[:9]))
+    brief = Training(epochs=1)
+    once, again = (toxicity.fit(corpus(spark, own), labels, training=brief) for own in (rows, rows + rows[:9]))
     assert once.intercept == again.intercept
 
 

@@ -20,7 +20,7 @@ def frame(spark, rows):
 
 
 def brute_force(vectors: list[list[float]], settings: Quantising) -> tuple[list, list[tuple[bytes, int]]]:
-    """The codebooks, and each vector's code and error, in plain integers. The vectors come in the order of their ids."""
+    """The codebooks, and each vector's code and error, in plain integers. The vectors come in order of id."""
     width = len(vectors[0]) // settings.parts
     integers = [[math.floor(Fraction(x) * 2**settings.fraction_bits) for x in vector] for vector in vectors]
     books, choices = [], []

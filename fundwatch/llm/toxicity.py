@@ -3,7 +3,7 @@
 It is fitted with FTRL-Proximal (McMahan et al., KDD 2013). Each coordinate has its own learning rate, and the L1
 term holds most weights at exactly zero, so the model is small enough to broadcast and scoring shuffles nothing.
 
-A text is as toxic as its worst window of words, in learning as in scoring, so harmless text around it dilutes nothing.
+A text is judged by its worst window of words, in learning as in scoring, so harmless text around it dilutes little.
 """
 
 import math
@@ -38,6 +38,9 @@ class Features:
     pairs of words with up to `longest_skip` others between them. A word also counts under its stems, its
     first `stem_bytes`, so that what is learnt of one form carries over to inflections that no label covers.
     Every occurrence counts. A text is scored in windows of `window_words`, which overlap by half and cover it all.
+
+    The more windows there are, the likelier one looks bad by chance. So the worst one's odds are divided by the number
+    of windows that hold any weighted feature, to the power of `length_discount`.
     """
 
     hash_bits: int = 22
@@ -45,6 +48,7 @@ class Features:
     longest_skip: int = 2
     stem_bytes: tuple[int, ...] = (4, 6)
     window_words: int = 128
+    length_discount: float = 0.5
 
     def __post_init__(self):
         if not 1 <= self.hash_bits <= 24:
@@ -93,10 +97,10 @@ class Learner:
         self.weights = np.zeros(sums.shape[1], np.float32)
         self._weigh(np.append(np.flatnonzero(sums[1, :-1] > 0), sums.shape[1] - 1))
 
-    def step(self, coordinates: np.ndarray, counts: np.ndarray, label: float) -> None:
-        """Learn from one example, given as its distinct coordinates with the intercept last."""
+    def step(self, coordinates: np.ndarray, counts: np.ndarray, label: float, discount: float = 0.0) -> None:
+        """Learn from one example: its distinct coordinates, the intercept's last, and a `discount` on its margin."""
         values, weights = np.sqrt(counts, dtype=np.float32), self.weights[coordinates]
-        error = float(_logistic((weights * values).sum())) - label
+        error = float(_logistic((weights * values).sum() - discount)) - label
         if abs(error) >= self._training.tolerance:
             adjusted, squared = self.sums[:, coordinates]
             grown = squared + self._pace * (error * values) ** 2
@@ -124,7 +128,7 @@ class Model:
     def probability(self, spark: SparkSession, text: Column) -> Column:
         """How likely a whole text is toxic, from 0 to 1. Null and empty texts get the intercept's probability.
 
-        It is that of the text's worst window. A task needs some fifty times its longest text in memory.
+        It follows from the text's worst window. A task needs some fifty times its longest text in memory.
         """
         table = PerWorker(spark, partial(_dense, self.features), (self.coordinates, self.weights))
         return text_udf(partial(_probabilities, self.features, self.intercept, table), "double")(_readable(text))
@@ -208,9 +212,10 @@ def _one_epoch(
         learner = Learner(sums, training, pace)
         for index in np.random.default_rng(epoch).permutation(len(examples)):
             _, coordinates, label = examples[index]
-            worst = _window_margins(coordinates, np.array([len(coordinates)]), learner.weights, stride)[0].argmax()
-            window = coordinates[worst * stride :][: features.window_words]
-            learner.step(*np.unique(np.append(window[window > 0], features.size - 1), return_counts=True), label)
+            margins, bounds = _window_margins(coordinates, np.array([len(coordinates)]), learner.weights, stride)
+            window = coordinates[margins.argmax() * stride :][: features.window_words]
+            counted = np.unique(np.append(window[window > 0], features.size - 1), return_counts=True)
+            learner.step(*counted, label, *_discounts(features, margins, bounds))
         sums[:, seen] -= seen_sums
         changed = np.flatnonzero(sums.any(axis=0)).astype(np.int32)
         yield pa.record_batch([changed, *sums[:, changed] / pace], ["coordinate", "adjusted", "squared"])
@@ -238,7 +243,13 @@ def _dense(features: Features, sparse: tuple[np.ndarray, np.ndarray]) -> np.ndar
 
 def _probabilities(features: Features, intercept: float, table: PerWorker, texts: pa.Array) -> pa.Array:
     margins, bounds = _window_margins(*hashed_features(features, texts), table.get(), features.window_words // 2)
-    return pa.array(_logistic(intercept + np.maximum.reduceat(margins, bounds[:-1])))
+    worst = np.maximum.reduceat(margins, bounds[:-1])
+    return pa.array(_logistic(intercept + worst - _discounts(features, margins, bounds)))
+
+
+def _discounts(features: Features, margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    telling = np.add.reduceat(margins != 0, bounds[:-1], dtype=np.int64)
+    return features.length_discount * np.log(np.maximum(telling, 1))
 
 
 def _window_margins(

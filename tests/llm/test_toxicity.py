@@ -78,7 +78,7 @@ def test_features_and_scores_are_those_of_a_plain_version(spark):
         words = plain_features(row.text)
         windows = [Counter(filter(None, sum(words[at : at + 8], []))) for at in range(0, max(len(words) - 4, 1), 4)]
         margin = max(sum(weight[feature] * math.sqrt(n) for feature, n in window.items()) for window in windows)
-        assert row.score == pytest.approx(1 / (1 + math.exp(1 - margin)), rel=1e-5)
+        assert row.score == pytest.approx(1 / (1 + math.exp(1 - margin) * math.sqrt(len(windows))), rel=1e-5)
 
 
 def test_a_repeated_row_is_learnt_from_once(spark):

@@ -17,7 +17,6 @@ from fundwatch.jobs.quotes import parse_listed
 from fundwatch.jobs.registry import sync_registry
 from fundwatch.jobs.run import Run, concurrently, step
 from fundwatch.operators.gates import enforce_counts
-from fundwatch.operators.metrics import Metrics
 from fundwatch.operators.profiling import stack
 from fundwatch.plans import fundamentals, quotes, registry
 from fundwatch.schemas import CLASS_SNAPSHOTS, MONTHLY_REPORTS, QUOTE_LINES, SourceSpec
@@ -98,10 +97,8 @@ def _export(run: Run, folder: str, name: str, delivery: str | None) -> DataFrame
         is_named = F.col(kind.delivery) == F.lit(delivery).cast(kind.source.columns[kind.delivery])
         rows, _ = kind.inspect(run, landed.filter(is_named))
 
-    counts = Metrics(rows=F.count("*"), faults=F.count("fault"))
-    # Rebalanced, a delivery is one file unless it is too large for one task.
-    write_handoff(counts.watch(rows.hint("rebalance", kind.delivery)), path, kind.delivery)
-    run.report(**{name: counts.result() | {"folder": path}})
+    write_handoff(rows, path, kind.delivery)
+    run.report(**{f"{name}_csv": path})
     written = read_csv(run.spark, path, HANDOFF_CSV, [kind.delivery, kind.row_id, kind.entity, "fault"])
     shown = written.select(F.lit(name), kind.delivery, F.col(kind.row_id).cast("bigint"), kind.entity, "fault")
     return shown.toDF("kind", "delivery", "row_id", "entity", "fault")

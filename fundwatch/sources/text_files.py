@@ -28,10 +28,10 @@ _RANGES_PER_TASK = 64
 def write_handoff(df: DataFrame, folder: str, delivery: str | None = None, null_as: str = "") -> None:
     """Write UTF-8 CSV files to a new folder, each with the byte order mark that spreadsheets need.
 
-    Each value of a `delivery` column gets a folder of its own, so that no file mixes deliveries. Nothing is
-    shuffled, and a large delivery is several files.
+    Each value of a `delivery` column gets a folder of its own, so that no file mixes deliveries. Spark deals
+    small deliveries out over the tasks, one file each, and splits a large one.
     """
-    rows = df.withColumn(_DELIVERY, F.col(delivery)) if delivery else df
+    rows = df.withColumn(_DELIVERY, F.col(delivery)).hint("rebalance", _DELIVERY) if delivery else df
     writer = rows.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0]).write
     writer = writer.partitionBy(_DELIVERY) if delivery else writer
     writer.option("maxRecordsPerFile", HANDOFF_ROWS_PER_FILE).csv(

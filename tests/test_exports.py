@@ -9,6 +9,7 @@ from fundwatch.jobs.run import Run
 from fundwatch.queries.daily import rejected_delivery_export
 from fundwatch.queries.quotes_sql import QUOTE_LOAD
 from fundwatch.schemas import FUNDAMENTALS, QUOTE_LINES, QUOTES, REGISTRY
+from fundwatch.sources import text_files
 from tests.support.builders import class_row, report_row, response, write_inputs
 from tests.support.compare import assert_same_rows, duck, rows, tuples
 from tests.support.runs import line
@@ -64,9 +65,10 @@ def test_one_named_delivery_is_exported_even_if_it_passes(spark, tmp_path):
     assert [(record["close"], record["fault"]) for record in read_file(path)] == [("4.00", "")]
 
 
-def test_the_handoff_mixes_no_deliveries_and_loads_as_the_files_themselves_do(spark, folders, tmp_path):
+def test_the_handoff_mixes_no_deliveries_and_loads_as_the_files_themselves_do(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "HANDOFF_ROWS_PER_FILE", 2)
     run = Run(spark, folders["odd"], tmp_path)
-    extract_quotes(run, parse_listed(run, run.inputs[QUOTE_LINES]).repartition(3))
+    extract_quotes(run, parse_listed(run, run.inputs[QUOTE_LINES]))
     written = [{record["file_id"] for record in read_file(path)} for path in tmp_path.rglob("*.csv")]
     assert all(len(file_ids) == 1 for file_ids in written) and len(written) > len(set.union(*written))
     load_corrected_files(run, run.log()[0]["figures"]["quotes_csv"], None)

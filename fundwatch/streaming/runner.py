@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundwatch.functions.digests import row_hash
+from fundwatch.functions.digests import content_digest, row_hash
 from fundwatch.jobs.run import Run
+from fundwatch.operators.joins import lookup
 from fundwatch.schemas import Columns, TableSpec, ddl
 from fundwatch.sources.filesystem import FileSystem
 from fundwatch.sources.scratch import SPLITTABLE, scratch_scope, staged
@@ -23,7 +24,7 @@ from fundwatch.sources.tables import Table
 BACKFILL_BATCHES = 3
 # By default Spark ignores a new file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
-# A hash of the whole row, which a backfill writes beside the declared columns.
+# A hash of the whole row or group, which a backfill writes beside the declared columns.
 _ROW_HASH = "row_hash"
 
 
@@ -73,17 +74,20 @@ class StreamJob:
 
         The job's inbox is the record of what was delivered. So it does not matter how the table is laid out in
         files, whether it grew or overlaps another folder's, or where an earlier call stopped. With `whole_groups`,
-        a new row brings along all rows with its value of `order`.
+        all rows with one value of `order` are delivered again as soon as one is added, changed or dropped.
         """
         files, inbox = FileSystem(run.spark, run.output), f"{run.output}/inboxes/{self.name}"
         files.make_folder(inbox)
         identity = [name for name in self.columns if name not in self.incidental]
-        rows = table.select(*self.columns, row_hash(*identity).alias(_ROW_HASH))
+        if whole_groups:
+            digests = table.groupBy(order).agg(row_hash(content_digest(*identity)).alias(_ROW_HASH))
+            rows = lookup(table.select(*self.columns), digests, [order])
+        else:
+            rows = table.select(*self.columns, row_hash(*identity).alias(_ROW_HASH))
         if files.names(inbox):
             key = [identity[0], _ROW_HASH]
             delivered = run.spark.read.schema(rows.select(key).schema).parquet(inbox, recursiveFileLookup=True)
-            unit = [order] if whole_groups else key
-            rows = rows.join(staged(rows.join(delivered, key, "left_anti").select(unit).distinct()), unit, "left_semi")
+            rows = rows.join(staged(rows.join(delivered, key, "left_anti").select(key).distinct()), key, "left_semi")
 
         label = uuid4().hex
         draft = f"{run.output}/drafts/{self.name}-{label}"

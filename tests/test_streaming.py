@@ -128,9 +128,9 @@ def test_an_overlapping_delivery_repeats_no_alert_and_a_late_quote_is_set_aside(
 
 def test_a_repaired_snapshot_is_delivered_whole(spark, tmp_path):
     stored = [stored_class(class_id, status="Old") for class_id in (1, 2)]
-    for last_id, changed in [(1, []), (2, [(1,), (2,)])]:
-        snapshot = [class_row(9, 1), class_row(9, last_id)]
-        folder = write_inputs(tmp_path / f"in{last_id}", stored_registry=stored, class_snapshots=snapshot)
+    for class_ids, changed in [([1, 1], []), ([1, 2], [(1,), (2,)]), ([1], [(1,)])]:
+        snapshot = [class_row(9, class_id) for class_id in class_ids]
+        folder = write_inputs(tmp_path / "in", stored_registry=stored, class_snapshots=snapshot)
         assert tuples(streams.stream_registry_changes(spark, folder, tmp_path / "out"), "class_id") == changed
 
 

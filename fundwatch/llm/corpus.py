@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundwatch.sources.scratch import staged
+
 # The bitmap of `sift` is broadcast, so it has this many 64-bit words at most. The fuller it is, the more rows pass.
 _BITMAP_WORDS = 1 << 21
 
@@ -39,15 +41,23 @@ def with_results(joined: DataFrame, results: dict[str, Column]) -> DataFrame:
     return joined.select(*own, *(column.alias(name) for name, column in pending.items()))
 
 
-def keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id and version are in `kept`. Of rows that agree in both, one stays."""
+def keep_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that are `kept`, given (doc_id, version, kept) for every row.
+
+    Of rows that agree in id and version, one stays. Only rows that may have to go are shuffled.
+    """
+    tallies = verdicts.groupBy("doc_id", "version").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    by_id = F.xxhash64("key.doc_id")
+    doubtful = staged(_keyed_findings(tallies.filter("rows > 1 OR NOT kept")).withColumn("hash", by_id))
+    rows = _keyed_rows(docs).withColumn("hash", by_id)
+    suspects = sift(rows, doubtful).join(doubtful, "key", "left").filter("kept IS NOT FALSE")
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    rows = _keyed_rows(docs).join(_keyed_findings(kept), "key", "left_semi")
-    return rows.withColumn("copy", F.row_number().over(repeats)).filter("copy = 1").select("row.*")
+    cleared = suspects.withColumn("copy", F.row_number().over(repeats)).filter("copy = 1")
+    return sift(rows, doubtful, "left_anti").select("row.*").union(cleared.select("row.*"))
 
 
 def sift(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
-    """All rows whose `hash` is a wanted one, and by chance some others, without a shuffle. "left_anti" gives the rest."""
+    """All rows whose `hash` is wanted, and by chance some others, without a shuffle. "left_anti" gives the rest."""
     word, bit = F.pmod(F.xxhash64("hash"), _BITMAP_WORDS), F.expr("shiftleft(1L, pmod(hash(hash), 64))")
     bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
     return rows.join(bitmap, (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), how)

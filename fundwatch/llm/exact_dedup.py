@@ -47,7 +47,7 @@ def find_copies(docs: DataFrame, hash_bits: int = 128) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that `find_copies` keeps, unchanged and with all their columns."""
-    return keep_only(docs, find_copies(docs).filter("kept"))
+    return keep_only(docs, find_copies(docs))
 
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:

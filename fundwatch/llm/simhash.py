@@ -13,6 +13,7 @@ from fundwatch.llm.corpus import doc_id, keep_only, version, whole_text
 from fundwatch.llm.gray_index import MAX_LEAF, spanning_links
 from fundwatch.llm.tasks import byte_strings, text_udf
 from fundwatch.operators.components import connected_components
+from fundwatch.operators.joins import lookup
 from fundwatch.sources.scratch import staged
 
 SEED = 42
@@ -47,8 +48,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Of each component of `find_near_copies`, one row with the smallest doc_id, unchanged and with all its columns."""
     found = _components(docs, shingle_words, max_distance, MAX_LEAF)
     smallest = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = smallest.groupBy("component", "doc_id").agg(F.min("version").alias("version"))
-    return keep_only(docs, kept)
+    versions = smallest.groupBy("component").agg(F.min("version").alias("kept_version"))
+    is_kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("version") == F.col("kept_version"))
+    return keep_only(docs, lookup(found, versions, ["component"]).withColumn("kept", is_kept))
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int, max_leaf: int) -> DataFrame:

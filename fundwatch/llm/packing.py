@@ -22,8 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from fundwatch.llm.corpus import doc_id, whole_text
-from fundwatch.llm.tasks import PerWorker, byte_strings, offsets_of, record_batches, text_slices
-from fundwatch.llm.token_cache import LOOKUP_BYTES, TOKEN_IDS, TokenCache
+from fundwatch.llm.tasks import PerWorker, byte_strings, offsets_of, record_batches, release_memory, text_slices
+from fundwatch.llm.token_cache import TOKEN_IDS, TokenCache
 from fundwatch.sources.scratch import staged
 
 ID_BYTES = 4
@@ -31,6 +31,7 @@ _PLACED = pa.schema(
     [(name, pa.int64()) for name in ("sequence_id", "offset", "length", "doc_id", "doc_tokens", "start")]
     + [("ids", pa.binary())]
 )
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 256
 # Text on which a tokenizer shows whether it looks across white space or stops.
 _PROBE = "It's a test:  two\twords,\n\nthen 12 more; of the U.S. etc. Yes? no! "
@@ -214,7 +215,8 @@ def _placed(sequences: Iterable[tuple[int | None, list[Piece]]]) -> Iterator[pa.
 
 def _tokenized(encode: Callable, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
     end = end_id.to_bytes(ID_BYTES, "little")
-    for batch in text_slices(batches, LOOKUP_BYTES):
+    for batch in text_slices(batches, _SLICE_BYTES):
+        release_memory()
         encoded = encode(batch["text"])
         ids, offsets = encoded.values.to_numpy().astype("<u4"), encoded.offsets.to_pylist()
         for document, start, stop in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:]):

@@ -76,6 +76,12 @@ def record_batches(rows: Iterable[tuple], schema: pa.Schema, limit: int = 4 * SL
         yield pa.record_batch(list(zip(*pending)), schema=schema)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. Their allocators would keep it for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class PerWorker:
     """An object that each Python worker builds once from broadcast data, and keeps from task to task."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.llm.corpus import doc_id, whole_text
-from fundwatch.llm.tasks import PerWorker, offsets_of, text_slices, text_udf
+from fundwatch.llm.tasks import PerWorker, offsets_of, release_memory, text_slices, text_udf
 from fundwatch.llm.words import GOLDEN, find_words, mix
 from fundwatch.sources.scratch import scratch_scope, staged_with
 
@@ -204,21 +204,28 @@ def _learn(sample: DataFrame, n_shards: int, features: Features, training: Train
 def _one_epoch(
     features: Features, training: Training, start: Broadcast, pace: int, epoch: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """How each shard changes the accumulators in one pass over its texts, each of which its worst window stands for."""
-    stride, (seen, seen_sums) = features.window_words // 2, start.value
     for _, shard in groupby(_examples(features, batches), itemgetter(0)):
-        examples, sums = list(shard), np.zeros((2, features.size), np.float32)
-        sums[:, seen] = seen_sums
-        learner = Learner(sums, training, pace)
-        for index in np.random.default_rng(epoch).permutation(len(examples)):
-            _, coordinates, label = examples[index]
-            margins, bounds = _window_margins(coordinates, np.array([len(coordinates)]), learner.weights, stride)
-            window = coordinates[margins.argmax() * stride :][: features.window_words]
-            counted = np.unique(np.append(window[window > 0], features.size - 1), return_counts=True)
-            learner.step(*counted, label, *_discounts(features, margins, bounds))
-        sums[:, seen] -= seen_sums
-        changed = np.flatnonzero(sums.any(axis=0)).astype(np.int32)
-        yield pa.record_batch([changed, *sums[:, changed] / pace], ["coordinate", "adjusted", "squared"])
+        yield _shard_changes(features, training, start, pace, epoch, list(shard))
+        release_memory()
+
+
+def _shard_changes(
+    features: Features, training: Training, start: Broadcast, pace: int, epoch: int, examples: list[tuple]
+) -> pa.RecordBatch:
+    """How a shard changes the accumulators in one pass over its texts, each of which its worst window stands for."""
+    stride, (seen, seen_sums) = features.window_words // 2, start.value
+    sums = np.zeros((2, features.size), np.float32)
+    sums[:, seen] = seen_sums
+    learner = Learner(sums, training, pace)
+    for index in np.random.default_rng(epoch).permutation(len(examples)):
+        _, coordinates, label = examples[index]
+        margins, bounds = _window_margins(coordinates, np.array([len(coordinates)]), learner.weights, stride)
+        window = coordinates[margins.argmax() * stride :][: features.window_words]
+        counted = np.unique(np.append(window[window > 0], features.size - 1), return_counts=True)
+        learner.step(*counted, label, *_discounts(features, margins, bounds))
+    sums[:, seen] -= seen_sums
+    changed = np.flatnonzero(sums.any(axis=0)).astype(np.int32)
+    return pa.record_batch([changed, *sums[:, changed] / pace], ["coordinate", "adjusted", "squared"])
 
 
 def _examples(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, float]]:

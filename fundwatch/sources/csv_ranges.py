@@ -25,7 +25,7 @@ class Dialect(NamedTuple):
     encoding: str
 
 
-def survey(dialect: Dialect, part: dict) -> Iterator[tuple]:
+def scan_quotes(dialect: Dialect, part: dict) -> Iterator[tuple]:
     """The range, whether its last line ends within quotes if its first begins outside and inside them, and the header.
 
     Only a file's first range gives the header. Its last is not scanned, since nothing depends on how that ends.

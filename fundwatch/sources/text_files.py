@@ -92,8 +92,8 @@ def read_csv(
     tasks = max(1, size["ranges"] // _RANGES_PER_TASK, (size["bytes"] or 0) // range_bytes)
 
     findings = "path string, start bigint, end bigint, from_outside boolean, from_inside boolean, header array<string>"
-    surveyed, headers = staged_with(
-        expand_rows(ranges.repartition(tasks), partial(csv_ranges.survey, dialect), findings),
+    scanned, headers = staged_with(
+        expand_rows(ranges.repartition(tasks), partial(csv_ranges.scan_quotes, dialect), findings),
         first=F.min_by("header", F.when(F.isnotnull("header"), F.col("path"))),
         lacking=F.array(*[F.count_if(~F.array_contains("header", name.lower())) for name in required]),
     )
@@ -103,7 +103,7 @@ def read_csv(
     names = [name.lower() for name in required]
     names = list(dict.fromkeys([*(headers["first"] or []), *names] if all_columns else names))
     layout = ddl({"path": "string", "offset": "bigint", **{f"field{index}": "string" for index in range(len(names))}})
-    parts = _with_quote_state(surveyed).repartition(tasks)
+    parts = _with_quote_state(scanned).repartition(tasks)
     rows = expand_rows(parts, partial(csv_ranges.records, dialect, names), layout)
     return rows.toDF("source_file", "source_offset", *names)
 
@@ -133,10 +133,10 @@ def read_quote_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"), raw_line.alias("raw_line"))
 
 
-def _with_quote_state(surveyed: DataFrame) -> DataFrame:
+def _with_quote_state(scanned: DataFrame) -> DataFrame:
     """Whether each range `starts_quoted`: the parity of the earlier ones, since the last that ends alike either way."""
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    counted = surveyed.withColumn("flips", F.count_if("from_outside").over(earlier))
+    counted = scanned.withColumn("flips", F.count_if("from_outside").over(earlier))
     settled = F.max(F.when(F.col("from_outside") == F.col("from_inside"), F.col("flips"))).over(earlier)
     is_quoted = (F.col("flips") - F.coalesce(settled, F.lit(0))) % 2 == 1
     return counted.select("path", "start", "end", is_quoted.alias("starts_quoted"))

@@ -33,7 +33,7 @@ def test_ranges_of_any_size_give_pythons_records_whatever_the_quoting(tmp_path_f
     for start in range(0, size, step):
         part = {"path": f"file:{path}", "start": start, "end": min(start + step, size), "starts_quoted": is_quoted}
         found += [row[2:] for row in csv_ranges.records(HANDOFF_CSV, ["x", "y", "z"], part)]
-        is_quoted = next(csv_ranges.survey(HANDOFF_CSV, part))[3 + is_quoted]
+        is_quoted = next(csv_ranges.scan_quotes(HANDOFF_CSV, part))[3 + is_quoted]
     assert found == as_python_reads(body, ",")
 
 

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwatch.llm.corpus import doc_id, whole_text
-from fundwatch.llm.tasks import PerWorker, offsets_of, release_memory, text_slices, text_udf
+from fundwatch.llm.tasks import PerWorker, bounded_ranges, offsets_of, release_memory, text_udf
 from fundwatch.llm.words import GOLDEN, find_words, mix
 from fundwatch.sources.scratch import scratch_scope, staged_with
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]+"
 _MAX_BROADCAST_LABELS = 1_000_000
+_HASHED_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -204,21 +204,21 @@ def _learn(sample: DataFrame, n_shards: int, features: Features, training: Train
 def _one_epoch(
     features: Features, training: Training, start: Broadcast, pace: int, epoch: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for _, shard in groupby(_examples(features, batches), itemgetter(0)):
-        yield _shard_changes(features, training, start, pace, epoch, list(shard))
+    parts = (batch.filter(pc.equal(batch["shard"], shard)) for batch in batches for shard in batch["shard"].unique())
+    for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
+        yield _shard_changes(features, training, start, pace, _examples(features, pa.Table.from_batches(shard), epoch))
         release_memory()
 
 
 def _shard_changes(
-    features: Features, training: Training, start: Broadcast, pace: int, epoch: int, examples: list[tuple]
+    features: Features, training: Training, start: Broadcast, pace: int, examples: Iterator[tuple[np.ndarray, float]]
 ) -> pa.RecordBatch:
     """How a shard changes the accumulators in one pass over its texts, each of which its worst window stands for."""
     stride, (seen, seen_sums) = features.window_words // 2, start.value
     sums = np.zeros((2, features.size), np.float32)
     sums[:, seen] = seen_sums
     learner = Learner(sums, training, pace)
-    for index in np.random.default_rng(epoch).permutation(len(examples)):
-        _, coordinates, label = examples[index]
+    for coordinates, label in examples:
         margins, bounds = _window_margins(coordinates, np.array([len(coordinates)]), learner.weights, stride)
         window = coordinates[margins.argmax() * stride :][: features.window_words]
         counted = np.unique(np.append(window[window > 0], features.size - 1), return_counts=True)
@@ -228,10 +228,13 @@ def _shard_changes(
     return pa.record_batch([changed, *sums[:, changed] / pace], ["coordinate", "adjusted", "squared"])
 
 
-def _examples(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, float]]:
-    for batch in text_slices(batches):
-        coordinates, lengths = hashed_features(features, batch["text"])
-        yield from zip(batch["shard"].to_pylist(), np.split(coordinates, lengths.cumsum()), batch["label"].to_pylist())
+def _examples(features: Features, shard: pa.Table, epoch: int) -> Iterator[tuple[np.ndarray, float]]:
+    """Each text's features and label in the epoch's order. Features outweigh texts, so few are hashed at a time."""
+    order = np.random.default_rng(epoch).permutation(len(shard))
+    for some in bounded_ranges(offsets_of(pc.binary_length(shard["text"]).to_numpy()[order]), _HASHED_BYTES):
+        rows = pa.concat_tables(shard.slice(row, 1) for row in order[some])
+        coordinates, lengths = hashed_features(features, rows["text"].combine_chunks())
+        yield from zip(np.split(coordinates, lengths.cumsum()), rows["label"].to_pylist())
 
 
 def _readable(text: Column) -> Column:

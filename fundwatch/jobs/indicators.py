@@ -23,6 +23,7 @@ from fundwatch.schemas import (
     QUOTES,
     REGISTRY,
     REPORT_KEY,
+    VALUING_FIGURES,
     TableSpec,
 )
 from fundwatch.sources import journal
@@ -30,7 +31,6 @@ from fundwatch.sources.scratch import staged, staged_with
 from fundwatch.sources.tables import empty_frame, month_number
 
 _SOURCES = (QUOTES, REGISTRY, FUNDAMENTALS)
-_VALUING_FIGURES = ("nav_per_share", "dividend_yield", "holders")
 
 
 def all_indicators(run: Run) -> DataFrame:
@@ -91,12 +91,13 @@ def update_indicators(run: Run) -> None:
         concurrently(
             run.spark,
             lambda: _replace_indicators(run, all_indicators(run), now),
-            lambda: ticker_state.advance_state(run, None),
+            lambda: ticker_state.recent_quotes(run).advance(None),
+            lambda: ticker_state.recent_reports(run).advance(None),
         )
     else:
         rows, unseen = affected
         _upsert_indicators(run, rows, now)
-        ticker_state.advance_state(run, unseen)
+        ticker_state.recent_quotes(run).advance(unseen)
 
 
 @step("valuation_refresh")
@@ -138,20 +139,22 @@ def _versions(run: Run, *specs: TableSpec) -> dict[str, int]:
 
 def _affected_rows(run: Run, before: dict, now: dict) -> tuple[DataFrame, DataFrame] | None:
     """The indicator rows that differ from those of the basis `before`, and the quotes that the ticker state lacks."""
-    state = ticker_state.state_version(run)
-    if before.get("scoring") != now["scoring"] or state is None or state > before[QUOTES.name]:
+    state = ticker_state.recent_quotes(run)
+    if before.get("scoring") != now["scoring"] or state.version is None or state.version > before[QUOTES.name]:
         return None
     relinked = journal.changes_since(run.table(REGISTRY), before[REGISTRY.name], {"ticker": "string"})
     reports = journal.changes_since(run.table(FUNDAMENTALS), before[FUNDAMENTALS.name], REPORT_KEY | CORRECTED_FIELDS)
-    if relinked is None or reports is None or (unseen := ticker_state.unseen_quotes(run)) is None:
+    if relinked is None or reports is None or (unseen := state.unseen()) is None:
         return None
-    rescored, suspects = concurrently(
+    rescored, suspects, _ = concurrently(
         run.spark,
         lambda: staged(ticker_state.rescore(run, unseen)),
-        lambda: _suspect_valuations(run, relinked, reports.filter(indicators.touches(_VALUING_FIGURES))),
+        lambda: _suspect_valuations(run, relinked, reports.filter(indicators.touches(VALUING_FIGURES))),
+        lambda: ticker_state.recent_reports(run).catch_up(),
     )
     rows = stack([rescored.withColumn("is_rescored", F.lit(True)), suspects.join(rescored, [*QUOTE_KEY], "left_anti")])
-    revalued = valuation.revalued(staged(rows), run.rows(REGISTRY), run.table(FUNDAMENTALS).read())
+    rows = staged(rows)
+    revalued = valuation.revalued(rows, run.rows(REGISTRY), ticker_state.reports_for(run, rows))
     return revalued.filter("differs OR is_rescored"), unseen
 
 

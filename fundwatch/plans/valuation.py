@@ -65,6 +65,23 @@ def stale_tickers(relinked: DataFrame, registry: DataFrame, changed_reports: Dat
     return first_per_key(causes, ["ticker"], [F.asc_nulls_first("since")])
 
 
+def quoted_classes(quotes: DataFrame, registry: DataFrame) -> DataFrame:
+    """(class_cnpj, since) for the classes that the quotes belong to, with the date of the first of them."""
+    tickers = quotes.groupBy("ticker").agg(F.min("trade_date").alias("since"))
+    linked = tickers.join(ticker_classes(registry, "class_cnpj"), "ticker")
+    return linked.groupBy("class_cnpj").agg(F.min("since").alias("since"))
+
+
+def report_timeline(recent: DataFrame, classes: DataFrame, kept_rows: int) -> DataFrame:
+    """The `recent` reports of the `quoted_classes`, of which each has `kept_rows` unless that is all.
+
+    A row says whether valuing its class's quotes `reaches_back` beyond them.
+    """
+    whole = Window.partitionBy("class_cnpj")
+    has_older, all_later = F.count("*").over(whole) >= kept_rows, F.min("reference_date").over(whole) > F.col("since")
+    return recent.join(classes, "class_cnpj").withColumn("reaches_back", has_older & all_later)
+
+
 def revalued(indicators: DataFrame, registry: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """The rows with a fresh valuation, and with whether it `differs` from the one that they had."""
     tickers = registry.join(indicators.select("ticker").distinct(), "ticker", "left_semi")

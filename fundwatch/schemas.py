@@ -236,6 +236,12 @@ INDICATORS = TableSpec(
 RECENT_QUOTES = TableSpec(
     "recent_quotes", {**QUOTE_KEY, **ACTIVITY, "quotes_version": "bigint"}, key=(*QUOTE_KEY, "quotes_version")
 )
+VALUING_FIGURES = {name: REPORT_FIGURES[name] for name in ("nav_per_share", "dividend_yield", "holders")}
+RECENT_REPORTS = TableSpec(
+    "recent_reports",
+    {**REPORT_KEY, **VALUING_FIGURES, "fundamentals_version": "bigint"},
+    key=(*REPORT_KEY, "fundamentals_version"),
+)
 MARKET_SCORES = TableSpec(
     "market_scores",
     QUOTE_KEY | ACTIVITY | MARKET_MEASURES | SCORE,

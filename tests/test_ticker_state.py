@@ -1,5 +1,6 @@
 """Indicators are updated from each ticker's last quotes, and still end where a full rebuild would."""
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -10,14 +11,15 @@ from fundwatch.jobs.indicators import all_indicators, update_indicators
 from fundwatch.jobs.loading import load_rows
 from fundwatch.jobs.registry import assign_tickers
 from fundwatch.jobs.run import Run
-from fundwatch.schemas import INDICATORS, QUOTES, RECENT_QUOTES
+from fundwatch.schemas import FUNDAMENTALS, INDICATORS, QUOTES, RECENT_QUOTES, RECENT_REPORTS
 from fundwatch.settings import Scoring
 from tests.support.builders import day, frame, quote, response, stored_class, stored_report, write_inputs
 from tests.support.compare import tuples
 from tests.support.faults import Crash, crash_before_publishing, unreadable
 from tests.support.runs import files_before, files_of, periods
 
-CNPJ = "1" * 14
+CNPJ, OTHER_CNPJ = "1" * 14, "2" * 14
+TWO_CLASSES = [stored_class(1, class_cnpj=CNPJ, ticker="A"), stored_class(2, class_cnpj=OTHER_CNPJ, ticker="B")]
 
 
 def deliver(run, file_id, quotes):
@@ -25,6 +27,17 @@ def deliver(run, file_id, quotes):
     load_rows(run, QUOTES, rows.withColumns(dict.fromkeys(QUOTES.origin, F.lit(file_id).cast("long"))))
 
 
+def report(cnpj, month, nav):
+    """The report of a month, counted from 1 for January 2025."""
+    years, index = divmod(month - 1, 12)
+    return stored_report(cnpj, date(2025 + years, index + 1, 1), nav_per_share=nav)
+
+
+def file_reports(run, file_id, reports):
+    rows = frame(run.spark, "stored_fundamentals", reports)
+    load_rows(run, FUNDAMENTALS, rows.withColumn("file_id", F.lit(file_id).cast("long")))
+
+
 def assert_as_rebuilt(run):
     assert tuples(run.rows(INDICATORS)) == tuples(all_indicators(run))
 
@@ -53,6 +66,39 @@ def test_new_thin_and_lately_corrected_tickers_open_no_old_file(spark, tmp_path)
     assert tuples(added, "ticker", "trade_date") == sorted((row["ticker"], row["trade_date"]) for row in today)
 
 
+def test_a_day_is_valued_without_old_report_files_even_if_a_class_has_stopped_filing(spark, tmp_path):
+    run = Run(spark, write_inputs(tmp_path / "in", stored_registry=TWO_CLASSES), tmp_path)
+    file_reports(run, 1, [report(CNPJ, month, 50.0 + month) for month in range(-20, 4)] + [report(OTHER_CNPJ, -30, 9.0)])
+    deliver(run, 1, [quote(ticker, n, 100) for ticker in "AB" for n in (80, 99)])
+    update_indicators(run)
+
+    state = files_of(run, RECENT_REPORTS)
+    with unreadable(files_before(run, 202504, FUNDAMENTALS)):
+        file_reports(run, 2, [report(CNPJ, 4, 45.0)])
+        deliver(run, 2, [quote("A", 80, 106), quote("A", 100, 90), quote("B", 100, 90)])
+        update_indicators(run)
+    valued = tuples(run.rows(INDICATORS).filter("close != 100"), "ticker", "trade_date", "price_to_book")
+    assert valued == [("A", day(80), 2.0), ("A", day(100), 2.0), ("B", day(100), 10.0)]
+    assert_as_rebuilt(run)
+    assert tuples(spark.read.parquet(*files_of(run, RECENT_REPORTS) - state), "nav_per_share") == [(45.0,)]
+
+
+def test_quotes_older_than_the_kept_reports_are_valued_from_the_table_also_after_a_stop(spark, tmp_path):
+    run = Run(spark, write_inputs(tmp_path / "in", stored_registry=TWO_CLASSES), tmp_path)
+    with_gap = [report(OTHER_CNPJ, month, 70.0 + month) for month in (-40, -1, 0, 1, 2, 3)]
+    file_reports(run, 1, [report(CNPJ, month, 50.0 + month) for month in range(-12, 4)] + with_gap)
+    deliver(run, 1, [quote(ticker, n, 100) for ticker in "AB" for n in range(-400, 100, 25)])
+    update_indicators(run)
+
+    file_reports(run, 2, [report(CNPJ, -6, None), report(CNPJ, 3, 1.0)])
+    deliver(run, 2, [quote("B", -200, 60)])
+    with crash_before_publishing(INDICATORS), pytest.raises(Crash):
+        update_indicators(run)
+    update_indicators(run)
+    assert tuples(run.rows(INDICATORS).filter("close = 60"), "price_to_book") == [(2.0,)]
+    assert_as_rebuilt(run)
+
+
 def test_any_changes_and_stops_end_as_a_rebuild_and_the_state_stays_small(spark, folders, tmp_path):
     run, chance = Run(spark, folders["empty"], tmp_path, scoring=Scoring(window_rows=3)), Random(2)
     for file_id, stop_at in enumerate([None, RECENT_QUOTES, INDICATORS, None, None], 1):

@@ -65,10 +65,12 @@ def sync_registry(run: Run, classes: DataFrame | None = None) -> None:
     if applied := list(snapshots.standing(entries).values()):
         dates = [entry.snapshot_date for entry in applied]
         accepted = run.stamped(registry.accepted_classes(arrived, run.inputs[FUND_SNAPSHOTS], dates), REGISTRY)
-        if _follow_on(run, ledger, applied):
+        if not _stands_as_entered(run, ledger):
+            _apply_anew(run, accepted, ledger, applied, since=date.min)
+        elif dates[0] > max(snapshots.standing(ledger), default=date.min):
             _apply_in_order(run, accepted, applied)
         else:
-            _apply_anew(run, accepted, ledger, applied)
+            _apply_anew(run, accepted, ledger, applied, since=dates[0])
     else:
         run.table(REGISTRY_CHANGES).create()
         run.table(REGISTRY).create()
@@ -157,12 +159,12 @@ def _keep_starting_state(run: Run) -> date:
     return date.fromisoformat(start.progress)
 
 
-def _follow_on(run: Run, ledger: list[Arrival], applied: list[Arrival]) -> bool:
-    """Whether the snapshots are newer than all before them, and no stopped run has left a table ahead of the ledger."""
+def _stands_as_entered(run: Run, ledger: list[Arrival]) -> bool:
+    """Whether the tables are those of the ledger's last arrival, and no stopped run has left one ahead of it."""
     earlier = snapshots.standing(ledger)
     last_reading = max(earlier.values()).reading if earlier else None
     readings = {run.table(spec).marks.get("reading") for spec in (CHANGE_HISTORY, REGISTRY_CHANGES, REGISTRY)}
-    return readings == {last_reading} and applied[0].snapshot_date > max(earlier, default=date.min)
+    return readings == {last_reading}
 
 
 def _apply_in_order(run: Run, accepted: DataFrame, applied: list[Arrival]) -> None:
@@ -181,25 +183,30 @@ def _apply_in_order(run: Run, accepted: DataFrame, applied: list[Arrival]) -> No
     )
 
 
-def _apply_anew(run: Run, accepted: DataFrame, ledger: list[Arrival], applied: list[Arrival]) -> None:
-    """Derive the registry and its log again from the starting state and all snapshots that now stand."""
+def _apply_anew(run: Run, accepted: DataFrame, ledger: list[Arrival], applied: list[Arrival], since: date) -> None:
+    """Take the registry and its log back to before a day, and replay the snapshots that now stand from that day on."""
     arrival, marks = applied[-1].arrival, {"reading": applied[-1].reading}
-    _keep_classes(run, accepted, applied[-1].reading)
-    start, standing = run.table(REGISTRY_START), snapshots.standing([*ledger, *applied])
-    timeline = staged(registry.transitions(start.read(), snapshots.classes_of(run, standing)))
+    before, _ = concurrently(
+        run.spark,
+        lambda: snapshots.registry_before(run, snapshots.standing(ledger), since),
+        lambda: _keep_classes(run, accepted, applied[-1].reading),
+    )
+    standing = snapshots.standing(entry for entry in [*ledger, *applied] if entry.snapshot_date >= since)
+    timeline = staged(registry.transitions(before, snapshots.classes_of(run, standing)))
+    run.report(replayed_snapshots=sorted(standing))
 
     def revise_log() -> None:
         history, log = run.table(CHANGE_HISTORY), run.table(REGISTRY_CHANGES)
         entries = run.stamped(registry.change_log(timeline), REGISTRY_CHANGES)
         counts = Metrics(retracted_changes=F.count_if(F.col("retracted_in") == arrival))
-        history.replace(counts.watch(class_history.revised(history.read(), entries, arrival)), progress=marks)
+        history.replace(counts.watch(class_history.revised(history.read(), entries, arrival, since)), progress=marks)
         run.report(**counts.result())
-        inherited = log.read().filter(F.col("snapshot_date") <= F.lit(start.progress).cast("date"))
+        inherited = log.read().filter(F.col("snapshot_date") <= F.lit(run.table(REGISTRY_START).progress).cast("date"))
         own = history.read().filter(F.isnull("retracted_in")).select(*inherited.columns)
         log.replace(inherited.union(own), progress=marks)
 
     def rebuild_registry() -> None:
-        rebuilt = class_history.registry_after(start.read(), timeline, max(standing))
+        rebuilt = class_history.registry_after(before, timeline, max(standing))
         _replace_registry(run, class_history.carried_over(rebuilt, run.table(REGISTRY).read()), marks)
 
     def report() -> None:

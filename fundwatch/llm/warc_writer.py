@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundwatch.llm.corpus import sift
 from fundwatch.llm.groups import group_totals, salted
 from fundwatch.sources.filesystem import FileSystem
 from fundwatch.sources.scratch import staged
@@ -52,9 +53,7 @@ def write_packages(
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    rows = salted(rows.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")}), "page_id")
-    totals = group_totals(rows.filter(F.col("size") >= min_revisit_bytes), ["digest"], "page_id")
-    marked = rows.join(staged(totals.filter("group_size > 1")), ["digest", "salt"], "left")
+    marked = with_first_copy(rows, min_revisit_bytes)
 
     revisits = F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id"))
     stored = F.when(revisits.isNull(), F.col("payload"))
@@ -65,6 +64,19 @@ def write_packages(
     return read_manifest(pages.sparkSession, folder)
 
 
+def with_first_copy(rows: DataFrame, min_bytes: int) -> DataFrame:
+    """Each row with its payload's `digest` and `size`, and the least page_id as `first_id` if others have it too.
+
+    Payloads of fewer bytes have no copies. Only those that may have one are shuffled; the others pass straight on.
+    """
+    traits = {"digest": F.sha2("payload", 256), "hash": F.xxhash64("payload"), "size": F.length("payload")}
+    rows = salted(rows.withColumns(traits), "page_id")
+    totals = group_totals(rows.filter(F.col("size") >= min_bytes), ["digest", "hash"], "page_id")
+    copies = staged(totals.filter("group_size > 1"))
+    suspects = sift(rows, copies).join(copies.drop("hash"), ["digest", "salt"], "left")
+    return suspects.unionByName(sift(rows, copies, "left_anti"), allowMissingColumns=True)
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """(path, n_records) for the packages in a folder. It names none that a failed or duplicate task left behind."""
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")

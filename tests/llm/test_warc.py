@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from fundwatch.llm.warc_reader import locate_records, read_records, resolve_revisits
-from fundwatch.llm.warc_writer import write_packages
+from fundwatch.llm.warc_writer import with_first_copy, write_packages
 from fundwatch.llm.zip_directory import ArchiveError, data_offset, read_directory, stream_member
 from fundwatch.sources.scratch import staged
 from tests.llm.corpora import odd_rows, with_clashing_columns
@@ -116,6 +116,16 @@ def test_pages_come_back_whole_and_copies_are_stored_once(spark, tmp_path):
     assert tuples(one_page, "payload") == [(b"one",)]
 
 
+def test_only_payloads_with_copies_leave_their_partition(spark, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    payload = "CAST(CAST(IF(id % 3 = 1, -1, id) AS string) AS binary) AS payload"
+    marked = with_first_copy(spark.range(0, 300, numPartitions=3).selectExpr("id AS page_id", payload), min_bytes=1)
+    found = marked.selectExpr("page_id", "first_id", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == [(number, 1 if number % 3 == 1 else None) for number in range(300)]
+    places = {(row.page_id // 100, row.task) for row in found if row.first_id is None}
+    assert len(places) == len({task for _, task in places}) == 3
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     packages = write_packages(spark.createDataFrame([], PAGES), str(tmp_path / "crawl"))
     assert read_records(locate_records(packages)).collect() == []

@@ -9,6 +9,7 @@ of its bytes as soon as every two neighbours are the encoding of theirs.
 """
 
 import base64
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
@@ -27,6 +28,19 @@ from fundwatch.llm.token_cache import LOOKUP_BYTES, TOKEN_IDS, TokenCache
 
 # The split pattern of the GPT-2 family of vocabularies. Merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters, then the numbers, that Unicode has assigned since version 16, by whose tables tiktoken splits.
+_NEWER_CHARACTERS = re.compile(
+    r"[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DF1\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2\U00016FF3"
+    r"\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4\U0001E6E5"
+    r"\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E"
+    r"\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+    r"\U00011DE0-\U00011DE9\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016FF4-\U00016FF6]"
+)
+_SPLIT = regex.compile(SPLIT_PATTERN)
 PIECE_BYTES = 64
 _SEAM_TOKENS = 4
 _ROWS_PER_QUERY = 200_000
@@ -100,6 +114,13 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     return _run(texts, ranks_path, partial(_encode_task, True), "doc_id long, ids array<int>, decoded binary")
 
 
+def split(text: str) -> list[str]:
+    """The matches of the split pattern. Characters that are newer than tiktoken's tables count as punctuation."""
+    if text.isascii() or not _NEWER_CHARACTERS.search(text):
+        return _SPLIT.findall(text)
+    return [text[match.start() : match.end()] for match in _SPLIT.finditer(_NEWER_CHARACTERS.sub("?", text))]
+
+
 class Codec:
     """One worker's database with the vocabulary and the merge table. It writes no files."""
 
@@ -107,7 +128,6 @@ class Codec:
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._phrases = TokenCache(self._encode_phrases, _CACHE_BYTES)
         self._words = TokenCache(self._encode_words, _CACHE_BYTES)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -133,7 +153,7 @@ class Codec:
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.Array:
         """The ids of stretches between white space, each of which is one or more matches of the split pattern."""
-        matches = [self._split(phrase.decode(errors="surrogateescape")) for phrase in byte_strings(phrases)]
+        matches = [split(phrase.decode(errors="surrogateescape")) for phrase in byte_strings(phrases)]
         words = [word.encode(errors="surrogateescape") for word in chain.from_iterable(matches)]
         return self._words.encode_runs(pa.array(words, pa.large_binary()), offsets_of(list(map(len, matches))))
 

@@ -89,3 +89,18 @@ def test_unknown_ids_decode_to_null(spark, ranks):
 
 def test_no_rows_give_no_rows(spark):
     assert byte_bpe.round_trip(corpus(spark, []), tokenizer_file(RANKS)).collect() == []
+
+
+@pytest.mark.parametrize(("kind", "member"), [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_every_code_point_is_a_letter_or_number_exactly_if_it_is_one_to_tiktoken(kind, member):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    picker = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    expected = bytes(picker.encode_ordinary(everything)).decode()
+    matches = byte_bpe.split("".join(f"\n{member}{character}" for character in everything))
+    assert "".join(match[1:] for match in matches if match[0] == member) == expected
+
+
+def test_very_new_letters_are_encoded_as_tiktoken_does(codec, library):
+    texts = ["࢏'s", "x\U000323b0\U000323b1y '౜'re", "1\U00011de02."]
+    assert codec.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]

@@ -1,6 +1,7 @@
 """Run one corpus query: `python -m fundwatch.llm QUERY --input FOLDER [--save FOLDER]`."""
 
 import argparse
+import inspect
 
 from fundwatch.llm import queries
 from fundwatch.session import build_session
@@ -30,9 +31,11 @@ def main() -> None:
         command = commands.add_parser(query.__name__, help=query.__doc__.splitlines()[0], description=query.__doc__)
         command.add_argument("--input", required=True, help="folder of the corpus tables")
         command.add_argument("--save", help="write the whole result as Parquet to this new folder")
-        command.set_defaults(query=query)
+        if "model_file" in inspect.signature(query).parameters:
+            command.add_argument("--model", help="JSON file of the model: used if it exists, else learnt and saved")
+        command.set_defaults(query=query, model=None)
     options = parser.parse_args()
-    result = options.query(build_session(), options.input)
+    result = options.query(build_session(), options.input, **({"model_file": options.model} if options.model else {}))
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -5,8 +5,9 @@ then order its sides that way, and fences everything below them off at their mid
 their sum, is monotonic in that feature.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -35,15 +36,53 @@ class Forest:
     feature: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
+    feature_names: tuple[str, ...] = ()
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """How likely each row is of class 1. All rows descend all trees together, a level at a time."""
+        """How likely each row is of class 1."""
+        *_, leaves = self._descent(features)
+        return _logistic(self.bias + self.value[leaves].sum(axis=1))
+
+    def shortfalls(self, features: np.ndarray) -> np.ndarray:
+        """By row and feature, the log-odds that a row loses against one that reaches the best leaf of every tree.
+
+        Where a split turns a row away from the best leaf still within its reach, the loss goes to the split's feature.
+        """
+        best, lost, rows = self._best_within_reach(), np.zeros(features.shape), np.arange(len(features))[:, None]
+        for nodes, children in pairwise(self._descent(features)):
+            np.add.at(lost, (rows, self.feature[nodes]), best[nodes] - best[children])
+        return lost
+
+    def as_record(self) -> dict:
+        """The forest in JSON's types. A node without a split has a null threshold."""
+        thresholds = np.where(np.isinf(self.threshold), None, self.threshold)
+        nodes = {"feature": self.feature.tolist(), "threshold": thresholds.tolist(), "value": self.value.tolist()}
+        return {"bias": self.bias, "depth": self.depth, "feature_names": self.feature_names} | nodes
+
+    @classmethod
+    def from_record(cls, record: dict) -> "Forest":
+        """The forest that `as_record` stated, which gives the very same scores."""
+        thresholds = np.nan_to_num(np.array(record["threshold"], float), nan=np.inf)
+        nodes = np.array(record["feature"], np.intp), thresholds, np.array(record["value"], float)
+        return cls(record["bias"], record["depth"], *nodes, tuple(record["feature_names"]))
+
+    def _descent(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """The nodes by row and tree, level by level. All rows descend all trees together."""
         roots = np.arange(0, len(self.value), (2 << self.depth) - 1)
         nodes = np.tile(roots, (len(features), 1))
+        yield nodes
         for _ in range(self.depth):
             goes_right = np.take_along_axis(features, self.feature[nodes], axis=1) > self.threshold[nodes]
             nodes = 2 * nodes - roots + 1 + goes_right
-        return _logistic(self.bias + self.value[nodes].sum(axis=1))
+            yield nodes
+
+    def _best_within_reach(self) -> np.ndarray:
+        size = (2 << self.depth) - 1
+        best, is_split = self.value.reshape(-1, size).copy(), np.isfinite(self.threshold).reshape(-1, size)
+        for node in reversed(range(size // 2)):
+            left, right = best[:, 2 * node + 1], best[:, 2 * node + 2]
+            best[:, node] = np.where(is_split[:, node], np.maximum(left, right), left)
+        return best.ravel()
 
 
 def grow(

@@ -5,7 +5,7 @@ mixture that no label covers. The forest is a few small arrays, so scoring is on
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -82,12 +82,16 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
 
     statistics = Statistics(*(sample[name].to_numpy() for name in Statistics._fields))
     directions = [training.directions.get(name, 0) for name in FEATURES]
-    return grow(features_of(statistics), sample["label"].to_numpy(), directions, training.boosting)
+    forest = grow(features_of(statistics), sample["label"].to_numpy(), directions, training.boosting)
+    return replace(forest, feature_names=tuple(FEATURES))
 
 
 def assess(docs: DataFrame, forest: Forest, rules: Rules = Rules()) -> DataFrame:
     """Every row with the `Statistics` of its text, the forest's `score`, `base_failed` by the rules, and `kept`.
 
+    A row that is not kept has a `reason`: "too_short" or "too_repetitive" by the rules, else the one of the `FEATURES`
+    that cost it the most in the trees, or "low_score" if none cost it anything.
+
     A null or empty text has no words, so it fails. Each row is judged alone, repeated or not, and other columns pass
     through unless they bear one of the new names. A task needs some thirty times its longest text in memory.
     """
@@ -106,10 +110,18 @@ def features_of(statistics: Statistics) -> np.ndarray:
 
 
 def _verdict(forest: Forest, rules: Rules) -> dict[str, Column]:
-    found = text_udf(partial(_scored_counts, forest), f"{_COUNTS}, score double")(F.make_valid_utf8(whole_text()))
+    if forest.feature_names not in ((), tuple(FEATURES)):
+        raise ValueError(f"the forest was grown on other features: {', '.join(forest.feature_names)}")
+    scoring = text_udf(partial(_scored_counts, forest, rules.min_score), f"{_COUNTS}, score double, weakest string")
+    found = scoring(F.make_valid_utf8(whole_text()))
     words, repeated = found["n_words"], found["n_repeat_words"]
-    failed = (words < rules.min_words) | (100 * repeated > rules.max_repeated_pct * words)
-    verdict = {"base_failed": failed, "kept": ~failed & (found["score"] >= rules.min_score)}
+    is_short, is_repetitive = words < rules.min_words, 100 * repeated > rules.max_repeated_pct * words
+    reason = (
+        F.when(is_short, "too_short")
+        .when(is_repetitive, "too_repetitive")
+        .when(found["score"] < rules.min_score, F.coalesce(found["weakest"], F.lit("low_score")))
+    )
+    verdict = {"base_failed": is_short | is_repetitive, "kept": reason.isNull(), "reason": reason}
     return {name: found[name] for name in (*Statistics._fields, "score")} | verdict
 
 
@@ -117,7 +129,10 @@ def _counts(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(describe(texts), Statistics._fields)
 
 
-def _scored_counts(forest: Forest, texts: pa.Array) -> pa.Array:
+def _scored_counts(forest: Forest, min_score: float, texts: pa.Array) -> pa.Array:
     statistics = describe(texts)
-    scores = forest.probabilities(features_of(statistics))
-    return pa.StructArray.from_arrays([*statistics, scores], [*Statistics._fields, "score"])
+    features = features_of(statistics)
+    scores, lost = forest.probabilities(features), np.zeros(features.shape)
+    lost[scores < min_score] = forest.shortfalls(features[scores < min_score])
+    weakest = pa.array(list(FEATURES)).take(pa.array(lost.argmax(axis=1), mask=~lost.any(axis=1)))
+    return pa.StructArray.from_arrays([*statistics, scores, weakest], [*Statistics._fields, "score", "weakest"])

@@ -8,6 +8,7 @@ from fundwatch.llm import (
     exact_dedup,
     licences,
     line_dedup,
+    model_files,
     neighbours,
     packing,
     quality,
@@ -19,6 +20,7 @@ from fundwatch.llm import (
     warc_reader,
     warc_writer,
 )
+from fundwatch.llm.boosted_trees import Forest
 from fundwatch.llm.corpus import doc_id, read_table
 from fundwatch.llm.token_cache import tokenizer_file
 from fundwatch.operators.joins import lookup
@@ -122,10 +124,14 @@ def word_forms(spark: SparkSession, input_dir: str) -> DataFrame:
     return spelling.group_variants(runs)
 
 
-def compressed_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each finite vector of `embeddings` as a code of four bytes, with its squared error and that of its label."""
+def compressed_vectors(spark: SparkSession, input_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each finite vector of `embeddings` as a code of four bytes, with its squared error and that of its label.
+
+    Codes can only be decoded with their codebooks. A model file keeps those, and is used as it is if it exists.
+    """
     vectors = read_table(spark, input_dir, "embeddings").select("vec_id", "embedding", "label")
-    books = vector_codes.fit(vectors)
+    from_record = vector_codes.Codebooks.from_record
+    books = model_files.load_or_fit(spark, from_record, model_file, lambda: vector_codes.fit(vectors))
     # Inside a struct, null labels are equal.
     key = F.struct("label").alias("key")
     coded = staged(vector_codes.encode(vectors, books).select("vec_id", "code", "error", key))
@@ -135,12 +141,19 @@ def compressed_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     return lookup(coded, totals, ["key"]).select("vec_id", code, "error", "label_error", digest)
 
 
-def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's counts, and whether it passes the rules and the trees learnt from four fifths of `labels`."""
+def quality_verdicts(spark: SparkSession, input_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each document's counts, whether it passes the rules and the trees, and if not, why.
+
+    The trees are learnt from four fifths of `labels`. A model file keeps them, and no labels are read if it exists.
+    """
+
+    def fit() -> Forest:
+        return quality.fit(docs, _training_labels(spark, input_dir, "quality"))
+
     docs = _documents(spark, input_dir)
-    judged = quality.assess(docs, quality.fit(docs, _training_labels(spark, input_dir, "quality")))
+    judged = quality.assess(docs, model_files.load_or_fit(spark, Forest.from_record, model_file, fit))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "score", _held_out().alias("held_out"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "score", _held_out().alias("held_out"), "reason")
 
 
 def toxicity_model(spark: SparkSession, input_dir: str) -> toxicity.Model:

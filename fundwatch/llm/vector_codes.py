@@ -58,6 +58,19 @@ class Codebooks:
         """The hexadecimal SHA-256 of all components in decimal, joined by commas, which ties codes to their books."""
         return sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def as_record(self) -> dict:
+        """The codebooks in JSON's types, with their digest."""
+        layout = {"shape": self.entries.shape, "fraction_bits": self.fraction_bits, "sha256": self.digest()}
+        return layout | {"components": self.entries.ravel().tolist()}
+
+    @classmethod
+    def from_record(cls, record: dict) -> "Codebooks":
+        """The codebooks that `as_record` stated. Components that do not match its digest are an error."""
+        books = cls(_narrowed(np.array(record["components"], object).reshape(record["shape"])), record["fraction_bits"])
+        if books.digest() != record["sha256"]:
+            raise ValueError("the codebooks do not match their digest")
+        return books
+
 
 def is_finite(vector: Column) -> Column:
     """Whether there is a vector, and none of its components is null, NaN or infinite. Never null."""
@@ -157,7 +170,11 @@ def _improved(books: Codebooks, vectors: DataFrame) -> Codebooks:
         totals.flat[cell] += int(value) << (limb * _LIMB_BITS)
     sums, counts = totals[..., :-1], totals[..., -1:]
     moved = np.where(counts > 0, sums // np.maximum(counts, 1), books.entries)
-    return Codebooks(moved.astype(np.int64) if np.abs(moved).max() < _MACHINE_INTEGERS else moved, books.fraction_bits)
+    return Codebooks(_narrowed(moved), books.fraction_bits)
+
+
+def _narrowed(integers: np.ndarray) -> np.ndarray:
+    return integers.astype(np.int64) if np.abs(integers).max(initial=0) < _MACHINE_INTEGERS else integers
 
 
 def _empty_totals(books: Codebooks, kind: type) -> np.ndarray:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fundwatch.llm import quality, queries
-from fundwatch.llm.boosted_trees import Boosting, grow
+from fundwatch.llm.boosted_trees import Boosting, Forest, grow
 from fundwatch.llm.corpus import read_table
 from fundwatch.llm.text_statistics import Statistics, describe
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
@@ -109,6 +109,39 @@ def test_the_flat_arrays_score_as_walking_each_tree_does(wavy):
     assert forest.probabilities(features[:50]) == pytest.approx(1 / (1 + np.exp(-np.array(margins))))
 
 
+def test_shortfalls_are_those_of_walking_each_tree_and_explain_the_whole_score(wavy):
+    features, _, forest = wavy
+    size, expected = 2 ** (forest.depth + 1) - 1, np.zeros((20, 3))
+
+    def best(root, node):
+        if node >= size // 2:
+            return forest.value[root + node]
+        return max(best(root, 2 * node + side) for side in ((1, 2) if forest.threshold[root + node] < np.inf else (1,)))
+
+    for row, lost in zip(features, expected):
+        for root in range(0, 30 * size, size):
+            node = 0
+            while node < size // 2:
+                feature = forest.feature[root + node]
+                child = 2 * node + 1 + (row[feature] > forest.threshold[root + node])
+                lost[feature] += best(root, node) - best(root, child)
+                node = child
+    assert forest.shortfalls(features[:20]) == pytest.approx(expected)
+    margins = forest.bias + sum(best(root, 0) for root in range(0, 30 * size, size)) - expected.sum(axis=1)
+    assert forest.probabilities(features[:20]) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def test_a_dropped_text_has_the_rule_or_the_feature_that_cost_it_most_as_its_reason(spark):
+    digits, capitals = (list(quality.FEATURES).index(name) for name in ("digits", "capitals"))
+    nodes = [digits, 0, 0, capitals, 0, 0], [0.2, 0, 0, 0.2, 0, 0], [0.0, 1, -3, 0, 1, -5]
+    good, numbers = prose(1, 80), " ".join(map(str, range(10_000, 10_080)))
+    texts = [good, None, "the same again " * 40, numbers, good.upper(), f"{good.upper()} {numbers}"]
+    docs = corpus(spark, list(enumerate(texts))).selectExpr("*", "'own' AS reason")
+    judged = quality.assess(docs, Forest(0.0, 1, *map(np.array, nodes)))
+    reasons = [None, "too_short", "too_repetitive", "digits", "capitals", "capitals"]
+    assert tuples(judged, "doc_id", "reason", "kept") == [(n, why, why is None) for n, why in enumerate(reasons)]
+
+
 def test_held_out_documents_are_judged_well(spark, folders):
     verdicts = queries.quality_verdicts(spark, folders["large"])
     assert "Exchange" not in verdicts._jdf.queryExecution().executedPlan().toString()

@@ -68,7 +68,8 @@ def test_new_thin_and_lately_corrected_tickers_open_no_old_file(spark, tmp_path)
 
 def test_a_day_is_valued_without_old_report_files_even_if_a_class_has_stopped_filing(spark, tmp_path):
     run = Run(spark, write_inputs(tmp_path / "in", stored_registry=TWO_CLASSES), tmp_path)
-    file_reports(run, 1, [report(CNPJ, month, 50.0 + month) for month in range(-20, 4)] + [report(OTHER_CNPJ, -30, 9.0)])
+    every_month = [report(CNPJ, month, 50.0 + month) for month in range(-20, 4)]
+    file_reports(run, 1, [*every_month, report(OTHER_CNPJ, -30, 9.0)])
     deliver(run, 1, [quote(ticker, n, 100) for ticker in "AB" for n in (80, 99)])
     update_indicators(run)
 

@@ -22,6 +22,8 @@ REGULATOR_CSV, HANDOFF_CSV = Dialect(";", LATIN_1), Dialect(",", "utf-8")
 HANDOFF_ROWS_PER_FILE = 1_000_000
 RANGE_BYTES = 16 << 20
 _DELIVERY = "delivery"
+# On a local disk, Hadoop would put a hidden checksum beside each file, and refuse the file once someone has edited it.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _RANGES_PER_TASK = 64
 
 
@@ -34,7 +36,7 @@ def write_handoff(df: DataFrame, folder: str, delivery: str | None = None, null_
     rows = df.withColumn(_DELIVERY, F.col(delivery)).hint("rebalance", _DELIVERY) if delivery else df
     writer = rows.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0]).write
     writer = writer.partitionBy(_DELIVERY) if delivery else writer
-    writer.option("maxRecordsPerFile", HANDOFF_ROWS_PER_FILE).csv(
+    writer.options(maxRecordsPerFile=HANDOFF_ROWS_PER_FILE, **_WITHOUT_CHECKSUMS).csv(
         folder,
         header=True,
         escape='"',

@@ -113,6 +113,14 @@ def test_handoff_files_keep_awkward_text(spark, tmp_path):
         read_handoff(spark, folder, {"id": "int", "cnpj": "string"})
 
 
+def test_spark_still_reads_a_handoff_file_that_was_edited_in_place(spark, tmp_path):
+    folder = tmp_path / "csv"
+    write_handoff(spark.range(1).selectExpr("7 AS file_id", "'wrong' AS text"), str(folder), delivery="file_id")
+    (path,) = folder.rglob("*.csv")
+    path.write_bytes(path.read_bytes().replace(b"wrong", b"right"))
+    assert tuples(read_handoff(spark, str(folder), {"text": "string"})) == [("right",)]
+
+
 def test_regulator_files_are_latin_1_with_quoted_fields(spark, tmp_path):
     path = tmp_path / "cad_fi.csv"
     path.write_bytes('CNPJ_FUNDO;DENOM_SOCIAL\r\n007;"AÇÃO; ""A""\nB"\r\nN/A;\r\n'.encode("latin-1"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.jobs import ticker_state
 from fundwatch.jobs.run import Run, concurrently, step
+from fundwatch.jobs.summaries import monthly_summaries
 from fundwatch.operators.gates import enforce_counts
 from fundwatch.operators.merge import upsert
 from fundwatch.operators.metrics import Metrics
@@ -27,10 +28,12 @@ from fundwatch.schemas import (
     TableSpec,
 )
 from fundwatch.sources import journal
-from fundwatch.sources.scratch import staged, staged_with
+from fundwatch.sources.scratch import staged, staged_keys, staged_with
 from fundwatch.sources.tables import empty_frame, month_number
 
 _SOURCES = (QUOTES, REGISTRY, FUNDAMENTALS)
+# Fewer rows than these, or a smaller share of the table, are always merged in. This affects cost, never a figure.
+_MANY_ROWS, _LARGE_SHARE = 20_000, 0.02
 
 
 def all_indicators(run: Run) -> DataFrame:
@@ -78,7 +81,7 @@ def update_indicators(run: Run) -> None:
 
     The table remembers the versions of the quotes, the registry and the fundamentals that it was computed from,
     and joins the keys that their loads have noted since, so it catches up after a stop too. If some change was
-    not noted, or the score settings are others, all history is computed.
+    not noted, the score settings are others, or many rows all over the history are affected, all of it is computed.
     """
     for spec in _SOURCES:
         run.table(spec).create()
@@ -86,16 +89,15 @@ def update_indicators(run: Run) -> None:
     if before == now:
         run.report(rows_written=0)
         return
-    affected = _affected_rows(run, before, now)
-    if affected is None:
+    rows, unseen = _affected_rows(run, before, now)
+    if rows is None:
         concurrently(
             run.spark,
             lambda: _replace_indicators(run, all_indicators(run), now),
-            lambda: ticker_state.recent_quotes(run).advance(None),
+            lambda: ticker_state.recent_quotes(run).advance(unseen),
             lambda: ticker_state.recent_reports(run).advance(None),
         )
     else:
-        rows, unseen = affected
         _upsert_indicators(run, rows, now)
         ticker_state.recent_quotes(run).advance(unseen)
 
@@ -137,19 +139,24 @@ def _versions(run: Run, *specs: TableSpec) -> dict[str, int]:
     return {spec.name: run.table(spec).version for spec in specs}
 
 
-def _affected_rows(run: Run, before: dict, now: dict) -> tuple[DataFrame, DataFrame] | None:
-    """The indicator rows that differ from those of the basis `before`, and the quotes that the ticker state lacks."""
+def _affected_rows(run: Run, before: dict, now: dict) -> tuple[DataFrame | None, DataFrame | None]:
+    """The indicator rows that differ from those of the basis `before`, and the quotes that the ticker state lacks.
+
+    Either is None if it is to be made afresh from all history.
+    """
     state = ticker_state.recent_quotes(run)
     if before.get("scoring") != now["scoring"] or state.version is None or state.version > before[QUOTES.name]:
-        return None
+        return None, None
     relinked = journal.changes_since(run.table(REGISTRY), before[REGISTRY.name], {"ticker": "string"})
     reports = journal.changes_since(run.table(FUNDAMENTALS), before[FUNDAMENTALS.name], REPORT_KEY | CORRECTED_FIELDS)
     if relinked is None or reports is None or (unseen := state.unseen()) is None:
-        return None
-    rescored, suspects, _ = concurrently(
+        return None, None
+    suspects = _suspect_valuations(run, relinked, reports.filter(indicators.touches(VALUING_FIGURES)))
+    if _is_widespread(run, unseen.select("trade_date").union(suspects.select("trade_date"))):
+        return None, unseen
+    rescored, _ = concurrently(
         run.spark,
         lambda: staged(ticker_state.rescore(run, unseen)),
-        lambda: _suspect_valuations(run, relinked, reports.filter(indicators.touches(VALUING_FIGURES))),
         lambda: ticker_state.recent_reports(run).catch_up(),
     )
     rows = stack([rescored.withColumn("is_rescored", F.lit(True)), suspects.join(rescored, [*QUOTE_KEY], "left_anti")])
@@ -158,6 +165,19 @@ def _affected_rows(run: Run, before: dict, now: dict) -> tuple[DataFrame, DataFr
     return revalued.filter("differs OR is_rescored"), unseen
 
 
+def _is_widespread(run: Run, affected: DataFrame) -> bool:
+    """Whether the rows are many, and lie in months that hold most of the table.
+
+    Merging them would shuffle and rewrite those months' wide rows, whereas a rebuild shuffles only narrow quotes.
+    """
+    per_month = dict(affected.groupBy(F.trunc("trade_date", "month")).count().collect())
+    if (rows := sum(per_month.values())) < _MANY_ROWS:
+        return False
+    held = dict(monthly_summaries(run, QUOTES).select("month", "row_count").collect())
+    all_rows, rewritten = sum(held.values()), sum(held.get(month, 0) for month in per_month)
+    return rows >= _LARGE_SHARE * all_rows and 2 * rewritten > all_rows
+
+
 def _suspect_valuations(run: Run, relinked: DataFrame, changed_reports: DataFrame) -> DataFrame:
     """The stored indicator rows that another class or report may value otherwise. Older files are not opened."""
     stale = valuation.stale_tickers(relinked, run.rows(REGISTRY), changed_reports)
@@ -172,7 +192,7 @@ def _suspect_valuations(run: Run, relinked: DataFrame, changed_reports: DataFram
         return empty_frame(run.spark, INDICATORS.columns)
     table = run.table(INDICATORS)
     stored = table.read() if reach["is_unbounded"] else table.read_from(reach["earliest"])
-    return stored.join(stale, "ticker").filter(since.isNull() | (F.col("trade_date") >= since))
+    return stored.join(staged_keys(stale), "ticker").filter(since.isNull() | (F.col("trade_date") >= since))
 
 
 def _upsert_indicators(run: Run, rows: DataFrame, basis: dict) -> None:

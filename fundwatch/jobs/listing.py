@@ -8,7 +8,7 @@ from fundwatch.jobs.run import Run, concurrently, once_per_run, step
 from fundwatch.operators.profiling import column_profile
 from fundwatch.plans import listing
 from fundwatch.schemas import LISTING_DETAILS, TableSpec
-from fundwatch.sources.scratch import checkpointed, staged
+from fundwatch.sources.scratch import checkpointed, staged_keys
 
 _REPORTED_COLUMNS = ("id_fnet", "trading_code", "cnpj", "segment")
 # This table has no rows. Its marks say which responses were last handed on, and in which run.
@@ -40,8 +40,8 @@ def listing_digest(run: Run) -> str:
 
 @once_per_run
 def listed_tickers(run: Run) -> DataFrame:
-    """The tickers of the current listing, staged so that joins know how many there are."""
-    return staged(listing.tickers(listing.current(run.inputs[LISTING_DETAILS], ["trading_code"])))
+    """The tickers of the current listing, staged so that lines can be held against them without a shuffle."""
+    return staged_keys(listing.tickers(listing.current(run.inputs[LISTING_DETAILS], ["trading_code"])))
 
 
 def _hand_on_listing(run: Run) -> DataFrame:

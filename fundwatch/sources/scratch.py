@@ -8,6 +8,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwatch.operators.metrics import Metrics
 from fundwatch.sources.filesystem import FileSystem, ScratchFolder
@@ -15,6 +16,8 @@ from fundwatch.sources.filesystem import FileSystem, ScratchFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Parquet options for short row groups, so that many tasks can read what a single task wrote.
 SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
+# The memory that a broadcast list of keys may take, and about what a key takes beside its text.
+_BROADCAST_BYTES, _BYTES_PER_KEY = 96 << 20, 64
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -60,6 +63,18 @@ def staged_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[st
     return staged(metrics.watch(df)), metrics.result()
 
 
+def staged_keys(df: DataFrame) -> DataFrame:
+    """A `staged` list of keys to look far wider rows up in, which is broadcast if it was measured to fit in memory.
+
+    Spark's own threshold does not weigh what shuffling the other side would cost. A longer list is left to Spark, as
+    is any list in a session that has turned broadcasts off.
+    """
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in df.columns))
+    keys, size = staged_with(df, bytes=F.sum(F.octet_length(text) + _BYTES_PER_KEY))
+    is_off = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return keys if is_off or (size["bytes"] or 0) > _BROADCAST_BYTES else F.broadcast(keys)
+
+
 def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what `compute` returns, and then free all that it staged on the way."""
     folder = _scoped_folder(spark)

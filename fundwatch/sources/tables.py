@@ -30,6 +30,8 @@ Progress = int | str | dict | Callable[[], dict] | None
 _PERIOD = "period"
 # Of the years that an update touches, only the newest few are split. A backfill of decades stays by year.
 _YEARS_SPLIT = 2
+# Every version stays on storage, so files are packed tighter than Spark's default, unless the session names a codec.
+_CODEC = "zstd"
 
 
 class _Version(NamedTuple):
@@ -225,12 +227,13 @@ class Table:
         """Write rows to a new folder, and return the folders that hold their files."""
         folder = f"data/{uuid4().hex}"
         path = f"{self.location}/{folder}"
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
         if not self.spec.dated_by:
-            self._stored(rows).write.parquet(path)
+            self._stored(rows).write.parquet(path, compression=codec)
             return [folder]
         year = F.year(self.spec.dated_by) * 100
         period = F.when(year.isin(_years(by_month)[-_YEARS_SPLIT:]), month_number(self.spec.dated_by)).otherwise(year)
-        self._stored(rows).withColumn(_PERIOD, period).write.partitionBy(_PERIOD).parquet(path)
+        self._stored(rows).withColumn(_PERIOD, period).write.partitionBy(_PERIOD).parquet(path, compression=codec)
         return self._period_folders(folder)
 
     def _period_folders(self, folder: str) -> list[str]:

@@ -41,7 +41,8 @@ def _raise_daily_alerts(run: Run, lines: DataFrame, listed: DataFrame) -> None:
     passing = staged(days.join(quotes.faulty_files(listed), "file_id", "left_anti"))
     stored, arrived = run.rows(QUOTES), listed.join(passing, "file_id")
     calendar = sorted(replay.run_calendar(days, stored, arrived).collect())
-    scored = staged(replay.scores_by_run(stored, arrived, calendar, run.scoring))
+    scored = replay.scores_by_run(stored, arrived, calendar, run.scoring)
+    scored = staged(scored.select("run", "close", *(name for name in ALERTS.columns if name in scored.columns)))
     raising = scored.filter(raises_alert())
 
     def store_alerts() -> None:

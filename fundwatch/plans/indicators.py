@@ -38,9 +38,9 @@ def activity(quotes: DataFrame) -> DataFrame:
     return quotes.selectExpr(*QUOTE_KEY, *ACTIVITY)
 
 
-def with_returns(quotes: DataFrame) -> DataFrame:
+def with_returns(quotes: DataFrame, history: WindowSpec | None = None) -> DataFrame:
     """Add the amounts in cents, the ticker's previous close, however long ago, and the return on it in percent."""
-    history = ticker_history()
+    history = history or ticker_history()
     previous = {"prev_close": F.lag("close").over(history), "prev_cents": F.lag("close_cents").over(history)}
     # Wide decimals are slow to shuffle and copy. This way they travel only if the result shows them.
     return (
@@ -52,13 +52,7 @@ def with_returns(quotes: DataFrame) -> DataFrame:
 
 def trailing_averages(window_rows: int) -> dict[str, Column]:
     """What is normal for a ticker, by its preceding rows `with_returns`, however few of them there are."""
-    trailing = ticker_history().rowsBetween(-window_rows, -1)
-    return {
-        "avg_turnover": F.avg("turnover_cents").over(trailing) / 100,
-        "avg_trades": F.avg("trades").over(trailing),
-        "avg_return": F.avg("return_pct").over(trailing),
-        "stddev_return": F.stddev_samp("return_pct").over(trailing),
-    }
+    return _averages(ticker_history().rowsBetween(-window_rows, -1))
 
 
 def comparisons(scoring: Scoring) -> dict[str, Column]:
@@ -84,13 +78,20 @@ def with_scores(quotes: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFr
 
 def score_returns(returns: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """`with_scores` for rows `with_returns`, whose returns may have been adjusted since."""
-    return (
-        returns.withColumns(trailing_averages(scoring.window_rows))
-        .withColumns(comparisons(scoring))
-        .withColumns(formulas.score_components(scoring))
-        .withColumn("attention_score", formulas.attention_score(scoring.weights))
-        .withColumn("attention_level", formulas.attention_level(scoring))
-    )
+    return _scored(returns.withColumns(trailing_averages(scoring.window_rows)), scoring)
+
+
+def score_newest(quotes: DataFrame, view: str, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """What `with_scores` gives the newest quote of each `view` of a ticker's history.
+
+    Spark adds up a sliding window anew for every row. Here each view is cut to one window, which is added up once.
+    """
+    history = Window.partitionBy("ticker", view).orderBy("trade_date")
+    ahead = {"_next": 1, "_beyond": scoring.window_rows + 1}
+    dates_ahead = {name: F.lead("trade_date", rows).over(history) for name, rows in ahead.items()}
+    last_window = with_returns(quotes, history).withColumns(dates_ahead).filter(F.isnull("_beyond"))
+    averaged = last_window.withColumns(_averages(history.rowsBetween(Window.unboundedPreceding, -1)))
+    return _scored(averaged.filter(F.isnull("_next")).drop(*ahead), scoring)
 
 
 def build(
@@ -232,6 +233,24 @@ def completeness(quotes: DataFrame, fundamentals: DataFrame, indicators: DataFra
     ).select("table_name", "column_name", "filled", *extent)
 
 
+def _averages(trailing: WindowSpec) -> dict[str, Column]:
+    return {
+        "avg_turnover": F.avg("turnover_cents").over(trailing) / 100,
+        "avg_trades": F.avg("trades").over(trailing),
+        "avg_return": F.avg("return_pct").over(trailing),
+        "stddev_return": F.stddev_samp("return_pct").over(trailing),
+    }
+
+
+def _scored(averaged: DataFrame, scoring: Scoring) -> DataFrame:
+    return (
+        averaged.withColumns(comparisons(scoring))
+        .withColumns(formulas.score_components(scoring))
+        .withColumn("attention_score", formulas.attention_score(scoring.weights))
+        .withColumn("attention_level", formulas.attention_level(scoring))
+    )
+
+
 def _needed_history(quotes: DataFrame, is_wanted: Column, usual_start: Column, scoring: Scoring) -> DataFrame:
     """Enough of the quotes to score each ticker exactly from its first wanted row on.
 

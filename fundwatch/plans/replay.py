@@ -7,7 +7,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundwatch.operators.profiling import stack
@@ -29,8 +29,9 @@ def scores_by_run(
 ) -> DataFrame:
     """Each `run`'s scores of its session, from the quotes as they were known on its day.
 
-    A version of a quote is copied to the runs that know it, until it is corrected or so many later quotes are known
-    that no score needs it any more. The work thus grows with the days times the window, not times the history.
+    Each ticker's final history is scored once. That score serves every run that already knew the final version of
+    all the quotes behind it. Only a run that scored a ticker while one of those was missing or still to be corrected
+    gets copies of the versions that it knew. The work thus grows with the quotes, plus a window for each such run.
     """
     days, sessions = (F.lit([entry[side] for entry in calendar]).cast("array<date>") for side in (0, 1))
     needed, never = scoring.history_rows + 1, F.lit(len(calendar))
@@ -48,18 +49,29 @@ def scores_by_run(
             "place": F.dense_rank().over(indicators.ticker_history()),
         }
     )
-    later = Window.partitionBy("ticker").orderBy("place").rangeBetween(1, needed)
+    by_place = Window.partitionBy("ticker").orderBy("place")
+    later = by_place.rangeBetween(1, needed)
     outrun = F.when(F.max("place").over(later) == F.col("place") + needed, F.max("first_known").over(later))
-    copies = (
-        versions.withColumn("last_run", F.least("corrected_from", outrun) - 1)
-        .filter("known_from <= last_run")
-        .withColumn("run", F.explode(F.sequence("known_from", "last_run")))
+    is_final, behind = F.col("corrected_from") == never, by_place.rangeBetween(-scoring.history_rows, 0)
+    settled = F.when(is_final, F.max(F.when(is_final, F.col("known_from"))).over(behind)).otherwise(never)
+    # The session never goes back, so the runs that have a date as their session follow each other.
+    first, last = (F.array_position(side, F.col("trade_date")).cast("int") for side in (sessions, F.reverse(sessions)))
+    versions = versions.withColumns(
+        {
+            "last_run": F.least("corrected_from", outrun) - 1,
+            "settled_from": settled,
+            "scored_from": F.greatest("known_from", first - 1),
+            "scored_to": F.when(last > 0, F.least(F.col("corrected_from") - 1, never - last)).otherwise(-1),
+        }
     )
-    # Each run's view of a ticker is scored as a ticker of its own.
-    scored = indicators.with_scores(copies.select(F.struct("ticker", "run").alias("ticker"), *columns[1:-1]), scoring)
-    run = F.col("ticker.run")
-    in_session = scored.filter(F.col("trade_date") == F.get(sessions, run))
-    return in_session.withColumns({"run": F.get(days, run), "ticker": F.col("ticker.ticker")})
+    in_time = _runs(F.greatest("scored_from", "settled_from"), F.col("scored_to"))
+    final = indicators.with_scores(versions.filter(is_final).select(*columns[:-1], in_time.alias("run")), scoring)
+
+    too_early = _runs(F.col("scored_from"), F.least("scored_to", F.col("settled_from") - 1))
+    versions = versions.withColumn("too_early", F.flatten(F.collect_list(too_early).over(Window.partitionBy("ticker"))))
+    copies = versions.withColumn("run", F.explode("too_early")).filter("run BETWEEN known_from AND last_run")
+    early = indicators.score_newest(copies.select(*columns[:-1], "run"), "run", scoring)
+    return final.withColumn("run", F.explode("run")).unionByName(early).withColumn("run", F.get(days, F.col("run")))
 
 
 def merge_runs(held: DataFrame, raised: DataFrame) -> DataFrame:
@@ -77,3 +89,8 @@ def with_hindsight(alerts: DataFrame, runs: DataFrame, final: DataFrame, scoring
         .join(scores, list(QUOTE_KEY), "left")
         .select(*QUOTE_KEY, "first_run", "last_run", *SCORE, "alert_type", "message", "final_score", confirmed)
     )
+
+
+def _runs(first: Column, last: Column) -> Column:
+    """The numbers from `first` to `last`, or null if there are none."""
+    return F.when(first <= last, F.sequence(first, last))

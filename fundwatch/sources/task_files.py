@@ -2,11 +2,13 @@
 
 import sys
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,6 +55,30 @@ def expand_rows(df: DataFrame, rows_of: Callable[[dict], Iterator[tuple]], schem
     return df.mapInArrow(expand, schema)
 
 
+def write_lines(lines: DataFrame, parent: str, suffix: str, header: str, lines_per_file: int) -> None:
+    """Write each (folder, line) to a UTF-8 file in that folder of `parent`. Every file starts with the `header`.
+
+    A file is hidden until it is whole. It is named after its partition, so a retried task replaces its own files.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        (storage, root), partition = _storage(parent), TaskContext.get().partitionId()
+        for folder, group in groupby(rows, itemgetter(0)):
+            remaining = map(itemgetter(1), group)
+            for number, first in enumerate(remaining):
+                draft = f"{folder}/.draft-{uuid4().hex}"
+                content = chain([header.encode(), first], islice(remaining, lines_per_file - 1))
+                with create_file(f"{parent}/{draft}") as file:
+                    while chunk := list(islice(content, _BATCH_ROWS)):
+                        file.write(b"\n".join(chunk) + b"\n")
+                storage.move(f"{root}/{draft}", f"{root}/{folder}/part-{partition:05}-{number:03}{suffix}")
+        yield from ()
+
+    in_order = lines.select("folder", lines["line"].cast("binary")).sortWithinPartitions("folder")
+    in_order.mapInArrow(write, "folder string").collect()
+
+
 def _storage(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
